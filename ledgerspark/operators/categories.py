@@ -47,7 +47,7 @@ def rule_hits(ledger: DataFrame, rules: DataFrame) -> DataFrame:
     else:
         name = F.col("_name")
         tests = F.array(*(F.when(name.contains(rule.keyword), rule.priority) for rule in short_list))
-        matched = names.withColumn("matching", F.array_compact(tests.cast("array<bigint>")))
+        matched = compute_once(names, matching=F.array_compact(tests.cast("array<bigint>")))
     hits = (
         matched.select("rows", F.posexplode("matching").alias("place", "priority"))
         .groupBy("priority")

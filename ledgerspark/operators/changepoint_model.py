@@ -8,7 +8,8 @@ series is; the noise level is the one that makes the series most likely. A clean
 exactly, and a noisy one is not chased.
 """
 
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -28,7 +29,7 @@ _HARMONICS = np.arange(1, 6)
 
 # Prior deviations, with values measured in units of the series' largest size and time in units of its span.
 # That of all bends together is ``flexibility``, and that of a harmonic falls with its order.
-_SEASON_PRIOR = 0.06
+_SEASON_PRIOR = 0.08
 _EVENT_PRIOR = 0.3
 
 _NOISE_VARIANCES = np.geomspace(1e-4, 1, 49) ** 2
@@ -46,7 +47,7 @@ def fit_changepoints(
     details = [name for name in frame.columns if name not in (*keys, "ds")]
     series = frame.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("ds", *details))).alias("_points"))
     points = F.col("_points")
-    fit = F.pandas_udf(_fit_batches, ", ".join(f"{part} array<double>" for part in _PARTS))
+    fit = F.pandas_udf(_fit_batch, ", ".join(f"{part} array<double>" for part in _PARTS))
     months = F.transform(points["ds"], month_number)
     fitted = series.withColumn("_fit", fit(months, points[value], points["is_event"], F.lit(flexibility)))
     zipped = F.arrays_zip(points, *(F.col("_fit")[part].alias(part) for part in _PARTS))
@@ -63,17 +64,18 @@ def fit_changepoints(
     )
 
 
-def _fit_batches(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
-    """Fit the series of each Arrow batch. Those with the same months and events share one factorised design."""
-    for batch in batches:
-        designs, fits = {}, []
-        for months, values, is_event, flexibility in zip(*batch):
-            is_known = ~np.isnan(values)
-            shape = (months.tobytes(), is_known.tobytes(), is_event.tobytes(), flexibility)
-            if shape not in designs:
-                designs[shape] = _Design(months, is_known, is_event, flexibility)
-            fits.append(designs[shape].fit(values[is_known]))
-        yield pd.DataFrame(fits, columns=_PARTS)
+def _fit_batch(months: pd.Series, values: pd.Series, is_event: pd.Series, flexibility: pd.Series) -> pd.DataFrame:
+    """Fit one Arrow batch of series. Those with the same months and events share a design and are solved together."""
+    alike = defaultdict(list)
+    for row, shape in enumerate(zip(months, values.map(np.isnan), is_event)):
+        alike[(*(array.tobytes() for array in shape), flexibility.iat[row])].append(row)
+    fits = {}
+    for rows in alike.values():
+        first, stacked = rows[0], np.stack(values.to_numpy()[rows])
+        is_known = ~np.isnan(stacked[0])
+        design = _Design(months.iat[first], is_known, is_event.iat[first], flexibility.iat[first])
+        fits.update(zip(rows, zip(*design.fit(stacked.compress(is_known, axis=1)))))
+    return pd.DataFrame([fits[row] for row in range(len(months))], columns=_PARTS)
 
 
 class _Design:
@@ -82,50 +84,61 @@ class _Design:
     def __init__(self, months: np.ndarray, is_known: np.ndarray, is_event: np.ndarray, flexibility: float):
         known = months[is_known]
         time = (months - known[0]) / max(known[-1] - known[0], 1)
-        bend_count = min(len(known) // _MONTHS_PER_BEND, _MAX_BENDS)
-        bend_times = np.linspace(0, _BENDING_SHARE, bend_count + 1)[1:]
+        bend_times = np.linspace(0, _BENDING_SHARE, min(len(known) // _MONTHS_PER_BEND, _MAX_BENDS) + 1)[1:]
         harmonics = _HARMONICS if len(known) >= MIN_SEASONAL_MONTHS else _HARMONICS[:0]
-        angles = np.outer(months % 12, harmonics) * (2 * np.pi / 12)
+        angles = np.outer(np.arange(12), harmonics) * (2 * np.pi / 12)
 
         # Shrunk columns are scaled by their prior deviation, so that all their weights have the prior N(0, 1).
+        self.is_known, self.month_of_year = is_known, months % 12
         self.line = np.vander(time, min(len(known), 2))
-        self.bends = np.maximum(time[:, None] - bend_times, 0) * flexibility / np.sqrt(max(bend_count, 1))
-        self.season = np.hstack([np.sin(angles) / harmonics, np.cos(angles) / harmonics]) * _SEASON_PRIOR
+        self.bends = np.maximum(time[:, None] - bend_times, 0) * flexibility / np.sqrt(max(len(bend_times), 1))
+        self.year = np.hstack([np.sin(angles) / harmonics, np.cos(angles) / harmonics]) * _SEASON_PRIOR
         self.event = is_event * _EVENT_PRIOR
-        shrunk = np.column_stack([self.bends, self.season, self.event])
+        shrunk = np.column_stack([self.bends, self.year[self.month_of_year], self.event])
 
-        self.is_known = is_known
+        # With the free line taken out of the shrunk columns, one SVD solves the fit at every noise level.
         self.line_solver = np.linalg.pinv(self.line[is_known])
         self.line_of_shrunk = self.line_solver @ shrunk[is_known]
         curved = shrunk - self.line @ self.line_of_shrunk
         self.left, self.strength, self.right = np.linalg.svd(curved[is_known], full_matrices=False)
-        self.freedom = len(known) - self.line.shape[1]
-
         self.gain = self.strength**2 / (self.strength**2 + _NOISE_VARIANCES[:, None])
-        self.log_volume = self.freedom * np.log(_NOISE_VARIANCES) - np.log1p(-self.gain).sum(axis=1)
+        freedom = len(known) - self.line.shape[1]
+        self.log_volume = freedom * np.log(_NOISE_VARIANCES) - np.log1p(-self.gain).sum(axis=1)
         self.line_leverage = ((self.line @ self.line_solver) ** 2).sum(axis=1)
         self.curved_squares = (curved @ self.right.T) ** 2
 
     def fit(self, values: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The ``_PARTS`` of every month, given the values of the known ones."""
-        unit = np.abs(values).max() or 1.0
-        line_weights = self.line_solver @ values
-        off_line = values - self.line[self.is_known] @ line_weights
-        projected = off_line @ self.left
-
-        misfit = (off_line @ off_line - self.gain @ projected**2) / unit**2 / _NOISE_VARIANCES
-        damped = self.strength**2 + _NOISE_VARIANCES[np.argmin(self.log_volume + misfit)]
-        weights = (projected * self.strength / damped) @ self.right
-        bend_count = self.bends.shape[1]
-        trend = self.line @ (line_weights - self.line_of_shrunk @ weights) + self.bends @ weights[:bend_count]
-        seasonal = (self.season * weights[bend_count:-1]).sum(axis=1) + 0.0
-        event_effect = self.event * weights[-1] + 0.0
-
-        # The band comes from the series' own errors, since spending is far from normal. A fit leans towards its
-        # known months, so errors are corrected for that, and the band widens as the estimate grows less certain.
-        leverage = self.line_leverage + self.curved_squares @ (1 / damped)
-        errors = np.abs(values - (trend + seasonal + event_effect)[self.is_known])
-        errors /= np.sqrt(np.maximum(1 - leverage[self.is_known], 1e-6))
-        typical = np.sort(errors)[int(_BAND_SHARE * (len(errors) - 1) + 0.5)]
-        margin = typical * np.sqrt(1 + leverage * ~self.is_known)
-        return trend, seasonal, event_effect, margin
+        """The ``_PARTS`` of every month from the values of the known months, with one row per series."""
+        line_weights = _apply(self.line_solver, values)
+        off_line = values - _apply(self.line[self.is_known], line_weights)
+        projected = _apply(self.left.T, off_line)
+
+        unexplained = (off_line**2).sum(axis=1, keepdims=True) - _apply(self.gain, projected**2)
+        unit = np.maximum(np.abs(values).max(axis=1, keepdims=True), 1e-12)
+        likeliest = np.argmin(self.log_volume + unexplained / unit**2 / _NOISE_VARIANCES, axis=1)
+        damped = self.strength**2 + _NOISE_VARIANCES[likeliest, None]
+        weights = _apply(self.right.T, projected * self.strength / damped)
+
+        bend_weights, season_weights, event_weight = np.split(weights, [self.bends.shape[1], -1], axis=1)
+        line = _apply(self.line, line_weights - _apply(self.line_of_shrunk, weights))
+        trend = line + _apply(self.bends, bend_weights)
+        seasonal = _apply(self.year, season_weights)[:, self.month_of_year] + 0.0
+        event_effect = self.event * event_weight + 0.0
+        errors = np.abs(values - (trend + seasonal + event_effect)[:, self.is_known])
+        return trend, seasonal, event_effect, self._margin(errors, damped)
+
+    def _margin(self, errors: np.ndarray, damped: np.ndarray) -> np.ndarray:
+        """Half the band's width, from each series' own errors, since spending is far from normal.
+
+        A fit leans towards its known months, so their errors are corrected for that. Beyond them, the band widens
+        as the estimate grows less certain.
+        """
+        leverage = self.line_leverage + _apply(self.curved_squares, 1 / damped)
+        corrected = errors / np.sqrt(np.maximum(1 - leverage[:, self.is_known], 1e-6))
+        typical = np.quantile(corrected, _BAND_SHARE, axis=1, method="weibull", keepdims=True)
+        return typical * np.sqrt(1 + leverage * ~self.is_known)
+
+
+def _apply(matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The matrix times each row separately, so that not even the last bit of a fit depends on its batch."""
+    return (matrix @ rows[:, :, None])[:, :, 0]

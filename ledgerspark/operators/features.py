@@ -115,28 +115,25 @@ def budget_breaches(ledger: DataFrame, budgets: DataFrame) -> DataFrame:
 def _compare_with_sample(rows: DataFrame, sample: Sequence[str]) -> DataFrame:
     """Add the size, mean and deviation of a sample, and the ``z_score`` of ``cents`` against their rounded values.
 
-    The sample is a list of columns in cents, of which the last ones may be null. Floating point rounds a deviation
-    correctly up to a million cents; above that, whole numbers decide on which side of the half cent it lies.
+    The sample is a list of columns in cents, of which the last ones may be null. The deviation is taken from the
+    offsets to the first column, so that large and similar amounts do not cancel.
     """
-
-    def spread(number_type: str) -> str:
-        offsets = [f"cast(coalesce({name} - {sample[0]}, 0) as {number_type})" for name in sample]
-        squares, total = " + ".join(f"{offset} * {offset}" for offset in offsets), " + ".join(offsets)
-        return f"(sample_rows * ({squares}) - ({total}) * ({total}))"
-
+    offsets = [f"_offset{number}" for number in range(1, len(sample))]
     size = " + ".join(f"int({name} is not null)" for name in sample)
-    total = " + ".join(f"coalesce({name}, 0)" for name in sample)
-    pairs = "(sample_rows * (sample_rows - 1))"
-    twice_half = "cast(2 * floor(_root) + 1 as decimal(19))"
-    side = f"signum(4 * {spread('decimal(19)')} - {pairs} * {twice_half} * {twice_half})"
+    total, squares = " + ".join(offsets), " + ".join(f"pow({offset}, 2)" for offset in offsets)
     in_cents = (
-        rows.selectExpr("*", f"{size} as sample_rows")
+        rows.selectExpr(
+            "*",
+            f"{size} as sample_rows",
+            *(f"coalesce({name} - {sample[0]}, 0) as {offset}" for name, offset in zip(sample[1:], offsets)),
+        )
+        .selectExpr("*", f"{total} as _total", "greatest(sample_rows * (sample_rows - 1), 1) as _pairs")
         .selectExpr(
             "*",
-            f"rint(try_divide({total}, sample_rows)) as _mean",
-            f"if(sample_rows = 1, 0, sqrt(try_divide({spread('double')}, {pairs}))) as _root",
+            f"rint({sample[0]} + _total / greatest(sample_rows, 1)) as _mean",
+            f"if(sample_rows > 0, sqrt((sample_rows * ({squares}) - pow(_total, 2)) / _pairs), null) as _root",
         )
-        .selectExpr("*", f"rint(if(_root > 1e6 and _root < 1e15, floor(_root) + 0.5d + {side} / 4, _root)) as _std")
+        .selectExpr("*", f"{_rounded_root(offsets)} as _std")
     )
     return in_cents.select(
         *rows.columns,
@@ -145,3 +142,17 @@ def _compare_with_sample(rows: DataFrame, sample: Sequence[str]) -> DataFrame:
         F.expr("_std / 100 as sample_std"),
         rounded_ratio(F.expr("cents - _mean"), F.expr("if(_std = 0, 100, _std)")).alias("z_score"),
     )
+
+
+def _rounded_root(offsets: Sequence[str]) -> str:
+    """SQL that rounds the deviation ``_root`` half-even to whole cents.
+
+    Floating point gets this right up to a million cents. Above that, whole numbers decide on which side of the
+    half cent the deviation lies.
+    """
+    wide = f"cast(array({', '.join(offsets)}) as array<decimal(19)>)"
+    squares = f"aggregate({wide}, cast(0 as decimal(38)), (total, x) -> total + x * x)"
+    spread = f"sample_rows * {squares} - cast(_total as decimal(19)) * _total"
+    twice_half = "(2 * floor(_root) + 1)"
+    side = f"signum(4 * ({spread}) - cast({twice_half} as decimal(19)) * {twice_half} * _pairs)"
+    return f"rint(if(_root > 1e6 and _root < 1e15, floor(_root) + 0.5d + {side} / 4, _root))"

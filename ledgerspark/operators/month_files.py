@@ -27,7 +27,6 @@ RECORD_COLUMNS = ["txn_date", "merchant_clean", "amount", "category", "source_ta
 
 # The declared fields of a record. All are read as text, because ``record_values`` checks their types itself.
 _RECORD_SCHEMA = "date string, merchant_clean string, amount string, category string, source string"
-_LINE_SCHEMA = "account_id bigint, month string, offset bigint, seq array<bigint>, transactions array<string>"
 
 # SQL that reads a line's key from its start, without parsing the records.
 LINE_ACCOUNT = """cast(substring_index(substring_index(value, ',', 1), ':', -1) as bigint)"""
@@ -138,14 +137,14 @@ def ledger_records(ledger: DataFrame) -> DataFrame:
 def upsert_records(stored: DataFrame, added: DataFrame) -> DataFrame:
     """The ``line_records`` of some months followed by ``ledger_records``, keeping the first of each transaction.
 
-    A stored record thus wins and is not refreshed. ``_position`` orders the result for ``pack_records``.
+    A stored record thus wins and is not refreshed. ``position`` orders the result for ``pack_records``.
     """
     columns = [*FILE_KEY, "seq", "txn_date", "merchant_clean", "amount", "record"]
-    lined_up = stored.selectExpr(*columns, "struct(0 as load, record_no as id) as _position").union(
-        added.selectExpr(*columns, "struct(1 as load, seq as id) as _position")
+    lined_up = stored.selectExpr(*columns, "struct(0 as load, record_no as id) as position").union(
+        added.selectExpr(*columns, "struct(1 as load, seq as id) as position")
     )
-    kept = keep_first(lined_up, [*transaction_key(), F.col("month_key")], ["_position"])
-    return kept.select(*FILE_KEY, "seq", "record", "_position")
+    kept = keep_first(lined_up, [*transaction_key(), F.col("month_key")], ["position"])
+    return kept.select(*FILE_KEY, "seq", "record", "position")
 
 
 def file_pages(records: DataFrame, order: str) -> Pages:
@@ -172,27 +171,43 @@ def with_line_key(lines: DataFrame) -> DataFrame:
     return lines.selectExpr("value", f"{LINE_ACCOUNT} as account_id", f"{LINE_MONTH} as month_key")
 
 
+def line_files(lines: DataFrame) -> DataFrame:
+    """Published lines as a ``month_files`` table. A month that continues over several lines gives as many files."""
+    return with_line_key(lines).select(
+        F.xxhash64(F.substring_index("value", ",", 3)).alias("file_id"),
+        "account_id",
+        F.concat("month_key", F.lit(".json")).alias("file_name"),
+        F.regexp_extract("value", r'(?s)"transactions":(.*)\}', 1).alias("file_text"),
+    )
+
+
 def line_records(lines: DataFrame) -> DataFrame:
     """One typed row per record of published lines, with its ``record_no`` in the month and its ``seq``."""
-    parsed = compute_once(lines, line=strict_json.parse(F.col("value"), _LINE_SCHEMA)).select("line.*")
-    items = F.posexplode(F.arrays_zip("seq", F.col("transactions").alias("record"))).alias("place", "item")
-    elements = parsed.select("account_id", F.col("month").alias("month_key"), "offset", items)
-    return record_values(elements.selectExpr(*FILE_KEY, "offset + place + 1 as record_no", "item.*"))
+    return record_values(_line_elements(lines, "string"))
 
 
-def describe_months(records: DataFrame) -> DataFrame:
-    """Per month of ``line_records``: its counts, exact net amount, and the days of its first and last record."""
-    is_flagged = strict_json.parse(F.col("record"), "any_anomaly boolean")["any_anomaly"]
+def describe_months(lines: DataFrame) -> DataFrame:
+    """Per published month: its counts, its exact net amount, and the days of its first and last record."""
+    records = _line_elements(lines, "struct<date:string,amount:double,any_anomaly:boolean>")
+    day = leading_day(F.col("record.date"))
     return records.groupBy(FILE_KEY).agg(
         F.count("*").alias("record_count"),
         F.count("seq").alias("added_count"),
-        F.zeroifnull(F.sum(F.col("amount").try_cast("decimal(38,12)"))).cast("double").alias("net_amount"),
-        F.count_if(is_flagged).alias("flagged_count"),
-        F.min_by("txn_date", "record_no").alias("first_date"),
-        F.max_by("txn_date", "record_no").alias("last_date"),
+        F.zeroifnull(F.sum(F.col("record.amount").try_cast("decimal(38,12)"))).cast("double").alias("net_amount"),
+        F.count_if("record.any_anomaly").alias("flagged_count"),
+        F.min_by(day, "record_no").alias("first_date"),
+        F.max_by(day, "record_no").alias("last_date"),
     )
 
 
+def _line_elements(lines: DataFrame, record_type: str) -> DataFrame:
+    schema = f"account_id bigint, month string, offset bigint, seq array<bigint>, transactions array<{record_type}>"
+    parsed = compute_once(lines, line=strict_json.parse(F.col("value"), schema)).select("line.*")
+    items = F.posexplode(F.arrays_zip("seq", F.col("transactions").alias("record"))).alias("place", "item")
+    elements = parsed.select("account_id", F.col("month").alias("month_key"), "offset", items)
+    return elements.selectExpr(*FILE_KEY, "offset + place + 1 as record_no", "item.*")
+
+
 def _is_well_named() -> Column:
     return F.col("file_name").rlike(r"\A[0-9]{4}-[0-9]{2}\.json\z")
 

@@ -58,12 +58,12 @@ class Pages:
     def assign(self, rows: DataFrame, how: str) -> DataFrame:
         """Add ``_page`` by binary search. Uncut groups get null with ``left`` and are left out with ``inner``."""
         paged = rows.join(F.broadcast(self.cuts), list(self.keys), how).withColumns(
-            {"_position": F.struct(*self.order), "_page": F.expr("if(_cuts is null, null, 0)")}
+            {"_sought": F.struct(*self.order), "_page": F.expr("if(_cuts is null, null, 0)")}
         )
         for bit in reversed(range(self.most_cuts.bit_length())):
             later = f"_page + {1 << bit}"
-            paged = paged.withColumn("_page", F.expr(f"if(try_element_at(_cuts, {later}) < _position, {later}, _page)"))
-        return paged.drop("_cuts", "_position")
+            paged = paged.withColumn("_page", F.expr(f"if(try_element_at(_cuts, {later}) < _sought, {later}, _page)"))
+        return paged.drop("_cuts", "_sought")
 
 
 def plan_pages(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Pages:
@@ -93,7 +93,10 @@ def over_pages(rows: DataFrame, pages: Pages, sums: Sequence[Sum] = (), lags: La
     """
     is_cut = pages.cuts is not None
     partition = [*pages.keys, "_page"] if is_cut else list(pages.keys)
-    lines = (_with_lines_brought_forward(rows, pages, sums, lags) if is_cut else rows).repartition(*partition)
+    lines = _with_lines_brought_forward(rows, pages, sums, lags) if is_cut else rows
+    if len({wanted.by for wanted in (*sums, lags) if wanted}) > 1:
+        # Left alone, windows over different groups would each shuffle on their own.
+        lines = lines.repartition(*partition)
 
     if lags:
         window = Window.partitionBy(*partition, *lags.by).orderBy(*pages.order)

@@ -31,17 +31,17 @@ def upsert_months(store: Store, rows: DataFrame) -> DataFrame:
     stored = month_files.line_records(lines.where("is_touched"))
     records = materialize(month_files.upsert_records(stored, added), "month-records")
     untouched = lines.where("is_touched is null").select("value")
-    repacked = month_files.pack_records(records, month_files.file_pages(records, "_position"))
+    repacked = month_files.pack_records(records, month_files.file_pages(records, "position"))
     store.replace(MONTHS, repacked.union(untouched), months)
     published = records.where("seq is not null").select("seq", F.lit(True).alias("is_added"))
     return rows.join(published, "seq", "left").fillna(False, ["is_added"])
 
 
-def published_records(store: Store, rows: DataFrame) -> DataFrame:
-    """All published records of the accounts and months that the given ledger rows fall into."""
+def published_lines(store: Store, rows: DataFrame) -> DataFrame:
+    """The published lines of the accounts and months that the given ledger rows fall into."""
     wanted = month_files.ledger_records(rows).select(FILE_KEY).distinct()
     lines = month_files.with_line_key(store.read(MONTHS, partitions_of(wanted, "month_key")))
-    return month_files.line_records(lookup_join(lines, wanted, FILE_KEY, "left_semi"))
+    return lookup_join(lines, wanted, FILE_KEY, "left_semi")
 
 
 def unpublished_rows(store: Store, budgets: DataFrame) -> DataFrame:
@@ -63,7 +63,8 @@ def publish_new_rows(tables: Tables, folder: str) -> DataFrame:
         retag_published(store, LEDGER, SCORED)
         store.commit()
     added = new_rows.select("seq", F.lit(True).alias("is_added"))
-    return lookup_join(published_records(store, new_rows), added, ["seq"], "left").fillna(False, ["is_added"])
+    records = month_files.line_records(published_lines(store, new_rows))
+    return lookup_join(records, added, ["seq"], "left").fillna(False, ["is_added"])
 
 
 def rebuild_months(tables: Tables, folder: str) -> DataFrame:
@@ -74,7 +75,28 @@ def rebuild_months(tables: Tables, folder: str) -> DataFrame:
     pages = month_files.file_pages(month_files.ledger_records(ledger), "seq")
     lines = store.replace(MONTHS, month_files.pack_records(month_files.ledger_records(scored), pages))
     store.commit()
-    return month_files.describe_months(month_files.line_records(lines))
+    return month_files.describe_months(lines)
+
+
+def refresh_stale_months(tables: Tables, folder: str) -> DataFrame:
+    """Republish from the scored ledger only those months that have drifted from it, and describe them as read back.
+
+    A stale month of which the ledger has no rows is withdrawn. All other months stay as they are.
+    """
+    store = open_state(tables, folder, LEDGER, MONTHS)
+    ledger = store.read(LEDGER)
+    drift = month_files.file_drift(month_files.line_files(store.read(MONTHS)), ledger)
+    stale = materialize(drift.where("is_stale").select(FILE_KEY), "stale-months")
+    months = partitions_of(stale, "month_key")
+
+    histories = lookup_join(ledger, stale.select("account_id").distinct(), ["account_id"], "left_semi")
+    scored = score_by_date(histories, tables.budgets(), saved_thresholds(tables.spark, folder))
+    records = materialize(lookup_join(month_files.ledger_records(scored), stale, FILE_KEY, "left_semi"), "records")
+    fresh = month_files.pack_records(records, month_files.file_pages(records, "seq"))
+    kept = lookup_join(month_files.with_line_key(store.read(MONTHS, months)), stale, FILE_KEY, "left_anti")
+    written = store.replace(MONTHS, fresh.union(kept.select("value")), months)
+    store.commit()
+    return month_files.describe_months(lookup_join(month_files.with_line_key(written), stale, FILE_KEY, "left_semi"))
 
 
 def export_records(tables: Tables, folder: str) -> DataFrame:

@@ -1,5 +1,9 @@
 """The tables that jobs keep in a state folder, and how a new folder gets its first content."""
 
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
 from ledgerspark import schemas
 from ledgerspark.operators import month_files
 from ledgerspark.operators.merge import mark_processed
@@ -17,6 +21,25 @@ MONTHS = Table("month_files", "value string", Partitioning("month", month_files.
 SET_ASIDE = Table("set_aside_files", f"{schemas.MONTH_FILES}, problem string")
 
 
+@dataclass(frozen=True)
+class CurrentTables(Tables):
+    """The input tables, but with ledger, master and month files as the jobs in ``state_folder`` last left them."""
+
+    state_folder: str
+
+    def ledger(self) -> DataFrame:
+        store = Store(self.spark, self.state_folder)
+        return store.read(LEDGER).drop("origin", "row_id") if store.has(LEDGER) else super().ledger()
+
+    def master(self) -> DataFrame:
+        store = Store(self.spark, self.state_folder)
+        return store.read(MASTER).drop("message_id") if store.has(MASTER) else super().master()
+
+    def month_files(self) -> DataFrame:
+        store = Store(self.spark, self.state_folder)
+        return month_files.line_files(store.read(MONTHS)) if store.has(MONTHS) else super().month_files()
+
+
 def open_state(tables: Tables, folder: str, *needed: Table) -> Store:
     """The state in the folder. A needed table that it lacks starts from the input table of that name, or empty.
 

@@ -37,6 +37,11 @@ def month_files_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_job(jobs.rebuild_months, spark, data_dir).drop("added_count")
 
 
+def month_files_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same description for just the stale months, after only those were published afresh."""
+    return run_job(jobs.refresh_stale_months, spark, data_dir).drop("added_count")
+
+
 def scored_records_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scored transaction as a JSON record, with some of its fields as read back."""
     records = run_job(jobs.export_records, spark, data_dir).withColumnRenamed("date", "txn_date")

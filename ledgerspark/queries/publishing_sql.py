@@ -60,3 +60,6 @@ SELECT account_id, month_key, count(*) AS record_count, sum(amount)::DOUBLE AS n
     count(*) FILTER (any_anomaly) AS flagged_count, arg_min(txn_date, seq) AS first_date,
     arg_max(txn_date, seq) AS last_date
 FROM ({common.SCORED_LEDGER}) GROUP BY account_id, month_key"""
+
+MONTH_FILES_REFRESH = f"""
+FROM ({MONTH_FILES_REBUILD}) SEMI JOIN (FROM ({MONTH_FILES_DRIFT}) WHERE is_stale) USING (account_id, month_key)"""

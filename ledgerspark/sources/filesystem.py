@@ -2,13 +2,14 @@
 
 from uuid import uuid4
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
 class FileSystem:
-    """The few Hadoop file system calls that the jobs need. None of them deletes or overwrites."""
+    """The few Hadoop file system calls that the jobs need."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession | SparkContext, root: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -30,6 +31,13 @@ class FileSystem:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path(folder)))
 
+    def create_temporary_folder(self, parent: str) -> str:
+        """Make a folder of a new, random name that is removed when the application ends."""
+        folder = self.qualified(f"{parent}/ledgerspark-{uuid4().hex}")
+        self._files.mkdirs(self._path(folder))
+        self._files.deleteOnExit(self._path(folder))
+        return folder
+
     def read_text(self, path: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._path(path))

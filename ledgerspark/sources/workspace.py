@@ -1,17 +1,18 @@
 """Working space for intermediate tables, inside the shared folder named by ``spark.checkpoint.dir``."""
 
-import atexit
-import shutil
 import tempfile
 from functools import cache
 from uuid import uuid4
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerspark.sources.filesystem import FileSystem
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A fresh path that every executor can reach."""
-    return f"{_shared_folder(spark).rstrip('/')}/ledgerspark/{label}-{uuid4().hex}"
+    """A fresh path that every executor can reach, and that lasts as long as the application."""
+    return f"{_own_folder(spark.sparkContext, shared_folder(spark))}/{label}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -22,18 +23,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only in local mode may it be unset; the machine's temporary folder stands in."""
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    return _single_machine_folder()
+    return f"file://{tempfile.gettempdir()}"
 
 
 @cache
-def _single_machine_folder() -> str:
-    """In local mode, a temporary folder that lasts as long as this process."""
-    folder = tempfile.mkdtemp(prefix="ledgerspark-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return f"file://{folder}"
+def _own_folder(context: SparkContext, shared: str) -> str:
+    return FileSystem(context, shared).create_temporary_folder(shared)

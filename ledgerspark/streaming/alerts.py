@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgerspark import schemas
 from ledgerspark.operators import merge
-from ledgerspark.operators.alerts import DEFAULT_BANK, Bank, alert_transactions
+from ledgerspark.operators.alerts import DEFAULT_BANK, Bank, alert_transactions, extract_purchases
 from ledgerspark.operators.anomalies import score_by_arrival
+from ledgerspark.operators.categories import classify
 from ledgerspark.operators.skew import lookup_join
 from ledgerspark.plans.scoring import saved_thresholds
 from ledgerspark.plans.state import LEDGER, MASTER, SCORED, open_state
@@ -16,8 +17,9 @@ from ledgerspark.session import shuffle_tasks
 from ledgerspark.sources.store import Partitioning, Store, Table, partitions_of
 from ledgerspark.sources.tables import Tables
 from ledgerspark.sources.workspace import materialize
-from ledgerspark.streaming.runner import drain, drain_into_store, read_inbox
+from ledgerspark.streaming.runner import drain_into_store, read_inbox
 
+TRANSACTIONS = Table("alert_transactions", schemas.ALERT_TRANSACTIONS)
 NEW_ANOMALIES = Table("new_anomalies", schemas.SCORED_LEDGER)
 ON_TIME_ALERTS = Table("on_time_alerts", schemas.ALERT_TRANSACTIONS)
 LATE_ALERTS = Table("late_alerts", schemas.ALERT_TRANSACTIONS)
@@ -29,12 +31,15 @@ _MAX_BUCKETS = 4096
 def stream_transactions(tables: Tables, folder: str, inbox: str, bank: Bank = DEFAULT_BANK) -> DataFrame:
     """Append each alert's categorised transaction to the table ``alert_transactions``, and return that table.
 
-    No message is dropped for being late, so Spark's state store remembers every delivered alert.
+    A message that is delivered again gives no second row, and none is dropped for being late.
     """
-    spark, path = tables.spark, f"{folder}/alert_transactions"
-    transactions = alert_transactions(read_inbox(spark, inbox, schemas.ALERT_MESSAGES), tables.rules(), bank)
-    drain(transactions.writeStream.format("parquet").option("path", path), folder, "alert_transactions")
-    return spark.read.schema(schemas.ALERT_TRANSACTIONS).parquet(path)
+
+    def apply(store: Store, purchases: DataFrame) -> None:
+        store.append(TRANSACTIONS, classify(purchases, tables.rules()))
+
+    stream = extract_purchases(read_inbox(tables.spark, inbox, schemas.ALERT_MESSAGES), bank)
+    drain_into_store(stream, folder, "transactions_batch", apply)
+    return Store(tables.spark, folder).read(TRANSACTIONS)
 
 
 def stream_into_master(tables: Tables, folder: str, inbox: str, bank: Bank = DEFAULT_BANK) -> DataFrame:

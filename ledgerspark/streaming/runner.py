@@ -4,7 +4,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerspark.session import MAX_BATCH_FILES, setting
 from ledgerspark.sources.store import Store
@@ -15,17 +14,12 @@ def read_inbox(spark: SparkSession, inbox: str, schema: str) -> DataFrame:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", setting(spark, MAX_BATCH_FILES)).parquet(inbox)
 
 
-def drain(writer: DataStreamWriter, folder: str, name: str) -> None:
-    """Process what has landed and return. The checkpoint lies in the state folder, so the two stay together."""
-    checkpointed = writer.option("checkpointLocation", f"{folder}/_checkpoints/{name}")
-    checkpointed.trigger(availableNow=True).start().awaitTermination()
-
-
 def drain_into_store(stream: DataFrame, folder: str, name: str, apply: Callable[[Store, DataFrame], None]) -> None:
-    """Drain a stream through ``apply``, which changes the store's tables for one batch.
+    """Pass what has landed through ``apply``, which changes the store's tables for one batch, and return.
 
     The changes are committed together with the batch's number. A batch that Spark delivers again after a failure
-    is therefore either skipped or applied to the same state as the first time.
+    is therefore either skipped or applied to the same state as the first time. The checkpoint lies inside the
+    state folder, so that the two stay together.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
@@ -33,8 +27,12 @@ def drain_into_store(stream: DataFrame, folder: str, name: str, apply: Callable[
         if batch_id > store.progress.get(name, -1):
             apply(store, batch)
             store.commit(**{name: batch_id})
+        else:
+            # A stateful operator upstream saves its state only when the batch is read.
+            batch.write.format("noop").mode("append").save()
 
-    drain(stream.writeStream.foreachBatch(apply_once), folder, name)
+    writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", f"{folder}/_checkpoints/{name}")
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def replay_table(

@@ -1,26 +1,26 @@
 """Nearest-neighbour search over all accounts at once, through a tree of k-means cells.
 
-Cells are split level by level until they hold a few hundred documents, and a request follows only its nearest few
-cells down the tree. Its work therefore grows with the logarithm of the number of documents. Centres are tables
-like any other, so neither they nor the requests are collected or broadcast.
+Cells are split level by level until they hold a few hundred documents, and a request follows only its nearest
+cells down the tree. Its work therefore grows with the logarithm of the number of documents. The first level has a
+bounded number of centres, which travel with the tasks; deeper centres are tables like any other.
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.defaults import RETRIEVED_DOCUMENTS
-from ledgerspark.operators.clustering import is_sampled, sample_centres
+from ledgerspark.operators.clustering import is_sampled, nearest_centres, sample_centres
 from ledgerspark.operators.common import top_per_group
 from ledgerspark.operators.skew import lookup_join
-from ledgerspark.operators.vectors import nearest
+from ledgerspark.operators.vectors import nearest, nearest_to_few
 from ledgerspark.sources.workspace import materialize
 
-_SEEDS_PER_CHILD = 32
-_CHECKED_REQUESTS = 200
+_SEEDS_PER_CHILD = 24
+_CHECKED_REQUESTS = 256
 
 
 def search_everywhere(
@@ -28,54 +28,56 @@ def search_everywhere(
     requests: DataFrame,
     count: int = RETRIEVED_DOCUMENTS,
     *,
-    recall: float = 0.88,
-    beam: int = 12,
-    leaf_size: int = 512,
-    max_children: int = 256,
+    recall: float = 0.85,
+    leaf_size: int = 256,
+    max_children: int = 1024,
 ) -> DataFrame:
-    """Each request's ``count`` best documents among those in its ``beam`` nearest cells, with true distances.
+    """Each request's ``count`` best documents among those in its nearest cells, with true distances.
 
-    Vectors must be ``usable``. The result is checked against an exact search for a sample of the requests, and the
-    beam is doubled until the share ``recall`` of the hits are true neighbours, so no data shape is assumed.
+    Vectors must be ``usable``. A request visits at least ``count`` cells, none of them empty, so it is never short
+    of hits. The result is checked against an exact search for a sample of the requests, and twice as many cells
+    are visited until the share ``recall`` of the hits are true neighbours. No shape of the data is assumed.
     """
-    # Of any number of equal vectors, only those with the lowest ids can ever be returned.
-    distinct = top_per_group(documents.select("doc_id", "embedding"), ["embedding"], ["doc_id"], count, "copy_no")
-    documents = materialize(_at_root(distinct.drop("copy_no")), "documents")
-    requests = _at_root(requests.select("request_id", "embedding"))
-    total = documents.count()
-    if total <= leaf_size:
-        return nearest(documents, requests, ["cell"], count).drop("cell")
-
-    checked = requests.where(is_sampled("request_id", max(requests.count(), 1), _CHECKED_REQUESTS))
-    exact = nearest(documents, checked, ["cell"], count)
-    reach = materialize(exact.groupBy("request_id").agg(F.max("distance").alias("reach")), "true-reach")
-
-    levels, sizes = [], documents.groupBy("cell").agg(F.count("*").alias("size"))
-    for levels_left in range(math.ceil(math.log(total / leaf_size, max_children)), 0, -1):
-        children = F.least(F.ceil(F.pow(F.col("size") / leaf_size, 1 / levels_left)), F.lit(max_children))
-        documents, cells = _split_cells(documents, sizes.withColumn("children", children), max_children)
-        levels.append(cells)
-        sizes = cells.select(F.col("doc_id").alias("cell"), "size")
-
+    documents, requests = documents.select("doc_id", "embedding"), requests.select("request_id", "embedding")
+    checked = requests.where(is_sampled("request_id", max(requests.count(), 1), _CHECKED_REQUESTS)).toArrow()
+    exact, total = nearest_to_few(documents, checked, count), documents.count()
+    if not total or not checked.num_rows:
+        return exact
+
+    depth = max(1, math.ceil(math.log(total / leaf_size, max_children)))
+    first_children = math.ceil((total / leaf_size) ** (1 / depth))
+    sample = documents.where(is_sampled("doc_id", total, _SEEDS_PER_CHILD * first_children)).toArrow()
+    first_centres = sample_centres(sample, first_children)
+    placed = _without_surplus_copies(documents, count).withColumn("cell", nearest_centres(first_centres, 1)[0])
+    placed, deeper_centres = materialize(placed, "documents"), []
+    for levels_left in range(depth - 1, 0, -1):
+        children = F.least(F.ceil(F.pow(F.count("*") / leaf_size, 1 / levels_left)), F.lit(max_children))
+        plan = placed.groupBy("cell").agg(F.count("*").alias("size"), children.alias("children"))
+        placed, centres = _split_cells(placed, plan, max_children)
+        deeper_centres.append(centres)
+
+    reach = exact.groupBy("request_id").agg(F.max("distance").alias("reach"))
+    beam = count
     while True:
-        probes = requests
-        for cells in levels:
-            probes = materialize(_descend(probes, cells, beam, count), "probes")
-        hits = materialize(nearest(documents, probes, ["cell"], count).drop("cell"), "hits")
-        found = hits.join(reach, "request_id").selectExpr("avg(int(distance <= reach))").first()[0]
-        if found is None or found >= recall:
+        probes = requests.withColumn("cell", F.explode(nearest_centres(first_centres, beam)))
+        for centres in deeper_centres:
+            probes = materialize(_move_to_children(probes, centres, beam), "probes")
+        hits = materialize(nearest(placed, probes, ["cell"], count).select(exact.columns), "hits")
+        if hits.join(reach, "request_id").selectExpr("avg(int(distance <= reach))").first()[0] >= recall:
             return hits
         beam *= 2
 
 
-def _at_root(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("cell", F.lit(0).cast("bigint"))
+def _without_surplus_copies(documents: DataFrame, count: int) -> DataFrame:
+    """Equal vectors cannot be split into cells, but only those with the lowest ids can ever be returned."""
+    hashed = documents.withColumn("vector_hash", F.xxhash64("embedding"))
+    return top_per_group(hashed, ["vector_hash"], ["doc_id"], count, "copy_no").select(documents.columns)
 
 
 def _split_cells(documents: DataFrame, plan: DataFrame, max_children: int) -> tuple[DataFrame, DataFrame]:
-    """The documents in their child cells, and the children that are in use.
+    """The documents in their child cells, and the centres of those.
 
-    A child is searched like a document of its parent ``cell``: ``doc_id`` is its id and ``embedding`` its centre.
+    A centre is searched like a document of its parent ``cell``, with the child's id as ``doc_id``.
     """
 
     def find_children(sample: pa.Table) -> pa.Table:
@@ -92,18 +94,12 @@ def _split_cells(documents: DataFrame, plan: DataFrame, max_children: int) -> tu
     planned = lookup_join(documents, plan, ["cell"], "inner")
     samples = planned.where(is_sampled("doc_id", F.col("size"), _SEEDS_PER_CHILD * F.col("children")))
     schema = "cell bigint, doc_id bigint, embedding array<float>"
-    children = materialize(samples.groupBy("cell").applyInArrow(find_children, schema), "centres")
-
-    placing = documents.selectExpr("doc_id as request_id", "cell", "embedding", "embedding as vector")
-    placed = nearest(children, placing, ["cell"], 1)
-    moved = materialize(placed.selectExpr("request_id as doc_id", "vector as embedding", "doc_id as cell"), "documents")
-    sizes = moved.groupBy(F.col("cell").alias("doc_id")).agg(F.count("*").alias("size"))
-    return moved, children.join(sizes, "doc_id")
+    centres = materialize(samples.groupBy("cell").applyInArrow(find_children, schema), "centres")
+    moved = _move_to_children(documents.withColumnRenamed("doc_id", "request_id"), centres, 1)
+    return materialize(moved.withColumnRenamed("request_id", "doc_id"), "documents"), centres
 
 
-def _descend(probes: DataFrame, cells: DataFrame, beam: int, count: int) -> DataFrame:
-    """Move each request to its nearest ``beam`` child cells, and to more if those hold fewer than ``count`` rows."""
-    ranked = nearest(cells, probes.withColumn("vector", F.col("embedding")), ["cell"], max(beam, count))
-    nearer_documents = F.sum("size").over(Window.partitionBy("request_id").orderBy("hit_rank")) - F.col("size")
-    needed = ranked.withColumn("nearer", nearer_documents).where(f"hit_rank <= {beam} or nearer < {count}")
-    return needed.selectExpr("request_id", "vector as embedding", "doc_id as cell")
+def _move_to_children(probes: DataFrame, centres: DataFrame, beam: int) -> DataFrame:
+    """Move each ``request_id`` from its cells to the nearest ``beam`` of all their children."""
+    ranked = nearest(centres, probes.withColumn("vector", F.col("embedding")), ["cell"], beam)
+    return ranked.selectExpr("request_id", "vector as embedding", "doc_id as cell")

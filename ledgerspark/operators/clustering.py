@@ -13,7 +13,7 @@ CENTRE_SCHEMA = "cell_id int, documents bigint, embedding array<double>"
 
 _SEEDS_PER_CELL = 128
 _SEED_CANDIDATES = 4
-_SAMPLE_PASSES = 15
+_SAMPLE_PASSES = 12
 _MAX_PASSES = 100
 
 
@@ -22,27 +22,38 @@ def is_sampled(row_id: str, population: Column | int, size: Column | int) -> Col
     return F.pmod(F.xxhash64(F.lit("sample"), row_id), F.lit(population)) < size
 
 
-def closest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """The number of each vector's nearest centre."""
-    return ((centres**2).sum(axis=1) - 2 * vectors @ centres.T).argmin(axis=1)
+def nearest_centres(centres: np.ndarray, count: int) -> Column:
+    """The numbers of the ``count`` centres nearest to a row's ``embedding``, in no order. Nothing is shuffled."""
+    count = min(count, len(centres))
+
+    @F.arrow_udf("array<bigint>")
+    def nearby(embeddings: pa.Array) -> pa.Array:
+        numbers = np.argpartition(_remoteness(as_matrix(embeddings), centres), count - 1, axis=1)[:, :count]
+        return pa.FixedSizeListArray.from_arrays(numbers.ravel(), count).cast(pa.list_(pa.int64()))
+
+    return nearby("embedding")
 
 
 def sample_centres(sample: pa.Table, count: int) -> np.ndarray:
-    """Up to ``count`` centres for a sample of documents: greedy k-means++ seeds, then a few refinements."""
+    """Up to ``count`` centres for a sample of documents, each the nearest to some of them.
+
+    Greedy k-means++ picks the seeds, and a few passes refine them.
+    """
     vectors = as_matrix(sample.sort_by("doc_id")["embedding"])
     norms = (vectors**2).sum(axis=1)
     random = np.random.default_rng(0)
     seeds, gaps = [0], ((vectors - vectors[0]) ** 2).sum(axis=1)
     while len(seeds) < count and gaps.any():
         candidates = random.choice(len(vectors), _SEED_CANDIDATES, p=gaps / gaps.sum())
-        narrowed = np.minimum(gaps, norms - 2 * vectors[candidates] @ vectors.T + norms[candidates, None])
-        seeds.append(candidates[narrowed.sum(axis=1).argmin()])
-        gaps = np.minimum(gaps, ((vectors - vectors[seeds[-1]]) ** 2).sum(axis=1))
-    centres = vectors[seeds]
+        narrowed = np.clip(_remoteness(vectors, vectors[candidates]).T + norms, 0, gaps)
+        best = narrowed.sum(axis=1).argmin()
+        seeds.append(candidates[best])
+        gaps = narrowed[best]
+    centres = np.unique(vectors[seeds], axis=0)
     for _ in range(_SAMPLE_PASSES):
-        sizes, sums = _cell_sums(vectors, closest_centre(vectors, centres), len(centres))
-        centres = _means(sizes, sums, centres)
-    return centres
+        sizes, sums = _cell_sums(vectors, _closest_centre(vectors, centres), len(centres))
+        centres = _steadied(_means(sizes, sums, centres))
+    return centres[np.unique(_closest_centre(vectors, centres))]
 
 
 def cluster(documents: DataFrame, cell_count: int = 32, settled_share: float = 0.975) -> tuple[DataFrame, DataFrame]:
@@ -57,7 +68,7 @@ def cluster(documents: DataFrame, cell_count: int = 32, settled_share: float = 0
         return spark.createDataFrame([], CENTRE_SCHEMA), no_cells
 
     sample = documents.where(is_sampled("doc_id", total, _SEEDS_PER_CELL * cell_count)).select("doc_id", "embedding")
-    centres = _steadied(sample_centres(sample.toArrow(), cell_count))
+    centres = sample_centres(sample.toArrow(), cell_count)
     sizes, means, _ = _assignment_pass(documents, centres, centres)
     for _ in range(_MAX_PASSES):
         next_sizes, next_means, moved = _assignment_pass(documents, _steadied(means), centres)
@@ -70,7 +81,7 @@ def cluster(documents: DataFrame, cell_count: int = 32, settled_share: float = 0
     @F.arrow_udf("cell_id int, distance double")
     def place(embeddings: pa.Array) -> pa.Array:
         vectors = as_matrix(embeddings)
-        cells = closest_centre(vectors, centres)
+        cells = _closest_centre(vectors, centres)
         distances = np.linalg.norm(vectors - means[cells], axis=1)
         return pa.StructArray.from_arrays([cells.astype(np.int32), distances], names=["cell_id", "distance"])
 
@@ -89,8 +100,8 @@ def _assignment_pass(
         totals = np.zeros((len(centres), 2 + centres.shape[1]))
         for batch in batches:
             vectors = as_matrix(batch["embedding"])
-            cells = closest_centre(vectors, centres)
-            moved = np.bincount(cells[cells != closest_centre(vectors, previous)], minlength=len(centres))
+            cells = _closest_centre(vectors, centres)
+            moved = np.bincount(cells[cells != _closest_centre(vectors, previous)], minlength=len(centres))
             totals += np.column_stack([moved, *_cell_sums(vectors, cells, len(centres))])
         yield pa.record_batch({"slot": np.arange(totals.size), "total": totals.ravel()})
 
@@ -101,6 +112,17 @@ def _assignment_pass(
     return sizes, _means(sizes, totals[:, 2:], centres), int(totals[:, 0].sum())
 
 
+def _remoteness(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distances less each vector's own squared length, which does not change their order."""
+    remoteness = vectors @ (-2 * centres.T)
+    remoteness += (centres**2).sum(axis=1)
+    return remoteness
+
+
+def _closest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return _remoteness(vectors, centres).argmin(axis=1)
+
+
 def _cell_sums(vectors: np.ndarray, cells: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     sums = [np.bincount(cells, weights=coordinate, minlength=count) for coordinate in vectors.T]
     return np.bincount(cells, minlength=count), np.column_stack(sums)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from ledgerspark.session import MAX_BROADCAST_BYTES, MIN_TASK_ROWS, setting, shuffle_tasks
 
-# A group that outgrows an average task is cut into pieces of a quarter of a task.
-PIECES_PER_TASK = 4
+# A group that outgrows an average task is cut into pieces of an eighth of a task.
+PIECES_PER_TASK = 8
 # A table is never cut into more pieces than this, which bounds every list of hot keys or cut points.
 MAX_PIECES = 2**18
 _SAMPLES_PER_PIECE = 32

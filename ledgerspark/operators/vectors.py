@@ -4,7 +4,7 @@ Documents and requests meet in tiles of bounded size. A tile compares its two si
 emits only each request's best few documents, so pairs never become rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +25,11 @@ _QUICK_ERROR = 1e-12
 
 def usable(rows: DataFrame, length: int = VECTOR_LENGTH) -> DataFrame:
     """The rows whose vector has the right length and only finite values."""
-    is_finite = "x -> coalesce(abs(x) < float('inf'), false)"
-    return rows.where(f"array_size(embedding) = {length} and forall(embedding, {is_finite})")
+    # Spark orders NaN above infinity, and a search that fails gives null instead of false if the array has a null.
+    return rows.where(
+        f"array_size(embedding) = {length} and array_max(embedding) < float('inf') "
+        "and not array_contains(embedding, float('-inf'))"
+    )
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -71,6 +74,21 @@ def nearest(documents: DataFrame, requests: DataFrame, scope: Sequence[str], cou
     return top_per_group(candidates, ["request_id"], ["distance", "doc_id"], count, "hit_rank")
 
 
+def nearest_to_few(documents: DataFrame, requests: pa.Table, count: int) -> DataFrame:
+    """``nearest`` over all documents for a handful of requests, which travel with the tasks."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches if requests.num_rows else ():
+            ids = batch["doc_id"].to_numpy()
+            asked = as_matrix(requests["embedding"])
+            asking, found, distances = _closest(asked, as_matrix(batch["embedding"]), ids, count)
+            request_ids = requests["request_id"].to_numpy()[asking]
+            yield pa.record_batch({"request_id": request_ids, "doc_id": ids[found], "distance": distances})
+
+    candidates = documents.mapInArrow(search, "request_id bigint, doc_id bigint, distance double")
+    return top_per_group(candidates, ["request_id"], ["distance", "doc_id"], count, "hit_rank")
+
+
 def _cut_into_tiles(
     documents: DataFrame, requests: DataFrame, scope: list[str]
 ) -> tuple[DataFrame, DataFrame, list[str]]:

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from ledgerspark import schemas
 from ledgerspark.defaults import RETRIEVED_DOCUMENTS
-from ledgerspark.operators.clustering import CENTRE_SCHEMA, cluster
+from ledgerspark.operators.clustering import CENTRE_SCHEMA, cluster, nearest_centres
 from ledgerspark.operators.embedding import Encoder, embed, record_wording
 from ledgerspark.operators.month_files import file_records
 from ledgerspark.operators.retrieval import of_kind
-from ledgerspark.operators.vectors import nearest, usable
+from ledgerspark.operators.vectors import as_matrix, nearest, usable
 from ledgerspark.sources.outputs import Outputs
 from ledgerspark.sources.store import partitions_of
 from ledgerspark.sources.tables import Tables
@@ -50,10 +50,14 @@ def search_vector_index(tables: Tables, folder: str, cells: int = 6, count: int
     Cells that no request is near are not read.
     """
     outputs = Outputs(tables.spark, folder)
-    centres = outputs.read_table("index_centres", CENTRE_SCHEMA).selectExpr("cell_id as doc_id", "embedding", "0 as all")
-    asking = usable(tables.requests()).selectExpr("request_id", "embedding", "embedding as vector", "0 as all")
-    nearby = nearest(centres, asking, ["all"], cells)
-    probes = materialize(nearby.selectExpr("request_id", "doc_id as cell_id", "vector as embedding"), "probes")
+    centres = outputs.read_table("index_centres", CENTRE_SCHEMA).toArrow()
+    asking = usable(tables.requests()).select("request_id", "embedding")
+    if centres.num_rows:
+        nearby = asking.withColumn("number", F.explode(nearest_centres(as_matrix(centres["embedding"]), cells)))
+        cell_id = F.lit(centres["cell_id"].to_pylist())[F.col("number")].alias("cell_id")
+        probes = materialize(nearby.select(*asking.columns, cell_id), "probes")
+    else:
+        probes = asking.limit(0).withColumn("cell_id", F.lit(0))
     indexed = outputs.read_table("index_documents", f"{schemas.DOC_VECTORS}, cell_id int")
     candidates = indexed.where(F.col("cell_id").isin([int(cell) for cell in partitions_of(probes, "cell_id")]))
     return nearest(candidates.select("doc_id", "account_id", "cell_id", "embedding"), probes, ["cell_id"], count)

@@ -21,7 +21,7 @@ from ledgerspark.functions.dates import month_number
 
 _PARTS = ("trend", "seasonal", "event_effect", "margin")
 
-# The trend may bend about once a quarter, but not in the last fifth of the history.
+# The trend may bend once a quarter, less often in a very long history, and never in its last fifth.
 _MONTHS_PER_BEND = 3
 _MAX_BENDS = 25
 _BENDING_SHARE = 0.8
@@ -84,7 +84,9 @@ class _Design:
     def __init__(self, months: np.ndarray, is_known: np.ndarray, is_event: np.ndarray, flexibility: float):
         known = months[is_known]
         time = (months - known[0]) / max(known[-1] - known[0], 1)
-        bend_times = np.linspace(0, _BENDING_SHARE, min(len(known) // _MONTHS_PER_BEND, _MAX_BENDS) + 1)[1:]
+        bending = time[is_known][: int(_BENDING_SHARE * len(known))]
+        spacing = max(_MONTHS_PER_BEND, len(bending) // _MAX_BENDS + 1)
+        bend_times = bending[spacing::spacing]
         harmonics = _HARMONICS if len(known) >= MIN_SEASONAL_MONTHS else _HARMONICS[:0]
         angles = np.outer(np.arange(12), harmonics) * (2 * np.pi / 12)
 

@@ -48,8 +48,8 @@ def choose_flexibility(
 
     The four fits of a series, with each flexibility and with and without its last months, run in one pass.
     """
-    hidden = defaults.HORIZON_MONTHS + 1
-    frame = attach_events(mark_holdout(extend_series(series, keys, 1), keys, hidden), calendar)
+    held_out_or_coming = 2 * defaults.HORIZON_MONTHS
+    frame = attach_events(mark_holdout(extend_series(series, keys), keys, held_out_or_coming), calendar)
     variants = (
         frame.where("train_months > 0")
         .withColumn("flexibility", F.explode(F.lit([float(low), float(high)])))
@@ -59,13 +59,13 @@ def choose_flexibility(
     )
     fitted = fit_changepoints(variants, [*keys, "flexibility", "is_backtest"], "seen", F.col("flexibility"))
 
-    is_low, is_next = F.col("flexibility") == low, F.col("is_future")
+    is_low, is_next = F.col("flexibility") == low, F.col("months_ahead") == 1
     error = F.expr("if(is_backtest and is_test, abs(y - yhat), null)")
     outcomes = fitted.groupBy(*keys).agg(
         F.max("train_months").alias("train_months"),
         F.avg(F.when(is_low, error)).alias("mae_low"),
         F.avg(F.when(~is_low, error)).alias("mae_high"),
-        F.max("ds").alias("next_ds"),
+        F.max(F.when(is_next, F.col("ds"))).alias("next_ds"),
         F.max(F.when(is_next & is_low, F.col("yhat"))).alias("_next_low"),
         F.max(F.when(is_next & ~is_low, F.col("yhat"))).alias("_next_high"),
     )

@@ -17,7 +17,7 @@ from ledgerspark.functions import strict_json
 from ledgerspark.functions.dates import leading_day, month_key
 from ledgerspark.functions.text import or_empty
 from ledgerspark.operators.common import compute_once, dated
-from ledgerspark.operators.merge import keep_first, transaction_key
+from ledgerspark.operators.merge import transaction_key
 from ledgerspark.operators.pages import Pages, Sum, over_pages, plan_pages
 from ledgerspark.operators.skew import lookup_join
 from ledgerspark.session import MAX_ARRAY_RECORDS, setting
@@ -137,14 +137,18 @@ def ledger_records(ledger: DataFrame) -> DataFrame:
 def upsert_records(stored: DataFrame, added: DataFrame) -> DataFrame:
     """The ``line_records`` of some months followed by ``ledger_records``, keeping the first of each transaction.
 
-    A stored record thus wins and is not refreshed. ``position`` orders the result for ``pack_records``.
+    A stored record thus wins and is not refreshed. ``position`` orders the result, ``is_added`` marks the new
+    records, and ``is_change`` also marks stored ones whose own repeats were dropped.
     """
     columns = [*FILE_KEY, "seq", "txn_date", "merchant_clean", "amount", "record"]
-    lined_up = stored.selectExpr(*columns, "struct(0 as load, record_no as id) as position").union(
-        added.selectExpr(*columns, "struct(1 as load, seq as id) as position")
+    lined_up = stored.selectExpr(*columns, "struct(false as is_added, record_no as id) as position").union(
+        added.selectExpr(*columns, "struct(true as is_added, seq as id) as position")
     )
-    kept = keep_first(lined_up, [*transaction_key(), F.col("month_key")], ["position"])
-    return kept.select(*FILE_KEY, "seq", "record", "position")
+    transactions = lined_up.groupBy(*transaction_key(), "month_key").agg(
+        F.min(F.struct("position", "seq", "record")).alias("kept"),
+        F.expr("count_if(not position.is_added) != 1").alias("is_change"),
+    )
+    return transactions.select(*FILE_KEY, "kept.*", "kept.position.is_added", "is_change")
 
 
 def file_pages(records: DataFrame, order: str) -> Pages:

@@ -15,7 +15,7 @@ from ledgerspark.functions.dates import month_key
 from ledgerspark.functions.money import total_amount
 from ledgerspark.operators import merge
 from ledgerspark.operators.alerts import DEFAULT_BANK, Bank
-from ledgerspark.operators.month_files import FILE_KEY, line_records
+from ledgerspark.operators.month_files import FILE_KEY, ledger_records, line_records
 from ledgerspark.plans.alerts import fetch_into_master
 from ledgerspark.plans.publishing import published_lines, unpublished_rows, upsert_months
 from ledgerspark.plans.scoring import merge_and_rescore
@@ -58,7 +58,7 @@ def run_daily(
 
 def touched_months(store: Store) -> DataFrame:
     """For each account and month that the last run published to, the totals of the ledger and of the month's file."""
-    records = line_records(published_lines(store, store.read(RECEIPTS)))
+    records = line_records(published_lines(store, ledger_records(store.read(RECEIPTS))))
     files = records.groupBy(FILE_KEY).agg(F.count("*").alias("file_records"))
     months = store.read(SCORED).groupBy("account_id", month_key(F.col("txn_date")).alias("month_key"))
     totals = months.agg(

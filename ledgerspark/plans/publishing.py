@@ -17,31 +17,25 @@ from ledgerspark.sources.workspace import materialize
 
 
 def upsert_months(store: Store, rows: DataFrame) -> DataFrame:
-    """Add stored, dated ledger rows to their published months, without committing.
+    """Add dated ledger rows, which are read more than once, to their published months, without committing.
 
-    Only the folders of those months are rewritten, and in them the lines of other accounts are copied unread.
-    Returns the rows with ``is_added``, which is false where the month already held the transaction.
+    Only the folders of months that change are rewritten, and in them the lines of other accounts are copied
+    unparsed. Returns the rows with ``is_added``, which is false where the month already held the transaction.
     """
     added = month_files.ledger_records(rows)
-    months = partitions_of(added, "month_key")
-    if not months:
-        return rows.withColumn("is_added", F.lit(False))
-    touched = added.select(FILE_KEY).distinct().withColumn("is_touched", F.lit(True))
-    lines = lookup_join(month_files.with_line_key(store.read(MONTHS, months)), touched, FILE_KEY, "left")
-    stored = month_files.line_records(lines.where("is_touched"))
+    stored = month_files.line_records(published_lines(store, added))
     records = materialize(month_files.upsert_records(stored, added), "month-records")
-    untouched = lines.where("is_touched is null").select("value")
-    repacked = month_files.pack_records(records, month_files.file_pages(records, "position"))
-    store.replace(MONTHS, repacked.union(untouched), months)
-    published = records.where("seq is not null").select("seq", F.lit(True).alias("is_added"))
-    return rows.join(published, "seq", "left").fillna(False, ["is_added"])
+    months = partitions_of(records.where("is_change"), "month_key")
+    if months:
+        changed = records.where(F.col("month_key").isin(months))
+        _replace_lines(store, months, added.select(FILE_KEY).distinct(), changed, "position")
+    return rows.join(records.where("is_added").select("seq", "is_added"), "seq", "left").fillna(False, ["is_added"])
 
 
-def published_lines(store: Store, rows: DataFrame) -> DataFrame:
-    """The published lines of the accounts and months that the given ledger rows fall into."""
-    wanted = month_files.ledger_records(rows).select(FILE_KEY).distinct()
-    lines = month_files.with_line_key(store.read(MONTHS, partitions_of(wanted, "month_key")))
-    return lookup_join(lines, wanted, FILE_KEY, "left_semi")
+def published_lines(store: Store, records: DataFrame) -> DataFrame:
+    """The published lines of the records' accounts and months. Other months' folders are not read."""
+    lines = month_files.with_line_key(store.read(MONTHS, partitions_of(records, "month_key")))
+    return lookup_join(lines, records.select(FILE_KEY).distinct(), FILE_KEY, "left_semi")
 
 
 def unpublished_rows(store: Store, budgets: DataFrame) -> DataFrame:
@@ -63,7 +57,7 @@ def publish_new_rows(tables: Tables, folder: str) -> DataFrame:
         retag_published(store, LEDGER, SCORED)
         store.commit()
     added = new_rows.select("seq", F.lit(True).alias("is_added"))
-    records = month_files.line_records(published_lines(store, new_rows))
+    records = month_files.line_records(published_lines(store, month_files.ledger_records(new_rows)))
     return lookup_join(records, added, ["seq"], "left").fillna(False, ["is_added"])
 
 
@@ -92,9 +86,7 @@ def refresh_stale_months(tables: Tables, folder: str) -> DataFrame:
     histories = lookup_join(ledger, stale.select("account_id").distinct(), ["account_id"], "left_semi")
     scored = score_by_date(histories, tables.budgets(), saved_thresholds(tables.spark, folder))
     records = materialize(lookup_join(month_files.ledger_records(scored), stale, FILE_KEY, "left_semi"), "records")
-    fresh = month_files.pack_records(records, month_files.file_pages(records, "seq"))
-    kept = lookup_join(month_files.with_line_key(store.read(MONTHS, months)), stale, FILE_KEY, "left_anti")
-    written = store.replace(MONTHS, fresh.union(kept.select("value")), months)
+    written = _replace_lines(store, months, stale, records, "seq")
     store.commit()
     return month_files.describe_months(lookup_join(month_files.with_line_key(written), stale, FILE_KEY, "left_semi"))
 
@@ -118,3 +110,10 @@ def scan_month_records(tables: Tables, folder: str) -> DataFrame:
         "month_file_problems", problems.select("file_id", "account_id", "file_name", "problem")
     )
     return month_files.file_records(files)
+
+
+def _replace_lines(store: Store, months: list[str], files: DataFrame, records: DataFrame, order: str) -> DataFrame:
+    """Within the months, replace the lines of the accounts in ``files`` by the records. Returns the months' lines."""
+    packed = month_files.pack_records(records, month_files.file_pages(records, order))
+    others = lookup_join(month_files.with_line_key(store.read(MONTHS, months)), files, FILE_KEY, "left_anti")
+    return store.replace(MONTHS, packed.union(others.select("value")), months)

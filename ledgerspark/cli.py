@@ -79,7 +79,8 @@ def _parser() -> argparse.ArgumentParser:
         ("query", "show or save the result of a query", all_queries()),
     ]
     for command, description, functions in groups:
-        names = commands.add_parser(command, help=description).add_subparsers(dest="name", required=True, metavar="NAME")
+        group = commands.add_parser(command, help=description)
+        names = group.add_subparsers(dest="name", required=True, metavar="NAME")
         for name, function in functions.items():
             leaf = names.add_parser(name, help=inspect.getdoc(function).splitlines()[0].replace("%", "%%"))
             leaf.set_defaults(function=function)

@@ -2,10 +2,19 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerspark.operators.features import ARRIVAL_ORDER, account_pages, add_features, add_prior_statistics
+from ledgerspark.functions.money import budget_utilization
+from ledgerspark.operators.common import with_month_and_cents
+from ledgerspark.operators.features import (
+    ARRIVAL_ORDER,
+    account_pages,
+    add_features,
+    add_prior_statistics,
+    attach_budget,
+    uncategorized_count,
+)
 from ledgerspark.operators.merge import is_new, latest_transactions, line_up_ledger
 from ledgerspark.operators.skew import lookup_join
 from ledgerspark.schemas import SIGNAL_COLUMNS
@@ -13,6 +22,10 @@ from ledgerspark.schemas import SIGNAL_COLUMNS
 # How many of the three signals each way of combining them asks for.
 VOTES_NEEDED = {"any": 1, "majority": 2}
 
+# A row inside its own five-row sample lies at most 4 / sqrt(5) deviations from the mean.
+# Rounding mean and deviation to cents can lift its z-score to this, and no further.
+MAX_ROLLING_Z = 2.0
+
 # The notice for each signal, and the column that says when it happened.
 _NOTICES = (
     ("spike_anomaly", "Spike anomaly detected in %s on %s", "txn_date"),
@@ -25,8 +38,8 @@ _NOTICES = (
 class Thresholds:
     """The detector's setting. A value equal to its threshold passes.
 
-    A row inside its own five-row sample lies at most 4 / sqrt(5) deviations from the mean, and rounding cannot
-    lift that above 3. So the default never raises a spike: lower ``z_thresh``, or use ``flag_prior_spikes``.
+    The default ``z_thresh`` lies above ``MAX_ROLLING_Z`` and so never raises a spike. To find spikes, lower it or
+    use ``flag_prior_spikes``.
     """
 
     z_thresh: float = 3.0
@@ -59,7 +72,7 @@ def flag_anomalies(features: DataFrame, thresholds: Thresholds = DEFAULT_THRESHO
     """
     signals = features.withColumns(
         {
-            "spike_anomaly": F.abs("z_score") > thresholds.z_thresh,
+            "spike_anomaly": _is_spike(thresholds.z_thresh),
             "budget_anomaly": F.col("budget_utilization") > thresholds.budget_thresh,
             "other_anomaly": F.col("other_share") > thresholds.other_ratio_thresh,
         }
@@ -77,6 +90,33 @@ def score_by_arrival(ledger: DataFrame, budgets: DataFrame, thresholds: Threshol
     return flag_anomalies(add_features(ledger, budgets, account_pages(ledger, ARRIVAL_ORDER), "expense"), thresholds)
 
 
+def flag_groups(
+    ledger: DataFrame, budgets: DataFrame, *by: Column | str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """The flags of ``score_by_date`` for reports that only add rows up, without sorting or shuffling single rows.
+
+    While no spike can be raised, all rows of an account, month and category have the same flags. So they are summed
+    first, split further by ``by``. A group has its ``txn_count``, total ``amount``, first ``txn_date`` and monthly
+    figures, and a null ``z_score``. For a lower spike threshold, give the report scored rows instead.
+    """
+    if thresholds.z_thresh < MAX_ROLLING_Z:
+        raise ValueError(f"single rows can be spikes at a z_thresh below {MAX_ROLLING_Z}; use score_by_date")
+    month = ["account_id", "month_start"]
+    groups = with_month_and_cents(ledger).groupBy(*month, "category", *by)
+    sums = groups.agg(
+        F.count("*").alias("txn_count"), F.sum("cents").alias("cents"), F.min("txn_date").alias("txn_date")
+    )
+    in_month, in_category = Window.partitionBy(month), Window.partitionBy(*month, "category")
+    others = F.sum(F.col("txn_count") * uncategorized_count()).over(in_month)
+    shares = attach_budget(sums, budgets).withColumn("other_share", others / F.sum("txn_count").over(in_month))
+    figures = {
+        "budget_utilization": budget_utilization(F.sum("cents").over(in_category), F.col("budget_cents")),
+        "amount": F.expr("cents * 0.01"),
+        "z_score": F.lit(None).cast("double"),
+    }
+    return flag_anomalies(shares.withColumns(figures), thresholds)
+
+
 def merge_and_score(
     ledger: DataFrame, incoming: DataFrame, budgets: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
@@ -101,8 +141,7 @@ def new_anomalies(
 
 def flag_prior_spikes(ledger: DataFrame, z_thresh: float = DEFAULT_THRESHOLDS.z_thresh) -> DataFrame:
     """Flag amounts that stand out from the preceding rows alone, so that an outlier cannot mask itself."""
-    is_spike = F.coalesce(F.abs("z_score") > z_thresh, F.lit(False))
-    return add_prior_statistics(ledger).withColumn("spike_anomaly", is_spike)
+    return add_prior_statistics(ledger).withColumn("spike_anomaly", _is_spike(z_thresh))
 
 
 def explain_flags(scored: DataFrame) -> DataFrame:
@@ -122,5 +161,9 @@ def notices(scored: DataFrame) -> DataFrame:
     return scored.select("*", F.inline(F.array(*candidates))).where("notice is not null")
 
 
+def _is_spike(z_thresh: float) -> Column:
+    return F.coalesce(F.abs("z_score") > z_thresh, F.lit(False))
+
+
 def _histories_of(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     return lookup_join(ledger, rows.select("account_id").distinct(), ["account_id"], "left_semi")

@@ -21,6 +21,11 @@ def with_month_and_cents(ledger: DataFrame) -> DataFrame:
     )
 
 
+def transactions_in(rows: DataFrame) -> Column:
+    """How many transactions each row stands for: its ``txn_count`` if the rows are groups, else one."""
+    return F.col("txn_count") if "txn_count" in rows.columns else F.lit(1)
+
+
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is evaluated once per row.
 

@@ -1,7 +1,8 @@
 """How well the anomaly detector agrees with owners' verdicts, and which thresholds agree best.
 
 Rows are never repeated per setting. One pass counts them by how many candidate values each of their three figures
-exceeds, and every setting is then evaluated on that histogram, whose size depends only on the grid.
+exceeds, and every setting is then evaluated on that histogram, whose size depends only on the grid. The input may
+also be the groups of ``anomalies.flag_groups``, as long as no spike threshold lies below ``MAX_ROLLING_Z``.
 """
 
 from dataclasses import dataclass
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerspark import defaults
 from ledgerspark.functions.money import ratio_or_zero
 from ledgerspark.operators.anomalies import VOTES_NEEDED, Thresholds, flag_anomalies, votes
+from ledgerspark.operators.common import transactions_in
 
 THRESHOLD_COLUMNS = ["z_thresh", "budget_thresh", "other_ratio_thresh"]
 METRIC_COLUMNS = ["tp", "fp", "fn", "tn", "precision", "recall", "f1"]
@@ -46,47 +48,25 @@ TUNING_GRID = Grid(
 )
 
 
-def with_verdicts(scored: DataFrame, reviews: DataFrame) -> DataFrame:
-    """The rows that an owner has judged, with the latest decided review as ``verdict``."""
+def with_verdicts(ledger: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Add each row's latest decided review as ``verdict``, which is null if no owner has judged the row."""
     decided = reviews.where("is_anomaly is not null")
-    return scored.join(decided.groupBy("seq").agg(F.max_by("is_anomaly", "review_id").alias("verdict")), "seq")
-
-
-def confusion_metrics(
-    rows: DataFrame, by: list[str], predicted: Column, truth: Column, weight: Column | int = 1
-) -> DataFrame:
-    """Per group, the four confusion counts with precision, recall and F1. A ratio over nothing is 0."""
-    outcomes = {"tp": predicted & truth, "fp": predicted & ~truth, "fn": ~predicted & truth, "tn": ~predicted & ~truth}
-    counts = rows.groupBy(by).agg(
-        *(F.sum(F.when(outcome, weight).otherwise(0)).alias(name) for name, outcome in outcomes.items())
-    )
-    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
-    return counts.withColumns(
-        {
-            "precision": ratio_or_zero(tp, tp + fp),
-            "recall": ratio_or_zero(tp, tp + fn),
-            "f1": ratio_or_zero(2 * tp, 2 * tp + fp + fn),
-        }
-    )
+    return ledger.join(decided.groupBy("seq").agg(F.max_by("is_anomaly", "review_id").alias("verdict")), "seq", "left")
 
 
 def account_metrics(judged: DataFrame) -> DataFrame:
     """The detector's metrics against ``verdict``, per account and way of combining the signals."""
     needed = F.create_map(*(F.lit(item) for pair in VOTES_NEEDED.items() for item in pair))
-    cells = judged.groupBy("account_id", votes().alias("votes"), "verdict").count()
+    cells = _tally(judged, "verdict", "account_id", votes().alias("votes"))
     both_ways = cells.select("*", F.explode(needed).alias("combine_logic", "needed"))
-    return confusion_metrics(
-        both_ways, ["account_id", "combine_logic"], F.expr("votes >= needed"), F.col("verdict"), F.col("count")
-    )
+    return _metrics(both_ways, ["account_id", "combine_logic"], F.expr("votes >= needed"))
 
 
 def split_metrics(judged: DataFrame, thresholds: Thresholds, splits: list[str]) -> DataFrame:
     """The metrics of one setting against ``verdict`` for each named ``split_name``, even one without rows."""
-    cells = flag_anomalies(judged, thresholds).groupBy("split_name", "any_anomaly", "verdict").count()
+    cells = _tally(flag_anomalies(judged, thresholds), "verdict", "split_name", "any_anomaly")
     empty_cells = judged.sparkSession.sql("select explode(:splits), false, false, 0L", {"splits": splits})
-    metrics = confusion_metrics(
-        cells.union(empty_cells), ["split_name"], F.col("any_anomaly"), F.col("verdict"), F.col("count")
-    )
+    metrics = _metrics(cells.union(empty_cells), ["split_name"], F.col("any_anomaly"))
     return metrics.selectExpr("*", "tp + fp + fn + tn as judged_rows", "tp + fn as true_rows")
 
 
@@ -100,7 +80,7 @@ def sweep_thresholds(features: DataFrame, truth: str, grid: Grid = SWEEP_GRID) -
     # A cell without rows keeps every setting in the result when there is no input.
     empty_cell = features.sparkSession.sql("select 0, 0, 0, false, 0L")
     cells = _level_histogram(features, truth, grid).union(empty_cell).selectExpr("*", f"inline(array({settings}))")
-    return confusion_metrics(cells, THRESHOLD_COLUMNS, F.col("predicted"), F.col("truth"), F.col("count"))
+    return _metrics(cells, THRESHOLD_COLUMNS, F.col("predicted"))
 
 
 def rank_settings(sweep: DataFrame) -> DataFrame:
@@ -125,12 +105,35 @@ def learn_thresholds(judged: DataFrame, grid: Grid = TUNING_GRID) -> Thresholds:
     return Thresholds(*(axis[place] for axis, place in zip(axes, places)), combine_logic=logics[logic_no])
 
 
+def _tally(rows: DataFrame, truth: str, *by: Column | str) -> DataFrame:
+    """The ``count`` of transactions per group and ``truth``. Those without a truth are left out."""
+    groups = rows.where(F.col(truth).isNotNull()).groupBy(*by, F.col(truth).alias("truth"))
+    return groups.agg(F.sum(transactions_in(rows)).alias("count"))
+
+
+def _metrics(tally: DataFrame, by: list[str], predicted: Column) -> DataFrame:
+    """Per group, the four confusion counts with precision, recall and F1. A ratio over nothing is 0."""
+    truth = F.col("truth")
+    outcomes = {"tp": predicted & truth, "fp": predicted & ~truth, "fn": ~predicted & truth, "tn": ~predicted & ~truth}
+    counts = tally.groupBy(by).agg(
+        *(F.sum(F.when(outcome, F.col("count")).otherwise(0)).alias(name) for name, outcome in outcomes.items())
+    )
+    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
+    return counts.withColumns(
+        {
+            "precision": ratio_or_zero(tp, tp + fp),
+            "recall": ratio_or_zero(tp, tp + fn),
+            "f1": ratio_or_zero(2 * tp, 2 * tp + fp + fn),
+        }
+    )
+
+
 def _level_histogram(features: DataFrame, truth: str, grid: Grid) -> DataFrame:
     levels = [
-        F.expr(" + ".join(f"int({figure} > {value!r}d)" for value in axis)).alias(level)
+        F.expr(" + ".join(f"if({figure} > {value!r}d, 1, 0)" for value in axis)).alias(level)
         for (level, figure), axis in zip(_LEVELS.items(), grid.axes)
     ]
-    return features.groupBy(*levels, F.col(truth).alias("truth")).count()
+    return _tally(features, truth, *levels)
 
 
 def _flagged_per_setting(histogram: np.ndarray, votes_needed: int) -> np.ndarray:

@@ -129,12 +129,15 @@ def unseen_alerts(known: DataFrame, fetched: DataFrame) -> DataFrame:
     return firsts.where("_is_fetched").select(fetched.columns)
 
 
-def upsert_report(lined_up: DataFrame) -> DataFrame:
-    """Per account, what merging the new rows of ``line_up_ledger`` inserts, updates, leaves alone and drops."""
-    transactions = lined_up.groupBy(*transaction_key()).agg(
-        F.count_if(is_new()).alias("incoming"), F.count_if(~is_new()).alias("stored")
-    )
-    return transactions.groupBy("account_id").agg(
+def latest_with_copies(lined_up: DataFrame) -> DataFrame:
+    """``latest_transactions``, each with the number of its ``stored`` and of its ``incoming`` rows."""
+    copies = F.count_if(~is_new()).alias("stored"), F.count_if(is_new()).alias("incoming")
+    return _keep(lined_up, transaction_key(), ["seq"], F.max_by, *copies)
+
+
+def upsert_report(merged: DataFrame) -> DataFrame:
+    """Per account of ``latest_with_copies``, what the merge inserted, updated, left alone and dropped."""
+    return merged.groupBy("account_id").agg(
         F.expr("count_if(stored = 0)").alias("inserted"),
         F.expr("count_if(stored > 0 and incoming > 0)").alias("updated"),
         F.expr("count_if(incoming = 0)").alias("unchanged"),
@@ -143,24 +146,23 @@ def upsert_report(lined_up: DataFrame) -> DataFrame:
     )
 
 
-def fingerprint() -> Column:
-    """A SHA-256 content id of a transaction. The free-text name comes last, so no two keys spell the same."""
-    day = or_empty(F.col("txn_date").cast("string"))
-    name = folded(or_empty(F.col("merchant_clean")))
-    return F.sha2(F.concat_ws("|", "account_id", day, to_cents(F.col("amount")), name), 256)
-
-
 def fingerprint_rows(ledger: DataFrame) -> DataFrame:
-    """Each row's content id, the number of rows that share it, and the first of them.
+    """Each row's SHA-256 content id, the number of rows that share it, and the first of them.
 
-    Only transactions that do repeat are joined back.
+    The free-text name ends the hashed content, so no two transactions spell the same. Only those that do repeat
+    are joined back.
     """
-    rows = ledger.select("seq", "account_id", fingerprint().alias("fingerprint"))
-    counted = rows.groupBy("fingerprint").agg(F.count("*").alias("copies"), F.min("seq").alias("first_seq"))
-    joined = lookup_join(rows, materialize(counted.where("copies > 1"), "repeats"), ["fingerprint"], "left")
-    first_seq = F.coalesce("first_seq", "seq")
-    return joined.withColumns(
-        {"copies": F.coalesce("copies", F.lit(1)), "first_seq": first_seq, "is_repeat": F.col("seq") != first_seq}
+    day, name = or_empty(F.col("txn_date").cast("string")), folded(or_empty(F.col("merchant_clean")))
+    content = F.concat_ws("|", "account_id", day, to_cents(F.col("amount")), name)
+    rows = ledger.select("seq", "account_id", content.alias("content"))
+    counted = rows.groupBy("content").agg(F.count("*").alias("copies"), F.min("seq").alias("first_seq"))
+    return lookup_join(rows, materialize(counted.where("copies > 1"), "repeats"), ["content"], "left").selectExpr(
+        "seq",
+        "account_id",
+        "sha2(content, 256) as fingerprint",
+        "coalesce(copies, 1) as copies",
+        "coalesce(first_seq, seq) as first_seq",
+        "coalesce(first_seq, seq) != seq as is_repeat",
     )
 
 
@@ -169,6 +171,7 @@ def merge_anomaly_log(log: DataFrame, findings: DataFrame) -> DataFrame:
     return keep_last(log.unionByName(findings), [*transaction_key(F.trim), F.col("category")], ["load_no", "row_id"])
 
 
-def _keep(rows: DataFrame, key: Sequence[Column], order: Sequence[str], pick: Callable[..., Column]) -> DataFrame:
+def _keep(rows: DataFrame, key: Sequence[Column], order: Sequence[str], pick: Callable, *further: Column) -> DataFrame:
     position = F.struct(*order) if len(order) > 1 else order[0]
-    return rows.groupBy(*key).agg(pick(F.struct(*rows.columns), position).alias("_kept")).select("_kept.*")
+    kept = rows.groupBy(*key).agg(pick(F.struct(*rows.columns), position).alias("_kept"), *further)
+    return kept.select("_kept.*", *kept.columns[len(key) + 1 :])

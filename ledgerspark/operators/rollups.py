@@ -1,14 +1,17 @@
-"""Counts, sums and samples of the ledger. Windows here run over aggregated rows only."""
+"""Counts, sums and samples of the ledger. Windows here run over aggregated rows only.
+
+Where a function takes ``flagged``, that may be scored rows or the groups of ``anomalies.flag_groups``.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.defaults import CYCLE_START_DAY
 from ledgerspark.functions.dates import cycle_start, month_number, month_start
 from ledgerspark.functions.money import to_cents, total_amount
-from ledgerspark.operators.common import dated, top_per_group
+from ledgerspark.operators.common import dated, top_per_group, transactions_in
 from ledgerspark.operators.features import attach_budget
 
 _SPLIT_BUCKETS = 1_000_000
@@ -36,29 +39,32 @@ def mark_test_rows(ledger: DataFrame, test_share: float = 0.2, seed: int = 42) -
     return ledger.withColumn("is_test", bucket < test_share * _SPLIT_BUCKETS)
 
 
-def monthly_anomaly_counts(scored: DataFrame) -> DataFrame:
+def monthly_anomaly_counts(flagged: DataFrame) -> DataFrame:
     """Flagged and normal transactions per account and month."""
-    return scored.groupBy("account_id", month_start(F.col("txn_date")).alias("month_start")).agg(
-        F.count("*").alias("total_transactions"),
-        F.count_if("any_anomaly").alias("anomalies"),
-        F.count_if(~F.col("any_anomaly")).alias("normal"),
+    counts = flagged.groupBy("account_id", month_start(F.col("txn_date")).alias("month_start")).agg(
+        F.sum(transactions_in(flagged)).alias("total_transactions"), _anomaly_count(flagged).alias("anomalies")
     )
+    return counts.withColumn("normal", F.col("total_transactions") - F.col("anomalies"))
 
 
-def source_counts(scored: DataFrame) -> DataFrame:
+def source_counts(flagged: DataFrame) -> DataFrame:
     """All and flagged rows per account and ``source_tag``, beside the account's total."""
-    counts = scored.groupBy("account_id", "source_tag").agg(
-        F.count("*").alias("row_count"), F.count_if("any_anomaly").alias("flagged_count")
+    counts = flagged.groupBy("account_id", "source_tag").agg(
+        F.sum(transactions_in(flagged)).alias("row_count"), _anomaly_count(flagged).alias("flagged_count")
     )
     return counts.withColumn("account_rows", F.sum("row_count").over(Window.partitionBy("account_id")))
 
 
-def cycle_spend(scored: DataFrame, start_day: int = CYCLE_START_DAY) -> DataFrame:
-    """Net spend per account, billing cycle and category, with its flagged part, which is null if there is none."""
-    cycle = cycle_start(F.col("txn_date"), start_day).alias("cycle_start")
+def with_cycle(ledger: DataFrame, start_day: int = CYCLE_START_DAY) -> DataFrame:
+    """The dated rows, with the ``cycle_start`` of their billing cycle."""
+    return dated(ledger).withColumn("cycle_start", cycle_start(F.col("txn_date"), start_day))
+
+
+def cycle_spend(flagged: DataFrame) -> DataFrame:
+    """Net spend per account, ``cycle_start`` and category, with its flagged part, which is null if there is none."""
     amount = F.col("amount")
-    return scored.groupBy("account_id", cycle, "category").agg(
-        F.count("*").alias("txn_count"),
+    return flagged.groupBy("account_id", "cycle_start", "category").agg(
+        F.sum(transactions_in(flagged)).alias("txn_count"),
         total_amount(amount).alias("net_amount"),
         total_amount(F.when(F.col("any_anomaly"), amount)).alias("anomalous_amount"),
     )
@@ -69,8 +75,8 @@ def cycle_trends(ledger: DataFrame, start_day: int = CYCLE_START_DAY) -> DataFra
 
     A cycle without rows adds no value but still counts as elapsed time. A negative slope means growing expenses.
     """
-    cycle = cycle_start(F.col("txn_date"), start_day).alias("cycle")
-    sums = dated(ledger).groupBy("account_id", "category", cycle).agg(F.sum(to_cents(F.col("amount"))).alias("cents"))
+    cycles = with_cycle(ledger, start_day).groupBy("account_id", "category", F.col("cycle_start").alias("cycle"))
+    sums = cycles.agg(F.sum(to_cents(F.col("amount"))).alias("cents"))
     return sums.groupBy("account_id", "category").agg(
         F.count("*").alias("cycle_count"),
         (F.avg("cents") / 100).alias("mean_amount"),
@@ -90,3 +96,7 @@ def monthly_spend_quantiles(ledger: DataFrame, budgets: DataFrame, percents: Seq
     )
     quantiles = (F.col("quantiles")[place].alias(f"p{percent:02d}") for place, percent in enumerate(percents))
     return attach_budget(sketched, budgets).select("category", "account_months", "budget", *quantiles)
+
+
+def _anomaly_count(flagged: DataFrame) -> Column:
+    return F.sum(F.when(F.col("any_anomaly"), transactions_in(flagged)).otherwise(0))

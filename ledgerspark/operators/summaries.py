@@ -1,6 +1,6 @@
 """Spending summaries computed from all transactions: per category and month, per month, and over all months."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark import schemas
@@ -9,33 +9,16 @@ from ledgerspark.functions.money import overspend_percent, rounded_ratio
 from ledgerspark.operators.anomalies import raised_signals
 from ledgerspark.operators.common import with_month_and_cents
 
-_ADVICE_OVER_BUDGET = "Spending went over budget in %s. Start with %s, which ran %.2f%% over its limit."
+_ADVICE_OVER_BUDGET = "Spending went over budget in %s. Cut back on %s first, as it ran furthest over."
 _ADVICE_WITHIN_BUDGET = "Every category stayed within its budget, so keep to the current habits."
 
 
 def category_summaries(scored: DataFrame) -> DataFrame:
     """Per account, month and category: spend against budget, the signals raised, and the latest rolling figures."""
-    latest = F.max_by(F.struct("rolling_mean", "rolling_std"), F.struct("txn_date", "seq"))
-    groups = (
-        with_month_and_cents(scored)
-        .groupBy("account_id", "month_start", "category")
-        .agg(
-            F.sum("cents").alias("cents"),
-            F.sum(F.least("cents", F.lit(0))).alias("expense_cents"),
-            F.max("budget").alias("budget"),
-            *(F.bool_or(signal).alias(signal) for signal in schemas.SIGNAL_COLUMNS),
-            latest.alias("latest"),
-        )
-    )
-    cents, budget_cents = F.col("cents"), F.rint(F.col("budget") * 100)
-    return groups.select(
-        "*",
-        "latest.*",
-        month_key(F.col("month_start")).alias("month_key"),
-        (cents / 100).alias("monthly_spend"),
-        overspend_percent(cents, budget_cents, rounded_ratio).alias("overspend_percent"),
-        raised_signals().alias("anomalies"),
-    ).drop("latest")
+    latest = F.max_by(F.struct("rolling_mean", "rolling_std"), F.struct("txn_date", "seq")).alias("latest")
+    expenses = F.sum(F.least("cents", F.lit(0))).alias("expense_cents")
+    totals = _category_totals(scored, latest, expenses)
+    return totals.select("*", "latest.*", raised_signals().alias("anomalies")).drop("latest")
 
 
 def month_summaries(categories: DataFrame) -> DataFrame:
@@ -44,9 +27,7 @@ def month_summaries(categories: DataFrame) -> DataFrame:
         (F.sum("expense_cents") / 100).alias("total_spend"),
         F.sort_array(F.collect_list(F.struct(*schemas.SUMMARY_ENTRY_FIELDS))).alias("categories"),
     )
-    over_budget_advice = F.format_string(
-        _ADVICE_OVER_BUDGET, F.array_join("over_budget", ", "), "worst_category", "worst_overspend_percent"
-    )
+    over_budget_advice = F.format_string(_ADVICE_OVER_BUDGET, F.array_join("over_budget", ", "), "worst_category")
     advice = F.when(F.col("worst_category").isNotNull(), over_budget_advice).otherwise(_ADVICE_WITHIN_BUDGET)
     return with_budget_verdict(months).select(
         "account_id",
@@ -71,10 +52,10 @@ def with_budget_verdict(summaries: DataFrame) -> DataFrame:
     )
 
 
-def overall_summaries(categories: DataFrame) -> DataFrame:
-    """Roll ``category_summaries`` up into one long-run row per account and category."""
+def overall_summaries(flagged: DataFrame) -> DataFrame:
+    """One long-run row per account and category over its months, from scored rows or from ``flag_groups``."""
     largest_first = F.struct(-F.abs("cents"), "month_key")
-    return categories.groupBy("account_id", "category").agg(
+    return _category_totals(flagged).groupBy("account_id", "category").agg(
         F.count("*").alias("active_months"),
         (F.sum("cents") / 100).alias("net_spend"),
         (F.sum("cents") / 100 / F.count("*")).alias("mean_monthly_spend"),
@@ -83,3 +64,17 @@ def overall_summaries(categories: DataFrame) -> DataFrame:
         F.min_by("month_key", largest_first).alias("peak_month"),
         F.min_by("overspend_percent", largest_first).alias("peak_overspend_percent"),
     )
+
+
+def _category_totals(flagged: DataFrame, *further: Column) -> DataFrame:
+    signals = (F.bool_or(signal).alias(signal) for signal in schemas.SIGNAL_COLUMNS)
+    groups = with_month_and_cents(flagged).groupBy("account_id", "month_start", "category")
+    totals = groups.agg(F.sum("cents").alias("cents"), F.max("budget").alias("budget"), *signals, *further)
+    cents, budget_cents = F.col("cents"), F.rint(F.col("budget") * 100)
+    return totals.withColumns(
+        {
+            "month_key": month_key(F.col("month_start")),
+            "monthly_spend": cents / 100,
+            "overspend_percent": overspend_percent(cents, budget_cents, rounded_ratio),
+        }
+    )

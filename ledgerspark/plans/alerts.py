@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerspark import schemas
 from ledgerspark.operators import merge
@@ -56,4 +57,6 @@ def quarantine_messages(tables: Tables, folder: str, bank: Bank = DEFAULT_BANK)
     messages = tables.messages()
     from_bank = rejected_messages(messages.where(bank.is_sender()), bank)
     quarantined = Outputs(tables.spark, folder).write_table("rejected_messages", from_bank)
-    return quarantined.union(rejected_messages(messages.where(~bank.is_sender()), bank))
+    no_text = F.lit(None).cast("string")
+    from_others = messages.where(~bank.is_sender()).withColumns({"body_text": no_text, "body_html": no_text})
+    return quarantined.union(rejected_messages(from_others, bank))

@@ -19,7 +19,7 @@ from ledgerspark.operators.month_files import FILE_KEY, ledger_records, line_rec
 from ledgerspark.plans.alerts import fetch_into_master
 from ledgerspark.plans.publishing import published_lines, unpublished_rows, upsert_months
 from ledgerspark.plans.scoring import merge_and_rescore
-from ledgerspark.plans.state import LEDGER, MASTER, MONTHS, NEW_ROWS, SCORED, open_state, retag_published
+from ledgerspark.plans.state import LEDGER, MASTER, NEW_ROWS, SCORED, import_month_files, open_state, retag_published
 from ledgerspark.sources.store import Store, Table
 from ledgerspark.sources.tables import Tables
 
@@ -43,7 +43,8 @@ def run_daily(
     """
     if stop_after not in (None, *STAGES):
         raise ValueError(f"unknown stage {stop_after!r}; choose from {STAGES}")
-    store = open_state(tables, folder, MASTER, LEDGER, MONTHS)
+    store = open_state(tables, folder, MASTER, LEDGER)
+    import_month_files(store, tables)
     run = store.progress.get("daily_run")
     if run is None or run["finished"] == list(STAGES):
         run = {"finished": [], "counts": {}}

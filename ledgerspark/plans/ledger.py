@@ -1,5 +1,7 @@
 """Jobs on the stored ledger: merges, recategorising, features and a training split."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from ledgerspark.operators import merge
@@ -12,6 +14,9 @@ from ledgerspark.sources.outputs import Outputs
 from ledgerspark.sources.tables import Tables
 from ledgerspark.sources.workspace import materialize
 
+# Two counts are written beside the ledger's columns, which saves the report a second merge. Other readers skip them.
+_LEDGER_WITH_COPIES = replace(LEDGER, schema=f"{LEDGER.schema}, stored bigint, incoming bigint")
+
 
 def build_features(tables: Tables, folder: str) -> DataFrame:
     """Write every dated transaction with its budget features and rolling statistics to ``ledger_features``."""
@@ -33,9 +38,9 @@ def upsert_statements(tables: Tables, folder: str) -> DataFrame:
     classified = classify(load_transactions(tables.statement_lines()), tables.rules())
     incoming = materialize(merge.as_ledger_rows(classified, "line_id", "statement"), "statement-rows")
     lined_up = merge.line_up_ledger(store.read(LEDGER), incoming)
-    store.replace(LEDGER, merge.latest_transactions(lined_up))
+    merged = store.replace(_LEDGER_WITH_COPIES, merge.latest_with_copies(lined_up))
     store.commit()
-    return merge.upsert_report(lined_up)
+    return merge.upsert_report(merged)
 
 
 def recategorize(tables: Tables, folder: str) -> DataFrame:

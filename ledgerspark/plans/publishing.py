@@ -9,7 +9,7 @@ from ledgerspark.operators.anomalies import score_by_date, score_unpublished
 from ledgerspark.operators.month_files import FILE_KEY
 from ledgerspark.operators.skew import lookup_join
 from ledgerspark.plans.scoring import saved_thresholds
-from ledgerspark.plans.state import LEDGER, MONTHS, SCORED, open_state, retag_published
+from ledgerspark.plans.state import LEDGER, MONTHS, SCORED, import_month_files, open_state, retag_published
 from ledgerspark.sources.outputs import Outputs
 from ledgerspark.sources.store import Store, partitions_of
 from ledgerspark.sources.tables import Tables
@@ -49,9 +49,10 @@ def publish_new_rows(tables: Tables, folder: str) -> DataFrame:
 
     Returns every record of the months that were touched; ``is_added`` marks those that came from the new rows.
     """
-    store = open_state(tables, folder, LEDGER, MONTHS)
+    store = open_state(tables, folder, LEDGER)
     new_rows = unpublished_rows(store, tables.budgets())
     if not new_rows.isEmpty():
+        import_month_files(store, tables)
         upsert_months(store, new_rows)
         store.commit()
         retag_published(store, LEDGER, SCORED)
@@ -77,7 +78,8 @@ def refresh_stale_months(tables: Tables, folder: str) -> DataFrame:
 
     A stale month of which the ledger has no rows is withdrawn. All other months stay as they are.
     """
-    store = open_state(tables, folder, LEDGER, MONTHS)
+    store = open_state(tables, folder, LEDGER)
+    import_month_files(store, tables)
     ledger = store.read(LEDGER)
     drift = month_files.file_drift(month_files.line_files(store.read(MONTHS)), ledger)
     stale = materialize(drift.where("is_stale").select(FILE_KEY), "stale-months")

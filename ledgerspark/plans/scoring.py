@@ -54,8 +54,8 @@ def merge_and_rescore(store: Store, incoming: DataFrame, budgets: DataFrame) ->
 def score_ledger(tables: Tables, folder: str) -> DataFrame:
     """Merge the alert master's new rows into the stored ledger, rescore all history, and return the scored rows.
 
-    Also writes the reports ``threshold_sweep`` and ``monthly_anomaly_counts``. If the master is empty, the ledger
-    is scored as it stands and nothing is written.
+    Also writes ``monthly_anomaly_counts``, and the agreement of 18 settings with the default flags as
+    ``threshold_sweep``. If the master is empty, the ledger is scored as it stands and nothing is written.
     """
     store = open_state(tables, folder, LEDGER, MASTER)
     incoming = merge.unmerged_alerts(store.read(MASTER, NEW_ROWS))
@@ -67,7 +67,7 @@ def score_ledger(tables: Tables, folder: str) -> DataFrame:
     log.info("scored the ledger: %s", counts)
 
     scored, outputs = store.read(SCORED), Outputs(tables.spark, folder)
-    outputs.write_csv("threshold_sweep", evaluation.sweep_thresholds(scored, "any_anomaly"))
+    outputs.write_csv("threshold_sweep", evaluation.sweep_thresholds(anomalies.flag_anomalies(scored), "any_anomaly"))
     outputs.write_table("monthly_anomaly_counts", monthly_anomaly_counts(scored))
     return scored
 
@@ -80,11 +80,13 @@ def tune_thresholds(
     The setting is saved as ``thresholds``, and scoring jobs that use the same folder pick it up.
     """
     split = F.when(F.col("txn_date") < test_from, "train").otherwise("test").alias("split_name")
-    judged = evaluation.with_verdicts(add_features(tables.ledger(), tables.budgets()), tables.reviews())
-    judged = materialize(judged.select(split, "z_score", "budget_utilization", "other_share", "verdict"), "judged")
+    features = evaluation.with_verdicts(add_features(tables.ledger(), tables.budgets()), tables.reviews())
+    figures = features.select(split, "z_score", "budget_utilization", "other_share", "verdict")
+    judged = materialize(figures.where("verdict is not null"), "judged")
     thresholds = evaluation.learn_thresholds(judged.where("split_name = 'train'"), grid)
     learned = {name: F.lit(value) for name, value in asdict(thresholds).items()}
-    Outputs(tables.spark, folder).write_json("thresholds", tables.spark.range(0, 1, 1, 1).withColumns(learned).drop("id"))
+    setting = tables.spark.range(1, numPartitions=1).withColumns(learned).drop("id")
+    Outputs(tables.spark, folder).write_json("thresholds", setting)
     return evaluation.split_metrics(judged, thresholds, ["train", "test"]).withColumns(learned)
 
 
@@ -111,15 +113,15 @@ def log_pending_anomalies(tables: Tables, folder: str, first_load: int = 1) -> D
 def replay_backlog(tables: Tables, folder: str, run_day: date | None = None, bank: Bank = DEFAULT_BANK) -> DataFrame:
     """Log the anomalies that a daily run would have raised on each day of a mail backlog, in ``anomalies_by_day``.
 
-    With ``run_day``, only that day's part of the log is replaced. Returns the whole log.
+    Each day with findings replaces its own folder and no other; ``run_day`` reruns just one day. Returns the log.
     """
     fetched = materialize(alert_transactions(tables.messages(), tables.rules(), bank), "fetched")
-    unseen = merge.unseen_alerts(tables.master(), fetched)
-    incoming = materialize(unseen.withColumns({"seq": F.col("message_id"), "arrival": F.to_date("landed_at")}), "unseen")
+    unseen = materialize(merge.unseen_alerts(tables.master(), fetched), "unseen")
+    incoming = unseen.withColumns({"seq": F.col("message_id"), "arrival": F.to_date("landed_at")})
     flagged = flags_on_arrival(tables.ledger(), incoming, tables.budgets()).where("any_anomaly")
     findings = flagged.withColumnRenamed("arrival", "run_day").drop("seq", "landed_at", "any_anomaly")
     outputs, name = Outputs(tables.spark, folder), "anomalies_by_day"
     if run_day is None:
-        return outputs.write_table(name, findings, ["run_day"])
+        return outputs.write_partitions(name, findings, ["run_day"])
     outputs.write_table(f"{name}/run_day={run_day}", findings.where(F.col("run_day") == run_day).drop("run_day"))
     return outputs.read_table(name, findings.schema)

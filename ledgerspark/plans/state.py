@@ -43,23 +43,27 @@ class CurrentTables(Tables):
 def open_state(tables: Tables, folder: str, *needed: Table) -> Store:
     """The state in the folder. A needed table that it lacks starts from the input table of that name, or empty.
 
-    Master and ledger are used where they lie. Month files are brought into the published layout, and those that
-    are unreadable or wrongly named are set aside whole, so that no later write can overwrite them. All of this
-    takes effect with the job's first commit.
+    The input is used where it lies and never changed. This takes effect with the job's first commit.
     """
     store = Store(tables.spark, folder)
     for table in needed:
-        if store.has(table) or not tables.has(table.name):
-            continue
-        if table == MONTHS:
-            files = tables.month_files()
-            store.replace(MONTHS, month_files.file_lines(files))
-            store.replace(SET_ASIDE, month_files.inspect_files(files).where("problem is not null"))
-        else:
+        if not store.has(table) and tables.has(table.name):
             store.adopt(table, tables.path(table.name))
     return store
 
 
+def import_month_files(store: Store, tables: Tables) -> None:
+    """Before a store's first publication, bring the existing month files into its layout.
+
+    Files that are unreadable or wrongly named are set aside whole, so that no later write can overwrite them.
+    """
+    if store.has(MONTHS) or not tables.has(MONTHS.name):
+        return
+    files = tables.month_files()
+    store.replace(MONTHS, month_files.file_lines(files))
+    store.replace(SET_ASIDE, month_files.inspect_files(files).where("problem is not null"))
+
+
 def retag_published(store: Store, *tables: Table) -> None:
     """Turn the tables' new rows into historical ones."""
     for table in tables:

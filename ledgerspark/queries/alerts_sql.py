@@ -17,7 +17,8 @@ FROM (SELECT DISTINCT * FROM alert_messages)"""
 
 _INSPECTED = rf"""
 SELECT *, regexp_matches(plain_text, '{_PATTERN}') AS has_match,
-    try_strptime(regexp_extract(date_header, '\b[0-9]{{1,2}} [A-Za-z]{{3}} [0-9]{{4}}\b'), '%d %b %Y')::DATE AS txn_date,
+    try_strptime(regexp_extract(date_header, '\b[0-9]{{1,2}} [A-Za-z]{{3}} [0-9]{{4}}\b'),
+        '%d %b %Y')::DATE AS txn_date,
     trim(regexp_extract(plain_text, '{_PATTERN}', 2), ' ') AS merchant,
     -TRY_CAST(regexp_extract(plain_text, '{_PATTERN}', 1) AS DECIMAL(18, 2)) AS amount
 FROM ({_TEXTS})"""

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerspark.operators import anomalies, evaluation, rollups
 from ledgerspark.operators.evaluation import METRIC_COLUMNS, THRESHOLD_COLUMNS
 from ledgerspark.plans.scoring import tune_thresholds
-from ledgerspark.queries.common import result, run_job, scored_ledger
+from ledgerspark.queries.common import flagged_groups, result, run_job, scored_ledger
 from ledgerspark.schemas import FLAG_COLUMNS, SIGNAL_COLUMNS, TRANSACTION_COLUMNS
 from ledgerspark.sources.tables import Tables
 
@@ -37,27 +37,29 @@ def anomaly_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anomalous and normal transactions per account and month."""
-    return rollups.monthly_anomaly_counts(scored_ledger(spark, data_dir))
+    return rollups.monthly_anomaly_counts(flagged_groups(spark, data_dir))
 
 
 def billing_cycle_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spending per 15th-to-15th billing cycle and category, with the part that was flagged."""
-    return rollups.cycle_spend(scored_ledger(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    cycles = anomalies.flag_groups(rollups.with_cycle(tables.ledger()), tables.budgets(), "cycle_start")
+    return rollups.cycle_spend(cycles)
 
 
 def detection_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detector against owners' verdicts, per account and for both ways of combining signals."""
-    return evaluation.account_metrics(_judged_rows(spark, data_dir))
+    return evaluation.account_metrics(_judged_groups(spark, data_dir))
 
 
 def threshold_sweep_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each of the 18 threshold settings agrees with the default detector."""
-    return evaluation.sweep_thresholds(scored_ledger(spark, data_dir), "any_anomaly")
+    return evaluation.sweep_thresholds(flagged_groups(spark, data_dir), "any_anomaly")
 
 
 def threshold_sweep_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 18 threshold settings, ranked by F1 against owners' verdicts."""
-    ranked = evaluation.rank_settings(evaluation.sweep_thresholds(_judged_rows(spark, data_dir), "verdict"))
+    ranked = evaluation.rank_settings(evaluation.sweep_thresholds(_judged_groups(spark, data_dir), "verdict"))
     return result(ranked, "setting_rank", *THRESHOLD_COLUMNS, *METRIC_COLUMNS)
 
 
@@ -68,5 +70,7 @@ def threshold_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     return result(splits, "split_name", "judged_rows", "true_rows", *setting, *METRIC_COLUMNS)
 
 
-def _judged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.with_verdicts(scored_ledger(spark, data_dir), Tables(spark, data_dir).reviews())
+def _judged_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = Tables(spark, data_dir)
+    reviewed = evaluation.with_verdicts(tables.ledger(), tables.reviews())
+    return anomalies.flag_groups(reviewed, tables.budgets(), "verdict")

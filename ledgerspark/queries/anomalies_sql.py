@@ -33,7 +33,8 @@ SELECT seq, {common.TRANSACTION}, z_score, budget_utilization, {common.SIGNALS},
 ANOMALY_FLAGS_MAJORITY = f"""
 SELECT *, spike_anomaly::INT + budget_anomaly::INT + other_anomaly::INT AS votes, votes >= 2 AS any_anomaly
 FROM (
-    SELECT seq, account_id, abs(z_score) > 1.5 AS spike_anomaly, budget_anomaly, other_anomaly FROM ({SCORED_LEDGER}))"""
+    SELECT seq, account_id, abs(z_score) > 1.5 AS spike_anomaly, budget_anomaly, other_anomaly
+    FROM ({SCORED_LEDGER}))"""
 
 SPIKE_PRIOR_ROWS = f"""
 SELECT seq, account_id, category, amount::DOUBLE AS amount, n::INT AS prior_rows, mean AS prior_mean,
@@ -42,7 +43,8 @@ FROM ({common.with_sample_statistics("FROM ledger_entries", "txn_date, seq", "5
 
 ANOMALY_NOTICES = f"""
 WITH flags AS MATERIALIZED ({SCORED_LEDGER})
-SELECT seq, account_id, 'spike_anomaly' AS flag, 'Spike anomaly detected in ' || category || ' on ' || txn_date AS notice
+SELECT seq, account_id, 'spike_anomaly' AS flag,
+    'Spike anomaly detected in ' || category || ' on ' || txn_date AS notice
 FROM flags WHERE spike_anomaly
 UNION ALL
 SELECT seq, account_id, 'budget_anomaly', 'Budget exceeded in ' || category || ' for ' || month_label

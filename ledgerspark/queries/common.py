@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerspark.operators.anomalies import DEFAULT_THRESHOLDS, Thresholds, score_by_date
+from ledgerspark.operators.anomalies import DEFAULT_THRESHOLDS, Thresholds, flag_groups, score_by_date
 from ledgerspark.sources.tables import Tables
 from ledgerspark.sources.workspace import scratch_folder
 
@@ -12,7 +12,8 @@ from ledgerspark.sources.workspace import scratch_folder
 def result(rows: DataFrame, *columns: str) -> DataFrame:
     """The named columns, or all of them, with money as doubles."""
     money = {name for name, kind in rows.dtypes if kind.startswith("decimal")}
-    return rows.selectExpr(*(f"double({name}) as {name}" if name in money else name for name in columns or rows.columns))
+    names = columns or rows.columns
+    return rows.selectExpr(*(f"double({name}) as {name}" if name in money else name for name in names))
 
 
 def run_job(job: Callable[..., DataFrame], spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -24,3 +25,9 @@ def scored_ledger(spark: SparkSession, data_dir: str, thresholds: Thresholds = D
     """The ledger's dated rows with their features and flags, in date order."""
     tables = Tables(spark, data_dir)
     return score_by_date(tables.ledger(), tables.budgets(), thresholds)
+
+
+def flagged_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger's totals and default flags per account, month and category."""
+    tables = Tables(spark, data_dir)
+    return flag_groups(tables.ledger(), tables.budgets())

@@ -28,7 +28,9 @@ def new_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many historical and new rows each account has after the merge, and how many are flagged."""
-    return rollups.source_counts(anomalies.merge_and_score(*_merge_inputs(spark, data_dir)))
+    ledger, incoming, budgets = _merge_inputs(spark, data_dir)
+    merged = merge.latest_transactions(merge.line_up_ledger(ledger, incoming))
+    return rollups.source_counts(anomalies.flag_groups(merged, budgets, "source_tag"))
 
 
 def flag_changes_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,8 @@ def forecast_staged(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_staged_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged model's errors on the last three months of every category series."""
     tables = Tables(spark, data_dir)
-    tested = forecasting.backtest(series.category_series(tables.ledger()), ACCOUNT_CATEGORY, tables.events(), fit_staged)
+    months = series.category_series(tables.ledger())
+    tested = forecasting.backtest(months, ACCOUNT_CATEGORY, tables.events(), fit_staged)
     return forecasting.accuracy(tested, ACCOUNT_CATEGORY)
 
 

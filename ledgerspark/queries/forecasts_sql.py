@@ -27,7 +27,9 @@ def _staged(frame: str) -> str:
     WITH frame AS (SELECT *, datediff('month', DATE '2020-01-01', ds) AS x, month(ds) AS season FROM ({frame})),
     lines AS (
         SELECT account_id, category, if(count(*) > 1, regr_slope(y, x), 0) AS slope, avg(y) - slope * avg(x) AS level
-        FROM (FROM frame WHERE y IS NOT NULL QUALIFY is_event = bool_and(is_event) OVER (PARTITION BY account_id, category))
+        FROM (
+            FROM frame WHERE y IS NOT NULL
+            QUALIFY is_event = bool_and(is_event) OVER (PARTITION BY account_id, category))
         GROUP BY account_id, category),
     trended AS (SELECT frame.*, level + slope * x AS trend FROM frame JOIN lines USING (account_id, category)),
     seasoned AS (

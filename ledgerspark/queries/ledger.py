@@ -65,8 +65,7 @@ def ledger_merge_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stable content id for every row, and which rows would collapse as repeats."""
-    rows = merge.fingerprint_rows(Tables(spark, data_dir).ledger())
-    return result(rows, "seq", "account_id", "fingerprint", "copies", "first_seq", "is_repeat")
+    return merge.fingerprint_rows(Tables(spark, data_dir).ledger())
 
 
 def cycle_trend_profile(spark: SparkSession, data_dir: str) -> DataFrame:

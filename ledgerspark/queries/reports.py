@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.operators import replies, summaries
 from ledgerspark.plans import reports as jobs
-from ledgerspark.queries.common import result, run_job, scored_ledger
+from ledgerspark.queries.common import flagged_groups, result, run_job, scored_ledger
 from ledgerspark.schemas import SUMMARY_ENTRY_FIELDS
 from ledgerspark.sources.tables import Tables
 
@@ -21,7 +21,7 @@ def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overall_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly summaries rolled up per account and category."""
-    return summaries.overall_summaries(summaries.category_summaries(scored_ledger(spark, data_dir)))
+    return summaries.overall_summaries(flagged_groups(spark, data_dir))
 
 
 def month_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:

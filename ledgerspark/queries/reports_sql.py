@@ -10,7 +10,8 @@ FROM (
     SELECT account_id, month_key, category, budget, budget_c, sum(c) AS cents,
         bool_or(spike_anomaly) AS spike_anomaly, bool_or(budget_anomaly) AS budget_anomaly,
         bool_or(other_anomaly) AS other_anomaly,
-        last(rolling_mean ORDER BY txn_date, seq) AS rolling_mean, last(rolling_std ORDER BY txn_date, seq) AS rolling_std
+        last(rolling_mean ORDER BY txn_date, seq) AS rolling_mean,
+        last(rolling_std ORDER BY txn_date, seq) AS rolling_std
     FROM ({common.SCORED_LEDGER}) GROUP BY ALL)"""
 
 CATEGORY_SUMMARY = f"""

@@ -19,7 +19,8 @@ def _token_counts(rows: str, row_id: str, text: str) -> str:
     return f"""
     SELECT {row_id}, account_id, month_key, lower(word) AS token, count(*) AS n,
         sum(n * n) OVER (PARTITION BY {row_id}) AS norm
-    FROM (SELECT {row_id}, account_id, month_key, unnest(regexp_extract_all({text}, '[A-Za-z0-9]+')) AS word FROM {rows})
+    FROM (
+        SELECT {row_id}, account_id, month_key, unnest(regexp_extract_all({text}, '[A-Za-z0-9]+')) AS word FROM {rows})
     GROUP BY {row_id}, account_id, month_key, token"""
 
 

@@ -12,7 +12,7 @@ MAX_INLINE_RULES = "spark.ledgerspark.maxInlineRules"
 MAX_ARRAY_RECORDS = "spark.ledgerspark.maxArrayRecords"
 # About this many documents, and as many requests, meet in one task of a vector search.
 SEARCH_TILE_ROWS = "spark.ledgerspark.searchTileRows"
-# A stream takes at most this many landed files into one batch.
+# A stream takes at most this many landed files into one batch. Limit it only if the files land in their rows' order.
 MAX_BATCH_FILES = "spark.ledgerspark.maxBatchFiles"
 
 _SETTING_DEFAULTS = {
@@ -21,7 +21,7 @@ _SETTING_DEFAULTS = {
     MAX_INLINE_RULES: 200,
     MAX_ARRAY_RECORDS: 20_000,
     SEARCH_TILE_ROWS: 10_000,
-    MAX_BATCH_FILES: 10_000,
+    MAX_BATCH_FILES: 2**31 - 1,
 }
 
 _SESSION_OPTIONS = {

@@ -1,10 +1,11 @@
 """Inputs that lie in folders of plain files rather than in tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark import schemas
-from ledgerspark.operators.pages import Sum, over_pages, plan_pages
+from ledgerspark.operators.pages import number_rows
+from ledgerspark.sources.workspace import materialize
 
 
 def scan_statement_csv(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
@@ -14,20 +15,14 @@ def scan_statement_csv(spark: SparkSession, path: str, header: bool = False) ->
 
 def scan_statement_lines(spark: SparkSession, folder: str, header: bool = False) -> DataFrame:
     """Exports under ``<folder>/<account_id>/`` as ``statement_lines``, numbered by account, file name and line."""
-    lines = F.split(F.regexp_replace("file_text", r"\A﻿|\r?\n\z", ""), r"\r?\n")
-    files = _whole_files(spark, folder).select("account_id", "file_name", lines.alias("lines"), F.lit(0).alias("load"))
-    pages = plan_pages(files, ["load"], ["account_id", "file_name"])
-    sizes = files.select("load", "account_id", "file_name", F.array_size("lines").alias("size"))
-    ends = over_pages(sizes, pages, [Sum("last_id", F.col("size"), running=True)])
-    exploded = files.join(ends, ["account_id", "file_name"]).select("*", F.posexplode("lines").alias("place", "text"))
-    return exploded.select(
-        F.expr("last_id - size + place + 1").alias("line_id"),
-        "account_id",
-        "file_name",
-        F.lit(header).alias("has_header"),
-        (F.col("place") + 1).alias("line_no"),
-        F.col("text").alias("line_text"),
-    )
+    # A large file is read in blocks. Ids rise within a block but may differ between scans, so they are stored once.
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row")).alias("place")
+    text = spark.read.text(folder, recursiveFileLookup=True)
+    lines = materialize(text.select(*_file_key(), place, F.col("value").alias("line_text")), "export-lines")
+    in_file = number_rows(lines, ["account_id", "file_name"], ["place"], "line_no").withColumn("load", F.lit(1))
+    numbered = number_rows(in_file, ["load"], ["account_id", "file_name", "place"], "line_id")
+    typed = numbered.withColumns({"has_header": F.lit(header), "line_no": F.col("line_no").cast("int")})
+    return typed.select(schemas.column_names(schemas.STATEMENT_LINES))
 
 
 def scan_messages(spark: SparkSession, path: str, file_format: str = "json") -> DataFrame:
@@ -37,13 +32,13 @@ def scan_messages(spark: SparkSession, path: str, file_format: str = "json") ->
 
 def scan_month_files(spark: SparkSession, folder: str) -> DataFrame:
     """JSON files under ``<folder>/<account_id>/`` as ``month_files``. An id is a hash of account and name."""
-    return _whole_files(spark, folder).select(F.xxhash64("account_id", "file_name").alias("file_id"), "*")
+    text = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    files = text.select(*_file_key(), F.col("value").alias("file_text"))
+    return files.select(F.xxhash64("account_id", "file_name").alias("file_id"), "*")
 
 
-def _whole_files(spark: SparkSession, folder: str) -> DataFrame:
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    return files.select(
+def _file_key() -> list[Column]:
+    return [
         F.element_at(F.split("_metadata.file_path", "/"), -2).cast("bigint").alias("account_id"),
         F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        F.col("value").alias("file_text"),
-    )
+    ]

@@ -63,6 +63,11 @@ class Outputs:
         _overwrite(rows, partition_by).parquet(self.path(name))
         return self.read_table(name, rows.schema)
 
+    def write_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+        """Overwrite only those partitions of a Parquet dataset that the rows fall into, and return the whole."""
+        _overwrite(rows, partition_by).option("partitionOverwriteMode", "dynamic").parquet(self.path(name))
+        return self.read_table(name, rows.schema)
+
     def read_table(self, name: str, schema: StructType | str) -> DataFrame:
         """Read a Parquet dataset."""
         return self.spark.read.schema(schema).parquet(self.path(name))

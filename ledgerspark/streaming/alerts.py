@@ -108,9 +108,10 @@ def stream_rescoring(
         last_seq = merge.last_position(store.read(ledger_table))
         incoming = merge.place_after(merge.as_ledger_rows(unseen, "message_id", "alert"), last_seq)
         history, others = touched_and_others(ledger_table)
-        merged = materialize(merge.latest_transactions(merge.with_provenance(history).unionByName(incoming)), "merged")
+        merged = merge.latest_transactions(merge.with_provenance(history).unionByName(incoming))
         store.replace(ledger_table, others.unionByName(merged), touched_buckets)
 
+        merged, _ = touched_and_others(ledger_table)
         _, others = touched_and_others(scored_table)
         rescored = score_by_arrival(merged, tables.budgets(), thresholds)
         scored = store.replace(scored_table, others.unionByName(rescored), touched_buckets)

@@ -10,7 +10,7 @@ from ledgerspark.sources.store import Store
 
 
 def read_inbox(spark: SparkSession, inbox: str, schema: str) -> DataFrame:
-    """The Parquet files that land in a folder, oldest first, in batches of a bounded number of files."""
+    """The Parquet files that land in a folder, oldest first."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", setting(spark, MAX_BATCH_FILES)).parquet(inbox)
 
 

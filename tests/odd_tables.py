@@ -7,6 +7,7 @@ the tables are frequent. Ids need all 64 bits, and mail does not land in the ord
 import json
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from math import inf, nan
 from random import Random
 
 from ledgerspark.defaults import BANK_SENDER
@@ -17,7 +18,7 @@ RECENT_DAYS = [date(2025, month, day) for month in (7, 8, 9) for day in (1, 14,
 AMOUNTS = ["-120.40", "-12.50", "-12.50", "-0.01", "-0.02", "-45.00", "0.00", "30.25", "-9876543.21"]
 NAMES = ["PIZZA PLACE", "PIZZA PLACE", "Pizza Place", " PIZZA PLACE ", "CORNER MARKET", "LIBRARY", "", None, 'a,"b"\n']
 RAW_NAMES = ["Pizza Place #1234 ON", "corner market 77", "Library", "Straße Café QX12345", "12345", "", '#1, "Best"\t']
-CATEGORIES = ["Food", "Food", "Food", "Other", "Other", "Grocery", "Shopping", "Utility", "food", "Gifts, misc", "Épargne"]
+CATEGORIES = ["Food"] * 3 + ["Other"] * 2 + ["Grocery", "Shopping", "Utility", "food", "Gifts, misc", "Épargne"]
 TAGS = ["historical", "historical", "new", "NEW", "", None]
 MONTH_KEYS = ["2025-07", "2025-08", "2025-09"]
 
@@ -80,7 +81,8 @@ def _statement_lines(random: Random) -> list[tuple]:
     files += [(account, "a.csv", None, [line() for _ in range(20)]) for account in ACCOUNTS[3:]]
     flaws = ["2025-02-30,x,1,,c", "2025-07-01T10,x,1,,c", '2025-07-01,x"y,1,,c', '2025-07-01,"x,1,,c', "a,b", ",,,,,"]
     files += [(7, f"flaw{number}.csv", False, [line(), flaw, line(), " "]) for number, flaw in enumerate(flaws)]
-    files += [(8, "large.csv", False, [header, line()]), (8, "empty.csv", True, [header]), (55, "a.csv", True, [line()] * 3)]
+    files += [(8, "large.csv", False, [header, line()]), (8, "empty.csv", True, [header])]
+    files += [(55, "a.csv", True, [line()] * 3)]
     lines = [(*file[:3], number, text) for file in files for number, text in enumerate(file[3], start=1)]
     return [(FIRST_ID + 2 * number, *details) for number, details in enumerate(lines)]
 
@@ -93,7 +95,8 @@ def _messages(random: Random) -> list[tuple]:
         markup = f" <p><!-- for $9.99 at X. --><STYLE>p>a{{}}</STYLE>{sentence.replace(' ', '&nbsp;', 2)}.</p>&amp;lt;"
         bodies = [(f"{sentence} on your card", None), (f"{sentence}.", markup), ("", markup), (markup, None)]
         body = random.choice([*bodies * 4, (None, None), ("\u2003", markup), (None, "")])
-        header = random.choice([f"{day:%a, %d %b %Y} 23:30 -0400"] * 12 + [f"{day:%d %b %Y}".upper(), "31 Sep 2025", None])
+        usual_header = f"{day:%a, %d %b %Y} 23:30 -0400"
+        header = random.choice([usual_header] * 12 + [f"{day:%d %b %Y}".upper(), "31 Sep 2025", None])
         sender = random.choice([BANK_SENDER] * 10 + [f"Bank <{BANK_SENDER.upper()}>", "friend@mail.example", None])
         landed = datetime.combine(day, datetime.max.time()) + timedelta(days=random.choice([-40, 0, 0, 1, 7, 8, 60]))
         rows.append((FIRST_ID + number, random.choice([*ACCOUNTS, 66]), str(number), sender, header, *body, landed))
@@ -131,7 +134,7 @@ def _month_files(random: Random) -> list[tuple]:
 
 def _vector(random: Random) -> list | None:
     vector = [float(random.randrange(3)) for _ in range(4)] + [0.25] * 60
-    flawed = [None, [], vector[:32], *([flaw, *vector[1:]] for flaw in (None, float("nan"), float("inf"), -float("inf")))]
+    flawed = [None, [], vector[:32], *([flaw, *vector[1:]] for flaw in (None, nan, inf, -inf))]
     return vector if random.random() < 0.85 else random.choice(flawed)
 
 
@@ -162,14 +165,15 @@ def _replies(random: Random) -> list[tuple]:
 
     def category() -> dict:
         figures = {"monthly_spend": random.choice([-150.0, 0, "-60.5"]), "budget": random.choice([120, 0, 100.5])}
-        rest = {"overspend_percent": random.choice([25.0, 100]), "anomalies": [], "rolling_mean": 1e-7, "rolling_std": 2}
-        return spoiled({"category": random.choice(CATEGORIES), **figures, **rest})
+        rest = {"overspend_percent": random.choice([25.0, 100]), "rolling_mean": 1e-7, "rolling_std": 2}
+        return spoiled({"category": random.choice(CATEGORIES), "anomalies": [], **figures, **rest})
 
     rows = []
     for number in range(200):
         entries = [category() for _ in range(random.randrange(3))]
         text = json.dumps(spoiled({"month": "July", "total_spend": -1.5, "categories": entries, "recommendations": ""}))
         wrapped = [f"Sure!\n```json\n{text}\n```\nMore ``` here", f"```{text}```", f" {text}\n"]
-        reply = random.choice([text] * 6 + wrapped * 2 + [f"```json{text}", f"{text} Done.", text[:-1], f"[{text}]", None])
+        broken = [f"```json{text}", f"{text} Done.", text[:-1], f"[{text}]", None]
+        reply = random.choice([text] * 6 + wrapped * 2 + broken)
         rows.append((number, random.choice(ACCOUNTS), random.choice(MONTH_KEYS), reply))
     return rows

@@ -77,7 +77,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
     """Check columns, types and rows, doubles to a millionth. Returns the number of rows."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(map(_is_close, found, wanted)), f"{found} != {wanted}"

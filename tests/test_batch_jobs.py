@@ -3,6 +3,7 @@
 import json
 from datetime import date
 from decimal import Decimal
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -34,9 +35,10 @@ MONTH_FILES = [
 
 def published(store: Store) -> dict[tuple, list[dict]]:
     """The records of each account and month, read from the files without Spark."""
-    files = (text for part in store.folders(MONTHS) for path, text in file_contents(part).items() if path.suffix != ".crc")
+    paths = [path for part in store.folders(MONTHS) for path in file_contents(part) if path.suffix != ".crc"]
+    lines = [json.loads(line) for path in paths for line in path.read_text().splitlines()]
     months = {}
-    for line in sorted((json.loads(line) for text in files for line in text.splitlines()), key=lambda l: l["offset"]):
+    for line in sorted(lines, key=itemgetter("offset")):
         months.setdefault((line["account_id"], line["month"]), []).extend(line["transactions"])
     return months
 
@@ -51,7 +53,8 @@ def test_backfill_quarantines_skips_and_restarts(spark, tmp_path, folder, monkey
         patch.setattr(backfill, "add_features", fail)
         backfill.run_backfill(tables, folder)
     finished_stages = file_contents(folder)
-    assert values(spark.read.parquet(f"{folder}/rejected_files"), "account_id", "line_no", "reason") == [(2, 2, "bad_date")]
+    rejected = spark.read.parquet(f"{folder}/rejected_files")
+    assert values(rejected, "account_id", "line_no", "reason") == [(2, 2, "bad_date")]
     raw = b"".join(file_contents(f"{folder}/raw").values())
     assert b"line_id,account_id,txn_date,merchant,amount" in raw and b"****" not in raw
 
@@ -100,7 +103,11 @@ def test_jobs_without_work_write_nothing(spark, tmp_path, folder):
 
 
 def test_publishing_touches_only_its_months_and_retags_afterwards(spark, tmp_path, folder, monkeypatch):
-    new = [entry(1, "2025-09-01", -1, tag="new"), entry(2, "2025-09-02", -200, tag="new"), entry(3, "2025-08-02", -3, tag="new")]
+    new = [
+        entry(1, "2025-09-01", -1, tag="new"),
+        entry(2, "2025-09-02", -200, tag="new"),
+        entry(3, "2025-08-02", -3, tag="new"),
+    ]
     tables = write_tables(spark, tmp_path, ledger_entries=new, month_files=MONTH_FILES)
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(publishing, "retag_published", fail)
@@ -133,7 +140,11 @@ def test_the_daily_job_survives_a_failure_and_a_repeat(spark, tmp_path, folder,
     tables = write_tables(
         spark,
         tmp_path,
-        alert_messages=[alert(1, "2025-09-03", 150), alert(2, "2025-09-01", 1, "Cafe"), alert(3, "2025-10-01", 2, account=9)],
+        alert_messages=[
+            alert(1, "2025-09-03", 150),
+            alert(2, "2025-09-01", 1, "Cafe"),
+            alert(3, "2025-10-01", 2, account=9),
+        ],
         alert_master=[entry(5, "2025-09-04", -4, tag="new")],
         ledger_entries=[entry(7, "2025-09-01", -1), entry(8, "2025-09-02", -2, tag="new")],
         month_files=MONTH_FILES,
@@ -160,7 +171,8 @@ def test_the_daily_job_survives_a_failure_and_a_repeat(spark, tmp_path, folder,
 
 
 def test_repeating_a_load_leaves_the_anomaly_log_as_it_is(spark, tmp_path, folder):
-    tables = write_tables(spark, tmp_path, ledger_entries=[entry(1, "2025-09-01", -1), entry(2, "2025-09-01", -1, "Bills")])
+    differing_in_category = [entry(1, "2025-09-01", -1), entry(2, "2025-09-01", -1, "Bills")]
+    tables = write_tables(spark, tmp_path, ledger_entries=differing_in_category)
     flags = ["false as spike_anomaly", "true as budget_anomaly", "false as other_anomaly"]
     findings, store = tables.ledger().selectExpr("*", "seq as row_id", *flags), Store(spark, folder)
     scoring.log_anomalies(store, findings, 1)

@@ -81,14 +81,16 @@ def test_components_recover_what_was_planted(fitted):
     rows = fitted["wave and events"]
     assert np.allclose(rows.trend, -500, atol=1)
     assert np.allclose(rows.seasonal, 60 * np.sin(MONTHS * np.pi / 6), atol=1)
-    assert np.allclose(rows.event_effect[rows.is_event], -200, atol=1) and (rows.event_effect[~rows.is_event] == 0).all()
+    assert np.allclose(rows.event_effect[rows.is_event], -200, atol=1)
+    assert (rows.event_effect[~rows.is_event] == 0).all()
     assert list(rows.seasonal[:12]) == list(rows.seasonal[12:24])
     assert (fitted["short wave"].seasonal == 0).all()
 
 
 def test_more_flexibility_bends_the_trend_more(spark):
     noisy = planted_frame(spark, {"bend": PLANTED["bend"] + np.random.default_rng(1).normal(0, 60, 39)})
-    stiff, loose = (fit_changepoints(noisy, ["name"], flexibility=f).orderBy("ds").toPandas().trend for f in (0.05, 0.6))
+    fits = (fit_changepoints(noisy, ["name"], flexibility=flexibility) for flexibility in (0.05, 0.6))
+    stiff, loose = (fit.orderBy("ds").toPandas().trend for fit in fits)
     assert np.ptp(np.diff(loose)) > 2 * np.ptp(np.diff(stiff))
     assert np.allclose(np.diff(loose[-4:], 2), 0)
 
@@ -110,7 +112,8 @@ def test_forecast_bands_are_calibrated_and_saved(spark, large_sample_dir, actual
     assert 0.70 <= past.y.between(past.yhat_lower, past.yhat_upper).mean() <= 0.95
     assert (past.y - past.yhat).abs().median() < (past.y - past.level).abs().median()
 
-    saved = forecasting.forecast_records(Outputs(spark, folder).read_json("forecast_documents", schemas.FORECAST_DOCUMENT))
+    documents = Outputs(spark, folder).read_json("forecast_documents", schemas.FORECAST_DOCUMENT)
+    saved = forecasting.forecast_records(documents)
     assert values(saved, *POINT, *forecasting.BAND_COLUMNS) == values(forecast, *POINT, *forecasting.BAND_COLUMNS)
 
 

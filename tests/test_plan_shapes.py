@@ -22,7 +22,7 @@ def plan_of(spark, odd_dir, capsys):
         (statements.statement_line_scan, 0),
         (alerts.alert_extract, 1),
         (anomalies.anomaly_flags, 1),
-        (reports.overall_summary, 1),
+        (reports.category_summary, 1),
         (ledger.budget_breach_day, 1),
         (forecasts.category_month_series, 2),
         # The model adds none; the third shuffle groups the event calendar.

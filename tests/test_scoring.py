@@ -129,7 +129,18 @@ def test_rounding_cannot_raise_a_spike_at_the_default_threshold(spark, budgets):
     samples = [[*earlier, 0] for earlier in combinations_with_replacement(range(-2, 9), 4)]
     samples += [[cents + 1 for cents in sample] for sample in samples]
     z_scores = values(add_features(ledger_of_samples(spark, samples), budgets), "z_score")
-    assert 1.79 < max(map(abs, z_scores)) <= anomalies.DEFAULT_THRESHOLDS.z_thresh
+    assert max(map(abs, z_scores)) == anomalies.MAX_ROLLING_Z < min(evaluation.SWEEP_GRID.z_thresh)
+
+
+def test_reports_agree_on_scored_rows_and_on_groups(worked, budgets):
+    thresholds = Thresholds(z_thresh=2, budget_thresh=2, combine_logic="majority")
+    rows = rollups.with_cycle(worked, start_day=5)
+    scored = anomalies.score_by_date(rows, budgets, thresholds)
+    groups = anomalies.flag_groups(rows, budgets, "cycle_start", thresholds=thresholds)
+    for report in (rollups.cycle_spend, rollups.monthly_anomaly_counts):
+        assert values(report(groups), "account_id", "*") == values(report(scored), "account_id", "*")
+    with pytest.raises(ValueError, match="spikes"):
+        anomalies.flag_groups(rows, budgets, thresholds=Thresholds(z_thresh=1.5))
 
 
 def test_the_sweep_keeps_all_settings_without_rows(spark, budgets):

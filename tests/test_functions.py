@@ -76,7 +76,8 @@ def test_markup_and_white_space(spark):
 
 
 def test_tokens_are_ascii_only(spark):
-    check(spark, text.tokens, "string", {"Food, food 2025-07": ["food", "food", "2025", "07"], "\u212aé1": ["1"], None: []})
+    cases = {"Food, food 2025-07": ["food", "food", "2025", "07"], "\u212aé1": ["1"], None: []}
+    check(spark, text.tokens, "string", cases)
 
 
 FIELD = st.tuples(st.text(alphabet='a ,"#\\\t\r\né', max_size=6), st.booleans())
@@ -130,7 +131,7 @@ def test_billing_cycles(spark):
 
 
 def test_json_must_be_one_complete_value(spark):
-    arrays = {' [{"a": 1}] ': ['{"a":1}'], "[]": [], "[{}] x": None, "[],[]": None, "[] ]": None, "[{}": None, "{}": None}
-    check(spark, strict_json.array_elements, "string", arrays | {"": None, None: None, "null": None})
+    arrays = {' [{"a": 1}] ': ['{"a":1}'], "[]": [], "[{}] x": None, "[],[]": None, "[] ]": None, "[{}": None}
+    check(spark, strict_json.array_elements, "string", arrays | {"{}": None, "": None, None: None, "null": None})
     objects = {"{}": True, '{"a":1,"a":2}': True, "{},{}": False, "{} x": False, "{'a':1}": False, '{"a":NaN}': False}
     check(spark, strict_json.is_object, "string", objects | {'"{}"': False, "[{}]": False, "": False, None: False})

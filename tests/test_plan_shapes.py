@@ -37,7 +37,8 @@ def test_core_queries_stay_in_the_jvm_with_few_shuffles(plan_of, query, shuffles
 
 def test_filters_and_columns_reach_the_scan(plan_of):
     plan = plan_of(forecasts.monthly_expenses)
-    assert "LessThan(amount" in plan and "ReadSchema: struct<account_id:bigint,txn_date:date,amount:decimal(18,2)>" in plan
+    assert "LessThan(amount" in plan
+    assert "ReadSchema: struct<account_id:bigint,txn_date:date,amount:decimal(18,2)>" in plan
 
 
 @pytest.mark.parametrize("query", [ledger.ledger_preview, ledger.uncategorized_merchants_top, search.nearest_month])

@@ -41,7 +41,8 @@ def test_month_summaries_nest_the_category_summaries(spark, odd_dir, folder):
         odd_dir,
     )
     report = reports.month_summary_report(spark, odd_dir).collect()
-    assert {(row.account_id, row.month_label, row.total_spend) for row in report} == set(zip(*expenses.to_pydict().values()))
+    totals = {(row.account_id, row.month_label, row.total_spend) for row in report}
+    assert totals == set(zip(*expenses.to_pydict().values()))
     for row in report:
         entries = expected[row.account_id, row.month_key]
         over = {e["category"]: e["overspend_percent"] for e in entries if "budget_anomaly" in e["anomalies"]}
@@ -154,7 +155,8 @@ def test_requests_are_summarised_by_a_callers_model(asked, folder):
 
 def test_months_are_narrated_by_arithmetic(asked, folder):
     july, august, unreadable = jobs.narrate_months(asked, folder).orderBy("request_id").collect()
-    assert july.analysis.startswith("July 2025: $150.00 spent") and "budget of $120.00, which is over it" in july.analysis
+    assert july.analysis.startswith("July 2025: $150.00 spent")
+    assert "budget of $120.00, which is over it" in july.analysis
     assert august.analysis.startswith("August 2025: $100.00 spent")
     assert july.overview == august.overview and "$250.00 was spent. July 2025 cost the most" in july.overview
     assert "no readable transactions" in unreadable.analysis

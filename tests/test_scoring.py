@@ -112,7 +112,8 @@ def test_rolling_figures_are_exact_from_cents_to_billions(spark, budgets):
         variance = sum((cents - mean) ** 2 for cents in sample) / max(len(sample) - 1, 1)
         half = math.isqrt(math.floor(variance)) + Fraction(1, 2)
         deviation = round(half + Fraction((variance > half**2) - (variance < half**2), 4))
-        return round(mean) / 100, deviation / 100, round(Fraction(100 * (sample[-1] - round(mean)), deviation or 100)) / 100
+        z_score = round(Fraction(100 * (sample[-1] - round(mean)), deviation or 100))
+        return round(mean) / 100, deviation / 100, z_score / 100
 
     random, samples = Random(3), []
     for size in (10**digits for digits in range(1, 14)):
@@ -149,7 +150,11 @@ def test_the_sweep_keeps_all_settings_without_rows(spark, budgets):
 
 
 def confusion(rows, z_thresh, budget_thresh, other_ratio_thresh, combine_logic) -> tuple[int, int, int, int]:
-    signals = [abs(rows.z_score) > z_thresh, rows.budget_utilization > budget_thresh, rows.other_share > other_ratio_thresh]
+    signals = [
+        abs(rows.z_score) > z_thresh,
+        rows.budget_utilization > budget_thresh,
+        rows.other_share > other_ratio_thresh,
+    ]
     predicted, truth = np.sum(signals, axis=0) >= anomalies.VOTES_NEEDED[combine_logic], rows.verdict
     return tuple(int(np.sum((predicted == p) & (truth == t))) for p, t in product([True, False], repeat=2))
 
@@ -165,7 +170,8 @@ def test_tuning_finds_the_best_setting_and_scoring_uses_it(spark, sample_dir, fo
         f"""SELECT txn_date, z_score, budget_utilization, other_rows / month_rows AS other_share, verdict
         FROM ({common_sql.SCORED_LEDGER}) JOIN ({verdicts}) USING (seq) WHERE verdict IS NOT NULL""",
         sample_dir,
-    ).to_pandas().to_records()
+    )
+    judged = judged.to_pandas().to_records()
     is_early = judged.txn_date < date(2025, 1, 1)
     train, test = judged[is_early], judged[~is_early]
 

@@ -5,7 +5,6 @@ import re
 from collections import Counter
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from ledgerspark.operators.approximate_search import search_everywhere
@@ -29,14 +28,16 @@ def vector_frame(spark, row_id: str, vectors: np.ndarray):
 
 def recall_of(hits, documents: dict, requests: dict, count: int = 20) -> float:
     """Check that each request has its full number of distinct hits in true order, and measure how many are right."""
-    matrix, right, by_request = np.stack(list(documents.values())), [], dict(list(hits.toPandas().groupby("request_id")))
+    matrix, right = np.stack(list(documents.values())), []
+    by_request = dict(list(hits.toPandas().groupby("request_id")))
     count = min(count, len(documents))
     assert by_request.keys() == requests.keys()
     for request_id, found in by_request.items():
         found = found.sort_values(["distance", "doc_id"])
         assert list(found.hit_rank) == list(range(1, count + 1)) and found.doc_id.is_unique
         assert np.allclose(found.distance, [np.linalg.norm(documents[d] - requests[request_id]) for d in found.doc_id])
-        right += list(found.distance <= np.sort(np.linalg.norm(matrix - requests[request_id], axis=1))[count - 1] + 1e-9)
+        true_distances = np.sort(np.linalg.norm(matrix - requests[request_id], axis=1))
+        right += list(found.distance <= true_distances[count - 1] + 1e-9)
     return np.mean(right)
 
 
@@ -68,7 +69,8 @@ def test_a_deep_tree_copes_with_shapeless_data_and_a_third_of_copies(spark):
 
 
 def test_approximate_search_among_few_or_no_rows(spark):
-    documents, requests = vector_frame(spark, "doc_id", np.eye(64)[:3]), vector_frame(spark, "request_id", np.eye(64)[:2])
+    documents = vector_frame(spark, "doc_id", np.eye(64)[:3])
+    requests = vector_frame(spark, "request_id", np.eye(64)[:2])
     hits = search_everywhere(documents, requests)
     assert recall_of(hits, vectors_of(documents, "doc_id"), vectors_of(requests, "request_id")) == 1
     assert search_everywhere(documents.limit(0), requests).isEmpty()
@@ -95,7 +97,8 @@ def test_the_index_is_settled_compact_repeatable_and_searchable(spark, sample_di
 
 
 def test_equal_vectors_share_a_cell(spark):
-    centres, placed = cluster(vector_frame(spark, "doc_id", np.random.default_rng(2).normal(size=(3, 64)).repeat(20, 0)))
+    copies = np.random.default_rng(2).normal(size=(3, 64)).repeat(20, axis=0)
+    centres, placed = cluster(vector_frame(spark, "doc_id", copies))
     assert values(centres, "documents") == [20, 20, 20] and max(values(placed, "distance")) < 1e-9
 
 

@@ -93,7 +93,8 @@ def test_folders_of_statements(spark, tmp_path):
     lines = folders.scan_statement_lines(spark, str(tmp_path), header=True)
     assert lines.dtypes == frame(spark, schemas.STATEMENT_LINES, []).dtypes
     assert values(lines.where("line_no = 1"), "line_id", "file_name") == [(1, "a 1+1.csv"), (4, "b.csv"), (6, "b.csv")]
-    assert values(statements.load_transactions(lines), "line_id", "merchant") == [(2, "Two, Ltd"), (3, "One"), (5, "Three")]
+    loaded = statements.load_transactions(lines)
+    assert values(loaded, "line_id", "merchant") == [(2, "Two, Ltd"), (3, "One"), (5, "Three")]
 
     assert values(folders.scan_statement_csv(spark, str(tmp_path / "7/b.csv"), header=True), "debit") == ["3"]
     with pytest.raises(SPARK_ERRORS):
@@ -131,7 +132,8 @@ def test_working_space_lies_in_the_shared_folder(spark):
 @pytest.mark.parametrize("master", ["yarn", "k8s://cluster", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_the_shared_folder(master):
     def cluster(settings: dict) -> SimpleNamespace:
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert workspace.shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -46,7 +46,8 @@ def test_a_message_delivered_again_gives_one_row(spark, tmp_path, folder, inbox,
     land(inbox, schemas.ALERT_MESSAGES, alert(1, "2025-12-01", 5), alert(1, "2025-12-01", 5))
     crash(monkeypatch, lambda: alerts.stream_transactions(tables, folder, inbox), after_commit=True)
     land(inbox, schemas.ALERT_MESSAGES, alert(1, "2025-12-01", 5), alert(2, "2025-01-01", 5))
-    assert values(alerts.stream_transactions(tables, folder, inbox), "message_id", "category") == [(1, "Food"), (2, "Food")]
+    transactions = alerts.stream_transactions(tables, folder, inbox)
+    assert values(transactions, "message_id", "category") == [(1, "Food"), (2, "Food")]
 
 
 def test_the_master_remembers_without_a_time_limit(spark, tmp_path, folder, inbox, configure):
@@ -76,7 +77,7 @@ def test_recent_transactions_are_forgotten_once_a_repeat_would_be_late(spark, tm
 
 
 def test_rescoring_updates_earlier_rows_and_leaves_other_accounts(spark, tmp_path, folder, inbox):
-    stored = [entry(1, "2025-09-01", -100), entry(2, "2025-09-01", -1, account=2), entry(3, "2025-09-01", -1, account=2)]
+    stored = [entry(1, "2025-09-01", -100), *(entry(seq, "2025-09-01", -1, account=2) for seq in (2, 3))]
     tables = write_tables(spark, tmp_path, ledger_entries=stored)
     land(inbox, schemas.ALERT_MESSAGES, alert(11, "2025-10-01", 5))
     scored = alerts.stream_rescoring(tables, folder, inbox, buckets=64)

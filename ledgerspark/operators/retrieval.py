@@ -73,7 +73,8 @@ def best_text_match(documents: DataFrame, requests: DataFrame) -> DataFrame:
     question = ["account_id", "question"]
     asked = requests.select("request_id", "account_id", "query_text", F.sha2("query_text", 256).alias("question"))
     question_tokens = _token_counts(asked.select(*question, "query_text").distinct(), question, "query_text", "asked")
-    document_tokens = _token_counts(documents, ["file_id", "account_id", "month_key"], "doc_text", "found")
+    searched = lookup_join(documents, asked.select("account_id").distinct(), ["account_id"], "left_semi")
+    document_tokens = _token_counts(searched, ["file_id", "account_id", "month_key"], "doc_text", "found")
     shared = lookup_join(question_tokens, materialize(document_tokens, "tokens"), ["account_id", "token"], "inner")
     products = shared.groupBy(*question, "asked_norm", "file_id", "month_key", "found_norm").agg(
         F.expr("double(sum(asked * found))").alias("product")

@@ -28,10 +28,10 @@ class LoadSample:
 
 
 def sample_load(rows: DataFrame) -> LoadSample | None:
-    """Sample the rows to find hot groups; None if even all of them would suit one task."""
+    """Sample the rows to find hot groups; None if they are too few to be worth balancing."""
     spark = rows.sparkSession
     total, min_task_rows = rows.count(), setting(spark, MIN_TASK_ROWS)
-    if total <= min_task_rows:
+    if total <= 2 * min_task_rows:
         return None
     task_rows = max(min_task_rows, total // shuffle_tasks(spark))
     piece_rows = max(task_rows // PIECES_PER_TASK, total // MAX_PIECES + 1)

@@ -1,6 +1,6 @@
 """Exact nearest-neighbour search over the column ``embedding``.
 
-Documents and requests meet in tiles of bounded size. A tile compares its two sides with one matrix product and
+Documents and requests meet in tiles of bounded size. A tile compares its two sides with a matrix product and
 emits only each request's best few documents, so pairs never become rows.
 """
 
@@ -14,8 +14,8 @@ from pyspark.sql.types import StructType
 
 from ledgerspark.defaults import VECTOR_LENGTH
 from ledgerspark.operators.common import top_per_group
-from ledgerspark.operators.skew import lookup_join
-from ledgerspark.session import SEARCH_TILE_ROWS, setting
+from ledgerspark.operators.skew import PIECES_PER_TASK, lookup_join
+from ledgerspark.session import SEARCH_TILE_ROWS, setting, shuffle_tasks
 from ledgerspark.sources.workspace import materialize
 
 # Distances held in memory at a time, and a generous bound on the relative error of their quick form.
@@ -33,10 +33,10 @@ def usable(rows: DataFrame, length: int = VECTOR_LENGTH) -> DataFrame:
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty Arrow column of equally long vectors as a matrix of doubles."""
+    """An Arrow column of equally long vectors as a matrix of doubles."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
-    return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
+    return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1 if len(vectors) else 0)
 
 
 def nearest(documents: DataFrame, requests: DataFrame, scope: Sequence[str], count: int) -> DataFrame:
@@ -48,42 +48,34 @@ def nearest(documents: DataFrame, requests: DataFrame, scope: Sequence[str], cou
     """
     scope = list(scope)
     documents, requests = documents.dropna(subset=scope), requests.dropna(subset=scope)
-    request_fields = [field for field in requests.schema if field.name != "embedding"]
-    document_fields = [field for field in documents.schema if field.name not in ("embedding", *scope)]
-    schema = StructType([*request_fields, *document_fields]).add("distance", "double").toNullable()
-    request_columns, document_columns = ([field.name for field in side] for side in (request_fields, document_fields))
-
-    def search_tile(tile_documents: pa.Table, tile_requests: pa.Table) -> pa.Table:
-        asking, found, distances = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-        if tile_documents.num_rows and tile_requests.num_rows:
-            asking, found, distances = _closest(
-                as_matrix(tile_requests["embedding"]),
-                as_matrix(tile_documents["embedding"]),
-                tile_documents["doc_id"].to_numpy(),
-                count,
-            )
+    request_schema, document_schema = requests.drop("embedding").schema, documents.drop("embedding", *scope).schema
+    schema = StructType([*request_schema, *document_schema]).add("distance", "double").toNullable()
+    documents, requests, tile, bundles = _cut_into_tiles(documents, requests, scope)
+
+    def search_bundle(own_documents: pa.Table, own_requests: pa.Table) -> pa.Table:
+        asking, found, distances = _search_tiles(own_documents, own_requests, tile, count)
         columns = [
-            *tile_requests.select(request_columns).take(asking).columns,
-            *tile_documents.select(document_columns).take(found).columns,
+            *own_requests.select(request_schema.names).take(asking).columns,
+            *own_documents.select(document_schema.names).take(found).columns,
             distances,
         ]
         return pa.table(columns, names=schema.names)
 
-    documents, requests, tile = _cut_into_tiles(documents, requests, scope)
-    candidates = documents.groupBy(tile).cogroup(requests.groupBy(tile)).applyInArrow(search_tile, schema)
+    bundle = F.pmod(F.xxhash64(*tile), bundles)
+    left, right = (side.withColumn("_bundle", bundle).groupBy("_bundle") for side in (documents, requests))
+    candidates = left.cogroup(right).applyInArrow(search_bundle, schema)
     return top_per_group(candidates, ["request_id"], ["distance", "doc_id"], count, "hit_rank")
 
 
 def nearest_to_few(documents: DataFrame, requests: pa.Table, count: int) -> DataFrame:
     """``nearest`` over all documents for a handful of requests, which travel with the tasks."""
+    request_ids, asked = requests["request_id"].to_numpy(), as_matrix(requests["embedding"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches if requests.num_rows else ():
+        for batch in batches:
             ids = batch["doc_id"].to_numpy()
-            asked = as_matrix(requests["embedding"])
-            asking, found, distances = _closest(asked, as_matrix(batch["embedding"]), ids, count)
-            request_ids = requests["request_id"].to_numpy()[asking]
-            yield pa.record_batch({"request_id": request_ids, "doc_id": ids[found], "distance": distances})
+            for asking, found, distances in _closest(asked, as_matrix(batch["embedding"]), ids, count):
+                yield pa.record_batch({"request_id": request_ids[asking], "doc_id": ids[found], "distance": distances})
 
     candidates = documents.mapInArrow(search, "request_id bigint, doc_id bigint, distance double")
     return top_per_group(candidates, ["request_id"], ["distance", "doc_id"], count, "hit_rank")
@@ -91,21 +83,26 @@ def nearest_to_few(documents: DataFrame, requests: pa.Table, count: int) -> Data
 
 def _cut_into_tiles(
     documents: DataFrame, requests: DataFrame, scope: list[str]
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Both sides with the key of their tiles. A scope of ordinary size is a single tile.
+) -> tuple[DataFrame, DataFrame, list[str], int]:
+    """Both sides, the key of their tiles, and the number of bundles in which small tiles share a call to Python.
 
-    In an oversized scope, each side is hashed into blocks and repeated for every block of the other side.
+    A scope of ordinary size is a single tile. In an oversized one, each side is hashed into blocks and repeated
+    for every block of the other side.
     """
-    tile_rows = setting(documents.sparkSession, SEARCH_TILE_ROWS)
+    spark = documents.sparkSession
+    tile_rows = setting(spark, SEARCH_TILE_ROWS)
     sides = documents.select(*scope, F.lit(True).alias("is_document")).union(requests.select(*scope, F.lit(False)))
     blocks = sides.groupBy(scope).agg(
+        F.count("*").alias("_rows"),
         F.expr(f"ceil(count_if(is_document) / {tile_rows}) as _document_blocks"),
         F.expr(f"ceil(count_if(not is_document) / {tile_rows}) as _request_blocks"),
     )
-    oversized = blocks.where("_document_blocks > 1 or _request_blocks > 1")
-    if oversized.isEmpty():
-        return documents, requests, scope
-    oversized = materialize(oversized, "oversized-scopes")
+    is_oversized = F.expr("_document_blocks > 1 or _request_blocks > 1")
+    total, any_oversized = blocks.agg(F.zeroifnull(F.sum("_rows")), F.bool_or(is_oversized)).first()
+    bundles = max(total // tile_rows, PIECES_PER_TASK * shuffle_tasks(spark))
+    if not any_oversized:
+        return documents, requests, scope, bundles
+    oversized = materialize(blocks.where(is_oversized), "oversized-scopes")
 
     def tiled(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
         # A scope that has nothing on the other side has no tiles.
@@ -120,29 +117,57 @@ def _cut_into_tiles(
         tiled(documents, "doc_id", "_document_block", "_request_block"),
         tiled(requests, "request_id", "_request_block", "_document_block"),
         [*scope, "_document_block", "_request_block"],
+        bundles,
     )
 
 
-def _closest(requests: np.ndarray, documents: np.ndarray, ids: np.ndarray, count: int) -> list[np.ndarray]:
-    """The request numbers, document numbers and distances of each request's nearest documents.
+def _search_tiles(documents: pa.Table, requests: pa.Table, tile: list[str], count: int) -> list[np.ndarray]:
+    """``_closest`` within each tile of a bundle, as row numbers of the two tables."""
+    document_rows = documents.select(tile).to_pandas().groupby(tile).indices
+    request_rows = requests.select(tile).to_pandas().groupby(tile).indices
+    stored, asked = as_matrix(documents["embedding"]), as_matrix(requests["embedding"])
+    ids = documents["doc_id"].to_numpy()
+    hits = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    for key in document_rows.keys() & request_rows.keys():
+        candidates, askers = document_rows[key], request_rows[key]
+        for asking, found, distances in _closest(asked[askers], stored[candidates], ids[candidates], count):
+            hits.append((askers[asking], candidates[found], distances))
+    return [np.concatenate(parts) for parts in zip(*hits)]
+
+
+def _closest(
+    requests: np.ndarray, documents: np.ndarray, ids: np.ndarray, count: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The request numbers, document numbers and distances of each request's nearest documents, in steps.
 
     The matrix product only draws up a shortlist that is sure to hold them. Its distances are then taken directly,
     so that equal vectors tie exactly in whichever tile they lie.
     """
-    count = min(count, len(documents))
+    numbers = _first_copies(documents, ids, count)
+    documents, ids, count = documents[numbers], ids[numbers], min(count, len(numbers))
     document_norms = (documents**2).sum(axis=1)
     step = max(1, _PAIRS_PER_STEP // len(documents))
-    pieces = []
     for start in range(0, len(requests), step):
         batch = requests[start : start + step]
-        quick = batch @ documents.T
-        quick *= -2
+        quick = (-2 * batch) @ documents.T
         quick += document_norms
         slack = _QUICK_ERROR * (document_norms.max() + (batch**2).sum(axis=1))
         reach = np.partition(quick, count - 1, axis=1)[:, count - 1] + slack
         asking, found = np.nonzero(quick <= reach[:, None])
         distances = np.sqrt(((batch[asking] - documents[found]) ** 2).sum(axis=1))
         best_first = np.lexsort((ids[found], distances, asking))
-        kept = best_first[np.arange(len(asking)) - np.searchsorted(asking, asking) < count]
-        pieces.append((start + asking[kept], found[kept], distances[kept]))
-    return [np.concatenate(parts) for parts in zip(*pieces)]
+        kept = best_first[_place_in_run(asking) < count]
+        yield start + asking[kept], numbers[found[kept]], distances[kept]
+
+
+def _first_copies(documents: np.ndarray, ids: np.ndarray, count: int) -> np.ndarray:
+    """The numbers of the ``count`` lowest ids of each distinct vector. Further copies can never be among the hits."""
+    as_bytes = documents.view(f"V{documents[0].nbytes}").ravel()
+    vector_no = np.unique(as_bytes, return_inverse=True)[1]
+    by_vector = np.lexsort((ids, vector_no))
+    return by_vector[_place_in_run(vector_no[by_vector]) < count]
+
+
+def _place_in_run(ascending: np.ndarray) -> np.ndarray:
+    """For each value, how many equal ones come before it."""
+    return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)

@@ -16,7 +16,7 @@ SEARCH_TILE_ROWS = "spark.ledgerspark.searchTileRows"
 MAX_BATCH_FILES = "spark.ledgerspark.maxBatchFiles"
 
 _SETTING_DEFAULTS = {
-    MIN_TASK_ROWS: 400_000,
+    MIN_TASK_ROWS: 200_000,
     MAX_BROADCAST_BYTES: 32 * 1024 * 1024,
     MAX_INLINE_RULES: 200,
     MAX_ARRAY_RECORDS: 20_000,

@@ -104,6 +104,14 @@ def latest_transactions(lined_up: DataFrame) -> DataFrame:
     return keep_last(lined_up, transaction_key(), ["seq"])
 
 
+def replace_transactions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Upsert a few distinct transactions, with names compared as written. No other stored row is touched."""
+    name = or_empty(F.col("merchant_clean")).alias("_name")
+    key = ["account_id", "txn_date", "amount"]
+    kept = lookup_join(stored.select("*", name), incoming.select(*key, name), [*key, "_name"], "left_anti")
+    return kept.select(stored.columns).unionByName(incoming)
+
+
 def merge_alerts(master: DataFrame, fetched: DataFrame) -> DataFrame:
     """The master's merge rule: stored rows win and become historical, so only unseen transactions are new."""
     lined_up = line_up(tag_source(master, HISTORICAL), as_master_rows(fetched), "alert_seq")

@@ -9,8 +9,9 @@ from ledgerspark.operators.categories import categorize, classify
 from ledgerspark.operators.features import add_features
 from ledgerspark.operators.rollups import mark_test_rows
 from ledgerspark.operators.statements import load_transactions
-from ledgerspark.plans.state import LEDGER, MASTER, NEW_ROWS, open_state
+from ledgerspark.plans.state import LEDGER, MASTER, NEW_ROWS, SCORED, open_state
 from ledgerspark.sources.outputs import Outputs
+from ledgerspark.sources.store import Store
 from ledgerspark.sources.tables import Tables
 from ledgerspark.sources.workspace import materialize
 
@@ -28,7 +29,7 @@ def merge_master(tables: Tables, folder: str) -> DataFrame:
     store = open_state(tables, folder, LEDGER, MASTER)
     lined_up = merge.line_up_ledger(store.read(LEDGER), merge.unmerged_alerts(store.read(MASTER, NEW_ROWS)))
     merged = store.replace(LEDGER, merge.latest_transactions(lined_up))
-    store.commit()
+    _commit_unscored(store)
     return merged
 
 
@@ -39,7 +40,7 @@ def upsert_statements(tables: Tables, folder: str) -> DataFrame:
     incoming = materialize(merge.as_ledger_rows(classified, "line_id", "statement"), "statement-rows")
     lined_up = merge.line_up_ledger(store.read(LEDGER), incoming)
     merged = store.replace(_LEDGER_WITH_COPIES, merge.latest_with_copies(lined_up))
-    store.commit()
+    _commit_unscored(store)
     return merge.upsert_report(merged)
 
 
@@ -49,7 +50,7 @@ def recategorize(tables: Tables, folder: str) -> DataFrame:
     ledger = store.read(LEDGER).withColumnRenamed("category", "old_category")
     compared = categorize(ledger, tables.rules(), "new_category")
     store.replace(LEDGER, compared.withColumnRenamed("new_category", "category"))
-    store.commit()
+    _commit_unscored(store)
     return compared.where("old_category != new_category")
 
 
@@ -59,3 +60,9 @@ def split_ledger(tables: Tables, folder: str, test_share: float = 0.2, seed: int
     marked = mark_test_rows(tables.ledger(), test_share, seed)
     train = outputs.write_table("train", marked.where("not is_test"))
     return train.union(outputs.write_table("test", marked.where("is_test")))
+
+
+def _commit_unscored(store: Store) -> None:
+    """Commit a changed ledger. Stored scores no longer describe it, so they are dropped until the next scoring."""
+    store.clear(SCORED)
+    store.commit()

@@ -16,13 +16,13 @@ from ledgerspark.operators.revisions import flags_on_arrival
 from ledgerspark.operators.rollups import monthly_anomaly_counts
 from ledgerspark.plans.state import LEDGER, MASTER, NEW_ROWS, SCORED, open_state
 from ledgerspark.sources.outputs import Outputs
-from ledgerspark.sources.store import Partitioning, Store, Table, partitions_of
+from ledgerspark.sources.store import Store, Table, by_quarter, partitions_of
 from ledgerspark.sources.tables import Tables
 from ledgerspark.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-ANOMALY_LOG = Table("anomaly_log", schemas.ANOMALY_LOG, Partitioning("month", "trunc(txn_date, 'month')"))
+ANOMALY_LOG = Table("anomaly_log", schemas.ANOMALY_LOG, by_quarter("txn_date"))
 
 _THRESHOLDS_SCHEMA = "z_thresh double, budget_thresh double, other_ratio_thresh double, combine_logic string"
 
@@ -91,11 +91,11 @@ def tune_thresholds(
 
 
 def log_anomalies(store: Store, findings: DataFrame, load_no: int) -> None:
-    """Upsert one load of flagged rows, identified by ``row_id``, into the stored log. Only their months are touched."""
+    """Upsert one load of flagged rows, identified by ``row_id``, into its quarters of the stored log."""
     load = findings.withColumn("load_no", F.lit(load_no)).select(schemas.column_names(schemas.ANOMALY_LOG))
     load = materialize(load, "findings")
-    months = partitions_of(load, ANOMALY_LOG.partitioning.expression)
-    store.replace(ANOMALY_LOG, merge.merge_anomaly_log(store.read(ANOMALY_LOG, months), load), months)
+    quarters = partitions_of(load, ANOMALY_LOG.partitioning.expression)
+    store.replace(ANOMALY_LOG, merge.merge_anomaly_log(store.read(ANOMALY_LOG, quarters), load), quarters)
     store.commit()
 
 

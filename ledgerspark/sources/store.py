@@ -39,6 +39,11 @@ class Table:
     format: str = "parquet"
 
 
+def by_quarter(day_column: str) -> Partitioning:
+    """A sub-folder for each calendar quarter of a date column."""
+    return Partitioning("quarter", f"trunc({day_column}, 'quarter')")
+
+
 def partitions_of(rows: DataFrame, expression: str) -> list[str]:
     """The distinct values of a partitioning expression, such as the months that some rows fall into."""
     return [row[0] for row in rows.selectExpr(f"string({expression})").distinct().collect()]

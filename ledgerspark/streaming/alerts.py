@@ -8,13 +8,11 @@ from pyspark.sql import functions as F
 from ledgerspark import schemas
 from ledgerspark.operators import merge
 from ledgerspark.operators.alerts import DEFAULT_BANK, Bank, alert_transactions, extract_purchases
-from ledgerspark.operators.anomalies import score_by_arrival
 from ledgerspark.operators.categories import classify
-from ledgerspark.operators.skew import lookup_join
+from ledgerspark.operators.rescoring import Rescoring
 from ledgerspark.plans.scoring import saved_thresholds
 from ledgerspark.plans.state import LEDGER, MASTER, SCORED, open_state
-from ledgerspark.session import shuffle_tasks
-from ledgerspark.sources.store import Partitioning, Store, Table, partitions_of
+from ledgerspark.sources.store import Store, Table, by_quarter, partitions_of
 from ledgerspark.sources.tables import Tables
 from ledgerspark.sources.workspace import materialize
 from ledgerspark.streaming.runner import drain_into_store, read_inbox
@@ -25,7 +23,9 @@ ON_TIME_ALERTS = Table("on_time_alerts", schemas.ALERT_TRANSACTIONS)
 LATE_ALERTS = Table("late_alerts", schemas.ALERT_TRANSACTIONS)
 REMEMBERED_ALERTS = Table("remembered_alerts", schemas.ALERT_TRANSACTIONS)
 
-_MAX_BUCKETS = 4096
+# Mail is about recent days, so the stream keeps ledger and scores in a layout that lets it leave the past alone.
+_LEDGER_BY_QUARTER = replace(LEDGER, partitioning=by_quarter("txn_date"))
+_SCORED_BY_QUARTER = replace(SCORED, partitioning=by_quarter("txn_date"))
 
 
 def stream_transactions(tables: Tables, folder: str, inbox: str, bank: Bank = DEFAULT_BANK) -> DataFrame:
@@ -79,46 +79,36 @@ def stream_recent_transactions(
     return Store(tables.spark, folder).read(ON_TIME_ALERTS)
 
 
-def stream_rescoring(
-    tables: Tables, folder: str, inbox: str, buckets: int | None = None, bank: Bank = DEFAULT_BANK
-) -> DataFrame:
-    """Merge unseen alerts into the stored ledger as they land, and rescore the accounts that they touch.
+def stream_rescoring(tables: Tables, folder: str, inbox: str, bank: Bank = DEFAULT_BANK) -> DataFrame:
+    """Upsert unseen alerts into the stored ledger as they land, and keep the scores of their accounts current.
 
-    Ledger and scores are kept in ``buckets`` folders by account; a batch rewrites only the folders of its accounts
-    and copies the other accounts in them unchanged. Each batch's flagged new rows go to ``new_anomalies``. New rows
-    stay tagged as new until a publishing job takes them. Returns the scored table.
+    An account is scored whole the first time that it is touched, and after that only from its earliest touched
+    month on. A batch rewrites just the quarters that change. Its flagged new rows go to ``new_anomalies``, and all
+    of its rows stay tagged as new until a publishing job takes them. Returns the scored table.
     """
-    buckets = buckets or min(shuffle_tasks(tables.spark), _MAX_BUCKETS)
-    by_account = Partitioning(f"bucket_of_{buckets}", f"pmod(xxhash64(account_id), {buckets})")
-    ledger_table, scored_table = replace(LEDGER, partitioning=by_account), replace(SCORED, partitioning=by_account)
     thresholds = saved_thresholds(tables.spark, folder)
     open_state(tables, folder, MASTER, LEDGER).commit()
 
     def apply(store: Store, messages: DataFrame) -> None:
         unseen = _add_unseen(store, alert_transactions(messages, tables.rules(), bank))
-        touched_buckets = partitions_of(unseen, by_account.expression)
-        if not touched_buckets:
+        quarters = partitions_of(unseen, by_quarter("txn_date").expression)
+        if not quarters:
             return
-        accounts = unseen.select("account_id").distinct().withColumn("is_touched", F.lit(True))
-
-        def touched_and_others(table: Table) -> tuple[DataFrame, DataFrame]:
-            rows = lookup_join(store.read(table, touched_buckets), accounts, ["account_id"], "left")
-            return rows.where("is_touched").drop("is_touched"), rows.where("is_touched is null").drop("is_touched")
-
-        last_seq = merge.last_position(store.read(ledger_table))
+        ledger = store.read(_LEDGER_BY_QUARTER)
+        last_seq = merge.last_position(ledger)
         incoming = merge.place_after(merge.as_ledger_rows(unseen, "message_id", "alert"), last_seq)
-        history, others = touched_and_others(ledger_table)
-        merged = merge.latest_transactions(merge.with_provenance(history).unionByName(incoming))
-        store.replace(ledger_table, others.unionByName(merged), touched_buckets)
+        upserted = merge.replace_transactions(store.read(_LEDGER_BY_QUARTER, quarters), incoming)
+        store.replace(_LEDGER_BY_QUARTER, upserted, quarters)
 
-        merged, _ = touched_and_others(ledger_table)
-        _, others = touched_and_others(scored_table)
-        rescored = score_by_arrival(merged, tables.budgets(), thresholds)
-        scored = store.replace(scored_table, others.unionByName(rescored), touched_buckets)
-        store.append(NEW_ANOMALIES, scored.where(f"any_anomaly and seq > {last_seq}"))
+        change = Rescoring(store.read(_SCORED_BY_QUARTER), incoming)
+        quarters = partitions_of(change.reopened_months, by_quarter("month_start").expression)
+        unchanged = change.unchanged(store.read(_SCORED_BY_QUARTER, quarters))
+        rescored = change.rescored(ledger, tables.budgets(), thresholds)
+        written = store.replace(_SCORED_BY_QUARTER, unchanged.unionByName(rescored), quarters)
+        store.append(NEW_ANOMALIES, written.where(f"any_anomaly and seq > {last_seq}"))
 
     drain_into_store(read_inbox(tables.spark, inbox, schemas.ALERT_MESSAGES), folder, "rescoring_batch", apply)
-    return Store(tables.spark, folder).read(scored_table)
+    return Store(tables.spark, folder).read(SCORED)
 
 
 def _add_unseen(store: Store, transactions: DataFrame) -> DataFrame:

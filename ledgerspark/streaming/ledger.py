@@ -11,7 +11,7 @@ from ledgerspark.operators.features import attach_budget
 from ledgerspark.operators.merge import is_new
 from ledgerspark.plans.publishing import upsert_months
 from ledgerspark.plans.state import import_month_files
-from ledgerspark.sources.store import Partitioning, Store, Table, partitions_of
+from ledgerspark.sources.store import Store, Table, by_quarter, partitions_of
 from ledgerspark.sources.tables import Tables
 from ledgerspark.streaming.runner import drain_into_store, read_inbox
 
@@ -20,7 +20,7 @@ BUDGET_STATUS = Table(
     "budget_status",
     "account_id bigint, month_start date, category string, txn_count bigint, cents bigint, monthly_spend double, "
     "budget double, budget_utilization double, budget_anomaly boolean",
-    Partitioning("month", "month_start"),
+    by_quarter("month_start"),
 )
 
 
@@ -47,17 +47,17 @@ def stream_budget_status(
 ) -> DataFrame:
     """Keep each account's spend and budget flag per month and category current in ``budget_status``.
 
-    A batch's sums are added to the stored ones of its months. That table is the only state, so a row may be any
+    A batch's sums are added to the stored ones of its quarters. That table is the only state, so a row may be any
     number of months late without old months being held in memory.
     """
     group = ["account_id", "month_start", "category"]
 
     def apply(store: Store, rows: DataFrame) -> None:
-        months = partitions_of(rows, "month_start")
-        if not months:
+        quarters = partitions_of(rows, BUDGET_STATUS.partitioning.expression)
+        if not quarters:
             return
         totals = (
-            rows.unionByName(store.read(BUDGET_STATUS, months).select(rows.columns))
+            rows.unionByName(store.read(BUDGET_STATUS, quarters).select(rows.columns))
             .groupBy(group)
             .agg(F.sum("txn_count").alias("txn_count"), F.sum("cents").alias("cents"))
         )
@@ -69,7 +69,7 @@ def stream_budget_status(
                 "budget_anomaly": utilization > budget_thresh,
             }
         )
-        store.replace(BUDGET_STATUS, status, months)
+        store.replace(BUDGET_STATUS, status, quarters)
 
     arriving = with_month_and_cents(read_inbox(tables.spark, inbox, schemas.LEDGER_ENTRIES))
     drain_into_store(arriving.select(*group, F.lit(1).alias("txn_count"), "cents"), folder, "budget_batch", apply)

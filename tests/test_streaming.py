@@ -8,11 +8,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgerspark import schemas
+from ledgerspark.operators.anomalies import Thresholds, score_by_arrival
+from ledgerspark.operators.merge import latest_transactions, with_provenance
+from ledgerspark.operators.rescoring import Rescoring
 from ledgerspark.plans.state import LEDGER, MASTER, MONTHS
 from ledgerspark.session import MAX_BATCH_FILES, MAX_INLINE_RULES
 from ledgerspark.sources.store import Store
+from ledgerspark.sources.workspace import materialize
 from ledgerspark.streaming import alerts, ledger
-from tests.support import alert, arrow_table, entry, values, write_tables
+from tests.support import BUDGETS, alert, arrow_table, entry, frame, values, write_tables
 
 
 @pytest.fixture
@@ -80,12 +84,12 @@ def test_rescoring_updates_earlier_rows_and_leaves_other_accounts(spark, tmp_pat
     stored = [entry(1, "2025-09-01", -100), *(entry(seq, "2025-09-01", -1, account=2) for seq in (2, 3))]
     tables = write_tables(spark, tmp_path, ledger_entries=stored)
     land(inbox, schemas.ALERT_MESSAGES, alert(11, "2025-10-01", 5))
-    scored = alerts.stream_rescoring(tables, folder, inbox, buckets=64)
+    scored = alerts.stream_rescoring(tables, folder, inbox)
     assert values(scored, "row_id", "any_anomaly") == [(1, False), (11, False)]
     before = set(Store(spark, folder).folders(LEDGER))
 
     land(inbox, schemas.ALERT_MESSAGES, alert(12, "2025-09-02", 50, landed="2025-12-01"))
-    scored = alerts.stream_rescoring(tables, folder, inbox, buckets=64)
+    scored = alerts.stream_rescoring(tables, folder, inbox)
     assert values(scored, "row_id", "any_anomaly") == [(1, True), (11, False), (12, True)]
     store = Store(spark, folder)
     assert values(store.read(alerts.NEW_ANOMALIES), "row_id") == [12]
@@ -93,6 +97,27 @@ def test_rescoring_updates_earlier_rows_and_leaves_other_accounts(spark, tmp_pat
     assert len(before & set(store.folders(LEDGER))) == 1
 
 
+def test_rescoring_a_few_months_equals_scoring_all_history(spark):
+    def day(seq: int) -> str:
+        months_late = 5 if seq % 11 == 0 else 0
+        return f"2025-{max(seq // 10 - months_late, 0) + 1:02d}-{seq % 10 + 1:02d}"
+
+    rows = [entry(seq, day(seq), -(seq**2 % 53), "Other" if seq % 17 == 0 else "Food") for seq in range(120)]
+    padded_twin = entry(120, day(98), -(98**2 % 53), merchant=" CAFE ")
+    stored = with_provenance(frame(spark, schemas.LEDGER_ENTRIES, [*rows, padded_twin]))
+    replacement = entry(200, day(98), -(98**2 % 53), "Other")
+    arriving = [replacement, entry(201, "2026-01-01", -9), entry(202, day(1), 1, account=5)]
+    incoming = with_provenance(frame(spark, schemas.LEDGER_ENTRIES, arriving))
+    budgets = frame(spark, schemas.BUDGETS, BUDGETS)
+    scored = materialize(score_by_arrival(stored, budgets), "scored")
+
+    change = Rescoring(scored, incoming)
+    unchanged, rescored = change.unchanged(scored), change.rescored(stored, budgets, Thresholds())
+    from_scratch = score_by_arrival(latest_transactions(stored.union(incoming)), budgets)
+    assert values(unchanged, "seq") == list(range(90))
+    assert values(unchanged.unionByName(rescored), *scored.columns) == values(from_scratch, *scored.columns)
+
+
 def test_rows_are_acknowledged_only_with_their_month(spark, tmp_path, folder, inbox, monkeypatch):
     tables = write_tables(spark, tmp_path)
     land(inbox, schemas.LEDGER_ENTRIES, entry(1, "2025-09-01", -1, tag="new"), entry(2, "2025-09-01", -2))

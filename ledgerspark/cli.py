@@ -5,6 +5,8 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from ledgerspark.defaults import BANK_SENDER
+from ledgerspark.operators.alerts import Bank
 from ledgerspark.plans import alerts, backfill, daily, forecasts, ledger, publishing, reports, scoring, search
 from ledgerspark.plans.state import CurrentTables
 from ledgerspark.queries.catalog import all_queries
@@ -67,7 +69,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
             rows.show(truncate=60)
         return
     inbox = [options.inbox] if options.command == "stream" else []
-    options.function(CurrentTables(spark, options.tables, options.folder), options.folder, *inbox)
+    bank = {"bank": Bank(options.bank_sender)} if "bank_sender" in options else {}
+    tables = CurrentTables(spark, options.tables, options.exports_have_header, state_folder=options.folder)
+    options.function(tables, options.folder, *inbox, **bank)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -89,6 +93,9 @@ def _parser() -> argparse.ArgumentParser:
                 leaf.add_argument("--save", help="new folder for the whole result, as Parquet")
             else:
                 leaf.add_argument("--folder", required=True, help="folder of the job's state and outputs")
+                leaf.add_argument("--exports-have-header", action="store_true", help="for exports given as plain files")
+            if "bank" in inspect.signature(function).parameters:
+                leaf.add_argument("--bank-sender", default=BANK_SENDER, help="address that the alerts come from")
             if command == "stream":
                 leaf.add_argument("--inbox", required=True, help="folder in which Parquet files land")
     return parser

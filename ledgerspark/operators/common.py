@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.dates import month_start
+from ledgerspark.functions.dates import month_key, month_start
 from ledgerspark.functions.money import to_cents
 
 
@@ -21,6 +21,11 @@ def with_month_and_cents(ledger: DataFrame) -> DataFrame:
     )
 
 
+def with_month_key(ledger: DataFrame) -> DataFrame:
+    """The dated rows, with their ``month_key``."""
+    return dated(ledger).withColumn("month_key", month_key(F.col("txn_date")))
+
+
 def transactions_in(rows: DataFrame) -> Column:
     """How many transactions each row stands for: its ``txn_count`` if the rows are groups, else one."""
     return F.col("txn_count") if "txn_count" in rows.columns else F.lit(1)

@@ -1,26 +1,13 @@
-"""Published months: reading their JSON arrays, adding records to them and packing them again.
-
-A file per account and month would mean billions of small files. So months are published as JSON Lines, a folder
-per month and a line per account::
-
-    {"account_id":7,"month":"2025-07","offset":0,"seq":[null,41],"transactions":[{...},{...}]}
-
-``seq`` names the ledger row behind each record, where known. A month too long for one array continues in further
-lines, and ``offset`` counts the records before a line. Records travel as JSON text, so unknown fields survive.
-"""
+"""Month files: JSON arrays of transactions, one per account and month, named like ``2025-07.json``."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark import schemas
 from ledgerspark.functions import strict_json
-from ledgerspark.functions.dates import leading_day, month_key
+from ledgerspark.functions.dates import leading_day
 from ledgerspark.functions.text import or_empty
-from ledgerspark.operators.common import compute_once, dated
-from ledgerspark.operators.merge import transaction_key
-from ledgerspark.operators.pages import Pages, Sum, over_pages, plan_pages
+from ledgerspark.operators.common import compute_once, with_month_key
 from ledgerspark.operators.skew import lookup_join
-from ledgerspark.session import MAX_ARRAY_RECORDS, setting
 
 FILE_KEY = ["account_id", "month_key"]
 RECORD_COLUMNS = ["txn_date", "merchant_clean", "amount", "category", "source_tag"]
@@ -28,10 +15,6 @@ RECORD_COLUMNS = ["txn_date", "merchant_clean", "amount", "category", "source_ta
 # The declared fields of a record. All are read as text, because ``record_values`` checks their types itself.
 _RECORD_SCHEMA = "date string, merchant_clean string, amount string, category string, source string"
 
-# SQL that reads a line's key from its start, without parsing the records.
-LINE_ACCOUNT = """cast(substring_index(substring_index(value, ',', 1), ':', -1) as bigint)"""
-LINE_MONTH = """substring_index(substring_index(value, '"', 6), '"', -1)"""
-
 
 def inspect_files(files: DataFrame) -> DataFrame:
     """Add each month file's ``month_key`` and its ``records`` as JSON texts, or the ``problem`` that it has.
@@ -93,7 +76,7 @@ def file_drift(files: DataFrame, ledger: DataFrame) -> DataFrame:
     # The outer explode gives an empty array one row without a record, which keeps the file in the result.
     published = record_values(readable_files(files).select(*FILE_KEY, F.explode_outer("records").alias("record")))
     months = files.where(_is_well_named()).select("account_id", _named_month().alias("month_key"))
-    booked = lookup_join(_with_month_key(dated(ledger)), months, FILE_KEY, "left_semi")
+    booked = lookup_join(with_month_key(ledger), months, FILE_KEY, "left_semi")
 
     name = F.trim(or_empty(F.col("merchant_clean"))).alias("name")
     key = [*FILE_KEY, "txn_date", F.col("amount").cast("double").alias("amount"), name]
@@ -113,117 +96,9 @@ def file_drift(files: DataFrame, ledger: DataFrame) -> DataFrame:
     return counts.where("has_file").drop("has_file").withColumn("is_stale", F.expr("missing_keys + extra_keys > 0"))
 
 
-def record_fields(rows: DataFrame, month: Column) -> Column:
-    """A ledger row as the struct that is published, with whichever features and flags the rows carry."""
-    figures = [name for name in (*schemas.FEATURE_COLUMNS, *schemas.FLAG_COLUMNS) if name != "month_label"]
-    return F.struct(
-        F.col("txn_date").alias("date"),
-        "merchant_clean",
-        "amount",
-        "category",
-        F.col("source_tag").alias("source"),
-        month.alias("month"),
-        *(name for name in figures if name in rows.columns),
-    )
-
-
-def ledger_records(ledger: DataFrame) -> DataFrame:
-    """The dated rows of a plain or scored ledger as records of their months, with their ``seq``."""
-    rows = _with_month_key(dated(ledger)).withColumn("merchant_clean", F.trim("merchant_clean"))
-    record = F.to_json(record_fields(ledger, F.col("month_key")), {"ignoreNullFields": "false"}).alias("record")
-    return rows.select(*FILE_KEY, "seq", "txn_date", "merchant_clean", F.col("amount").cast("double"), record)
-
-
-def upsert_records(stored: DataFrame, added: DataFrame) -> DataFrame:
-    """The ``line_records`` of some months followed by ``ledger_records``, keeping the first of each transaction.
-
-    A stored record thus wins and is not refreshed. ``position`` orders the result, ``is_added`` marks the new
-    records, and ``is_change`` also marks stored ones whose own repeats were dropped.
-    """
-    columns = [*FILE_KEY, "seq", "txn_date", "merchant_clean", "amount", "record"]
-    lined_up = stored.selectExpr(*columns, "struct(false as is_added, record_no as id) as position").union(
-        added.selectExpr(*columns, "struct(true as is_added, seq as id) as position")
-    )
-    transactions = lined_up.groupBy(*transaction_key(), "month_key").agg(
-        F.min(F.struct("position", "seq", "record")).alias("kept"),
-        F.expr("count_if(not position.is_added) != 1").alias("is_change"),
-    )
-    return transactions.select(*FILE_KEY, "kept.*", "kept.position.is_added", "is_change")
-
-
-def file_pages(records: DataFrame, order: str) -> Pages:
-    """The order of the records within each month, and where the longest months are cut for packing."""
-    return plan_pages(records, FILE_KEY, [order])
-
-
-def pack_records(records: DataFrame, pages: Pages) -> DataFrame:
-    """Pack records into published lines, in the order of ``file_pages``. No array outgrows ``MAX_ARRAY_RECORDS``."""
-    array_no = F.expr(f"(record_no - 1) div {setting(records.sparkSession, MAX_ARRAY_RECORDS)}")
-    numbered = over_pages(records, pages, [Sum("record_no", F.lit(1), running=True)])
-    items = F.sort_array(F.collect_list(F.struct("record_no", "seq", "record"))).alias("items")
-    arrays = numbered.groupBy(*FILE_KEY, array_no).agg((F.min("record_no") - 1).alias("offset"), items)
-    return arrays.select(_line(F.col("offset"), F.col("items.seq"), F.col("items.record")))
-
-
-def file_lines(files: DataFrame) -> DataFrame:
-    """Readable month files as published lines, their records unchanged."""
-    return readable_files(files).select(_line(F.lit(0), F.array().cast("array<bigint>"), F.col("records")))
-
-
-def with_line_key(lines: DataFrame) -> DataFrame:
-    """Add ``account_id`` and ``month_key`` to published lines."""
-    return lines.selectExpr("value", f"{LINE_ACCOUNT} as account_id", f"{LINE_MONTH} as month_key")
-
-
-def line_files(lines: DataFrame) -> DataFrame:
-    """Published lines as a ``month_files`` table. A month that continues over several lines gives as many files."""
-    return with_line_key(lines).select(
-        F.xxhash64(F.substring_index("value", ",", 3)).alias("file_id"),
-        "account_id",
-        F.concat("month_key", F.lit(".json")).alias("file_name"),
-        F.regexp_extract("value", r'(?s)"transactions":(.*)\}', 1).alias("file_text"),
-    )
-
-
-def line_records(lines: DataFrame) -> DataFrame:
-    """One typed row per record of published lines, with its ``record_no`` in the month and its ``seq``."""
-    return record_values(_line_elements(lines, "string"))
-
-
-def describe_months(lines: DataFrame) -> DataFrame:
-    """Per published month: its counts, its exact net amount, and the days of its first and last record."""
-    records = _line_elements(lines, "struct<date:string,amount:double,any_anomaly:boolean>")
-    day = leading_day(F.col("record.date"))
-    return records.groupBy(FILE_KEY).agg(
-        F.count("*").alias("record_count"),
-        F.count("seq").alias("added_count"),
-        F.zeroifnull(F.sum(F.col("record.amount").try_cast("decimal(38,12)"))).cast("double").alias("net_amount"),
-        F.count_if("record.any_anomaly").alias("flagged_count"),
-        F.min_by(day, "record_no").alias("first_date"),
-        F.max_by(day, "record_no").alias("last_date"),
-    )
-
-
-def _line_elements(lines: DataFrame, record_type: str) -> DataFrame:
-    schema = f"account_id bigint, month string, offset bigint, seq array<bigint>, transactions array<{record_type}>"
-    parsed = compute_once(lines, line=strict_json.parse(F.col("value"), schema)).select("line.*")
-    items = F.posexplode(F.arrays_zip("seq", F.col("transactions").alias("record"))).alias("place", "item")
-    elements = parsed.select("account_id", F.col("month").alias("month_key"), "offset", items)
-    return elements.selectExpr(*FILE_KEY, "offset + place + 1 as record_no", "item.*")
-
-
 def _is_well_named() -> Column:
     return F.col("file_name").rlike(r"\A[0-9]{4}-[0-9]{2}\.json\z")
 
 
 def _named_month() -> Column:
     return F.substring("file_name", 1, 7)
-
-
-def _with_month_key(ledger: DataFrame) -> DataFrame:
-    return ledger.withColumn("month_key", month_key(F.col("txn_date")))
-
-
-def _line(offset: Column, seqs: Column, records: Column) -> Column:
-    layout = '{"account_id":%s,"month":"%s","offset":%s,"seq":%s,"transactions":[%s]}'
-    return F.format_string(layout, *FILE_KEY, offset, F.to_json(seqs), F.array_join(records, ",")).alias("value")

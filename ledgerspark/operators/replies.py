@@ -1,4 +1,4 @@
-"""Checks on the month summaries that a language model wrote: their form first, then their arithmetic."""
+"""Checks on the month summaries that a language model wrote: their form, their arithmetic, and their truth."""
 
 from functools import reduce
 from operator import and_
@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions import strict_json
-from ledgerspark.functions.money import overspend_percent
-from ledgerspark.operators.common import compute_once
+from ledgerspark.functions.money import overspend_percent, total_amount
+from ledgerspark.operators.common import compute_once, with_month_key
 from ledgerspark.operators.merge import keep_last
 from ledgerspark.operators.skew import lookup_join
 from ledgerspark.schemas import SUMMARY_COLUMNS, SUMMARY_ENTRY_FIELDS
@@ -84,6 +84,31 @@ def audit_entries(validated: DataFrame, budgets: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_with_ledger(summaries: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Compare one summary per account and month, category by category, with what the ledger holds.
+
+    The ``finding`` is ``omitted`` for a category that only the ledger has, ``invented`` for one that only the
+    summary has, ``differs`` if the spends are not the same to the cent, and else ``agrees``. Entries that repeat a
+    category are added up. The summaries are read more than once.
+    """
+    month = ["account_id", "month_key"]
+    summarised = lookup_join(with_month_key(ledger), summaries.select(*month, "reply_id"), month, "inner")
+    booked = summarised.select("reply_id", *month, "category", "amount")
+    stated = summaries.select("reply_id", *month, F.inline("categories"))
+    sides = booked.unionByName(stated, allowMissingColumns=True).groupBy("reply_id", *month, "category")
+    spends = sides.agg(
+        F.sum("monthly_spend").alias("stated_spend"), total_amount(F.col("amount")).alias("ledger_spend")
+    )
+    stated_spend, ledger_spend = F.col("stated_spend"), F.col("ledger_spend")
+    finding = (
+        F.when(stated_spend.isNull(), "omitted")
+        .when(ledger_spend.isNull(), "invented")
+        .when(F.abs(stated_spend - ledger_spend) >= 0.005, "differs")
+        .otherwise("agrees")
+    )
+    return spends.withColumn("finding", finding)
+
+
 def _typed_entry(entry: Column) -> Column:
     readers = {"category": strict_json.as_string, "anomalies": strict_json.as_strings}
     return F.struct(

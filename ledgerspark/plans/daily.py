@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark import schemas
-from ledgerspark.functions.dates import month_key
 from ledgerspark.functions.money import total_amount
 from ledgerspark.operators import merge
 from ledgerspark.operators.alerts import DEFAULT_BANK, Bank
-from ledgerspark.operators.month_files import FILE_KEY, ledger_records, line_records
+from ledgerspark.operators.common import with_month_key
+from ledgerspark.operators.month_files import FILE_KEY
+from ledgerspark.operators.month_lines import describe_months
 from ledgerspark.plans.alerts import fetch_into_master
 from ledgerspark.plans.publishing import published_lines, unpublished_rows, upsert_months
 from ledgerspark.plans.scoring import merge_and_rescore
@@ -59,15 +60,14 @@ def run_daily(
 
 def touched_months(store: Store) -> DataFrame:
     """For each account and month that the last run published to, the totals of the ledger and of the month's file."""
-    records = line_records(published_lines(store, ledger_records(store.read(RECEIPTS))))
-    files = records.groupBy(FILE_KEY).agg(F.count("*").alias("file_records"))
-    months = store.read(SCORED).groupBy("account_id", month_key(F.col("txn_date")).alias("month_key"))
+    files = describe_months(published_lines(store, store.read(RECEIPTS)))
+    months = with_month_key(store.read(SCORED)).groupBy(FILE_KEY)
     totals = months.agg(
         F.count("*").alias("ledger_rows"),
         total_amount(F.col("amount")).alias("net_amount"),
         F.count_if("any_anomaly").alias("flagged_rows"),
     )
-    return totals.join(files, FILE_KEY)
+    return totals.join(files.select(*FILE_KEY, F.col("record_count").alias("file_records")), FILE_KEY)
 
 
 @dataclass(frozen=True)

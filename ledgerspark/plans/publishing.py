@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark import schemas
-from ledgerspark.operators import month_files
+from ledgerspark.operators import month_files, month_lines
 from ledgerspark.operators.anomalies import score_by_date, score_unpublished
+from ledgerspark.operators.common import with_month_key
 from ledgerspark.operators.month_files import FILE_KEY
 from ledgerspark.operators.skew import lookup_join
 from ledgerspark.plans.scoring import saved_thresholds
@@ -22,9 +23,9 @@ def upsert_months(store: Store, rows: DataFrame) -> DataFrame:
     Only the folders of months that change are rewritten, and in them the lines of other accounts are copied
     unparsed. Returns the rows with ``is_added``, which is false where the month already held the transaction.
     """
-    added = month_files.ledger_records(rows)
-    stored = month_files.line_records(published_lines(store, added))
-    records = materialize(month_files.upsert_records(stored, added), "month-records")
+    added = month_lines.ledger_records(rows)
+    stored = month_lines.line_records(published_lines(store, rows))
+    records = materialize(month_lines.upsert_records(stored, added), "month-records")
     months = partitions_of(records.where("is_change"), "month_key")
     if months:
         changed = records.where(F.col("month_key").isin(months))
@@ -32,10 +33,11 @@ def upsert_months(store: Store, rows: DataFrame) -> DataFrame:
     return rows.join(records.where("is_added").select("seq", "is_added"), "seq", "left").fillna(False, ["is_added"])
 
 
-def published_lines(store: Store, records: DataFrame) -> DataFrame:
-    """The published lines of the records' accounts and months. Other months' folders are not read."""
-    lines = month_files.with_line_key(store.read(MONTHS, partitions_of(records, "month_key")))
-    return lookup_join(lines, records.select(FILE_KEY).distinct(), FILE_KEY, "left_semi")
+def published_lines(store: Store, rows: DataFrame) -> DataFrame:
+    """The published lines of the accounts and months of some ledger rows. Other months' folders are not read."""
+    wanted = with_month_key(rows).select(FILE_KEY)
+    lines = month_lines.with_line_key(store.read(MONTHS, partitions_of(wanted, "month_key")))
+    return lookup_join(lines, wanted.distinct(), FILE_KEY, "left_semi")
 
 
 def unpublished_rows(store: Store, budgets: DataFrame) -> DataFrame:
@@ -58,7 +60,7 @@ def publish_new_rows(tables: Tables, folder: str) -> DataFrame:
         retag_published(store, LEDGER, SCORED)
         store.commit()
     added = new_rows.select("seq", F.lit(True).alias("is_added"))
-    records = month_files.line_records(published_lines(store, month_files.ledger_records(new_rows)))
+    records = month_lines.line_records(published_lines(store, new_rows))
     return lookup_join(records, added, ["seq"], "left").fillna(False, ["is_added"])
 
 
@@ -67,10 +69,10 @@ def rebuild_months(tables: Tables, folder: str) -> DataFrame:
     store = open_state(tables, folder, LEDGER)
     ledger = store.read(LEDGER)
     scored = score_by_date(ledger, tables.budgets(), saved_thresholds(tables.spark, folder))
-    pages = month_files.file_pages(month_files.ledger_records(ledger), "seq")
-    lines = store.replace(MONTHS, month_files.pack_records(month_files.ledger_records(scored), pages))
+    pages = month_lines.file_pages(with_month_key(ledger), "seq")
+    lines = store.replace(MONTHS, month_lines.pack_records(month_lines.ledger_records(scored), pages))
     store.commit()
-    return month_files.describe_months(lines)
+    return month_lines.describe_months(lines)
 
 
 def refresh_stale_months(tables: Tables, folder: str) -> DataFrame:
@@ -81,22 +83,22 @@ def refresh_stale_months(tables: Tables, folder: str) -> DataFrame:
     store = open_state(tables, folder, LEDGER)
     import_month_files(store, tables)
     ledger = store.read(LEDGER)
-    drift = month_files.file_drift(month_files.line_files(store.read(MONTHS)), ledger)
+    drift = month_files.file_drift(month_lines.line_files(store.read(MONTHS)), ledger)
     stale = materialize(drift.where("is_stale").select(FILE_KEY), "stale-months")
     months = partitions_of(stale, "month_key")
 
     histories = lookup_join(ledger, stale.select("account_id").distinct(), ["account_id"], "left_semi")
     scored = score_by_date(histories, tables.budgets(), saved_thresholds(tables.spark, folder))
-    records = materialize(lookup_join(month_files.ledger_records(scored), stale, FILE_KEY, "left_semi"), "records")
+    records = materialize(lookup_join(month_lines.ledger_records(scored), stale, FILE_KEY, "left_semi"), "records")
     written = _replace_lines(store, months, stale, records, "seq")
     store.commit()
-    return month_files.describe_months(lookup_join(month_files.with_line_key(written), stale, FILE_KEY, "left_semi"))
+    return month_lines.describe_months(lookup_join(month_lines.with_line_key(written), stale, FILE_KEY, "left_semi"))
 
 
 def export_records(tables: Tables, folder: str) -> DataFrame:
     """Write each scored transaction as a JSON record to ``scored_records``, and return the records as read back."""
     scored = score_by_date(tables.ledger(), tables.budgets(), saved_thresholds(tables.spark, folder))
-    record = month_files.record_fields(scored, F.col("month_label"))
+    record = month_lines.record_fields(scored, F.col("month_label"))
     outputs = Outputs(tables.spark, folder)
     outputs.write_json("scored_records", scored.select("seq", "account_id", record.alias("record")))
     written = outputs.read_json("scored_records", "seq bigint, account_id bigint, record string")
@@ -116,6 +118,6 @@ def scan_month_records(tables: Tables, folder: str) -> DataFrame:
 
 def _replace_lines(store: Store, months: list[str], files: DataFrame, records: DataFrame, order: str) -> DataFrame:
     """Within the months, replace the lines of the accounts in ``files`` by the records. Returns the months' lines."""
-    packed = month_files.pack_records(records, month_files.file_pages(records, order))
-    others = lookup_join(month_files.with_line_key(store.read(MONTHS, months)), files, FILE_KEY, "left_anti")
+    packed = month_lines.pack_records(records, month_lines.file_pages(records, order))
+    others = lookup_join(month_lines.with_line_key(store.read(MONTHS, months)), files, FILE_KEY, "left_anti")
     return store.replace(MONTHS, packed.union(others.select("value")), months)

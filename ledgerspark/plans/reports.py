@@ -12,6 +12,7 @@ from ledgerspark.operators.month_files import FILE_KEY, file_records
 from ledgerspark.operators.skew import lookup_join
 from ledgerspark.operators.vectors import nearest
 from ledgerspark.operators.writers import LanguageModel, choose_writer
+from ledgerspark.plans.scoring import saved_thresholds
 from ledgerspark.sources.outputs import Outputs
 from ledgerspark.sources.tables import Tables
 from ledgerspark.sources.workspace import materialize
@@ -24,7 +25,8 @@ def summarize_months(tables: Tables, folder: str) -> DataFrame:
 
     It is an error if a written summary lacks a required field.
     """
-    nested = summaries.month_summaries(summaries.category_summaries(score_by_date(tables.ledger(), tables.budgets())))
+    scored = score_by_date(tables.ledger(), tables.budgets(), saved_thresholds(tables.spark, folder))
+    nested = summaries.month_summaries(summaries.category_summaries(scored))
     outputs = Outputs(tables.spark, folder)
     outputs.write_json("month_summaries", nested, ["month_key"])
     written = outputs.read_json("month_summaries", _SAVED_SUMMARY)

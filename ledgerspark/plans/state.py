@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from ledgerspark import schemas
-from ledgerspark.operators import month_files
+from ledgerspark.operators import month_files, month_lines
 from ledgerspark.operators.merge import mark_processed
 from ledgerspark.sources.store import Partitioning, Store, Table
 from ledgerspark.sources.tables import Tables
@@ -17,11 +17,11 @@ NEW_ROWS = ("new",)
 MASTER = Table("alert_master", schemas.STORED_MASTER, BY_TAG)
 LEDGER = Table("ledger_entries", schemas.STORED_LEDGER, BY_TAG)
 SCORED = Table("scored_ledger", schemas.SCORED_LEDGER, BY_TAG)
-MONTHS = Table("month_files", "value string", Partitioning("month", month_files.LINE_MONTH), format="text")
+MONTHS = Table("month_files", "value string", Partitioning("month", month_lines.LINE_MONTH), format="text")
 SET_ASIDE = Table("set_aside_files", f"{schemas.MONTH_FILES}, problem string")
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class CurrentTables(Tables):
     """The input tables, but with ledger, master and month files as the jobs in ``state_folder`` last left them."""
 
@@ -37,7 +37,7 @@ class CurrentTables(Tables):
 
     def month_files(self) -> DataFrame:
         store = Store(self.spark, self.state_folder)
-        return month_files.line_files(store.read(MONTHS)) if store.has(MONTHS) else super().month_files()
+        return month_lines.line_files(store.read(MONTHS)) if store.has(MONTHS) else super().month_files()
 
 
 def open_state(tables: Tables, folder: str, *needed: Table) -> Store:
@@ -60,7 +60,7 @@ def import_month_files(store: Store, tables: Tables) -> None:
     if store.has(MONTHS) or not tables.has(MONTHS.name):
         return
     files = tables.month_files()
-    store.replace(MONTHS, month_files.file_lines(files))
+    store.replace(MONTHS, month_lines.file_lines(files))
     store.replace(SET_ASIDE, month_files.inspect_files(files).where("problem is not null"))
 
 

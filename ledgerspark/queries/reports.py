@@ -8,6 +8,7 @@ from ledgerspark.plans import reports as jobs
 from ledgerspark.queries.common import flagged_groups, result, run_job, scored_ledger
 from ledgerspark.schemas import SUMMARY_ENTRY_FIELDS
 from ledgerspark.sources.tables import Tables
+from ledgerspark.sources.workspace import materialize
 
 _REPLY_OUTCOME = ["status", "total_spend", "category_count", "is_saved"]
 
@@ -56,6 +57,13 @@ def summary_reply_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return replies.audit_entries(replies.validate_replies(tables.replies()), tables.budgets())
 
 
+def summary_reply_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each month's latest valid model summary omits, invents or misstates a category of the ledger."""
+    tables = Tables(spark, data_dir)
+    saved = materialize(replies.latest_valid(replies.validate_replies(tables.replies())), "saved-summaries")
+    return replies.reconcile_with_ledger(saved, tables.ledger())
+
+
 def month_model_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each request in the model-written summary job, run with the arithmetic writer."""
     outcomes = run_job(jobs.summarize_with_model, spark, data_dir)

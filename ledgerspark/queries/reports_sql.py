@@ -70,3 +70,14 @@ FROM (
         SELECT *, unnest(entries) AS entry, generate_subscripts(entries, 1) AS entry_no
         FROM ({_VALIDATED}) WHERE status = 'valid')) e
 LEFT JOIN budgets USING (category)"""
+
+SUMMARY_REPLY_RECONCILE = f"""
+WITH saved AS (SELECT reply_id, account_id, month_key FROM ({SUMMARY_REPLY_LOAD}) WHERE is_saved),
+stated AS (SELECT reply_id, category, sum(stated_spend) AS stated_spend FROM ({SUMMARY_REPLY_AUDIT}) GROUP BY ALL),
+booked AS (
+    SELECT reply_id, category, sum(amount)::DOUBLE AS ledger_spend
+    FROM saved JOIN ledger_entries USING (account_id) WHERE strftime(txn_date, '%Y-%m') = month_key GROUP BY ALL)
+SELECT reply_id, account_id, month_key, category, stated_spend, ledger_spend,
+    CASE WHEN stated_spend IS NULL THEN 'omitted' WHEN ledger_spend IS NULL THEN 'invented'
+        WHEN abs(stated_spend - ledger_spend) < 0.005 THEN 'agrees' ELSE 'differs' END AS finding
+FROM stated FULL JOIN booked USING (reply_id, category) JOIN saved USING (reply_id)"""

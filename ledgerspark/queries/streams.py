@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.money import to_cents
-from ledgerspark.operators.month_files import FILE_KEY, describe_months, ledger_records
+from ledgerspark.operators.month_files import FILE_KEY
+from ledgerspark.operators.month_lines import describe_months
 from ledgerspark.plans.publishing import published_lines
 from ledgerspark.queries.common import result
 from ledgerspark.schemas import SCORED_COLUMNS
@@ -45,7 +46,7 @@ def stream_ledger_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_month_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final state of each published month that received streamed ledger rows."""
     acknowledged, folder = _replay(ledger.stream_publishing, Tables(spark, data_dir), Tables.ledger, "seq")
-    months = describe_months(published_lines(Store(spark, folder), ledger_records(acknowledged)))
+    months = describe_months(published_lines(Store(spark, folder), acknowledged))
     return result(months, *FILE_KEY, "record_count", "added_count", "net_amount")
 
 

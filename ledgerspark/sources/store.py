@@ -62,7 +62,11 @@ class Store:
             state = json.loads(self._files.read_text(f"{self.folder}/_commits/{commits[-1]}"))
         self.version: int = state["version"]
         self.progress: dict = state["progress"]
-        self._tables: dict[str, list[str]] = state["tables"]
+        # Only adopted folders are recorded with their scheme, so a store can be copied or restored elsewhere.
+        self._tables = {
+            name: [path if ":" in path else f"{self.folder}/{path}" for path in paths]
+            for name, paths in state["tables"].items()
+        }
 
     def has(self, table: Table) -> bool:
         """Whether the table has been written or adopted."""
@@ -108,7 +112,9 @@ class Store:
         """Make all writes since the last commit visible at once, together with the given progress notes."""
         self.version += 1
         self.progress.update(progress)
-        state = {"version": self.version, "tables": self._tables, "progress": self.progress}
+        own = f"{self.folder}/"
+        tables = {name: [folder.removeprefix(own) for folder in folders] for name, folders in self._tables.items()}
+        state = {"version": self.version, "tables": tables, "progress": self.progress}
         self._files.create_text(f"{self.folder}/_commits/{self.version:012d}.json", json.dumps(state, indent=1))
 
     def superseded(self, table: Table) -> list[str]:

@@ -1,35 +1,44 @@
 """The input tables, read from one folder with their declared schemas."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark import defaults, schemas
+from ledgerspark.sources import folders
 from ledgerspark.sources.filesystem import FileSystem
 
 # Spark gives a scan at most one task per this many bytes, which is a lot of compressed text to parse.
 _SCAN_BYTES_PER_TASK = 4 * 1024 * 1024
 _PARSE_BYTES_PER_TASK = 128 * 1024
 
+_PLAIN_FILE_TABLES = ("statement_lines", "alert_messages", "month_files")
+
 
 @dataclass(frozen=True)
 class Tables:
     """A folder holding each input table as ``<name>.parquet``, a file or a folder of files.
 
-    A job opens only the tables that it needs. Rules, budgets and events fall back on the defaults.
+    Exports, mail and month files may instead be plain files in a folder ``<name>``; see ``folders``. A job opens
+    only the tables that it needs. Rules, budgets and events fall back on the defaults.
     """
 
     spark: SparkSession
     folder: str
+    exports_have_header: bool = False
 
     def path(self, name: str) -> str:
         """Where the named table lies."""
-        return f"{self.folder}/{name}.parquet"
+        table, plain = f"{self.folder}/{name}.parquet", f"{self.folder}/{name}"
+        is_plain = name in _PLAIN_FILE_TABLES and not self._files.exists(table) and self._files.exists(plain)
+        return plain if is_plain else table
 
     def has(self, name: str) -> bool:
         """Whether the folder holds the named table."""
-        return FileSystem(self.spark, self.path(name)).exists(self.path(name))
+        return self._files.exists(self.path(name))
 
     def ledger(self) -> DataFrame:
         """The stored transactions; ``seq`` is their arrival order."""
@@ -37,11 +46,12 @@ class Tables:
 
     def statement_lines(self) -> DataFrame:
         """Bank CSV exports, one row per line."""
-        return self._read_text("statement_lines", schemas.STATEMENT_LINES)
+        scan_folder = partial(folders.scan_statement_lines, header=self.exports_have_header)
+        return self._read_text("statement_lines", schemas.STATEMENT_LINES, scan_folder)
 
     def messages(self) -> DataFrame:
         """Landed mail. Rows with the same ``message_id`` are copies."""
-        return self._read_text("alert_messages", schemas.ALERT_MESSAGES)
+        return self._read_text("alert_messages", schemas.ALERT_MESSAGES, folders.scan_messages)
 
     def master(self) -> DataFrame:
         """The transactions stored by earlier mail fetches."""
@@ -53,7 +63,7 @@ class Tables:
 
     def month_files(self) -> DataFrame:
         """Published JSON files, one row per file."""
-        return self._read_text("month_files", schemas.MONTH_FILES)
+        return self._read_text("month_files", schemas.MONTH_FILES, folders.scan_month_files)
 
     def documents(self) -> DataFrame:
         """Transaction and month documents with vectors from an outside encoder."""
@@ -82,16 +92,23 @@ class Tables:
         fallback = [("high_spend", month, 0, 0) for month in defaults.HIGH_SPEND_MONTHS]
         return self._read_or("event_calendar", schemas.EVENT_CALENDAR, fallback)
 
+    @cached_property
+    def _files(self) -> FileSystem:
+        return FileSystem(self.spark, self.folder)
+
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name))
 
     def _read_or(self, name: str, schema: str, fallback: list[tuple]) -> DataFrame:
         return self._read(name, schema) if self.has(name) else self.spark.createDataFrame(fallback, schema)
 
-    def _read_text(self, name: str, schema: str) -> DataFrame:
+    def _read_text(self, name: str, schema: str, scan_folder: Callable | None = None) -> DataFrame:
         """Read a table that is costly to parse. If its scan would leave cores idle, spread it over them."""
+        path = self.path(name)
+        if not path.endswith(".parquet"):
+            return scan_folder(self.spark, path)
         rows = self._read(name, schema)
         cores = self.spark.sparkContext.defaultParallelism
-        size = FileSystem(self.spark, self.path(name)).size(self.path(name))
+        size = self._files.size(path)
         tasks = min(cores, size // _PARSE_BYTES_PER_TASK)
         return rows.repartition(tasks) if tasks > 1 and size < cores * _SCAN_BYTES_PER_TASK else rows

@@ -22,7 +22,13 @@ LARGE_DATA_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    options = {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    options = {
+        "spark.master": "local[*]",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        # Hundreds of tiny jobs finish sooner without the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    }
     started = session.build_session("tests", options)
     started.sparkContext.setLogLevel("OFF")
     return started

@@ -77,7 +77,8 @@ def test_ledger_jobs_find_nothing_to_do_the_second_time(spark, tmp_path, folder)
     assert values(ledger.upsert_statements(tables, folder), *counts) == [(0, 2, 1, -136)]
     assert values(ledger.recategorize(tables, folder), "seq", "new_category") == [(20, "Food")]
     assert ledger.recategorize(tables, folder).isEmpty()
-    in_arrival_order = values(CurrentTables(spark, tables.folder, folder).ledger(), "seq", "merchant_clean")
+    current = CurrentTables(spark, tables.folder, state_folder=folder)
+    in_arrival_order = values(current.ledger(), "seq", "merchant_clean")
     assert [name for _, name in in_arrival_order] == ["pizza", "PIZZA PLACE", "LIBRARY"]
 
 
@@ -133,7 +134,7 @@ def test_a_long_month_continues_in_further_arrays(spark, tmp_path, folder, confi
     store = Store(spark, folder)
     assert store.read(MONTHS).count() == 3
     assert [record["amount"] for record in published(store)[1, "2025-09"]] == [0, -1, -2, -3, -4]
-    assert file_records(CurrentTables(spark, tables.folder, folder).month_files()).count() == 5
+    assert file_records(CurrentTables(spark, tables.folder, state_folder=folder).month_files()).count() == 5
 
 
 def test_the_daily_job_survives_a_failure_and_a_repeat(spark, tmp_path, folder, monkeypatch):

@@ -1,5 +1,6 @@
 """Readers, writers, the state store and the working space."""
 
+import shutil
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -63,6 +64,14 @@ def test_adopted_files_and_other_layouts_are_carried_over(spark, tmp_path, folde
     assert values(store.read(table, ["1"]), "id") == [1, 4]
 
 
+def test_a_copied_store_reads_its_own_files(spark, tmp_path, folder):
+    store = Store(spark, folder)
+    store.replace(NUMBERS, spark.range(4))
+    store.commit()
+    copy = Store(spark, str(shutil.copytree(folder, tmp_path / "copy")))
+    assert copy.read(NUMBERS).count() == 4 and all("/copy/" in path for path in copy.folders(NUMBERS))
+
+
 def test_a_second_writer_is_refused(spark, folder):
     first, second = Store(spark, folder), Store(spark, folder)
     first.commit()
@@ -82,38 +91,40 @@ def test_csv_gives_every_text_back(spark, folder):
     assert stored.items() <= file_contents(folder).items()
 
 
-def test_folders_of_statements(spark, tmp_path):
+def test_folders_of_statements(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 20})
+    exports = tmp_path / "statement_lines"
     for name, text in {
         "7/b.csv": "Date,Name,Out,In,Card\n2025-01-03,Three,3,,x\n",
         "7/a 1+1.csv": '\ufeffDate,Name,Out,In,Card\r\n2025-01-02,"Two, Ltd",2,,x\r\n2025-01-01,One,,1,x',
         "8/b.csv": "Date,Name,Out,In,Card\n2025-01-04,cut",
     }.items():
-        (tmp_path / name).parent.mkdir(exist_ok=True)
-        (tmp_path / name).write_bytes(text.encode())
-    lines = folders.scan_statement_lines(spark, str(tmp_path), header=True)
+        (exports / name).parent.mkdir(parents=True, exist_ok=True)
+        (exports / name).write_bytes(text.encode())
+    lines = Tables(spark, str(tmp_path), exports_have_header=True).statement_lines()
     assert lines.dtypes == frame(spark, schemas.STATEMENT_LINES, []).dtypes
     assert values(lines.where("line_no = 1"), "line_id", "file_name") == [(1, "a 1+1.csv"), (4, "b.csv"), (6, "b.csv")]
     loaded = statements.load_transactions(lines)
     assert values(loaded, "line_id", "merchant") == [(2, "Two, Ltd"), (3, "One"), (5, "Three")]
 
-    assert values(folders.scan_statement_csv(spark, str(tmp_path / "7/b.csv"), header=True), "debit") == ["3"]
+    assert values(folders.scan_statement_csv(spark, str(exports / "7/b.csv"), header=True), "debit") == ["3"]
     with pytest.raises(SPARK_ERRORS):
-        folders.scan_statement_csv(spark, str(tmp_path / "8")).collect()
+        folders.scan_statement_csv(spark, str(exports / "8")).collect()
 
 
 def test_folders_of_month_files(spark, tmp_path):
     text = '[\n  {"amount": -1.5},\n  {"amount": 2}\n]\n'
-    (tmp_path / "7").mkdir()
-    (tmp_path / "7/2025-07.json").write_text(text)
-    (tmp_path / "7/2025-07 copy.json").write_text(text)
-    documents = month_files.file_documents(folders.scan_month_files(spark, str(tmp_path)))
+    (tmp_path / "month_files/7").mkdir(parents=True)
+    (tmp_path / "month_files/7/2025-07.json").write_text(text)
+    (tmp_path / "month_files/7/2025-07 copy.json").write_text(text)
+    documents = month_files.file_documents(Tables(spark, str(tmp_path)).month_files())
     assert values(documents, "account_id", "month_key", "doc_text", "record_count") == [(7, "2025-07", text, 2)]
 
 
 def test_landed_mail_as_json(spark, folder):
     messages = frame(spark, schemas.ALERT_MESSAGES, [alert(1, "2025-09-30", 5)])
-    messages.write.json(folder)
-    assert folders.scan_messages(spark, folder).collect() == messages.collect()
+    messages.write.json(f"{folder}/alert_messages")
+    assert Tables(spark, folder).messages().collect() == messages.collect()
 
 
 def test_default_rules_budgets_and_events(spark, tmp_path):

@@ -1,6 +1,6 @@
 """An additive forecast with a bending trend, a yearly season and an event effect.
 
-The form follows Taylor and Letham, "Forecasting at Scale" (2018), with normal priors so that a fit is one small
+The form follows Taylor and Letham, "Forecasting at Scale" (2018), with priors under which a fit is one small
 linear solve. Spark gathers each monthly series into a row and NumPy fits the rows inside the tasks.
 
 Level and slope are free. Bends, season and event effect are shrunk towards zero, the more so the noisier the
@@ -31,6 +31,8 @@ _HARMONICS = np.arange(1, 6)
 # That of all bends together is ``flexibility``, and that of a harmonic falls with its order.
 _SEASON_PRIOR = 0.08
 _EVENT_PRIOR = 0.3
+# Together they form a Student-t prior, whose heavy tails let clear evidence of a sharp bend overrule them.
+_PRIOR_FREEDOM = 8
 
 _NOISE_VARIANCES = np.geomspace(1e-4, 1, 49) ** 2
 _BAND_SHARE = 0.8
@@ -104,8 +106,8 @@ class _Design:
         curved = shrunk - self.line @ self.line_of_shrunk
         self.left, self.strength, self.right = np.linalg.svd(curved[is_known], full_matrices=False)
         self.gain = self.strength**2 / (self.strength**2 + _NOISE_VARIANCES[:, None])
-        freedom = len(known) - self.line.shape[1]
-        self.log_volume = freedom * np.log(_NOISE_VARIANCES) - np.log1p(-self.gain).sum(axis=1)
+        self.freedom = len(known) - self.line.shape[1]
+        self.log_volume = self.freedom * np.log(_NOISE_VARIANCES) - np.log1p(-self.gain).sum(axis=1)
         self.line_leverage = ((self.line @ self.line_solver) ** 2).sum(axis=1)
         self.curved_squares = (curved @ self.right.T) ** 2
 
@@ -117,7 +119,8 @@ class _Design:
 
         unexplained = (off_line**2).sum(axis=1, keepdims=True) - _apply(self.gain, projected**2)
         unit = np.maximum(np.abs(values).max(axis=1, keepdims=True), 1e-12)
-        likeliest = np.argmin(self.log_volume + unexplained / unit**2 / _NOISE_VARIANCES, axis=1)
+        surprise = (_PRIOR_FREEDOM + self.freedom) * np.log(_PRIOR_FREEDOM + unexplained / unit**2 / _NOISE_VARIANCES)
+        likeliest = np.argmin(self.log_volume + surprise, axis=1)
         damped = self.strength**2 + _NOISE_VARIANCES[likeliest, None]
         weights = _apply(self.right.T, projected * self.strength / damped)
 
@@ -126,19 +129,21 @@ class _Design:
         trend = line + _apply(self.bends, bend_weights)
         seasonal = _apply(self.year, season_weights)[:, self.month_of_year] + 0.0
         event_effect = self.event * event_weight + 0.0
-        errors = np.abs(values - (trend + seasonal + event_effect)[:, self.is_known])
+        errors = values - (trend + seasonal + event_effect).compress(self.is_known, axis=1)
         return trend, seasonal, event_effect, self._margin(errors, damped)
 
     def _margin(self, errors: np.ndarray, damped: np.ndarray) -> np.ndarray:
         """Half the band's width, from each series' own errors, since spending is far from normal.
 
         A fit leans towards its known months, so their errors are corrected for that. Beyond them, the band widens
-        as the estimate grows less certain.
+        as the estimate grows less certain, and more so if errors come in runs and thus tell less.
         """
         leverage = self.line_leverage + _apply(self.curved_squares, 1 / damped)
-        corrected = errors / np.sqrt(np.maximum(1 - leverage[:, self.is_known], 1e-6))
+        corrected = np.abs(errors) / np.sqrt(np.maximum(1 - leverage[:, self.is_known], 1e-6))
         typical = np.quantile(corrected, _BAND_SHARE, axis=1, method="weibull", keepdims=True)
-        return typical * np.sqrt(1 + leverage * ~self.is_known)
+        persistence = (errors[:, 1:] * errors[:, :-1]).sum(axis=1) / np.maximum((errors**2).sum(axis=1), 1e-24)
+        persistence = np.clip(persistence, 0, 0.9)[:, None]
+        return typical * np.sqrt(1 + ~self.is_known * leverage * (1 + persistence) / (1 - persistence))
 
 
 def _apply(matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:

@@ -8,16 +8,7 @@ from pyspark.sql import SparkSession
 
 from ledgerspark import session
 from tests.odd_tables import odd_rows
-from tests.support import write_tables
-
-# Limits so low that a few hundred rows take the paths meant for hot keys and for tables too large to broadcast.
-LARGE_DATA_SETTINGS = {
-    session.MIN_TASK_ROWS: 8,
-    session.MAX_BROADCAST_BYTES: 0,
-    session.MAX_ARRAY_RECORDS: 4,
-    session.SEARCH_TILE_ROWS: 9,
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-}
+from tests.support import LARGE_DATA_SETTINGS, write_tables
 
 
 @pytest.fixture(scope="session")

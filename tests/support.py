@@ -12,10 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgerspark import schemas
+from ledgerspark import schemas, session
 from ledgerspark.defaults import BANK_SENDER
 from ledgerspark.sources.tables import Tables
 
+# Limits so low that a few hundred rows take the paths meant for hot keys and for tables too large to broadcast.
+LARGE_DATA_SETTINGS = {
+    session.MIN_TASK_ROWS: 8,
+    session.MAX_BROADCAST_BYTES: 0,
+    session.MAX_ARRAY_RECORDS: 4,
+    session.SEARCH_TILE_ROWS: 9,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 RULES = [(1, "CORNER MARKET", "Grocery"), (2, "PIZZA", "Food"), (3, "MARKET", "Food"), (4, "PAYMENT", "Bills")]
 BUDGETS = [
     ("Food", Decimal(120)),

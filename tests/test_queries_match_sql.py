@@ -1,11 +1,12 @@
 """Every query that has a statement in DuckDB SQL returns exactly that statement's rows."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from ledgerspark.queries.catalog import all_queries
-from tests.support import assert_matches_sql
+from tests.support import LARGE_DATA_SETTINGS, assert_matches_sql
 
 QUERIES = all_queries()
 STATEMENTS = {
@@ -28,6 +29,7 @@ SPLITTING_QUERIES = [
     "forecast_frame",
     "month_text_search",
     "retrieve_top_transactions",
+    "stream_ledger_rescore",
 ]
 
 REALISTIC_QUERIES = [
@@ -38,19 +40,33 @@ REALISTIC_QUERIES = [
     "forecast_staged",
     "retrieve_within_month",
     "summary_reply_load",
+    "stream_ledger_rescore",
+]
+
+CASES = [
+    *(("odd_rows", name) for name in STATEMENTS),
+    *(("hot_keys_split", name) for name in SPLITTING_QUERIES),
+    *(("sample_tables", name) for name in REALISTIC_QUERIES),
 ]
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows(spark, odd_dir, name):
-    assert assert_matches_sql(QUERIES[name](spark, odd_dir), STATEMENTS[name], odd_dir) > 0
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_dir, sample_dir):
+    """The selected cases, run side by side: on tables this small, a query spends most of its time waiting."""
 
+    def compare(setup: str, name: str) -> int:
+        session = spark.newSession()
+        for setting, value in (LARGE_DATA_SETTINGS if setup == "hot_keys_split" else {}).items():
+            session.conf.set(setting, str(value))
+        data_dir = sample_dir if setup == "sample_tables" else odd_dir
+        return assert_matches_sql(QUERIES[name](session, data_dir), STATEMENTS[name], data_dir)
 
-@pytest.mark.parametrize("name", SPLITTING_QUERIES)
-def test_with_hot_keys_split_and_nothing_broadcast(spark, odd_dir, as_if_large, name):
-    assert assert_matches_sql(QUERIES[name](spark, odd_dir), STATEMENTS[name], odd_dir) > 0
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        yield {(case["setup"], case["name"]): pool.submit(compare, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", REALISTIC_QUERIES)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert assert_matches_sql(QUERIES[name](spark, sample_dir), STATEMENTS[name], sample_dir) > 0
+@pytest.mark.parametrize(("setup", "name"), CASES)
+def test_query_matches_its_sql(comparisons, setup, name):
+    assert comparisons[setup, name].result() > 0

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerspark import defaults
-from ledgerspark.functions.dates import month_start
+from ledgerspark.functions.dates import month_number, month_start
 from ledgerspark.functions.money import total_amount
 from ledgerspark.functions.text import or_empty
 from ledgerspark.operators.common import dated, top_per_group
@@ -113,8 +113,8 @@ def attach_events(series: DataFrame, calendar: DataFrame) -> DataFrame:
     """Mark the months whose first day an event covers as ``is_event``, and list those events in ``event_names``."""
     first_month = F.date_add(F.last_day(F.date_add("ds", F.col("lower_window") - 1)), 1)
     last_month = month_start(F.date_add("ds", "upper_window"))
-    months = F.explode(F.sequence(first_month, last_month, F.expr("interval 1 month"))).alias("ds")
-    covered = calendar.where(first_month <= last_month).select("holiday", months)
+    spans = calendar.select("holiday", first_month.alias("_from"), last_month.alias("_to"))
+    covered = _each_month(spans.where("_from <= _to"))
     names = covered.groupBy("ds").agg(F.array_join(F.sort_array(F.collect_set("holiday")), ",").alias("event_names"))
     return lookup_join(series, names, ["ds"], "left").withColumns(
         {"is_event": F.col("event_names").isNotNull(), "event_names": or_empty(F.col("event_names"))}
@@ -150,5 +150,14 @@ def _repeat_until_next(sums: DataFrame, keys: Sequence[str], first: str = "month
             "_to": F.coalesce(F.add_months(F.lead("month").over(in_order), -1), F.col(last)),
         }
     )
-    months = reach.select(*sums.columns, F.expr("explode(sequence(_from, _to, interval 1 month)) as ds"))
-    return months.withColumn("is_filled", F.col("ds") != F.col("month"))
+    return _each_month(reach).withColumn("is_filled", F.col("ds") != F.col("month"))
+
+
+def _each_month(spans: DataFrame) -> DataFrame:
+    """Repeat each row for every month ``ds`` between its ``_from`` and ``_to``.
+
+    Months are counted as numbers, since a sequence of dates loses one where the time zone skips a midnight.
+    """
+    steps = F.sequence(F.lit(0), month_number(F.col("_to")) - month_number(F.col("_from")))
+    stepped = spans.withColumn("_step", F.explode(steps))
+    return stepped.withColumn("ds", F.add_months("_from", "_step")).drop("_from", "_to", "_step")

@@ -14,7 +14,7 @@ from ledgerspark.plans import forecasts as jobs
 from ledgerspark.queries import forecasts, forecasts_sql
 from ledgerspark.sources.outputs import Outputs
 from ledgerspark.sources.tables import Tables
-from tests.support import frame, run_sql, values
+from tests.support import entry, frame, run_sql, values
 
 SERIES = ["account_id", "category"]
 POINT = [*SERIES, "ds"]
@@ -70,6 +70,12 @@ def test_smoothing_capping_and_filling(spark):
     ]
 
 
+def test_no_month_is_lost_where_the_time_zone_skips_a_midnight(spark, configure):
+    configure({"spark.sql.session.timeZone": "America/Asuncion"})
+    ledger = frame(spark, schemas.LEDGER_ENTRIES, [entry(1, "2023-10-01", -5), entry(2, "2024-01-31", -7)])
+    assert [y for _, y in values(series.monthly_expenses(ledger), "ds", "y")] == [-5, -5, -5, -7]
+
+
 @pytest.mark.parametrize("name", ["zero", "one month", "two months", "constant", "straight", "wave and events", "bend"])
 def test_clean_series_are_continued(fitted, name):
     rows = fitted[name]

@@ -20,7 +20,11 @@ from ledgerspark.operators.vectors import nearest, nearest_to_few
 from ledgerspark.sources.workspace import materialize
 
 _SEEDS_PER_CHILD = 24
+# A further level pays only once the cells hold this many times the leaf size.
+_WORTH_SPLITTING = 8
+# Recall is measured on this many requests. A far larger load is tried out on them first.
 _CHECKED_REQUESTS = 256
+_WORTH_A_TRIAL = 64 * _CHECKED_REQUESTS
 
 
 def search_everywhere(
@@ -34,38 +38,62 @@ def search_everywhere(
 ) -> DataFrame:
     """Each request's ``count`` best documents among those in its nearest cells, with true distances.
 
-    Vectors must be ``usable``. A request visits at least ``count`` cells, none of them empty, so it is never short
-    of hits. The result is checked against an exact search for a sample of the requests, and twice as many cells
-    are visited until the share ``recall`` of the hits are true neighbours. No shape of the data is assumed.
+    Vectors must be ``usable``. The result is checked against an exact search for a sample of the requests. Twice as
+    many cells are visited until the share ``recall`` of the hits are true neighbours and no request is short of
+    hits, so no shape of the data is assumed.
     """
     documents, requests = documents.select("doc_id", "embedding"), requests.select("request_id", "embedding")
-    checked = requests.where(is_sampled("request_id", max(requests.count(), 1), _CHECKED_REQUESTS)).toArrow()
-    exact, total = nearest_to_few(documents, checked, count), documents.count()
-    if not total or not checked.num_rows:
+    document_count, request_count = documents.count(), requests.count()
+    sampled = requests.where(is_sampled("request_id", max(request_count, 1), _CHECKED_REQUESTS))
+    checked = sampled.toArrow()
+    exact = nearest_to_few(documents, checked, count)
+    if not document_count or not request_count:
         return exact
-
-    depth = max(1, math.ceil(math.log(total / leaf_size, max_children)))
-    first_children = math.ceil((total / leaf_size) ** (1 / depth))
-    sample = documents.where(is_sampled("doc_id", total, _SEEDS_PER_CHILD * first_children)).toArrow()
-    first_centres = sample_centres(sample, first_children)
-    placed = _without_surplus_copies(documents, count).withColumn("cell", nearest_centres(first_centres, 1)[0])
-    placed, deeper_centres = materialize(placed, "documents"), []
-    for levels_left in range(depth - 1, 0, -1):
-        children = F.least(F.ceil(F.pow(F.count("*") / leaf_size, 1 / levels_left)), F.lit(max_children))
-        plan = placed.groupBy("cell").agg(F.count("*").alias("size"), children.alias("children"))
-        placed, centres = _split_cells(placed, plan, max_children)
-        deeper_centres.append(centres)
-
     reach = exact.groupBy("request_id").agg(F.max("distance").alias("reach"))
-    beam = count
-    while True:
-        probes = requests.withColumn("cell", F.explode(nearest_centres(first_centres, beam)))
-        for centres in deeper_centres:
-            probes = materialize(_move_to_children(probes, centres, beam), "probes")
-        hits = materialize(nearest(placed, probes, ["cell"], count).select(exact.columns), "hits")
-        if hits.join(reach, "request_id").selectExpr("avg(int(distance <= reach))").first()[0] >= recall:
-            return hits
-        beam *= 2
+
+    def is_good_enough(hits: DataFrame, asked: int) -> bool:
+        measured = hits.join(reach, "request_id").selectExpr("avg(int(distance <= reach))")
+        return hits.count() == asked * min(count, document_count) and measured.first()[0] >= recall
+
+    tree, beam = _CellTree(documents, document_count, count, leaf_size, max_children), count
+    loads = [(requests, request_count)]
+    if request_count > _WORTH_A_TRIAL:
+        loads.insert(0, (sampled, checked.num_rows))
+        reach = materialize(reach, "true-reach")
+    for asking, asked in loads:
+        while not is_good_enough(hits := tree.search(asking, beam), asked):
+            if beam >= 2 * document_count:
+                raise ValueError("a search of every cell left requests short of hits; request ids must be unique")
+            beam *= 2
+    return hits
+
+
+class _CellTree:
+    """Documents in their leaf cells, and the centres that lead there."""
+
+    def __init__(self, documents: DataFrame, total: int, count: int, leaf_size: int, max_children: int):
+        self._count = count
+        first_children = min(math.ceil(total / leaf_size), max_children)
+        sample = documents.where(is_sampled("doc_id", total, _SEEDS_PER_CHILD * first_children))
+        self._first_centres = sample_centres(sample.toArrow(), first_children)
+        first_cell = nearest_centres(self._first_centres, 1)[0]
+        self._placed = materialize(_without_surplus_copies(documents, count).withColumn("cell", first_cell), "cells")
+
+        self._deeper_centres = []
+        depth = math.ceil(math.log(total / (_WORTH_SPLITTING * leaf_size), max_children))
+        for levels_left in range(depth - 1, 0, -1):
+            children = F.least(F.ceil(F.pow(F.count("*") / leaf_size, 1 / levels_left)), F.lit(max_children))
+            plan = self._placed.groupBy("cell").agg(F.count("*").alias("size"), children.alias("children"))
+            self._placed, centres = _split_cells(self._placed, plan, max_children)
+            self._deeper_centres.append(centres)
+
+    def search(self, requests: DataFrame, beam: int) -> DataFrame:
+        """The hits in each request's nearest ``beam`` leaves. Half as many of the larger cells above are followed."""
+        beams = [(beam + 1) // 2] * len(self._deeper_centres) + [beam]
+        probes = requests.withColumn("cell", F.explode(nearest_centres(self._first_centres, beams[0])))
+        for centres, width in zip(self._deeper_centres, beams[1:]):
+            probes = materialize(_nearest_children(probes, centres, width).join(requests, "request_id"), "probes")
+        return materialize(nearest(self._placed, probes, ["cell"], self._count).drop("cell"), "hits")
 
 
 def _without_surplus_copies(documents: DataFrame, count: int) -> DataFrame:
@@ -95,11 +123,11 @@ def _split_cells(documents: DataFrame, plan: DataFrame, max_children: int) -> tu
     samples = planned.where(is_sampled("doc_id", F.col("size"), _SEEDS_PER_CHILD * F.col("children")))
     schema = "cell bigint, doc_id bigint, embedding array<float>"
     centres = materialize(samples.groupBy("cell").applyInArrow(find_children, schema), "centres")
-    moved = _move_to_children(documents.withColumnRenamed("doc_id", "request_id"), centres, 1)
-    return materialize(moved.withColumnRenamed("request_id", "doc_id"), "documents"), centres
+    placements = _nearest_children(documents.withColumnRenamed("doc_id", "request_id"), centres, 1)
+    moved = documents.drop("cell").join(placements.withColumnRenamed("request_id", "doc_id"), "doc_id")
+    return materialize(moved, "cells"), centres
 
 
-def _move_to_children(probes: DataFrame, centres: DataFrame, beam: int) -> DataFrame:
-    """Move each ``request_id`` from its cells to the nearest ``beam`` of all their children."""
-    ranked = nearest(centres, probes.withColumn("vector", F.col("embedding")), ["cell"], beam)
-    return ranked.selectExpr("request_id", "vector as embedding", "doc_id as cell")
+def _nearest_children(probes: DataFrame, centres: DataFrame, width: int) -> DataFrame:
+    """Each ``request_id`` with the nearest ``width`` of all children of its cells."""
+    return nearest(centres, probes, ["cell"], width).selectExpr("request_id", "doc_id as cell")

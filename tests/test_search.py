@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from ledgerspark.operators import approximate_search
 from ledgerspark.operators.approximate_search import search_everywhere
 from ledgerspark.operators.clustering import cluster
 from ledgerspark.operators.embedding import embed
@@ -57,13 +58,14 @@ def test_approximate_search_on_the_sample(spark, large_sample_dir):
     assert recall_of(hits, documents, vectors_of(tables.requests(), "request_id")) >= 0.9
 
 
-def test_a_deep_tree_copes_with_shapeless_data_and_a_third_of_copies(spark):
+def test_a_deep_tree_copes_with_shapeless_data_and_a_third_of_copies(spark, monkeypatch):
+    monkeypatch.setattr(approximate_search, "_WORTH_A_TRIAL", 0)
     random = np.random.default_rng(5)
     vectors = random.normal(size=(1800, 64))
     vectors[::3] = vectors[0]
     documents = vector_frame(spark, "doc_id", vectors)
     requests = vector_frame(spark, "request_id", np.vstack([vectors[:1], random.normal(size=(30, 64))]))
-    hits = search_everywhere(documents, requests, leaf_size=18, max_children=16)
+    hits = search_everywhere(documents, requests, leaf_size=12, max_children=16)
     assert recall_of(hits, vectors_of(documents, "doc_id"), vectors_of(requests, "request_id")) >= 0.85
     assert values(hits.where("request_id = 0"), "doc_id") == list(range(0, 60, 3))
 

@@ -108,7 +108,7 @@ class _Design:
         self.gain = self.strength**2 / (self.strength**2 + _NOISE_VARIANCES[:, None])
         self.freedom = len(known) - self.line.shape[1]
         self.log_volume = self.freedom * np.log(_NOISE_VARIANCES) - np.log1p(-self.gain).sum(axis=1)
-        self.line_leverage = ((self.line @ self.line_solver) ** 2).sum(axis=1)
+        self.line_leverage = (self.line @ (self.line_solver @ self.line_solver.T) * self.line).sum(axis=1)
         self.curved_squares = (curved @ self.right.T) ** 2
 
     def fit(self, values: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 from ledgerspark.defaults import HISTORICAL, NEW
 from ledgerspark.functions.money import to_cents, total_amount
 from ledgerspark.functions.text import or_empty
+from ledgerspark.operators.pages import number_rows
 from ledgerspark.operators.skew import lookup_join
 from ledgerspark.schemas import TRANSACTION_COLUMNS
 from ledgerspark.sources.workspace import materialize
 
+_LAST_POSITION = 2**63 - 1
+
 
 def transaction_key(compare_names: Callable[[Column], Column] = lambda name: name) -> list[Column]:
     """What makes two rows the same transaction. A null name equals an empty one, and null days equal each other."""
+    # The amount leads because Spark sorts fastest on a first column with few ties.
     return [F.col("amount"), F.col("account_id"), F.col("txn_date"), compare_names(or_empty(F.col("merchant_clean")))]
 
 
@@ -83,9 +87,15 @@ def last_position(rows: DataFrame, position: str = "seq") -> int:
 
 
 def place_after(rows: DataFrame, last: int, position: str = "seq") -> DataFrame:
-    """Shift positions so that the lowest follows ``last``. Order and gaps are kept, so nothing is sorted."""
-    first = rows.agg(F.min(position)).first()[0] or 0
-    return rows.withColumn(position, F.col(position) - first + (last + 1))
+    """Shift positions so that the lowest follows ``last``, keeping their order.
+
+    Gaps are kept too, so that nothing is sorted, unless they would use up most of the remaining positions.
+    """
+    lowest, highest = rows.agg(F.zeroifnull(F.min(position)), F.zeroifnull(F.max(position))).first()
+    if highest - lowest < (_LAST_POSITION - last) // 2:
+        return rows.withColumn(position, F.col(position) - lowest + (last + 1))
+    numbered = number_rows(rows, [], [position], "_number")
+    return numbered.withColumn(position, F.col("_number") + last).drop("_number")
 
 
 def line_up(stored: DataFrame, incoming: DataFrame, position: str = "seq") -> DataFrame:

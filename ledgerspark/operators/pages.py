@@ -114,7 +114,9 @@ def over_pages(rows: DataFrame, pages: Pages, sums: Sequence[Sum] = (), lags: La
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """``row_number`` for groups of any size."""
+    """``row_number`` for groups of any size, or without ``keys`` for the whole table."""
+    if not keys:
+        return number_rows(rows.withColumn("_whole", F.lit(0)), ["_whole"], order, name).drop("_whole")
     return over_pages(rows, plan_pages(rows, keys, order), [Sum(name, F.lit(1), running=True)])
 
 

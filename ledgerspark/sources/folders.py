@@ -19,8 +19,8 @@ def scan_statement_lines(spark: SparkSession, folder: str, header: bool = False)
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row")).alias("place")
     text = spark.read.text(folder, recursiveFileLookup=True)
     lines = materialize(text.select(*_file_key(), place, F.col("value").alias("line_text")), "export-lines")
-    in_file = number_rows(lines, ["account_id", "file_name"], ["place"], "line_no").withColumn("load", F.lit(1))
-    numbered = number_rows(in_file, ["load"], ["account_id", "file_name", "place"], "line_id")
+    in_file = number_rows(lines, ["account_id", "file_name"], ["place"], "line_no")
+    numbered = number_rows(in_file, [], ["account_id", "file_name", "place"], "line_id")
     typed = numbered.withColumns({"has_header": F.lit(header), "line_no": F.col("line_no").cast("int")})
     return typed.select(schemas.column_names(schemas.STATEMENT_LINES))
 

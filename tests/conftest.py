@@ -40,6 +40,11 @@ def odd_dir(spark, tmp_path_factory) -> str:
     return write_tables(spark, tmp_path_factory.mktemp("odd"), **odd_rows()).folder
 
 
+@pytest.fixture(params=["odd_dir", "sample_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def folder(tmp_path) -> str:
     """A job's output and state folder, not yet created."""

@@ -14,7 +14,7 @@ from ledgerspark.plans import forecasts as jobs
 from ledgerspark.queries import forecasts, forecasts_sql
 from ledgerspark.sources.outputs import Outputs
 from ledgerspark.sources.tables import Tables
-from tests.support import entry, frame, run_sql, values
+from tests.support import entry, frame, run_sql, values, write_tables
 
 SERIES = ["account_id", "category"]
 POINT = [*SERIES, "ds"]
@@ -160,3 +160,12 @@ def test_the_forecast_queries_agree_with_each_other(spark, odd_dir):
         assert row.mae_low == pytest.approx(errors[row.account_id, row.category], rel=1e-12)
         assert (row.flexibility == 0.6) == (row.mae_high < row.mae_low)
         assert (row.next_yhat == forecast[row.account_id, row.category, row.next_ds]) == (row.flexibility == 0.3)
+
+
+def test_the_total_backtest_pairs_months_across_the_removed_one(spark, tmp_path, folder):
+    rows = [entry(number, f"2025-{number:02d}-10", -100) for number in range(1, 9)]
+    too_short = [entry(9, "2025-01-01", -5, account=2), entry(10, None, -5), entry(11, "2025-09-01", 50)]
+    tables = write_tables(spark, tmp_path, ledger_entries=rows + too_short)
+    held_out = values(jobs.backtest_total_spend(tables, folder), "ds", "train_months", "yhat")
+    assert held_out == [(date(2025, number, 1), 4, pytest.approx(-100)) for number in (5, 7, 8)]
+    assert spark.read.parquet(f"{folder}/total_spend_chart").where("yhat_lower <= yhat_upper").count() == 7

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark import session
 from ledgerspark.operators import categories
+from ledgerspark.operators.merge import line_up
 from ledgerspark.operators.pages import Lags, Pages, Sum, number_rows, over_pages, plan_pages
 from ledgerspark.operators.skew import fits_broadcast, lookup_join
 from ledgerspark.queries import ledger, ledger_sql
@@ -63,6 +64,12 @@ def test_row_numbers_run_through_the_pages(rows, as_if_large):
     assert values(numbered, "id", "number") == [(3 * place, place + 1) for place in range(1000)]
 
 
+def test_ids_that_span_all_64_bits_are_lined_up_without_overflow(spark, as_if_large):
+    incoming = spark.range(100).selectExpr("xxhash64(id) as seq", "xxhash64(id) as row_id")
+    lined_up = values(line_up(spark.range(1).selectExpr(f"{2**62} as seq"), incoming), "seq", "row_id")
+    assert lined_up == list(enumerate([None, *values(incoming, "row_id")], start=2**62))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, rows, as_if_large, how):
     table = frame(spark, "key bigint, label string", [(0, "x"), (0, "y"), (5, "z"), (None, "null"), (-1, "unused")])

@@ -7,7 +7,7 @@ import pytest
 from ledgerspark import schemas
 from ledgerspark.operators import prompts, replies
 from ledgerspark.plans import reports as jobs
-from ledgerspark.queries import reports, reports_sql, search_sql
+from ledgerspark.queries import publishing_sql, reports, reports_sql, search_sql
 from ledgerspark.sources.tables import Tables
 from tests.support import frame, run_sql, values, write_tables
 
@@ -171,3 +171,24 @@ def test_a_callers_model_sees_its_own_analyses_in_month_order(asked, folder):
         (2, "1 rows", '["3 rows","1 rows"]'),
         (3, "0 rows", '["0 rows"]'),
     ]
+
+
+def test_written_summaries_of_odd_files_add_up(spark, odd_dir):
+    months = run_sql(
+        f"""SELECT account_id, month_key, count(*) AS records,
+            coalesce(sum(amount) FILTER (amount < 0 AND category IS NOT NULL), 0) AS spent
+        FROM ({publishing_sql.MONTH_RECORDS_SCAN}) GROUP BY ALL""",
+        odd_dir,
+    )
+    outcomes = reports.month_model_summaries(spark, odd_dir).toPandas().merge(months.to_pandas(), how="left")
+    assert outcomes.request_id.is_unique and len(outcomes) == Tables(spark, odd_dir).requests().count()
+    assert (outcomes.doc_count == outcomes.records.fillna(0).clip(upper=20)).all()
+    seen_whole = outcomes.query("status == 'valid' and records <= 20")
+    assert len(seen_whole) > 0 and list(seen_whole.total_spend) == pytest.approx(list(seen_whole.spent))
+    assert set(outcomes.query("status == 'valid'").groupby(["account_id", "month_key"]).is_saved.sum()) == {1}
+
+
+def test_every_request_with_a_nearest_month_is_narrated(spark, odd_dir):
+    expected = run_sql(f"SELECT request_id, doc_id FROM ({search_sql.NEAREST_MONTH}) ORDER BY ALL", odd_dir)
+    narrated = reports.month_narrative_report(spark, odd_dir).where("analysis != '' and overview != ''")
+    assert values(narrated, "request_id", "doc_id") == list(zip(*expected.to_pydict().values()))

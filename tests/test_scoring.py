@@ -3,7 +3,7 @@
 import json
 import math
 from dataclasses import astuple
-from datetime import date
+from datetime import date, datetime
 from fractions import Fraction
 from itertools import combinations_with_replacement, product
 from random import Random
@@ -16,9 +16,10 @@ from ledgerspark.operators import anomalies, evaluation, rollups
 from ledgerspark.operators.anomalies import Thresholds
 from ledgerspark.operators.features import add_features
 from ledgerspark.plans import scoring
+from ledgerspark.queries import anomalies as anomaly_queries
 from ledgerspark.queries import common_sql, ledger, publishing
 from ledgerspark.sources.tables import Tables
-from tests.support import BUDGETS, entry, frame, run_sql, values
+from tests.support import BUDGETS, entry, frame, run_sql, values, write_tables
 
 WORKED_LEDGER = [
     entry(1, "2024-01-03", -10),
@@ -164,26 +165,36 @@ def f1(rows, *setting) -> float:
     return 2 * tp / (2 * tp + fp + fn)
 
 
-def test_tuning_finds_the_best_setting_and_scoring_uses_it(spark, sample_dir, folder):
+def test_tuning_finds_the_best_setting_of_its_grid(spark, data_dir):
     verdicts = "SELECT seq, arg_max(is_anomaly, review_id) AS verdict FROM anomaly_reviews GROUP BY seq"
-    judged = run_sql(
+    figures = run_sql(
         f"""SELECT txn_date, z_score, budget_utilization, other_rows / month_rows AS other_share, verdict
         FROM ({common_sql.SCORED_LEDGER}) JOIN ({verdicts}) USING (seq) WHERE verdict IS NOT NULL""",
-        sample_dir,
+        data_dir,
     )
-    judged = judged.to_pandas().to_records()
+    judged = figures.to_pandas().to_records()
     is_early = judged.txn_date < date(2025, 1, 1)
     train, test = judged[is_early], judged[~is_early]
 
-    tables = Tables(spark, sample_dir)
-    splits = values(scoring.tune_thresholds(tables, folder), "split_name", "tp", "fp", "fn", "tn")
-    learned = astuple(scoring.saved_thresholds(spark, folder))
-    assert splits == [("test", *confusion(test, *learned)), ("train", *confusion(train, *learned))]
+    splits = anomaly_queries.threshold_tuning(spark, data_dir)
+    (learned,) = set(values(splits, *evaluation.THRESHOLD_COLUMNS, "combine_logic"))
+    assert values(splits, "split_name", "judged_rows", "true_rows", "tp", "fp", "fn", "tn", "f1") == [
+        (name, len(rows), rows.verdict.sum(), *confusion(rows, *learned), f1(rows, *learned))
+        for name, rows in (("test", test), ("train", train))
+    ]
     settings = product(*evaluation.TUNING_GRID.axes, anomalies.VOTES_NEEDED)
     assert f1(train, *learned) == max(f1(train, *setting) for setting in settings)
 
-    scored = scoring.score_ledger(tables, folder).selectExpr("*", "any_anomaly as verdict").toPandas()
-    assert learned != astuple(Thresholds()) and f1(scored, *learned) == 1
+
+def test_scoring_picks_up_the_tuned_setting(spark, tmp_path, folder):
+    reviews = [(seq, seq, seq == 8, datetime(2024, 4, 1)) for seq in range(1, 11)]
+    master = [entry(1, "2024-01-03", -10)]
+    tables = write_tables(spark, tmp_path, ledger_entries=WORKED_LEDGER, anomaly_reviews=reviews, alert_master=master)
+    scoring.tune_thresholds(tables, folder)
+    assert values(scoring.score_ledger(tables, folder).where("any_anomaly"), "seq") == [8]
+    assert values(spark.read.parquet(f"{folder}/monthly_anomaly_counts"), "anomalies", "normal") == [(0, 7), (1, 2)]
+    sweep = spark.read.csv(f"{folder}/threshold_sweep", header=True)
+    assert values(sweep, "tp", "fp", "fn") == [("5", "0", "0")] * 18
 
 
 def test_tuning_can_choose_a_majority(spark):
@@ -193,9 +204,9 @@ def test_tuning_can_choose_a_majority(spark):
     assert learned.combine_logic == "majority" and f1(judged.toPandas(), *astuple(learned)) == 1
 
 
-def test_the_random_split_is_even_and_stable(spark, sample_dir):
-    split = ledger.ledger_random_split(spark, sample_dir).toPandas()
-    rows = Tables(spark, sample_dir).ledger()
+def test_the_random_split_is_even_and_stable(spark, data_dir):
+    split = ledger.ledger_random_split(spark, data_dir).toPandas()
+    rows = Tables(spark, data_dir).ledger()
     assert split.seq.is_unique and len(split) == rows.count()
     for group in (split, *(group for _, group in split.groupby("account_id") if len(group) >= 1000)):
         assert abs(group.is_test.mean() - 0.2) <= 2.5 / math.sqrt(len(group))
@@ -203,13 +214,13 @@ def test_the_random_split_is_even_and_stable(spark, sample_dir):
     assert set(fewer) <= set(zip(split.seq, split.is_test))
 
 
-def test_quantiles_lie_near_their_rank(spark, sample_dir):
+def test_quantiles_lie_near_their_rank(spark, data_dir):
     sizes = run_sql(
         """SELECT category, abs(sum(amount))::DOUBLE AS size FROM ledger_entries WHERE txn_date IS NOT NULL
         GROUP BY account_id, date_trunc('month', txn_date), category""",
-        sample_dir,
+        data_dir,
     ).to_pandas()
-    estimates = ledger.monthly_spend_quantiles(spark, sample_dir).collect()
+    estimates = ledger.monthly_spend_quantiles(spark, data_dir).collect()
     assert {row.category for row in estimates} == set(sizes.category)
     for row in estimates:
         ranked = np.sort(sizes[sizes.category == row.category]["size"])

@@ -3,8 +3,10 @@
 import json
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerspark.operators import approximate_search
@@ -16,11 +18,12 @@ from ledgerspark.operators.vectors import nearest, usable
 from ledgerspark.plans import search as jobs
 from ledgerspark.queries import publishing_sql, search
 from ledgerspark.sources.tables import Tables
-from tests.support import frame, run_sql, values
+from tests.support import frame, run_sql, values, write_tables
 
 
 def vectors_of(rows, row_id: str) -> dict[int, np.ndarray]:
-    return {key: np.array(vector) for key, vector in values(usable(rows), row_id, "embedding")}
+    vectors = {key: np.array(vector or [], dtype=float) for key, vector in values(rows, row_id, "embedding")}
+    return {key: vector for key, vector in vectors.items() if len(vector) == 64 and np.isfinite(vector).all()}
 
 
 def vector_frame(spark, row_id: str, vectors: np.ndarray):
@@ -51,11 +54,12 @@ def test_exact_search_separates_vectors_that_a_matrix_product_cannot(spark):
     assert values(hits, "hit_rank", "doc_id", "distance") == [(1, 20, 0), (2, 19, 1 / 1024), (3, 21, 1 / 1024)]
 
 
-def test_approximate_search_on_the_sample(spark, large_sample_dir):
-    tables = Tables(spark, large_sample_dir)
+@pytest.mark.parametrize("query", [search.retrieve_approximate, search.vector_index_search])
+@pytest.mark.parametrize("tables_fixture", ["odd_dir", "large_sample_dir"])
+def test_searches_over_all_accounts_find_true_neighbours(request, spark, query, tables_fixture):
+    tables = Tables(spark, request.getfixturevalue(tables_fixture))
     documents = vectors_of(of_kind(tables.documents(), "transaction"), "doc_id")
-    hits = search.retrieve_approximate(spark, large_sample_dir)
-    assert recall_of(hits, documents, vectors_of(tables.requests(), "request_id")) >= 0.9
+    assert recall_of(query(spark, tables.folder), documents, vectors_of(tables.requests(), "request_id")) >= 0.9
 
 
 def test_a_deep_tree_copes_with_shapeless_data_and_a_third_of_copies(spark, monkeypatch):
@@ -79,11 +83,10 @@ def test_approximate_search_among_few_or_no_rows(spark):
     assert search_everywhere(documents, requests.limit(0)).isEmpty()
 
 
-def test_the_index_is_settled_compact_repeatable_and_searchable(spark, sample_dir, folder):
-    tables = Tables(spark, sample_dir)
-    transactions = of_kind(tables.documents(), "transaction")
+def test_the_index_is_settled_compact_and_repeatable(spark, data_dir):
+    transactions = of_kind(Tables(spark, data_dir).documents(), "transaction")
     documents = vectors_of(transactions, "doc_id")
-    indexed = jobs.build_vector_index(tables, folder)
+    indexed = search.vector_index_build(spark, data_dir)
     ids, cells, distances = map(np.array, zip(*values(indexed, "doc_id", "cell_id", "distance")))
     matrix = np.stack(list(documents.values()))
     to_centres = np.stack([np.linalg.norm(matrix - matrix[cells == cell].mean(axis=0), axis=1) for cell in range(32)])
@@ -92,10 +95,16 @@ def test_the_index_is_settled_compact_repeatable_and_searchable(spark, sample_di
     assert (distances <= to_centres.min(axis=0) + 1e-9).mean() >= 0.97
     assert (distances**2).sum() <= 0.6 * ((matrix - matrix.mean(axis=0)) ** 2).sum()
     assert values(cluster(usable(transactions).repartition(3))[1], "doc_id", "cell_id") == list(zip(ids, cells))
+
+
+def test_the_index_is_stored_by_cell_and_reports_unusable_vectors(spark, tmp_path, folder):
+    vectors = [[0.0] * 64, [0.0] * 64, [1.0] * 64, [1.0] * 63, None]
+    rows = [(number, 1, "transaction", None, None, vector) for number, vector in enumerate(vectors)]
+    jobs.build_vector_index(write_tables(spark, tmp_path, doc_vectors=rows), folder)
+    assert len(list(Path(folder).glob("index_documents/cell_id=*"))) == 2
+    assert values(spark.read.parquet(f"{folder}/index_centres"), "embedding") == vectors[1:3]
     report = json.loads(spark.read.text(f"{folder}/index_report").first().value)
-    assert report == {"indexed_vectors": len(ids), "unusable_vectors": transactions.count() - len(ids)}
-    hits = jobs.search_vector_index(tables, folder)
-    assert recall_of(hits, documents, vectors_of(tables.requests(), "request_id")) >= 0.9
+    assert report == {"indexed_vectors": 3, "unusable_vectors": 2}
 
 
 def test_equal_vectors_share_a_cell(spark):
@@ -104,9 +113,9 @@ def test_equal_vectors_share_a_cell(spark):
     assert values(centres, "documents") == [20, 20, 20] and max(values(placed, "distance")) < 1e-9
 
 
-def test_hashed_vectors_keep_the_cosine_of_token_counts(spark, sample_dir):
-    records = run_sql(publishing_sql.MONTH_RECORDS_SCAN, sample_dir).to_pandas().fillna("")
-    embedded = records.merge(search.record_embedding(spark, sample_dir).toPandas(), validate="1:1")
+def test_hashed_vectors_keep_the_cosine_of_token_counts(spark, data_dir):
+    records = run_sql(publishing_sql.MONTH_RECORDS_SCAN, data_dir).to_pandas().fillna("")
+    embedded = records.merge(search.record_embedding(spark, data_dir).toPandas(), validate="1:1")
     wordings = embedded.month_key + " " + embedded.merchant_clean + " " + embedded.category
     counts = [Counter(token.lower() for token in re.findall("[A-Za-z0-9]+", wording)) for wording in wordings]
     assert len(embedded) == len(records) and list(embedded.token_count) == [tokens.total() for tokens in counts]

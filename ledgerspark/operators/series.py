@@ -24,6 +24,12 @@ ACCOUNT_CATEGORY = ["account_id", "category"]
 MATRIX_CATEGORIES = tuple(sorted(category for category, _ in defaults.BUDGETS))
 
 
+def condense_months(ledger: DataFrame) -> DataFrame:
+    """A ledger of one row per account, month and category. It gives the same matrix and category series."""
+    months = dated(ledger).groupBy(*ACCOUNT_CATEGORY, month_start(F.col("txn_date")).alias("txn_date"))
+    return months.agg(F.sum("amount").alias("amount"))
+
+
 def monthly_expenses(ledger: DataFrame) -> DataFrame:
     """Each account's expenses per month. A month without any carries the last total forward, as ``is_filled``."""
     expenses = dated(ledger).where("amount < 0")

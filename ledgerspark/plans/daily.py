@@ -2,6 +2,9 @@
 
 Each stage commits its tables together with the note that it has finished. A run that stops or fails therefore
 leaves the state of its last finished stage, and the next call continues from there.
+
+The first run scores all history, as does one after the budgets or thresholds have changed. Any other run reaches
+the same scores by working on the months that its rows reopen.
 """
 
 import logging
@@ -17,12 +20,22 @@ from ledgerspark.operators.alerts import DEFAULT_BANK, Bank
 from ledgerspark.operators.common import with_month_key
 from ledgerspark.operators.month_files import FILE_KEY
 from ledgerspark.operators.month_lines import describe_months
+from ledgerspark.plans import scoring
 from ledgerspark.plans.alerts import fetch_into_master
 from ledgerspark.plans.publishing import published_lines, unpublished_rows, upsert_months
-from ledgerspark.plans.scoring import merge_and_rescore
-from ledgerspark.plans.state import LEDGER, MASTER, NEW_ROWS, SCORED, import_month_files, open_state, retag_published
+from ledgerspark.plans.state import (
+    FULLY_SCORED,
+    LEDGER,
+    MASTER,
+    NEW_ROWS,
+    SCORED,
+    import_month_files,
+    open_state,
+    retag_published,
+)
 from ledgerspark.sources.store import Store, Table
 from ledgerspark.sources.tables import Tables
+from ledgerspark.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -93,7 +106,15 @@ class _Stages:
         return counts
 
     def score(self) -> dict[str, int]:
-        return merge_and_rescore(self.store, self.store.read(INCREMENT), self.tables.budgets())
+        store, increment, budgets = self.store, self.store.read(INCREMENT), self.tables.budgets()
+        if store.progress.get(FULLY_SCORED) != scoring.scoring_basis(store, budgets):
+            scoring.merge_and_rescore_all(store, increment, budgets)
+        else:
+            retag_published(store, LEDGER, SCORED)
+            if not increment.isEmpty():
+                distinct = materialize(merge.latest_transactions(increment), "increment")
+                scoring.upsert_and_rescore(store, distinct, budgets)
+        return scoring.scoring_counts(store)
 
     def publish(self) -> None:
         self.store.append(RECEIPTS, upsert_months(self.store, self.store.read(SCORED, NEW_ROWS)))

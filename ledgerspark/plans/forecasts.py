@@ -13,6 +13,7 @@ from ledgerspark.operators.series import ACCOUNT, ACCOUNT_CATEGORY
 from ledgerspark.operators.staged_model import fit_staged
 from ledgerspark.sources.outputs import Outputs
 from ledgerspark.sources.tables import Tables
+from ledgerspark.sources.workspace import materialize
 
 # A saved forecast shows the last two fitted months before the coming ones.
 _SAVED_MONTHS = 2 + defaults.HORIZON_MONTHS
@@ -20,9 +21,7 @@ _SAVED_MONTHS = 2 + defaults.HORIZON_MONTHS
 
 def write_category_matrix(tables: Tables, folder: str) -> DataFrame:
     """Write each account's net spend by month and category to the CSV dataset ``category_months``."""
-    outputs, matrix = Outputs(tables.spark, folder), series.category_matrix(tables.ledger())
-    outputs.write_csv("category_months", matrix)
-    return outputs.read_csv("category_months", matrix.schema)
+    return _write_matrix(tables.ledger(), Outputs(tables.spark, folder))
 
 
 def forecast_categories(
@@ -35,11 +34,12 @@ def forecast_categories(
 
     Writes ``category_months``, the table ``forecasts``, and one JSON document per account in ``forecast_documents``.
     """
-    write_category_matrix(tables, folder)
-    frame = series.forecast_frame(tables.ledger(), tables.events(), categories)
+    outputs = Outputs(tables.spark, folder)
+    months = materialize(series.condense_months(tables.ledger()), "monthly-sums")
+    _write_matrix(months, outputs)
+    frame = series.forecast_frame(months, tables.events(), categories)
     fitted = fit_changepoints(frame, ACCOUNT_CATEGORY, flexibility=flexibility)
     latest = series.last_months(fitted, ACCOUNT_CATEGORY, _SAVED_MONTHS)
-    outputs = Outputs(tables.spark, folder)
     forecasts = outputs.write_table("forecasts", latest.select(*ACCOUNT_CATEGORY, "ds", "is_future", *BAND_COLUMNS))
     outputs.write_json("forecast_documents", forecasting.forecast_documents(forecasts))
     return forecasts
@@ -79,3 +79,9 @@ def backtest_total_spend(tables: Tables, folder: str, flexibility: float = defau
     prepared = series.prepare_total_series(tables.ledger())
     tested = forecasting.backtest(prepared, ACCOUNT, tables.events(), model, "y_smooth")
     return Outputs(tables.spark, folder).write_table("total_spend_chart", tested).where("is_test")
+
+
+def _write_matrix(ledger: DataFrame, outputs: Outputs) -> DataFrame:
+    matrix = series.category_matrix(ledger)
+    outputs.write_csv("category_months", matrix)
+    return outputs.read_csv("category_months", matrix.schema)

@@ -1,7 +1,7 @@
 """Jobs that score the ledger, tune the detector and keep the anomaly logs."""
 
 import logging
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +12,19 @@ from ledgerspark.operators import anomalies, evaluation, merge
 from ledgerspark.operators.alerts import DEFAULT_BANK, Bank, alert_transactions
 from ledgerspark.operators.anomalies import Thresholds
 from ledgerspark.operators.features import add_features
+from ledgerspark.operators.rescoring import Rescoring
 from ledgerspark.operators.revisions import flags_on_arrival
 from ledgerspark.operators.rollups import monthly_anomaly_counts
-from ledgerspark.plans.state import LEDGER, MASTER, NEW_ROWS, SCORED, open_state
+from ledgerspark.plans.state import (
+    BY_TAG_AND_QUARTER,
+    FULLY_SCORED,
+    LEDGER,
+    MASTER,
+    NEW_ROWS,
+    SCORED,
+    open_state,
+    parts_holding,
+)
 from ledgerspark.sources.outputs import Outputs
 from ledgerspark.sources.store import Store, Table, by_quarter, partitions_of
 from ledgerspark.sources.tables import Tables
@@ -35,15 +45,42 @@ def saved_thresholds(spark: SparkSession, folder: str) -> Thresholds:
     return Thresholds(**outputs.read_json("thresholds", _THRESHOLDS_SCHEMA).first().asDict())
 
 
-def merge_and_rescore(store: Store, incoming: DataFrame, budgets: DataFrame) -> dict[str, int]:
-    """Merge incoming ledger rows into the stored ledger and score all of it again, without committing.
+def scoring_basis(store: Store, budgets: DataFrame) -> str:
+    """A text that changes whenever the budgets or the store's thresholds do."""
+    budget_hash = budgets.selectExpr("bit_xor(xxhash64(category, budget))").first()[0]
+    return f"{saved_thresholds(store.spark, store.folder)} with budgets {budget_hash}"
 
-    Returns the counts of all scored rows, of the new ones, and of the new ones that are flagged.
-    """
+
+def merge_and_rescore_all(store: Store, incoming: DataFrame, budgets: DataFrame) -> None:
+    """Merge incoming ledger rows into the stored ledger and score all of it again, without committing."""
     merged = store.replace(LEDGER, merge.latest_transactions(merge.line_up_ledger(store.read(LEDGER), incoming)))
-    thresholds = saved_thresholds(store.spark, store.folder)
-    scored = store.replace(SCORED, anomalies.score_by_arrival(merged, budgets, thresholds))
-    counts = scored.agg(
+    store.replace(SCORED, anomalies.score_by_arrival(merged, budgets, saved_thresholds(store.spark, store.folder)))
+    store.progress[FULLY_SCORED] = scoring_basis(store, budgets)
+
+
+def upsert_and_rescore(store: Store, incoming: DataFrame, budgets: DataFrame) -> DataFrame:
+    """Upsert distinct, dated ledger rows and rescore only what they can change, without committing.
+
+    An account without scores so far is scored whole. Other accounts stay as they are, and only the quarters that
+    change are rewritten. The rows are read more than once. Returns them scored.
+    """
+    ledger_table, scored_table = (replace(table, partitioning=BY_TAG_AND_QUARTER) for table in (LEDGER, SCORED))
+    ledger = store.read(LEDGER)
+    last_seq = merge.last_position(ledger)
+    incoming = merge.place_after(incoming, last_seq)
+    parts = parts_holding(incoming, "txn_date")
+    store.replace(ledger_table, merge.replace_transactions(store.read(LEDGER, parts), incoming), parts)
+
+    change = Rescoring(store.read(SCORED), incoming)
+    parts = parts_holding(change.reopened_months, "month_start")
+    rescored = change.rescored(ledger, budgets, saved_thresholds(store.spark, store.folder))
+    store.replace(scored_table, change.unchanged(store.read(SCORED, parts)).unionByName(rescored), parts)
+    return store.read(SCORED, NEW_ROWS).where(F.col("seq") > last_seq)
+
+
+def scoring_counts(store: Store) -> dict[str, int]:
+    """The counts of all scored rows, of the new ones, and of the new ones that are flagged."""
+    counts = store.read(SCORED).agg(
         F.count("*").alias("scored_rows"),
         F.count_if(merge.is_new()).alias("new_rows"),
         F.count_if(merge.is_new() & F.col("any_anomaly")).alias("newly_flagged_rows"),
@@ -62,7 +99,8 @@ def score_ledger(tables: Tables, folder: str) -> DataFrame:
     if store.read(MASTER).isEmpty():
         thresholds = saved_thresholds(tables.spark, folder)
         return anomalies.merge_and_score(store.read(LEDGER), incoming, tables.budgets(), thresholds)
-    counts = merge_and_rescore(store, incoming, tables.budgets())
+    merge_and_rescore_all(store, incoming, tables.budgets())
+    counts = scoring_counts(store)
     store.commit(scoring_counts=counts)
     log.info("scored the ledger: %s", counts)
 

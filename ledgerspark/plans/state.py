@@ -7,19 +7,25 @@ from pyspark.sql import DataFrame
 from ledgerspark import schemas
 from ledgerspark.operators import month_files, month_lines
 from ledgerspark.operators.merge import mark_processed
-from ledgerspark.sources.store import Partitioning, Store, Table
+from ledgerspark.sources.store import Partitioning, Store, Table, by_quarter, partitions_of
 from ledgerspark.sources.tables import Tables
 
 # New rows lie apart from the others, so that publishing and retagging them never reads or rewrites history.
-BY_TAG = Partitioning("tag", "if(source_tag = 'new', 'new', 'settled')", gather=False)
+BY_TAG = Partitioning("part", "if(source_tag = 'new', 'new', 'settled')", gather=False)
 NEW_ROWS = ("new",)
 
+# Incremental updates go on to sort settled rows into quarters, so that the next one can leave the past alone.
+BY_TAG_AND_QUARTER = Partitioning("part", "if(source_tag = 'new', 'new', string(trunc(txn_date, 'quarter')))")
+
 MASTER = Table("alert_master", schemas.STORED_MASTER, BY_TAG)
 LEDGER = Table("ledger_entries", schemas.STORED_LEDGER, BY_TAG)
 SCORED = Table("scored_ledger", schemas.SCORED_LEDGER, BY_TAG)
 MONTHS = Table("month_files", "value string", Partitioning("month", month_lines.LINE_MONTH), format="text")
 SET_ASIDE = Table("set_aside_files", f"{schemas.MONTH_FILES}, problem string")
 
+# A progress note: every dated ledger row has its scores, and with which budgets and thresholds they were made.
+FULLY_SCORED = "fully_scored"
+
 
 @dataclass(frozen=True, kw_only=True)
 class CurrentTables(Tables):
@@ -64,6 +70,11 @@ def import_month_files(store: Store, tables: Tables) -> None:
     store.replace(SET_ASIDE, month_files.inspect_files(files).where("problem is not null"))
 
 
+def parts_holding(rows: DataFrame, day_column: str) -> list[str]:
+    """The partitions of the ledger or its scores that can hold rows of these days' months."""
+    return [*NEW_ROWS, "settled", *partitions_of(rows, by_quarter(day_column).expression)]
+
+
 def retag_published(store: Store, *tables: Table) -> None:
     """Turn the tables' new rows into historical ones."""
     for table in tables:

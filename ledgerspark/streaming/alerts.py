@@ -1,7 +1,5 @@
 """Streams over landed mail: its transactions, only their first sightings, and a ledger kept current with them."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,10 +7,9 @@ from ledgerspark import schemas
 from ledgerspark.operators import merge
 from ledgerspark.operators.alerts import DEFAULT_BANK, Bank, alert_transactions, extract_purchases
 from ledgerspark.operators.categories import classify
-from ledgerspark.operators.rescoring import Rescoring
-from ledgerspark.plans.scoring import saved_thresholds
+from ledgerspark.plans.scoring import upsert_and_rescore
 from ledgerspark.plans.state import LEDGER, MASTER, SCORED, open_state
-from ledgerspark.sources.store import Store, Table, by_quarter, partitions_of
+from ledgerspark.sources.store import Store, Table
 from ledgerspark.sources.tables import Tables
 from ledgerspark.sources.workspace import materialize
 from ledgerspark.streaming.runner import drain_into_store, read_inbox
@@ -23,10 +20,6 @@ ON_TIME_ALERTS = Table("on_time_alerts", schemas.ALERT_TRANSACTIONS)
 LATE_ALERTS = Table("late_alerts", schemas.ALERT_TRANSACTIONS)
 REMEMBERED_ALERTS = Table("remembered_alerts", schemas.ALERT_TRANSACTIONS)
 
-# Mail is about recent days, so the stream keeps ledger and scores in a layout that lets it leave the past alone.
-_LEDGER_BY_QUARTER = replace(LEDGER, partitioning=by_quarter("txn_date"))
-_SCORED_BY_QUARTER = replace(SCORED, partitioning=by_quarter("txn_date"))
-
 
 def stream_transactions(tables: Tables, folder: str, inbox: str, bank: Bank = DEFAULT_BANK) -> DataFrame:
     """Append each alert's categorised transaction to the table ``alert_transactions``, and return that table.
@@ -86,26 +79,13 @@ def stream_rescoring(tables: Tables, folder: str, inbox: str, bank: Bank = DEFAU
     month on. A batch rewrites just the quarters that change. Its flagged new rows go to ``new_anomalies``, and all
     of its rows stay tagged as new until a publishing job takes them. Returns the scored table.
     """
-    thresholds = saved_thresholds(tables.spark, folder)
     open_state(tables, folder, MASTER, LEDGER).commit()
 
     def apply(store: Store, messages: DataFrame) -> None:
         unseen = _add_unseen(store, alert_transactions(messages, tables.rules(), bank))
-        quarters = partitions_of(unseen, by_quarter("txn_date").expression)
-        if not quarters:
-            return
-        ledger = store.read(_LEDGER_BY_QUARTER)
-        last_seq = merge.last_position(ledger)
-        incoming = merge.place_after(merge.as_ledger_rows(unseen, "message_id", "alert"), last_seq)
-        upserted = merge.replace_transactions(store.read(_LEDGER_BY_QUARTER, quarters), incoming)
-        store.replace(_LEDGER_BY_QUARTER, upserted, quarters)
-
-        change = Rescoring(store.read(_SCORED_BY_QUARTER), incoming)
-        quarters = partitions_of(change.reopened_months, by_quarter("month_start").expression)
-        unchanged = change.unchanged(store.read(_SCORED_BY_QUARTER, quarters))
-        rescored = change.rescored(ledger, tables.budgets(), thresholds)
-        written = store.replace(_SCORED_BY_QUARTER, unchanged.unionByName(rescored), quarters)
-        store.append(NEW_ANOMALIES, written.where(f"any_anomaly and seq > {last_seq}"))
+        if not unseen.isEmpty():
+            scored = upsert_and_rescore(store, merge.as_ledger_rows(unseen, "message_id", "alert"), tables.budgets())
+            store.append(NEW_ANOMALIES, scored.where("any_anomaly"))
 
     drain_into_store(read_inbox(tables.spark, inbox, schemas.ALERT_MESSAGES), folder, "rescoring_batch", apply)
     return Store(tables.spark, folder).read(SCORED)

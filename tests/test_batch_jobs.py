@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from ledgerspark import cli
+from ledgerspark.operators.anomalies import score_by_arrival
 from ledgerspark.operators.month_files import file_records
 from ledgerspark.plans import alerts, backfill, daily, ledger, publishing, scoring
 from ledgerspark.plans.state import LEDGER, MASTER, MONTHS, SCORED, SET_ASIDE, CurrentTables
@@ -171,6 +172,25 @@ def test_the_daily_job_survives_a_failure_and_a_repeat(spark, tmp_path, folder,
     assert values(again.read(LEDGER), "seq", "amount") == values(store.read(LEDGER), "seq", "amount")
 
 
+def test_later_days_leave_the_past_alone_until_the_budgets_change(spark, tmp_path, folder):
+    history = [entry(seq, f"2025-{seq // 3 + 1:02d}-01", -7 * seq, merchant="PIZZA PLACE") for seq in range(27)]
+    tables = write_tables(spark, tmp_path, ledger_entries=history)
+
+    def run_day(**changed_tables) -> list[str]:
+        """Run the job, check its scores against scoring from scratch, and give the folders of the first quarter."""
+        daily.run_daily(write_tables(spark, tmp_path, **changed_tables), folder, recover=False)
+        store = Store(spark, folder)
+        scored, from_scratch = store.read(SCORED), score_by_arrival(store.read(LEDGER), tables.budgets())
+        assert values(scored, *scored.columns) == values(from_scratch, *scored.columns)
+        return store.folders(SCORED, ["2025-01-01"]) + store.folders(LEDGER, ["2025-01-01"])
+
+    run_day(alert_messages=[])
+    first_quarter = run_day(alert_messages=[alert(1, "2025-08-01", 7 * 22), alert(2, "2025-10-02", 5)])
+    assert run_day(alert_messages=[alert(3, "2025-10-03", 130)]) == first_quarter != []
+    assert Store(spark, folder).read(LEDGER).count() == 29
+    assert run_day(alert_messages=[], budgets=[("Food", Decimal(1))]) != first_quarter
+
+
 def test_repeating_a_load_leaves_the_anomaly_log_as_it_is(spark, tmp_path, folder):
     differing_in_category = [entry(1, "2025-09-01", -1), entry(2, "2025-09-01", -1, "Bills")]
     tables = write_tables(spark, tmp_path, ledger_entries=differing_in_category)

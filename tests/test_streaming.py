@@ -81,7 +81,7 @@ def test_recent_transactions_are_forgotten_once_a_repeat_would_be_late(spark, tm
 
 
 def test_rescoring_updates_earlier_rows_and_leaves_other_accounts(spark, tmp_path, folder, inbox):
-    stored = [entry(1, "2025-09-01", -100), *(entry(seq, "2025-09-01", -1, account=2) for seq in (2, 3))]
+    stored = [entry(1, "2025-09-01", -100), *(entry(seq, "2025-01-01", -1, account=2) for seq in (2, 3))]
     tables = write_tables(spark, tmp_path, ledger_entries=stored)
     land(inbox, schemas.ALERT_MESSAGES, alert(11, "2025-10-01", 5))
     scored = alerts.stream_rescoring(tables, folder, inbox)

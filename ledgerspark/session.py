@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 MIN_TASK_ROWS = "spark.ledgerspark.minTaskRows"
 # The largest measured size at which the small side of a join is broadcast.
 MAX_BROADCAST_BYTES = "spark.ledgerspark.maxBroadcastBytes"
-# Up to this many keyword rules become one CASE expression; longer lists are joined.
+# Up to this many keyword rules become one expression. Longer lists would outgrow the JIT compiler, and are joined.
 MAX_INLINE_RULES = "spark.ledgerspark.maxInlineRules"
 # A published month with more records than this continues in further arrays.
 MAX_ARRAY_RECORDS = "spark.ledgerspark.maxArrayRecords"
@@ -18,7 +18,7 @@ MAX_BATCH_FILES = "spark.ledgerspark.maxBatchFiles"
 _SETTING_DEFAULTS = {
     MIN_TASK_ROWS: 200_000,
     MAX_BROADCAST_BYTES: 32 * 1024 * 1024,
-    MAX_INLINE_RULES: 200,
+    MAX_INLINE_RULES: 64,
     MAX_ARRAY_RECORDS: 20_000,
     SEARCH_TILE_ROWS: 10_000,
     MAX_BATCH_FILES: 2**31 - 1,

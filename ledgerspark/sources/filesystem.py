@@ -11,7 +11,7 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession | SparkContext, root: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = self._path(str(root)).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at the path."""

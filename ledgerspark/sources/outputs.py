@@ -35,8 +35,8 @@ class Outputs:
 
     def has(self, name: str) -> bool:
         """Whether the named dataset holds anything besides the leftovers of an unfinished write."""
-        names = FileSystem(self.spark, self.folder).names(self.path(name))
-        return any(not name.startswith(("_", ".")) for name in names)
+        entries = FileSystem(self.spark, self.folder).names(self.path(name))
+        return any(not entry.startswith(("_", ".")) for entry in entries)
 
     def write_csv(self, name: str, rows: DataFrame) -> None:
         """Overwrite a dataset as headered CSV."""

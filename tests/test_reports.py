@@ -84,6 +84,9 @@ def test_reply_validation(spark):
         f"\u00a0{text}\n": "valid",
         f"Here:```json{text}```bye": "valid",
         json.dumps(SUMMARY | {"categories": [], "extra": None}): "valid",
+        **{text.replace('"-1.5"', number): "valid" for number in ("0.00000001", "100.0", "-0.0", "1" + "0" * 45)},
+        text.replace('{"month"', '{"month": 7, "month"'): "valid",
+        "[" * 5000: "not_json",
         f"{text} Anything else?": "not_json",
         f"```json{text}": "not_json",
         text.replace('"', "'"): "not_json",

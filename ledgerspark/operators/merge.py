@@ -81,26 +81,22 @@ def with_provenance(ledger: DataFrame) -> DataFrame:
     )
 
 
-def last_position(rows: DataFrame, position: str = "seq") -> int:
-    """The highest position in use; 0 if there are no rows."""
-    return rows.agg(F.max(position)).first()[0] or 0
+def place_after(rows: DataFrame, stored: DataFrame, position: str = "seq") -> tuple[DataFrame, int]:
+    """The rows with their positions shifted, in order, past the last stored one; and that last position.
 
-
-def place_after(rows: DataFrame, last: int, position: str = "seq") -> DataFrame:
-    """Shift positions so that the lowest follows ``last``, keeping their order.
-
-    Gaps are kept too, so that nothing is sorted, unless they would use up most of the remaining positions.
+    Gaps are kept, so that nothing is sorted, unless they would use up most of the remaining positions.
     """
-    lowest, highest = rows.agg(F.zeroifnull(F.min(position)), F.zeroifnull(F.max(position))).first()
+    sides = rows.selectExpr(f"{position} as own", "null as stored").union(stored.selectExpr("null", position))
+    lowest, highest, last = (bound or 0 for bound in sides.selectExpr("min(own)", "max(own)", "max(stored)").first())
     if highest - lowest < (_LAST_POSITION - last) // 2:
-        return rows.withColumn(position, F.col(position) - lowest + (last + 1))
+        return rows.withColumn(position, F.col(position) - lowest + (last + 1)), last
     numbered = number_rows(rows, [], [position], "_number")
-    return numbered.withColumn(position, F.col("_number") + last).drop("_number")
+    return numbered.withColumn(position, F.col("_number") + last).drop("_number"), last
 
 
 def line_up(stored: DataFrame, incoming: DataFrame, position: str = "seq") -> DataFrame:
     """All stored rows and then all incoming ones, matched by column name, under one arrival order."""
-    placed = place_after(incoming, last_position(stored, position), position)
+    placed, _ = place_after(incoming, stored, position)
     return stored.unionByName(placed, allowMissingColumns=True)
 
 

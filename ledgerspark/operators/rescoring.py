@@ -2,7 +2,8 @@
 
 In arrival order, a row's scores depend on its own month and on the four rows before it in its category. Incoming
 rows, and the rows that they replace, lie in the months that receive rows. So nothing changes for a row that arrived
-before the first row of those months. That position is the account's ``from_seq``.
+before the first row of those months. That position is the account's ``from_seq``, and ``from_month`` is the
+earliest month with a row at or after it.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -13,64 +14,55 @@ from ledgerspark.functions.dates import month_start
 from ledgerspark.operators.anomalies import Thresholds, score_by_arrival
 from ledgerspark.operators.common import dated, top_per_group
 from ledgerspark.operators.merge import latest_transactions, with_provenance
-from ledgerspark.operators.skew import lookup_join
+from ledgerspark.operators.skew import Lookup, lookup_join
 from ledgerspark.sources.workspace import materialize
 
-_ACCOUNT_MONTH = ["account_id", "month_start"]
-
 
 class Rescoring:
     """What merging some incoming ledger rows, already placed after all stored ones, does to a scored ledger."""
 
     def __init__(self, scored: DataFrame, incoming: DataFrame):
         self._incoming = incoming
-        self._accounts = incoming.select("account_id").distinct()
-        self._histories = lookup_join(scored.select(incoming.columns), self._accounts, ["account_id"], "left_semi")
-        self.reopened_months = materialize(_reopened_months(self._histories, incoming), "reopened-months")
+        self._history = scored.select(incoming.columns)
+        self._reach = materialize(_reach(self._history, incoming), "rescoring-reach")
+        self._bounds = Lookup(self._reach.drop("months"), ["account_id"])
+
+    def reopened_months(self) -> DataFrame:
+        """Every ``month`` in which scored rows change."""
+        return self._reach.select(F.explode("months").alias("month"))
 
     def unchanged(self, scored: DataFrame) -> DataFrame:
         """Those of some scored rows that stay as they are."""
-        return self._marked(scored).where("_is_due is not true").select(scored.columns)
+        return self._bounds.join(scored, "left").where("from_seq is null or seq < from_seq").select(scored.columns)
 
     def rescored(self, ledger: DataFrame, budgets: DataFrame, thresholds: Thresholds) -> DataFrame:
-        """The rows that take the place of all others. An account without scores so far is scored whole."""
-        # Names are compared as the ledger holds them, since scoring trims them.
-        ledger = with_provenance(dated(ledger))
-        newcomers = self._accounts.join(self.reopened_months, "account_id", "left_anti")
-        unscored = lookup_join(ledger, newcomers, ["account_id"], "left_semi").unionByName(self._incoming)
-        reopened = self._marked(ledger).where("_is_due is not null")
-        merged = latest_transactions(reopened.unionByName(unscored.withColumn("_is_due", F.lit(True))))
+        """The rows that take the place of all others, given the ledger as it was before the merge.
 
-        closed = self._marked(self._histories).where("_is_due is null")
+        Reopened months come from the ledger, because the merge compares names as written and scoring trims them.
+        """
+        touched = self._bounds.join(with_provenance(dated(ledger)).unionByName(self._incoming), "inner")
+        reopened = latest_transactions(touched.where("from_month is null or txn_date >= from_month"))
+        closed = self._bounds.join(self._history, "inner").where("txn_date < from_month")
         lead_in = top_per_group(closed, ["account_id", "category"], [F.desc("seq")], ROLLING_ROWS - 1, "_from_end")
-        rows = materialize(merged.unionByName(lead_in.drop("_from_end")), "rows-to-score")
-        return score_by_arrival(rows, budgets, thresholds).where("_is_due").drop("_is_due")
-
-    def _marked(self, rows: DataFrame) -> DataFrame:
-        """Add ``_is_due``: whether a row of a reopened month must be scored again; null in other months."""
-        joined = lookup_join(_with_month(rows), self.reopened_months, _ACCOUNT_MONTH, "left")
-        return joined.selectExpr(*rows.columns, "seq >= from_seq as _is_due")
+        rows = materialize(reopened.unionByName(lead_in.drop("_from_end")), "rows-to-score")
+        scored = score_by_arrival(rows, budgets, thresholds)
+        return scored.where("from_seq is null or seq >= from_seq").drop("from_seq", "from_month")
 
 
-def _reopened_months(histories: DataFrame, incoming: DataFrame) -> DataFrame:
-    """For the accounts that have scores, the months that hold a row at or after their ``from_seq``."""
-    arriving = incoming.withColumn("is_incoming", F.lit(True))
-    rows = histories.withColumn("is_incoming", F.lit(False)).unionByName(arriving)
-    months = _with_month(rows).groupBy(_ACCOUNT_MONTH)
-    spans = months.agg(
+def _reach(history: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Per touched account, ``from_seq``, ``from_month`` and the reopened ``months``; all null if it has no scores."""
+    touched = lookup_join(history, incoming.select("account_id").distinct(), ["account_id"], "left_semi")
+    rows = touched.withColumn("is_scored", F.lit(True)).unionByName(incoming.withColumn("is_scored", F.lit(False)))
+    months = rows.groupBy("account_id", month_start(F.col("txn_date")).alias("month")).agg(
         F.min("seq").alias("first_seq"),
         F.max("seq").alias("last_seq"),
-        F.bool_or("is_incoming").alias("receives_rows"),
-        F.bool_and("is_incoming").alias("is_unscored"),
+        F.bool_or("is_scored").alias("has_scores"),
+        F.bool_or(~F.col("is_scored")).alias("receives_rows"),
     )
-    account = Window.partitionBy("account_id")
-    reach = spans.select(
-        "*",
-        F.min(F.when(F.col("receives_rows"), F.col("first_seq"))).over(account).alias("from_seq"),
-        F.bool_and("is_unscored").over(account).alias("is_newcomer"),
+    earliest = F.expr("min(if(receives_rows, first_seq, null))").over(Window.partitionBy("account_id"))
+    accounts = months.withColumn("earliest", earliest).groupBy("account_id")
+    reach = accounts.agg(
+        F.expr("if(bool_or(has_scores), min(earliest), null)").alias("from_seq"),
+        F.expr("if(bool_or(has_scores), collect_set(if(last_seq >= earliest, month, null)), null)").alias("months"),
     )
-    return reach.where("last_seq >= from_seq and not is_newcomer").select(*_ACCOUNT_MONTH, "from_seq")
-
-
-def _with_month(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("month_start", month_start(F.col("txn_date")))
+    return reach.withColumn("from_month", F.array_min("months"))

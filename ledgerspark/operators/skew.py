@@ -47,25 +47,35 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= setting(table.sparkSession, MAX_BROADCAST_BYTES)
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Join rows with possibly hot keys to a table that has few rows per key.
+class Lookup:
+    """A table with few rows per key, measured once, for joins with rows whose keys may be hot.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A table that measures small is broadcast.
-    Otherwise both sides are shuffled, with the rows of each hot key salted and its table rows repeated per salt.
-    The table is read more than once, so pass a stored one if it is costly to compute.
+    A table that measures small is broadcast. Otherwise both sides are shuffled, with the rows of each hot key salted
+    and its table rows repeated per salt. The table is read more than once, so store it first if it is costly.
     """
-    on = list(on)
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), on, how)
-    hot = _hot_keys(rows, on)
-    if hot is None:
-        return rows.join(table, on, how)
-    pieces = F.coalesce("_pieces", F.lit(1))
-    salted = rows.join(hot, on, "left").select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), pieces).alias("_salt"))
-    repeated = table.join(hot, on, "left").select(
-        *table.columns, F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_salt")
-    )
-    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+
+    def __init__(self, table: DataFrame, on: Sequence[str]):
+        self._table, self._on = table, list(on)
+        self._is_small = fits_broadcast(table)
+
+    def join(self, rows: DataFrame, how: str) -> DataFrame:
+        """Join the rows to the table; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
+        table, on = self._table, self._on
+        if self._is_small:
+            return rows.join(F.broadcast(table), on, how)
+        hot = _hot_keys(rows, on)
+        if hot is None:
+            return rows.join(table, on, how)
+        pieces = F.coalesce("_pieces", F.lit(1))
+        one_salt, every_salt = F.pmod(F.xxhash64(*rows.columns), pieces), F.explode(F.sequence(F.lit(0), pieces - 1))
+        salted = rows.join(hot, on, "left").select(*rows.columns, one_salt.alias("_salt"))
+        repeated = table.join(hot, on, "left").select(*table.columns, every_salt.alias("_salt"))
+        return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+
+
+def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """A single join with a ``Lookup``."""
+    return Lookup(table, on).join(rows, how)
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from ledgerspark.defaults import VECTOR_LENGTH
 from ledgerspark.operators.common import top_per_group
-from ledgerspark.operators.skew import PIECES_PER_TASK, lookup_join
+from ledgerspark.operators.skew import PIECES_PER_TASK, Lookup
 from ledgerspark.session import SEARCH_TILE_ROWS, setting, shuffle_tasks
 from ledgerspark.sources.workspace import materialize
 
@@ -102,11 +102,11 @@ def _cut_into_tiles(
     bundles = max(total // tile_rows, PIECES_PER_TASK * shuffle_tasks(spark))
     if not any_oversized:
         return documents, requests, scope, bundles
-    oversized = materialize(blocks.where(is_oversized), "oversized-scopes")
+    oversized = Lookup(materialize(blocks.where(is_oversized), "oversized-scopes"), scope)
 
     def tiled(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
         # A scope that has nothing on the other side has no tiles.
-        sized = lookup_join(rows, oversized, scope, "left").where(f"not {other}s <=> 0")
+        sized = oversized.join(rows, "left").where(f"not {other}s <=> 0")
         return sized.selectExpr(
             *rows.columns,
             f"pmod(xxhash64({row_id}), coalesce({own}s, 1)) as {own}",

@@ -66,13 +66,12 @@ def upsert_and_rescore(store: Store, incoming: DataFrame, budgets: DataFrame) ->
     """
     ledger_table, scored_table = (replace(table, partitioning=BY_TAG_AND_QUARTER) for table in (LEDGER, SCORED))
     ledger = store.read(LEDGER)
-    last_seq = merge.last_position(ledger)
-    incoming = merge.place_after(incoming, last_seq)
+    incoming, last_seq = merge.place_after(incoming, ledger)
     parts = parts_holding(incoming, "txn_date")
     store.replace(ledger_table, merge.replace_transactions(store.read(LEDGER, parts), incoming), parts)
 
     change = Rescoring(store.read(SCORED), incoming)
-    parts = parts_holding(change.reopened_months, "month_start")
+    parts = parts_holding(change.reopened_months(), "month")
     rescored = change.rescored(ledger, budgets, saved_thresholds(store.spark, store.folder))
     store.replace(scored_table, change.unchanged(store.read(SCORED, parts)).unionByName(rescored), parts)
     return store.read(SCORED, NEW_ROWS).where(F.col("seq") > last_seq)

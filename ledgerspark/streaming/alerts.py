@@ -95,5 +95,5 @@ def _add_unseen(store: Store, transactions: DataFrame) -> DataFrame:
     """Append the transactions that the master lacks to it, and return them as master rows."""
     master = store.read(MASTER)
     fetched = materialize(merge.as_master_rows(transactions), "fetched")
-    placed = merge.place_after(fetched, merge.last_position(master, "alert_seq"), "alert_seq")
+    placed, _ = merge.place_after(fetched, master, "alert_seq")
     return store.append(MASTER, merge.unseen_alerts(master, placed))

@@ -186,7 +186,8 @@ def test_later_days_leave_the_past_alone_until_the_budgets_change(spark, tmp_pat
 
     run_day(alert_messages=[])
     first_quarter = run_day(alert_messages=[alert(1, "2025-08-01", 7 * 22), alert(2, "2025-10-02", 5)])
-    assert run_day(alert_messages=[alert(3, "2025-10-03", 130)]) == first_quarter != []
+    two_quarters_late = alert(3, "2025-05-03", 130, landed="2025-10-03")
+    assert run_day(alert_messages=[two_quarters_late]) == first_quarter != []
     assert Store(spark, folder).read(LEDGER).count() == 29
     assert run_day(alert_messages=[], budgets=[("Food", Decimal(1))]) != first_quarter
 

@@ -40,9 +40,10 @@ def sample_load(rows: DataFrame) -> LoadSample | None:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table of flat columns, and say whether it is small enough to copy to every executor."""
-    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in table.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{_BYTES_PER_VALUE * len(table.columns)}L", *texts])
+    """Measure a table of flat columns and arrays of numbers, and say whether it can be copied to every executor."""
+    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in table.dtypes if kind in ("string", "binary")]
+    arrays = [f"coalesce(8L * array_size(`{name}`), 0)" for name, kind in table.dtypes if kind.startswith("array")]
+    row_bytes = " + ".join([f"{_BYTES_PER_VALUE * len(table.columns)}L", *texts, *arrays])
     size = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
     return size <= setting(table.sparkSession, MAX_BROADCAST_BYTES)
 

@@ -1,5 +1,7 @@
 """Small control files on whichever file system Spark reads: local, HDFS or an object store."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark import SparkContext
@@ -38,6 +40,16 @@ class FileSystem:
         self._files.deleteOnExit(self._path(folder))
         return folder
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a folder of a new, random name that is removed when the block ends."""
+        folder = self._path(self.qualified(f"{parent}/scope-{uuid4().hex}"))
+        self._files.mkdirs(folder)
+        try:
+            yield folder.toString()
+        finally:
+            self._files.delete(folder, True)
+
     def read_text(self, path: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._path(path))

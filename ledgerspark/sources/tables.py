@@ -103,12 +103,14 @@ class Tables:
         return self._read(name, schema) if self.has(name) else self.spark.createDataFrame(fallback, schema)
 
     def _read_text(self, name: str, schema: str, scan_folder: Callable | None = None) -> DataFrame:
-        """Read a table that is costly to parse. If its scan would leave cores idle, spread it over them."""
         path = self.path(name)
-        if not path.endswith(".parquet"):
-            return scan_folder(self.spark, path)
-        rows = self._read(name, schema)
-        cores = self.spark.sparkContext.defaultParallelism
-        size = self._files.size(path)
-        tasks = min(cores, size // _PARSE_BYTES_PER_TASK)
-        return rows.repartition(tasks) if tasks > 1 and size < cores * _SCAN_BYTES_PER_TASK else rows
+        return read_costly(self.spark, path, schema) if path.endswith(".parquet") else scan_folder(self.spark, path)
+
+
+def read_costly(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a Parquet table that is costly to parse. If its scan would leave cores idle, spread it over them."""
+    rows = spark.read.schema(schema).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    size = FileSystem(spark, path).size(path)
+    tasks = min(cores, size // _PARSE_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _SCAN_BYTES_PER_TASK else rows

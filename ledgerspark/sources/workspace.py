@@ -1,6 +1,9 @@
 """Working space for intermediate tables, inside the shared folder named by ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -9,18 +12,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.sources.filesystem import FileSystem
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A fresh path that every executor can reach, and that lasts as long as the application."""
-    return f"{_own_folder(spark.sparkContext, shared_folder(spark))}/{label}-{uuid4().hex}"
+    """A fresh path that every executor can reach. It lasts as long as the ``scratch_scope``, or the application."""
+    return f"{_current_folder(spark)}/{label}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once for several readers. The written table cuts the lineage and outlives any executor."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Put a block's intermediate tables into a new folder, and remove that folder when the block ends.
+
+    Gives a function like ``materialize`` for the results that have to outlast the block.
+    """
+    outer = _current_folder(spark)
+    with FileSystem(spark, outer).temporary_folder(outer) as inner:
+        token = _scope_folder.set(inner)
+        try:
+            yield lambda rows, label: _write_and_read(rows, f"{outer}/{label}-{uuid4().hex}")
+        finally:
+            _scope_folder.reset(token)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,6 +52,22 @@ def shared_folder(spark: SparkSession) -> str:
     return f"file://{tempfile.gettempdir()}"
 
 
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    """Once the table is written nothing needs its shuffle files, so they go now, not at some garbage collection."""
+    spark = rows.sparkSession
+    before = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _current_folder(spark: SparkSession) -> str:
+    return _scope_folder.get() or _own_folder(spark.sparkContext, shared_folder(spark))
+
+
 @cache
 def _own_folder(context: SparkContext, shared: str) -> str:
     return FileSystem(context, shared).create_temporary_folder(shared)

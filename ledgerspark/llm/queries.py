@@ -5,8 +5,13 @@ from pyspark.sql import functions as F
 
 from ledgerspark.llm.corpus import Corpus
 from ledgerspark.llm.decontamination import find_contamination
+from ledgerspark.llm.embedding_dedup import find_duplicate_vectors
 from ledgerspark.llm.hilbert_shards import assign_shards
+from ledgerspark.llm.jaccard_join import JaccardJoin
+from ledgerspark.llm.license_rules import EXACT_NAME, SIGNATURES, Signature
+from ledgerspark.llm.license_scan import scan_licenses
 from ledgerspark.llm.piece_codec import encode_pieces
+from ledgerspark.llm.quality import MIN_SCORE, is_held_out, train_quality_model
 from ledgerspark.llm.token_counts import count_tokens
 from ledgerspark.llm.token_files import read_token_files, write_token_files
 from ledgerspark.llm.tokenizer import tokenizer_path
@@ -16,6 +21,12 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
 N_SHARDS = 40
+# Phrases whose every occurrence is reported, even inside a longer statement.
+BASE_PHRASES = (
+    Signature("mit", "mit", "under the mit license", EXACT_NAME),
+    Signature("apache-2", "apache", "apache license version 2", EXACT_NAME),
+    Signature("cc-by-nc", "nc", "cc by nc", EXACT_NAME),
+)
 
 
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +56,16 @@ def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies: five-word shingles, linked from a similarity of 0.8."""
+    return JaccardJoin().groups(Corpus(spark, data_dir).documents())
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's group of near copies, linked from a cosine of 0.95, and whether it is the one to keep."""
+    return find_duplicate_vectors(Corpus(spark, data_dir).embeddings())
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's length in bytes and tokens, and whether it overflows the context."""
     return count_tokens(Corpus(spark, data_dir).documents(), tokenizer_path(PIECE_TOKENIZER)).select(
@@ -55,6 +76,31 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's license labels, and where the base phrases stand in it."""
+    scanned = scan_licenses(Corpus(spark, data_dir).documents().select("doc_id", "text"), (*BASE_PHRASES, *SIGNATURES))
+    base = F.col("base")
+    return scanned.withColumn("base", F.filter("detections", lambda found: found.rule < len(BASE_PHRASES))).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("bigint").alias("n_base"),
+        F.array_min(base.start).cast("bigint").alias("first_word"),
+        F.array_max(base.start).cast("bigint").alias("last_word"),
+        _listed(base.label).alias("base_labels"),
+        _listed(F.concat(base.label, "licenses")).alias("labels"),
+        F.col("license_score").alias("score"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a model that has not seen the labels of the held-out fifth."""
+    corpus = Corpus(spark, data_dir)
+    docs = corpus.documents()
+    model = train_quality_model(docs, corpus.labels().where(~is_held_out()))
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), model.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= MIN_SCORE).cast("int"))
+
+
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's SentencePiece ids, and of the text that they decode to."""
     return encode_pieces(Corpus(spark, data_dir).documents(), tokenizer_path(PIECE_TOKENIZER), decode=True).select(

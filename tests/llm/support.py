@@ -47,3 +47,35 @@ def documents(spark: SparkSession, rows: list[tuple], *clashing: str) -> DataFra
 def ordered(rows) -> list[tuple]:
     """Rows as tuples in a fixed order, whatever they hold."""
     return sorted(map(tuple, rows), key=repr)
+
+
+def smallest_reachable(count: int, links) -> list[int]:
+    """For each of so many nodes, the smallest one that the links connect it with."""
+    groups = [{node} for node in range(count)]
+    for one, other in links:
+        if groups[one] is not groups[other]:
+            groups[one] |= groups[other]
+            for node in groups[other]:
+                groups[node] = groups[one]
+    return list(map(min, groups))
+
+
+def smallest_ids(ids: list, links) -> list:
+    """For each row, the smallest id that is not null among the rows that the links connect it with."""
+    roots = smallest_reachable(len(ids), links)
+    return [min((key for key, at in zip(ids, roots) if at == root and key is not None), default=None) for root in roots]
+
+
+def graded_documents(count: int) -> tuple[list[tuple], list[tuple]]:
+    """Documents of which every fourth is deliberately spoilt in one of four ways, and their quality labels."""
+    spoilers = [
+        lambda words: " | ".join(words),
+        lambda words: " ".join(f"{word.upper()}!!" for word in words),
+        lambda words: " ".join(word + "#$%&"[len(word) % 4] * 3 for word in words),
+        lambda words: " ".join(word for word in words[:6] for _ in range(len(words) // 6)),
+    ]
+    rows = []
+    for key in range(count):
+        words = prose(1000 + key, 40 + key % 170)
+        rows.append((key, " ".join(words) if key % 4 else spoilers[key // 4 % 4](words)))
+    return rows, [(key, int(key % 4 > 0)) for key in range(count)]

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 # a closing region code, and everything but letters and spaces.
 _MERCHANT_NOISE = (r"[0-9]{4,}", r"(?U)\s[A-Z]{2}\z", r"[^A-Z ]+")
 
-_INVISIBLE_MARKUP = r"(?is)<(?:!--.*?-->|script\b.*?</script\s*>|style\b.*?</style\s*>)"
+# What follows the "<" of a comment, a script and a style, and what closes each.
+_INVISIBLE = (("!--", "-->"), (r"script\b", r"</script\s*+>"), (r"style\b", r"</style\s*+>"))
 
 # Entities that are decoded. The ampersand comes last, so that nothing is decoded twice.
 _ENTITIES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&nbsp;", " "), ("&#39;", "'"), ("&amp;", "&"))
@@ -36,8 +37,17 @@ def is_markup(body: Column) -> Column:
 
 
 def strip_markup(body: Column) -> Column:
-    """The visible text of an HTML body: comments, scripts, styles and tags go, and common entities are decoded."""
-    text = F.regexp_replace(F.regexp_replace(body, _INVISIBLE_MARKUP, ""), "<[^>]*+>", "")
+    """The visible text of an HTML body: comments, scripts, styles and tags go, and common entities are decoded.
+
+    The work is linear even if nothing is ever closed. Openings after the last closing mark of their kind would each
+    search the rest of the body in vain, so they are first disarmed with ``~m``; a real tilde travels as ``~t``.
+    """
+    text = F.replace(body, F.lit("~"), F.lit("~t"))
+    for opening, closing in _INVISIBLE:
+        text = F.regexp_replace(text, rf"(?is)\A.*{closing}|<(?={opening})", "$0~m")
+    elements = "|".join(f"{opening}.*?{closing}" for opening, closing in _INVISIBLE)
+    text = F.regexp_replace(F.regexp_replace(text, f"(?is)<(?:{elements})", ""), "<[^>]*+>|(<[^>]*+)", "$1")
+    text = F.replace(F.replace(text, F.lit("~m"), F.lit("")), F.lit("~t"), F.lit("~"))
     for entity, character in _ENTITIES:
         text = F.replace(text, F.lit(entity), F.lit(character))
     return text

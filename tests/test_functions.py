@@ -1,5 +1,8 @@
 """Column expressions on hand-worked cases."""
 
+import random
+import re
+import time
 from datetime import date
 from decimal import Decimal
 
@@ -75,6 +78,22 @@ def test_markup_and_white_space(spark):
     check(spark, text.is_markup, "string", {"\u00a0\n<p>": True, "see <b>": False, "": False})
 
 
+def test_broken_markup_is_stripped_as_a_plain_search_would(spark):
+    chooser = random.Random(0)
+    parts = ["<!--", "-->", "<script", "</Script >", "<STYLE", "</style>", "<", ">", "-", " ", "~", "~m", "t", "m"]
+    bodies = ["".join(chooser.choices(parts, k=chooser.randint(1, 12))) for _ in range(3000)]
+    invisible = r"(?is)<!--.*?-->|<script\b.*?</script\s*>|<style\b.*?</style\s*>"
+    cases = {body: re.sub("<[^>]*>", "", re.sub(invisible, "", body)) for body in bodies}
+    check(spark, text.strip_markup, "string", cases)
+
+
+def test_a_megabyte_of_unclosed_markup_takes_seconds(spark):
+    bodies = [opening * (10**6 // len(opening)) for opening in ("<!-- ", "<script ", "<style ", "<")]
+    started = time.monotonic()
+    check(spark, text.strip_markup, "string", {f"<!-- x --><p>{body}": body for body in bodies})
+    assert time.monotonic() - started < 60
+
+
 def test_tokens_are_ascii_only(spark):
     cases = {"Food, food 2025-07": ["food", "food", "2025", "07"], "\u212aé1": ["1"], None: []}
     check(spark, text.tokens, "string", cases)

@@ -32,6 +32,7 @@ BATCH_JOBS = {
     "publish": publishing.publish_new_rows,
     "rebuild-months": publishing.rebuild_months,
     "refresh-months": publishing.refresh_stale_months,
+    "export-months": publishing.export_months,
     "export-records": publishing.export_records,
     "forecast": forecasts.forecast_categories,
     "backtest-categories": forecasts.backtest_categories,
@@ -70,7 +71,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     inbox = [options.inbox] if options.command == "stream" else []
     bank = {"bank": Bank(options.bank_sender)} if "bank_sender" in options else {}
-    tables = CurrentTables(spark, options.tables, options.exports_have_header, state_folder=options.folder)
+    plain_files = options.exports_have_header, options.account_id
+    tables = CurrentTables(spark, options.tables, *plain_files, state_folder=options.folder)
     options.function(tables, options.folder, *inbox, **bank)
 
 
@@ -94,6 +96,7 @@ def _parser() -> argparse.ArgumentParser:
             else:
                 leaf.add_argument("--folder", required=True, help="folder of the job's state and outputs")
                 leaf.add_argument("--exports-have-header", action="store_true", help="for exports given as plain files")
+                leaf.add_argument("--account-id", type=int, help="owner of plain files that lie in no account's folder")
             if "bank" in inspect.signature(function).parameters:
                 leaf.add_argument("--bank-sender", default=BANK_SENDER, help="address that the alerts come from")
             if command == "stream":

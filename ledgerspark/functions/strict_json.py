@@ -32,6 +32,19 @@ def array_elements(text: Column) -> Column:
     return F.transform(F.array(pair), first_if_whole)[0]
 
 
+def object_elements(text: Column) -> Column:
+    """``array_elements`` if all of them are objects, else null.
+
+    An object is known by its opening brace. Only where a string might start with one too is the text parsed again.
+    """
+    no_strings = ~text.rlike(r'"(?:\{|\\u007[bB])') | F.forall(parse(text, "array<struct<month:string>>"), F.isnotnull)
+
+    def if_objects(elements: Column) -> Column:
+        return F.when(F.forall(elements, lambda element: element.startswith("{")) & no_strings, elements)
+
+    return F.transform(F.array(array_elements(text)), if_objects)[0]
+
+
 def is_object(text: Column) -> Column:
     """Whether the text is exactly one JSON object; never null."""
     elements = array_elements(F.concat(F.lit("["), text, F.lit("]")))
@@ -43,6 +56,11 @@ def as_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
+def as_unquoted_number(value: Column) -> Column:
+    """A variant's value if it is a JSON number, else null."""
+    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
+
+
 def as_number(value: Column) -> Column:
     """A variant's value if it is a JSON number or a quoted plain decimal, else null."""
     is_number = is_plain_decimal(value.try_cast("string")) | (F.schema_of_variant(value) == "DOUBLE")

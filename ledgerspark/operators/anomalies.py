@@ -18,6 +18,7 @@ from ledgerspark.operators.features import (
 from ledgerspark.operators.merge import is_new, latest_transactions, line_up_ledger
 from ledgerspark.operators.skew import lookup_join
 from ledgerspark.schemas import SIGNAL_COLUMNS
+from ledgerspark.sources.workspace import materialize
 
 # How many of the three signals each way of combining them asks for.
 VOTES_NEEDED = {"any": 1, "majority": 2}
@@ -122,8 +123,11 @@ def merge_and_score(
 ) -> DataFrame:
     """``score_by_arrival`` of the ledger as it would be after merging the incoming rows, without storing it."""
     lined_up = line_up_ledger(ledger, incoming)
-    pages = account_pages(lined_up, ARRIVAL_ORDER)
-    return flag_anomalies(add_features(latest_transactions(lined_up), budgets, pages, "expense"), thresholds)
+    pages, merged = account_pages(lined_up, ARRIVAL_ORDER), latest_transactions(lined_up)
+    if pages.cuts is not None:
+        # Cut accounts are read twice more, for what their pages bring forward.
+        merged = materialize(merged, "merged")
+    return flag_anomalies(add_features(merged, budgets, pages, "expense"), thresholds)
 
 
 def score_unpublished(ledger: DataFrame, budgets: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:

@@ -72,14 +72,28 @@ def split_metrics(judged: DataFrame, thresholds: Thresholds, splits: list[str])
 
 def sweep_thresholds(features: DataFrame, truth: str, grid: Grid = SWEEP_GRID) -> DataFrame:
     """The metrics of every setting of the grid against the column ``truth``, flagging on any signal."""
+    return sweep_histogram(level_histogram(features, truth, grid), grid)
+
+
+def level_histogram(features: DataFrame, truth: str, grid: Grid, *by: Column) -> DataFrame:
+    """The ``count`` of rows by ``truth`` and by how many of the grid's values each figure exceeds. Histograms add up."""
+    levels = [
+        F.expr(" + ".join(f"if({figure} > {value!r}d, 1, 0)" for value in axis)).alias(level)
+        for (level, figure), axis in zip(_LEVELS.items(), grid.axes)
+    ]
+    return _tally(features, truth, *by, *levels)
+
+
+def sweep_histogram(histogram: DataFrame, grid: Grid) -> DataFrame:
+    """``sweep_thresholds`` from the rows of one or more ``level_histogram``."""
     settings = ", ".join(
         f"struct({z!r}d as z_thresh, {budget!r}d as budget_thresh, {other!r}d as other_ratio_thresh, "
         f"z_level > {z_no} or budget_level > {budget_no} or other_level > {other_no} as predicted)"
         for (z_no, z), (budget_no, budget), (other_no, other) in product(*map(enumerate, grid.axes))
     )
     # A cell without rows keeps every setting in the result when there is no input.
-    empty_cell = features.sparkSession.sql("select 0, 0, 0, false, 0L")
-    cells = _level_histogram(features, truth, grid).union(empty_cell).selectExpr("*", f"inline(array({settings}))")
+    empty_cell = histogram.sparkSession.sql("select 0, 0, 0, false, 0L")
+    cells = histogram.select(*_LEVELS, "truth", "count").union(empty_cell).selectExpr("*", f"inline(array({settings}))")
     return _metrics(cells, THRESHOLD_COLUMNS, F.col("predicted"))
 
 
@@ -92,7 +106,7 @@ def learn_thresholds(judged: DataFrame, grid: Grid = TUNING_GRID) -> Thresholds:
     """The setting of the grid, under either way of combining signals, with the best F1 against ``verdict``."""
     axes = grid.axes
     counts = np.zeros((2, *(len(axis) + 1 for axis in axes)), dtype=np.int64)
-    for z_level, budget_level, other_level, truth, count in _level_histogram(judged, "verdict", grid).collect():
+    for z_level, budget_level, other_level, truth, count in level_histogram(judged, "verdict", grid).collect():
         counts[int(truth), z_level, budget_level, other_level] = count
 
     def f1(logic: str) -> np.ndarray:
@@ -128,14 +142,6 @@ def _metrics(tally: DataFrame, by: list[str], predicted: Column) -> DataFrame:
     )
 
 
-def _level_histogram(features: DataFrame, truth: str, grid: Grid) -> DataFrame:
-    levels = [
-        F.expr(" + ".join(f"if({figure} > {value!r}d, 1, 0)" for value in axis)).alias(level)
-        for (level, figure), axis in zip(_LEVELS.items(), grid.axes)
-    ]
-    return _tally(features, truth, *levels)
-
-
 def _flagged_per_setting(histogram: np.ndarray, votes_needed: int) -> np.ndarray:
     """The rows that each setting flags. Cumulative sums count the rows that stay quiet on the chosen signals."""
     quiet = histogram.cumsum(0).cumsum(1).cumsum(2)

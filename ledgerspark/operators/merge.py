@@ -81,22 +81,23 @@ def with_provenance(ledger: DataFrame) -> DataFrame:
     )
 
 
-def place_after(rows: DataFrame, stored: DataFrame, position: str = "seq") -> tuple[DataFrame, int]:
-    """The rows with their positions shifted, in order, past the last stored one; and that last position.
+def place_after(rows: DataFrame, last: int, position: str = "seq") -> tuple[DataFrame, int]:
+    """The rows with their positions shifted, in order, past ``last``; and the last position after that.
 
     Gaps are kept, so that nothing is sorted, unless they would use up most of the remaining positions.
     """
-    sides = rows.selectExpr(f"{position} as own", "null as stored").union(stored.selectExpr("null", position))
-    lowest, highest, last = (bound or 0 for bound in sides.selectExpr("min(own)", "max(own)", "max(stored)").first())
-    if highest - lowest < (_LAST_POSITION - last) // 2:
-        return rows.withColumn(position, F.col(position) - lowest + (last + 1)), last
+    lowest, highest, count = rows.agg(F.min(position), F.max(position), F.count("*")).first()
+    if lowest is None:
+        return rows, last
+    if highest - lowest < (_LAST_POSITION - max(last, 0)) // 2:
+        return rows.withColumn(position, F.col(position) - lowest + (last + 1)), highest - lowest + last + 1
     numbered = number_rows(rows, [], [position], "_number")
-    return numbered.withColumn(position, F.col("_number") + last).drop("_number"), last
+    return numbered.withColumn(position, F.col("_number") + last).drop("_number"), last + count
 
 
 def line_up(stored: DataFrame, incoming: DataFrame, position: str = "seq") -> DataFrame:
     """All stored rows and then all incoming ones, matched by column name, under one arrival order."""
-    placed, _ = place_after(incoming, stored, position)
+    placed, _ = place_after(incoming, stored.agg(F.max(position)).first()[0] or 0, position)
     return stored.unionByName(placed, allowMissingColumns=True)
 
 
@@ -135,7 +136,8 @@ def unseen_alerts(known: DataFrame, fetched: DataFrame) -> DataFrame:
     Only the known rows of the fetched accounts and days take part in the comparison.
     """
     day = ["account_id", "txn_date"]
-    nearby = lookup_join(known.select(TRANSACTION_COLUMNS), fetched.select(day).distinct(), day, "left_semi")
+    # The known rows keep their ids through the join, so that even the copies of one transaction can be salted apart.
+    nearby = lookup_join(known, fetched.select(day).distinct(), day, "left_semi").select(TRANSACTION_COLUMNS)
     both = fetched.withColumn("_is_fetched", F.lit(True)).unionByName(
         nearby.withColumn("_is_fetched", F.lit(False)), allowMissingColumns=True
     )

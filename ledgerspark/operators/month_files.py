@@ -12,8 +12,8 @@ from ledgerspark.operators.skew import lookup_join
 FILE_KEY = ["account_id", "month_key"]
 RECORD_COLUMNS = ["txn_date", "merchant_clean", "amount", "category", "source_tag"]
 
-# The declared fields of a record. All are read as text, because ``record_values`` checks their types itself.
-_RECORD_SCHEMA = "date string, merchant_clean string, amount string, category string, source string"
+# The declared fields of a record. They are read untyped, so that each value's own JSON type can be checked.
+_RECORD_SCHEMA = "date variant, merchant_clean variant, amount variant, category variant, source variant"
 
 
 def inspect_files(files: DataFrame) -> DataFrame:
@@ -22,9 +22,7 @@ def inspect_files(files: DataFrame) -> DataFrame:
     A file is ``wrong_name`` unless named like ``2025-07.json``, and ``unreadable`` unless it is one complete JSON
     array of objects. The intact beginning of a cut file does not count.
     """
-    text = F.col("file_text")
-    objects = strict_json.parse(text, "array<struct<month:string>>")
-    records = F.when(F.forall(objects, F.isnotnull), strict_json.array_elements(text))
+    records = strict_json.object_elements(F.col("file_text"))
     problem = F.when(~_is_well_named(), "wrong_name").when(F.col("records").isNull(), "unreadable")
     return compute_once(files, records=records).withColumns({"month_key": _named_month(), "problem": problem})
 
@@ -36,28 +34,35 @@ def readable_files(files: DataFrame) -> DataFrame:
 
 def record_values(elements: DataFrame) -> DataFrame:
     """Add ``RECORD_COLUMNS`` from the compact JSON in ``record``. A field of the wrong type gives null."""
-    record, fields = F.col("record"), F.col("_fields")
+    fields = F.col("_fields")
+    return elements.withColumn("_fields", strict_json.parse(F.col("record"), _RECORD_SCHEMA)).select(
+        *elements.columns,
+        leading_day(strict_json.as_string(fields["date"])).alias("txn_date"),
+        strict_json.as_string(fields["merchant_clean"]).alias("merchant_clean"),
+        strict_json.as_unquoted_number(fields["amount"]).alias("amount"),
+        strict_json.as_string(fields["category"]).alias("category"),
+        strict_json.as_string(fields["source"]).alias("source_tag"),
+    )
 
-    def is_quoted(name: str) -> Column:
-        return record.contains(f'"{name}":"')
 
-    def text(name: str) -> Column:
-        return F.when(is_quoted(name), fields[name])
+def file_elements(inspected: DataFrame) -> DataFrame:
+    """Each ``record`` of the readable ones among ``inspect_files``, with its ``record_no``.
 
-    return elements.withColumn("_fields", strict_json.parse(record, _RECORD_SCHEMA)).select(
-        *elements.columns,
-        leading_day(fields["date"]).alias("txn_date"),
-        text("merchant_clean").alias("merchant_clean"),
-        F.when(~is_quoted("amount"), fields["amount"].try_cast("double")).alias("amount"),
-        text("category").alias("category"),
-        text("source").alias("source_tag"),
-    )
+    An empty array gives one row in which both are null, so that the file is not lost.
+    """
+    items = F.posexplode_outer("records").alias("place", "record")
+    elements = inspected.where("problem is null").select("file_id", *FILE_KEY, items)
+    return elements.withColumn("record_no", F.col("place") + 1).drop("place")
 
 
 def file_records(files: DataFrame) -> DataFrame:
     """One typed row per element of each readable file. The month is the file's, whatever the record says."""
-    elements = readable_files(files).select("file_id", *FILE_KEY, F.posexplode("records").alias("place", "record"))
-    return record_values(elements.withColumn("record_no", F.col("place") + 1).drop("place"))
+    return record_values(file_elements(inspect_files(files)).where("record is not null"))
+
+
+def named_files(files: DataFrame) -> DataFrame:
+    """The files that are named for a month, with that ``month_key``. Nothing is parsed."""
+    return files.where(_is_well_named()).withColumn("month_key", _named_month())
 
 
 def file_documents(files: DataFrame) -> DataFrame:
@@ -73,9 +78,12 @@ def file_documents(files: DataFrame) -> DataFrame:
 
 def file_drift(files: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per readable file, the transactions that it shares with the ledger's month, lacks, or holds alone."""
-    # The outer explode gives an empty array one row without a record, which keeps the file in the result.
-    published = record_values(readable_files(files).select(*FILE_KEY, F.explode_outer("records").alias("record")))
-    months = files.where(_is_well_named()).select("account_id", _named_month().alias("month_key"))
+    return element_drift(file_elements(inspect_files(files)), named_files(files).select(FILE_KEY), ledger)
+
+
+def element_drift(elements: DataFrame, months: DataFrame, ledger: DataFrame) -> DataFrame:
+    """``file_drift`` from ``file_elements``. Only the ledger rows of the accounts and ``months`` listed take part."""
+    published = record_values(elements)
     booked = lookup_join(with_month_key(ledger), months, FILE_KEY, "left_semi")
 
     name = F.trim(or_empty(F.col("merchant_clean"))).alias("name")

@@ -1,12 +1,15 @@
 """Published months: their layout, and adding records to them.
 
-A file per account and month would mean billions of small files. So months are published as JSON Lines, a folder
-per month and a line per account::
+A month of an account is one JSON array, however long. A file for each would mean billions of small files, and a row
+for each would have to hold a month of any size. So the arrays are written as ordered text, a folder per month and a
+record per line, and each line starts with its account, month, ``record_no`` and ledger ``seq``, separated by tabs::
 
-    {"account_id":7,"month":"2025-07","offset":0,"seq":[null,41],"transactions":[{...},{...}]}
+    7   2025-07   1        [{"date":"2025-07-01",...},
+    7   2025-07   2   41   {"date":"2025-07-03",...}]
+    8   2025-07            []
 
-``seq`` names the ledger row behind each record, where known. A month too long for one array continues in further
-lines, and ``offset`` counts the records before a line. Records travel as JSON text, so unknown fields survive.
+The last fields of an account's lines, in the order of the files, are its array. Any number of tasks can write and read
+it. Records travel as JSON text, so unknown fields survive.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,15 +18,18 @@ from pyspark.sql import functions as F
 from ledgerspark import schemas
 from ledgerspark.functions import strict_json
 from ledgerspark.functions.dates import leading_day
+from ledgerspark.functions.text import or_empty
 from ledgerspark.operators.common import compute_once, with_month_key
 from ledgerspark.operators.merge import transaction_key
-from ledgerspark.operators.month_files import FILE_KEY, readable_files, record_values
+from ledgerspark.operators.month_files import FILE_KEY, record_values
 from ledgerspark.operators.pages import Pages, Sum, over_pages, plan_pages
-from ledgerspark.session import MAX_ARRAY_RECORDS, setting
 
-# SQL that reads a line's key from its start, without parsing the records.
-LINE_ACCOUNT = """cast(substring_index(substring_index(value, ',', 1), ':', -1) as bigint)"""
-LINE_MONTH = """substring_index(substring_index(value, '"', 6), '"', -1)"""
+# SQL for the fields of a line.
+LINE_ACCOUNT, LINE_RECORD_NO, _LINE_SEQ = (f"try_cast(split_part(value, '\\t', {n}) as bigint)" for n in (1, 3, 4))
+LINE_MONTH = "split_part(value, '\\t', 2)"
+_LINE_RECORD = "nullif(trim(both '[],' from substring_index(value, '\\t', -1)), '')"
+
+ELEMENT_COLUMNS = [*FILE_KEY, "record_no", "seq", "record"]
 
 
 def record_fields(rows: DataFrame, month: Column) -> Column:
@@ -48,7 +54,7 @@ def ledger_records(ledger: DataFrame) -> DataFrame:
 
 
 def upsert_records(stored: DataFrame, added: DataFrame) -> DataFrame:
-    """The ``line_records`` of some months followed by ``ledger_records``, keeping the first of each transaction.
+    """The ``element_records`` of some months followed by ``ledger_records``, keeping the first of each transaction.
 
     A stored record thus wins and is not refreshed. ``position`` orders the result, ``is_added`` marks the new
     records, and ``is_change`` also marks stored ones whose own repeats were dropped.
@@ -70,61 +76,57 @@ def file_pages(records: DataFrame, order: str) -> Pages:
 
 
 def pack_records(records: DataFrame, pages: Pages) -> DataFrame:
-    """Pack records into published lines, in the order of ``file_pages``. No array outgrows ``MAX_ARRAY_RECORDS``."""
-    array_no = F.expr(f"(record_no - 1) div {setting(records.sparkSession, MAX_ARRAY_RECORDS)}")
-    numbered = over_pages(records, pages, [Sum("record_no", F.lit(1), running=True)])
-    items = F.sort_array(F.collect_list(F.struct("record_no", "seq", "record"))).alias("items")
-    arrays = numbered.groupBy(*FILE_KEY, array_no).agg((F.min("record_no") - 1).alias("offset"), items)
-    return arrays.select(_line(F.col("offset"), F.col("items.seq"), F.col("items.record")))
+    """Records as published lines, in the order of ``file_pages``. A month's only, null record gives an empty array."""
+    numbered = over_pages(records, pages, [Sum("record_no", F.lit(1), running=True), Sum("last_no", F.lit(1))])
+    keys = (*map(F.col, FILE_KEY), F.expr("if(record is null, null, record_no)"), F.col("seq"))
+    fields = (*(or_empty(key.cast("string")) for key in keys), array_text(F.expr("record_no = last_no")))
+    return numbered.select(F.concat_ws("\t", *fields).alias("value"))
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """Readable month files as published lines, their records unchanged."""
-    return readable_files(files).select(_line(F.lit(0), F.array().cast("array<bigint>"), F.col("records")))
+def array_text(is_last: Column) -> Column:
+    """A numbered ``record`` with the brackets or the comma that make it a line of its JSON array."""
+    return F.concat_ws("", F.when(F.col("record_no") == 1, "["), "record", F.when(is_last, "]").otherwise(","))
 
 
-def with_line_key(lines: DataFrame) -> DataFrame:
-    """Add ``account_id`` and ``month_key`` to published lines."""
-    return lines.selectExpr("value", f"{LINE_ACCOUNT} as account_id", f"{LINE_MONTH} as month_key")
+def line_elements(lines: DataFrame) -> DataFrame:
+    """Add ``ELEMENT_COLUMNS`` to published lines. The line of an empty array has a null ``record``."""
+    fields = (LINE_ACCOUNT, LINE_MONTH, LINE_RECORD_NO, _LINE_SEQ, _LINE_RECORD)
+    return lines.withColumns({name: F.expr(field) for name, field in zip(ELEMENT_COLUMNS, fields)})
 
 
-def line_files(lines: DataFrame) -> DataFrame:
-    """Published lines as a ``month_files`` table. A month that continues over several lines gives as many files."""
-    return with_line_key(lines).select(
-        F.xxhash64(F.substring_index("value", ",", 3)).alias("file_id"),
-        "account_id",
-        F.concat("month_key", F.lit(".json")).alias("file_name"),
-        F.regexp_extract("value", r'(?s)"transactions":(.*)\}', 1).alias("file_text"),
-    )
+def element_records(elements: DataFrame) -> DataFrame:
+    """One typed row per record of published months, with its ``record_no`` in the month and its ``seq``."""
+    return record_values(elements.where("record is not null").select(ELEMENT_COLUMNS))
+
+
+def element_months(elements: DataFrame) -> DataFrame:
+    """The account and month of each array, from its first line."""
+    return elements.where("coalesce(record_no, 1) = 1").select(FILE_KEY)
+
 
+def element_files(elements: DataFrame) -> DataFrame:
+    """Published months as a ``month_files`` table, for jobs that need each month as one text."""
+    records = F.sort_array(F.collect_list(F.struct("record_no", "record")))["record"]
+    files = elements.groupBy(FILE_KEY).agg(F.format_string("[%s]", F.array_join(records, ",")).alias("file_text"))
+    name = F.concat("month_key", F.lit(".json")).alias("file_name")
+    return files.select(published_file_id(), "account_id", name, "file_text")
 
-def line_records(lines: DataFrame) -> DataFrame:
-    """One typed row per record of published lines, with its ``record_no`` in the month and its ``seq``."""
-    return record_values(_line_elements(lines, "string"))
 
+def published_file_id() -> Column:
+    """The ``file_id`` of a month that a job has published."""
+    return F.xxhash64(*FILE_KEY).alias("file_id")
 
-def describe_months(lines: DataFrame) -> DataFrame:
-    """Per published month: its counts, its exact net amount, and the days of its first and last record."""
-    records = _line_elements(lines, "struct<date:string,amount:double,any_anomaly:boolean>")
-    day = leading_day(F.col("record.date"))
-    return records.groupBy(FILE_KEY).agg(
+
+def describe_months(elements: DataFrame) -> DataFrame:
+    """Per published month with records: its counts, its exact net amount, and its first and last record's day."""
+    fields = strict_json.parse(F.col("record"), "date string, amount variant, any_anomaly string")
+    day, amount = leading_day(F.col("fields.date")), strict_json.as_unquoted_number(F.col("fields.amount"))
+    months = compute_once(elements.where("record is not null"), fields=fields).groupBy(FILE_KEY)
+    return months.agg(
         F.count("*").alias("record_count"),
         F.count("seq").alias("added_count"),
-        F.zeroifnull(F.sum(F.col("record.amount").try_cast("decimal(38,12)"))).cast("double").alias("net_amount"),
-        F.count_if("record.any_anomaly").alias("flagged_count"),
+        F.zeroifnull(F.sum(amount.try_cast("decimal(38,12)"))).cast("double").alias("net_amount"),
+        F.count_if(F.col("fields.any_anomaly") == "true").alias("flagged_count"),
         F.min_by(day, "record_no").alias("first_date"),
         F.max_by(day, "record_no").alias("last_date"),
     )
-
-
-def _line_elements(lines: DataFrame, record_type: str) -> DataFrame:
-    schema = f"account_id bigint, month string, offset bigint, seq array<bigint>, transactions array<{record_type}>"
-    parsed = compute_once(lines, line=strict_json.parse(F.col("value"), schema)).select("line.*")
-    items = F.posexplode(F.arrays_zip("seq", F.col("transactions").alias("record"))).alias("place", "item")
-    elements = parsed.select("account_id", F.col("month").alias("month_key"), "offset", items)
-    return elements.selectExpr(*FILE_KEY, "offset + place + 1 as record_no", "item.*")
-
-
-def _line(offset: Column, seqs: Column, records: Column) -> Column:
-    layout = '{"account_id":%s,"month":"%s","offset":%s,"seq":%s,"transactions":[%s]}'
-    return F.format_string(layout, *FILE_KEY, offset, F.to_json(seqs), F.array_join(records, ",")).alias("value")

@@ -3,7 +3,7 @@
 In arrival order, a row's scores depend on its own month and on the four rows before it in its category. Incoming
 rows, and the rows that they replace, lie in the months that receive rows. So nothing changes for a row that arrived
 before the first row of those months. That position is the account's ``from_seq``, and ``from_month`` is the
-earliest month with a row at or after it.
+earliest month with a row at or after it. All that is needed of the months before it are their ``month_edges``.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -18,18 +18,29 @@ from ledgerspark.operators.skew import Lookup, lookup_join
 from ledgerspark.sources.workspace import materialize
 
 
+def month_edges(scored: DataFrame) -> DataFrame:
+    """Per account and month, each category's last rows, and a row ``is_first`` with the month's first position."""
+    rows = scored.select("seq", "account_id", "txn_date", "amount", "category", month_start(F.col("txn_date")).alias("month"))
+    lasts = top_per_group(rows, ["account_id", "month", "category"], [F.desc("seq")], ROLLING_ROWS - 1, "_from_end")
+    firsts = rows.groupBy("account_id", F.col("month").alias("txn_date")).agg(F.min("seq").alias("seq"))
+    edges = lasts.drop("month", "_from_end").withColumn("is_first", F.lit(False))
+    return edges.unionByName(firsts.withColumn("is_first", F.lit(True)), allowMissingColumns=True)
+
+
 class Rescoring:
-    """What merging some incoming ledger rows, already placed after all stored ones, does to a scored ledger."""
+    """What merging some incoming ledger rows, already placed after all stored ones, does to a scored ledger.
 
-    def __init__(self, scored: DataFrame, incoming: DataFrame):
-        self._incoming = incoming
-        self._history = scored.select(incoming.columns)
-        self._reach = materialize(_reach(self._history, incoming), "rescoring-reach")
-        self._bounds = Lookup(self._reach.drop("months"), ["account_id"])
+    ``reopened_months`` are those in which scored rows change, written like ``2024-03``. ``has_unscored_accounts`` says
+    whether any rows are for an account without scores; ``rescored`` then needs its ledger rows of all months.
+    """
 
-    def reopened_months(self) -> DataFrame:
-        """Every ``month`` in which scored rows change."""
-        return self._reach.select(F.explode("months").alias("month"))
+    def __init__(self, edges: DataFrame, incoming: DataFrame):
+        self._incoming, self._edges = incoming, edges
+        reach = materialize(_reach(edges, incoming), "rescoring-reach")
+        self._bounds = Lookup(reach.drop("months"), ["account_id"])
+        months = [row[0] for row in reach.select(F.explode_outer("months")).distinct().collect()]
+        self.reopened_months = sorted(month.isoformat()[:7] for month in months if month)
+        self.has_unscored_accounts = None in months
 
     def unchanged(self, scored: DataFrame) -> DataFrame:
         """Those of some scored rows that stay as they are."""
@@ -42,17 +53,18 @@ class Rescoring:
         """
         touched = self._bounds.join(with_provenance(dated(ledger)).unionByName(self._incoming), "inner")
         reopened = latest_transactions(touched.where("from_month is null or txn_date >= from_month"))
-        closed = self._bounds.join(self._history, "inner").where("txn_date < from_month")
+        closed = self._bounds.join(self._edges.where("not is_first").drop("is_first"), "inner").where("txn_date < from_month")
         lead_in = top_per_group(closed, ["account_id", "category"], [F.desc("seq")], ROLLING_ROWS - 1, "_from_end")
-        rows = materialize(reopened.unionByName(lead_in.drop("_from_end")), "rows-to-score")
-        scored = score_by_arrival(rows, budgets, thresholds)
+        rows = reopened.unionByName(lead_in.drop("_from_end"), allowMissingColumns=True)
+        scored = score_by_arrival(materialize(rows, "rows-to-score"), budgets, thresholds)
         return scored.where("from_seq is null or seq >= from_seq").drop("from_seq", "from_month")
 
 
-def _reach(history: DataFrame, incoming: DataFrame) -> DataFrame:
+def _reach(edges: DataFrame, incoming: DataFrame) -> DataFrame:
     """Per touched account, ``from_seq``, ``from_month`` and the reopened ``months``; all null if it has no scores."""
-    touched = lookup_join(history, incoming.select("account_id").distinct(), ["account_id"], "left_semi")
-    rows = touched.withColumn("is_scored", F.lit(True)).unionByName(incoming.withColumn("is_scored", F.lit(False)))
+    touched = lookup_join(edges, incoming.select("account_id").distinct(), ["account_id"], "left_semi")
+    place = ["account_id", "txn_date", "seq"]
+    rows = touched.select(*place, F.lit(True).alias("is_scored")).union(incoming.select(*place, F.lit(False)))
     months = rows.groupBy("account_id", month_start(F.col("txn_date")).alias("month")).agg(
         F.min("seq").alias("first_seq"),
         F.max("seq").alias("last_seq"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerspark import schemas
 from ledgerspark.operators import merge
 from ledgerspark.operators.alerts import DEFAULT_BANK, Bank, alert_transactions, rejected_messages
-from ledgerspark.plans.state import MASTER, NEW_ROWS, open_state
+from ledgerspark.plans.state import MASTER, NEW_ROWS, last_position, open_state, parts_holding, place_in, retag_published
 from ledgerspark.sources.outputs import Outputs
 from ledgerspark.sources.store import Store
 from ledgerspark.sources.tables import Tables
@@ -20,17 +20,30 @@ log = logging.getLogger(__name__)
 def fetch_into_master(store: Store, tables: Tables, bank: Bank = DEFAULT_BANK) -> tuple[DataFrame, dict[str, int]]:
     """Merge the mail's transactions into the master, without committing. Returns the unseen ones, and counts.
 
-    If the mail holds no transaction, the master is left as it is.
+    The first fetch collapses the master's own repeats. Later ones read only the mail's months and append. If the mail
+    holds no transaction, the master is left as it is.
     """
     fetched = materialize(alert_transactions(tables.messages(), tables.rules(), bank), "fetched")
     extracted_rows = fetched.count()
     if not extracted_rows:
         return fetched, {"extracted_rows": 0, "new_alerts": 0}
-    store.replace(MASTER, merge.merge_alerts(store.read(MASTER), fetched))
-    unseen = store.read(MASTER, NEW_ROWS)
+    if store.notes(MASTER).get("is_collapsed"):
+        retag_published(store, MASTER)
+        unseen = append_unseen(store, fetched)
+    else:
+        store.replace(MASTER, merge.merge_alerts(store.read(MASTER), fetched))
+        store.notes(MASTER)["is_collapsed"] = True
+        last_position(store, MASTER)
+        unseen = store.read(MASTER, NEW_ROWS)
     return unseen, {"extracted_rows": extracted_rows, "new_alerts": unseen.count()}
 
 
+def append_unseen(store: Store, fetched: DataFrame) -> DataFrame:
+    """Append the transactions that the master lacks, and return them as master rows. They are read more than once."""
+    known = store.read(MASTER, parts_holding(fetched))
+    return store.append(MASTER, merge.unseen_alerts(known, place_in(store, MASTER, merge.as_master_rows(fetched))))
+
+
 def fetch_alerts(tables: Tables, folder: str, bank: Bank = DEFAULT_BANK) -> DataFrame:
     """Merge the transactions in the landed mail into the stored alert master, and return the master."""
     store = open_state(tables, folder, MASTER)

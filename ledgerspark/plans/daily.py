@@ -4,7 +4,7 @@ Each stage commits its tables together with the note that it has finished. A run
 leaves the state of its last finished stage, and the next call continues from there.
 
 The first run scores all history, as does one after the budgets or thresholds have changed. Any other run reaches
-the same scores by working on the months that its rows reopen.
+the same scores by reading and writing only the months that its rows reopen.
 """
 
 import logging
@@ -22,20 +22,20 @@ from ledgerspark.operators.month_files import FILE_KEY
 from ledgerspark.operators.month_lines import describe_months
 from ledgerspark.plans import scoring
 from ledgerspark.plans.alerts import fetch_into_master
-from ledgerspark.plans.publishing import published_lines, unpublished_rows, upsert_months
+from ledgerspark.plans.publishing import published_elements, unpublished_rows, upsert_months
 from ledgerspark.plans.state import (
     FULLY_SCORED,
     LEDGER,
     MASTER,
     NEW_ROWS,
     SCORED,
-    import_month_files,
     open_state,
+    parts_holding,
     retag_published,
 )
 from ledgerspark.sources.store import Store, Table
 from ledgerspark.sources.tables import Tables
-from ledgerspark.sources.workspace import materialize
+from ledgerspark.sources.workspace import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -58,23 +58,24 @@ def run_daily(
     if stop_after not in (None, *STAGES):
         raise ValueError(f"unknown stage {stop_after!r}; choose from {STAGES}")
     store = open_state(tables, folder, MASTER, LEDGER)
-    import_month_files(store, tables)
     run = store.progress.get("daily_run")
     if run is None or run["finished"] == list(STAGES):
         run = {"finished": [], "counts": {}}
     stages = _Stages(store, tables, recover, bank)
     for name in STAGES[len(run["finished"]) : STAGES.index(stop_after or STAGES[-1]) + 1]:
-        counts = getattr(stages, name)() or {}
+        with scratch_scope(tables.spark):
+            counts = getattr(stages, name)() or {}
         run = {"finished": [*run["finished"], name], "counts": run["counts"] | counts}
         store.commit(daily_run=run)
         log.info("finished stage %s: %s", name, run["counts"])
     return store.read(RECEIPTS)
 
 
-def touched_months(store: Store) -> DataFrame:
+def touched_months(store: Store, tables: Tables) -> DataFrame:
     """For each account and month that the last run published to, the totals of the ledger and of the month's file."""
-    files = describe_months(published_lines(store, store.read(RECEIPTS)))
-    months = with_month_key(store.read(SCORED)).groupBy(FILE_KEY)
+    receipts = store.read(RECEIPTS)
+    files = describe_months(published_elements(store, tables, receipts))
+    months = with_month_key(store.read(SCORED, parts_holding(receipts))).groupBy(FILE_KEY)
     totals = months.agg(
         F.count("*").alias("ledger_rows"),
         total_amount(F.col("amount")).alias("net_amount"),
@@ -96,7 +97,7 @@ class _Stages:
         self.store.clear(RECEIPTS)
         if self.takes_up_new_rows and self.store.folders(LEDGER, NEW_ROWS):
             left_over = unpublished_rows(self.store, self.tables.budgets())
-            self.store.append(RECEIPTS, upsert_months(self.store, left_over))
+            self.store.append(RECEIPTS, upsert_months(self.store, self.tables, left_over))
 
     def fetch(self) -> dict[str, int]:
         left_over = merge.unmerged_alerts(self.store.read(MASTER, NEW_ROWS))
@@ -114,10 +115,10 @@ class _Stages:
             if not increment.isEmpty():
                 distinct = materialize(merge.latest_transactions(increment), "increment")
                 scoring.upsert_and_rescore(store, distinct, budgets)
-        return scoring.scoring_counts(store)
+        return scoring.evaluate_scores(store)
 
     def publish(self) -> None:
-        self.store.append(RECEIPTS, upsert_months(self.store, self.store.read(SCORED, NEW_ROWS)))
+        self.store.append(RECEIPTS, upsert_months(self.store, self.tables, self.store.read(SCORED, NEW_ROWS)))
 
     def retag(self) -> None:
         retag_published(self.store, MASTER, LEDGER, SCORED)

@@ -1,6 +1,6 @@
 """Jobs that publish the ledger as JSON, by account and month or as one flat export."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark import schemas
@@ -8,23 +8,38 @@ from ledgerspark.operators import month_files, month_lines
 from ledgerspark.operators.anomalies import score_by_date, score_unpublished
 from ledgerspark.operators.common import with_month_key
 from ledgerspark.operators.month_files import FILE_KEY
-from ledgerspark.operators.skew import lookup_join
+from ledgerspark.operators.skew import Lookup, lookup_join
 from ledgerspark.plans.scoring import saved_thresholds
-from ledgerspark.plans.state import LEDGER, MONTHS, SCORED, import_month_files, open_state, retag_published
+from ledgerspark.plans.state import (
+    LEDGER,
+    MONTHS,
+    MONTHS_REBUILT,
+    SCORED,
+    SET_ASIDE,
+    open_state,
+    retag_published,
+    standing_files,
+)
 from ledgerspark.sources.outputs import Outputs
 from ledgerspark.sources.store import Store, partitions_of
 from ledgerspark.sources.tables import Tables
 from ledgerspark.sources.workspace import materialize
 
 
-def upsert_months(store: Store, rows: DataFrame) -> DataFrame:
+def upsert_months(store: Store, tables: Tables, rows: DataFrame) -> DataFrame:
     """Add dated ledger rows, which are read more than once, to their published months, without committing.
 
-    Only the folders of months that change are rewritten, and in them the lines of other accounts are copied
-    unparsed. Returns the rows with ``is_added``, which is false where the month already held the transaction.
+    Of the input's month files only the touched ones are parsed, and unreadable ones among them are set aside. Only the
+    folders of months that change are rewritten, and in them the lines of other accounts are copied unparsed. Returns
+    the rows with ``is_added``, which is false where the month already held the transaction.
     """
     added = month_lines.ledger_records(rows)
-    stored = month_lines.line_records(published_lines(store, rows))
+    own, files = _months_of(store, tables, rows)
+    inspected = month_files.inspect_files(files)
+    inspected = materialize(inspected.withColumn("file_text", F.expr("if(problem is null, null, file_text)")), "files")
+    if not (unreadable := inspected.where("problem is not null")).isEmpty():
+        store.append(SET_ASIDE, unreadable)
+    stored = month_lines.element_records(_with_files(own, inspected))
     records = materialize(month_lines.upsert_records(stored, added), "month-records")
     months = partitions_of(records.where("is_change"), "month_key")
     if months:
@@ -33,11 +48,10 @@ def upsert_months(store: Store, rows: DataFrame) -> DataFrame:
     return rows.join(records.where("is_added").select("seq", "is_added"), "seq", "left").fillna(False, ["is_added"])
 
 
-def published_lines(store: Store, rows: DataFrame) -> DataFrame:
-    """The published lines of the accounts and months of some ledger rows. Other months' folders are not read."""
-    wanted = with_month_key(rows).select(FILE_KEY)
-    lines = month_lines.with_line_key(store.read(MONTHS, partitions_of(wanted, "month_key")))
-    return lookup_join(lines, wanted.distinct(), FILE_KEY, "left_semi")
+def published_elements(store: Store, tables: Tables, rows: DataFrame) -> DataFrame:
+    """The elements of the published months of some ledger rows' accounts. Other months are not read."""
+    own, files = _months_of(store, tables, rows)
+    return _with_files(own, month_files.inspect_files(files))
 
 
 def unpublished_rows(store: Store, budgets: DataFrame) -> DataFrame:
@@ -54,13 +68,12 @@ def publish_new_rows(tables: Tables, folder: str) -> DataFrame:
     store = open_state(tables, folder, LEDGER)
     new_rows = unpublished_rows(store, tables.budgets())
     if not new_rows.isEmpty():
-        import_month_files(store, tables)
-        upsert_months(store, new_rows)
+        upsert_months(store, tables, new_rows)
         store.commit()
         retag_published(store, LEDGER, SCORED)
         store.commit()
     added = new_rows.select("seq", F.lit(True).alias("is_added"))
-    records = month_lines.line_records(published_lines(store, new_rows))
+    records = month_lines.element_records(published_elements(store, tables, new_rows))
     return lookup_join(records, added, ["seq"], "left").fillna(False, ["is_added"])
 
 
@@ -71,28 +84,40 @@ def rebuild_months(tables: Tables, folder: str) -> DataFrame:
     scored = score_by_date(ledger, tables.budgets(), saved_thresholds(tables.spark, folder))
     pages = month_lines.file_pages(with_month_key(ledger), "seq")
     lines = store.replace(MONTHS, month_lines.pack_records(month_lines.ledger_records(scored), pages))
-    store.commit()
-    return month_lines.describe_months(lines)
+    store.commit(**{MONTHS_REBUILT: True})
+    return month_lines.describe_months(month_lines.line_elements(lines))
 
 
 def refresh_stale_months(tables: Tables, folder: str) -> DataFrame:
     """Republish from the scored ledger only those months that have drifted from it, and describe them as read back.
 
-    A stale month of which the ledger has no rows is withdrawn. All other months stay as they are.
+    A stale month of which the ledger has no rows becomes an empty array. All other months stay as they are.
     """
     store = open_state(tables, folder, LEDGER)
-    import_month_files(store, tables)
-    ledger = store.read(LEDGER)
-    drift = month_files.file_drift(month_lines.line_files(store.read(MONTHS)), ledger)
+    ledger, own, files = store.read(LEDGER), month_lines.line_elements(store.read(MONTHS)), standing_files(store, tables)
+    published = month_lines.element_months(own).union(files.select(FILE_KEY))
+    drift = month_files.element_drift(_with_files(own, month_files.inspect_files(files)), published, ledger)
     stale = materialize(drift.where("is_stale").select(FILE_KEY), "stale-months")
     months = partitions_of(stale, "month_key")
 
     histories = lookup_join(ledger, stale.select("account_id").distinct(), ["account_id"], "left_semi")
     scored = score_by_date(histories, tables.budgets(), saved_thresholds(tables.spark, folder))
     records = materialize(lookup_join(month_lines.ledger_records(scored), stale, FILE_KEY, "left_semi"), "records")
-    written = _replace_lines(store, months, stale, records, "seq")
+    emptied = stale.join(records.select(FILE_KEY).distinct(), FILE_KEY, "left_anti")
+    written = _replace_lines(store, months, stale, records.unionByName(emptied, allowMissingColumns=True), "seq")
     store.commit()
-    return month_lines.describe_months(lookup_join(month_lines.with_line_key(written), stale, FILE_KEY, "left_semi"))
+    return month_lines.describe_months(lookup_join(month_lines.line_elements(written), stale, FILE_KEY, "left_semi"))
+
+
+def export_months(tables: Tables, folder: str) -> None:
+    """Write each published month that has records as a JSON file of its own, under ``month_arrays``.
+
+    This is for tools that want a file per account and month. A file is streamed by one task, in bounded memory.
+    """
+    records = tables.month_records().select(*FILE_KEY, "record_no", "record")
+    is_last = F.lead("record_no").over(Window.partitionBy(*FILE_KEY).orderBy("record_no")).isNull()
+    lines = records.withColumn("value", month_lines.array_text(is_last)).sortWithinPartitions(*FILE_KEY, "record_no")
+    Outputs(tables.spark, folder).write_text("month_arrays", lines.select(*FILE_KEY, "value"), FILE_KEY)
 
 
 def export_records(tables: Tables, folder: str) -> DataFrame:
@@ -116,8 +141,21 @@ def scan_month_records(tables: Tables, folder: str) -> DataFrame:
     return month_files.file_records(files)
 
 
+def _months_of(store: Store, tables: Tables, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """For the accounts and months of some ledger rows: the elements published here, and the standing input files."""
+    wanted = with_month_key(rows).select(FILE_KEY)
+    months, keys = partitions_of(wanted, "month_key"), Lookup(wanted.distinct(), FILE_KEY)
+    own, files = month_lines.line_elements(store.read(MONTHS, months)), standing_files(store, tables, months)
+    return keys.join(own, "left_semi"), keys.join(files, "left_semi")
+
+
+def _with_files(elements: DataFrame, inspected: DataFrame) -> DataFrame:
+    both = elements.unionByName(month_files.file_elements(inspected), allowMissingColumns=True)
+    return both.select(month_lines.ELEMENT_COLUMNS)
+
+
 def _replace_lines(store: Store, months: list[str], files: DataFrame, records: DataFrame, order: str) -> DataFrame:
     """Within the months, replace the lines of the accounts in ``files`` by the records. Returns the months' lines."""
     packed = month_lines.pack_records(records, month_lines.file_pages(records, order))
-    others = lookup_join(month_lines.with_line_key(store.read(MONTHS, months)), files, FILE_KEY, "left_anti")
+    others = lookup_join(month_lines.line_elements(store.read(MONTHS, months)), files, FILE_KEY, "left_anti")
     return store.replace(MONTHS, packed.union(others.select("value")), months)

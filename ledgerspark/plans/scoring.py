@@ -1,38 +1,49 @@
 """Jobs that score the ledger, tune the detector and keep the anomaly logs."""
 
 import logging
-from dataclasses import asdict, replace
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark import schemas
+from ledgerspark.functions.dates import month_key, month_start
 from ledgerspark.operators import anomalies, evaluation, merge
 from ledgerspark.operators.alerts import DEFAULT_BANK, Bank, alert_transactions
 from ledgerspark.operators.anomalies import Thresholds
 from ledgerspark.operators.features import add_features
-from ledgerspark.operators.rescoring import Rescoring
+from ledgerspark.operators.rescoring import Rescoring, month_edges
 from ledgerspark.operators.revisions import flags_on_arrival
 from ledgerspark.operators.rollups import monthly_anomaly_counts
 from ledgerspark.plans.state import (
-    BY_TAG_AND_QUARTER,
     FULLY_SCORED,
     LEDGER,
     MASTER,
+    MONTH_EDGES,
     NEW_ROWS,
     SCORED,
+    last_position,
     open_state,
     parts_holding,
+    place_in,
 )
 from ledgerspark.sources.outputs import Outputs
-from ledgerspark.sources.store import Store, Table, by_quarter, partitions_of
+from ledgerspark.sources.store import Partitioning, Store, Table, by_quarter, partitions_of
 from ledgerspark.sources.tables import Tables
 from ledgerspark.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 ANOMALY_LOG = Table("anomaly_log", schemas.ANOMALY_LOG, by_quarter("txn_date"))
+DAILY_FINDINGS = Table("anomalies_by_day", schemas.DAILY_FINDINGS, Partitioning("day", "run_day"))
+
+_BY_MONTH_START = Partitioning("month", "left(string(month_start), 7)")
+MONTHLY_COUNTS = Table("monthly_anomaly_counts", schemas.MONTHLY_COUNTS, _BY_MONTH_START)
+MONTHLY_LEVELS = Table("monthly_threshold_levels", schemas.MONTHLY_LEVELS, _BY_MONTH_START)
+
+# A note on the scored table: the months that changed since it was last evaluated. Without the note, all did.
+_UNEVALUATED = "unevaluated_months"
 
 _THRESHOLDS_SCHEMA = "z_thresh double, budget_thresh double, other_ratio_thresh double, combine_logic string"
 
@@ -54,44 +65,62 @@ def scoring_basis(store: Store, budgets: DataFrame) -> str:
 def merge_and_rescore_all(store: Store, incoming: DataFrame, budgets: DataFrame) -> None:
     """Merge incoming ledger rows into the stored ledger and score all of it again, without committing."""
     merged = store.replace(LEDGER, merge.latest_transactions(merge.line_up_ledger(store.read(LEDGER), incoming)))
-    store.replace(SCORED, anomalies.score_by_arrival(merged, budgets, saved_thresholds(store.spark, store.folder)))
+    scored = anomalies.score_by_arrival(merged, budgets, saved_thresholds(store.spark, store.folder))
+    store.replace(MONTH_EDGES, month_edges(store.replace(SCORED, scored)))
+    last_position(store, LEDGER)
     store.progress[FULLY_SCORED] = scoring_basis(store, budgets)
 
 
 def upsert_and_rescore(store: Store, incoming: DataFrame, budgets: DataFrame) -> DataFrame:
     """Upsert distinct, dated ledger rows and rescore only what they can change, without committing.
 
-    An account without scores so far is scored whole. Other accounts stay as they are, and only the quarters that
-    change are rewritten. The rows are read more than once. Returns them scored.
+    Months before the first reopened one are not read, and only those that change are rewritten. The exception is
+    an account whose history has not been scored yet: it is scored whole. Other accounts stay as they are. The rows
+    are read more than once. Returns them scored.
     """
-    ledger_table, scored_table = (replace(table, partitioning=BY_TAG_AND_QUARTER) for table in (LEDGER, SCORED))
-    ledger = store.read(LEDGER)
-    incoming, last_seq = merge.place_after(incoming, ledger)
-    parts = parts_holding(incoming, "txn_date")
-    store.replace(ledger_table, merge.replace_transactions(store.read(LEDGER, parts), incoming), parts)
-
-    change = Rescoring(store.read(SCORED), incoming)
-    parts = parts_holding(change.reopened_months(), "month")
+    last_seq = last_position(store, LEDGER)
+    incoming, parts = place_in(store, LEDGER, incoming), parts_holding(incoming)
+    change = Rescoring(store.read(MONTH_EDGES), incoming)
+    needs_history = change.has_unscored_accounts and FULLY_SCORED not in store.progress
+    recent = [part for part in store.partitions(LEDGER) if part >= min(change.reopened_months + parts)]
+    ledger = store.read(LEDGER, None if needs_history else recent)
+    store.replace(LEDGER, merge.replace_transactions(store.read(LEDGER, parts), incoming), parts)
+
+    parts = [*NEW_ROWS, *change.reopened_months]
     rescored = change.rescored(ledger, budgets, saved_thresholds(store.spark, store.folder))
-    store.replace(scored_table, change.unchanged(store.read(SCORED, parts)).unionByName(rescored), parts)
+    parts = parts_holding(store.replace(SCORED, change.unchanged(store.read(SCORED, parts)).unionByName(rescored), parts))
+    store.replace(MONTH_EDGES, month_edges(_scored_in(store, parts)), parts)
+    if _UNEVALUATED in (notes := store.notes(SCORED)):
+        notes[_UNEVALUATED] = sorted({*notes[_UNEVALUATED], *parts})
     return store.read(SCORED, NEW_ROWS).where(F.col("seq") > last_seq)
 
 
-def scoring_counts(store: Store) -> dict[str, int]:
-    """The counts of all scored rows, of the new ones, and of the new ones that are flagged."""
-    counts = store.read(SCORED).agg(
-        F.count("*").alias("scored_rows"),
-        F.count_if(merge.is_new()).alias("new_rows"),
-        F.count_if(merge.is_new() & F.col("any_anomaly")).alias("newly_flagged_rows"),
-    )
-    return counts.first().asDict()
+def evaluate_scores(store: Store) -> dict[str, int]:
+    """Bring ``monthly_anomaly_counts`` and ``threshold_sweep`` up to date with the scores, without committing.
+
+    The sweep is the agreement of 18 settings with the default flags. Both are kept by month, and only rescored months
+    are read. Returns the counts of all scored rows, of the new ones, and of the new ones that are flagged.
+    """
+    months = store.notes(SCORED).get(_UNEVALUATED)
+    if months != []:
+        scored, month = _scored_in(store, months), month_start(F.col("txn_date")).alias("month_start")
+        levels = evaluation.level_histogram(anomalies.flag_anomalies(scored), "any_anomaly", evaluation.SWEEP_GRID, month)
+        store.replace(MONTHLY_LEVELS, levels, months)
+        store.replace(MONTHLY_COUNTS, monthly_anomaly_counts(scored), months)
+        sweep = evaluation.sweep_histogram(store.read(MONTHLY_LEVELS), evaluation.SWEEP_GRID)
+        Outputs(store.spark, store.folder).write_csv("threshold_sweep", sweep)
+        store.notes(SCORED)[_UNEVALUATED] = []
+    new = store.read(SCORED, NEW_ROWS).where(merge.is_new()).selectExpr("0", "1", "int(any_anomaly)")
+    tallies = new.union(store.read(MONTHLY_LEVELS).selectExpr("count", "0", "0"))
+    names = ("scored_rows", "new_rows", "newly_flagged_rows")
+    return {name: total or 0 for name, total in zip(names, tallies.toDF(*names).agg(*map(F.sum, names)).first())}
 
 
 def score_ledger(tables: Tables, folder: str) -> DataFrame:
     """Merge the alert master's new rows into the stored ledger, rescore all history, and return the scored rows.
 
-    Also writes ``monthly_anomaly_counts``, and the agreement of 18 settings with the default flags as
-    ``threshold_sweep``. If the master is empty, the ledger is scored as it stands and nothing is written.
+    Also writes the tables of ``evaluate_scores``. If the master is empty, the ledger is scored as it stands and
+    nothing is written.
     """
     store = open_state(tables, folder, LEDGER, MASTER)
     incoming = merge.unmerged_alerts(store.read(MASTER, NEW_ROWS))
@@ -99,14 +128,10 @@ def score_ledger(tables: Tables, folder: str) -> DataFrame:
         thresholds = saved_thresholds(tables.spark, folder)
         return anomalies.merge_and_score(store.read(LEDGER), incoming, tables.budgets(), thresholds)
     merge_and_rescore_all(store, incoming, tables.budgets())
-    counts = scoring_counts(store)
+    counts = evaluate_scores(store)
     store.commit(scoring_counts=counts)
     log.info("scored the ledger: %s", counts)
-
-    scored, outputs = store.read(SCORED), Outputs(tables.spark, folder)
-    outputs.write_csv("threshold_sweep", evaluation.sweep_thresholds(anomalies.flag_anomalies(scored), "any_anomaly"))
-    outputs.write_table("monthly_anomaly_counts", monthly_anomaly_counts(scored))
-    return scored
+    return store.read(SCORED)
 
 
 def tune_thresholds(
@@ -150,15 +175,22 @@ def log_pending_anomalies(tables: Tables, folder: str, first_load: int = 1) -> D
 def replay_backlog(tables: Tables, folder: str, run_day: date | None = None, bank: Bank = DEFAULT_BANK) -> DataFrame:
     """Log the anomalies that a daily run would have raised on each day of a mail backlog, in ``anomalies_by_day``.
 
-    Each day with findings replaces its own folder and no other; ``run_day`` reruns just one day. Returns the log.
+    Each day of the backlog replaces its own findings, even by none, and no others; ``run_day`` reruns just one day.
+    Returns the log.
     """
     fetched = materialize(alert_transactions(tables.messages(), tables.rules(), bank), "fetched")
     unseen = materialize(merge.unseen_alerts(tables.master(), fetched), "unseen")
     incoming = unseen.withColumns({"seq": F.col("message_id"), "arrival": F.to_date("landed_at")})
     flagged = flags_on_arrival(tables.ledger(), incoming, tables.budgets()).where("any_anomaly")
     findings = flagged.withColumnRenamed("arrival", "run_day").drop("seq", "landed_at", "any_anomaly")
-    outputs, name = Outputs(tables.spark, folder), "anomalies_by_day"
-    if run_day is None:
-        return outputs.write_partitions(name, findings, ["run_day"])
-    outputs.write_table(f"{name}/run_day={run_day}", findings.where(F.col("run_day") == run_day).drop("run_day"))
-    return outputs.read_table(name, findings.schema)
+    days = partitions_of(fetched, "date(landed_at)") if run_day is None else [str(run_day)]
+    store = Store(tables.spark, folder)
+    store.replace(DAILY_FINDINGS, findings if run_day is None else findings.where(F.col("run_day") == run_day), days)
+    store.commit()
+    return store.read(DAILY_FINDINGS)
+
+
+def _scored_in(store: Store, parts: list[str] | None) -> DataFrame:
+    """The scored rows of the months in ``parts_holding``, or all of them."""
+    scored = store.read(SCORED, parts)
+    return scored if parts is None else scored.where(month_key(F.col("txn_date")).isin(parts))

@@ -1,30 +1,40 @@
 """The tables that jobs keep in a state folder, and how a new folder gets its first content."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerspark import schemas
 from ledgerspark.operators import month_files, month_lines
-from ledgerspark.operators.merge import mark_processed
-from ledgerspark.sources.store import Partitioning, Store, Table, by_quarter, partitions_of
+from ledgerspark.operators.merge import mark_processed, place_after
+from ledgerspark.operators.month_files import FILE_KEY
+from ledgerspark.operators.skew import lookup_join
+from ledgerspark.sources.store import Partitioning, Store, Table, partitions_of
 from ledgerspark.sources.tables import Tables
 
-# New rows lie apart from the others, so that publishing and retagging them never reads or rewrites history.
-BY_TAG = Partitioning("part", "if(source_tag = 'new', 'new', 'settled')", gather=False)
+# Settled rows lie by month and new rows apart from them, so that a day's work leaves the past alone.
+BY_MONTH = Partitioning("month", "coalesce(left(string(txn_date), 7), 'undated')")
+BY_TAG_AND_MONTH = Partitioning("month", f"if(source_tag = 'new', 'new', {BY_MONTH.expression})")
 NEW_ROWS = ("new",)
 
-# Incremental updates go on to sort settled rows into quarters, so that the next one can leave the past alone.
-BY_TAG_AND_QUARTER = Partitioning("part", "if(source_tag = 'new', 'new', string(trunc(txn_date, 'quarter')))")
-
-MASTER = Table("alert_master", schemas.STORED_MASTER, BY_TAG)
-LEDGER = Table("ledger_entries", schemas.STORED_LEDGER, BY_TAG)
-SCORED = Table("scored_ledger", schemas.SCORED_LEDGER, BY_TAG)
-MONTHS = Table("month_files", "value string", Partitioning("month", month_lines.LINE_MONTH), format="text")
+MASTER = Table("alert_master", schemas.STORED_MASTER, BY_TAG_AND_MONTH)
+LEDGER = Table("ledger_entries", schemas.STORED_LEDGER, BY_TAG_AND_MONTH)
+SCORED = Table("scored_ledger", schemas.SCORED_LEDGER, BY_TAG_AND_MONTH)
+MONTH_EDGES = Table("month_edges", schemas.MONTH_EDGES, BY_MONTH)
+MONTHS = Table(
+    "published_months",
+    "value string",
+    Partitioning("month", month_lines.LINE_MONTH, (month_lines.LINE_ACCOUNT, month_lines.LINE_RECORD_NO)),
+    format="text",
+)
 SET_ASIDE = Table("set_aside_files", f"{schemas.MONTH_FILES}, problem string")
 
 # A progress note: every dated ledger row has its scores, and with which budgets and thresholds they were made.
 FULLY_SCORED = "fully_scored"
+# A progress note: all months have been published afresh, so the input's month files no longer count.
+MONTHS_REBUILT = "months_rebuilt"
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -43,7 +53,16 @@ class CurrentTables(Tables):
 
     def month_files(self) -> DataFrame:
         store = Store(self.spark, self.state_folder)
-        return month_lines.line_files(store.read(MONTHS)) if store.has(MONTHS) else super().month_files()
+        if not store.has(MONTHS):
+            return super().month_files()
+        own = month_lines.element_files(month_lines.line_elements(store.read(MONTHS)))
+        return own.unionByName(standing_files(store, self).drop("month_key"))
+
+    def month_records(self) -> DataFrame:
+        store = Store(self.spark, self.state_folder)
+        own = month_lines.element_records(month_lines.line_elements(store.read(MONTHS))).drop("seq")
+        standing = month_files.file_records(standing_files(store, self))
+        return standing.unionByName(own.select("*", month_lines.published_file_id()))
 
 
 def open_state(tables: Tables, folder: str, *needed: Table) -> Store:
@@ -58,21 +77,37 @@ def open_state(tables: Tables, folder: str, *needed: Table) -> Store:
     return store
 
 
-def import_month_files(store: Store, tables: Tables) -> None:
-    """Before a store's first publication, bring the existing month files into its layout.
+def standing_files(store: Store, tables: Tables, months: Collection[str] | None = None) -> DataFrame:
+    """The input's month files, of some months or all, whose place no published month has taken. Nothing is parsed."""
+    if store.progress.get(MONTHS_REBUILT) or not tables.has("month_files"):
+        return month_files.named_files(store.read(Table("no_files", schemas.MONTH_FILES)))
+    files = Tables.month_files(tables)
+    if months is not None:
+        files = files.where(F.col("file_name").isin([f"{month}.json" for month in months]))
+    files = month_files.named_files(files)
+    if not store.folders(MONTHS, months):
+        return files
+    published = month_lines.element_months(month_lines.line_elements(store.read(MONTHS, months)))
+    return lookup_join(files, published, FILE_KEY, "left_anti")
 
-    Files that are unreadable or wrongly named are set aside whole, so that no later write can overwrite them.
-    """
-    if store.has(MONTHS) or not tables.has(MONTHS.name):
-        return
-    files = tables.month_files()
-    store.replace(MONTHS, month_lines.file_lines(files))
-    store.replace(SET_ASIDE, month_files.inspect_files(files).where("problem is not null"))
+
+def parts_holding(rows: DataFrame) -> list[str]:
+    """The partitions of the master, the ledger or its scores that can hold rows of these transactions' months."""
+    return [*NEW_ROWS, *partitions_of(rows, BY_MONTH.expression)]
 
 
-def parts_holding(rows: DataFrame, day_column: str) -> list[str]:
-    """The partitions of the ledger or its scores that can hold rows of these days' months."""
-    return [*NEW_ROWS, "settled", *partitions_of(rows, by_quarter(day_column).expression)]
+def last_position(store: Store, table: Table) -> int:
+    """The highest position given out in the master or the ledger. The table is read only if it has not been noted."""
+    notes = store.notes(table)
+    if "last_position" not in notes:
+        notes["last_position"] = store.read(table).agg(F.max(_position(table))).first()[0] or 0
+    return notes["last_position"]
+
+
+def place_in(store: Store, table: Table, rows: DataFrame) -> DataFrame:
+    """The rows with their positions shifted past all that the master or the ledger has given out."""
+    placed, store.notes(table)["last_position"] = place_after(rows, last_position(store, table), _position(table))
+    return placed
 
 
 def retag_published(store: Store, *tables: Table) -> None:
@@ -80,3 +115,7 @@ def retag_published(store: Store, *tables: Table) -> None:
     for table in tables:
         if store.folders(table, NEW_ROWS):
             store.replace(table, mark_processed(store.read(table, NEW_ROWS)), NEW_ROWS)
+
+
+def _position(table: Table) -> str:
+    return schemas.column_names(table.schema)[0]

@@ -60,7 +60,7 @@ def daily_run_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, folder = Tables(spark, data_dir), scratch_folder(spark, "run_daily")
     run_daily(tables, folder, stop_after="fetch")
     run_daily(tables, folder)
-    return touched_months(Store(spark, folder))
+    return touched_months(Store(spark, folder), tables)
 
 
 def _merge_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:

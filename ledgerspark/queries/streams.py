@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerspark.functions.money import to_cents
 from ledgerspark.operators.month_files import FILE_KEY
 from ledgerspark.operators.month_lines import describe_months
-from ledgerspark.plans.publishing import published_lines
+from ledgerspark.plans.publishing import published_elements
 from ledgerspark.queries.common import result
 from ledgerspark.schemas import SCORED_COLUMNS
 from ledgerspark.sources.store import Store
@@ -45,8 +45,9 @@ def stream_ledger_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_month_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final state of each published month that received streamed ledger rows."""
-    acknowledged, folder = _replay(ledger.stream_publishing, Tables(spark, data_dir), Tables.ledger, "seq")
-    months = describe_months(published_lines(Store(spark, folder), acknowledged))
+    tables = Tables(spark, data_dir)
+    acknowledged, folder = _replay(ledger.stream_publishing, tables, Tables.ledger, "seq")
+    months = describe_months(published_elements(Store(spark, folder), tables, acknowledged))
     return result(months, *FILE_KEY, "record_count", "added_count", "net_amount")
 
 

@@ -42,7 +42,13 @@ ALERT_TRANSACTIONS = f"message_id bigint, {_TRANSACTION}, landed_at timestamp_nt
 STORED_MASTER = f"{ALERT_MASTER}, message_id bigint"
 STORED_LEDGER = f"{LEDGER_ENTRIES}, origin string, row_id bigint"
 SCORED_LEDGER = f"{STORED_LEDGER}, {_FEATURES}, other_share double, {_SIGNALS}, any_anomaly boolean"
+MONTH_EDGES = f"seq bigint, account_id bigint, txn_date date, amount {MONEY}, category string, is_first boolean"
 ANOMALY_LOG = f"load_no int, row_id bigint, {_TRANSACTION}, {_SIGNALS}"
+DAILY_FINDINGS = (
+    f"message_id bigint, run_day date, {_TRANSACTION}, budget_utilization double, other_ratio double, {_SIGNALS}"
+)
+MONTHLY_COUNTS = "account_id bigint, month_start date, total_transactions bigint, anomalies bigint, normal bigint"
+MONTHLY_LEVELS = "month_start date, z_level int, budget_level int, other_level int, truth boolean, count bigint"
 
 # Documents exchanged as JSON.
 SCORED_RECORD = (

@@ -8,8 +8,6 @@ MIN_TASK_ROWS = "spark.ledgerspark.minTaskRows"
 MAX_BROADCAST_BYTES = "spark.ledgerspark.maxBroadcastBytes"
 # Up to this many keyword rules become one expression. Longer lists would outgrow the JIT compiler, and are joined.
 MAX_INLINE_RULES = "spark.ledgerspark.maxInlineRules"
-# A published month with more records than this continues in further arrays.
-MAX_ARRAY_RECORDS = "spark.ledgerspark.maxArrayRecords"
 # About this many documents, and as many requests, meet in one task of a vector search.
 SEARCH_TILE_ROWS = "spark.ledgerspark.searchTileRows"
 # A stream takes at most this many landed files into one batch. Limit it only if the files land in their rows' order.
@@ -19,7 +17,6 @@ _SETTING_DEFAULTS = {
     MIN_TASK_ROWS: 200_000,
     MAX_BROADCAST_BYTES: 32 * 1024 * 1024,
     MAX_INLINE_RULES: 64,
-    MAX_ARRAY_RECORDS: 20_000,
     SEARCH_TILE_ROWS: 10_000,
     MAX_BATCH_FILES: 2**31 - 1,
 }
@@ -33,6 +30,8 @@ _SESSION_OPTIONS = {
     # Rows here are costly for their size, so a small input should still be spread over the cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.files.openCostInBytes": "512k",
+    # A state table has a folder per month, which is too few to be worth a job that lists them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Streams and multi-stage jobs run the same generated code again and again.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.artifact.isolation.enabled": "false",

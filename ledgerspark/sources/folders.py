@@ -1,4 +1,10 @@
-"""Inputs that lie in folders of plain files rather than in tables."""
+"""Inputs that lie in folders of plain files rather than in tables.
+
+A file belongs to the account that its folder is named for. If an ``account_id`` is given instead, all files are that
+one owner's, and they may lie directly in the folder.
+"""
+
+import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,19 +13,29 @@ from ledgerspark import schemas
 from ledgerspark.operators.pages import number_rows
 from ledgerspark.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 
 def scan_statement_csv(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
     """Bank exports as their five positional text columns. A line that does not parse ends the job with an error."""
     return spark.read.schema(schemas.STATEMENT_FIELDS).csv(path, header=header, escape='"', mode="FAILFAST")
 
 
-def scan_statement_lines(spark: SparkSession, folder: str, header: bool = False) -> DataFrame:
-    """Exports under ``<folder>/<account_id>/`` as ``statement_lines``, numbered by account, file name and line."""
+def scan_statement_lines(
+    spark: SparkSession, path: str, header: bool = False, account_id: int | None = None
+) -> DataFrame:
+    """An export, or a folder of them, as ``statement_lines``, numbered by account, file name and line.
+
+    Files that belong to no account are passed over with a warning.
+    """
     # A large file is read in blocks. Ids rise within a block but may differ between scans, so they are stored once.
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row")).alias("place")
-    text = spark.read.text(folder, recursiveFileLookup=True)
-    lines = materialize(text.select(*_file_key(), place, F.col("value").alias("line_text")), "export-lines")
-    in_file = number_rows(lines, ["account_id", "file_name"], ["place"], "line_no")
+    text = spark.read.text(path, recursiveFileLookup=True)
+    lines = materialize(text.select(*_file_key(account_id), place, F.col("value").alias("line_text")), "export-lines")
+    n_stray, example = lines.where("account_id is null").agg(F.count_distinct("file_name"), F.min("file_name")).first()
+    if n_stray:
+        log.warning("passed over %d file(s) outside the accounts' folders in %s, such as %s", n_stray, path, example)
+    in_file = number_rows(lines.where("account_id is not null"), ["account_id", "file_name"], ["place"], "line_no")
     numbered = number_rows(in_file, [], ["account_id", "file_name", "place"], "line_id")
     typed = numbered.withColumns({"has_header": F.lit(header), "line_no": F.col("line_no").cast("int")})
     return typed.select(schemas.column_names(schemas.STATEMENT_LINES))
@@ -30,15 +46,18 @@ def scan_messages(spark: SparkSession, path: str, file_format: str = "json") ->
     return spark.read.schema(schemas.ALERT_MESSAGES).format(file_format).option("mode", "FAILFAST").load(path)
 
 
-def scan_month_files(spark: SparkSession, folder: str) -> DataFrame:
-    """JSON files under ``<folder>/<account_id>/`` as ``month_files``. An id is a hash of account and name."""
+def scan_month_files(spark: SparkSession, folder: str, account_id: int | None = None) -> DataFrame:
+    """A folder of JSON files as ``month_files``. An id is a hash of account and name.
+
+    A file that belongs to no account goes by its whole path, and so is reported as wrongly named.
+    """
     text = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    files = text.select(*_file_key(), F.col("value").alias("file_text"))
+    files = text.select(*_file_key(account_id), F.col("value").alias("file_text"))
     return files.select(F.xxhash64("account_id", "file_name").alias("file_id"), "*")
 
 
-def _file_key() -> list[Column]:
-    return [
-        F.element_at(F.split("_metadata.file_path", "/"), -2).cast("bigint").alias("account_id"),
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-    ]
+def _file_key(account_id: int | None) -> list[Column]:
+    path = F.col("_metadata.file_path")
+    account = (F.element_at(F.split(path, "/"), -2) if account_id is None else F.lit(account_id)).try_cast("bigint")
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return [account.alias("account_id"), F.when(account.isNull(), path).otherwise(name).alias("file_name")]

@@ -19,6 +19,8 @@ _CSV = {
     "ignoreTrailingWhiteSpace": "false",
     "enforceSchema": "false",
     "mode": "FAILFAST",
+    # A file whose texts may hold line breaks cannot be split, so one task has to read it whole.
+    "maxRecordsPerFile": "1000000",
 }
 
 
@@ -63,10 +65,10 @@ class Outputs:
         _overwrite(rows, partition_by).parquet(self.path(name))
         return self.read_table(name, rows.schema)
 
-    def write_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-        """Overwrite only those partitions of a Parquet dataset that the rows fall into, and return the whole."""
-        _overwrite(rows, partition_by).option("partitionOverwriteMode", "dynamic").parquet(self.path(name))
-        return self.read_table(name, rows.schema)
+    def write_text(self, name: str, lines: DataFrame, partition_by: Sequence[str]) -> None:
+        """Overwrite a dataset with lines of text. They are not shuffled, so each task's order is kept."""
+        writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*partition_by).text(self.path(name))
 
     def read_table(self, name: str, schema: StructType | str) -> DataFrame:
         """Read a Parquet dataset."""

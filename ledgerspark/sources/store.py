@@ -21,12 +21,13 @@ from ledgerspark.sources.filesystem import FileSystem
 class Partitioning:
     """Sub-folders named ``label=value``, where the value is a SQL expression with few distinct results.
 
-    With ``gather``, rows are shuffled by that value first, so that each sub-folder gets few, well-sized files.
+    Rows are shuffled by that value first, so that each sub-folder gets few, well-sized files. With the SQL expressions
+    ``order``, a sub-folder's files hold its rows in that order when taken by name.
     """
 
     label: str
     expression: str
-    gather: bool = True
+    order: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -83,6 +84,15 @@ class Store:
         named = ((folder, *folder.rpartition("/")[2].partition("=")) for folder in folders)
         return [folder for folder, label, _, value in named if label != table.partitioning.label or value in partitions]
 
+    def partitions(self, table: Table) -> list[str]:
+        """The sorted values for which a partitioned table has sub-folders."""
+        names = (folder.rpartition("/")[2].partition("=") for folder in self.folders(table))
+        return sorted({value for label, _, value in names if label == table.partitioning.label})
+
+    def notes(self, table: Table) -> dict:
+        """Facts about a table that save reading it. They are committed with it, and dropped when all of it goes."""
+        return self.progress.setdefault("notes", {}).setdefault(table.name, {})
+
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows in ``folders(table, partitions)``. A missing table is empty."""
         return self._load(table, self.folders(table, partitions))
@@ -95,6 +105,8 @@ class Store:
         """Put the rows in the place of ``read(table, partitions)``, and return them as written."""
         replaced = set(self.folders(table, partitions))
         written = self.append(table, rows)
+        if partitions is None:
+            self.notes(table).clear()
         self._tables[table.name] = [folder for folder in self.folders(table) if folder not in replaced]
         return written
 
@@ -107,6 +119,7 @@ class Store:
     def clear(self, table: Table) -> None:
         """Make the table empty."""
         self._tables[table.name] = []
+        self.notes(table).clear()
 
     def commit(self, **progress) -> None:
         """Make all writes since the last commit visible at once, together with the given progress notes."""
@@ -135,7 +148,10 @@ class Store:
             rows.write.format(table.format).save(folder)
             return [folder]
         rows = rows.withColumn(layout.label, F.expr(layout.expression))
-        if layout.gather:
+        if layout.order:
+            order = [layout.label, *map(F.expr, layout.order)]
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        else:
             rows = rows.hint("rebalance", layout.label)
         rows.write.format(table.format).partitionBy(layout.label).save(folder)
         return [f"{folder}/{name}" for name in self._files.names(folder) if name.startswith(f"{layout.label}=")]

@@ -8,6 +8,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark import defaults, schemas
+from ledgerspark.operators.month_files import file_records
 from ledgerspark.sources import folders
 from ledgerspark.sources.filesystem import FileSystem
 
@@ -15,26 +16,28 @@ from ledgerspark.sources.filesystem import FileSystem
 _SCAN_BYTES_PER_TASK = 4 * 1024 * 1024
 _PARSE_BYTES_PER_TASK = 128 * 1024
 
-_PLAIN_FILE_TABLES = ("statement_lines", "alert_messages", "month_files")
+# The tables that may be plain files, and the endings under which those are looked for.
+_PLAIN_ENDINGS = {"statement_lines": ("", ".csv"), "alert_messages": ("",), "month_files": ("",)}
 
 
 @dataclass(frozen=True)
 class Tables:
     """A folder holding each input table as ``<name>.parquet``, a file or a folder of files.
 
-    Exports, mail and month files may instead be plain files in a folder ``<name>``; see ``folders``. A job opens
-    only the tables that it needs. Rules, budgets and events fall back on the defaults.
+    Exports, mail and month files may instead be plain files in a folder ``<name>``; see ``folders``. With an
+    ``account_id`` those are one owner's, whose only export may also be ``statement_lines.csv``. A job opens only the
+    tables that it needs. Rules, budgets and events fall back on the defaults.
     """
 
     spark: SparkSession
     folder: str
     exports_have_header: bool = False
+    account_id: int | None = None
 
     def path(self, name: str) -> str:
         """Where the named table lies."""
-        table, plain = f"{self.folder}/{name}.parquet", f"{self.folder}/{name}"
-        is_plain = name in _PLAIN_FILE_TABLES and not self._files.exists(table) and self._files.exists(plain)
-        return plain if is_plain else table
+        places = [f"{self.folder}/{name}{ending}" for ending in (".parquet", *_PLAIN_ENDINGS.get(name, ()))]
+        return next(filter(self._files.exists, places), places[0])
 
     def has(self, name: str) -> bool:
         """Whether the folder holds the named table."""
@@ -46,7 +49,7 @@ class Tables:
 
     def statement_lines(self) -> DataFrame:
         """Bank CSV exports, one row per line."""
-        scan_folder = partial(folders.scan_statement_lines, header=self.exports_have_header)
+        scan_folder = partial(folders.scan_statement_lines, header=self.exports_have_header, account_id=self.account_id)
         return self._read_text("statement_lines", schemas.STATEMENT_LINES, scan_folder)
 
     def messages(self) -> DataFrame:
@@ -63,7 +66,12 @@ class Tables:
 
     def month_files(self) -> DataFrame:
         """Published JSON files, one row per file."""
-        return self._read_text("month_files", schemas.MONTH_FILES, folders.scan_month_files)
+        scan_folder = partial(folders.scan_month_files, account_id=self.account_id)
+        return self._read_text("month_files", schemas.MONTH_FILES, scan_folder)
+
+    def month_records(self) -> DataFrame:
+        """The records of the readable month files, typed."""
+        return file_records(self.month_files())
 
     def documents(self) -> DataFrame:
         """Transaction and month documents with vectors from an outside encoder."""

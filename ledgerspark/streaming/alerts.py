@@ -7,6 +7,7 @@ from ledgerspark import schemas
 from ledgerspark.operators import merge
 from ledgerspark.operators.alerts import DEFAULT_BANK, Bank, alert_transactions, extract_purchases
 from ledgerspark.operators.categories import classify
+from ledgerspark.plans.alerts import append_unseen
 from ledgerspark.plans.scoring import upsert_and_rescore
 from ledgerspark.plans.state import LEDGER, MASTER, SCORED, open_state
 from ledgerspark.sources.store import Store, Table
@@ -76,7 +77,7 @@ def stream_rescoring(tables: Tables, folder: str, inbox: str, bank: Bank = DEFAU
     """Upsert unseen alerts into the stored ledger as they land, and keep the scores of their accounts current.
 
     An account is scored whole the first time that it is touched, and after that only from its earliest touched
-    month on. A batch rewrites just the quarters that change. Its flagged new rows go to ``new_anomalies``, and all
+    month on. A batch rewrites just the months that change. Its flagged new rows go to ``new_anomalies``, and all
     of its rows stay tagged as new until a publishing job takes them. Returns the scored table.
     """
     open_state(tables, folder, MASTER, LEDGER).commit()
@@ -92,8 +93,7 @@ def stream_rescoring(tables: Tables, folder: str, inbox: str, bank: Bank = DEFAU
 
 
 def _add_unseen(store: Store, transactions: DataFrame) -> DataFrame:
-    """Append the transactions that the master lacks to it, and return them as master rows."""
-    master = store.read(MASTER)
-    fetched = materialize(merge.as_master_rows(transactions), "fetched")
-    placed, _ = merge.place_after(fetched, master, "alert_seq")
-    return store.append(MASTER, merge.unseen_alerts(master, placed))
+    """``append_unseen``. A master that still lies in the input is first laid out by month, for later batches to prune."""
+    if store.folders(MASTER, []):
+        store.replace(MASTER, store.read(MASTER, []), [])
+    return append_unseen(store, materialize(transactions, "fetched"))

@@ -10,7 +10,6 @@ from ledgerspark.operators.common import dated, with_month_and_cents
 from ledgerspark.operators.features import attach_budget
 from ledgerspark.operators.merge import is_new
 from ledgerspark.plans.publishing import upsert_months
-from ledgerspark.plans.state import import_month_files
 from ledgerspark.sources.store import Store, Table, by_quarter, partitions_of
 from ledgerspark.sources.tables import Tables
 from ledgerspark.streaming.runner import drain_into_store, read_inbox
@@ -29,13 +28,10 @@ def stream_publishing(tables: Tables, folder: str, inbox: str) -> DataFrame:
 
     Rows are acknowledged in ``acknowledged_rows`` once their month is written; that table is returned.
     """
-    first_state = Store(tables.spark, folder)
-    import_month_files(first_state, tables)
-    first_state.commit()
 
     def apply(store: Store, rows: DataFrame) -> None:
         if not rows.isEmpty():
-            store.append(ACKNOWLEDGED, upsert_months(store, rows))
+            store.append(ACKNOWLEDGED, upsert_months(store, tables, rows))
 
     new_rows = dated(read_inbox(tables.spark, inbox, schemas.LEDGER_ENTRIES)).where(is_new())
     drain_into_store(new_rows, folder, "publishing_batch", apply)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.session import MAX_BATCH_FILES, setting
 from ledgerspark.sources.store import Store
+from ledgerspark.sources.workspace import scratch_scope
 
 
 def read_inbox(spark: SparkSession, inbox: str, schema: str) -> DataFrame:
@@ -25,7 +26,8 @@ def drain_into_store(stream: DataFrame, folder: str, name: str, apply: Callable[
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         store = Store(batch.sparkSession, folder)
         if batch_id > store.progress.get(name, -1):
-            apply(store, batch)
+            with scratch_scope(batch.sparkSession):
+                apply(store, batch)
             store.commit(**{name: batch_id})
         else:
             # A stateful operator upstream saves its state only when the batch is read.

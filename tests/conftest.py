@@ -1,6 +1,5 @@
 """Fixtures shared by all tests."""
 
-import os
 from collections.abc import Callable, Iterator
 
 import pytest
@@ -8,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from ledgerspark import session
 from tests.odd_tables import odd_rows
-from tests.support import LARGE_DATA_SETTINGS, write_tables
+from tests.support import LARGE_DATA_SETTINGS, sample_folder, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -27,12 +26,12 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

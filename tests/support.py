@@ -1,6 +1,7 @@
 """Building small tables, and comparing results."""
 
 import math
+import os
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -8,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,7 +22,6 @@ from ledgerspark.sources.tables import Tables
 LARGE_DATA_SETTINGS = {
     session.MIN_TASK_ROWS: 8,
     session.MAX_BROADCAST_BYTES: 0,
-    session.MAX_ARRAY_RECORDS: 4,
     session.SEARCH_TILE_ROWS: 9,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
@@ -35,6 +36,13 @@ BUDGETS = [
 ]
 
 
+def sample_folder(scale: str) -> str:
+    """The sample tables of one size. A test that needs them is skipped unless TEST_DATA_DIR says where they are."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 def arrow_table(schema: str, rows: list[tuple]) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)

@@ -3,6 +3,7 @@
 import json
 from datetime import date
 from decimal import Decimal
+from itertools import groupby
 from operator import itemgetter
 from pathlib import Path
 
@@ -10,11 +11,15 @@ import pytest
 
 from ledgerspark import cli
 from ledgerspark.operators.anomalies import score_by_arrival
-from ledgerspark.operators.month_files import file_records
+from ledgerspark.operators.evaluation import sweep_thresholds
+from ledgerspark.operators.month_files import file_documents, file_records
+from ledgerspark.operators.rollups import monthly_anomaly_counts
 from ledgerspark.plans import alerts, backfill, daily, ledger, publishing, scoring
 from ledgerspark.plans.state import LEDGER, MASTER, MONTHS, SCORED, SET_ASIDE, CurrentTables
-from ledgerspark.session import MAX_ARRAY_RECORDS
+from ledgerspark.session import MIN_TASK_ROWS
+from ledgerspark.sources.outputs import Outputs
 from ledgerspark.sources.store import Store
+from ledgerspark.sources.workspace import materialize
 from tests.support import alert, entry, file_contents, values, write_tables
 
 LINES = [
@@ -35,13 +40,12 @@ MONTH_FILES = [
 
 
 def published(store: Store) -> dict[tuple, list[dict]]:
-    """The records of each account and month, read from the files without Spark."""
-    paths = [path for part in store.folders(MONTHS) for path in file_contents(part) if path.suffix != ".crc"]
-    lines = [json.loads(line) for path in paths for line in path.read_text().splitlines()]
-    months = {}
-    for line in sorted(lines, key=itemgetter("offset")):
-        months.setdefault((line["account_id"], line["month"]), []).extend(line["transactions"])
-    return months
+    """The array of each account and month that a job has published, read from the files without Spark."""
+    paths = [path for part in store.folders(MONTHS) for path in sorted(file_contents(part)) if path.suffix != ".crc"]
+    lines = (line.split("\t") for path in paths for line in path.read_text().splitlines())
+    months = [(key, "".join(fields[4] for fields in own)) for key, own in groupby(lines, itemgetter(0, 1))]
+    assert len(dict(months)) == len(months)
+    return {(int(account), month): json.loads(text) for (account, month), text in months}
 
 
 def fail(*_):
@@ -119,7 +123,9 @@ def test_publishing_touches_only_its_months_and_retags_afterwards(spark, tmp_pat
     assert values(stopped.read(LEDGER), "source_tag") == ["new"] * 3
     stored, added = months[1, "2025-09"]
     assert stored == STORED_RECORD and len(added) == 19 and added["budget_anomaly"] and added["month"] == "2025-09"
-    assert months[2, "2025-09"] == [STORED_RECORD, STORED_RECORD] and len(months[1, "2025-08"]) == 1
+    assert set(months) == {(1, "2025-08"), (1, "2025-09")} and len(months[1, "2025-08"]) == 1
+    current = CurrentTables(spark, tables.folder, state_folder=folder).month_files()
+    assert current.count() == 4 and values(current.where("file_id in (2, 3)"), *current.columns) == MONTH_FILES[1:3]
     assert values(stopped.read(SET_ASIDE), "file_text", "problem") == [(MONTH_FILES[3][3], "unreadable")]
 
     publishing.publish_new_rows(tables, folder)
@@ -128,14 +134,36 @@ def test_publishing_touches_only_its_months_and_retags_afterwards(spark, tmp_pat
     assert values(finished.read(LEDGER), "source_tag") == ["historical"] * 3
 
 
-def test_a_long_month_continues_in_further_arrays(spark, tmp_path, folder, configure):
-    configure({MAX_ARRAY_RECORDS: 2})
-    tables = write_tables(spark, tmp_path, ledger_entries=[entry(seq, f"2025-09-{20 - seq}", -seq) for seq in range(5)])
-    assert values(publishing.rebuild_months(tables, folder), "record_count", "first_date") == [(5, date(2025, 9, 20))]
+def test_a_month_of_any_length_is_one_array(spark, tmp_path, folder, configure):
+    configure({MIN_TASK_ROWS: 2000, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    rows = [entry(seq, f"2025-09-{20 - seq % 9}", -seq) for seq in range(50_000)]
+    tables = write_tables(spark, tmp_path, ledger_entries=rows, month_files=MONTH_FILES)
+    described = publishing.rebuild_months(tables, folder)
+    assert values(described, "record_count", "first_date") == [(50_000, date(2025, 9, 20))]
     store = Store(spark, folder)
-    assert store.read(MONTHS).count() == 3
-    assert [record["amount"] for record in published(store)[1, "2025-09"]] == [0, -1, -2, -3, -4]
-    assert file_records(CurrentTables(spark, tables.folder, state_folder=folder).month_files()).count() == 5
+    (array,) = published(store).values()
+    assert len(store.read(MONTHS).inputFiles()) > 1
+    assert [record["amount"] for record in array] == [-seq for seq in range(50_000)]
+
+    current = CurrentTables(spark, tables.folder, state_folder=folder)
+    assert values(file_documents(current.month_files()), "month_key", "record_count") == [("2025-09", 50_000)]
+    for records in (file_records(current.month_files()), current.month_records()):
+        assert values(records, "record_no", "amount") == [(seq + 1, -seq) for seq in range(50_000)]
+    publishing.export_months(current, folder)
+    (exported,) = Path(folder).glob("month_arrays/account_id=1/month_key=2025-09/part-*")
+    assert json.loads(exported.read_text()) == array
+
+
+def test_refreshing_republishes_only_the_stale_months(spark, tmp_path, folder):
+    rows = [entry(1, "2025-09-01", -1), entry(2, "2025-09-05", -130), entry(3, "2025-09-01", -1, account=2)]
+    tables = write_tables(spark, tmp_path, ledger_entries=[*rows, entry(4, "2025-08-01", -1)], month_files=MONTH_FILES)
+    described = publishing.refresh_stale_months(tables, folder).drop("added_count")
+    assert values(described, *described.columns) == [(1, "2025-09", 2, -131, 2, date(2025, 9, 1), date(2025, 9, 5))]
+    assert {key: len(array) for key, array in published(Store(spark, folder)).items()} == {
+        (1, "2025-07"): 0,
+        (1, "2025-09"): 2,
+    }
+    assert publishing.refresh_stale_months(tables, folder).isEmpty()
 
 
 def test_the_daily_job_survives_a_failure_and_a_repeat(spark, tmp_path, folder, monkeypatch):
@@ -172,24 +200,38 @@ def test_the_daily_job_survives_a_failure_and_a_repeat(spark, tmp_path, folder,
     assert values(again.read(LEDGER), "seq", "amount") == values(store.read(LEDGER), "seq", "amount")
 
 
-def test_later_days_leave_the_past_alone_until_the_budgets_change(spark, tmp_path, folder):
+def test_later_days_leave_the_past_alone_until_the_budgets_change(spark, tmp_path, folder, monkeypatch):
     history = [entry(seq, f"2025-{seq // 3 + 1:02d}-01", -7 * seq, merchant="PIZZA PLACE") for seq in range(27)]
-    tables = write_tables(spark, tmp_path, ledger_entries=history)
-
-    def run_day(**changed_tables) -> list[str]:
-        """Run the job, check its scores against scoring from scratch, and give the folders of the first quarter."""
-        daily.run_daily(write_tables(spark, tmp_path, **changed_tables), folder, recover=False)
-        store = Store(spark, folder)
-        scored, from_scratch = store.read(SCORED), score_by_arrival(store.read(LEDGER), tables.budgets())
-        assert values(scored, *scored.columns) == values(from_scratch, *scored.columns)
-        return store.folders(SCORED, ["2025-01-01"]) + store.folders(LEDGER, ["2025-01-01"])
-
-    run_day(alert_messages=[])
-    first_quarter = run_day(alert_messages=[alert(1, "2025-08-01", 7 * 22), alert(2, "2025-10-02", 5)])
-    two_quarters_late = alert(3, "2025-05-03", 130, landed="2025-10-03")
-    assert run_day(alert_messages=[two_quarters_late]) == first_quarter != []
-    assert Store(spark, folder).read(LEDGER).count() == 29
-    assert run_day(alert_messages=[], budgets=[("Food", Decimal(1))]) != first_quarter
+    tables = write_tables(spark, tmp_path, ledger_entries=history, alert_master=history[:20])
+    loaded, load = set(), Store._load
+    monkeypatch.setattr(Store, "_load", lambda store, table, paths: loaded.update(paths) or load(store, table, paths))
+
+    def run_day(**changed_tables) -> tuple[set[str], set[str]]:
+        """Run the job and check it against scoring from scratch. Gives the months that it read, and that it wrote."""
+        before = {path for table in (MASTER, LEDGER, SCORED) for path in Store(spark, folder).folders(table)}
+        loaded.clear()
+        daily.run_daily(write_tables(spark, tmp_path, **changed_tables), folder)
+        store, read = Store(spark, folder), loaded & before
+        changed = before ^ {path for table in (MASTER, LEDGER, SCORED) for path in store.folders(table)}
+
+        from_scratch = materialize(score_by_arrival(store.read(LEDGER), tables.budgets()), "expected")
+        sweep = sweep_thresholds(from_scratch, "any_anomaly")
+        for found, expected in (
+            (store.read(SCORED), from_scratch),
+            (store.read(scoring.MONTHLY_COUNTS), monthly_anomaly_counts(from_scratch)),
+            (Outputs(spark, folder).read_csv("threshold_sweep", sweep.schema), sweep),
+        ):
+            assert values(found, *found.columns) == values(expected, *found.columns)
+        return tuple({path.rpartition("=")[2] for path in paths} for paths in (read, changed))
+
+    run_day(alert_messages=[alert(1, "2025-09-01", 7 * 25)])
+    assert run_day(alert_messages=[alert(2, "2025-09-02", 5)]) == ({"2025-09"}, {"2025-09"})
+    months_late = alert(3, "2025-07-03", 130, landed="2025-10-03")
+    replacement, first_of_account = alert(4, "2025-08-01", 7 * 22), alert(5, "2025-10-02", 5, account=2)
+    read, written = run_day(alert_messages=[months_late, replacement, first_of_account])
+    assert read == {"2025-07", "2025-08", "2025-09"} and written == {*read, "2025-10"}
+    assert Store(spark, folder).read(LEDGER).count() == 30
+    assert "2025-01" in run_day(alert_messages=[], budgets=[("Food", Decimal(1))])[1]
 
 
 def test_repeating_a_load_leaves_the_anomaly_log_as_it_is(spark, tmp_path, folder):
@@ -212,6 +254,14 @@ def test_replaying_one_day_replaces_only_that_day(spark, tmp_path, folder):
     assert values(log, "run_day", "budget_utilization") == [(date(2025, 9, 3), 1.5)]
 
 
+def test_replaying_a_backlog_clears_its_days_that_have_no_findings_any_more(spark, tmp_path, folder):
+    mail = [alert(1, "2025-09-01", 100), alert(2, "2025-09-02", 50), alert(3, "2025-10-01", 130)]
+    tables = write_tables(spark, tmp_path, alert_messages=mail, alert_master=[], ledger_entries=[])
+    assert values(scoring.replay_backlog(tables, folder), "message_id") == [2, 3]
+    write_tables(spark, tmp_path, budgets=[("Food", Decimal(160))], alert_messages=mail[:2])
+    assert values(scoring.replay_backlog(tables, folder), "message_id") == [3]
+
+
 def test_the_command_line_runs_jobs_and_queries(spark, tmp_path, folder, capsys):
     tables = write_tables(spark, tmp_path, ledger_entries=[entry(1, "2025-09-01", -1, "Other", "PIZZA")])
     cli.main(["run", "recategorize", "--tables", tables.folder, "--folder", folder])

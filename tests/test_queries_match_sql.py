@@ -6,7 +6,7 @@ from importlib import import_module
 import pytest
 
 from ledgerspark.queries.catalog import all_queries
-from tests.support import LARGE_DATA_SETTINGS, assert_matches_sql
+from tests.support import LARGE_DATA_SETTINGS, assert_matches_sql, sample_folder
 
 QUERIES = all_queries()
 STATEMENTS = {
@@ -51,14 +51,14 @@ CASES = [
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, odd_dir, sample_dir):
+def comparisons(request, spark, odd_dir):
     """The selected cases, run side by side: on tables this small, a query spends most of its time waiting."""
 
     def compare(setup: str, name: str) -> int:
         session = spark.newSession()
         for setting, value in (LARGE_DATA_SETTINGS if setup == "hot_keys_split" else {}).items():
             session.conf.set(setting, str(value))
-        data_dir = sample_dir if setup == "sample_tables" else odd_dir
+        data_dir = sample_folder("sf0.01") if setup == "sample_tables" else odd_dir
         return assert_matches_sql(QUERIES[name](session, data_dir), STATEMENTS[name], data_dir)
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]

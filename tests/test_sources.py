@@ -98,6 +98,7 @@ def test_folders_of_statements(spark, tmp_path, configure):
         "7/b.csv": "Date,Name,Out,In,Card\n2025-01-03,Three,3,,x\n",
         "7/a 1+1.csv": '\ufeffDate,Name,Out,In,Card\r\n2025-01-02,"Two, Ltd",2,,x\r\n2025-01-01,One,,1,x',
         "8/b.csv": "Date,Name,Out,In,Card\n2025-01-04,cut",
+        "README.txt": "Not an export.",
     }.items():
         (exports / name).parent.mkdir(parents=True, exist_ok=True)
         (exports / name).write_bytes(text.encode())
@@ -117,8 +118,21 @@ def test_folders_of_month_files(spark, tmp_path):
     (tmp_path / "month_files/7").mkdir(parents=True)
     (tmp_path / "month_files/7/2025-07.json").write_text(text)
     (tmp_path / "month_files/7/2025-07 copy.json").write_text(text)
-    documents = month_files.file_documents(Tables(spark, str(tmp_path)).month_files())
+    (tmp_path / "month_files/README.txt").write_text("Not a month.")
+    (tmp_path / "month_files/2025-08.json").write_text(text)
+    files = Tables(spark, str(tmp_path)).month_files()
+    documents = month_files.file_documents(files)
     assert values(documents, "account_id", "month_key", "doc_text", "record_count") == [(7, "2025-07", text, 2)]
+    assert values(month_files.inspect_files(files), "problem") == [None, *["wrong_name"] * 3]
+
+
+def test_one_owners_plain_files(spark, tmp_path):
+    (tmp_path / "month_files").mkdir()
+    (tmp_path / "month_files/2025-07.json").write_text('[{"amount": -1.5}]')
+    (tmp_path / "statement_lines.csv").write_text("2025-01-03,Three,3,,x\n")
+    tables = Tables(spark, str(tmp_path), account_id=5)
+    assert values(tables.month_records(), "account_id", "month_key", "amount") == [(5, "2025-07", -1.5)]
+    assert values(statements.load_transactions(tables.statement_lines()), "account_id", "amount") == [(5, -3)]
 
 
 def test_landed_mail_as_json(spark, folder):
@@ -140,6 +154,14 @@ def test_working_space_lies_in_the_shared_folder(spark):
     assert shared in Path(workspace.scratch_folder(spark, "x").removeprefix("file:")).parents
 
 
+def test_a_scope_removes_its_tables_except_those_kept(spark):
+    with workspace.scratch_scope(spark) as keep:
+        passing = workspace.materialize(spark.range(3), "passing")
+        kept, path = keep(passing, "kept"), Path(passing.inputFiles()[0].removeprefix("file://"))
+        assert path.exists()
+    assert not path.exists() and kept.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "k8s://cluster", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_the_shared_folder(master):
     def cluster(settings: dict) -> SimpleNamespace:

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from ledgerspark import schemas
 from ledgerspark.operators.anomalies import Thresholds, score_by_arrival
 from ledgerspark.operators.merge import latest_transactions, with_provenance
-from ledgerspark.operators.rescoring import Rescoring
+from ledgerspark.operators.rescoring import Rescoring, month_edges
 from ledgerspark.plans.state import LEDGER, MASTER, MONTHS
 from ledgerspark.session import MAX_BATCH_FILES, MAX_INLINE_RULES
 from ledgerspark.sources.store import Store
@@ -111,7 +111,7 @@ def test_rescoring_a_few_months_equals_scoring_all_history(spark):
     budgets = frame(spark, schemas.BUDGETS, BUDGETS)
     scored = materialize(score_by_arrival(stored, budgets), "scored")
 
-    change = Rescoring(scored, incoming)
+    change = Rescoring(month_edges(scored), incoming)
     unchanged, rescored = change.unchanged(scored), change.rescored(stored, budgets, Thresholds())
     from_scratch = score_by_arrival(latest_transactions(stored.union(incoming)), budgets)
     assert values(unchanged, "seq") == list(range(90))

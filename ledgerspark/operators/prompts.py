@@ -3,6 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.operators.skew import lookup_join
+from ledgerspark.schemas import MONEY
+from ledgerspark.sources.workspace import materialize
+
 PLACEHOLDER = "{data_json}"
 
 SUMMARY_TEMPLATE = """\
@@ -34,6 +38,11 @@ them, and close with brief advice.
 {data_json}
 """
 
+_TOTALS_NOTE = """
+These may be only some of the month's transactions. Take every sum from the following totals of all of them:
+%s
+"""
+
 
 def fill(template: str) -> Column:
     """The template with a row's ``data_json`` in the place of the placeholder."""
@@ -58,6 +67,24 @@ def request_prompts(requests: DataFrame, hits: DataFrame, template: str = SUMMAR
     return described.withColumn("prompt", fill(template))
 
 
+def with_month_totals(prompts: DataFrame, records: DataFrame) -> DataFrame:
+    """End each ``prompt`` with the totals, by category, of all records of its account and month.
+
+    Records without a category are a group of their own, so the groups always add up to the month.
+    """
+    month, amount = ["account_id", "month_key"], F.col("amount").try_cast(MONEY)
+    sums = {"net_amount": amount, "expenses": F.when(amount < 0, amount)}
+    categories = records.groupBy(*month, "category").agg(
+        F.count("*").alias("records"), *(F.zeroifnull(F.sum(value)).alias(name) for name, value in sums.items())
+    )
+    listed = F.sort_array(F.collect_list(F.struct("category", "records", *sums))).alias("categories")
+    figures = F.struct(*(F.sum(name).alias(name) for name in ("records", *sums)), listed)
+    totals = categories.groupBy(month).agg(F.to_json(figures, {"ignoreNullFields": "false"}).alias("month_totals"))
+    note = F.when(F.col("month_totals").isNotNull(), F.format_string(_TOTALS_NOTE, "month_totals"))
+    joined = lookup_join(prompts, materialize(totals, "month-totals"), month, "left")
+    return joined.withColumn("prompt", F.concat_ws("", "prompt", note))
+
+
 def overview_prompts(analyses: DataFrame, template: str = OVERVIEW_TEMPLATE) -> DataFrame:
     """One ``prompt`` per account, holding one ``analysis`` of each of its analysed months."""
     months = analyses.groupBy("account_id", "month_key").agg(F.min_by("analysis", "doc_id").alias("analysis"))

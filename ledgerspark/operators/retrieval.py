@@ -30,21 +30,29 @@ def retrieve(
 
     With ``within_month``, only documents of the request's ``month_key`` compete. Unusable vectors are passed over.
     """
+    asking = usable(requests, length).select("request_id", "account_id", "month_key", "embedding")
     candidates = usable(documents, length).select(
         "doc_id",
         "account_id",
         "embedding",
         F.col("month_key").alias("doc_month"),
         *(["month_key"] if within_month else []),
-        *(["doc_text"] if with_text else []),
     )
-    asking = usable(requests, length).select("request_id", "account_id", "month_key", "embedding")
-    return nearest(candidates, asking, ["account_id", "month_key"] if within_month else ["account_id"], count)
+    candidates = lookup_join(candidates, requests.select("account_id").distinct(), ["account_id"], "left_semi")
+    hits = nearest(candidates, asking, ["account_id", "month_key"] if within_month else ["account_id"], count)
+    return with_texts(hits, documents) if with_text else hits
+
+
+def with_texts(hits: DataFrame, documents: DataFrame) -> DataFrame:
+    """Add each hit's ``doc_text``. Texts stay out of the search, and only those of documents that were hit move."""
+    hits = materialize(hits, "hits")
+    texts = lookup_join(documents.select("doc_id", "doc_text"), hits.select("doc_id").distinct(), ["doc_id"], "left_semi")
+    return lookup_join(hits, texts, ["doc_id"], "inner")
 
 
-def nearest_months(documents: DataFrame, requests: DataFrame, with_text: bool = False) -> DataFrame:
+def nearest_months(documents: DataFrame, requests: DataFrame, length: int = VECTOR_LENGTH) -> DataFrame:
     """The one month document nearest to each request, and whether it is the month that was asked about."""
-    hits = retrieve(of_kind(documents, "month"), requests, 1, with_text=with_text)
+    hits = retrieve(of_kind(documents, "month"), requests, 1, length=length)
     return hits.withColumn("is_asked_month", F.expr("(doc_month = month_key) is true")).withColumnRenamed(
         "doc_month", "found_month"
     )

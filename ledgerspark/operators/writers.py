@@ -1,110 +1,20 @@
-"""Who answers the prompts: a caller's language model, or arithmetic when there is none.
-
-No model comes with this library. A writer takes rows of ``prompt_id``, ``prompt``, ``data_json`` and, for a single
-month, ``month_key``. It returns ``prompt_id`` and ``reply_text``.
-"""
+"""Sending prompts to a caller's language model. No model comes with this library."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.dates import month_start, parse_month
-from ledgerspark.operators.anomalies import score_by_date
-from ledgerspark.operators.month_files import record_values
-from ledgerspark.operators.summaries import category_summaries, month_summaries
-from ledgerspark.schemas import MONEY, SUMMARY_COLUMNS
-
 # A language model turns a batch of prompts into as many replies. It is called on the executors.
 LanguageModel = Callable[[list[str]], list[str]]
 
-_HEADLINE = "%s: $%.2f spent in all."
-_CATEGORY_LINE = "%s came to $%.2f against a budget of $%.2f%s; its recent transactions averaged $%.2f."
-_NOTHING_TO_REPORT = "The month holds no readable transactions."
-_OVERVIEW = "Across %d analysed month(s), $%.2f was spent. %s cost the most, so look there first for savings."
-
-# Month documents may be printed Python lists, whose bare words are not JSON.
-_PYTHON_WORDS = r"(?<=': )(?:None|nan|True|False)(?=[,}])"
-
-
-@dataclass(frozen=True)
-class ModelWriter:
-    """Sends every prompt to a language model, one Arrow batch at a time."""
-
-    model: LanguageModel
-
-    def summaries(self, prompts: DataFrame) -> DataFrame:
-        """The model's replies. They may differ from call to call, so store them before using them twice."""
-        model = self.model
-
-        @F.pandas_udf("string")
-        def complete(batch: pd.Series) -> pd.Series:
-            return pd.Series(model(batch.tolist()), dtype=object)
-
-        return prompts.select("prompt_id", complete.asNondeterministic()("prompt").alias("reply_text"))
-
-    analyses = overviews = summaries
-
-
-@dataclass(frozen=True)
-class ArithmeticWriter:
-    """Answers from the prompt's data alone, with the library's own summary operators and fixed sentences."""
-
-    budgets: DataFrame
-
-    def summaries(self, prompts: DataFrame) -> DataFrame:
-        """The month summary of each prompt's records, as JSON."""
-        return self._summarize(prompts).select("prompt_id", F.to_json(F.struct(*SUMMARY_COLUMNS)).alias("reply_text"))
-
-    def analyses(self, prompts: DataFrame) -> DataFrame:
-        """The same summary as prose: a headline, a line per category, and advice."""
-
-        def category_line(entry: Column) -> Column:
-            verdict = F.when(F.array_contains(entry.anomalies, "budget_anomaly"), ", which is over it").otherwise("")
-            figures = (F.abs(entry.monthly_spend), entry.budget, verdict, F.abs(entry.rolling_mean))
-            return F.format_string(_CATEGORY_LINE, entry.category, *figures)
-
-        headline = F.format_string(_HEADLINE, "month", F.abs("total_spend"))
-        prose = F.concat_ws("\n", headline, F.transform("categories", category_line), "recommendations")
-        summarized = prompts.select("prompt_id").join(self._summarize(prompts), "prompt_id", "left")
-        reply = F.when(F.col("month").isNotNull(), prose).otherwise(_NOTHING_TO_REPORT)
-        return summarized.select("prompt_id", reply.alias("reply_text"))
-
-    def overviews(self, prompts: DataFrame) -> DataFrame:
-        """The total and the costliest month, from the headlines of this writer's own analyses."""
-
-        def headline(analysis: Column) -> Column:
-            spent = F.regexp_extract(analysis, r"\$([0-9.]+) spent", 1).try_cast("double")
-            return F.struct(spent.alias("spent"), F.substring_index(analysis, ":", 1).alias("month"))
-
-        headlines = F.transform(F.from_json("data_json", "array<string>"), headline)
-        months = F.col("months")
-        total = F.aggregate(months["spent"], F.lit(0.0), lambda so_far, spent: so_far + spent)
-        overview = F.format_string(_OVERVIEW, F.array_size(months), total, F.array_max(months)["month"])
-        reply = F.when(F.array_size(months) > 0, overview).otherwise(_NOTHING_TO_REPORT)
-        with_months = prompts.withColumn("months", F.filter(headlines, lambda month: month.spent.isNotNull()))
-        return with_months.select("prompt_id", reply.alias("reply_text"))
 
-    def _summarize(self, prompts: DataFrame) -> DataFrame:
-        """Treat each prompt's records as a one-month ledger of their own, and summarise that."""
-        texts = F.from_json(F.regexp_replace("data_json", _PYTHON_WORDS, "null"), "array<string>")
-        month = parse_month(F.col("month_key")).alias("month")
-        records = record_values(prompts.select("prompt_id", month, F.posexplode(texts).alias("seq", "record")))
-        day = F.when(month_start(F.col("txn_date")) == F.col("month"), F.col("txn_date")).otherwise(F.col("month"))
-        ledger = records.select(
-            F.col("prompt_id").alias("account_id"),
-            "seq",
-            day.alias("txn_date"),
-            "merchant_clean",
-            F.col("amount").try_cast(MONEY),
-            "category",
-        ).dropna(subset=["amount", "category"])
-        summaries = month_summaries(category_summaries(score_by_date(ledger, self.budgets)))
-        return summaries.withColumnRenamed("account_id", "prompt_id")
+def reply_of(model: LanguageModel) -> Column:
+    """The model's reply to a row's ``prompt``. Replies may differ between calls, so store them before using them twice."""
 
+    @F.pandas_udf("string")
+    def complete(batch: pd.Series) -> pd.Series:
+        return pd.Series(model(batch.tolist()), dtype=object)
 
-def choose_writer(model: LanguageModel | None, budgets: DataFrame) -> ModelWriter | ArithmeticWriter:
-    """The writer for a caller's model, or the arithmetic one."""
-    return ArithmeticWriter(budgets) if model is None else ModelWriter(model)
+    return complete.asNondeterministic()("prompt")

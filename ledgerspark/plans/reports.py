@@ -8,17 +8,22 @@ from ledgerspark.defaults import RETRIEVED_DOCUMENTS
 from ledgerspark.operators import prompts, replies, retrieval, summaries
 from ledgerspark.operators.anomalies import score_by_date
 from ledgerspark.operators.embedding import Encoder, embed, record_wording
-from ledgerspark.operators.month_files import FILE_KEY, file_records
+from ledgerspark.operators.month_files import FILE_KEY
 from ledgerspark.operators.skew import lookup_join
 from ledgerspark.operators.vectors import nearest
-from ledgerspark.operators.writers import LanguageModel, choose_writer
+from ledgerspark.operators.writers import LanguageModel, reply_of
 from ledgerspark.plans.scoring import saved_thresholds
 from ledgerspark.sources.outputs import Outputs
+from ledgerspark.sources.store import Partitioning, Store, Table, partitions_of
 from ledgerspark.sources.tables import Tables
 from ledgerspark.sources.workspace import materialize
 
 _SAVED_SUMMARY = f"account_id bigint, {schemas.MONTH_SUMMARY}, month_key string"
 
+_BY_MONTH_KEY = Partitioning("period", r"if(month_key rlike r'\A[0-9]{4}-[0-9]{2}\z', month_key, 'other')")
+MODEL_SUMMARIES = Table("model_summaries", f"reply_id bigint, {_SAVED_SUMMARY}", _BY_MONTH_KEY, format="json")
+REJECTED_REPLIES = Table("rejected_replies", f"{schemas.SUMMARY_REPLIES}, status string", _BY_MONTH_KEY)
+
 
 def summarize_months(tables: Tables, folder: str) -> DataFrame:
     """Write a nested JSON summary of every account and month to ``month_summaries``, and return them as read back.
@@ -44,27 +49,32 @@ def prepare_prompts(tables: Tables, folder: str, template: str = prompts.SUMMARY
 
 
 def load_replies(tables: Tables, folder: str) -> DataFrame:
-    """Validate raw model replies, save the latest valid one per account and month, and quarantine the invalid."""
-    return _save_replies(tables.replies(), Outputs(tables.spark, folder))
+    """Validate raw model replies, save the latest valid one per account and month, and quarantine the invalid.
+
+    A saved summary replaces the stored one of its account and month, and no other.
+    """
+    return _save_replies(tables.replies(), Store(tables.spark, folder))
 
 
 def summarize_with_model(
     tables: Tables,
     folder: str,
-    model: LanguageModel | None = None,
+    model: LanguageModel,
     encoder: Encoder | None = None,
     template: str = prompts.SUMMARY_TEMPLATE,
 ) -> DataFrame:
     """Answer requests with saved month summaries: embed the month files, retrieve, prompt, validate and save.
 
-    A request sees the 20 records of its month that are nearest to its wording; without a month it is about its
-    account's latest. Without a model, replies are worked out by arithmetic. Returns the outcome of each request,
-    whose status is ``no_documents`` if nothing was there to summarise.
+    The model sees the totals of all records of the month, and as examples the 20 that are nearest to the request's
+    wording. A request without a month is about its account's latest. Returns the outcome of each request, whose
+    status is ``no_documents`` if nothing was there to summarise.
     """
     outputs = Outputs(tables.spark, folder)
-    records = file_records(tables.month_files()).select(
+    records = tables.month_records().select(
         F.xxhash64("file_id", "record_no").alias("doc_id"),
         *FILE_KEY,
+        "amount",
+        "category",
         F.col("record").alias("doc_text"),
         record_wording().alias("wording"),
     )
@@ -76,47 +86,49 @@ def summarize_with_model(
     requests = materialize(embed(requests, F.col("query_text"), encoder).drop("query_text", "token_count"), "requests")
 
     asked_about = lookup_join(records, requests.select(FILE_KEY).distinct(), FILE_KEY, "left_semi")
-    documents = embed(asked_about, F.col("wording"), encoder).drop("wording", "token_count")
-    hits = nearest(documents, requests, FILE_KEY, RETRIEVED_DOCUMENTS)
-    asked = outputs.write_table("prompts", prompts.request_prompts(requests, hits, template))
-
-    answerable = asked.where("doc_count > 0").withColumnRenamed("request_id", "prompt_id")
-    written = choose_writer(model, tables.budgets()).summaries(answerable)
-    raw = answerable.select("prompt_id", *FILE_KEY).join(written, "prompt_id", "left")
-    outcomes = _save_replies(raw.withColumnRenamed("prompt_id", "reply_id"), outputs)
+    documents = embed(asked_about, F.col("wording"), encoder).select("doc_id", *FILE_KEY, "embedding")
+    hits = retrieval.with_texts(nearest(documents, requests, FILE_KEY, RETRIEVED_DOCUMENTS), records)
+    asked = prompts.with_month_totals(prompts.request_prompts(requests, hits, template), asked_about)
+    asked = outputs.write_table("summary_prompts", asked)
+
+    answerable = asked.where("doc_count > 0").withColumnRenamed("request_id", "reply_id")
+    raw = answerable.select("reply_id", *FILE_KEY, reply_of(model).alias("reply_text"))
+    outcomes = _save_replies(raw, Store(tables.spark, folder))
     outcomes = outcomes.drop(*FILE_KEY).withColumnRenamed("reply_id", "request_id")
     return asked.join(outcomes, "request_id", "left").fillna({"status": "no_documents", "is_saved": False})
 
 
-def narrate_months(tables: Tables, folder: str, model: LanguageModel | None = None) -> DataFrame:
+def narrate_months(tables: Tables, folder: str, model: LanguageModel) -> DataFrame:
     """Answer each request with a prose analysis of its nearest month, and one across its account's analysed months.
 
     Each month is written up once, however often it is asked for, in ``month_analyses``; the second level goes to
-    ``account_overviews``. Without a model, both are worked out by arithmetic.
+    ``account_overviews``.
     """
-    outputs, writer = Outputs(tables.spark, folder), choose_writer(model, tables.budgets())
+    outputs = Outputs(tables.spark, folder)
     found = retrieval.nearest_months(tables.documents(), tables.requests())
     found = materialize(found.select("request_id", "account_id", "doc_id", "found_month"), "found-months")
 
     chosen = retrieval.of_kind(tables.documents(), "month").join(found.select("doc_id").distinct(), "doc_id")
-    month_prompts = chosen.selectExpr("doc_id as prompt_id", "month_key", "coalesce(doc_text, '[]') as data_json")
-    written = writer.analyses(month_prompts.withColumn("prompt", prompts.fill(prompts.ANALYSIS_TEMPLATE)))
-    written = written.selectExpr("prompt_id as doc_id", "reply_text as analysis")
-    analyses = outputs.write_table("month_analyses", chosen.select("doc_id", *FILE_KEY).join(written, "doc_id"))
+    asked = chosen.withColumn("data_json", F.coalesce("doc_text", F.lit("[]")))
+    asked = asked.withColumn("prompt", prompts.fill(prompts.ANALYSIS_TEMPLATE))
+    written = asked.select("doc_id", *FILE_KEY, reply_of(model).alias("analysis"))
+    analyses = outputs.write_table("month_analyses", written)
 
-    written = writer.overviews(prompts.overview_prompts(analyses).withColumnRenamed("account_id", "prompt_id"))
-    written = written.selectExpr("prompt_id as account_id", "reply_text as overview")
+    written = prompts.overview_prompts(analyses).select("account_id", reply_of(model).alias("overview"))
     overviews = outputs.write_table("account_overviews", written)
 
     answered = lookup_join(found, analyses.select("doc_id", "analysis"), ["doc_id"], "inner")
     return lookup_join(answered, overviews, ["account_id"], "inner")
 
 
-def _save_replies(raw: DataFrame, outputs: Outputs) -> DataFrame:
-    """Write ``model_summaries`` and ``rejected_replies``; return every reply with its status and ``is_saved``."""
+def _save_replies(raw: DataFrame, store: Store) -> DataFrame:
+    """Upsert into ``model_summaries`` and ``rejected_replies``; return every reply with its status and ``is_saved``."""
     validated = materialize(replies.validate_replies(raw), "validated-replies")
-    outputs.write_table("rejected_replies", validated.where("status != 'valid'").select(*raw.columns, "status"))
-    saved = replies.latest_valid(validated)
-    outputs.write_json("model_summaries", saved, ["month_key"])
+    months, saved = partitions_of(validated, _BY_MONTH_KEY.expression), replies.latest_valid(validated)
+    others = store.read(MODEL_SUMMARIES, months).join(saved, FILE_KEY, "left_anti")
+    store.replace(MODEL_SUMMARIES, others.unionByName(saved), months)
+    rejected = validated.where("status != 'valid'").select(*raw.columns, "status")
+    store.replace(REJECTED_REPLIES, store.read(REJECTED_REPLIES, months).unionByName(rejected).distinct(), months)
+    store.commit()
     marks = saved.select("reply_id", F.lit(True).alias("is_saved"))
     return validated.join(marks, "reply_id", "left").fillna(False, ["is_saved"])

@@ -10,8 +10,6 @@ from ledgerspark.schemas import SUMMARY_ENTRY_FIELDS
 from ledgerspark.sources.tables import Tables
 from ledgerspark.sources.workspace import materialize
 
-_REPLY_OUTCOME = ["status", "total_spend", "category_count", "is_saved"]
-
 
 def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's month per category: spend against budget, anomalies and the latest rolling statistics."""
@@ -48,7 +46,8 @@ def month_report_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 def summary_reply_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each raw model reply is a valid summary, and whether it is the one that was saved."""
     outcomes = run_job(jobs.load_replies, spark, data_dir).withColumn("category_count", F.array_size("categories"))
-    return result(outcomes, "reply_id", "account_id", "month_key", *_REPLY_OUTCOME)
+    outcome = ["status", "total_spend", "category_count", "is_saved"]
+    return result(outcomes, "reply_id", "account_id", "month_key", *outcome)
 
 
 def summary_reply_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,16 +61,3 @@ def summary_reply_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     saved = materialize(replies.latest_valid(replies.validate_replies(tables.replies())), "saved-summaries")
     return replies.reconcile_with_ledger(saved, tables.ledger())
-
-
-def month_model_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcome of each request in the model-written summary job, run with the arithmetic writer."""
-    outcomes = run_job(jobs.summarize_with_model, spark, data_dir)
-    counted = outcomes.withColumn("category_count", F.array_size("categories"))
-    return result(counted, "request_id", "account_id", "month_key", "doc_count", *_REPLY_OUTCOME, "recommendations")
-
-
-def month_narrative_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A prose analysis of each request's nearest month and one across months, from the arithmetic writer."""
-    answers = run_job(jobs.narrate_months, spark, data_dir)
-    return result(answers, "request_id", "account_id", "doc_id", "found_month", "analysis", "overview")

@@ -7,7 +7,8 @@ import pytest
 from ledgerspark import schemas
 from ledgerspark.operators import prompts, replies
 from ledgerspark.plans import reports as jobs
-from ledgerspark.queries import publishing_sql, reports, reports_sql, search_sql
+from ledgerspark.queries import reports, reports_sql, search_sql
+from ledgerspark.sources.store import Store
 from ledgerspark.sources.tables import Tables
 from tests.support import frame, run_sql, values, write_tables
 
@@ -26,6 +27,14 @@ def written_documents(spark, path: str) -> dict[tuple, dict]:
     return {(document["account_id"], month_key): document for document, month_key in lines}
 
 
+def saved_summaries(spark, folder: str) -> dict[tuple, dict]:
+    lines = spark.read.text(Store(spark, folder).folders(jobs.MODEL_SUMMARIES)).collect()
+    documents = [json.loads(line.value) for line in lines]
+    by_month = {(document["account_id"], document["month_key"]): document for document in documents}
+    assert len(by_month) == len(documents)
+    return by_month
+
+
 def test_month_summaries_nest_the_category_summaries(spark, odd_dir, folder):
     expected = {}
     for row in run_sql(f"FROM ({reports_sql.CATEGORY_SUMMARY}) ORDER BY category", odd_dir).to_pylist():
@@ -112,9 +121,22 @@ def test_reply_validation(spark):
 def test_the_latest_valid_reply_is_saved_typed_and_the_invalid_quarantined(spark, tmp_path, folder):
     rows = [(1, 7, "2025-07", json.dumps(SUMMARY)), (2, 7, "2025-07", json.dumps(SUMMARY)), (3, 7, "2025-07", "Sorry.")]
     jobs.load_replies(write_tables(spark, tmp_path, summary_replies=rows), folder)
-    saved = written_documents(spark, f"{folder}/model_summaries")[7, "2025-07"]
+    saved = saved_summaries(spark, folder)[7, "2025-07"]
     assert (saved["reply_id"], saved["total_spend"], saved["categories"][0]["budget"]) == (2, -1.5, 2.5)
-    assert values(spark.read.parquet(f"{folder}/rejected_replies"), "reply_text", "status") == [("Sorry.", "not_json")]
+    assert values(Store(spark, folder).read(jobs.REJECTED_REPLIES), "reply_text", "status") == [("Sorry.", "not_json")]
+
+
+def test_a_load_replaces_only_the_summaries_of_its_own_accounts_and_months(spark, tmp_path, folder):
+    text, refusal = json.dumps(SUMMARY), (9, 7, "2025-07", "Sorry.")
+    for rows in (
+        [(5, 7, "2025-07", text), (6, 8, "2025-07", text), refusal],
+        [(1, 8, "2025-08", text), (2, 8, "../x", text)],
+        [(3, 8, "2025-07", text), refusal],
+    ):
+        jobs.load_replies(write_tables(spark, tmp_path, summary_replies=rows), folder)
+    saved = {month: summary["reply_id"] for month, summary in saved_summaries(spark, folder).items()}
+    assert saved == {(7, "2025-07"): 5, (8, "2025-07"): 3, (8, "2025-08"): 1, (8, "../x"): 2}
+    assert values(Store(spark, folder).read(jobs.REJECTED_REPLIES), "reply_id") == [9]
 
 
 @pytest.fixture
@@ -133,15 +155,22 @@ def asked(spark, tmp_path) -> Tables:
     )
 
 
-def test_requests_are_summarised_by_arithmetic(spark, asked, folder):
-    outcomes = jobs.summarize_with_model(asked, folder)
-    assert values(outcomes, "request_id", "month_key", "doc_count", "status", "total_spend") == [
-        (1, "2025-07", 3, "valid", -150),
-        (2, "2025-08", 0, "no_documents", None),
-        (3, "2025-07", 1, "valid", 0),
-    ]
-    _, food = written_documents(spark, f"{folder}/model_summaries")[7, "2025-07"]["categories"]
-    assert (food["overspend_percent"], food["anomalies"]) == (25, ["budget_anomaly"])
+def test_the_model_is_given_the_totals_of_all_records_of_the_month(spark, tmp_path, folder):
+    records = [*RECORDS, *[{"amount": -1.0, "category": "Food"}] * 30, {"amount": -90.0}, {"category": "Food"}]
+    files, requests = [(1, 7, "2025-07.json", json.dumps(records))], [(1, 7, None, "food", None)]
+    tables = write_tables(spark, tmp_path, month_files=files, search_requests=requests)
+    outcome = jobs.summarize_with_model(tables, folder, model=lambda batch: batch).first()
+    assert (outcome.month_key, outcome.doc_count) == ("2025-07", 20)
+    assert json.loads(outcome.reply_text.splitlines()[-1]) == {
+        "records": 35,
+        "net_amount": -250,
+        "expenses": -270,
+        "categories": [
+            {"category": None, "records": 1, "net_amount": -90, "expenses": -90},
+            {"category": "Bills", "records": 1, "net_amount": 20, "expenses": 0},
+            {"category": "Food", "records": 33, "net_amount": -180, "expenses": -180},
+        ],
+    }
 
 
 def test_requests_are_summarised_by_a_callers_model(asked, folder):
@@ -156,15 +185,6 @@ def test_requests_are_summarised_by_a_callers_model(asked, folder):
     assert values(outcomes, "request_id", "status", "is_saved") == expected
 
 
-def test_months_are_narrated_by_arithmetic(asked, folder):
-    july, august, unreadable = jobs.narrate_months(asked, folder).orderBy("request_id").collect()
-    assert july.analysis.startswith("July 2025: $150.00 spent")
-    assert "budget of $120.00, which is over it" in july.analysis
-    assert august.analysis.startswith("August 2025: $100.00 spent")
-    assert july.overview == august.overview and "$250.00 was spent. July 2025 cost the most" in july.overview
-    assert "no readable transactions" in unreadable.analysis
-
-
 def test_a_callers_model_sees_its_own_analyses_in_month_order(asked, folder):
     def model(batch: list[str]) -> list[str]:
         return [p.splitlines()[-1] if p.startswith("These") else f"{p.count('amount')} rows" for p in batch]
@@ -176,22 +196,7 @@ def test_a_callers_model_sees_its_own_analyses_in_month_order(asked, folder):
     ]
 
 
-def test_written_summaries_of_odd_files_add_up(spark, odd_dir):
-    months = run_sql(
-        f"""SELECT account_id, month_key, count(*) AS records,
-            coalesce(sum(amount) FILTER (amount < 0 AND category IS NOT NULL), 0) AS spent
-        FROM ({publishing_sql.MONTH_RECORDS_SCAN}) GROUP BY ALL""",
-        odd_dir,
-    )
-    outcomes = reports.month_model_summaries(spark, odd_dir).toPandas().merge(months.to_pandas(), how="left")
-    assert outcomes.request_id.is_unique and len(outcomes) == Tables(spark, odd_dir).requests().count()
-    assert (outcomes.doc_count == outcomes.records.fillna(0).clip(upper=20)).all()
-    seen_whole = outcomes.query("status == 'valid' and records <= 20")
-    assert len(seen_whole) > 0 and list(seen_whole.total_spend) == pytest.approx(list(seen_whole.spent))
-    assert set(outcomes.query("status == 'valid'").groupby(["account_id", "month_key"]).is_saved.sum()) == {1}
-
-
-def test_every_request_with_a_nearest_month_is_narrated(spark, odd_dir):
+def test_every_request_with_a_nearest_month_is_narrated(spark, odd_dir, folder):
     expected = run_sql(f"SELECT request_id, doc_id FROM ({search_sql.NEAREST_MONTH}) ORDER BY ALL", odd_dir)
-    narrated = reports.month_narrative_report(spark, odd_dir).where("analysis != '' and overview != ''")
+    narrated = jobs.narrate_months(Tables(spark, odd_dir), folder, lambda batch: ["Fine."] * len(batch))
     assert values(narrated, "request_id", "doc_id") == list(zip(*expected.to_pydict().values()))

@@ -4,8 +4,8 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from pkgutil import resolve_name
 
-from ledgerspark.defaults import BANK_SENDER
 from ledgerspark.operators.alerts import Bank
 from ledgerspark.plans import alerts, backfill, daily, forecasts, ledger, publishing, reports, scoring, search
 from ledgerspark.plans.state import CurrentTables
@@ -38,7 +38,10 @@ BATCH_JOBS = {
     "backtest-categories": forecasts.backtest_categories,
     "backtest-total": forecasts.backtest_total_spend,
     "embed-records": search.embed_records,
+    "embed-months": search.embed_months,
     "build-index": search.build_vector_index,
+    "build-search-index": search.build_search_index,
+    "search": search.search_index,
     "summarize": reports.summarize_months,
     "prepare-prompts": reports.prepare_prompts,
     "load-replies": reports.load_replies,
@@ -55,6 +58,15 @@ STREAMING_JOBS = {
     "budgets": ledger_streams.stream_budget_status,
 }
 
+# For the parameters that some jobs have: the option, what turns its text into a value, and what it means.
+_JOB_OPTIONS = {
+    "bank": ("--bank-sender", Bank, "address that the alerts come from"),
+    "model": ("--model", resolve_name, "language model, as module:function"),
+    "encoder": ("--encoder", resolve_name, "text encoder, as module:function"),
+    "source": ("--source", str, f"what is indexed: one of {', '.join(search.SOURCES)}"),
+    "length": ("--vector-length", int, "number of values in a usable vector"),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Any failure propagates, so a scheduler sees a non-zero exit."""
@@ -70,10 +82,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
             rows.show(truncate=60)
         return
     inbox = [options.inbox] if options.command == "stream" else []
-    bank = {"bank": Bank(options.bank_sender)} if "bank_sender" in options else {}
+    settings = {name: getattr(options, name) for name in _JOB_OPTIONS if getattr(options, name, None) is not None}
     plain_files = options.exports_have_header, options.account_id
     tables = CurrentTables(spark, options.tables, *plain_files, state_folder=options.folder)
-    options.function(tables, options.folder, *inbox, **bank)
+    options.function(tables, options.folder, *inbox, **settings)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -97,8 +109,11 @@ def _parser() -> argparse.ArgumentParser:
                 leaf.add_argument("--folder", required=True, help="folder of the job's state and outputs")
                 leaf.add_argument("--exports-have-header", action="store_true", help="for exports given as plain files")
                 leaf.add_argument("--account-id", type=int, help="owner of plain files that lie in no account's folder")
-            if "bank" in inspect.signature(function).parameters:
-                leaf.add_argument("--bank-sender", default=BANK_SENDER, help="address that the alerts come from")
+            for parameter in inspect.signature(function).parameters.values():
+                if parameter.name in _JOB_OPTIONS:
+                    flag, kind, meaning = _JOB_OPTIONS[parameter.name]
+                    is_required = parameter.default is parameter.empty
+                    leaf.add_argument(flag, dest=parameter.name, type=kind, required=is_required, help=meaning)
             if command == "stream":
                 leaf.add_argument("--inbox", required=True, help="folder in which Parquet files land")
     return parser

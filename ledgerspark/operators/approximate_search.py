@@ -6,6 +6,7 @@ bounded number of centres, which travel with the tasks; deeper centres are table
 """
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -55,45 +56,56 @@ def search_everywhere(
         measured = hits.join(reach, "request_id").selectExpr("avg(int(distance <= reach))")
         return hits.count() == asked * min(count, document_count) and measured.first()[0] >= recall
 
-    tree, beam = _CellTree(documents, document_count, count, leaf_size, max_children), count
+    tree, beam = CellTree.build(documents, document_count, count, leaf_size, max_children), count
     loads = [(requests, request_count)]
     if request_count > _WORTH_A_TRIAL:
         loads.insert(0, (sampled, checked.num_rows))
         reach = materialize(reach, "true-reach")
     for asking, asked in loads:
-        while not is_good_enough(hits := tree.search(asking, beam), asked):
+        while not is_good_enough(hits := tree.search(asking, beam, count), asked):
             if beam >= 2 * document_count:
                 raise ValueError("a search of every cell left requests short of hits; request ids must be unique")
             beam *= 2
     return hits
 
 
-class _CellTree:
-    """Documents in their leaf cells, and the centres that lead there."""
+@dataclass(frozen=True)
+class CellTree:
+    """Documents ``placed`` in their leaf ``cell``, and the centres that lead there."""
 
-    def __init__(self, documents: DataFrame, total: int, count: int, leaf_size: int, max_children: int):
-        self._count = count
+    first_centres: np.ndarray
+    deeper_centres: list[DataFrame]
+    placed: DataFrame
+
+    @classmethod
+    def build(cls, documents: DataFrame, total: int, count: int, leaf_size: int, max_children: int) -> "CellTree":
+        """The tree of ``total`` documents, at least one, for searches of up to ``count`` hits."""
         first_children = min(math.ceil(total / leaf_size), max_children)
         sample = documents.where(is_sampled("doc_id", total, _SEEDS_PER_CHILD * first_children))
-        self._first_centres = sample_centres(sample.toArrow(), first_children)
-        first_cell = nearest_centres(self._first_centres, 1)[0]
-        self._placed = materialize(_without_surplus_copies(documents, count).withColumn("cell", first_cell), "cells")
+        first_centres = sample_centres(sample.select("doc_id", "embedding").toArrow(), first_children)
+        first_cell = nearest_centres(first_centres, 1)[0]
+        placed = materialize(_without_surplus_copies(documents, count).withColumn("cell", first_cell), "cells")
 
-        self._deeper_centres = []
+        deeper_centres = []
         depth = math.ceil(math.log(total / (_WORTH_SPLITTING * leaf_size), max_children))
         for levels_left in range(depth - 1, 0, -1):
             children = F.least(F.ceil(F.pow(F.count("*") / leaf_size, 1 / levels_left)), F.lit(max_children))
-            plan = self._placed.groupBy("cell").agg(F.count("*").alias("size"), children.alias("children"))
-            self._placed, centres = _split_cells(self._placed, plan, max_children)
-            self._deeper_centres.append(centres)
-
-    def search(self, requests: DataFrame, beam: int) -> DataFrame:
-        """The hits in each request's nearest ``beam`` leaves. Half as many of the larger cells above are followed."""
-        beams = [(beam + 1) // 2] * len(self._deeper_centres) + [beam]
-        probes = requests.withColumn("cell", F.explode(nearest_centres(self._first_centres, beams[0])))
-        for centres, width in zip(self._deeper_centres, beams[1:]):
+            plan = placed.groupBy("cell").agg(F.count("*").alias("size"), children.alias("children"))
+            placed, centres = _split_cells(placed, plan, max_children)
+            deeper_centres.append(centres)
+        return cls(first_centres, deeper_centres, placed)
+
+    def probes(self, requests: DataFrame, beam: int) -> DataFrame:
+        """Each request with its nearest ``beam`` leaves. Half as many of the larger cells above are followed."""
+        beams = [(beam + 1) // 2] * len(self.deeper_centres) + [beam]
+        probes = requests.withColumn("cell", F.explode(nearest_centres(self.first_centres, beams[0])))
+        for centres, width in zip(self.deeper_centres, beams[1:]):
             probes = materialize(_nearest_children(probes, centres, width).join(requests, "request_id"), "probes")
-        return materialize(nearest(self._placed, probes, ["cell"], self._count).drop("cell"), "hits")
+        return probes
+
+    def search(self, requests: DataFrame, beam: int, count: int) -> DataFrame:
+        """The best ``count`` hits in the leaves of ``probes``."""
+        return materialize(nearest(self.placed, self.probes(requests, beam), ["cell"], count).drop("cell"), "hits")
 
 
 def _without_surplus_copies(documents: DataFrame, count: int) -> DataFrame:

@@ -1,39 +1,59 @@
-"""Jobs that make documents searchable."""
+"""Jobs that make documents searchable: embed them, index the vectors, and answer requests from the index.
+
+A search index is built over one of three ``SOURCES``: the transaction documents that came with vectors, or the
+vectors that ``embed_records`` or ``embed_months`` wrote to the same folder.
+"""
 
 import logging
+from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark import schemas
-from ledgerspark.defaults import RETRIEVED_DOCUMENTS
-from ledgerspark.operators.clustering import CENTRE_SCHEMA, cluster, nearest_centres
+from ledgerspark.defaults import RETRIEVED_DOCUMENTS, VECTOR_LENGTH
+from ledgerspark.operators.approximate_search import CellTree
+from ledgerspark.operators.clustering import cluster
 from ledgerspark.operators.embedding import Encoder, embed, record_wording
-from ledgerspark.operators.month_files import file_records
+from ledgerspark.operators.month_files import FILE_KEY, file_documents
 from ledgerspark.operators.retrieval import of_kind
+from ledgerspark.operators.skew import lookup_join
 from ledgerspark.operators.vectors import as_matrix, nearest, usable
 from ledgerspark.sources.outputs import Outputs
-from ledgerspark.sources.store import partitions_of
+from ledgerspark.sources.store import Store, Table
 from ledgerspark.sources.tables import Tables
 from ledgerspark.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+SOURCES = ("documents", "records", "months")
+
+_EMBEDDED = "file_id bigint, record_no int, account_id bigint, month_key string, embedding array<float>"
+_LEAF_SIZE = 48
+_MAX_CHILDREN = 1024
+
 
 def embed_records(tables: Tables, folder: str, encoder: Encoder | None = None) -> DataFrame:
     """Write a vector for every published transaction, with its account and month, to ``record_vectors``."""
-    embedded = embed(file_records(tables.month_files()), record_wording(), encoder)
-    vectors = embedded.select("file_id", "record_no", "account_id", "month_key", "token_count", "embedding")
+    embedded = embed(tables.month_records(), record_wording(), encoder)
+    vectors = embedded.select("file_id", F.col("record_no").cast("int"), *FILE_KEY, "token_count", "embedding")
     return Outputs(tables.spark, folder).write_table("record_vectors", vectors)
 
 
-def build_vector_index(tables: Tables, folder: str, cell_count: int = 32) -> DataFrame:
+def embed_months(tables: Tables, folder: str, encoder: Encoder | None = None) -> DataFrame:
+    """Write a vector for the whole text of every published month to ``month_vectors``."""
+    embedded = embed(file_documents(tables.month_files()), F.col("doc_text"), encoder)
+    vectors = embedded.select("file_id", *FILE_KEY, "token_count", "embedding")
+    return Outputs(tables.spark, folder).write_table("month_vectors", vectors)
+
+
+def build_vector_index(tables: Tables, folder: str, cell_count: int = 32, length: int = VECTOR_LENGTH) -> DataFrame:
     """Group the transaction documents into cells, as ``index_centres`` and a folder per cell in ``index_documents``.
 
     The counts of indexed and of unusable vectors go to ``index_report``.
     """
     documents = of_kind(tables.documents(), "transaction")
-    centres, placed = cluster(usable(documents), cell_count)
+    centres, placed = cluster(usable(documents, length), cell_count)
     outputs = Outputs(tables.spark, folder)
     indexed = outputs.write_table("index_documents", placed, ["cell_id"])
     centres = outputs.write_table("index_centres", centres.coalesce(1))
@@ -44,20 +64,76 @@ def build_vector_index(tables: Tables, folder: str, cell_count: int = 32) -> Dat
     return indexed
 
 
-def search_vector_index(tables: Tables, folder: str, cells: int = 6, count: int = RETRIEVED_DOCUMENTS) -> DataFrame:
-    """Answer each request, over all accounts, from its nearest ``cells`` cells of the index in the folder.
+def build_search_index(tables: Tables, folder: str, source: str = "documents", length: int | None = None) -> None:
+    """Store a source's vectors in a tree of small cells, so that a search compares about as many at every size.
 
-    Cells that no request is near are not read.
+    Vectors of another ``length``, by default other than the most common one, are left out.
     """
-    outputs = Outputs(tables.spark, folder)
-    centres = outputs.read_table("index_centres", CENTRE_SCHEMA).toArrow()
-    asking = usable(tables.requests()).select("request_id", "embedding")
-    if centres.num_rows:
-        nearby = asking.withColumn("number", F.explode(nearest_centres(as_matrix(centres["embedding"]), cells)))
-        cell_id = F.lit(centres["cell_id"].to_pylist())[F.col("number")].alias("cell_id")
-        probes = materialize(nearby.select(*asking.columns, cell_id), "probes")
+    store, (centre_table, leaf_table) = Store(tables.spark, folder), _index_tables(source)
+    documents = _source_vectors(tables, folder, source)
+    length = length or documents.agg(F.mode(F.nullif(F.array_size("embedding"), F.lit(0)), True)).first()[0] or 1
+    documents = usable(documents, length)
+    store.clear(centre_table)
+    store.clear(leaf_table)
+    if total := documents.count():
+        tree = CellTree.build(documents, total, RETRIEVED_DOCUMENTS, _LEAF_SIZE, _MAX_CHILDREN)
+        first = pa.table({"doc_id": range(len(tree.first_centres)), "embedding": tree.first_centres.tolist()})
+        levels = [tables.spark.createDataFrame(first).withColumn("cell", F.lit(0)), *tree.deeper_centres]
+        numbered = (centres.withColumn("level", F.lit(level)) for level, centres in enumerate(levels))
+        store.replace(centre_table, reduce(DataFrame.unionByName, numbered))
+        store.replace(leaf_table, tree.placed.repartitionByRange("cell").sortWithinPartitions("cell"))
+        store.notes(centre_table)["levels"] = len(levels)
+    store.commit()
+    log.info("indexed %d %s with vectors of length %d", total, source, length)
+
+
+def stored_tree(store: Store, source: str) -> CellTree | None:
+    """The tree that ``build_search_index`` stored; None if it found no vectors."""
+    centre_table, leaf_table = _index_tables(source)
+    if not store.has(centre_table):
+        raise FileNotFoundError(f"{store.folder} holds no search index of {source}")
+    centres, count = store.read(centre_table), store.notes(centre_table).get("levels", 0)
+    levels = [centres.where(F.col("level") == level).drop("level") for level in range(count)]
+    if not levels:
+        return None
+    return CellTree(as_matrix(levels[0].toArrow().sort_by("doc_id")["embedding"]), levels[1:], store.read(leaf_table))
+
+
+def search_index(
+    tables: Tables, folder: str, source: str = "documents", encoder: Encoder | None = None, leaves: int = 16
+) -> DataFrame:
+    """Write each request's 20 best documents, over all accounts, from its nearest ``leaves`` to ``search_hits``.
+
+    For records and months, the requests' wording is embedded, by the encoder that must also have embedded those.
+    """
+    store, requests = Store(tables.spark, folder), tables.requests()
+    tree, placed = stored_tree(store, source), store.read(_index_tables(source)[1])
+    if source != "documents":
+        requests = embed(requests.where("query_text is not null"), F.col("query_text"), encoder)
+    asking = requests.select("request_id", "embedding")
+    if tree is None:
+        probes = asking.limit(0).withColumn("cell", F.lit(0).cast("bigint"))
     else:
-        probes = asking.limit(0).withColumn("cell_id", F.lit(0))
-    indexed = outputs.read_table("index_documents", f"{schemas.DOC_VECTORS}, cell_id int")
-    candidates = indexed.where(F.col("cell_id").isin([int(cell) for cell in partitions_of(probes, "cell_id")]))
-    return nearest(candidates.select("doc_id", "account_id", "cell_id", "embedding"), probes, ["cell_id"], count)
+        probes = materialize(tree.probes(usable(asking, tree.first_centres.shape[1]), leaves), "probes")
+    candidates = lookup_join(placed, probes.select("cell").distinct(), ["cell"], "left_semi")
+    hits = nearest(candidates, probes, ["cell"], RETRIEVED_DOCUMENTS).withColumnRenamed("cell", "cell_id")
+    return Outputs(tables.spark, folder).write_table("search_hits", hits)
+
+
+def _source_vectors(tables: Tables, folder: str, source: str) -> DataFrame:
+    if source == "documents":
+        documents = of_kind(tables.documents(), "transaction").select("doc_id", *FILE_KEY, "embedding")
+        return documents.selectExpr("*", "bigint(null) as file_id", "int(null) as record_no")
+    name = "record_vectors" if source == "records" else "month_vectors"
+    vectors = Outputs(tables.spark, folder).read_table(name, _EMBEDDED)
+    return vectors.withColumn("doc_id", F.xxhash64("file_id", "record_no"))
+
+
+def _index_tables(source: str) -> tuple[Table, Table]:
+    """A source's centres, with their ``level`` in the tree, and its documents in their leaves."""
+    if source not in SOURCES:
+        raise ValueError(f"unknown source {source!r}; choose from {SOURCES}")
+    return (
+        Table(f"search_centres_of_{source}", "level int, cell bigint, doc_id bigint, embedding array<float>"),
+        Table(f"search_leaves_of_{source}", f"cell bigint, doc_id bigint, {_EMBEDDED}"),
+    )

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerspark.defaults import VECTOR_LENGTH
 from ledgerspark.operators import retrieval
 from ledgerspark.operators.approximate_search import search_everywhere
 from ledgerspark.operators.month_files import file_documents
@@ -65,10 +66,10 @@ def vector_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vector_index_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request's 20 best documents from the nearby cells of such an index."""
+    """Each request's 20 best documents from a fixed number of small cells of a stored search index."""
     tables, folder = Tables(spark, data_dir), scratch_folder(spark, "vector_index")
-    jobs.build_vector_index(tables, folder)
-    hits = jobs.search_vector_index(tables, folder)
+    jobs.build_search_index(tables, folder, length=VECTOR_LENGTH)
+    hits = jobs.search_index(tables, folder)
     return result(hits, "request_id", "hit_rank", "doc_id", "account_id", "cell_id", "distance")
 
 

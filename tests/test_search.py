@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerspark import cli
 from ledgerspark.operators import approximate_search
 from ledgerspark.operators.approximate_search import search_everywhere
 from ledgerspark.operators.clustering import cluster
@@ -17,6 +18,7 @@ from ledgerspark.operators.retrieval import of_kind
 from ledgerspark.operators.vectors import nearest, usable
 from ledgerspark.plans import search as jobs
 from ledgerspark.queries import publishing_sql, search
+from ledgerspark.sources.store import Store
 from ledgerspark.sources.tables import Tables
 from tests.support import frame, run_sql, values, write_tables
 
@@ -107,6 +109,45 @@ def test_the_index_is_stored_by_cell_and_reports_unusable_vectors(spark, tmp_pat
     assert report == {"indexed_vectors": 3, "unusable_vectors": 2}
 
 
+def test_a_search_compares_about_as_many_documents_in_ten_times_the_data(spark, tmp_path, sample_dir, large_sample_dir):
+    def compared_per_request(data_dir: str) -> float:
+        tables, folder = Tables(spark, data_dir), str(tmp_path / Path(data_dir).name)
+        jobs.build_search_index(tables, folder)
+        tree, requests = jobs.stored_tree(Store(spark, folder), "documents"), usable(tables.requests())
+        return tree.probes(requests, 16).join(tree.placed, "cell").count() / requests.count()
+
+    assert compared_per_request(large_sample_dir) < 1.5 * compared_per_request(sample_dir)
+
+
+@pytest.mark.parametrize("source, record_no", [("records", 2), ("months", None)])
+def test_from_month_files_to_hits_on_the_command_line(spark, tmp_path, folder, source, record_no):
+    months = {"2025-07": ["LIBRARY", "BAKERY"], "2025-08": ["GARAGE", "CORNER PIZZA"], "2025-09": ["FLORIST"]}
+    files = [
+        (number, 7, f"{month}.json", json.dumps([{"merchant_clean": name} for name in names]))
+        for number, (month, names) in enumerate(months.items())
+    ]
+    tables = write_tables(spark, tmp_path, month_files=files, search_requests=[(1, 7, None, "corner pizza", None)])
+    places = ["--tables", tables.folder, "--folder", folder]
+    cli.main(["run", f"embed-{source}", *places])
+    for job in ("build-search-index", "search"):
+        cli.main(["run", job, *places, "--source", source])
+    best = spark.read.parquet(f"{folder}/search_hits").where("hit_rank = 1")
+    assert values(best, "request_id", "account_id", "month_key", "record_no") == [(1, 7, "2025-08", record_no)]
+
+
+def test_a_stored_index_may_be_deep_or_empty(spark, tmp_path, folder, monkeypatch):
+    monkeypatch.setattr(jobs, "_LEAF_SIZE", 4)
+    monkeypatch.setattr(jobs, "_MAX_CHILDREN", 8)
+    vectors = np.random.default_rng(3).normal(size=(300, 3)).tolist()
+    rows = [(number, 1, "transaction", None, None, vector) for number, vector in enumerate(vectors)]
+    tables = write_tables(spark, tmp_path, doc_vectors=rows, search_requests=[(1, 1, None, None, vectors[42])])
+    jobs.build_search_index(tables, folder)
+    assert len(jobs.stored_tree(Store(spark, folder), "documents").deeper_centres) == 1
+    assert values(jobs.search_index(tables, folder).where("hit_rank = 1"), "doc_id", "distance") == [(42, 0)]
+    jobs.build_search_index(write_tables(spark, tmp_path, doc_vectors=[]), folder)
+    assert jobs.search_index(tables, folder).isEmpty()
+
+
 def test_equal_vectors_share_a_cell(spark):
     copies = np.random.default_rng(2).normal(size=(3, 64)).repeat(20, axis=0)
     centres, placed = cluster(vector_frame(spark, "doc_id", copies))

@@ -2,8 +2,8 @@
 
 Every word has a sparse random *index vector*, fixed by its hash. Its *context vector* is the sum of its neighbours'
 index vectors over the whole corpus, so words that are used alike get similar ones. Words are hashed into a table of
-fixed size, in which frequent words dominate their rows. A *spelling vector*, the index vectors of a word's first byte,
-last byte and length, speaks for the rare and the unseen ones. Words are split at white space and keep their case.
+fixed size, in which frequent words dominate their rows. A *spelling vector*, the index vectors of a word's ends,
+length and shape, speaks for the rare and the unseen ones. Words are split at white space and keep their case.
 """
 
 from collections.abc import Iterator
@@ -26,6 +26,8 @@ _TABLE_PARTS = 32
 _TASKS_PER_SUM = 256
 # Means are taken as if a text had this many more words with zero vectors, which quietens the shortest texts.
 _PRIOR_WORDS = 8
+# 1 for a small letter or a byte outside ASCII, 2 for a capital, 3 for a digit, and 0 for a symbol.
+_BYTE_KINDS = np.array([c.islower() + 2 * c.isupper() + 3 * c.isdigit() for c in map(chr, range(128))] + [1] * 128)
 
 
 def learn_context_vectors(docs: DataFrame) -> np.ndarray:
@@ -55,17 +57,25 @@ def pool(texts: pa.Array, context_vectors: np.ndarray) -> np.ndarray:
     rows = _table_rows(hashes)[words.codes]
     for axis, values in enumerate(np.ascontiguousarray(context_vectors.T)):
         contexts[has_words, axis] = np.add.reduceat(values.take(rows), words.bounds[:-1][has_words])
-    letters, bounds = utf8_bytes(words.vocabulary)
-    traits = (letters[bounds[:-1]], letters[bounds[1:] - 1], np.diff(bounds).clip(max=20))
-    spellings = sum(_sum_index_vectors(words, owners, chain(t.astype(np.uint64), n)) for n, t in enumerate(traits, 1))
+    spellings = sum(_sum_index_vectors(words, owners, trait) for trait in _spelling_traits(words.vocabulary))
     concentration = np.linalg.norm(_sum_index_vectors(words, owners, hashes), axis=1)
     plus, minus = (places[words.codes] for places in _index_vectors(hashes, INDEX_SIZE))
-    agreement = 1.0 * (plus[1:] == plus[:-1]) + (minus[1:] == minus[:-1]) - (plus[1:] == minus[:-1]) - (minus[1:] == plus[:-1])
+    agreement = 1.0 * (plus[1:] == plus[:-1]) + (minus[1:] == minus[:-1])
+    agreement -= 1.0 * (plus[1:] == minus[:-1]) + (minus[1:] == plus[:-1])
     echo = np.bincount(owners[1:], agreement * (owners[1:] == owners[:-1]), len(texts))
     means = np.column_stack([contexts, spellings, concentration, echo]) / (words.counts + _PRIOR_WORDS)[:, None]
     return np.column_stack([means, np.log1p(words.counts) / 10])
 
 
+def _spelling_traits(vocabulary: pa.Array) -> list[np.ndarray]:
+    """Hashes of each word's first byte, last byte, length, and shape: the kinds of its first and last two bytes."""
+    letters, bounds = utf8_bytes(vocabulary)
+    first, last = bounds[:-1], bounds[1:] - 1
+    shape = _BYTE_KINDS[letters[[first, np.maximum(last - 1, first), last]]].T @ [16, 4, 1]
+    traits = (letters[first], letters[last], np.diff(bounds).clip(max=20), shape)
+    return [chain(trait.astype(np.uint64), number) for number, trait in enumerate(traits, start=1)]
+
+
 def _index_vectors(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The places of the +1 and of the -1 in each hash's index vector."""
     plus, step = ((hashes >> np.uint64(shift)).astype(np.uint16).astype(np.intp) for shift in (32, 48))

@@ -7,6 +7,7 @@ holds ``labels`` and ``benchmark``. Stages pass on all columns that they are giv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerspark.functions.text import or_empty
 from ledgerspark.llm.corpus import Corpus
 from ledgerspark.llm.decontamination import drop_contaminated
 from ledgerspark.llm.jaccard_join import JaccardJoin
@@ -35,7 +36,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace ``text`` by its ``ids``, with ``n_tokens`` and whether they decode to it. Null encodes as empty."""
     encoded = encode_pieces(docs, tokenizer_path(PIECE_TOKENIZER), decode=True)
-    checks = {"n_tokens": F.size("ids").cast("bigint"), "is_lossless": F.col("decoded") == F.coalesce("text", F.lit(""))}
+    checks = {"n_tokens": F.size("ids").cast("bigint"), "is_lossless": F.col("decoded") == or_empty(F.col("text"))}
     return encoded.withColumns(checks).drop("text", "decoded")
 
 
@@ -48,7 +49,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet under ``spark.checkpoint.dir`` and reread."""
+    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and reread."""
     docs = Corpus(spark, sf_dir).documents()
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)

@@ -31,8 +31,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case. A word is hit if it
     lies in an occurrence of ``window`` successive words of an item, or of a whole item that has fewer. None is missed.
-    Gives ``doc_id``, ``n_words``, ``n_hit``, the ``spans`` of hit words (``start`` from 0, exclusive ``end``), the sorted
-    ``item_ids`` that occur, and ``contaminated``.
+    Gives ``doc_id``, ``n_words``, ``n_hit``, the ``spans`` of hit words (``start`` from 0, exclusive ``end``), the
+    sorted ``item_ids`` that occur, and ``contaminated``.
 
     The texts are read once and not shuffled. A bit table of at most 16 MiB keeps fingerprints that no item has out of
     the join, so the benchmark may be of any size.
@@ -43,11 +43,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     """
     scanned, hits = _scan(docs, F.col("doc_id"), benchmark, window, gram)
     found = hits.groupBy("row_number").agg(
-        F.collect_set(F.struct("start", "end")).alias("pieces"), F.sort_array(F.collect_set("item_id")).alias("item_ids")
+        F.collect_set(F.struct("start", "end")).alias("pieces"),
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
     covered = F.flatten(F.transform("pieces", lambda piece: F.sequence(piece.start, piece.end - 1)))
     found = compute_once(found, places=F.sort_array(F.array_distinct(covered)))
-    found = found.select("row_number", "item_ids", F.size("places").alias("n_hit"), _runs(F.col("places")).alias("spans"))
+    found = found.withColumns({"n_hit": F.size("places"), "spans": _runs(F.col("places"))})
     return scanned.join(found, "row_number", "left").select(
         F.col("key").alias("doc_id"),
         "n_words",

@@ -51,9 +51,8 @@ class SignHashing:
 
     def signs(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's key in every table, and its sketch. Vectors of different lengths never share a key."""
-        length = vectors.shape[1]
-        planes = np.random.default_rng(self.seed).standard_normal((length, _SKETCH_BITS + self.n_tables * self.key_bits))
-        sides = vectors @ planes > 0
+        length, n_planes = vectors.shape[1], _SKETCH_BITS + self.n_tables * self.key_bits
+        sides = vectors @ np.random.default_rng(self.seed).standard_normal((length, n_planes)) > 0
         keys = sides[:, _SKETCH_BITS:].reshape(-1, self.n_tables, self.key_bits) @ (1 << np.arange(self.key_bits))
         return keys + (length << self.key_bits), np.packbits(sides[:, :_SKETCH_BITS], axis=1).view(np.int64)
 
@@ -77,7 +76,7 @@ def find_duplicate_vectors(
     usable = vectors.where(is_usable).select("vec_id", "embedding")
     with scratch_scope(vectors.sparkSession) as keep:
         nodes = usable.groupBy("embedding").agg(F.count("*").alias("copies"))
-        nodes = nodes.select("*", F.monotonically_increasing_id().alias("node"), _hashed(hashing)("embedding").alias("hash"))
+        nodes = nodes.withColumns({"node": F.monotonically_increasing_id(), "hash": _hashed(hashing)("embedding")})
         nodes = materialize(nodes.select("node", "embedding", "copies", "hash.*"), "vectors")
         near = _by_tile(nodes.select("node", "keys", "sketch"), tile_rows, _plausible(hashing), "node bigint")
         close = materialize(nodes.drop("sketch").join(near.distinct(), "node"), "close-vectors")

@@ -34,8 +34,8 @@ def assign_shards(
     if n_shards < 1 or not 0 < bits * len(dimensions) < 64:
         raise ValueError("need at least one shard, and a curve index of 1 to 63 bits")
     cells = [_cell(F.col(name), steps) for name, steps in zip(dimensions, _quantile_steps(rows, dimensions, bits))]
-    located = with_hilbert_index(rows.select(F.struct("*").alias("row"), F.array(*cells).alias("cell")), len(cells), bits)
-    weighed = located.select(
+    located = rows.select(F.struct("*").alias("row"), F.array(*cells).alias("cell"))
+    weighed = with_hilbert_index(located, len(cells), bits).select(
         "row",
         "curve_index",
         (F.greatest(F.col("row")[weight], F.lit(1)) if weight else F.lit(1)).cast("bigint").alias("weight"),

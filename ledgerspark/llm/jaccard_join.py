@@ -101,7 +101,8 @@ class JaccardJoin:
         """
         n_own = (F.col("size") - F.size("shared")).alias("n_own")
         sets = materialize(sets.select("node", "component", "size", n_own, "parity", "signature", "reach"), "prefixes")
-        parts = _postings(sets).groupBy("signature", "component").agg(F.count("*").alias("n"), F.min("size").alias("size"))
+        by_component = _postings(sets).groupBy("signature", "component")
+        parts = by_component.agg(F.count("*").alias("n"), F.min("size").alias("size"))
         buckets = parts.groupBy("signature").agg(
             F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"), F.min("size").alias("least_size")
         )
@@ -114,11 +115,12 @@ class JaccardJoin:
             F.ceil(F.col("n") / self._tile_rows).alias("n_columns"),
         )
         entries = materialize(entries, "open-entries")
-        outside, everyone = _tiled(entries.where("is_outside"), "one", "row", "column"), _tiled(entries, "other", "column", "row")
+        outside = _tiled(entries.where("is_outside"), "one", "row", "column")
+        everyone = _tiled(entries, "other", "column", "row")
         one, other = F.col("one"), F.col("other")
         is_candidate = (one.component != other.component) & _within_reach(one, other) & self._parity_agrees(one, other)
         pairs = outside.join(everyone, ["signature", "row", "column"]).where(is_candidate)
-        return pairs.select(F.greatest(one.node, other.node).alias("node"), F.least(one.node, other.node).alias("other"))
+        return pairs.selectExpr("greatest(one.node, other.node) as node", "least(one.node, other.node) as other")
 
     def _parity_agrees(self, one: Column, other: Column) -> Column:
         """Each differing parity bit, and each shingle that only one text has, is a shingle outside the intersection."""
@@ -138,7 +140,7 @@ class JaccardJoin:
 
 
 def _describe(threshold: Fraction, size: int, shared: np.ndarray, commonness: np.ndarray) -> dict:
-    """What the join needs of a set. One with too many shingles of its own can have no partner, and needs only a size."""
+    """What the join needs of a set. One with too many shingles of its own has no partner, and needs only a size."""
     if not size or len(shared) < threshold * size:
         return {"size": size}
     reaches = prefix_signatures(size, shared, commonness, threshold)

@@ -28,6 +28,7 @@ _AGPL = f"(?:gnu )?(?:affero general public {_L}(?: agpl)?|affero gpl|agpl)"
 _GFDL = f"(?:gnu )?(?:free documentation {_L}|gfdl|gnu fdl)"
 _GNU_V = f"(?:v?|(?: as published by the free software foundation)?(?: either)? {_V})"
 _CC_BY = "(?:cc by|creative commons (?:by|attribution))"
+_BY_IN_SPANISH = "(?:atribución|reconocimiento)"
 _NC = "(?:nc|non ?commercial)"
 _ND = "(?:nd|no ?deriv(?:s|atives|ative works))"
 _SA = "(?:sa|share ?alike)"
@@ -42,7 +43,7 @@ _WORDINGS = [
     ("unicode", "unicode", "to any person obtaining a copy of the unicode data files"),
     ("ncsa", "deal", "to deal with the software without restriction"),
     ("x11", "consortium", "the name of the x consortium shall not be used in advertising"),
-    ("isc", "fee", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee"),
+    ("isc", "fee", "copy modify and(?: or)? distribute this software for any purpose with or without fee"),
     ("hpnd", "fee", "distribute this software and its documentation for any purpose and without fee"),
     ("postgresql", "fee", "for any purpose without fee and without a written agreement is hereby granted"),
     ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification"),
@@ -133,11 +134,11 @@ _EXACT_NAMES = [
     ("cc-by-nc", "commerciale", "attribution pas d[ ’]utilisation commerciale"),
     ("cc-by-nd", "attribution", "attribution pas de modification"),
     ("cc-by-sa", "partage", "attribution partage dans les mêmes conditions"),
-    ("cc-by-nc-nd", "atribución reconocimiento", "(?:atribución|reconocimiento) no ?comercial sin ?(?:obra ?)?derivadas?"),
-    ("cc-by-nc-sa", "atribución reconocimiento", "(?:atribución|reconocimiento) no ?comercial compartir ?igual"),
-    ("cc-by-nc", "atribución reconocimiento", "(?:atribución|reconocimiento) no ?comercial"),
-    ("cc-by-nd", "atribución reconocimiento", "(?:atribución|reconocimiento) sin ?(?:obra ?)?derivadas?"),
-    ("cc-by-sa", "atribución reconocimiento", "(?:atribución|reconocimiento) compartir ?igual"),
+    ("cc-by-nc-nd", "atribución reconocimiento", f"{_BY_IN_SPANISH} no ?comercial sin ?(?:obra ?)?derivadas?"),
+    ("cc-by-nc-sa", "atribución reconocimiento", f"{_BY_IN_SPANISH} no ?comercial compartir ?igual"),
+    ("cc-by-nc", "atribución reconocimiento", f"{_BY_IN_SPANISH} no ?comercial"),
+    ("cc-by-nd", "atribución reconocimiento", f"{_BY_IN_SPANISH} sin ?(?:obra ?)?derivadas?"),
+    ("cc-by-sa", "atribución reconocimiento", f"{_BY_IN_SPANISH} compartir ?igual"),
     ("cc0", "cc0 zero", "cc0(?: 1 0)?(?: universal)?(?: public domain dedication)?|(?:cc|creative commons) zero"),
     ("cc0", "publicdomain", "creativecommons org publicdomain zero"),
     ("public-domain", "publicdomain mark", "creativecommons org publicdomain mark|public domain mark"),
@@ -265,7 +266,8 @@ _RESERVATIONS = [
     ("proprietary", "sold", "is licen[cs]ed not sold"),
     ("proprietary", "written", "without (?:the )?(?:express |prior ){1,2}written (?:permission|consent)"),
     ("no-redistribution", "rewritten", "may not be published broadcast rewritten or redistributed"),
-    ("no-redistribution", "redistribute redistribution", "do not redistribute|redistribution is (?:strictly )?prohibited"),
+    ("no-redistribution", "redistribute", "(?:do|may) not redistribute"),
+    ("no-redistribution", "redistribution", "redistribution is (?:strictly )?prohibited"),
     ("no-redistribution", "nachdruck", "nachdruck (?:verboten|nur mit genehmigung)"),
     ("no-redistribution", "interdite", "reproduction (?:est )?interdite"),
     ("no-redistribution", "prohibida", "prohibida (?:su|la) reproducción"),
@@ -284,7 +286,8 @@ _SIGNS = [
     ("copyright-notice", "copyright", "protected by (?:international )?copyright"),
     ("copyright-notice", "urheberrechtlich", "urheberrechtlich geschützt"),
     ("dual-license", "dual", "dual licen[cs]ed"),
-    ("license-file", "file", f"see (?:the )?(?:accompanying )?(?:(?:{_L}|copying)(?: txt| md)? file|file (?:{_L}|copying))"),
+    ("license-file", "file", f"see (?:the )?(?:accompanying )?(?:{_L}|copying)(?: txt| md)? file"),
+    ("license-file", "file", f"see (?:the )?(?:accompanying )?file (?:{_L}|copying)"),
     ("used-with-permission", "permission", "(?:used|reprinted|reproduced) (?:with|by) (?:kind )?permission"),
     ("fair-use", "fair", "constitutes (?:a )?fair use|fair use notice"),
 ]

@@ -5,6 +5,7 @@ Everything here is a DataFrame expression on one row: nothing is shuffled and no
 
 import json
 from collections.abc import Callable, Sequence
+from operator import add
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -19,8 +20,8 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES)
     """Add ``n_words``, ``detections``, ``licenses`` and ``license_score`` for each whole ``text``.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case. A signature's pattern
-    is tried only on texts that have one of its keywords. ``detections`` lists every match in text order: ``start`` and
-    exclusive ``end`` in words from 0, ``rule`` (the signature's place), ``label``, ``priority`` and whether it is ``kept``.
+    is tried only on texts that have one of its keywords. ``detections`` lists every match in text order: ``start``
+    and exclusive ``end`` in words from 0, ``rule`` (the signature's place), ``label``, ``priority`` and ``kept``.
 
     A match inside another is suppressed; of two with the same extent, the higher priority and then the earlier rule
     stays. Of the remaining ones that overlap, the same order decides. ``licenses`` are the sorted labels that stay, and
@@ -70,19 +71,20 @@ def _matches(spaced: Column, gated: Column, signatures: Sequence[Signature]) ->
 
     Every word has one space before it, so counting the spaces in and between the matches gives their places.
     """
-    entries = [{"regex": f" (?:{rule.pattern})(?= )", "label": rule.label, "priority": rule.priority} for rule in signatures]
+    entries = [signature._asdict() | {"regex": f" (?:{signature.pattern})(?= )"} for signature in signatures]
     table = _constant(entries, "array<struct<regex: string, label: string, priority: int>>")
 
     def of_rule(place: Column) -> Column:
         rule = table[place]
 
         def match(length: Column, end: Column) -> Column:
-            fields = {"start": end - length, "shortness": -length, "demerit": -rule.priority, "rule": place}
-            return F.struct(*(value.alias(name) for name, value in (fields | {"end": end, "label": rule.label}).items()))
+            order = {"start": end - length, "shortness": -length, "demerit": -rule.priority, "rule": place}
+            fields = order | {"end": end, "label": rule.label}
+            return F.struct(*(value.alias(name) for name, value in fields.items()))
 
         def placed(lengths: Column) -> Column:
             gaps = F.transform(F.slice(F.split(spaced, rule.regex), 1, F.size(lengths)), _count_spaces)
-            return F.zip_with(lengths, _running(F.zip_with(gaps, lengths, lambda a, b: a + b), lambda a, b: a + b), match)
+            return F.zip_with(lengths, _running(F.zip_with(gaps, lengths, add), add), match)
 
         lengths = F.transform(F.regexp_extract_all(spaced, rule.regex, 0), _count_spaces)
         return _given(lengths, lambda found: F.when(F.size(found) > 0, placed(found)).otherwise(F.array()))
@@ -107,7 +109,8 @@ def _unrivalled(outermost: Column) -> Column:
                 is_preferred = F.struct(rival.demerit, rival.rule) < F.struct(match.demerit, match.rule)
                 return is_preferred & (rival.start < match.end) & (match.start < rival.end)
 
-            return F.exists(F.slice(matches, F.greatest(at + match.shortness, F.lit(0)) + 1, 1 - 2 * match.shortness), beats)
+            length = match.end - match.start
+            return F.exists(F.slice(matches, F.greatest(at - length, F.lit(0)) + 1, 2 * length + 1), beats)
 
         return F.filter(matches, lambda match, at: ~is_beaten(match, at))
 
@@ -135,12 +138,15 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
         stride = F.call_function("shiftleft", F.lit(1), step)
         return F.transform(totals, lambda total, at: combine(total, F.coalesce(F.get(totals, at - stride), F.lit(0))))
 
-    return _given(values, lambda given: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(given) + 1).cast("int")), given, widen))
+    def widen_fully(given: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(given) + 1).cast("int")), given, widen)
+
+    return _given(values, widen_fully)
 
 
 def _given(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate a value once, however often ``use`` refers to it."""
-    return F.transform(F.array(value), lambda given: use(given))[0]
+    return F.transform(F.array(value), use)[0]
 
 
 def _count_spaces(text: Column) -> Column:

@@ -45,7 +45,7 @@ class QualityModel:
 def train_quality_model(
     docs: DataFrame, labels: DataFrame, label: str = "quality", max_examples: int = MAX_EXAMPLES, seed: int = 0
 ) -> QualityModel:
-    """Learn word vectors from every ``text``, and the network from the documents whose ``doc_id`` has a label of 0 or 1.
+    """Learn word vectors from every ``text``, and the network from documents whose ``doc_id`` is labelled 0 or 1.
 
     The network is fitted on at most ``max_examples`` labelled documents, chosen by a hash of their ids. Only their
     pooled vectors are collected. The model does not depend on the order or partitioning of the rows.
@@ -66,7 +66,7 @@ def train_quality_model(
     valid = labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1))
     chosen = valid.groupBy("doc_id").agg(F.avg(label).alias("label")).orderBy(draw).limit(max_examples)
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    examples = examples.select(draw.alias("draw"), F.xxhash64("text").alias("tie"), "label", pooled("text").alias("inputs"))
+    examples = examples.withColumns({"draw": draw, "tie": F.xxhash64("text"), "inputs": pooled("text")})
     # One example per id keeps to the bound even if many documents share an id.
     examples = examples.groupBy("draw").agg(F.min("label").alias("label"), F.min_by("inputs", "tie").alias("inputs"))
     table = examples.toArrow().sort_by("draw")

@@ -23,6 +23,7 @@ from ledgerspark.llm.words import NOT_SPACE, gram_hashes, split_words
 
 CHUNK_BYTES = 8 * 1024 * 1024
 _CHUNKS_PER_CORE = 4
+_MESSAGE = "block bigint, sender bigint, keys binary"
 _HALF = np.uint64(32)
 
 # Takes a set's size, its shared shingles and the base-2 logarithms of their frequencies; gives column values.
@@ -50,10 +51,11 @@ def describe_sets(docs: DataFrame, length: int, describe: Describe, columns: str
             rows.append({"digest": digest, **describe(stop - start, shingles[shared], commonness[shared])})
         return pa.Table.from_pylist(rows, arrow_schema)
 
-    texts = docs.select(text_digest().alias("digest"), "text").mapInArrow(_drop_recent_copies, "digest binary, text string")
+    texts = docs.select(text_digest().alias("digest"), "text")
+    texts = texts.mapInArrow(_drop_recent_copies, texts.schema)
     chunks = texts.withColumn("chunk", F.pmod(F.xxhash64("digest"), F.lit(n_chunks))).groupBy("chunk")
-    counts = chunks.applyInArrow(count, "block bigint, sender bigint, keys binary, counts binary")
-    answers = counts.groupBy("block").applyInArrow(_answer, "block bigint, sender bigint, keys binary, commonness binary")
+    counts = chunks.applyInArrow(count, f"{_MESSAGE}, counts binary")
+    answers = counts.groupBy("block").applyInArrow(_answer, f"{_MESSAGE}, commonness binary")
     return chunks.cogroup(answers.groupBy("sender")).applyInArrow(finish, schema)
 
 

@@ -11,7 +11,7 @@ from ledgerspark.llm.batches import bounds_of, byte_batches, cut_texts, utf8_byt
 from ledgerspark.llm.tokenizer import JsonTokenizer, PieceTokenizer, TokenizerFile, spaces_after_words
 
 
-def count_tokens(docs: DataFrame, tokenizer_path: str, batch_bytes: int = 512 * 1024, part_bytes: int = 512) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer_path: str, batch_bytes: int = 2**19, part_bytes: int = 512) -> DataFrame:
     """Add ``n_tokens``: the length of each whole ``text`` under a tokenizer, without begin or end tokens.
 
     Texts are cut about every ``part_bytes`` at spaces that no token can span, and the parts go to the tokenizer in
@@ -34,7 +34,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, batch_bytes: int = 512 *
     return docs.withColumn("n_tokens", n_tokens("text"))
 
 
-def _lengths(texts: pa.Array, tokenizer: JsonTokenizer | PieceTokenizer, batch_bytes: int, part_bytes: int) -> np.ndarray:
+def _lengths(
+    texts: pa.Array, tokenizer: JsonTokenizer | PieceTokenizer, batch_bytes: int, part_bytes: int
+) -> np.ndarray:
     data, bounds = utf8_bytes(texts)
     cuts = np.zeros(len(data), bool)
     if tokenizer.splits_at_spaces:

@@ -94,12 +94,9 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (),
     ordered = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), -len(rule.host)))
     fitting = [(dotted_host.endswith(f".{rule.host}") & path.startswith(rule.path), rule) for rule in ordered]
     by_model = F.when(F.col("block_score") > max_score, "block").otherwise("allow")
-    return judged.withColumns(
-        {
-            "rule": F.coalesce(*(F.when(fits, rule.host + rule.path) for fits, rule in fitting), F.expr("string(null)")),
-            "verdict": F.coalesce(*(F.when(fits, rule.verdict) for fits, rule in fitting), by_model),
-        }
-    )
+    name = F.coalesce(*(F.when(fits, rule.host + rule.path) for fits, rule in fitting), F.lit(None).cast("string"))
+    verdict = F.coalesce(*(F.when(fits, rule.verdict) for fits, rule in fitting), by_model)
+    return judged.withColumns({"rule": name, "verdict": verdict})
 
 
 def _url_part(url: Column, group: int) -> Column:
@@ -123,13 +120,15 @@ def _hashed_grams(hosts: list[str], paths: list[str]) -> tuple[np.ndarray, np.nd
     return np.concatenate(rows), np.concatenate(features), np.concatenate(values)
 
 
-def _fit_logistic(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, labels: np.ndarray, width: int) -> np.ndarray:
+def _fit_logistic(
+    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, labels: np.ndarray, width: int
+) -> np.ndarray:
     """The weights, and last the bias, with the least penalised log loss, by Nesterov's accelerated descent."""
     weights = ahead = np.zeros(width + 1)
     for step in range(_STEPS if len(labels) else 0):
         logits = np.bincount(rows, ahead[columns] * values, len(labels)) + ahead[-1]
         errors = (sigmoid(logits) - labels) / len(labels)
-        gradient = np.append(np.bincount(columns, errors[rows] * values, width) + _WEIGHT_DECAY * ahead[:-1], errors.sum())
-        weights, before = ahead - gradient, weights
+        gradient = np.bincount(columns, errors[rows] * values, width) + _WEIGHT_DECAY * ahead[:-1]
+        weights, before = ahead - np.append(gradient, errors.sum()), weights
         ahead = weights + step / (step + 3) * (weights - before)
     return weights

@@ -1,0 +1,5 @@
+"""The tests of tokenizing need the vocabulary files in the folder that TOKENIZER_DIR names."""
+
+import os
+
+collect_ignore = [] if "TOKENIZER_DIR" in os.environ else ["test_tokens.py", "test_pipeline.py", "test_queries.py"]

@@ -29,7 +29,8 @@ def planted() -> list[tuple]:
     vectors = [*(centre + 0.22 * chooser.standard_normal((90, 16))), *chooser.standard_normal((150, 16))]
     vectors += [np.array([math.cos(step * 0.3), math.sin(step * 0.3), 0]) for step in range(12)]
     vectors += [centre] * 30 + [centre * 1e30, centre * 1e-30, -centre, centre[:15]]
-    rows = [(10 + key, vector.astype(np.float32).tolist()) for key, vector in zip(chooser.permutation(999).tolist(), vectors)]
+    ids = (10 + chooser.permutation(999)).tolist()
+    rows = [(key, vector.astype(np.float32).tolist()) for key, vector in zip(ids, vectors)]
     unusable = [None, [], [0.0, -0.0], [0.0, 0.0], [1.0, None], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     return [*rows, *enumerate(unusable), (None, rows[0][1]), (None, [7.0]), rows[100], (rows[101][0], rows[1][1])]
 

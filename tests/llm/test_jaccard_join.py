@@ -78,7 +78,8 @@ def test_pairs_hold_every_link_between_different_texts(spark):
     rows = [row for row in planted() if (row[0] or 0) >= 100]
     text_ids = {text: min(key for key, same in rows if same == text) for _, text in rows}
     distinct = sorted((key, text) for text, key in text_ids.items())
-    expected = [(distinct[a][0], distinct[b][0], float(value)) for (a, b), value in brute_force(distinct, "0.7", 3)[1].items()]
+    _, similarities = brute_force(distinct, "0.7", 3)
+    expected = [(distinct[a][0], distinct[b][0], float(value)) for (a, b), value in similarities.items()]
     links, copies = JaccardJoin(threshold=0.7, shingle_words=3, tile_rows=20).pairs(documents(spark, rows))
     assert ordered(links.collect()) == ordered(expected)
     assert ordered(copies.collect()) == ordered((key, text_ids[text]) for key, text in rows)

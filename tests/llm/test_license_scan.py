@@ -69,7 +69,7 @@ def test_overlaps_are_resolved_by_containment_and_then_by_priority(spark):
 
 def test_a_text_of_many_statements_is_scanned_whole(spark):
     scanned = scan_licenses(documents(spark, [(1, "CC BY-NC-SA. " * 40_000)]))
-    counts = scanned.selectExpr("size(detections)", "size(filter(detections, d -> d.kept))", "array_max(detections.end)")
+    counts = scanned.selectExpr("inline(detections)").selectExpr("count(*)", "count_if(kept)", "max(end)")
     assert tuple(counts.first()) == (80_000, 40_000, 160_000)
 
 

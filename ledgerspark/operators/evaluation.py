@@ -76,7 +76,7 @@ def sweep_thresholds(features: DataFrame, truth: str, grid: Grid = SWEEP_GRID) -
 
 
 def level_histogram(features: DataFrame, truth: str, grid: Grid, *by: Column) -> DataFrame:
-    """The ``count`` of rows by ``truth`` and by how many of the grid's values each figure exceeds. Histograms add up."""
+    """The ``count`` of rows by ``truth`` and by how many grid values each figure exceeds. Histograms add up."""
     levels = [
         F.expr(" + ".join(f"if({figure} > {value!r}d, 1, 0)" for value in axis)).alias(level)
         for (level, figure), axis in zip(_LEVELS.items(), grid.axes)

@@ -20,7 +20,8 @@ from ledgerspark.sources.workspace import materialize
 
 def month_edges(scored: DataFrame) -> DataFrame:
     """Per account and month, each category's last rows, and a row ``is_first`` with the month's first position."""
-    rows = scored.select("seq", "account_id", "txn_date", "amount", "category", month_start(F.col("txn_date")).alias("month"))
+    month = month_start(F.col("txn_date")).alias("month")
+    rows = scored.select("seq", "account_id", "txn_date", "amount", "category", month)
     lasts = top_per_group(rows, ["account_id", "month", "category"], [F.desc("seq")], ROLLING_ROWS - 1, "_from_end")
     firsts = rows.groupBy("account_id", F.col("month").alias("txn_date")).agg(F.min("seq").alias("seq"))
     edges = lasts.drop("month", "_from_end").withColumn("is_first", F.lit(False))
@@ -53,9 +54,9 @@ class Rescoring:
         """
         touched = self._bounds.join(with_provenance(dated(ledger)).unionByName(self._incoming), "inner")
         reopened = latest_transactions(touched.where("from_month is null or txn_date >= from_month"))
-        closed = self._bounds.join(self._edges.where("not is_first").drop("is_first"), "inner").where("txn_date < from_month")
+        closed = self._bounds.join(self._edges.where("not is_first"), "inner").where("txn_date < from_month")
         lead_in = top_per_group(closed, ["account_id", "category"], [F.desc("seq")], ROLLING_ROWS - 1, "_from_end")
-        rows = reopened.unionByName(lead_in.drop("_from_end"), allowMissingColumns=True)
+        rows = reopened.unionByName(lead_in.drop("_from_end", "is_first"), allowMissingColumns=True)
         scored = score_by_arrival(materialize(rows, "rows-to-score"), budgets, thresholds)
         return scored.where("from_seq is null or seq >= from_seq").drop("from_seq", "from_month")
 

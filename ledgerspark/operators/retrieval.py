@@ -46,7 +46,8 @@ def retrieve(
 def with_texts(hits: DataFrame, documents: DataFrame) -> DataFrame:
     """Add each hit's ``doc_text``. Texts stay out of the search, and only those of documents that were hit move."""
     hits = materialize(hits, "hits")
-    texts = lookup_join(documents.select("doc_id", "doc_text"), hits.select("doc_id").distinct(), ["doc_id"], "left_semi")
+    hit_ids = hits.select("doc_id").distinct()
+    texts = lookup_join(documents.select("doc_id", "doc_text"), hit_ids, ["doc_id"], "left_semi")
     return lookup_join(hits, texts, ["doc_id"], "inner")
 
 

@@ -11,7 +11,7 @@ LanguageModel = Callable[[list[str]], list[str]]
 
 
 def reply_of(model: LanguageModel) -> Column:
-    """The model's reply to a row's ``prompt``. Replies may differ between calls, so store them before using them twice."""
+    """The model's reply to a row's ``prompt``. It may differ between calls, so store it before using it twice."""
 
     @F.pandas_udf("string")
     def complete(batch: pd.Series) -> pd.Series:

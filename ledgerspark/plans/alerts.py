@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from ledgerspark import schemas
 from ledgerspark.operators import merge
 from ledgerspark.operators.alerts import DEFAULT_BANK, Bank, alert_transactions, rejected_messages
-from ledgerspark.plans.state import MASTER, NEW_ROWS, last_position, open_state, parts_holding, place_in, retag_published
+from ledgerspark.plans.state import (
+    MASTER,
+    NEW_ROWS,
+    last_position,
+    open_state,
+    parts_holding,
+    place_in,
+    retag_published,
+)
 from ledgerspark.sources.outputs import Outputs
 from ledgerspark.sources.store import Store
 from ledgerspark.sources.tables import Tables

@@ -94,7 +94,8 @@ def refresh_stale_months(tables: Tables, folder: str) -> DataFrame:
     A stale month of which the ledger has no rows becomes an empty array. All other months stay as they are.
     """
     store = open_state(tables, folder, LEDGER)
-    ledger, own, files = store.read(LEDGER), month_lines.line_elements(store.read(MONTHS)), standing_files(store, tables)
+    ledger = store.read(LEDGER)
+    own, files = month_lines.line_elements(store.read(MONTHS)), standing_files(store, tables)
     published = month_lines.element_months(own).union(files.select(FILE_KEY))
     drift = month_files.element_drift(_with_files(own, month_files.inspect_files(files)), published, ledger)
     stale = materialize(drift.where("is_stale").select(FILE_KEY), "stale-months")

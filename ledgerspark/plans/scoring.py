@@ -88,7 +88,8 @@ def upsert_and_rescore(store: Store, incoming: DataFrame, budgets: DataFrame) ->
 
     parts = [*NEW_ROWS, *change.reopened_months]
     rescored = change.rescored(ledger, budgets, saved_thresholds(store.spark, store.folder))
-    parts = parts_holding(store.replace(SCORED, change.unchanged(store.read(SCORED, parts)).unionByName(rescored), parts))
+    written = store.replace(SCORED, change.unchanged(store.read(SCORED, parts)).unionByName(rescored), parts)
+    parts = parts_holding(written)
     store.replace(MONTH_EDGES, month_edges(_scored_in(store, parts)), parts)
     if _UNEVALUATED in (notes := store.notes(SCORED)):
         notes[_UNEVALUATED] = sorted({*notes[_UNEVALUATED], *parts})
@@ -104,7 +105,8 @@ def evaluate_scores(store: Store) -> dict[str, int]:
     months = store.notes(SCORED).get(_UNEVALUATED)
     if months != []:
         scored, month = _scored_in(store, months), month_start(F.col("txn_date")).alias("month_start")
-        levels = evaluation.level_histogram(anomalies.flag_anomalies(scored), "any_anomaly", evaluation.SWEEP_GRID, month)
+        by_default = anomalies.flag_anomalies(scored)
+        levels = evaluation.level_histogram(by_default, "any_anomaly", evaluation.SWEEP_GRID, month)
         store.replace(MONTHLY_LEVELS, levels, months)
         store.replace(MONTHLY_COUNTS, monthly_anomaly_counts(scored), months)
         sweep = evaluation.sweep_histogram(store.read(MONTHLY_LEVELS), evaluation.SWEEP_GRID)

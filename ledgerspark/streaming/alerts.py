@@ -93,7 +93,7 @@ def stream_rescoring(tables: Tables, folder: str, inbox: str, bank: Bank = DEFAU
 
 
 def _add_unseen(store: Store, transactions: DataFrame) -> DataFrame:
-    """``append_unseen``. A master that still lies in the input is first laid out by month, for later batches to prune."""
+    """``append_unseen``. A master that still lies in the input is first laid out by month, for later batches."""
     if store.folders(MASTER, []):
         store.replace(MASTER, store.read(MASTER, []), [])
     return append_unseen(store, materialize(transactions, "fetched"))

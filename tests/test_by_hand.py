@@ -92,8 +92,9 @@ def test_summary_reply_reconcile(run):
 
 
 def test_summary_reply_audit(run):
-    stated = reply(1, ("Food", -160, 120, 33.33), ("Food", -160, 100, 33.33), ("Shopping", -1, 0, 100), ("food", 0, 0, 0))
-    assert run(reports.summary_reply_audit, "entry_no expected_percent percent_ok budget_ok", summary_replies=[stated]) == [
+    stated = [("Food", -160, 120, 33.33), ("Food", -160, 100, 33.33), ("Shopping", -1, 0, 100), ("food", 0, 0, 0)]
+    columns = "entry_no expected_percent percent_ok budget_ok"
+    assert run(reports.summary_reply_audit, columns, summary_replies=[reply(1, *stated)]) == [
         (1, 33.333333, True, True),
         (2, 60, False, False),
         (3, 100, True, True),

@@ -12,6 +12,7 @@ from ledgerspark.plans.state import (
     MASTER,
     NEW_ROWS,
     last_position,
+    months_of,
     open_state,
     parts_holding,
     place_in,
@@ -48,7 +49,7 @@ def fetch_into_master(store: Store, tables: Tables, bank: Bank = DEFAULT_BANK) -
 
 def append_unseen(store: Store, fetched: DataFrame) -> DataFrame:
     """Append the transactions that the master lacks, and return them as master rows. They are read more than once."""
-    known = store.read(MASTER, parts_holding(fetched))
+    known = store.read(MASTER, parts_holding(months_of(fetched)))
     return store.append(MASTER, merge.unseen_alerts(known, place_in(store, MASTER, merge.as_master_rows(fetched))))
 
 

@@ -17,7 +17,7 @@ from ledgerspark import schemas
 from ledgerspark.functions.money import total_amount
 from ledgerspark.operators import merge
 from ledgerspark.operators.alerts import DEFAULT_BANK, Bank
-from ledgerspark.operators.common import with_month_key
+from ledgerspark.operators.common import dated, with_month_key
 from ledgerspark.operators.month_files import FILE_KEY
 from ledgerspark.operators.month_lines import describe_months
 from ledgerspark.plans import scoring
@@ -29,6 +29,7 @@ from ledgerspark.plans.state import (
     MASTER,
     NEW_ROWS,
     SCORED,
+    months_of,
     open_state,
     parts_holding,
     retag_published,
@@ -75,7 +76,7 @@ def touched_months(store: Store, tables: Tables) -> DataFrame:
     """For each account and month that the last run published to, the totals of the ledger and of the month's file."""
     receipts = store.read(RECEIPTS)
     files = describe_months(published_elements(store, tables, receipts))
-    months = with_month_key(store.read(SCORED, parts_holding(receipts))).groupBy(FILE_KEY)
+    months = with_month_key(store.read(SCORED, parts_holding(months_of(receipts)))).groupBy(FILE_KEY)
     totals = months.agg(
         F.count("*").alias("ledger_rows"),
         total_amount(F.col("amount")).alias("net_amount"),
@@ -95,7 +96,8 @@ class _Stages:
 
     def recover(self) -> None:
         self.store.clear(RECEIPTS)
-        if self.takes_up_new_rows and self.store.folders(LEDGER, NEW_ROWS):
+        unpublished = dated(self.store.read(LEDGER, NEW_ROWS)).where(merge.is_new())
+        if self.takes_up_new_rows and not unpublished.isEmpty():
             left_over = unpublished_rows(self.store, self.tables.budgets())
             self.store.append(RECEIPTS, upsert_months(self.store, self.tables, left_over))
 

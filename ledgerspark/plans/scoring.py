@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark import schemas
-from ledgerspark.functions.dates import month_key, month_start
+from ledgerspark.functions.dates import month_key
 from ledgerspark.operators import anomalies, evaluation, merge
 from ledgerspark.operators.alerts import DEFAULT_BANK, Bank, alert_transactions
 from ledgerspark.operators.anomalies import Thresholds
@@ -24,6 +24,7 @@ from ledgerspark.plans.state import (
     NEW_ROWS,
     SCORED,
     last_position,
+    months_of,
     open_state,
     parts_holding,
     place_in,
@@ -37,10 +38,10 @@ log = logging.getLogger(__name__)
 
 ANOMALY_LOG = Table("anomaly_log", schemas.ANOMALY_LOG, by_quarter("txn_date"))
 DAILY_FINDINGS = Table("anomalies_by_day", schemas.DAILY_FINDINGS, Partitioning("day", "run_day"))
-
-_BY_MONTH_START = Partitioning("month", "left(string(month_start), 7)")
-MONTHLY_COUNTS = Table("monthly_anomaly_counts", schemas.MONTHLY_COUNTS, _BY_MONTH_START)
-MONTHLY_LEVELS = Table("monthly_threshold_levels", schemas.MONTHLY_LEVELS, _BY_MONTH_START)
+MONTHLY_COUNTS = Table(
+    "monthly_anomaly_counts", schemas.MONTHLY_COUNTS, Partitioning("month", "left(string(month_start), 7)")
+)
+MONTHLY_LEVELS = Table("monthly_threshold_levels", schemas.MONTHLY_LEVELS)
 
 # A note on the scored table: the months that changed since it was last evaluated. Without the note, all did.
 _UNEVALUATED = "unevaluated_months"
@@ -79,20 +80,20 @@ def upsert_and_rescore(store: Store, incoming: DataFrame, budgets: DataFrame) ->
     are read more than once. Returns them scored.
     """
     last_seq = last_position(store, LEDGER)
-    incoming, parts = place_in(store, LEDGER, incoming), parts_holding(incoming)
+    incoming, months = place_in(store, LEDGER, incoming), months_of(incoming)
     change = Rescoring(store.read(MONTH_EDGES), incoming)
     needs_history = change.has_unscored_accounts and FULLY_SCORED not in store.progress
-    recent = [part for part in store.partitions(LEDGER) if part >= min(change.reopened_months + parts)]
-    ledger = store.read(LEDGER, None if needs_history else recent)
+    recent = [part for part in store.partitions(LEDGER) if part >= min(change.reopened_months + months)]
+    ledger, parts = store.read(LEDGER, None if needs_history else recent), parts_holding(months)
     store.replace(LEDGER, merge.replace_transactions(store.read(LEDGER, parts), incoming), parts)
 
-    parts = [*NEW_ROWS, *change.reopened_months]
+    parts = parts_holding(change.reopened_months)
     rescored = change.rescored(ledger, budgets, saved_thresholds(store.spark, store.folder))
     written = store.replace(SCORED, change.unchanged(store.read(SCORED, parts)).unionByName(rescored), parts)
-    parts = parts_holding(written)
-    store.replace(MONTH_EDGES, month_edges(_scored_in(store, parts)), parts)
+    months = months_of(written) if needs_history else sorted({*months, *change.reopened_months})
+    store.replace(MONTH_EDGES, month_edges(store.read(SCORED, parts_holding(months))), months)
     if _UNEVALUATED in (notes := store.notes(SCORED)):
-        notes[_UNEVALUATED] = sorted({*notes[_UNEVALUATED], *parts})
+        notes[_UNEVALUATED] = sorted({*notes[_UNEVALUATED], *months})
     return store.read(SCORED, NEW_ROWS).where(F.col("seq") > last_seq)
 
 
@@ -104,11 +105,13 @@ def evaluate_scores(store: Store) -> dict[str, int]:
     """
     months = store.notes(SCORED).get(_UNEVALUATED)
     if months != []:
-        scored, month = _scored_in(store, months), month_start(F.col("txn_date")).alias("month_start")
-        by_default = anomalies.flag_anomalies(scored)
-        levels = evaluation.level_histogram(by_default, "any_anomaly", evaluation.SWEEP_GRID, month)
-        store.replace(MONTHLY_LEVELS, levels, months)
+        scored = store.read(SCORED, months and parts_holding(months))
         store.replace(MONTHLY_COUNTS, monthly_anomaly_counts(scored), months)
+        by_default, month = anomalies.flag_anomalies(scored), month_key(F.col("txn_date")).alias("month_key")
+        levels = evaluation.level_histogram(by_default, "any_anomaly", evaluation.SWEEP_GRID, month)
+        if months:
+            levels = levels.unionByName(store.read(MONTHLY_LEVELS).where(~F.col("month_key").isin(months)))
+        store.replace(MONTHLY_LEVELS, levels.hint("rebalance"))
         sweep = evaluation.sweep_histogram(store.read(MONTHLY_LEVELS), evaluation.SWEEP_GRID)
         Outputs(store.spark, store.folder).write_csv("threshold_sweep", sweep)
         store.notes(SCORED)[_UNEVALUATED] = []
@@ -190,9 +193,3 @@ def replay_backlog(tables: Tables, folder: str, run_day: date | None = None, ban
     store.replace(DAILY_FINDINGS, findings if run_day is None else findings.where(F.col("run_day") == run_day), days)
     store.commit()
     return store.read(DAILY_FINDINGS)
-
-
-def _scored_in(store: Store, parts: list[str] | None) -> DataFrame:
-    """The scored rows of the months in ``parts_holding``, or all of them."""
-    scored = store.read(SCORED, parts)
-    return scored if parts is None else scored.where(month_key(F.col("txn_date")).isin(parts))

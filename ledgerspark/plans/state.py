@@ -14,10 +14,19 @@ from ledgerspark.operators.skew import lookup_join
 from ledgerspark.sources.store import Partitioning, Store, Table, partitions_of
 from ledgerspark.sources.tables import Tables
 
-# Settled rows lie by month and new rows apart from them, so that a day's work leaves the past alone.
+# Rows lie by month, and a month's new rows apart from its others, so that a day's work leaves the past alone.
 BY_MONTH = Partitioning("month", "coalesce(left(string(txn_date), 7), 'undated')")
-BY_TAG_AND_MONTH = Partitioning("month", f"if(source_tag = 'new', 'new', {BY_MONTH.expression})")
-NEW_ROWS = ("new",)
+BY_TAG_AND_MONTH = Partitioning("month", f"concat({BY_MONTH.expression}, if(source_tag = 'new', '-new', ''))")
+
+
+class _NewRows:
+    """The partitions of new rows, of whatever month."""
+
+    def __contains__(self, partition: str) -> bool:
+        return partition.endswith("-new")
+
+
+NEW_ROWS = _NewRows()
 
 MASTER = Table("alert_master", schemas.STORED_MASTER, BY_TAG_AND_MONTH)
 LEDGER = Table("ledger_entries", schemas.STORED_LEDGER, BY_TAG_AND_MONTH)
@@ -91,9 +100,14 @@ def standing_files(store: Store, tables: Tables, months: Collection[str] | None
     return lookup_join(files, published, FILE_KEY, "left_anti")
 
 
-def parts_holding(rows: DataFrame) -> list[str]:
-    """The partitions of the master, the ledger or its scores that can hold rows of these transactions' months."""
-    return [*NEW_ROWS, *partitions_of(rows, BY_MONTH.expression)]
+def months_of(rows: DataFrame) -> list[str]:
+    """The months of some transactions."""
+    return partitions_of(rows, BY_MONTH.expression)
+
+
+def parts_holding(months: Collection[str]) -> list[str]:
+    """The partitions of the master, the ledger or its scores that hold the rows of some months."""
+    return [*months, *(f"{month}-new" for month in months)]
 
 
 def last_position(store: Store, table: Table) -> int:

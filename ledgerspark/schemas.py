@@ -48,7 +48,7 @@ DAILY_FINDINGS = (
     f"message_id bigint, run_day date, {_TRANSACTION}, budget_utilization double, other_ratio double, {_SIGNALS}"
 )
 MONTHLY_COUNTS = "account_id bigint, month_start date, total_transactions bigint, anomalies bigint, normal bigint"
-MONTHLY_LEVELS = "month_start date, z_level int, budget_level int, other_level int, truth boolean, count bigint"
+MONTHLY_LEVELS = "month_key string, z_level int, budget_level int, other_level int, truth boolean, count bigint"
 
 # Documents exchanged as JSON.
 SCORED_RECORD = (

@@ -7,7 +7,7 @@ policy may remove. One job writes to a store at a time.
 """
 
 import json
-from collections.abc import Collection
+from collections.abc import Container
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from ledgerspark.sources.filesystem import FileSystem
 
+# Raised whenever tables are laid out so differently that older state would be misread.
+_LAYOUT = 2
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -61,6 +64,8 @@ class Store:
         state = {"version": 0, "tables": {}, "progress": {}}
         if commits:
             state = json.loads(self._files.read_text(f"{self.folder}/_commits/{commits[-1]}"))
+            if state.get("layout") != _LAYOUT:
+                raise RuntimeError(f"{self.folder} was written by another version of this library")
         self.version: int = state["version"]
         self.progress: dict = state["progress"]
         # Only adopted folders are recorded with their scheme, so a store can be copied or restored elsewhere.
@@ -73,7 +78,7 @@ class Store:
         """Whether the table has been written or adopted."""
         return table.name in self._tables
 
-    def folders(self, table: Table, partitions: Collection[str] | None = None) -> list[str]:
+    def folders(self, table: Table, partitions: Container[str] | None = None) -> list[str]:
         """The table's folders, or those that may hold rows of the given partitions.
 
         A folder that was written under another layout may hold any row, so it is always included.
@@ -93,7 +98,7 @@ class Store:
         """Facts about a table that save reading it. They are committed with it, and dropped when all of it goes."""
         return self.progress.setdefault("notes", {}).setdefault(table.name, {})
 
-    def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
+    def read(self, table: Table, partitions: Container[str] | None = None) -> DataFrame:
         """All rows in ``folders(table, partitions)``. A missing table is empty."""
         return self._load(table, self.folders(table, partitions))
 
@@ -101,7 +106,7 @@ class Store:
         """Start a table from existing files without copying them. They are only ever read."""
         self._tables[table.name] = [FileSystem(self.spark, path).qualified(path)]
 
-    def replace(self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
+    def replace(self, table: Table, rows: DataFrame, partitions: Container[str] | None = None) -> DataFrame:
         """Put the rows in the place of ``read(table, partitions)``, and return them as written."""
         replaced = set(self.folders(table, partitions))
         written = self.append(table, rows)
@@ -127,7 +132,7 @@ class Store:
         self.progress.update(progress)
         own = f"{self.folder}/"
         tables = {name: [folder.removeprefix(own) for folder in folders] for name, folders in self._tables.items()}
-        state = {"version": self.version, "tables": tables, "progress": self.progress}
+        state = {"layout": _LAYOUT, "version": self.version, "tables": tables, "progress": self.progress}
         self._files.create_text(f"{self.folder}/_commits/{self.version:012d}.json", json.dumps(state, indent=1))
 
     def superseded(self, table: Table) -> list[str]:

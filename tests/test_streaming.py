@@ -94,7 +94,7 @@ def test_rescoring_updates_earlier_rows_and_leaves_other_accounts(spark, tmp_pat
     store = Store(spark, folder)
     assert values(store.read(alerts.NEW_ANOMALIES), "row_id") == [12]
     assert values(store.read(LEDGER).where("account_id = 2"), "seq") == [2, 3]
-    assert len(before & set(store.folders(LEDGER))) == 1
+    assert {path.rpartition("=")[2] for path in before & set(store.folders(LEDGER))} == {"2025-01", "2025-10-new"}
 
 
 def test_rescoring_a_few_months_equals_scoring_all_history(spark):

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.batches import byte_batches, cut_texts, utf8_bytes
-from ledgerspark.llm.tokenizer import SPACE_MARK, encode_parts
+from ledgerspark.llm.tokenizer import ID_LISTS, SPACE_MARK, encode_parts
 
 _ENCODE_BYTES = 8 * 1024 * 1024
 _REMEMBERED_PAIRS = 2**18
@@ -96,7 +96,7 @@ class PieceCodec:
         may_cut = np.ones(len(data), bool)
         may_cut[1:] = self._separable[data[:-1], data[1:]]
         parts, part_bounds = cut_texts(data, bounds, may_cut)
-        return encode_parts(parts, part_bounds, lambda some: list(map(self._encode_part, some)), self._library.eos_id())
+        return encode_parts(parts, part_bounds, self._encode_each, self._library.eos_id())
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The text of each list of ids."""
@@ -113,6 +113,9 @@ class PieceCodec:
         if self.encode(pa.array([probe]))[0].as_py() != self._library.encode(probe, add_eos=True):
             raise ValueError("the model does not encode by merging pieces")
 
+    def _encode_each(self, parts: pa.Array) -> pa.Array:
+        return pa.array(map(self._encode_part, parts.to_pylist()), ID_LISTS)
+
     def _encode_part(self, part: str) -> list[int]:
         if self._characters.issuperset(part):
             return self._encode_known(part)

@@ -43,7 +43,7 @@ _INDEX_COLUMNS = (
     "file string, n_documents bigint, n_tokens bigint, n_sequences bigint, batch_rows int, batch_offsets array<bigint>"
 )
 # The more text is encoded together, the more of its words are repeats that need no encoding.
-_ENCODE_BYTES = 12 * 1024 * 1024
+_ENCODE_BYTES = 24 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -189,7 +189,7 @@ def _write_range(
                 writer, n_files = _FileWriter(folder, name, layout, max(tokenizer.n_ids, end_id + 1)), n_files + 1
             data, bounds = utf8_bytes(texts)
             parts, part_bounds = cut_texts(data, bounds, spaces_after_words(data, bounds) & by_word)
-            writer.add(doc_ids[: len(texts)], encode_parts(parts, part_bounds, tokenizer.encode, end_id))
+            writer.add(doc_ids[: len(texts)], encode_parts(parts, part_bounds, tokenizer.encode_column, end_id))
             doc_ids = doc_ids[len(texts) :]
             if writer.n_tokens >= layout.file_tokens:
                 yield writer.close()

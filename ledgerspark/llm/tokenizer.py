@@ -1,8 +1,9 @@
 """Ready-made tokenizers, and the places where a text can be cut without changing its tokens."""
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -10,15 +11,17 @@ import pyarrow as pa
 import sentencepiece
 import tokenizers
 
-from ledgerspark.llm.batches import lists_at
+from ledgerspark.llm.batches import bounds_of, cut_texts, lists_at, utf8_bytes
 
 SPACE_MARK = "\u2581"
+ID_LISTS = pa.list_(pa.int32())
 
 # The last UTF-8 byte of every control or white-space character, and of SPACE_MARK.
 _SPACE_ENDINGS = [*range(0x21), *range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]
 _ENDS_A_WORD = ~np.isin(np.arange(256), _SPACE_ENDINGS)
 _PROBE_WORDS = ["One", "of", "the", "12", "34", "(odd)", "--", "café's,", "it", "is."]
 _PARTS_PER_CALL = 20_000
+_PARTS_PER_INPUT = 64
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -42,6 +45,37 @@ class JsonTokenizer:
         """The ids of each text."""
         return [encoding.ids for encoding in self._library.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def encode_column(self, texts: pa.Array) -> pa.Array:
+        """The ids of many short texts.
+
+        The library's cost per input exceeds that of a word. So if tokens have known widths, texts that meet at a safe
+        space go in together, and their ids are told apart afterwards.
+        """
+        if self._widths is None:
+            return pa.array(self.encode(texts.to_pylist()), ID_LISTS)
+        data, bounds = utf8_bytes(texts)
+        starts = bounds[bounds < len(data)]
+        cuts = np.zeros(len(data), bool)
+        cuts[starts] = ~spaces_after_words(data, bounds)[starts]
+        cuts[starts[::_PARTS_PER_INPUT]] = True
+        inputs, _ = cut_texts(data, bounds[[0, -1]], cuts)
+        ids = pa.array(self.encode(inputs.to_pylist()), ID_LISTS).flatten()
+        return lists_at(ids, np.searchsorted(bounds_of(self._widths[ids.to_numpy()]), bounds))
+
+    @cached_property
+    def _widths(self) -> np.ndarray | None:
+        """The bytes of text that each token stands for, if tokens spell out their text byte by byte."""
+        library = self._library
+        is_byte_level = isinstance(library.pre_tokenizer, tokenizers.pre_tokenizers.ByteLevel)
+        strips = any(token.lstrip for token in library.get_added_tokens_decoder().values())
+        if not (is_byte_level and self.splits_at_spaces) or library.normalizer is not None or strips:
+            return None
+        widths = np.array([len(library.id_to_token(token) or "") for token in range(self.n_ids)])
+        for token, added in library.get_added_tokens_decoder().items():
+            widths[token] = len(added.content.encode())
+        probe = " ".join(_PROBE_WORDS)
+        return widths if widths[self.encode([probe])[0]].sum() == len(probe.encode()) else None
+
     def _keeps_words_apart(self) -> bool:
         added = self._library.get_added_tokens_decoder().values()
         if any(" " in token.content or token.rstrip for token in added) or self._library.pre_tokenizer is None:
@@ -68,6 +102,10 @@ class PieceTokenizer:
         """The ids of each text."""
         return self._library.encode(texts, num_threads=1)
 
+    def encode_column(self, texts: pa.Array) -> pa.Array:
+        """The same for an Arrow column."""
+        return pa.array(self.encode(texts.to_pylist()), ID_LISTS)
+
 
 @dataclass(frozen=True)
 class TokenizerFile:
@@ -101,11 +139,10 @@ def spaces_after_words(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return marked
 
 
-def encode_parts(parts: pa.Array, bounds: np.ndarray, encode: Callable[[list[str]], Sequence], end_id: int) -> pa.Array:
+def encode_parts(parts: pa.Array, bounds: np.ndarray, encode: Callable[[pa.Array], pa.Array], end_id: int) -> pa.Array:
     """Each text's ids and the end id, from parts that encode independently. A repeated part is encoded once."""
-    coded, kind = parts.dictionary_encode(), pa.list_(pa.int32())
+    coded = parts.dictionary_encode()
     calls = (coded.dictionary[at : at + _PARTS_PER_CALL] for at in range(0, len(coded.dictionary), _PARTS_PER_CALL))
-    distinct = pa.chunked_array([pa.array(encode(call.to_pylist()), kind) for call in calls], kind)
-    encoded = distinct.combine_chunks().take(coded.indices)
+    encoded = pa.chunked_array(map(encode, calls), ID_LISTS).combine_chunks().take(coded.indices)
     id_bounds = encoded.offsets.to_numpy()[bounds]
     return lists_at(np.insert(encoded.values.to_numpy(), id_bounds[1:], end_id), id_bounds + np.arange(len(bounds)))

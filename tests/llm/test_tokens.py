@@ -57,7 +57,8 @@ def test_a_file_of_an_unknown_kind_is_refused():
 @given(st.lists(TRICKY_TEXT, min_size=1, max_size=4))
 def test_encoding_word_by_word_changes_no_id(texts):
     data, bounds = utf8_bytes(pa.array(texts))
-    encoded = encode_parts(*cut_texts(data, bounds, spaces_after_words(data, bounds)), BYTE_TOKENIZER.encode, 7)
+    parts, part_bounds = cut_texts(data, bounds, spaces_after_words(data, bounds))
+    encoded = encode_parts(parts, part_bounds, BYTE_TOKENIZER.encode_column, 7)
     assert encoded.to_pylist() == [[*ids, 7] for ids in BYTE_TOKENIZER.encode(texts)]
 
 

@@ -12,18 +12,20 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgerspark.llm.batches import bounds_of, byte_batches
+from ledgerspark.llm.batches import BATCH_BYTES, bounds_of, byte_batches
 from ledgerspark.llm.corpus import text_digest
 from ledgerspark.llm.words import NOT_SPACE, gram_hashes, split_words
+from ledgerspark.session import shuffle_tasks
 
-CHUNK_BYTES = 8 * 1024 * 1024
+CHUNK_BYTES = 4 * 1024 * 1024
+_REMEMBERED_TEXTS = 200_000
 _CHUNKS_PER_CORE = 4
-_MESSAGE = "block bigint, sender bigint, keys binary"
+_MESSAGE = "block int, sender int, keys binary"
 _HALF = np.uint64(32)
 
 # Takes a set's size, its shared shingles and the base-2 logarithms of their frequencies; gives column values.
@@ -53,10 +55,10 @@ def describe_sets(docs: DataFrame, length: int, describe: Describe, columns: str
 
     texts = docs.select(text_digest().alias("digest"), "text")
     texts = texts.mapInArrow(_drop_recent_copies, texts.schema)
-    chunks = texts.withColumn("chunk", F.pmod(F.xxhash64("digest"), F.lit(n_chunks))).groupBy("chunk")
+    chunks = _dealt_by(texts.withColumn("chunk", F.pmod(F.hash("digest"), F.lit(n_chunks))), "chunk")
     counts = chunks.applyInArrow(count, f"{_MESSAGE}, counts binary")
-    answers = counts.groupBy("block").applyInArrow(_answer, f"{_MESSAGE}, commonness binary")
-    return chunks.cogroup(answers.groupBy("sender")).applyInArrow(finish, schema)
+    answers = _dealt_by(counts, "block").applyInArrow(_answer, f"{_MESSAGE}, commonness binary")
+    return chunks.cogroup(_dealt_by(answers, "sender")).applyInArrow(finish, schema)
 
 
 def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -75,15 +77,22 @@ def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([np.empty(0, np.uint64), *sets]), bounds_of(np.fromiter(map(len, sets), np.int64))
 
 
+def _dealt_by(rows: DataFrame, number: str) -> GroupedData:
+    """Group by a running number. Dealing the groups in turn gives all tasks as many, which hashing would not."""
+    return rows.repartitionById(shuffle_tasks(rows.sparkSession), number).groupBy(number)
+
+
 def _drop_recent_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pre-aggregate equal texts, so that a chunk receives a much-copied text once per task and not once per row."""
     seen: set[bytes] = set()
     for batch in batches:
-        if len(seen) > 500_000:
+        if len(seen) > _REMEMBERED_TEXTS:
             seen.clear()
         fresh = {digest: at for at, digest in enumerate(batch["digest"].to_pylist()) if digest not in seen}
         seen.update(fresh)
-        yield batch.take(pa.array(fresh.values(), pa.int64()))
+        # Small batches keep the buffers small that both Python and the JVM hold on to outside their heaps.
+        for rows in np.array_split(np.fromiter(fresh.values(), np.int64), batch.nbytes // BATCH_BYTES + 1):
+            yield batch.take(rows)
 
 
 def _distinct(chunk: pa.Table) -> pa.Table:
@@ -112,8 +121,8 @@ def _counts_by_block(chunk: int, slots: np.ndarray) -> pa.Table:
     bounds = np.append(starts, len(slots))
     return pa.table(
         {
-            "block": (slots[starts] >> _HALF).astype(np.int64),
-            "sender": np.full(len(starts), chunk, np.int64),
+            "block": (slots[starts] >> _HALF).astype(np.int32),
+            "sender": np.full(len(starts), chunk, np.int32),
             "keys": _packed(slots.astype(np.uint32), bounds),
             "counts": _packed(counts, bounds),
         }

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.sources.filesystem import FileSystem
 
-# Raised whenever tables are laid out so differently that older state would be misread.
+# Counted up whenever tables are laid out so differently that older state would be misread.
 _LAYOUT = 2
 
 
@@ -61,13 +61,14 @@ class Store:
         self._files = FileSystem(spark, folder)
         self.folder = self._files.qualified(folder)
         commits = [name for name in self._files.names(f"{self.folder}/_commits") if name.endswith(".json")]
-        state = {"version": 0, "tables": {}, "progress": {}}
+        state = {"version": 0, "tables": {}, "notes": {}, "progress": {}}
         if commits:
             state = json.loads(self._files.read_text(f"{self.folder}/_commits/{commits[-1]}"))
             if state.get("layout") != _LAYOUT:
                 raise RuntimeError(f"{self.folder} was written by another version of this library")
         self.version: int = state["version"]
         self.progress: dict = state["progress"]
+        self._notes: dict[str, dict] = state["notes"]
         # Only adopted folders are recorded with their scheme, so a store can be copied or restored elsewhere.
         self._tables = {
             name: [path if ":" in path else f"{self.folder}/{path}" for path in paths]
@@ -96,7 +97,7 @@ class Store:
 
     def notes(self, table: Table) -> dict:
         """Facts about a table that save reading it. They are committed with it, and dropped when all of it goes."""
-        return self.progress.setdefault("notes", {}).setdefault(table.name, {})
+        return self._notes.setdefault(table.name, {})
 
     def read(self, table: Table, partitions: Container[str] | None = None) -> DataFrame:
         """All rows in ``folders(table, partitions)``. A missing table is empty."""
@@ -132,7 +133,7 @@ class Store:
         self.progress.update(progress)
         own = f"{self.folder}/"
         tables = {name: [folder.removeprefix(own) for folder in folders] for name, folders in self._tables.items()}
-        state = {"layout": _LAYOUT, "version": self.version, "tables": tables, "progress": self.progress}
+        state = dict(layout=_LAYOUT, version=self.version, tables=tables, notes=self._notes, progress=self.progress)
         self._files.create_text(f"{self.folder}/_commits/{self.version:012d}.json", json.dumps(state, indent=1))
 
     def superseded(self, table: Table) -> list[str]:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.batches import bounds_of, byte_batches, cut_texts, lists_at, utf8_bytes
-from ledgerspark.llm.tokenizer import TokenizerFile, encode_parts, spaces_after_words
+from ledgerspark.llm.tokenizer import TokenizerFile, encode_parts
 from ledgerspark.sources.filesystem import FileSystem
 
 _INDEX = pa.schema(
@@ -180,7 +180,6 @@ def _write_range(
 ) -> Iterator[pa.RecordBatch]:
     """Write one task's documents. The files' names sort in the order of their content."""
     tokenizer, writer, n_files = file.load(), None, 0
-    by_word = tokenizer.splits_at_spaces and not tokenizer.restores_space
     for batch in batches:
         doc_ids = batch["doc_id"]
         for texts in byte_batches(batch["text"], min(_ENCODE_BYTES, layout.file_tokens)):
@@ -188,7 +187,7 @@ def _write_range(
                 name = f"tokens-{TaskContext.get().partitionId():08d}-{n_files:06d}-{uuid4().hex}.arrows"
                 writer, n_files = _FileWriter(folder, name, layout, max(tokenizer.n_ids, end_id + 1)), n_files + 1
             data, bounds = utf8_bytes(texts)
-            parts, part_bounds = cut_texts(data, bounds, spaces_after_words(data, bounds) & by_word)
+            parts, part_bounds = cut_texts(data, bounds, tokenizer.part_starts(data, bounds))
             writer.add(doc_ids[: len(texts)], encode_parts(parts, part_bounds, tokenizer.encode_column, end_id))
             doc_ids = doc_ids[len(texts) :]
             if writer.n_tokens >= layout.file_tokens:
@@ -208,7 +207,8 @@ def _read_documents(uri: str, start: int, as_bytes: bool) -> Iterator[pa.RecordB
             if len(ends):
                 ids, bounds = np.concatenate(unfinished), np.insert(ends, 0, 0)
                 column = _bytes_at(ids, bounds) if as_bytes else lists_at(ids, bounds)
-                yield pa.record_batch({"doc_id": batch["doc_ids"].flatten(), "start": start + bounds[:-1], "ids": column})
+                doc_ids = batch["doc_ids"].flatten()
+                yield pa.record_batch({"doc_id": doc_ids, "start": start + bounds[:-1], "ids": column})
                 unfinished, start = [ids[ends[-1] :]], start + ends[-1]
 
 

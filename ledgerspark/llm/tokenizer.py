@@ -19,6 +19,9 @@ ID_LISTS = pa.list_(pa.int32())
 # The last UTF-8 byte of every control or white-space character, and of SPACE_MARK.
 _SPACE_ENDINGS = [*range(0x21), *range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]
 _ENDS_A_WORD = ~np.isin(np.arange(256), _SPACE_ENDINGS)
+_STOPS = frozenset(",.;:!?\n")
+_IS_STOP = bytes(chr(byte) in _STOPS for byte in range(256))
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _PROBE_WORDS = ["One", "of", "the", "12", "34", "(odd)", "--", "café's,", "it", "is."]
 _PARTS_PER_CALL = 20_000
 _PARTS_PER_INPUT = 64
@@ -45,18 +48,29 @@ class JsonTokenizer:
         """The ids of each text."""
         return [encoding.ids for encoding in self._library.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def part_starts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Mark the bytes before which texts can be cut into parts whose ids, in a row, are theirs.
+
+        The byte-level pattern also ends every run of letters, which frees words of the punctuation after them.
+        """
+        marked = spaces_after_words(data, bounds) & self.splits_at_spaces
+        if self._widths is not None:
+            stops = np.flatnonzero(np.frombuffer(data[1:].tobytes().translate(_IS_STOP), bool))
+            marked[stops[_IS_LETTER[data[stops]]] + 1] = True
+        return marked
+
     def encode_column(self, texts: pa.Array) -> pa.Array:
         """The ids of many short texts.
 
-        The library's cost per input exceeds that of a word. So if tokens have known widths, texts that meet at a safe
-        space go in together, and their ids are told apart afterwards.
+        The library's cost per input exceeds that of a word. So if tokens have known widths, texts that could be cut
+        apart again go in together, and their ids are told apart afterwards.
         """
         if self._widths is None:
             return pa.array(self.encode(texts.to_pylist()), ID_LISTS)
         data, bounds = utf8_bytes(texts)
         starts = bounds[bounds < len(data)]
         cuts = np.zeros(len(data), bool)
-        cuts[starts] = ~spaces_after_words(data, bounds)[starts]
+        cuts[starts] = ~self.part_starts(data, bounds)[starts]
         cuts[starts[::_PARTS_PER_INPUT]] = True
         inputs, _ = cut_texts(data, bounds[[0, -1]], cuts)
         ids = pa.array(self.encode(inputs.to_pylist()), ID_LISTS).flatten()
@@ -67,11 +81,13 @@ class JsonTokenizer:
         """The bytes of text that each token stands for, if tokens spell out their text byte by byte."""
         library = self._library
         is_byte_level = isinstance(library.pre_tokenizer, tokenizers.pre_tokenizers.ByteLevel)
-        strips = any(token.lstrip for token in library.get_added_tokens_decoder().values())
-        if not (is_byte_level and self.splits_at_spaces) or library.normalizer is not None or strips:
+        added_tokens = library.get_added_tokens_decoder()
+        if not (is_byte_level and self.splits_at_spaces) or library.normalizer is not None:
+            return None
+        if any(added.lstrip or added.single_word or set(added.content) & _STOPS for added in added_tokens.values()):
             return None
         widths = np.array([len(library.id_to_token(token) or "") for token in range(self.n_ids)])
-        for token, added in library.get_added_tokens_decoder().items():
+        for token, added in added_tokens.items():
             widths[token] = len(added.content.encode())
         probe = " ".join(_PROBE_WORDS)
         return widths if widths[self.encode([probe])[0]].sum() == len(probe.encode()) else None
@@ -102,8 +118,12 @@ class PieceTokenizer:
         """The ids of each text."""
         return self._library.encode(texts, num_threads=1)
 
+    def part_starts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """No part encodes as it does inside its text, because the library would put a space before it."""
+        return np.zeros(len(data), bool)
+
     def encode_column(self, texts: pa.Array) -> pa.Array:
-        """The same for an Arrow column."""
+        """The ids of each text of an Arrow column."""
         return pa.array(self.encode(texts.to_pylist()), ID_LISTS)
 
 

@@ -15,7 +15,7 @@ from ledgerspark.llm.batches import byte_batches, cut_texts, utf8_bytes
 from ledgerspark.llm.piece_codec import PieceCodec, decode_pieces, encode_pieces
 from ledgerspark.llm.token_counts import count_tokens
 from ledgerspark.llm.token_files import Layout, SequenceReader, read_token_files, write_token_files
-from ledgerspark.llm.tokenizer import TokenizerFile, encode_parts, spaces_after_words, tokenizer_path
+from ledgerspark.llm.tokenizer import TokenizerFile, encode_parts, tokenizer_path
 from tests.llm.support import ODD_TEXTS, documents, odd_documents, ordered, prose
 from tests.support import frame, values
 
@@ -57,7 +57,7 @@ def test_a_file_of_an_unknown_kind_is_refused():
 @given(st.lists(TRICKY_TEXT, min_size=1, max_size=4))
 def test_encoding_word_by_word_changes_no_id(texts):
     data, bounds = utf8_bytes(pa.array(texts))
-    parts, part_bounds = cut_texts(data, bounds, spaces_after_words(data, bounds))
+    parts, part_bounds = cut_texts(data, bounds, BYTE_TOKENIZER.part_starts(data, bounds))
     encoded = encode_parts(parts, part_bounds, BYTE_TOKENIZER.encode_column, 7)
     assert encoded.to_pylist() == [[*ids, 7] for ids in BYTE_TOKENIZER.encode(texts)]
 

@@ -1,4 +1,4 @@
-"""The tables of a corpus, read from one folder with their declared schemas, and column helpers for them."""
+"""The tables of a corpus, read from one folder, and column helpers for them."""
 
 from dataclasses import dataclass
 
@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from ledgerspark.sources.tables import read_costly
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
-EMBEDDINGS = "vec_id bigint, embedding array<float>, label int"
-PAGES = "page_id bigint, url string, html string"
 BENCHMARK = "item_id bigint, text string"
 LABELS = "doc_id bigint, quality int, toxic int"
 
@@ -26,11 +24,11 @@ class Corpus:
         return read_costly(self.spark, f"{self.folder}/documents.parquet", DOCUMENTS)
 
     def embeddings(self) -> DataFrame:
-        """Vectors from an outside encoder."""
+        """Vectors from an outside encoder: ``vec_id`` and ``embedding``."""
         return self._read("embeddings")
 
     def pages(self) -> DataFrame:
-        """Crawled web pages."""
+        """Crawled web pages: ``page_id`` and ``url``."""
         return self._read("pages")
 
     def benchmark(self) -> DataFrame:
@@ -48,3 +46,8 @@ class Corpus:
 def text_digest() -> Column:
     """The SHA-256 of a row's ``text``, which stands in for it in joins. A null text is the empty one."""
     return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+
+
+def valid_text(text: Column | str = "text") -> Column:
+    """A text that Python can decode. Spark lets bytes through that are not UTF-8; they become U+FFFD."""
+    return F.make_valid_utf8(text)

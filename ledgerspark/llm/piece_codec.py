@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.batches import byte_batches, cut_texts, utf8_bytes
+from ledgerspark.llm.corpus import valid_text
 from ledgerspark.llm.tokenizer import ID_LISTS, SPACE_MARK, encode_parts
 
 _ENCODE_BYTES = 8 * 1024 * 1024
@@ -51,7 +52,7 @@ def encode_pieces(docs: DataFrame, model_path: str, decode: bool = False) -> Dat
                 yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
     kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in names]
-    results = docs.select(F.struct("*").alias("row"), encoded("text").alias("result"))
+    results = docs.select(F.struct("*").alias("row"), encoded(valid_text()).alias("result"))
     return results.select(*kept, *(f"result.{name}" for name in names))
 
 

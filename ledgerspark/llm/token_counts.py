@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.batches import bounds_of, byte_batches, cut_texts, utf8_bytes
+from ledgerspark.llm.corpus import valid_text
 from ledgerspark.llm.tokenizer import JsonTokenizer, PieceTokenizer, TokenizerFile, spaces_after_words
 
 
@@ -31,7 +32,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, batch_bytes: int = 2**19,
             for texts in byte_batches(column, batch_bytes):
                 yield pa.array(_lengths(texts, tokenizer, batch_bytes, part_bytes))
 
-    return docs.withColumn("n_tokens", n_tokens("text"))
+    return docs.withColumn("n_tokens", n_tokens(valid_text()))
 
 
 def _lengths(

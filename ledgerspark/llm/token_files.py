@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.batches import bounds_of, byte_batches, cut_texts, lists_at, utf8_bytes
+from ledgerspark.llm.corpus import valid_text
 from ledgerspark.llm.tokenizer import TokenizerFile, encode_parts
 from ledgerspark.sources.filesystem import FileSystem
 
@@ -78,7 +79,7 @@ def write_token_files(
     keyed = docs.select(
         F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("tie"), F.spark_partition_id().alias("origin")
     )
-    ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
+    ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", valid_text().alias("text"))
     files = ordered.mapInArrow(lambda rows: _write_range(rows, folder, tokenizer, end_id, layout), _INDEX_COLUMNS)
     so_far = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     firsts = {f"first_{unit}": F.sum(f"n_{unit}s").over(so_far) - F.col(f"n_{unit}s") for unit in ("token", "sequence")}

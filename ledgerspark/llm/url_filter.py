@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.llm.corpus import valid_text
 from ledgerspark.llm.network import sigmoid
 from ledgerspark.llm.words import chain, gram_hashes
 
@@ -100,7 +101,7 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (),
 
 
 def _url_part(url: Column, group: int) -> Column:
-    return F.coalesce(F.regexp_extract(url, "://([^/?#]*)([^?#]*)", group), F.lit(""))
+    return F.coalesce(F.regexp_extract(valid_text(url), "://([^/?#]*)([^?#]*)", group), F.lit(""))
 
 
 def _hashed_grams(hosts: list[str], paths: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -130,6 +130,15 @@ def test_odd_ids_decode_to_defined_texts(spark):
     assert [row.decoded for row in decoded] == ["", "", "a", "a \u2047 ", "a \u2047 ", "a\ufffd"]
 
 
+def test_bytes_that_are_not_utf8_are_encoded_as_the_replacement_character(spark, folder):
+    # The text is deliberately corrupted for this test.
+    docs, repaired = spark.sql("select 1L as doc_id, string(x'6120ff') as text"), "a \ufffd"
+    assert count_tokens(docs, PIECES).select("n_tokens").first()[0] == len(LIBRARY.encode(repaired))
+    assert encode_pieces(docs, PIECES, decode=True).select("decoded").first()[0] == repaired
+    write_token_files(docs, folder, BYTES, 0)
+    assert read_token_files(spark, folder).first().ids == [*library_encoder(BYTES)(repaired), 0]
+
+
 def test_no_rows_give_no_tokens(spark, folder):
     docs = documents(spark, [])
     assert count_tokens(docs, PIECES).collect() == encode_pieces(docs, PIECES).collect() == []

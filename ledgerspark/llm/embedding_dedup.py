@@ -4,6 +4,9 @@ Two vectors at angle ``a`` lie on the same side of a random hyperplane with prob
 a vector's side of several hyperplanes, and vectors that share a key in any table are compared. The buckets are visited
 twice: first with 16 bytes of further signs per vector, and then with the full vectors of only those that had a
 plausible partner.
+
+Vectors within half the threshold's angle of one centre are all linked with each other. Such a *clique* is counted
+instead of compared, so a cloud of near copies that holds a large share of the rows costs linear work.
 """
 
 import math
@@ -25,6 +28,9 @@ from ledgerspark.sources.workspace import materialize, scratch_scope
 _SKETCH_BITS = 128
 _BUCKET_ROWS = 256
 _MIN_KEY_BITS = 4
+# Centres are sought in a sample of this size. It decides only which links need no comparison.
+_SAMPLE_ROWS = 2048
+_MIN_SAMPLED_CLOUD = 4
 
 
 @dataclass(frozen=True)
@@ -75,13 +81,14 @@ def find_duplicate_vectors(
     is_usable = F.coalesce(is_finite & F.exists("embedding", lambda value: value != 0), F.lit(False))
     usable = vectors.where(is_usable).select("vec_id", "embedding")
     with scratch_scope(vectors.sparkSession) as keep:
+        hashed = _hashed(hashing, _cloud_centres(usable, threshold))
         nodes = usable.groupBy("embedding").agg(F.count("*").alias("copies"))
-        nodes = nodes.withColumns({"node": F.monotonically_increasing_id(), "hash": _hashed(hashing)("embedding")})
+        nodes = nodes.withColumns({"node": F.monotonically_increasing_id(), "hash": hashed("embedding")})
         nodes = materialize(nodes.select("node", "embedding", "copies", "hash.*"), "vectors")
-        near = _by_tile(nodes.select("node", "keys", "sketch"), tile_rows, _plausible(hashing), "node bigint")
+        near = _by_tile(nodes.drop("embedding", "copies"), tile_rows, _plausible(hashing), "node bigint")
         close = materialize(nodes.drop("sketch").join(near.distinct(), "node"), "close-vectors")
         found = _by_tile(close, tile_rows, _linked(hashing), "node bigint, other bigint, n_links bigint")
-        found = materialize(found, "vector-links")
+        found = materialize(found.union(_clique_links(nodes)), "vector-links")
         counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         nodes = with_component(nodes.join(counts, "node", "left"), connected_components(found))
         n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
@@ -92,30 +99,78 @@ def find_duplicate_vectors(
         return keep(groups.select("vec_id", "n_links", "component_id", is_kept.alias("kept")), "vector-groups")
 
 
-def _hashed(hashing: SignHashing):
-    @F.arrow_udf("keys array<bigint>, sketch array<bigint>")
+def _cloud_centres(usable: DataFrame, threshold: float) -> dict[int, np.ndarray]:
+    """By vector length, the mean directions of the crowded neighbourhoods in a sample, the most crowded first."""
+    sample = usable.orderBy(F.xxhash64("vec_id", "embedding")).limit(_SAMPLE_ROWS).toArrow()["embedding"]
+    lengths, centres = pc.list_value_length(sample).to_numpy(), {}
+    for length in np.unique(lengths).tolist():
+        directions, sums = _directions(sample.filter(lengths == length)), []
+        is_near = directions @ directions.T >= threshold
+        is_free = np.ones(len(directions), bool)
+        for row in np.argsort(-is_near.sum(axis=1), kind="stable"):
+            if (cloud := is_near[row] & is_free).sum() >= _MIN_SAMPLED_CLOUD:
+                sums.append(directions[cloud].sum(axis=0))
+                is_free &= ~cloud
+        if sums:
+            centres[length] = sums / np.linalg.norm(sums, axis=1, keepdims=True)
+    return centres
+
+
+def _hashed(hashing: SignHashing, centres: dict[int, np.ndarray]):
+    """An Arrow function from vectors to their keys, their sketch and their clique, which is -1 for none."""
+    half_angle_cosine = math.sqrt((1 + hashing.threshold) / 2) + 1e-12
+
+    @F.arrow_udf("keys array<bigint>, sketch array<bigint>, clique bigint")
     def hashed(vectors: pa.Array) -> pa.Array:
-        lengths = pc.list_value_length(vectors).to_numpy()
+        lengths, cliques = pc.list_value_length(vectors).to_numpy(), np.full(len(vectors), -1)
         keys, sketches = (np.empty((len(vectors), width), np.int64) for width in (hashing.n_tables, _SKETCH_BITS // 64))
-        for length in np.unique(lengths):
+        for length in np.unique(lengths).tolist():
             chosen = lengths == length
-            keys[chosen], sketches[chosen] = hashing.signs(_directions(vectors.filter(chosen)))
+            directions = _directions(vectors.filter(chosen))
+            keys[chosen], sketches[chosen] = hashing.signs(directions)
+            if length in centres:
+                is_inside = directions @ centres[length].T >= half_angle_cosine
+                cliques[chosen] = np.where(is_inside.any(axis=1), length * _SAMPLE_ROWS + is_inside.argmax(axis=1), -1)
         lists = [lists_at(rows.ravel(), np.arange(len(rows) + 1) * rows.shape[1]) for rows in (keys, sketches)]
-        return pa.StructArray.from_arrays(lists, ["keys", "sketch"])
+        return pa.StructArray.from_arrays([*lists, cliques], ["keys", "sketch", "clique"])
 
     return hashed
 
 
+def _clique_links(nodes: DataFrame) -> DataFrame:
+    """For each node of a clique, a fellow ``other`` that they all share, and its ``n_links`` within the clique."""
+    members = nodes.where("clique >= 0").select("node", "clique", "copies")
+    cliques = members.groupBy("clique").agg(F.min("node").alias("other"), F.sum("copies").alias("size"))
+    # There are fewer cliques than sampled rows.
+    return members.join(F.broadcast(cliques), "clique").selectExpr("node", "other", "size - copies as n_links")
+
+
 def _by_tile(nodes: DataFrame, tile_rows: int, compare: Callable[[pa.Table], pa.Table], columns: str) -> DataFrame:
-    """Apply a function to every bucket of every table. A large bucket is dealt into slices; any two make a tile."""
+    """Apply a function to every bucket of every table.
+
+    A large bucket is dealt into slices, with its largest clique in slices of its own. Any two slices make a tile,
+    except two of that clique.
+    """
     entries = nodes.select("*", F.posexplode("keys").alias("table", "key")).drop("keys")
-    sizes = entries.groupBy("table", "key").agg(F.ceil(F.count("*") / tile_rows).alias("n_slices"))
-    entries = lookup_join(entries, materialize(sizes.where("n_slices > 1"), "large-buckets"), ["table", "key"], "left")
-    n_slices = F.coalesce("n_slices", F.lit(1))
-    own, other = F.pmod(F.xxhash64("node"), n_slices), F.explode(F.sequence(F.lit(0), n_slices - 1))
-    tiled = entries.select("*", own.alias("slice"), other.alias("other_slice"))
-    tiled = tiled.withColumns({"row": F.least("slice", "other_slice"), "column": F.greatest("slice", "other_slice")})
-    return tiled.drop("n_slices", "other_slice").groupBy("table", "key", "row", "column").applyInArrow(compare, columns)
+    by_clique = entries.groupBy("table", "key", "clique").agg(F.count("*").alias("n"))
+    sizes = by_clique.withColumn("n_inside", F.expr("if(clique < 0, 0, n)")).groupBy("table", "key")
+    sizes = sizes.agg(F.expr("sum(n) as n"), F.expr("max(struct(n_inside as n, nullif(clique, -1) as clique)) as main"))
+    large = sizes.where(F.col("n") > tile_rows).selectExpr(
+        "table",
+        "key",
+        "main.clique as main_clique",
+        f"ceil(main.n / {tile_rows}) as n_inner",
+        f"ceil((n - main.n) / {tile_rows}) as n_outer",
+    )
+    sized = lookup_join(entries, materialize(large, "large-buckets"), ["table", "key"], "left")
+    is_inner, draw = F.col("clique") == F.col("main_clique"), F.xxhash64("node")
+    n_inner, n_outer = F.coalesce("n_inner", F.lit(0)), F.coalesce("n_outer", F.lit(1))
+    own = F.when(is_inner, n_outer + F.pmod(draw, n_inner)).otherwise(F.pmod(draw, n_outer))
+    n_partners = F.when(is_inner, n_outer).otherwise(n_outer + n_inner)
+    partner = F.explode(F.when(n_partners > 0, F.sequence(F.lit(0), n_partners - 1)))
+    tiled = sized.select(*entries.columns, own.alias("slice"), partner.alias("partner"))
+    tiled = tiled.withColumns({"row": F.least("slice", "partner"), "column": F.greatest("slice", "partner")})
+    return tiled.drop("partner").groupBy("table", "key", "row", "column").applyInArrow(compare, columns)
 
 
 def _plausible(hashing: SignHashing) -> Callable[[pa.Table], pa.Table]:
@@ -147,10 +202,11 @@ def _linked(hashing: SignHashing) -> Callable[[pa.Table], pa.Table]:
 
 
 def _pairs_reaching(tile: pa.Table, vectors: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of rows that a tile stands for, each once, whose dot product is at least ``least``."""
+    """The pairs that a tile stands for, each once and none within a clique, whose dot product reaches ``least``."""
     row, column, slices = tile["row"][0].as_py(), tile["column"][0].as_py(), tile["slice"].to_numpy()
     in_row, in_column = np.flatnonzero(slices == row), np.flatnonzero(slices == column)
-    reaches = vectors[in_row] @ vectors[in_column].T >= least
+    reaches, cliques = vectors[in_row] @ vectors[in_column].T >= least, tile["clique"].to_numpy()
+    reaches &= (cliques[in_row, None] != cliques[in_column]) | (cliques[in_column] < 0)
     ones, others = np.nonzero(np.triu(reaches, 1) if row == column else reaches)
     return in_row[ones], in_column[others]
 

@@ -45,6 +45,13 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, tile_rows):
     assert ordered(find_duplicate_vectors(vectors, miss_rate=1e-6, tile_rows=tile_rows).collect()) == ordered(expected)
 
 
+def test_a_tight_cloud_is_counted_without_being_compared(spark):
+    """Tiles of two rows a side would make over a billion of them if every pair of slices met."""
+    cloud = 1 + 0.02 * np.random.default_rng(0).standard_normal((30_000, 16))
+    found = find_duplicate_vectors(frame(spark, VECTORS, list(enumerate(cloud.tolist()))), tile_rows=2)
+    assert values(found.groupBy("n_links", "component_id").count(), "n_links", "count") == [(29_999, 30_000)]
+
+
 @pytest.mark.parametrize("n_vectors", [100, 10**6, 10**9])
 def test_recall_at_the_threshold_holds_at_every_size(n_vectors):
     hashing = SignHashing.plan(n_vectors, 0.95, 0.01, seed=0)

@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.functions.text import or_empty
 from ledgerspark.llm.components import connected_components, with_component, with_smallest_id
 from ledgerspark.llm.corpus import text_digest
 from ledgerspark.llm.prefix_signatures import prefix_signatures
@@ -47,13 +48,14 @@ class JaccardJoin:
 
     def drop_duplicates(self, docs: DataFrame) -> DataFrame:
         """Of each group one row with the smallest id, and every distinct row without words, with all their columns."""
-        key = F.struct(F.col("doc_id").isNull().alias("has_no_id"), "doc_id", "digest")
+        # One flat key lets the removal of repeated rows and the join share a single shuffle of the texts.
+        key = F.concat("digest", or_empty(F.col("doc_id").cast("string")).cast("binary")).alias("key")
         with scratch_scope(docs.sparkSession) as keep:
-            members = self._members(docs)
-            chosen = members.groupBy("component", F.when(F.col("size") == 0, key)).agg(F.min(key).alias("key"))
-            chosen = keep(chosen.select("key"), "kept-texts")
+            groups = self._members(docs).groupBy("component", F.when(F.col("size") == 0, key))
+            first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", key)).alias("first")
+            chosen = keep(groups.agg(first).select("first.key"), "kept-texts")
         rows = docs.select(F.struct("*").alias("row"), "doc_id", text_digest().alias("digest"))
-        return rows.select("row", key.alias("key")).dropDuplicates(["key"]).join(chosen, "key", "semi").select("row.*")
+        return rows.select("row", key).dropDuplicates(["key"]).join(chosen, "key", "semi").select("row.*")
 
     def pairs(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Every link between two different texts, and which text each document has.

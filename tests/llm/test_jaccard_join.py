@@ -85,13 +85,16 @@ def test_pairs_hold_every_link_between_different_texts(spark):
     assert ordered(copies.collect()) == ordered((key, text_ids[text]) for key, text in rows)
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays_after_one_more_shuffle_of_the_texts(spark, configure, capsys):
     words = prose(5, 60)
     text, near, other = " ".join(words), " ".join(words[:-2]), " ".join(prose(6, 60))
     kept = [(2, near), (2, other), (None, "lone"), (7, None), (8, None), (9, " ")]
     dropped = [(5, text), (None, text), (2, near), (3, other), (None, "lone"), (7, None)]
-    found = JaccardJoin().drop_duplicates(documents(spark, kept + dropped, "key", "row", "digest")).collect()
-    assert ordered(found) == ordered((*row, "extra", "extra", "extra") for row in kept)
+    found = JaccardJoin().drop_duplicates(documents(spark, kept + dropped, "key", "row", "digest"))
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+    assert ordered(found.collect()) == ordered((*row, "extra", "extra", "extra") for row in kept)
 
 
 def test_no_rows_give_no_groups(spark):

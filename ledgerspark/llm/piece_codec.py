@@ -26,7 +26,7 @@ from ledgerspark.llm.corpus import valid_text
 from ledgerspark.llm.tokenizer import ID_LISTS, SPACE_MARK, encode_parts
 
 _ENCODE_BYTES = 8 * 1024 * 1024
-_REMEMBERED_PAIRS = 2**18
+_REMEMBERED_PAIRS = 2**17
 
 
 def encode_pieces(docs: DataFrame, model_path: str, decode: bool = False) -> DataFrame:
@@ -50,6 +50,8 @@ def encode_pieces(docs: DataFrame, model_path: str, decode: bool = False) -> Dat
                 ids = codec.encode(texts)
                 decoded = codec.decode(ids) if decode else pa.nulls(len(ids), pa.string())
                 yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+                del ids, decoded
+                pa.default_memory_pool().release_unused()
 
     kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in names]
     results = docs.select(F.struct("*").alias("row"), encoded(valid_text()).alias("result"))
@@ -93,7 +95,8 @@ class PieceCodec:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text. Texts are cut wherever no piece could span the cut, and equal parts encoded once."""
-        data, bounds = utf8_bytes(pa.array([self._library.normalize(text.as_py()) for text in texts], pa.large_string()))
+        normalised = (self._library.normalize(text.as_py()).encode() for text in texts)
+        data, bounds = utf8_bytes(pa.array(normalised, pa.large_string()))
         may_cut = np.ones(len(data), bool)
         may_cut[1:] = self._separable[data[:-1], data[1:]]
         parts, part_bounds = cut_texts(data, bounds, may_cut)

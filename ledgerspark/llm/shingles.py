@@ -12,7 +12,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -40,11 +40,10 @@ def describe_sets(docs: DataFrame, length: int, describe: Describe, columns: str
     arrow_schema = to_arrow_schema(schema)
 
     def count(chunk: pa.Table) -> pa.Table:
-        shingles, _ = shingle_sets(_distinct(chunk)["text"].combine_chunks(), length)
+        shingles, _ = shingle_sets(chunk["text"].combine_chunks(), length)
         return _counts_by_block(chunk["chunk"][0].as_py(), _slots(shingles, n_chunks))
 
     def finish(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        chunk = _distinct(chunk)
         shingles, bounds = shingle_sets(chunk["text"].combine_chunks(), length)
         commonness = _look_up(_slots(shingles, n_chunks), answers)
         rows = []
@@ -53,12 +52,22 @@ def describe_sets(docs: DataFrame, length: int, describe: Describe, columns: str
             rows.append({"digest": digest, **describe(stop - start, shingles[shared], commonness[shared])})
         return pa.Table.from_pylist(rows, arrow_schema)
 
+    chunks = distinct_texts(docs, n_chunks).groupBy("chunk")
+    counts = chunks.applyInArrow(count, f"{_MESSAGE}, counts binary")
+    answers = _dealt(counts, "block").groupBy("block").applyInArrow(_answer, f"{_MESSAGE}, commonness binary")
+    return chunks.cogroup(_dealt(answers, "sender").groupBy("sender")).applyInArrow(finish, schema)
+
+
+def distinct_texts(docs: DataFrame, n_chunks: int) -> DataFrame:
+    """Each ``text`` once, with its ``digest``, partitioned by its ``chunk``. The texts are shuffled once.
+
+    Every input task still sends its own copy of a much-copied text. The sort that brings a chunk together drops
+    those, and can spill, so what reaches Python does not grow with the number of tasks.
+    """
     texts = docs.select(text_digest().alias("digest"), "text")
     texts = texts.mapInArrow(_drop_recent_copies, texts.schema)
-    chunks = _dealt_by(texts.withColumn("chunk", F.pmod(F.hash("digest"), F.lit(n_chunks))), "chunk")
-    counts = chunks.applyInArrow(count, f"{_MESSAGE}, counts binary")
-    answers = _dealt_by(counts, "block").applyInArrow(_answer, f"{_MESSAGE}, commonness binary")
-    return chunks.cogroup(_dealt_by(answers, "sender")).applyInArrow(finish, schema)
+    chunked = texts.withColumn("chunk", F.pmod(F.hash("digest"), F.lit(n_chunks)))
+    return _dealt(chunked, "chunk").dropDuplicates(["chunk", "digest"])
 
 
 def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -77,9 +86,9 @@ def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([np.empty(0, np.uint64), *sets]), bounds_of(np.fromiter(map(len, sets), np.int64))
 
 
-def _dealt_by(rows: DataFrame, number: str) -> GroupedData:
-    """Group by a running number. Dealing the groups in turn gives all tasks as many, which hashing would not."""
-    return rows.repartitionById(shuffle_tasks(rows.sparkSession), number).groupBy(number)
+def _dealt(rows: DataFrame, number: str) -> DataFrame:
+    """Partition by a running number. Dealing the numbers in turn gives all tasks as many, which hashing would not."""
+    return rows.repartitionById(shuffle_tasks(rows.sparkSession), number)
 
 
 def _drop_recent_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,10 +104,6 @@ def _drop_recent_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
             yield batch.take(rows)
 
 
-def _distinct(chunk: pa.Table) -> pa.Table:
-    return chunk.take(pc.index_in(pc.unique(chunk["digest"]), chunk["digest"]))
-
-
 def _starts_a_run(ordered: np.ndarray) -> np.ndarray:
     starts = np.ones(len(ordered), bool)
     starts[1:] = ordered[1:] != ordered[:-1]

@@ -9,6 +9,7 @@ import pytest
 
 from ledgerspark.llm.jaccard_join import JaccardJoin
 from ledgerspark.llm.prefix_signatures import prefix_signatures
+from ledgerspark.llm.shingles import distinct_texts
 from tests.llm.support import documents, odd_documents, ordered, prose, smallest_ids
 
 
@@ -97,6 +98,14 @@ def test_one_row_of_each_group_stays_after_one_more_shuffle_of_the_texts(spark,
     assert ordered(found.collect()) == ordered((*row, "extra", "extra", "extra") for row in kept)
 
 
+def test_a_text_that_every_task_holds_is_in_its_chunk_once(spark, capsys):
+    docs = spark.range(0, 60, numPartitions=12).selectExpr("if(id % 5 = 0, string(id), 'much copied') as text")
+    texts = distinct_texts(docs, n_chunks=4)
+    texts.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert sorted(row.text for row in texts.collect()) == sorted([*map(str, range(0, 60, 5)), "much copied"])
+
+
 def test_no_rows_give_no_groups(spark):
     assert JaccardJoin().groups(documents(spark, [])).collect() == []
 

@@ -6,7 +6,7 @@ Samples taken here only decide how work is divided. Every row is still processed
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.session import MAX_BROADCAST_BYTES, MIN_TASK_ROWS, setting, shuffle_tasks
@@ -68,7 +68,7 @@ class Lookup:
         if hot is None:
             return rows.join(table, on, how)
         pieces = F.coalesce("_pieces", F.lit(1))
-        one_salt, every_salt = F.pmod(F.xxhash64(*rows.columns), pieces), F.explode(F.sequence(F.lit(0), pieces - 1))
+        one_salt, every_salt = F.pmod(_row_hash(rows), pieces), F.explode(F.sequence(F.lit(0), pieces - 1))
         salted = rows.join(hot, on, "left").select(*rows.columns, one_salt.alias("_salt"))
         repeated = table.join(hot, on, "left").select(*table.columns, every_salt.alias("_salt"))
         return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
@@ -79,6 +79,12 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
     return Lookup(table, on).join(rows, how)
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    """A hash of all columns. Spark refuses to hash maps and variants, so a column that holds one counts as its text."""
+    opaque = {name for name, kind in rows.dtypes if "map<" in kind or "variant" in kind}
+    return F.xxhash64(*(F.col(name).cast("string") if name in opaque else name for name in rows.columns))
+
+
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     """The keys that outgrow a task, with their number of pieces, ready to broadcast; None if there are none."""
     sample = sample_load(rows.select(keys))

@@ -79,6 +79,13 @@ def test_a_salted_join_equals_a_plain_one(spark, rows, as_if_large, how):
     assert values(salted, *plain.columns) == values(plain, *plain.columns)
 
 
+def test_salted_rows_may_hold_maps_and_variants(spark, rows, as_if_large):
+    tagged = rows.selectExpr("key", "struct(map('id', id) as tags) as nested", "parse_json(string(id)) as parsed")
+    salted = lookup_join(tagged, frame(spark, "key bigint", [(0,)]), ["key"], "left_semi")
+    found = salted.selectExpr("nested.tags['id'] as tagged", "bigint(parsed) as parsed")
+    assert values(found, "tagged", "parsed") == [(number, number) for number in range(0, 3000, 3)]
+
+
 def test_the_broadcast_check_counts_text(spark, configure):
     configure({session.MAX_BROADCAST_BYTES: 1000})
     assert fits_broadcast(frame(spark, "name string", [("short",), (None,)]))

@@ -78,6 +78,13 @@ def test_only_contaminated_rows_are_dropped(spark):
     assert ordered(kept.collect()) == ordered(clean)
 
 
+def test_a_much_copied_leak_is_dropped_from_rows_that_hold_a_map(spark, as_if_large):
+    item = " ".join(prose(1, 12))
+    docs = spark.range(300).selectExpr("id", f"if(id % 3 = 0, '{item}', string(id)) as text", "map('id', id) as tags")
+    kept = drop_contaminated(docs, frame(spark, BENCHMARK, [(1, item)])).orderBy("id").collect()
+    assert [row.tags for row in kept] == [{"id": number} for number in range(300) if number % 3]
+
+
 def test_empty_tables(spark):
     docs, items = documents(spark, [(1, "some words")]), frame(spark, BENCHMARK, [(1, "some words")])
     assert find_contamination(docs.limit(0), items).collect() == []

@@ -4,7 +4,7 @@ Everything here is DataFrame code; no Python runs on the executors.
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,8 +28,8 @@ def assign_shards(
     one row's weight of the mean. A run may end inside a cell, so a hot value just fills several shards.
 
     Null is a dimension's lowest value, and a null or non-positive weight counts as 1. Repeated rows take successive
-    slots. With fewer rows than shards, some shards stay empty. Other columns are kept, and existing columns with
-    the three new names are replaced.
+    slots. With fewer rows than shards, some shards stay empty, and no rows give no rows. Other columns are kept, and
+    existing columns with the three new names are replaced.
     """
     if n_shards < 1 or not 0 < bits * len(dimensions) < 64:
         raise ValueError("need at least one shard, and a curve index of 1 to 63 bits")
@@ -70,28 +70,34 @@ def with_hilbert_index(rows: DataFrame, n_axes: int, bits: int) -> DataFrame:
     """Add the ``curve_index`` of each row's ``cell``, an array of coordinates below ``2**bits``.
 
     This follows Skilling, "Programming the Hilbert curve" (2004): undo each level's reflections and exchanges of axes,
-    interleave the bits, and decode the resulting Gray code.
+    interleave the bits, and decode the resulting Gray code. The steps are folded over, not chained as projections,
+    which the optimizer would inline into an expression of exponential size for a constant cell or a later filter.
     """
-    names = [f"axis_{axis}" for axis in range(n_axes)]
-    rows = rows.withColumns({name: F.col("cell")[axis].cast("bigint") for axis, name in enumerate(names)})
-    first = F.col(names[0])
-    for level in range(bits - 1, 0, -1):
-        lower_bits = (1 << level) - 1
-        for name in names:
-            axis = F.col(name)
-            is_set, differing = axis.bitwiseAND(1 << level) != 0, first.bitwiseXOR(axis).bitwiseAND(lower_bits)
-            turned = {name: F.when(is_set, axis).otherwise(axis.bitwiseXOR(differing))}
-            turned[names[0]] = first.bitwiseXOR(F.when(is_set, lower_bits).otherwise(differing))
-            rows = rows.withColumns(turned)
-    interleaved = (
-        F.shiftleft(F.shiftright(name, level).bitwiseAND(1), level * n_axes + place)
-        for level in range(bits)
-        for place, name in enumerate(reversed(names))
-    )
-    rows = rows.withColumn("curve_index", reduce(Column.bitwiseOR, interleaved)).drop(*names)
-    for step in range((bits * n_axes - 1).bit_length()):
-        rows = rows.withColumn("curve_index", F.col("curve_index").bitwiseXOR(F.shiftright("curve_index", 1 << step)))
-    return rows
+
+    def turn(axes: Column, step: Column) -> Column:
+        lower_bits, value = step.bit - 1, axes[step.axis]
+        reflected = _flipped(axes, [0], lower_bits)
+        exchanged = _flipped(axes, [0, step.axis], axes[0].bitwiseXOR(value).bitwiseAND(lower_bits))
+        return F.when(value.bitwiseAND(step.bit) != 0, reflected).otherwise(exchanged)
+
+    def interleave(axes: Column) -> Column:
+        def append_bit(code: Column, step: Column) -> Column:
+            return 2 * code + (axes[step.axis].bitwiseAND(step.bit) != 0).cast("int")
+
+        return F.aggregate(steps, F.lit(0).cast("bigint"), append_bit)
+
+    def decode(code: Column, shift: Column) -> Column:
+        return code.bitwiseXOR(F.call_function("shiftright", code, shift))
+
+    places = product(reversed(range(bits)), range(n_axes))
+    steps = F.array(*(F.expr(f"struct({1 << level}L as bit, {axis} as axis)") for level, axis in places))
+    gray_code = F.aggregate(steps, F.col("cell").cast("array<bigint>"), turn, interleave)
+    return rows.withColumn("curve_index", F.aggregate(F.lit([1, 2, 4, 8, 16, 32]), gray_code, decode))
+
+
+def _flipped(axes: Column, chosen: list[Column | int], mask: Column) -> Column:
+    """The coordinates, with the bits of the mask flipped in the chosen ones."""
+    return F.transform(axes, lambda value, axis: F.when(axis.isin(chosen), value.bitwiseXOR(mask)).otherwise(value))
 
 
 def _quantile_steps(rows: DataFrame, dimensions: Sequence[str], bits: int) -> list[list[tuple]]:

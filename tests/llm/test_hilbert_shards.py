@@ -70,3 +70,14 @@ def test_few_or_no_rows_leave_shards_empty(spark):
     assert assign_shards(frame(spark, ROWS, []), ["source", "size"], 4).collect() == []
     found = assign_shards(frame(spark, ROWS, [(1, None, None, 1), (2, None, None, 1)]), ["source"], 4).collect()
     assert ordered((row.doc_id, row.shard, row.slot) for row in found) == [(1, 0, 0), (2, 2, 0)]
+
+
+def test_rows_that_all_lie_in_one_cell_are_cut_by_their_ids(spark):
+    rows = spark.range(6).selectExpr("id as doc_id", "'en' as lang", "string(null) as source", "16 as size")
+    sharded = assign_shards(rows, ["lang", "source", "size"], 3).orderBy("doc_id").collect()
+    assert [(row.shard, row.slot) for row in sharded] == [divmod(rank, 2) for rank in range(6)]
+
+
+def test_the_widest_index_can_be_filtered_on(spark):
+    corners = spark.range(2).selectExpr(f"array(id * {2**21 - 1}, 0, 0) as cell")
+    assert with_hilbert_index(corners, 3, 21).where("curve_index > 0").first().curve_index == 2**63 - 1

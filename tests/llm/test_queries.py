@@ -6,6 +6,7 @@ from hashlib import sha256
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -16,6 +17,18 @@ from ledgerspark.llm.corpus import Corpus
 from ledgerspark.llm.tokenizer import tokenizer_path
 from tests.support import assert_matches_sql, values
 
+REPORTS = [
+    queries.token_file_round_trip,
+    queries.hilbert_shards,
+    queries.jaccard_groups,
+    queries.embedding_groups,
+    queries.token_counts,
+    queries.license_report,
+    queries.quality_scores,
+    queries.piece_round_trip,
+    queries.benchmark_overlap,
+]
+
 
 @pytest.fixture(scope="module")
 def texts(sample_dir) -> dict[int, str]:
@@ -71,3 +84,13 @@ def test_sharding_and_license_scans_run_no_python(spark, sample_dir, texts, caps
     result.explain()
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop|SinglePartition", capsys.readouterr().out)
     assert values(result, "doc_id") == list(texts)
+
+
+@pytest.mark.parametrize("n_rows", [0, 3])
+@pytest.mark.parametrize("query", REPORTS)
+def test_tables_without_rows_or_of_nulls_alone_give_as_many_rows(spark, sample_dir, tmp_path, query, n_rows):
+    for name in ("documents", "embeddings", "benchmark", "labels"):
+        schema = pq.read_schema(f"{sample_dir}/{name}.parquet")
+        nulls = pa.table({field.name: pa.nulls(n_rows, field.type) for field in schema})
+        pq.write_table(nulls, tmp_path / f"{name}.parquet")
+    assert len(query(spark, str(tmp_path)).collect()) == n_rows

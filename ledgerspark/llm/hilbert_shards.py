@@ -26,6 +26,7 @@ def assign_shards(
     The rows are sorted by their cell's place on the curve and then by the tie breakers, and the order is cut into
     runs. Their row counts are at most one apart; with a ``weight`` column of whole numbers, their sums are within
     one row's weight of the mean. A run may end inside a cell, so a hot value just fills several shards.
+    The rows are read three times, so store dimensions first that are costly to derive.
 
     Null is a dimension's lowest value, and a null or non-positive weight counts as 1. Repeated rows take successive
     slots. With fewer rows than shards, some shards stay empty, and no rows give no rows. Other columns are kept, and

@@ -15,7 +15,7 @@ from ledgerspark.llm.quality import MIN_SCORE, is_held_out, train_quality_model
 from ledgerspark.llm.token_counts import count_tokens
 from ledgerspark.llm.token_files import read_token_files, write_token_files
 from ledgerspark.llm.tokenizer import tokenizer_path
-from ledgerspark.sources.workspace import scratch_folder
+from ledgerspark.sources.workspace import materialize, scratch_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
@@ -42,7 +42,7 @@ def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 40 shards of equal row counts, clustered by language, source and length."""
     text = F.coalesce("text", F.lit(""))
     measures = {"size": F.octet_length(text).cast("bigint") + 16, "text_crc32": F.crc32(text.cast("binary"))}
-    measured = Corpus(spark, data_dir).documents().withColumns(measures).drop("text")
+    measured = materialize(Corpus(spark, data_dir).documents().withColumns(measures).drop("text"), "measures")
     sharded = assign_shards(measured, ["lang", "source", "size"], N_SHARDS, tie_breakers=["doc_id", "text_crc32"])
     return sharded.select(
         "doc_id",

@@ -100,3 +100,5 @@ EXCLUDED_MONTHS = (date(2025, 6, 1),)
 # Length of the vectors from the outside encoder, and documents retrieved per request.
 VECTOR_LENGTH = 64
 RETRIEVED_DOCUMENTS = 20
+# The share of an approximate search's hits that must be true nearest neighbours.
+SEARCH_RECALL = 0.9

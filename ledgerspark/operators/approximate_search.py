@@ -3,8 +3,11 @@
 Cells are split level by level until they hold a few hundred documents, and a request follows only its nearest
 cells down the tree. Its work therefore grows with the logarithm of the number of documents. The first level has a
 bounded number of centres, which travel with the tasks; deeper centres are tables like any other.
+
+How many cells are enough depends on the vectors, so every search measures its recall and widens as far as it must.
 """
 
+import logging
 import math
 from dataclasses import dataclass
 
@@ -20,12 +23,18 @@ from ledgerspark.operators.skew import lookup_join
 from ledgerspark.operators.vectors import nearest, nearest_to_few
 from ledgerspark.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 _SEEDS_PER_CHILD = 24
 # A further level pays only once the cells hold this many times the leaf size.
 _WORTH_SPLITTING = 8
 # Recall is measured on this many requests. A far larger load is tried out on them first.
 _CHECKED_REQUESTS = 256
 _WORTH_A_TRIAL = 64 * _CHECKED_REQUESTS
+# A sample's recall must clear the target by this many standard errors, to speak for the other requests too.
+_RECALL_MARGIN = 3
+# A request is copied for each leaf that it visits, so beyond this share of the leaves large exact tiles take over.
+_WIDEST_SHARE = 1 / 8
 
 
 def search_everywhere(
@@ -39,34 +48,21 @@ def search_everywhere(
 ) -> DataFrame:
     """Each request's ``count`` best documents among those in its nearest cells, with true distances.
 
-    Vectors must be ``usable``. The result is checked against an exact search for a sample of the requests. Twice as
-    many cells are visited until the share ``recall`` of the hits are true neighbours and no request is short of
-    hits, so no shape of the data is assumed.
+    Vectors must be ``usable``. The search widens until the share ``recall`` of the hits are true neighbours; see
+    ``CellTree.checked_search``.
     """
     documents, requests = documents.select("doc_id", "embedding"), requests.select("request_id", "embedding")
-    document_count, request_count = documents.count(), requests.count()
-    sampled = requests.where(is_sampled("request_id", max(request_count, 1), _CHECKED_REQUESTS))
-    checked = sampled.toArrow()
-    exact = nearest_to_few(documents, checked, count)
-    if not document_count or not request_count:
-        return exact
-    reach = exact.groupBy("request_id").agg(F.max("distance").alias("reach"))
-
-    def is_good_enough(hits: DataFrame, asked: int) -> bool:
-        measured = hits.join(reach, "request_id").selectExpr("avg(int(distance <= reach))")
-        return hits.count() == asked * min(count, document_count) and measured.first()[0] >= recall
-
-    tree, beam = CellTree.build(documents, document_count, count, leaf_size, max_children), count
-    loads = [(requests, request_count)]
-    if request_count > _WORTH_A_TRIAL:
-        loads.insert(0, (sampled, checked.num_rows))
-        reach = materialize(reach, "true-reach")
-    for asking, asked in loads:
-        while not is_good_enough(hits := tree.search(asking, beam, count), asked):
-            if beam >= 2 * document_count:
-                raise ValueError("a search of every cell left requests short of hits; request ids must be unique")
-            beam *= 2
-    return hits
+    document_count = documents.count()
+    if not document_count or requests.isEmpty():
+        return search_exactly(documents.limit(0), requests.limit(0), count)
+    tree = CellTree.build(documents, document_count, count, leaf_size, max_children)
+    return tree.checked_search(requests, count, count, recall).drop("cell")
+
+
+def search_exactly(documents: DataFrame, requests: DataFrame, count: int) -> DataFrame:
+    """Each request's ``count`` nearest of all documents, compared in tiles of bounded size."""
+    documents, requests = (side.withColumn("_everywhere", F.lit(True)) for side in (documents, requests))
+    return nearest(documents, requests, ["_everywhere"], count).drop("_everywhere")
 
 
 @dataclass(frozen=True)
@@ -101,11 +97,56 @@ class CellTree:
         probes = requests.withColumn("cell", F.explode(nearest_centres(self.first_centres, beams[0])))
         for centres, width in zip(self.deeper_centres, beams[1:]):
             probes = materialize(_nearest_children(probes, centres, width).join(requests, "request_id"), "probes")
-        return probes
+        return probes if self.deeper_centres else materialize(probes, "probes")
 
     def search(self, requests: DataFrame, beam: int, count: int) -> DataFrame:
-        """The best ``count`` hits in the leaves of ``probes``."""
-        return materialize(nearest(self.placed, self.probes(requests, beam), ["cell"], count).drop("cell"), "hits")
+        """The best ``count`` hits in the leaves of ``probes``. Only the documents of those leaves are shuffled."""
+        probes = self.probes(requests, beam)
+        candidates = lookup_join(self.placed, probes.select("cell").distinct(), ["cell"], "left_semi")
+        return materialize(nearest(candidates, probes, ["cell"], count), "hits")
+
+    def checked_search(self, requests: DataFrame, beam: int, count: int, recall: float) -> DataFrame:
+        """A ``search`` that starts with ``beam`` leaves and is checked against an exact one for a sample of requests.
+
+        Twice as many cells are visited on every level until the share ``recall`` of the hits are true neighbours and
+        no request is short of hits. If that takes too many, the search is exact, so no shape of the data is assumed.
+        """
+        request_count, id_count = requests.agg(F.count("*"), F.count_distinct("request_id")).first()
+        if id_count != request_count:
+            raise ValueError("request ids must be unique and not null")
+        if not request_count:
+            return search_exactly(self.placed.limit(0), requests, count)
+        document_count, leaf_count = self.placed.agg(F.count("*"), F.count_distinct("cell")).first()
+        sampled = requests.where(is_sampled("request_id", request_count, _CHECKED_REQUESTS))
+        checked = sampled.toArrow()
+        exact = nearest_to_few(self.placed.select("doc_id", "embedding"), checked, count)
+        reach = materialize(exact.groupBy("request_id").agg(F.max("distance").alias("reach")), "true-reach")
+
+        def is_good_enough(hits: DataFrame, asked: int) -> bool:
+            if hits.count() < asked * min(count, document_count):
+                log.info("%d leaves left requests short of hits", beam)
+                return False
+            measured, error = _sampled_recall(hits, reach, request_count)
+            log.info("%d leaves gave a recall of %.3f on %d requests", beam, measured, checked.num_rows)
+            return measured - _RECALL_MARGIN * error >= recall
+
+        loads = [(requests, request_count)]
+        if request_count > _WORTH_A_TRIAL:
+            loads.insert(0, (sampled, checked.num_rows))
+        for asking, asked in loads:
+            while not is_good_enough(hits := self.search(asking, beam, count), asked):
+                beam *= 2
+                if beam > _WIDEST_SHARE * leaf_count:
+                    log.info("searching all %d leaves exactly", leaf_count)
+                    return materialize(search_exactly(self.placed, requests, count), "hits")
+        return hits
+
+
+def _sampled_recall(hits: DataFrame, reach: DataFrame, request_count: int) -> tuple[float, float]:
+    """The share of the sampled requests' hits within their true ``reach``, and its standard error for all requests."""
+    shares = hits.join(reach, "request_id").groupBy("request_id").agg(F.expr("avg(int(distance <= reach)) as share"))
+    mean, spread, sampled = shares.agg(F.avg("share"), F.stddev_pop("share"), F.count("*")).first()
+    return mean, spread * math.sqrt(1 / sampled - 1 / request_count)
 
 
 def _without_surplus_copies(documents: DataFrame, count: int) -> DataFrame:

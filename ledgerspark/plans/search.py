@@ -11,14 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.defaults import RETRIEVED_DOCUMENTS, VECTOR_LENGTH
-from ledgerspark.operators.approximate_search import CellTree
+from ledgerspark.defaults import RETRIEVED_DOCUMENTS, SEARCH_RECALL, VECTOR_LENGTH
+from ledgerspark.operators.approximate_search import CellTree, search_exactly
 from ledgerspark.operators.clustering import cluster
 from ledgerspark.operators.embedding import Encoder, embed, record_wording
 from ledgerspark.operators.month_files import FILE_KEY, file_documents
 from ledgerspark.operators.retrieval import of_kind
-from ledgerspark.operators.skew import lookup_join
-from ledgerspark.operators.vectors import as_matrix, nearest, usable
+from ledgerspark.operators.vectors import as_matrix, usable
 from ledgerspark.sources.outputs import Outputs
 from ledgerspark.sources.store import Store, Table
 from ledgerspark.sources.tables import Tables
@@ -65,7 +64,7 @@ def build_vector_index(tables: Tables, folder: str, cell_count: int = 32, length
 
 
 def build_search_index(tables: Tables, folder: str, source: str = "documents", length: int | None = None) -> None:
-    """Store a source's vectors in a tree of small cells, so that a search compares about as many at every size.
+    """Store a source's vectors in a tree of small cells, so that a search can leave out the distant ones.
 
     Vectors of another ``length``, by default other than the most common one, are left out.
     """
@@ -102,22 +101,23 @@ def stored_tree(store: Store, source: str) -> CellTree | None:
 def search_index(
     tables: Tables, folder: str, source: str = "documents", encoder: Encoder | None = None, leaves: int = 16
 ) -> DataFrame:
-    """Write each request's 20 best documents, over all accounts, from its nearest ``leaves`` to ``search_hits``.
+    """Write each request's 20 best documents, over all accounts, to ``search_hits``, with a recall of at least 0.9.
 
+    The search starts with each request's nearest ``leaves`` and widens as far as that recall needs.
     For records and months, the requests' wording is embedded, by the encoder that must also have embedded those.
     """
     store, requests = Store(tables.spark, folder), tables.requests()
     tree, placed = stored_tree(store, source), store.read(_index_tables(source)[1])
-    if source != "documents":
-        requests = embed(requests.where("query_text is not null"), F.col("query_text"), encoder)
+    if source != "documents" and tree is not None:
+        embedded = embed(requests.where("query_text is not null"), F.col("query_text"), encoder)
+        requests = materialize(embedded.select("request_id", "embedding"), "requests")
     asking = requests.select("request_id", "embedding")
     if tree is None:
-        probes = asking.limit(0).withColumn("cell", F.lit(0).cast("bigint"))
+        hits = search_exactly(placed, asking.limit(0), RETRIEVED_DOCUMENTS)
     else:
-        probes = materialize(tree.probes(usable(asking, tree.first_centres.shape[1]), leaves), "probes")
-    candidates = lookup_join(placed, probes.select("cell").distinct(), ["cell"], "left_semi")
-    hits = nearest(candidates, probes, ["cell"], RETRIEVED_DOCUMENTS).withColumnRenamed("cell", "cell_id")
-    return Outputs(tables.spark, folder).write_table("search_hits", hits)
+        asking = usable(asking, tree.first_centres.shape[1])
+        hits = tree.checked_search(asking, leaves, RETRIEVED_DOCUMENTS, SEARCH_RECALL)
+    return Outputs(tables.spark, folder).write_table("search_hits", hits.withColumnRenamed("cell", "cell_id"))
 
 
 def _source_vectors(tables: Tables, folder: str, source: str) -> DataFrame:

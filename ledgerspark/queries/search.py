@@ -66,7 +66,7 @@ def vector_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vector_index_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request's 20 best documents from a fixed number of small cells of a stored search index."""
+    """Each request's 20 best documents from as many cells of a stored search index as a recall of 0.9 needs."""
     tables, folder = Tables(spark, data_dir), scratch_folder(spark, "vector_index")
     jobs.build_search_index(tables, folder, length=VECTOR_LENGTH)
     hits = jobs.search_index(tables, folder)

@@ -18,6 +18,7 @@ from ledgerspark.operators.retrieval import of_kind
 from ledgerspark.operators.vectors import nearest, usable
 from ledgerspark.plans import search as jobs
 from ledgerspark.queries import publishing_sql, search
+from ledgerspark.session import SEARCH_TILE_ROWS
 from ledgerspark.sources.store import Store
 from ledgerspark.sources.tables import Tables
 from tests.support import frame, run_sql, values, write_tables
@@ -148,6 +149,52 @@ def test_a_stored_index_may_be_deep_or_empty(spark, tmp_path, folder, monkeypatc
     assert jobs.search_index(tables, folder).isEmpty()
 
 
+def indexed_tables(spark, tmp_path, folder: str, documents: np.ndarray, requests: np.ndarray) -> Tables:
+    stored = [(number, 1, "transaction", None, None, vector) for number, vector in enumerate(documents.tolist())]
+    asking = [(number, 1, None, None, vector) for number, vector in enumerate(requests.tolist())]
+    tables = write_tables(spark, tmp_path, doc_vectors=stored, search_requests=asking)
+    jobs.build_search_index(tables, folder)
+    return tables
+
+
+def recall_in(tables: Tables, hits) -> float:
+    return recall_of(hits, vectors_of(tables.documents(), "doc_id"), vectors_of(tables.requests(), "request_id"))
+
+
+def test_a_stored_index_finds_true_neighbours_without_clusters(spark, tmp_path, folder, configure):
+    configure({SEARCH_TILE_ROWS: 250})
+    random = np.random.default_rng(7)
+    tables = indexed_tables(spark, tmp_path, folder, random.normal(size=(4000, 64)), random.normal(size=(400, 64)))
+    hits = jobs.search_index(tables, folder)
+    assert recall_in(tables, hits) >= 0.9
+    placed = jobs.stored_tree(Store(spark, folder), "documents").placed
+    assert set(values(hits, "doc_id", "account_id", "cell_id")) <= set(values(placed, "doc_id", "account_id", "cell"))
+
+
+def test_a_two_level_index_widens_over_a_cloud_of_near_copies(spark, tmp_path, folder, monkeypatch):
+    monkeypatch.setattr(jobs, "_LEAF_SIZE", 6)
+    monkeypatch.setattr(jobs, "_MAX_CHILDREN", 96)
+    # The cloud is a small part of the index, so widening has to do without the exact search.
+    monkeypatch.delattr(approximate_search, "search_exactly", raising=False)
+    random = np.random.default_rng(8)
+    vectors = random.normal(size=(9000, 64))
+    vectors[:630] = vectors[0] + 0.01 * random.normal(size=(630, 64))
+    tables = indexed_tables(spark, tmp_path, folder, vectors[30:], vectors[:30])
+    assert len(jobs.stored_tree(Store(spark, folder), "documents").deeper_centres) == 1
+    assert recall_in(tables, jobs.search_index(tables, folder)) >= 0.9
+
+
+def test_tiny_leaves_leave_no_request_short_of_hits(spark, tmp_path, folder, monkeypatch):
+    monkeypatch.setattr(jobs, "_LEAF_SIZE", 1)
+    vectors = np.random.default_rng(9).normal(size=(43, 64))
+    tables = indexed_tables(spark, tmp_path, folder, vectors[3:], vectors[:3])
+    assert recall_in(tables, jobs.search_index(tables, folder)) == 1
+    assert jobs.search_index(write_tables(spark, tmp_path, search_requests=[]), folder).isEmpty()
+    twice = [(1, 1, None, None, vectors[0].tolist())] * 2
+    with pytest.raises(ValueError, match="unique"):
+        jobs.search_index(write_tables(spark, tmp_path, search_requests=twice), folder)
+
+
 def test_equal_vectors_share_a_cell(spark):
     copies = np.random.default_rng(2).normal(size=(3, 64)).repeat(20, axis=0)
     centres, placed = cluster(vector_frame(spark, "doc_id", copies))

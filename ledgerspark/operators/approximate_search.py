@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.defaults import RETRIEVED_DOCUMENTS
+from ledgerspark.defaults import RETRIEVED_DOCUMENTS, SEARCH_RECALL
 from ledgerspark.operators.clustering import is_sampled, nearest_centres, sample_centres
 from ledgerspark.operators.common import top_per_group
 from ledgerspark.operators.skew import lookup_join
@@ -42,7 +42,7 @@ def search_everywhere(
     requests: DataFrame,
     count: int = RETRIEVED_DOCUMENTS,
     *,
-    recall: float = 0.85,
+    recall: float = SEARCH_RECALL,
     leaf_size: int = 256,
     max_children: int = 1024,
 ) -> DataFrame:

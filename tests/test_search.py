@@ -73,10 +73,18 @@ def test_a_deep_tree_copes_with_shapeless_data_and_a_third_of_copies(spark, monk
     documents = vector_frame(spark, "doc_id", vectors)
     requests = vector_frame(spark, "request_id", np.vstack([vectors[:1], random.normal(size=(30, 64))]))
     hits = search_everywhere(documents, requests, leaf_size=12, max_children=16)
-    assert recall_of(hits, vectors_of(documents, "doc_id"), vectors_of(requests, "request_id")) >= 0.85
+    assert recall_of(hits, vectors_of(documents, "doc_id"), vectors_of(requests, "request_id")) >= 0.9
     assert values(hits.where("request_id = 0"), "doc_id") == list(range(0, 60, 3))
 
 
+def test_approximate_search_does_not_settle_just_below_nine_in_ten(spark):
+    # The first 20 cells hold between 85% and 90% of these requests' neighbours.
+    vectors = np.random.default_rng(6).normal(size=(1000, 64))
+    documents, requests = vector_frame(spark, "doc_id", vectors[100:]), vector_frame(spark, "request_id", vectors[:100])
+    hits = search_everywhere(documents, requests, leaf_size=24)
+    assert recall_of(hits, vectors_of(documents, "doc_id"), vectors_of(requests, "request_id")) >= 0.9
+
+
 def test_approximate_search_among_few_or_no_rows(spark):
     documents = vector_frame(spark, "doc_id", np.eye(64)[:3])
     requests = vector_frame(spark, "request_id", np.eye(64)[:2])

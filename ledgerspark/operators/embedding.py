@@ -36,6 +36,26 @@ def embed(rows: DataFrame, text: Column, encoder: Encoder | None = None) -> Data
     return scaled.withColumn("embedding", vector_to_array("_unit", "float32")).drop("_tokens", "_counts", "_unit")
 
 
+def embed_pieces(pieces: DataFrame, key: Sequence[str], text: Column) -> DataFrame:
+    """Per ``key``, the ``token_count`` and hashed ``embedding`` that ``embed`` gives all its pieces as one text.
+
+    Pieces must be cut between tokens. Each is hashed where it lies and only counts are shuffled, so a text may have
+    any length.
+    """
+    tokenized = pieces.select(*key, tokens(text).alias("_tokens"))
+    hashed = HashingTF(inputCol="_tokens", outputCol="_counts", numFeatures=HASHED_LENGTH).transform(tokenized)
+    sparse = F.unwrap_udt("_counts")
+    entries = F.inline_outer(F.arrays_zip(sparse["indices"], sparse["values"])).alias("bucket", "n")
+    buckets = hashed.select(*key, entries).groupBy(*key, "bucket").agg(F.sum("n").alias("n"))
+    texts = buckets.groupBy(*key).agg(
+        F.expr("bigint(zeroifnull(sum(n))) as token_count"),
+        F.expr("sqrt(sum(n * n)) as norm"),
+        F.expr("map_from_entries(collect_list(struct(bucket, n)) filter (where bucket is not null)) as counts"),
+    )
+    unit = f"transform(sequence(0, {HASHED_LENGTH - 1}), i -> float(zeroifnull(try_element_at(counts, i) / norm)))"
+    return texts.select(*key, "token_count", F.expr(unit).alias("embedding"))
+
+
 def _encoded(text: Column, encoder: Encoder) -> Column:
     @F.pandas_udf("array<float>")
     def encode(texts: pd.Series) -> pd.Series:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerspark.defaults import RETRIEVED_DOCUMENTS, SEARCH_RECALL, VECTOR_LENGTH
 from ledgerspark.operators.approximate_search import CellTree, search_exactly
 from ledgerspark.operators.clustering import cluster
-from ledgerspark.operators.embedding import Encoder, embed, record_wording
+from ledgerspark.operators.embedding import Encoder, embed, embed_pieces, record_wording
 from ledgerspark.operators.month_files import FILE_KEY, file_documents
 from ledgerspark.operators.retrieval import of_kind
 from ledgerspark.operators.vectors import as_matrix, usable
@@ -40,9 +40,16 @@ def embed_records(tables: Tables, folder: str, encoder: Encoder | None = None) -
 
 
 def embed_months(tables: Tables, folder: str, encoder: Encoder | None = None) -> DataFrame:
-    """Write a vector for the whole text of every published month to ``month_vectors``."""
-    embedded = embed(file_documents(tables.month_files()), F.col("doc_text"), encoder)
-    vectors = embedded.select("file_id", *FILE_KEY, "token_count", "embedding")
+    """Write a vector for the whole text of every published month to ``month_vectors``.
+
+    Hashed vectors are added up from a month's pieces. Only an ``encoder`` needs each month as one text in one task.
+    """
+    key, text = ["file_id", *FILE_KEY], F.col("doc_text")
+    if encoder is None:
+        embedded = embed_pieces(tables.month_pieces(), key, text)
+    else:
+        embedded = embed(file_documents(tables.month_files()), text, encoder)
+    vectors = embedded.select(*key, F.col("token_count").cast("bigint"), "embedding")
     return Outputs(tables.spark, folder).write_table("month_vectors", vectors)
 
 

@@ -73,6 +73,14 @@ class CurrentTables(Tables):
         standing = month_files.file_records(standing_files(store, self))
         return standing.unionByName(own.select("*", month_lines.published_file_id()))
 
+    def month_pieces(self) -> DataFrame:
+        store = Store(self.spark, self.state_folder)
+        if not store.has(MONTHS):
+            return super().month_pieces()
+        elements = month_lines.line_elements(store.read(MONTHS))
+        own = elements.select(month_lines.published_file_id(), *FILE_KEY, F.col("record").alias("doc_text"))
+        return own.unionByName(month_files.file_documents(standing_files(store, self)).select(own.columns))
+
 
 def open_state(tables: Tables, folder: str, *needed: Table) -> Store:
     """The state in the folder. A needed table that it lacks starts from the input table of that name, or empty.

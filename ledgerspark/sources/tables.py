@@ -8,7 +8,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark import defaults, schemas
-from ledgerspark.operators.month_files import file_records
+from ledgerspark.operators.month_files import FILE_KEY, file_documents, file_records
 from ledgerspark.sources import folders
 from ledgerspark.sources.filesystem import FileSystem
 
@@ -73,6 +73,10 @@ class Tables:
         """The records of the readable month files, typed."""
         return file_records(self.month_files())
 
+    def month_pieces(self) -> DataFrame:
+        """The ``doc_text`` of the readable month files in its stored pieces, which are cut only between records."""
+        return file_documents(self.month_files()).select("file_id", *FILE_KEY, "doc_text")
+
     def documents(self) -> DataFrame:
         """Transaction and month documents with vectors from an outside encoder."""
         return self._read("doc_vectors", schemas.DOC_VECTORS)

@@ -10,13 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerspark import cli
-from ledgerspark.operators import approximate_search
+from ledgerspark.operators import approximate_search, month_lines
 from ledgerspark.operators.approximate_search import search_everywhere
 from ledgerspark.operators.clustering import cluster
 from ledgerspark.operators.embedding import embed
+from ledgerspark.operators.month_files import file_documents
 from ledgerspark.operators.retrieval import of_kind
 from ledgerspark.operators.vectors import nearest, usable
 from ledgerspark.plans import search as jobs
+from ledgerspark.plans.state import MONTHS, CurrentTables
 from ledgerspark.queries import publishing_sql, search
 from ledgerspark.session import SEARCH_TILE_ROWS
 from ledgerspark.sources.store import Store
@@ -225,6 +227,31 @@ def test_hashed_vectors_keep_the_cosine_of_token_counts(spark, data_dir):
     assert errors.mean() <= 0.05 and errors[merchants[:, None] == merchants].mean() <= 0.05
 
 
+def test_stored_months_are_embedded_without_gathering_their_text(spark, tmp_path, folder, monkeypatch):
+    # Made up for the test: a month that is republished, one that stands, and a cut file.
+    files = [
+        (1, 7, "2025-07.json", '[{"merchant_clean": "OLD"}]'),
+        (2, 7, "2025-08.json", '[{"merchant_clean": "FLORIST"}]'),
+        (3, 7, "2025-09.json", '[{"merchant_clean": "CU'),
+    ]
+    inputs = write_tables(spark, tmp_path, month_files=files)
+    texts = [json.dumps({"merchant_clean": f"Café\t{n % 7}", "amount": -n}, ensure_ascii=n % 2) for n in range(900)]
+    rows = [*((7, "2025-07", seq, text) for seq, text in enumerate(texts)), (8, "2025-07", None, None)]
+    records = frame(spark, "account_id bigint, month_key string, seq bigint, record string", rows)
+    store = Store(spark, folder)
+    store.replace(MONTHS, month_lines.pack_records(records, month_lines.file_pages(records, "seq")))
+    store.commit()
+    tables = CurrentTables(spark, inputs.folder, state_folder=folder)
+    whole = file_documents(tables.month_files())
+    columns = ["file_id", "account_id", "month_key", "token_count", "embedding"]
+    expected = values(embed(whole, F.col("doc_text")), *columns)
+
+    encoded = jobs.embed_months(tables, folder, lambda batch: [[len(text)] for text in batch])
+    assert values(encoded, "embedding") == [[length] for length in values(whole, "char_count")]
+    monkeypatch.setattr(month_lines, "element_files", lambda _: pytest.fail("a month was gathered into one text"))
+    assert len(expected) == 3 and values(jobs.embed_months(tables, folder), *columns) == expected
+
+
 def test_wording_alone_decides_a_vector_unless_the_caller_encodes(spark):
     texts = frame(spark, "text string", [("Corner PIZZA",), ("pizza, corner",), (None,)])
     nothing, first, second = values(embed(texts, F.col("text")), "embedding")

@@ -10,6 +10,7 @@ from ledgerspark.sources.tables import read_costly
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 BENCHMARK = "item_id bigint, text string"
 LABELS = "doc_id bigint, quality int, toxic int"
+PAGES = "page_id bigint, url string, html string"
 
 
 @dataclass(frozen=True)
@@ -28,7 +29,7 @@ class Corpus:
         return self._read("embeddings")
 
     def pages(self) -> DataFrame:
-        """Crawled web pages: ``page_id`` and ``url``."""
+        """Crawled web pages: ``page_id``, ``url`` and ``html``."""
         return self._read("pages")
 
     def benchmark(self) -> DataFrame:

@@ -6,9 +6,10 @@ Everything here is DataFrame code; no Python runs on the executors.
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.llm.ranks import running_totals
 from ledgerspark.sources.workspace import materialize
 
 
@@ -43,7 +44,7 @@ def assign_shards(
         F.spark_partition_id().alias("origin"),
     )
     order = ["curve_index", *(F.col("row")[name] for name in tie_breakers), "weight", "origin"]
-    ranked, total = _running_totals(weighed, order)
+    ranked, total = running_totals(weighed, order)
     sharded = ranked.withColumn("shard", _share(F.col("before"), total, n_shards))
     first_ranks = sharded.groupBy("shard").agg(F.min("rank").alias("first_rank"))
     kept = [name for name in rows.columns if name.lower() not in ("curve_index", "shard", "slot")]
@@ -107,7 +108,7 @@ def _quantile_steps(rows: DataFrame, dimensions: Sequence[str], bits: int) -> li
     spread = rows.select(*dimensions).toDF(*names).withColumn("axis", F.explode(F.lit(list(range(len(names))))))
     own_values = [F.when(F.col("axis") == axis, F.col(name)).alias(name) for axis, name in enumerate(names)]
     counts = materialize(spread.groupBy("axis", *own_values).agg(F.count("*").alias("weight")), "value-counts")
-    ranked, total = _running_totals(counts, ["axis", *names])
+    ranked, total = running_totals(counts, ["axis", *names])
     n_rows = total // len(names)
     # A value's cell is that of its middle row, which spreads even a handful of values over the whole axis.
     middle = F.col("before") - F.col("axis").cast("bigint") * n_rows + F.shiftright("weight", 1)
@@ -128,22 +129,3 @@ def _cell(value: Column, steps: list[tuple]) -> Column:
 def _share(position: Column, total: int, parts: int) -> Column:
     """Which of so many equal parts of a total holds the position, in exact arithmetic."""
     return F.call_function("div", position.cast("decimal(20,0)") * parts, F.lit(max(total, 1))).cast("int")
-
-
-def _running_totals(rows: DataFrame, order: list[Column | str]) -> tuple[DataFrame, int]:
-    """Add each row's ``rank`` in the order and the sum of ``weight`` ``before`` it. Also gives the sum of all.
-
-    The rows are stored by ranges of the order, so that no retry can move one. Only a row per range is collected.
-    """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()), "ranges")
-    starts, n_rows, total = [], 0, 0
-    for number, count, weight in sorted(ranged.groupBy("range").agg(F.count("*"), F.sum("weight")).collect()):
-        starts.append(f"({number}, {n_rows}L, {total}L)")
-        n_rows, total = n_rows + count, total + weight
-    offsets = rows.sparkSession.sql(f"values {', '.join(starts) or '(0, 0L, 0L)'}").toDF("range", "rank", "before")
-    so_far = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = {
-        "rank": F.col("rank") + F.count("*").over(so_far) - 1,
-        "before": F.col("before") + F.sum("weight").over(so_far) - F.col("weight"),
-    }
-    return ranged.join(F.broadcast(offsets), "range").withColumns(totals), total

@@ -7,11 +7,14 @@ from ledgerspark.llm.corpus import Corpus
 from ledgerspark.llm.decontamination import find_contamination
 from ledgerspark.llm.embedding_dedup import find_duplicate_vectors
 from ledgerspark.llm.hilbert_shards import assign_shards
+from ledgerspark.llm.html_extraction import extract_main_text
 from ledgerspark.llm.jaccard_join import JaccardJoin
 from ledgerspark.llm.license_rules import EXACT_NAME, SIGNATURES, Signature
 from ledgerspark.llm.license_scan import scan_licenses
+from ledgerspark.llm.merkle_manifest import DOCUMENT_FIELDS, build_manifest, fold_witness, leaf_digest
 from ledgerspark.llm.piece_codec import encode_pieces
 from ledgerspark.llm.quality import MIN_SCORE, is_held_out, train_quality_model
+from ledgerspark.llm.source_divergence import audit_sources
 from ledgerspark.llm.token_counts import count_tokens
 from ledgerspark.llm.token_files import read_token_files, write_token_files
 from ledgerspark.llm.tokenizer import tokenizer_path
@@ -124,6 +127,38 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, by the wrapper of its host."""
+    extracted = extract_main_text(Corpus(spark, data_dir).pages().select("page_id", "url", "html"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in the corpus' manifest, and a drill: does its witness expose a loss of its line breaks?
+
+    The drill takes the documents whose id has an even checksum. The others are verified as they are.
+    """
+    is_drilled = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    text = F.when(is_drilled, F.replace("text", F.lit("\n"))).otherwise(F.col("text"))
+    presented = leaf_digest([text if name == "text" else name for name in DOCUMENT_FIELDS]).alias("presented")
+    manifest = build_manifest(Corpus(spark, data_dir).documents(), carry=[presented])
+    siblings = F.transform("witness", lambda step: F.concat(step["left"], step["right"]))
+    proofs = manifest.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+        fold_witness("presented").alias("folded_root"),
+    )
+    return proofs.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's wording is from every other's in its language, and the 200 terms that it overuses most."""
+    return audit_sources(Corpus(spark, data_dir).documents())
+
+
 def _as_texts(values: str) -> Column:
     return F.col(values).cast("array<string>")
 

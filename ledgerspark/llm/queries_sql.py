@@ -60,3 +60,34 @@ SELECT doc_id, n_words, len(places) AS n_base, places[1] AS first_word, places[-
     coalesce(array_to_string(list_sort(list_distinct(labels)), ','), '') AS base_labels
 FROM placed
 """
+
+SOURCE_DIVERGENCE = rf"""
+WITH texts AS (
+    SELECT row_number() OVER () AS row_no, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        regexp_extract_all({_LOWERED}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+    FROM documents
+), counts AS MATERIALIZED (
+    SELECT lang, source, term, count(*) AS n FROM (SELECT * EXCLUDE (terms), unnest(terms) AS term FROM texts)
+    GROUP BY lang, source, term QUALIFY sum(count(DISTINCT row_no)) OVER (PARTITION BY lang, term) >= 3
+), shares AS MATERIALIZED (
+    SELECT lang, source, term, coalesce(n, 0)::HUGEINT AS c,
+        1 + 1000000000 * (c + 1) // sum(c + 1) OVER own AS p,
+        1 + 1000000000 * (sum(c) OVER (PARTITION BY lang, term) + 1)
+            // (sum(c) OVER (PARTITION BY lang) + count(*) OVER own) AS lang_p
+    FROM (SELECT DISTINCT lang, source FROM texts) JOIN (SELECT DISTINCT lang, term FROM counts) USING (lang)
+    LEFT JOIN counts USING (lang, source, term)
+    WINDOW own AS (PARTITION BY lang, source)
+), costs AS (
+    SELECT lang, a.source, 'pair' AS part, b.source AS item, (a.p - b.p) * (a.p - b.p) // b.p AS f
+    FROM shares a JOIN shares b USING (lang, term) WHERE a.source <> b.source
+    UNION ALL
+    SELECT lang, a.source, 'pair', b.source, 0
+    FROM (SELECT DISTINCT lang, source FROM texts) a JOIN (SELECT DISTINCT lang, source FROM texts) b USING (lang)
+    WHERE a.source <> b.source
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - lang_p) * (p - lang_p) // lang_p FROM shares WHERE c > 0 AND p > lang_p
+)
+SELECT lang, source, part, item, sum(f)::BIGINT AS value,
+    (row_number() OVER (PARTITION BY lang, source, part ORDER BY sum(f) DESC, item))::INT AS rank
+FROM costs GROUP BY lang, source, part, item QUALIFY part = 'pair' OR rank <= 200
+"""

@@ -14,9 +14,10 @@ def _byte_class(pattern: bytes) -> np.ndarray:
     return np.array([re.fullmatch(pattern, bytes([byte])) is not None for byte in range(256)])
 
 
-# What words are made of. Every character outside ASCII is in both classes.
+# What words are made of. Every character outside ASCII is in all classes.
 NOT_SPACE = _byte_class(rb"[^\x20\x09-\x0D]")
 LETTERS_AND_DIGITS = _byte_class(rb"[0-9A-Za-z\x80-\xFF]")
+LETTERS = _byte_class(rb"[A-Za-z\x80-\xFF]")
 
 
 @dataclass(frozen=True)

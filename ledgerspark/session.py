@@ -1,5 +1,9 @@
 """The Spark session that the command line starts, and the settings that this library reads from any session."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # A group is split only if it outgrows both an average shuffle task and this many rows.
@@ -12,6 +16,8 @@ MAX_INLINE_RULES = "spark.ledgerspark.maxInlineRules"
 SEARCH_TILE_ROWS = "spark.ledgerspark.searchTileRows"
 # A stream takes at most this many landed files into one batch. Limit it only if the files land in their rows' order.
 MAX_BATCH_FILES = "spark.ledgerspark.maxBatchFiles"
+# About this many rows make one account range of a stored table, the unit in which it is read and rewritten.
+RANGE_ROWS = "spark.ledgerspark.rangeRows"
 
 _SETTING_DEFAULTS = {
     MIN_TASK_ROWS: 200_000,
@@ -19,6 +25,7 @@ _SETTING_DEFAULTS = {
     MAX_INLINE_RULES: 64,
     SEARCH_TILE_ROWS: 10_000,
     MAX_BATCH_FILES: 2**31 - 1,
+    RANGE_ROWS: 1_000_000,
 }
 
 _SESSION_OPTIONS = {
@@ -57,3 +64,13 @@ def shuffle_tasks(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def run_together(spark: SparkSession, *writes: Callable[[], object]) -> list:
+    """Run independent writes side by side, so that the last tasks of one leave no cores idle. Gives their results.
+
+    All of them have ended before the first failure is raised.
+    """
+    with ThreadPoolExecutor(len(writes)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+    return [write.result() for write in started]

@@ -19,6 +19,10 @@ class FileSystem:
         """Whether there is a file or folder at the path."""
         return self._files.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        """Whether there is a folder at the path."""
+        return self._files.isDirectory(self._path(path))
+
     def qualified(self, path: str) -> str:
         """The absolute path, with its scheme."""
         return self._files.makeQualified(self._path(path)).toString()

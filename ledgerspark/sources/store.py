@@ -13,11 +13,14 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerspark.sources.filesystem import FileSystem
 
 # Counted up whenever tables are laid out so differently that older state would be misread.
-_LAYOUT = 2
+_LAYOUT = 3
+# Rows that bring this column go to the sub-folder that it names.
+PARTITION = "_partition"
 
 
 @dataclass(frozen=True)
@@ -148,12 +151,12 @@ class Store:
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         folder = f"{self.folder}/{table.name}/v{self.version + 1:06d}-{uuid4().hex[:12]}"
-        rows = rows.to(self._load(table, []).schema)
-        layout = table.partitioning
+        schema, layout = StructType.fromDDL(table.schema), table.partitioning
         if layout is None:
-            rows.write.format(table.format).save(folder)
+            rows.to(schema).write.format(table.format).save(folder)
             return [folder]
-        rows = rows.withColumn(layout.label, F.expr(layout.expression))
+        value = F.expr(PARTITION if PARTITION in rows.columns else layout.expression).cast("string")
+        rows = rows.withColumn(layout.label, value).to(schema.add(layout.label, "string"))
         if layout.order:
             order = [layout.label, *map(F.expr, layout.order)]
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from ledgerspark import session
+from ledgerspark.sources.store import Store
 from tests.odd_tables import odd_rows
 from tests.support import LARGE_DATA_SETTINGS, sample_folder, write_tables
 
@@ -71,3 +72,11 @@ def configure(spark) -> Iterator[Callable[[dict], None]]:
 @pytest.fixture
 def as_if_large(configure) -> None:
     configure(LARGE_DATA_SETTINGS)
+
+
+@pytest.fixture
+def opened(monkeypatch) -> set[str]:
+    """The folders of stored tables that have been opened for reading."""
+    paths, load = set(), Store._load
+    monkeypatch.setattr(Store, "_load", lambda store, table, own: paths.update(own) or load(store, table, own))
+    return paths

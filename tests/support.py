@@ -23,6 +23,7 @@ LARGE_DATA_SETTINGS = {
     session.MIN_TASK_ROWS: 8,
     session.MAX_BROADCAST_BYTES: 0,
     session.SEARCH_TILE_ROWS: 9,
+    session.RANGE_ROWS: 12,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
 

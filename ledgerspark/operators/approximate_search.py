@@ -2,7 +2,8 @@
 
 Cells are split level by level until they hold a few hundred documents, and a request follows only its nearest
 cells down the tree. Its work therefore grows with the logarithm of the number of documents. The first level has a
-bounded number of centres, which travel with the tasks; deeper centres are tables like any other.
+bounded number of centres, which travel with the tasks; deeper centres are tables like any other. Equal vectors
+cannot be split into cells, so each is placed once and has a posting list of all its documents.
 
 How many cells are enough depends on the vectors, so every search measures its recall and widens as far as it must.
 """
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.defaults import RETRIEVED_DOCUMENTS, SEARCH_RECALL
 from ledgerspark.operators.clustering import is_sampled, nearest_centres, sample_centres
-from ledgerspark.operators.common import top_per_group
+from ledgerspark.operators.postings import expand_hits, split_copies
 from ledgerspark.operators.skew import lookup_join
 from ledgerspark.operators.vectors import nearest, nearest_to_few
 from ledgerspark.sources.workspace import materialize
@@ -52,10 +53,9 @@ def search_everywhere(
     ``CellTree.checked_search``.
     """
     documents, requests = documents.select("doc_id", "embedding"), requests.select("request_id", "embedding")
-    document_count = documents.count()
-    if not document_count or requests.isEmpty():
+    if documents.isEmpty() or requests.isEmpty():
         return search_exactly(documents.limit(0), requests.limit(0), count)
-    tree = CellTree.build(documents, document_count, count, leaf_size, max_children)
+    tree = CellTree.build(documents, leaf_size, max_children)
     return tree.checked_search(requests, count, count, recall).drop("cell")
 
 
@@ -67,20 +67,24 @@ def search_exactly(documents: DataFrame, requests: DataFrame, count: int) -> Dat
 
 @dataclass(frozen=True)
 class CellTree:
-    """Documents ``placed`` in their leaf ``cell``, and the centres that lead there."""
+    """Distinct vectors ``placed`` in their leaf ``cell``, the centres that lead there, and the vectors' documents."""
 
     first_centres: np.ndarray
     deeper_centres: list[DataFrame]
     placed: DataFrame
+    postings: DataFrame
 
     @classmethod
-    def build(cls, documents: DataFrame, total: int, count: int, leaf_size: int, max_children: int) -> "CellTree":
-        """The tree of ``total`` documents, at least one, for searches of up to ``count`` hits."""
+    def build(cls, documents: DataFrame, leaf_size: int, max_children: int) -> "CellTree":
+        """The tree of some documents, at least one."""
+        vectors, postings = split_copies(documents)
+        vectors = materialize(vectors, "vectors")
+        total = vectors.count()
         first_children = min(math.ceil(total / leaf_size), max_children)
-        sample = documents.where(is_sampled("doc_id", total, _SEEDS_PER_CHILD * first_children))
+        sample = vectors.where(is_sampled("doc_id", total, _SEEDS_PER_CHILD * first_children))
         first_centres = sample_centres(sample.select("doc_id", "embedding").toArrow(), first_children)
         first_cell = nearest_centres(first_centres, 1)[0]
-        placed = materialize(_without_surplus_copies(documents, count).withColumn("cell", first_cell), "cells")
+        placed = materialize(vectors.withColumn("cell", first_cell), "cells")
 
         deeper_centres = []
         depth = math.ceil(math.log(total / (_WORTH_SPLITTING * leaf_size), max_children))
@@ -89,7 +93,7 @@ class CellTree:
             plan = placed.groupBy("cell").agg(F.count("*").alias("size"), children.alias("children"))
             placed, centres = _split_cells(placed, plan, max_children)
             deeper_centres.append(centres)
-        return cls(first_centres, deeper_centres, placed)
+        return cls(first_centres, deeper_centres, placed, postings)
 
     def probes(self, requests: DataFrame, beam: int) -> DataFrame:
         """Each request with its nearest ``beam`` leaves. Half as many of the larger cells above are followed."""
@@ -100,10 +104,10 @@ class CellTree:
         return probes if self.deeper_centres else materialize(probes, "probes")
 
     def search(self, requests: DataFrame, beam: int, count: int) -> DataFrame:
-        """The best ``count`` hits in the leaves of ``probes``. Only the documents of those leaves are shuffled."""
+        """The best ``count`` documents in the leaves of ``probes``. Only the vectors of those leaves are shuffled."""
         probes = self.probes(requests, beam)
         candidates = lookup_join(self.placed, probes.select("cell").distinct(), ["cell"], "left_semi")
-        return materialize(nearest(candidates, probes, ["cell"], count), "hits")
+        return self._documents(nearest(candidates, probes, ["cell"], count), count)
 
     def checked_search(self, requests: DataFrame, beam: int, count: int, recall: float) -> DataFrame:
         """A ``search`` that starts with ``beam`` leaves and is checked against an exact one for a sample of requests.
@@ -115,11 +119,11 @@ class CellTree:
         if id_count != request_count:
             raise ValueError("request ids must be unique and not null")
         if not request_count:
-            return search_exactly(self.placed.limit(0), requests, count)
-        document_count, leaf_count = self.placed.agg(F.count("*"), F.count_distinct("cell")).first()
+            return self._documents(search_exactly(self.placed.limit(0), requests, count), count)
+        document_count, leaf_count = self.postings.count(), self.placed.select("cell").distinct().count()
         sampled = requests.where(is_sampled("request_id", request_count, _CHECKED_REQUESTS))
         checked = sampled.toArrow()
-        exact = nearest_to_few(self.placed.select("doc_id", "embedding"), checked, count)
+        exact = self._documents(nearest_to_few(self.placed.drop("cell"), checked, count), count)
         reach = materialize(exact.groupBy("request_id").agg(F.max("distance").alias("reach")), "true-reach")
 
         def is_good_enough(hits: DataFrame, asked: int) -> bool:
@@ -138,9 +142,13 @@ class CellTree:
                 beam *= 2
                 if beam > _WIDEST_SHARE * leaf_count:
                     log.info("searching all %d leaves exactly", leaf_count)
-                    return materialize(search_exactly(self.placed, requests, count), "hits")
+                    return self._documents(search_exactly(self.placed, requests, count), count)
         return hits
 
+    def _documents(self, hits: DataFrame, count: int) -> DataFrame:
+        found = expand_hits(materialize(hits, "vector-hits"), self.postings, ["vector_id"], ["doc_id"], count)
+        return materialize(found.drop("vector_id"), "hits")
+
 
 def _sampled_recall(hits: DataFrame, reach: DataFrame, request_count: int) -> tuple[float, float]:
     """The share of the sampled requests' hits within their true ``reach``, and its standard error for all requests."""
@@ -149,12 +157,6 @@ def _sampled_recall(hits: DataFrame, reach: DataFrame, request_count: int) -> tu
     return mean, spread * math.sqrt(1 / sampled - 1 / request_count)
 
 
-def _without_surplus_copies(documents: DataFrame, count: int) -> DataFrame:
-    """Equal vectors cannot be split into cells, but only those with the lowest ids can ever be returned."""
-    hashed = documents.withColumn("vector_hash", F.xxhash64("embedding"))
-    return top_per_group(hashed, ["vector_hash"], ["doc_id"], count, "copy_no").select(documents.columns)
-
-
 def _split_cells(documents: DataFrame, plan: DataFrame, max_children: int) -> tuple[DataFrame, DataFrame]:
     """The documents in their child cells, and the centres of those.
 

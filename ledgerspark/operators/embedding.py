@@ -10,11 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.text import or_empty, tokens
+from ledgerspark.operators.common import compute_once
 
 # An encoder turns a batch of texts into as many vectors of one length. It runs on the executors.
 Encoder = Callable[[list[str]], Sequence[Sequence[float]]]
 
 HASHED_LENGTH = 256
+# Zeros cost nothing in a sparse vector, so it can be longer and let fewer tokens collide.
+SPARSE_LENGTH = 1024
 
 
 def record_wording() -> Column:
@@ -42,11 +45,7 @@ def embed_pieces(pieces: DataFrame, key: Sequence[str], text: Column) -> DataFra
     Pieces must be cut between tokens. Each is hashed where it lies and only counts are shuffled, so a text may have
     any length.
     """
-    tokenized = pieces.select(*key, tokens(text).alias("_tokens"))
-    hashed = HashingTF(inputCol="_tokens", outputCol="_counts", numFeatures=HASHED_LENGTH).transform(tokenized)
-    sparse = F.unwrap_udt("_counts")
-    entries = F.inline_outer(F.arrays_zip(sparse["indices"], sparse["values"])).alias("bucket", "n")
-    buckets = hashed.select(*key, entries).groupBy(*key, "bucket").agg(F.sum("n").alias("n"))
+    buckets = _bucket_counts(pieces, key, text, HASHED_LENGTH)
     texts = buckets.groupBy(*key).agg(
         F.expr("bigint(zeroifnull(sum(n))) as token_count"),
         F.expr("sqrt(sum(n * n)) as norm"),
@@ -56,6 +55,53 @@ def embed_pieces(pieces: DataFrame, key: Sequence[str], text: Column) -> DataFra
     return texts.select(*key, "token_count", F.expr(unit).alias("embedding"))
 
 
+def embed_sparsely(rows: DataFrame, key: Sequence[str], text: Column, encoder: Encoder | None = None) -> DataFrame:
+    """The ``key``, ``token_count`` and ``vectors.SPARSE_COLUMNS`` of the rows whose text has a token.
+
+    Vectors are scaled to norm 1, an encoder's too. It is an error if that gives a value that is not finite.
+    """
+    tokenized = compute_once(rows, _tokens=tokens(text)).withColumn("token_count", F.array_size("_tokens"))
+    tokenized = tokenized.where("token_count > 0")
+    if encoder is not None:
+        encoded = tokenized.select(*key, "token_count", _encoded(text, _to_norm_one(encoder)).alias("weights"))
+        return encoded.selectExpr("*", "array_size(weights) as length", "cast(null as array<int>) as slots")
+    counted = HashingTF(inputCol="_tokens", outputCol="_counts", numFeatures=SPARSE_LENGTH).transform(tokenized)
+    counts = F.unwrap_udt("_counts")
+    entries = counted.select(*key, "token_count", counts["indices"].alias("slots"), counts["values"].alias("counts"))
+    return _as_unit_weights(entries)
+
+
+def embed_pieces_sparsely(pieces: DataFrame, key: Sequence[str], text: Column) -> DataFrame:
+    """Per ``key``, what ``embed_sparsely`` gives all its pieces as one text; see ``embed_pieces``."""
+    buckets = _bucket_counts(pieces, key, text, SPARSE_LENGTH).where("bucket is not null").groupBy(*key)
+    texts = buckets.agg(F.expr("bigint(sum(n)) token_count"), F.expr("sort_array(collect_list(struct(bucket, n))) own"))
+    return _as_unit_weights(texts.selectExpr(*key, "token_count", "own.bucket as slots", "own.n as counts"))
+
+
+def _bucket_counts(pieces: DataFrame, key: Sequence[str], text: Column, length: int) -> DataFrame:
+    """The number ``n`` of tokens per key and hash ``bucket``. A piece without tokens gives a null bucket."""
+    tokenized = pieces.select(*key, tokens(text).alias("_tokens"))
+    hashed = HashingTF(inputCol="_tokens", outputCol="_counts", numFeatures=length).transform(tokenized)
+    sparse = F.unwrap_udt("_counts")
+    entries = F.inline_outer(F.arrays_zip(sparse["indices"], sparse["values"])).alias("bucket", "n")
+    return hashed.select(*key, entries).groupBy(*key, "bucket").agg(F.sum("n").alias("n"))
+
+
+def _as_unit_weights(entries: DataFrame) -> DataFrame:
+    measured = compute_once(entries, norm=F.expr("sqrt(aggregate(counts, 0d, (total, n) -> total + n * n))"))
+    weights = "transform(counts, n -> float(n / norm)) as weights"
+    return measured.selectExpr("*", f"{SPARSE_LENGTH} as length", weights).drop("counts", "norm")
+
+
+def _to_norm_one(encoder: Encoder) -> Encoder:
+    def encode(texts: list[str]) -> np.ndarray:
+        vectors = np.asarray_chkfinite(encoder(texts), dtype=np.float64)
+        norms = np.linalg.norm(vectors, axis=1, keepdims=True)
+        return vectors / np.where(norms > 0, norms, 1)
+
+    return encode
+
+
 def _encoded(text: Column, encoder: Encoder) -> Column:
     @F.pandas_udf("array<float>")
     def encode(texts: pd.Series) -> pd.Series:

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from ledgerspark.defaults import RETRIEVED_DOCUMENTS, VECTOR_LENGTH
 from ledgerspark.functions.money import ratio_or_zero
 from ledgerspark.functions.text import tokens
+from ledgerspark.operators.bounded_search import nearest_within_bounds
 from ledgerspark.operators.common import top_per_group
 from ledgerspark.operators.skew import lookup_join
-from ledgerspark.operators.vectors import nearest, usable
+from ledgerspark.operators.vectors import usable
 from ledgerspark.sources.workspace import materialize
 
 
@@ -39,7 +40,8 @@ def retrieve(
         *(["month_key"] if within_month else []),
     )
     candidates = lookup_join(candidates, requests.select("account_id").distinct(), ["account_id"], "left_semi")
-    hits = nearest(candidates, asking, ["account_id", "month_key"] if within_month else ["account_id"], count)
+    scope = ["account_id", "month_key"] if within_month else ["account_id"]
+    hits = nearest_within_bounds(candidates, asking, scope, count)
     return with_texts(hits, documents) if with_text else hits
 
 

@@ -2,25 +2,32 @@
 
 Documents and requests meet in tiles of bounded size. A tile compares its two sides with a matrix product and
 emits only each request's best few documents, so pairs never become rows.
+
+An embedding is an array, or a struct of the ``SPARSE_COLUMNS``: its length, and the weights in those of its slots that
+are not zero. If the slots are null, the weights fill them all.
 """
 
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerspark.defaults import VECTOR_LENGTH
 from ledgerspark.operators.common import top_per_group
 from ledgerspark.operators.skew import PIECES_PER_TASK, Lookup
+from ledgerspark.schemas import column_names
 from ledgerspark.session import SEARCH_TILE_ROWS, setting, shuffle_tasks
 from ledgerspark.sources.workspace import materialize
 
+SPARSE_COLUMNS = "length int, slots array<int>, weights array<float>"
+
 # Distances held in memory at a time, and a generous bound on the relative error of their quick form.
 _PAIRS_PER_STEP = 2**18
-_QUICK_ERROR = 1e-12
+QUICK_ERROR = 1e-12
+_DIFFERENCES_PER_STEP = 2**22
 
 
 def usable(rows: DataFrame, length: int = VECTOR_LENGTH) -> DataFrame:
@@ -32,39 +39,115 @@ def usable(rows: DataFrame, length: int = VECTOR_LENGTH) -> DataFrame:
     )
 
 
+def sparse_embedding() -> Column:
+    """The ``embedding`` of a row with the ``SPARSE_COLUMNS``."""
+    return F.struct(*column_names(SPARSE_COLUMNS)).alias("embedding")
+
+
+def dense_embedding() -> Column:
+    """``sparse_embedding`` as an array with all its zeros."""
+
+    @F.arrow_udf("array<float>")
+    def written_out(vectors: pa.Array) -> pa.Array:
+        matrix = as_matrix(vectors).astype(np.float32)
+        return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
+
+    return written_out(sparse_embedding()).alias("embedding")
+
+
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """An Arrow column of equally long vectors as a matrix of doubles."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
-    return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1 if len(vectors) else 0)
-
-
-def nearest(documents: DataFrame, requests: DataFrame, scope: Sequence[str], count: int) -> DataFrame:
+    if not pa.types.is_struct(vectors.type):
+        values = vectors.flatten().to_numpy().astype(np.float64)
+        return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
+    lengths, slots, weights = vectors.flatten()
+    if slots.null_count == len(slots):
+        return as_matrix(weights)
+    matrix = np.zeros((len(vectors), lengths[0].as_py()))
+    rows = np.repeat(np.arange(len(vectors)), slots.value_lengths())
+    matrix[rows, slots.flatten().to_numpy()] = weights.flatten().to_numpy()
+    return matrix
+
+
+def nearest(
+    documents: DataFrame, requests: DataFrame, scope: Sequence[str], count: int, decimals: int | None = None
+) -> DataFrame:
     """For each ``request_id``, the ``count`` nearest documents among those that agree with it in ``scope``.
 
     Vectors must be ``usable``, and a null in the scope matches nothing. A request may be listed with several scopes.
     The result has both sides' columns but the vectors, the Euclidean ``distance``, and ``hit_rank`` from 1 with
-    ties going to the lower ``doc_id``.
+    ties going to the lower ``doc_id``. With ``decimals``, distances are rounded before they are compared.
     """
-    scope = list(scope)
-    documents, requests = documents.dropna(subset=scope), requests.dropna(subset=scope)
-    request_schema, document_schema = requests.drop("embedding").schema, documents.drop("embedding", *scope).schema
-    schema = StructType([*request_schema, *document_schema]).add("distance", "double").toNullable()
-    documents, requests, tile, bundles = _cut_into_tiles(documents, requests, scope)
-
-    def search_bundle(own_documents: pa.Table, own_requests: pa.Table) -> pa.Table:
-        asking, found, distances = _search_tiles(own_documents, own_requests, tile, count)
-        columns = [
-            *own_requests.select(request_schema.names).take(asking).columns,
-            *own_documents.select(document_schema.names).take(found).columns,
-            distances,
-        ]
-        return pa.table(columns, names=schema.names)
-
-    bundle = F.pmod(F.xxhash64(*tile), bundles)
-    left, right = (side.withColumn("_bundle", bundle).groupBy("_bundle") for side in (documents, requests))
-    candidates = left.cogroup(right).applyInArrow(search_bundle, schema)
-    return top_per_group(candidates, ["request_id"], ["distance", "doc_id"], count, "hit_rank")
+    return Tiling(documents, requests, scope).search(count, decimals)
+
+
+class Tiling:
+    """The two sides of a search, measured by scope.
+
+    A scope of ordinary size is a single tile. ``oversized`` has the others, if any, with their ``_documents`` and
+    ``_requests``. There each side is hashed into blocks and repeated for every block of the other side.
+    """
+
+    def __init__(self, documents: DataFrame, requests: DataFrame, scope: Sequence[str]):
+        self.scope = list(scope)
+        self.documents, self.requests = documents.dropna(subset=self.scope), requests.dropna(subset=self.scope)
+        spark = documents.sparkSession
+        tile_rows = setting(spark, SEARCH_TILE_ROWS)
+        sides = self.documents.select(*scope, F.lit(True).alias("is_document"))
+        sides = sides.union(self.requests.select(*scope, F.lit(False))).groupBy(*scope)
+        sizes = sides.agg(F.expr("count_if(is_document) _documents"), F.expr("count_if(not is_document) _requests"))
+        blocks = {f"_{side}_blocks": F.expr(f"ceil(_{side}s / {tile_rows})") for side in ("document", "request")}
+        is_oversized = F.expr(f"greatest(_documents, _requests) > {tile_rows}")
+        total, any_oversized = sizes.agg(F.expr("sum(_documents + _requests)"), F.bool_or(is_oversized)).first()
+        # Small tiles share a call to Python, in one of so many bundles.
+        self._bundles = max((total or 0) // tile_rows, PIECES_PER_TASK * shuffle_tasks(spark))
+        self.oversized = None
+        if any_oversized:
+            self.oversized = materialize(sizes.where(is_oversized).withColumns(blocks), "oversized-scopes")
+
+    def search(self, count: int, decimals: int | None = None) -> DataFrame:
+        """The result of ``nearest``."""
+        request_schema = self.requests.drop("embedding").schema
+        document_schema = self.documents.drop("embedding", *self.scope).schema
+        schema = StructType([*request_schema, *document_schema]).add("distance", "double").toNullable()
+        documents, requests, tile = self._tiles()
+
+        def search_bundle(own_documents: pa.Table, own_requests: pa.Table) -> pa.Table:
+            asking, found, distances = _search_tiles(own_documents, own_requests, tile, count, decimals)
+            columns = [
+                *own_requests.select(request_schema.names).take(asking).columns,
+                *own_documents.select(document_schema.names).take(found).columns,
+                distances,
+            ]
+            return pa.table(columns, names=schema.names)
+
+        bundle = F.pmod(F.xxhash64(*tile), self._bundles)
+        left, right = (side.withColumn("_bundle", bundle).groupBy("_bundle") for side in (documents, requests))
+        candidates = left.cogroup(right).applyInArrow(search_bundle, schema)
+        return top_per_group(candidates, ["request_id"], ["distance", "doc_id"], count, "hit_rank")
+
+    def _tiles(self) -> tuple[DataFrame, DataFrame, list[str]]:
+        """Both sides, and the key of their tiles."""
+        if self.oversized is None:
+            return self.documents, self.requests, self.scope
+        oversized = Lookup(self.oversized, self.scope)
+
+        def tiled(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
+            # A scope that has nothing on the other side has no tiles.
+            sized = oversized.join(rows, "left").where(f"not {other}s <=> 0")
+            return sized.selectExpr(
+                *rows.columns,
+                f"pmod(xxhash64({row_id}), coalesce({own}s, 1)) as {own}",
+                f"explode(sequence(0, coalesce({other}s, 1) - 1)) as {other}",
+            )
+
+        return (
+            tiled(self.documents, "doc_id", "_document_block", "_request_block"),
+            tiled(self.requests, "request_id", "_request_block", "_document_block"),
+            [*self.scope, "_document_block", "_request_block"],
+        )
 
 
 def nearest_to_few(documents: DataFrame, requests: pa.Table, count: int) -> DataFrame:
@@ -75,68 +158,36 @@ def nearest_to_few(documents: DataFrame, requests: pa.Table, count: int) -> Data
         for batch in batches:
             ids = batch["doc_id"].to_numpy()
             for asking, found, distances in _closest(asked, as_matrix(batch["embedding"]), ids, count):
-                yield pa.record_batch({"request_id": request_ids[asking], "doc_id": ids[found], "distance": distances})
+                hits = batch.drop_columns("embedding").take(found)
+                yield pa.record_batch([*hits.columns, request_ids[asking], distances], schema.names)
 
-    candidates = documents.mapInArrow(search, "request_id bigint, doc_id bigint, distance double")
+    schema = documents.drop("embedding").schema.toNullable().add("request_id", "long").add("distance", "double")
+    candidates = documents.mapInArrow(search, schema)
     return top_per_group(candidates, ["request_id"], ["distance", "doc_id"], count, "hit_rank")
 
 
-def _cut_into_tiles(
-    documents: DataFrame, requests: DataFrame, scope: list[str]
-) -> tuple[DataFrame, DataFrame, list[str], int]:
-    """Both sides, the key of their tiles, and the number of bundles in which small tiles share a call to Python.
-
-    A scope of ordinary size is a single tile. In an oversized one, each side is hashed into blocks and repeated
-    for every block of the other side.
-    """
-    spark = documents.sparkSession
-    tile_rows = setting(spark, SEARCH_TILE_ROWS)
-    sides = documents.select(*scope, F.lit(True).alias("is_document")).union(requests.select(*scope, F.lit(False)))
-    blocks = sides.groupBy(scope).agg(
-        F.count("*").alias("_rows"),
-        F.expr(f"ceil(count_if(is_document) / {tile_rows}) as _document_blocks"),
-        F.expr(f"ceil(count_if(not is_document) / {tile_rows}) as _request_blocks"),
-    )
-    is_oversized = F.expr("_document_blocks > 1 or _request_blocks > 1")
-    total, any_oversized = blocks.agg(F.zeroifnull(F.sum("_rows")), F.bool_or(is_oversized)).first()
-    bundles = max(total // tile_rows, PIECES_PER_TASK * shuffle_tasks(spark))
-    if not any_oversized:
-        return documents, requests, scope, bundles
-    oversized = Lookup(materialize(blocks.where(is_oversized), "oversized-scopes"), scope)
-
-    def tiled(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
-        # A scope that has nothing on the other side has no tiles.
-        sized = oversized.join(rows, "left").where(f"not {other}s <=> 0")
-        return sized.selectExpr(
-            *rows.columns,
-            f"pmod(xxhash64({row_id}), coalesce({own}s, 1)) as {own}",
-            f"explode(sequence(0, coalesce({other}s, 1) - 1)) as {other}",
-        )
-
-    return (
-        tiled(documents, "doc_id", "_document_block", "_request_block"),
-        tiled(requests, "request_id", "_request_block", "_document_block"),
-        [*scope, "_document_block", "_request_block"],
-        bundles,
-    )
-
-
-def _search_tiles(documents: pa.Table, requests: pa.Table, tile: list[str], count: int) -> list[np.ndarray]:
+def _search_tiles(
+    documents: pa.Table, requests: pa.Table, tile: list[str], count: int, decimals: int | None
+) -> list[np.ndarray]:
     """``_closest`` within each tile of a bundle, as row numbers of the two tables."""
     document_rows = documents.select(tile).to_pandas().groupby(tile).indices
     request_rows = requests.select(tile).to_pandas().groupby(tile).indices
-    stored, asked = as_matrix(documents["embedding"]), as_matrix(requests["embedding"])
+    document_vectors, request_vectors = documents["embedding"].combine_chunks(), requests["embedding"].combine_chunks()
     ids = documents["doc_id"].to_numpy()
     hits = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     for key in document_rows.keys() & request_rows.keys():
         candidates, askers = document_rows[key], request_rows[key]
-        for asking, found, distances in _closest(asked[askers], stored[candidates], ids[candidates], count):
+        stored, asked = as_matrix(document_vectors.take(candidates)), as_matrix(request_vectors.take(askers))
+        if pa.types.is_struct(document_vectors.type):
+            used = np.append(True, stored[:, 1:].any(axis=0) | asked[:, 1:].any(axis=0))
+            stored, asked = stored.compress(used, axis=1), asked.compress(used, axis=1)
+        for asking, found, distances in _closest(asked, stored, ids[candidates], count, decimals):
             hits.append((askers[asking], candidates[found], distances))
     return [np.concatenate(parts) for parts in zip(*hits)]
 
 
 def _closest(
-    requests: np.ndarray, documents: np.ndarray, ids: np.ndarray, count: int
+    requests: np.ndarray, documents: np.ndarray, ids: np.ndarray, count: int, decimals: int | None = None
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The request numbers, document numbers and distances of each request's nearest documents, in steps.
 
@@ -146,15 +197,20 @@ def _closest(
     numbers = _first_copies(documents, ids, count)
     documents, ids, count = documents[numbers], ids[numbers], min(count, len(numbers))
     document_norms = (documents**2).sum(axis=1)
-    step = max(1, _PAIRS_PER_STEP // len(documents))
+    step, rounding = max(1, _PAIRS_PER_STEP // len(documents)), 0 if decimals is None else 10.0**-decimals
     for start in range(0, len(requests), step):
         batch = requests[start : start + step]
         quick = (-2 * batch) @ documents.T
         quick += document_norms
-        slack = _QUICK_ERROR * (document_norms.max() + (batch**2).sum(axis=1))
+        squares = document_norms.max() + (batch**2).sum(axis=1)
+        slack = QUICK_ERROR * squares + rounding * (3 * np.sqrt(squares) + rounding)
         reach = np.partition(quick, count - 1, axis=1)[:, count - 1] + slack
         asking, found = np.nonzero(quick <= reach[:, None])
-        distances = np.sqrt(((batch[asking] - documents[found]) ** 2).sum(axis=1))
+        pieces = np.array_split(np.arange(len(asking)), len(asking) * batch.shape[1] // _DIFFERENCES_PER_STEP + 1)
+        sums = [((batch[asking[pairs]] - documents[found[pairs]]) ** 2).sum(axis=1) for pairs in pieces]
+        distances = np.sqrt(np.concatenate(sums))
+        if decimals is not None:
+            distances = distances.round(decimals)
         best_first = np.lexsort((ids[found], distances, asking))
         kept = best_first[_place_in_run(asking) < count]
         yield start + asking[kept], numbers[found[kept]], distances[kept]

@@ -1,7 +1,8 @@
 """Jobs that make documents searchable: embed them, index the vectors, and answer requests from the index.
 
 A search index is built over one of three ``SOURCES``: the transaction documents that came with vectors, or the
-vectors that ``embed_records`` or ``embed_months`` wrote to the same folder.
+vectors that ``embed_records`` or ``embed_months`` wrote to the same folder. It serves analysts who search all accounts
+at once; owners are answered by ``month_index``.
 """
 
 import logging
@@ -27,7 +28,7 @@ log = logging.getLogger(__name__)
 
 SOURCES = ("documents", "records", "months")
 
-_EMBEDDED = "file_id bigint, record_no int, account_id bigint, month_key string, embedding array<float>"
+_DOCUMENT = "file_id bigint, record_no int, account_id bigint, month_key string"
 _LEAF_SIZE = 48
 _MAX_CHILDREN = 1024
 
@@ -73,36 +74,41 @@ def build_vector_index(tables: Tables, folder: str, cell_count: int = 32, length
 def build_search_index(tables: Tables, folder: str, source: str = "documents", length: int | None = None) -> None:
     """Store a source's vectors in a tree of small cells, so that a search can leave out the distant ones.
 
-    Vectors of another ``length``, by default other than the most common one, are left out.
+    Every document is listed under its vector, however many share it. Only vectors that are not ``usable`` at the given
+    ``length``, by default the most common one, are left out. Both numbers are logged and kept in the store's progress.
     """
-    store, (centre_table, leaf_table) = Store(tables.spark, folder), _index_tables(source)
-    documents = _source_vectors(tables, folder, source)
-    length = length or documents.agg(F.mode(F.nullif(F.array_size("embedding"), F.lit(0)), True)).first()[0] or 1
-    documents = usable(documents, length)
-    store.clear(centre_table)
-    store.clear(leaf_table)
-    if total := documents.count():
-        tree = CellTree.build(documents, total, RETRIEVED_DOCUMENTS, _LEAF_SIZE, _MAX_CHILDREN)
+    store, (centre_table, leaf_table, posting_table) = Store(tables.spark, folder), _index_tables(source)
+    given = _source_vectors(tables, folder, source)
+    commonest, n_given = given.agg(F.mode(F.nullif(F.array_size("embedding"), F.lit(0)), True), F.count("*")).first()
+    documents = usable(given, length or commonest or 1)
+    for table in (centre_table, leaf_table, posting_table):
+        store.clear(table)
+    if not documents.isEmpty():
+        tree = CellTree.build(documents, _LEAF_SIZE, _MAX_CHILDREN)
         first = pa.table({"doc_id": range(len(tree.first_centres)), "embedding": tree.first_centres.tolist()})
         levels = [tables.spark.createDataFrame(first).withColumn("cell", F.lit(0)), *tree.deeper_centres]
         numbered = (centres.withColumn("level", F.lit(level)) for level, centres in enumerate(levels))
         store.replace(centre_table, reduce(DataFrame.unionByName, numbered))
         store.replace(leaf_table, tree.placed.repartitionByRange("cell").sortWithinPartitions("cell"))
+        store.replace(posting_table, tree.postings)
         store.notes(centre_table)["levels"] = len(levels)
-    store.commit()
-    log.info("indexed %d %s with vectors of length %d", total, source, length)
+    n_indexed = store.read(posting_table).count()
+    counts = {"indexed": n_indexed, "unusable": n_given - n_indexed}
+    store.commit(**{f"search_index_of_{source}": counts})
+    log.info("built the search index of %s: %s", source, counts)
 
 
 def stored_tree(store: Store, source: str) -> CellTree | None:
     """The tree that ``build_search_index`` stored; None if it found no vectors."""
-    centre_table, leaf_table = _index_tables(source)
+    centre_table, leaf_table, posting_table = _index_tables(source)
     if not store.has(centre_table):
         raise FileNotFoundError(f"{store.folder} holds no search index of {source}")
     centres, count = store.read(centre_table), store.notes(centre_table).get("levels", 0)
     levels = [centres.where(F.col("level") == level).drop("level") for level in range(count)]
     if not levels:
         return None
-    return CellTree(as_matrix(levels[0].toArrow().sort_by("doc_id")["embedding"]), levels[1:], store.read(leaf_table))
+    first_centres = as_matrix(levels[0].toArrow().sort_by("doc_id")["embedding"])
+    return CellTree(first_centres, levels[1:], store.read(leaf_table), store.read(posting_table))
 
 
 def search_index(
@@ -114,13 +120,15 @@ def search_index(
     For records and months, the requests' wording is embedded, by the encoder that must also have embedded those.
     """
     store, requests = Store(tables.spark, folder), tables.requests()
-    tree, placed = stored_tree(store, source), store.read(_index_tables(source)[1])
+    tree = stored_tree(store, source)
     if source != "documents" and tree is not None:
         embedded = embed(requests.where("query_text is not null"), F.col("query_text"), encoder)
         requests = materialize(embedded.select("request_id", "embedding"), "requests")
     asking = requests.select("request_id", "embedding")
     if tree is None:
-        hits = search_exactly(placed, asking.limit(0), RETRIEVED_DOCUMENTS)
+        placed, postings = map(store.read, _index_tables(source)[1:])
+        no_documents = placed.drop("doc_id").join(postings, "vector_id").drop("vector_id")
+        hits = search_exactly(no_documents, asking.limit(0), RETRIEVED_DOCUMENTS)
     else:
         asking = usable(asking, tree.first_centres.shape[1])
         hits = tree.checked_search(asking, leaves, RETRIEVED_DOCUMENTS, SEARCH_RECALL)
@@ -132,15 +140,16 @@ def _source_vectors(tables: Tables, folder: str, source: str) -> DataFrame:
         documents = of_kind(tables.documents(), "transaction").select("doc_id", *FILE_KEY, "embedding")
         return documents.selectExpr("*", "bigint(null) as file_id", "int(null) as record_no")
     name = "record_vectors" if source == "records" else "month_vectors"
-    vectors = Outputs(tables.spark, folder).read_table(name, _EMBEDDED)
+    vectors = Outputs(tables.spark, folder).read_table(name, f"{_DOCUMENT}, embedding array<float>")
     return vectors.withColumn("doc_id", F.xxhash64("file_id", "record_no"))
 
 
-def _index_tables(source: str) -> tuple[Table, Table]:
-    """A source's centres, with their ``level`` in the tree, and its documents in their leaves."""
+def _index_tables(source: str) -> tuple[Table, Table, Table]:
+    """A source's centres with their ``level`` in the tree, its distinct vectors in their leaves, and its documents."""
     if source not in SOURCES:
         raise ValueError(f"unknown source {source!r}; choose from {SOURCES}")
     return (
         Table(f"search_centres_of_{source}", "level int, cell bigint, doc_id bigint, embedding array<float>"),
-        Table(f"search_leaves_of_{source}", f"cell bigint, doc_id bigint, {_EMBEDDED}"),
+        Table(f"search_leaves_of_{source}", "cell bigint, vector_id binary, doc_id bigint, embedding array<float>"),
+        Table(f"search_postings_of_{source}", f"vector_id binary, doc_id bigint, {_DOCUMENT}"),
     )

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from ledgerspark import cli
 from ledgerspark.operators import approximate_search, month_lines
 from ledgerspark.operators.approximate_search import search_everywhere
+from ledgerspark.operators.bounded_search import into_cells, nearest_within_bounds
 from ledgerspark.operators.clustering import cluster
 from ledgerspark.operators.embedding import embed
 from ledgerspark.operators.month_files import file_documents
 from ledgerspark.operators.retrieval import of_kind
-from ledgerspark.operators.vectors import nearest, usable
+from ledgerspark.operators.vectors import Tiling, nearest, usable
 from ledgerspark.plans import search as jobs
 from ledgerspark.plans.state import MONTHS, CurrentTables
 from ledgerspark.queries import publishing_sql, search
@@ -177,7 +178,8 @@ def test_a_stored_index_finds_true_neighbours_without_clusters(spark, tmp_path,
     tables = indexed_tables(spark, tmp_path, folder, random.normal(size=(4000, 64)), random.normal(size=(400, 64)))
     hits = jobs.search_index(tables, folder)
     assert recall_in(tables, hits) >= 0.9
-    placed = jobs.stored_tree(Store(spark, folder), "documents").placed
+    tree = jobs.stored_tree(Store(spark, folder), "documents")
+    placed = tree.postings.join(tree.placed.drop("doc_id"), "vector_id")
     assert set(values(hits, "doc_id", "account_id", "cell_id")) <= set(values(placed, "doc_id", "account_id", "cell"))
 
 
@@ -205,6 +207,37 @@ def test_tiny_leaves_leave_no_request_short_of_hits(spark, tmp_path, folder, mon
         jobs.search_index(write_tables(spark, tmp_path, search_requests=twice), folder)
 
 
+def test_the_stored_index_lists_every_copy_of_a_vector(spark, tmp_path, folder):
+    vectors = np.random.default_rng(4).normal(size=(150, 64))
+    vectors[50:] = vectors[0]
+    tables = indexed_tables(spark, tmp_path, folder, vectors, vectors[:1])
+    store = Store(spark, folder)
+    tree = jobs.stored_tree(store, "documents")
+    assert values(tree.postings, "doc_id") == list(range(150)) and tree.placed.count() == 50
+    assert store.progress["search_index_of_documents"] == {"indexed": 150, "unusable": 0}
+    hits = tree.search(tables.requests().select("request_id", "embedding"), 2, 101)
+    assert values(hits, "hit_rank", "doc_id") == list(enumerate([0, *range(50, 150)], start=1))
+
+
+@pytest.mark.parametrize("spread, compared_share", [(0.15, 0.2), (5, 1.2)])
+def test_bounds_skip_distant_cells_and_change_no_hit(spark, configure, spread, compared_share):
+    configure({SEARCH_TILE_ROWS: 500})
+    random = np.random.default_rng(10)
+    vectors = random.normal(size=(30, 16))[random.integers(0, 30, 4800)] + spread * random.normal(size=(4800, 16))
+    vectors[1000:1400] = vectors[1]
+    documents, requests = (
+        vector_frame(spark, key, own).withColumn("account", F.expr(f"if({key} % 40 = 0, {key} % 80, -1)"))
+        for key, own in (("doc_id", vectors[800:]), ("request_id", vectors[:800]))
+    )
+
+    columns = ["request_id", "hit_rank", "doc_id", "distance"]
+    expected = values(nearest(documents, requests, ["account"], 20), *columns)
+    assert values(nearest_within_bounds(documents, requests, ["account"], 20), *columns) == expected
+    placed, probes = (side.where("account = -1") for side in into_cells(Tiling(documents, requests, ["account"]), 20))
+    to_centres = (3900 + 780) * placed.select("_cell").distinct().count()
+    assert placed.join(probes, "_cell").count() + to_centres < compared_share * 3900 * 780
+
+
 def test_equal_vectors_share_a_cell(spark):
     copies = np.random.default_rng(2).normal(size=(3, 64)).repeat(20, axis=0)
     centres, placed = cluster(vector_frame(spark, "doc_id", copies))

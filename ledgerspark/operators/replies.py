@@ -65,6 +65,12 @@ def latest_valid(validated: DataFrame) -> DataFrame:
     return keep_last(valid, [F.col("account_id"), F.col("month_key")], ["reply_id"])
 
 
+def merge_summaries(stored: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Per account and month the summary with the highest ``reply_id``; of two with the same, the loaded one."""
+    both = stored.withColumn("_is_loaded", F.lit(False)).unionByName(loaded.withColumn("_is_loaded", F.lit(True)))
+    return keep_last(both, [F.col("account_id"), F.col("month_key")], ["reply_id", "_is_loaded"]).drop("_is_loaded")
+
+
 def audit_entries(validated: DataFrame, budgets: DataFrame) -> DataFrame:
     """Per category entry of a valid reply: does its percentage follow from its figures, and is its budget ours?"""
     entries = validated.select("reply_id", "account_id", F.posexplode("categories").alias("place", "entry")).select(

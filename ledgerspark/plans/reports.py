@@ -1,5 +1,7 @@
 """Jobs that produce monthly reports, by arithmetic or through a language model."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +15,10 @@ from ledgerspark.operators.skew import lookup_join
 from ledgerspark.operators.vectors import nearest
 from ledgerspark.operators.writers import LanguageModel, reply_of
 from ledgerspark.plans.scoring import saved_thresholds
+from ledgerspark.session import run_together
 from ledgerspark.sources.outputs import Outputs
-from ledgerspark.sources.store import Partitioning, Store, Table, partitions_of
+from ledgerspark.sources.ranges import AccountRanges
+from ledgerspark.sources.store import Partitioning, Store, Table
 from ledgerspark.sources.tables import Tables
 from ledgerspark.sources.workspace import materialize
 
@@ -51,11 +55,33 @@ def prepare_prompts(tables: Tables, folder: str, template: str = prompts.SUMMARY
 def load_replies(tables: Tables, folder: str) -> DataFrame:
     """Validate raw model replies, save the latest valid one per account and month, and quarantine the invalid.
 
-    A saved summary replaces the stored one of its account and month, and no other.
+    A summary replaces the stored one of its account and month, unless that came from a higher ``reply_id``.
     """
     return _save_replies(tables.replies(), Store(tables.spark, folder))
 
 
+def upsert_replies(store: Store, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Upsert replies into ``model_summaries`` and ``rejected_replies``, without committing.
+
+    The order of loads does not matter, nor does repeating one. Only the account ranges of the replies' months are
+    rewritten. Returns the replies with their status, and the summaries that those ranges now hold.
+    """
+    validated = materialize(replies.validate_replies(raw), "validated-replies")
+    rejected = validated.where("status != 'valid'").select(*raw.columns, "status")
+
+    def upsert(table: Table, rows: DataFrame, merged: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+        ranges = AccountRanges(store, table)
+        parts = ranges.holding(rows)
+        return ranges.replace(merged(store.read(table, parts), rows), parts) if parts else store.read(table, parts)
+
+    summaries, _ = run_together(
+        store.spark,
+        lambda: upsert(MODEL_SUMMARIES, replies.latest_valid(validated), replies.merge_summaries),
+        lambda: upsert(REJECTED_REPLIES, rejected, lambda stored, rows: stored.unionByName(rows).distinct()),
+    )
+    return validated, summaries
+
+
 def summarize_with_model(
     tables: Tables,
     folder: str,
@@ -122,13 +148,8 @@ def narrate_months(tables: Tables, folder: str, model: LanguageModel) -> DataFra
 
 
 def _save_replies(raw: DataFrame, store: Store) -> DataFrame:
-    """Upsert into ``model_summaries`` and ``rejected_replies``; return every reply with its status and ``is_saved``."""
-    validated = materialize(replies.validate_replies(raw), "validated-replies")
-    months, saved = partitions_of(validated, _BY_MONTH_KEY.expression), replies.latest_valid(validated)
-    others = store.read(MODEL_SUMMARIES, months).join(saved, FILE_KEY, "left_anti")
-    store.replace(MODEL_SUMMARIES, others.unionByName(saved), months)
-    rejected = validated.where("status != 'valid'").select(*raw.columns, "status")
-    store.replace(REJECTED_REPLIES, store.read(REJECTED_REPLIES, months).unionByName(rejected).distinct(), months)
+    """Upsert and commit. Returns every reply with its status, and whether it ``is_saved`` as its month's summary."""
+    validated, summaries = upsert_replies(store, raw)
     store.commit()
-    marks = saved.select("reply_id", F.lit(True).alias("is_saved"))
-    return validated.join(marks, "reply_id", "left").fillna(False, ["is_saved"])
+    marks = summaries.selectExpr("reply_id", *FILE_KEY, "'valid' as status", "true as is_saved")
+    return validated.join(marks, marks.columns[:-1], "left").fillna(False, ["is_saved"])

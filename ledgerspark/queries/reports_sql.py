@@ -37,7 +37,7 @@ _IS_ENTRY = f"""json_type(entry, 'category') = 'VARCHAR' AND json_type(entry, 'a
     AND list_has_all(['VARCHAR'], json_type(entry, '$.anomalies[*]'))
     AND {" AND ".join(_is_number("entry", field) for field in _ENTRY_NUMBERS)}"""
 
-_VALIDATED = f"""
+VALIDATED = f"""
 SELECT *, CASE WHEN json_type(summary) IS DISTINCT FROM 'OBJECT' THEN 'not_json'
     WHEN json_type(summary, 'month') = 'VARCHAR' AND json_type(summary, 'recommendations') = 'VARCHAR'
         AND {_is_number("summary", "total_spend")} AND json_type(summary, 'categories') = 'ARRAY'
@@ -54,7 +54,7 @@ SELECT reply_id, account_id, month_key, status,
     if(status = 'valid', summary ->> 'total_spend', NULL)::DOUBLE AS total_spend,
     if(status = 'valid', len(entries), NULL)::INT AS category_count,
     status = 'valid' AND reply_id = max(reply_id) OVER (PARTITION BY account_id, month_key, status) AS is_saved
-FROM ({_VALIDATED})"""
+FROM ({VALIDATED})"""
 
 SUMMARY_REPLY_AUDIT = f"""
 SELECT e.*,
@@ -68,7 +68,7 @@ FROM (
         (entry ->> 'overspend_percent')::DOUBLE AS stated_percent
     FROM (
         SELECT *, unnest(entries) AS entry, generate_subscripts(entries, 1) AS entry_no
-        FROM ({_VALIDATED}) WHERE status = 'valid')) e
+        FROM ({VALIDATED}) WHERE status = 'valid')) e
 LEFT JOIN budgets USING (category)"""
 
 SUMMARY_REPLY_RECONCILE = f"""

@@ -14,7 +14,7 @@ from ledgerspark.schemas import SCORED_COLUMNS
 from ledgerspark.sources.store import Store
 from ledgerspark.sources.tables import Tables
 from ledgerspark.sources.workspace import scratch_folder
-from ledgerspark.streaming import alerts, ledger
+from ledgerspark.streaming import alerts, ledger, summaries
 from ledgerspark.streaming.runner import replay_table
 
 
@@ -57,6 +57,13 @@ def stream_budget_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return status.drop("cents")
 
 
+def stream_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved summary of each account and month, once all model replies have streamed in."""
+    saved, _ = _replay(summaries.stream_summaries, Tables(spark, data_dir), Tables.replies, "reply_id")
+    categories = "array_join(categories.category, '|') as categories"
+    return saved.selectExpr(*FILE_KEY, "reply_id", "month stated_month", "total_spend", categories, "recommendations")
+
+
 def _replay(
     job: Callable[[Tables, str, str], DataFrame], tables: Tables, source: Callable[[Tables], DataFrame], order: str
 ) -> tuple[DataFrame, str]:

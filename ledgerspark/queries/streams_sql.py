@@ -3,6 +3,7 @@
 from ledgerspark.queries import common_sql as common
 from ledgerspark.queries.alerts_sql import ALERT_TRANSACTIONS, UNSEEN_ALERTS
 from ledgerspark.queries.publishing_sql import MONTH_FILES_PUBLISH
+from ledgerspark.queries.reports_sql import VALIDATED
 
 _IN_CENTS = "account_id, txn_date, merchant_clean, (amount * 100)::BIGINT AS amount_cents, category"
 
@@ -26,3 +27,12 @@ STREAM_BUDGET_MONITOR = f"""
 SELECT account_id, date_trunc('month', txn_date)::DATE AS month_start, category, count(*) AS txn_count,
     sum(amount)::DOUBLE AS monthly_spend, budget, budget_utilization, budget_anomaly
 FROM ({common.SCORED_LEDGER}) GROUP BY ALL"""
+
+STREAM_SUMMARY_UPSERT = f"""
+SELECT account_id, month_key, reply_id, summary ->> 'month' AS stated_month,
+    (summary ->> 'total_spend')::DOUBLE AS total_spend,
+    coalesce(array_to_string([entry ->> 'category' FOR entry IN entries], '|'), '') AS categories,
+    summary ->> 'recommendations' AS recommendations
+FROM (
+    FROM ({VALIDATED}) WHERE status = 'valid'
+    QUALIFY reply_id = max(reply_id) OVER (PARTITION BY account_id, month_key))"""

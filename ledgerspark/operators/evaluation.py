@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark import defaults
+from ledgerspark.functions.dates import month_key, month_start
 from ledgerspark.functions.money import ratio_or_zero
 from ledgerspark.operators.anomalies import VOTES_NEEDED, Thresholds, flag_anomalies, votes
 from ledgerspark.operators.common import transactions_in
@@ -75,7 +76,7 @@ def sweep_thresholds(features: DataFrame, truth: str, grid: Grid = SWEEP_GRID) -
     return sweep_histogram(level_histogram(features, truth, grid), grid)
 
 
-def level_histogram(features: DataFrame, truth: str, grid: Grid, *by: Column) -> DataFrame:
+def level_histogram(features: DataFrame, truth: str, grid: Grid, *by: Column | str) -> DataFrame:
     """The ``count`` of rows by ``truth`` and by how many grid values each figure exceeds. Histograms add up."""
     levels = [
         F.expr(" + ".join(f"if({figure} > {value!r}d, 1, 0)" for value in axis)).alias(level)
@@ -86,17 +87,52 @@ def level_histogram(features: DataFrame, truth: str, grid: Grid, *by: Column) ->
 
 def sweep_histogram(histogram: DataFrame, grid: Grid) -> DataFrame:
     """``sweep_thresholds`` from the rows of one or more ``level_histogram``."""
-    settings = ", ".join(
-        f"struct({z!r}d as z_thresh, {budget!r}d as budget_thresh, {other!r}d as other_ratio_thresh, "
-        f"z_level > {z_no} or budget_level > {budget_no} or other_level > {other_no} as predicted)"
-        for (z_no, z), (budget_no, budget), (other_no, other) in product(*map(enumerate, grid.axes))
-    )
     # A cell without rows keeps every setting in the result when there is no input.
     empty_cell = histogram.sparkSession.sql("select 0, 0, 0, false, 0L")
-    cells = histogram.select(*_LEVELS, "truth", "count").union(empty_cell).selectExpr("*", f"inline(array({settings}))")
+    cells = _under_each_setting(histogram.select(*_LEVELS, "truth", "count").union(empty_cell), grid)
     return _metrics(cells, THRESHOLD_COLUMNS, F.col("predicted"))
 
 
+def monthly_levels(scored: DataFrame, grid: Grid = SWEEP_GRID) -> DataFrame:
+    """The ``rollups.monthly_anomaly_counts`` of scored rows, each with its ``level_histogram`` in the array ``levels``.
+
+    There the truth is the default detector's flag, and ``flagged`` is the one that the rows were scored with.
+    """
+    by_default = flag_anomalies(scored.withColumn("flagged", F.col("any_anomaly")))
+    month = month_start(F.col("txn_date")).alias("month_start")
+    cells = level_histogram(by_default, "any_anomaly", grid, "account_id", month, "flagged")
+    return cells.groupBy("account_id", "month_start").agg(
+        F.expr("sum(count) as total_transactions"),
+        F.expr("sum(if(flagged, count, 0)) as anomalies"),
+        F.expr("sum(if(flagged, 0, count)) as normal"),
+        F.collect_list(F.struct(*_LEVELS, "truth", "count", "flagged")).alias("levels"),
+    )
+
+
+def levels_by_month(months: DataFrame) -> DataFrame:
+    """The histograms of ``monthly_levels`` added up over all accounts, by ``month_key``."""
+    cells = months.select(month_key(F.col("month_start")).alias("month_key"), F.inline("levels"))
+    return cells.groupBy("month_key", *_LEVELS, "truth").agg(F.sum("count").alias("count"))
+
+
+def revise_account_sweep(sweep: DataFrame, before: DataFrame, after: DataFrame, grid: Grid = SWEEP_GRID) -> DataFrame:
+    """Per account, how far each setting agrees with the scored flags, once some months of ``monthly_levels`` changed.
+
+    Confusion counts add up, so the months as they were ``before`` are taken out of the earlier ``sweep`` and put in as
+    they are ``after``, and no other month is needed. To start from nothing, leave the first two empty.
+    """
+    levels = [
+        months.select("account_id", F.inline("levels")).withColumn("count", sign * F.col("count"))
+        for sign, months in ((-1, before), (1, after))
+    ]
+    changes = levels[0].union(levels[1]).groupBy("account_id", *_LEVELS, F.col("flagged").alias("truth"))
+    cells = _under_each_setting(changes.agg(F.sum("count").alias("count")), grid)
+    by = ["account_id", *THRESHOLD_COLUMNS]
+    outcomes = "stack(4, true, true, tp, true, false, fp, false, true, fn, false, false, tn) (predicted, truth, count)"
+    earlier = sweep.selectExpr(*by, outcomes)
+    return _metrics(earlier.union(cells.select(earlier.columns)), by, F.col("predicted"))
+
+
 def rank_settings(sweep: DataFrame) -> DataFrame:
     """Number the settings of a sweep, one row each, by F1; ties go to the lower thresholds."""
     return sweep.withColumn("setting_rank", F.row_number().over(Window.orderBy(F.desc("f1"), *THRESHOLD_COLUMNS)))
@@ -119,6 +155,16 @@ def learn_thresholds(judged: DataFrame, grid: Grid = TUNING_GRID) -> Thresholds:
     return Thresholds(*(axis[place] for axis, place in zip(axes, places)), combine_logic=logics[logic_no])
 
 
+def _under_each_setting(cells: DataFrame, grid: Grid) -> DataFrame:
+    """Each cell of a histogram with each setting, and whether its rows are then ``predicted`` to be anomalies."""
+    settings = ", ".join(
+        f"struct({z!r}d as z_thresh, {budget!r}d as budget_thresh, {other!r}d as other_ratio_thresh, "
+        f"z_level > {z_no} or budget_level > {budget_no} or other_level > {other_no} as predicted)"
+        for (z_no, z), (budget_no, budget), (other_no, other) in product(*map(enumerate, grid.axes))
+    )
+    return cells.selectExpr("*", f"inline(array({settings}))")
+
+
 def _tally(rows: DataFrame, truth: str, *by: Column | str) -> DataFrame:
     """The ``count`` of transactions per group and ``truth``. Those without a truth are left out."""
     groups = rows.where(F.col(truth).isNotNull()).groupBy(*by, F.col(truth).alias("truth"))

@@ -13,7 +13,7 @@ from ledgerspark.defaults import HISTORICAL, NEW
 from ledgerspark.functions.money import to_cents, total_amount
 from ledgerspark.functions.text import or_empty
 from ledgerspark.operators.pages import number_rows
-from ledgerspark.operators.skew import lookup_join
+from ledgerspark.operators.skew import Lookup, lookup_join
 from ledgerspark.schemas import TRANSACTION_COLUMNS
 from ledgerspark.sources.workspace import materialize
 
@@ -111,12 +111,12 @@ def latest_transactions(lined_up: DataFrame) -> DataFrame:
     return keep_last(lined_up, transaction_key(), ["seq"])
 
 
-def replace_transactions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Upsert a few distinct transactions, with names compared as written. No other stored row is touched."""
+def split_replaced(stored: DataFrame, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that stay when a few distinct transactions come in, and those that go. Names count as written."""
     name = or_empty(F.col("merchant_clean")).alias("_name")
     key = ["account_id", "txn_date", "amount"]
-    kept = lookup_join(stored.select("*", name), incoming.select(*key, name), [*key, "_name"], "left_anti")
-    return kept.select(stored.columns).unionByName(incoming)
+    arriving = Lookup(incoming.select(*key, name), [*key, "_name"])
+    return tuple(arriving.join(stored.select("*", name), how).drop("_name") for how in ("left_anti", "left_semi"))
 
 
 def merge_alerts(master: DataFrame, fetched: DataFrame) -> DataFrame:

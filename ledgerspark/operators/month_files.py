@@ -1,6 +1,6 @@
 """Month files: JSON arrays of transactions, one per account and month, named like ``2025-07.json``."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions import strict_json
@@ -65,6 +65,26 @@ def named_files(files: DataFrame) -> DataFrame:
     return files.where(_is_well_named()).withColumn("month_key", _named_month())
 
 
+def misnamed_files(files: DataFrame) -> DataFrame:
+    """The other files, with their ``problem``. Nothing is parsed."""
+    return files.where(~_is_well_named()).withColumn("problem", F.lit("wrong_name"))
+
+
+def latest_files(files: DataFrame) -> DataFrame:
+    """Of the files that share an account and name, that with the highest ``file_id``. Only ids are compared."""
+    name = ["account_id", "file_name"]
+    ranked = files.withColumn("latest_id", F.max("file_id").over(Window.partitionBy(name)))
+    superseded = ranked.where("file_id < latest_id").select("file_id")
+    if superseded.isEmpty():
+        return files
+    return lookup_join(files, superseded, ["file_id"], "left_anti").select(files.columns)
+
+
+def problem_list(inspected: DataFrame) -> DataFrame:
+    """The inspected files that give no records, with the reason."""
+    return inspected.where("problem is not null").select("file_id", "account_id", "file_name", "problem")
+
+
 def file_documents(files: DataFrame) -> DataFrame:
     """Each readable file as one whole text."""
     return readable_files(files).select(
@@ -77,7 +97,8 @@ def file_documents(files: DataFrame) -> DataFrame:
 
 
 def file_drift(files: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Per readable file, the transactions that it shares with the ledger's month, lacks, or holds alone."""
+    """Per readable latest file, the transactions that it shares with the ledger's month, lacks, or holds alone."""
+    files = latest_files(files)
     return element_drift(file_elements(inspect_files(files)), named_files(files).select(FILE_KEY), ledger)
 
 

@@ -1,8 +1,9 @@
 """Published months: their layout, and adding records to them.
 
 A month of an account is one JSON array, however long. A file for each would mean billions of small files, and a row
-for each would have to hold a month of any size. So the arrays are written as ordered text, a folder per month and a
-record per line, and each line starts with its account, month, ``record_no`` and ledger ``seq``, separated by tabs::
+for each would have to hold a month of any size. So the arrays are written as ordered text, a folder per month and
+range of accounts and a record per line. Each line starts with its account, month, ``record_no`` and ledger ``seq``,
+separated by tabs::
 
     7   2025-07   1        [{"date":"2025-07-01",...},
     7   2025-07   2   41   {"date":"2025-07-03",...}]
@@ -21,12 +22,12 @@ from ledgerspark.functions.dates import leading_day
 from ledgerspark.functions.text import or_empty
 from ledgerspark.operators.common import compute_once, with_month_key
 from ledgerspark.operators.merge import transaction_key
-from ledgerspark.operators.month_files import FILE_KEY, record_values
+from ledgerspark.operators.month_files import FILE_KEY, file_elements, record_values
 from ledgerspark.operators.pages import Pages, Sum, over_pages, plan_pages
 
 # SQL for the fields of a line.
 LINE_ACCOUNT, LINE_RECORD_NO, _LINE_SEQ = (f"try_cast(split_part(value, '\\t', {n}) as bigint)" for n in (1, 3, 4))
-LINE_MONTH = "split_part(value, '\\t', 2)"
+_LINE_MONTH = "split_part(value, '\\t', 2)"
 _LINE_RECORD = "nullif(trim(both '[],' from substring_index(value, '\\t', -1)), '')"
 
 ELEMENT_COLUMNS = [*FILE_KEY, "record_no", "seq", "record"]
@@ -76,11 +77,11 @@ def file_pages(records: DataFrame, order: str) -> Pages:
 
 
 def pack_records(records: DataFrame, pages: Pages) -> DataFrame:
-    """Records as published lines, in the order of ``file_pages``. A month's only, null record gives an empty array."""
+    """Records as the lines ``value``, in the order of ``file_pages``. A month's only, null record is an empty array."""
     numbered = over_pages(records, pages, [Sum("record_no", F.lit(1), running=True), Sum("last_no", F.lit(1))])
     keys = (*map(F.col, FILE_KEY), F.expr("if(record is null, null, record_no)"), F.col("seq"))
     fields = (*(or_empty(key.cast("string")) for key in keys), array_text(F.expr("record_no = last_no")))
-    return numbered.select(F.concat_ws("\t", *fields).alias("value"))
+    return numbered.select(*FILE_KEY, F.concat_ws("\t", *fields).alias("value"))
 
 
 def array_text(is_last: Column) -> Column:
@@ -90,15 +91,27 @@ def array_text(is_last: Column) -> Column:
 
 def line_elements(lines: DataFrame) -> DataFrame:
     """Add ``ELEMENT_COLUMNS`` to published lines. The line of an empty array has a null ``record``."""
-    fields = (LINE_ACCOUNT, LINE_MONTH, LINE_RECORD_NO, _LINE_SEQ, _LINE_RECORD)
+    fields = (LINE_ACCOUNT, _LINE_MONTH, LINE_RECORD_NO, _LINE_SEQ, _LINE_RECORD)
     return lines.withColumns({name: F.expr(field) for name, field in zip(ELEMENT_COLUMNS, fields)})
 
 
+def with_file_elements(elements: DataFrame, inspected: DataFrame) -> DataFrame:
+    """Published elements together with those of the readable ones among some inspected files."""
+    return elements.unionByName(file_elements(inspected), allowMissingColumns=True).select(ELEMENT_COLUMNS)
+
+
 def element_records(elements: DataFrame) -> DataFrame:
     """One typed row per record of published months, with its ``record_no`` in the month and its ``seq``."""
     return record_values(elements.where("record is not null").select(ELEMENT_COLUMNS))
 
 
+def scored_records(elements: DataFrame) -> DataFrame:
+    """One row per record that was published from a scored ledger, with all its figures and flags."""
+    records = compute_once(elements.where("record is not null"), fields=F.from_json("record", schemas.SCORED_RECORD))
+    typed = records.select(*FILE_KEY, F.col("record_no").cast("int"), "seq", "fields.*")
+    return typed.drop("month").withColumnsRenamed({"date": "txn_date", "source": "source_tag"})
+
+
 def element_months(elements: DataFrame) -> DataFrame:
     """The account and month of each array, from its first line."""
     return elements.where("coalesce(record_no, 1) = 1").select(FILE_KEY)

@@ -1,81 +1,83 @@
-"""Bringing a scored ledger up to date after a merge, without scoring its history again.
+"""Bringing a scored ledger up to date after a merge, without reading its history.
 
-In arrival order, a row's scores depend on its own month and on the four rows before it in its category. Incoming
-rows, and the rows that they replace, lie in the months that receive rows. So nothing changes for a row that arrived
-before the first row of those months. That position is the account's ``from_seq``, and ``from_month`` is the
-earliest month with a row at or after it. All that is needed of the months before it are their ``month_edges``.
+In arrival order, a row's monthly figures depend on its account's month, and its rolling figures on the four rows before
+it in its category. So a fresh row, however late its date, needs just its month and the ``category_tails``, whose size
+does not grow with the history. Stored rows keep their rolling figures, unless a row before them was replaced. Only for
+such a gap are the ``month_edges`` consulted: they tell which months follow it, and hold the rows that lead up to it.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark import schemas
 from ledgerspark.defaults import ROLLING_ROWS
-from ledgerspark.functions.dates import month_start
-from ledgerspark.operators.anomalies import Thresholds, score_by_arrival
-from ledgerspark.operators.common import dated, top_per_group
-from ledgerspark.operators.merge import latest_transactions, with_provenance
-from ledgerspark.operators.skew import Lookup, lookup_join
+from ledgerspark.operators.anomalies import Thresholds, flag_anomalies, score_by_arrival
+from ledgerspark.operators.common import top_per_group, with_month_key
+from ledgerspark.operators.skew import Lookup
 from ledgerspark.sources.workspace import materialize
 
+_CATEGORY = ["account_id", "category"]
+_MONTH = ["account_id", "month_key"]
+_ROLLING_FIGURES = ("rolling_mean", "rolling_std", "z_score")
 
-def month_edges(scored: DataFrame) -> DataFrame:
-    """Per account and month, each category's last rows, and a row ``is_first`` with the month's first position."""
-    month = month_start(F.col("txn_date")).alias("month")
-    rows = scored.select("seq", "account_id", "txn_date", "amount", "category", month)
-    lasts = top_per_group(rows, ["account_id", "month", "category"], [F.desc("seq")], ROLLING_ROWS - 1, "_from_end")
-    firsts = rows.groupBy("account_id", F.col("month").alias("txn_date")).agg(F.min("seq").alias("seq"))
-    edges = lasts.drop("month", "_from_end").withColumn("is_first", F.lit(False))
-    return edges.unionByName(firsts.withColumn("is_first", F.lit(True)), allowMissingColumns=True)
+
+def month_edges(rows: DataFrame) -> DataFrame:
+    """The last four dated rows of each account, month and category."""
+    return _last_rows(rows, [*_MONTH, "category"])
+
+
+def category_tails(rows: DataFrame) -> DataFrame:
+    """The last four dated rows of each account and category. Those of the ``month_edges`` are the same."""
+    return _last_rows(rows, _CATEGORY)
 
 
 class Rescoring:
-    """What merging some incoming ledger rows, already placed after all stored ones, does to a scored ledger.
+    """What some ``fresh`` dated rows, placed after their accounts' scored ones, do to a scored ledger.
 
-    ``reopened_months`` are those in which scored rows change, written like ``2024-03``. ``has_unscored_accounts`` says
-    whether any rows are for an account without scores; ``rescored`` then needs its ledger rows of all months.
+    ``tails`` are those of the fresh rows' accounts. If fresh rows replace stored ones, give these as ``removed``, with
+    ``edges`` that include their accounts'. ``reopened`` has each account and ``month_key`` in which scores change.
     """
 
-    def __init__(self, edges: DataFrame, incoming: DataFrame):
-        self._incoming, self._edges = incoming, edges
-        reach = materialize(_reach(edges, incoming), "rescoring-reach")
-        self._bounds = Lookup(reach.drop("months"), ["account_id"])
-        months = [row[0] for row in reach.select(F.explode_outer("months")).distinct().collect()]
-        self.reopened_months = sorted(month.isoformat()[:7] for month in months if month)
-        self.has_unscored_accounts = None in months
+    def __init__(
+        self, fresh: DataFrame, tails: DataFrame, removed: DataFrame | None = None, edges: DataFrame | None = None
+    ):
+        self._fresh, self._lead_in, self._removed = with_month_key(fresh), tails, removed
+        months = self._fresh.select(_MONTH)
+        if removed is not None:
+            self._gaps = Lookup(removed.groupBy(_CATEGORY).agg(F.min("seq").alias("first_gap")), _CATEGORY)
+            around = self._gaps.join(edges, "inner")
+            months = months.union(around.where("seq > first_gap").select(_MONTH))
+            self._lead_in = tails.union(around.select(tails.columns)).distinct()
+        self.reopened = materialize(months.distinct(), "reopened-months")
+        self._reopened = Lookup(self.reopened, _MONTH)
 
-    def unchanged(self, scored: DataFrame) -> DataFrame:
-        """Those of some scored rows that stay as they are."""
-        return self._bounds.join(scored, "left").where("from_seq is null or seq < from_seq").select(scored.columns)
+    def unchanged(self, rows: DataFrame) -> DataFrame:
+        """Those of some scored rows, or of their edges, that stay as they are."""
+        return self._reopened.join(with_month_key(rows), "left_anti").select(rows.columns)
 
-    def rescored(self, ledger: DataFrame, budgets: DataFrame, thresholds: Thresholds) -> DataFrame:
-        """The rows that take the place of all others, given the ledger as it was before the merge.
+    def rows_to_score(self, scored: DataFrame) -> DataFrame:
+        """All rows of the reopened months after the merge, and marked ``is_lead_in`` the others that they depend on.
 
-        Reopened months come from the ledger, because the merge compares names as written and scoring trims them.
+        Their ``category_tails`` are the new ones of their accounts.
         """
-        touched = self._bounds.join(with_provenance(dated(ledger)).unionByName(self._incoming), "inner")
-        reopened = latest_transactions(touched.where("from_month is null or txn_date >= from_month"))
-        closed = self._bounds.join(self._edges.where("not is_first"), "inner").where("txn_date < from_month")
-        lead_in = top_per_group(closed, ["account_id", "category"], [F.desc("seq")], ROLLING_ROWS - 1, "_from_end")
-        rows = reopened.unionByName(lead_in.drop("_from_end", "is_first"), allowMissingColumns=True)
-        scored = score_by_arrival(materialize(rows, "rows-to-score"), budgets, thresholds)
-        return scored.where("from_seq is null or seq >= from_seq").drop("from_seq", "from_month")
-
-
-def _reach(edges: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Per touched account, ``from_seq``, ``from_month`` and the reopened ``months``; all null if it has no scores."""
-    touched = lookup_join(edges, incoming.select("account_id").distinct(), ["account_id"], "left_semi")
-    place = ["account_id", "txn_date", "seq"]
-    rows = touched.select(*place, F.lit(True).alias("is_scored")).union(incoming.select(*place, F.lit(False)))
-    months = rows.groupBy("account_id", month_start(F.col("txn_date")).alias("month")).agg(
-        F.min("seq").alias("first_seq"),
-        F.max("seq").alias("last_seq"),
-        F.bool_or("is_scored").alias("has_scores"),
-        F.bool_or(~F.col("is_scored")).alias("receives_rows"),
-    )
-    earliest = F.expr("min(if(receives_rows, first_seq, null))").over(Window.partitionBy("account_id"))
-    accounts = months.withColumn("earliest", earliest).groupBy("account_id")
-    reach = accounts.agg(
-        F.expr("if(bool_or(has_scores), min(earliest), null)").alias("from_seq"),
-        F.expr("if(bool_or(has_scores), collect_set(if(last_seq >= earliest, month, null)), null)").alias("months"),
-    )
-    return reach.withColumn("from_month", F.array_min("months"))
+        stored = self._reopened.join(with_month_key(scored), "left_semi")
+        still_right = F.struct(*_ROLLING_FIGURES)
+        if self._removed is not None:
+            stored = self._gaps.join(stored.join(self._removed.select("seq"), "seq", "left_anti"), "left")
+            still_right = F.when(F.expr("first_gap is null or seq < first_gap"), still_right)
+        rows = stored.select(*self._fresh.columns, still_right.alias("still_right"))
+        rows = rows.unionByName(self._fresh, allowMissingColumns=True).withColumn("is_lead_in", F.lit(False))
+        lead_in = self.unchanged(self._lead_in).withColumn("is_lead_in", F.lit(True))
+        return materialize(rows.unionByName(lead_in, allowMissingColumns=True), "rows-to-score")
+
+
+def rescore(rows: DataFrame, budgets: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """The scored rows of the reopened months, from ``Rescoring.rows_to_score``."""
+    scored = score_by_arrival(rows, budgets).where("not is_lead_in")
+    figures = {name: F.coalesce(f"still_right.{name}", name) for name in _ROLLING_FIGURES}
+    return flag_anomalies(scored.withColumns(figures), thresholds).drop("still_right", "is_lead_in", "month_key")
+
+
+def _last_rows(rows: DataFrame, group: list[str]) -> DataFrame:
+    narrow = with_month_key(rows).select(schemas.column_names(schemas.LEAD_IN))
+    return top_per_group(narrow, group, [F.desc("seq")], ROLLING_ROWS - 1, "_from_end").drop("_from_end")

@@ -18,21 +18,47 @@ from ledgerspark.plans.state import (
     place_in,
     retag_published,
 )
+from ledgerspark.sources.folders import list_files
 from ledgerspark.sources.outputs import Outputs
-from ledgerspark.sources.store import Store
+from ledgerspark.sources.store import Store, Table
 from ledgerspark.sources.tables import Tables
 from ledgerspark.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+FETCHED_FILES = Table("fetched_mail_files", "path string, length bigint, modified bigint, bank string")
 
-def fetch_into_master(store: Store, tables: Tables, bank: Bank = DEFAULT_BANK) -> tuple[DataFrame, dict[str, int]]:
+
+class MailCursor:
+    """The files of landed mail that no earlier fetch into a store has read. No other file is opened.
+
+    A file counts as new again if its size or time has changed, or if it was read for another bank. Only the new files'
+    names come to the driver, which needs them to plan their scan.
+    """
+
+    def __init__(self, store: Store, tables: Tables, bank: Bank = DEFAULT_BANK):
+        self._store, self._tables, self._bank = store, tables, bank
+        landed = list_files(tables.spark, tables.path("alert_messages")).withColumn("bank", F.lit(repr(bank)))
+        self._files = landed.join(store.read(FETCHED_FILES), landed.columns, "left_anti").toArrow()
+
+    def transactions(self) -> DataFrame:
+        """The categorised transactions in the new files."""
+        sizes = dict(zip(self._files["path"].to_pylist(), self._files["length"].to_pylist()))
+        return alert_transactions(self._tables.messages_in(sizes), self._tables.rules(), self._bank)
+
+    def advance(self) -> None:
+        """Count the new files as read. That takes effect with the commit of what was made of them."""
+        if self._files.num_rows:
+            self._store.append(FETCHED_FILES, self._store.spark.createDataFrame(self._files).coalesce(1))
+
+
+def fetch_into_master(store: Store, transactions: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     """Merge the mail's transactions into the master, without committing. Returns the unseen ones, and counts.
 
     The first fetch collapses the master's own repeats. Later ones read only the mail's months and append. If the mail
     holds no transaction, the master is left as it is.
     """
-    fetched = materialize(alert_transactions(tables.messages(), tables.rules(), bank), "fetched")
+    fetched = materialize(transactions, "fetched")
     extracted_rows = fetched.count()
     if not extracted_rows:
         return fetched, {"extracted_rows": 0, "new_alerts": 0}
@@ -54,12 +80,14 @@ def append_unseen(store: Store, fetched: DataFrame) -> DataFrame:
 
 
 def fetch_alerts(tables: Tables, folder: str, bank: Bank = DEFAULT_BANK) -> DataFrame:
-    """Merge the transactions in the landed mail into the stored alert master, and return the master."""
+    """Merge the transactions in the newly landed mail into the stored alert master, and return the master."""
     store = open_state(tables, folder, MASTER)
-    unseen, counts = fetch_into_master(store, tables, bank)
+    mail = MailCursor(store, tables, bank)
+    unseen, counts = fetch_into_master(store, mail.transactions())
     log.info("fetched alerts: %s", counts)
     if not counts["extracted_rows"]:
         return merge.merge_alerts(store.read(MASTER), unseen)
+    mail.advance()
     store.commit(fetch_counts=counts)
     return store.read(MASTER)
 

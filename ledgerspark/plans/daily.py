@@ -1,10 +1,10 @@
-"""The daily job: landed mail to the alert master, the merged and scored ledger, and the published months.
+"""The daily job: landed mail to the alert master, the merged and scored ledger, published months and an evaluation.
 
 Each stage commits its tables together with the note that it has finished. A run that stops or fails therefore
 leaves the state of its last finished stage, and the next call continues from there.
 
 The first run scores all history, as does one after the budgets or thresholds have changed. Any other run reaches
-the same scores by reading and writing only the months that its rows reopen.
+the same scores by opening only new mail files, and reading and writing only the months that its rows reopen.
 """
 
 import logging
@@ -21,8 +21,8 @@ from ledgerspark.operators.common import dated, with_month_key
 from ledgerspark.operators.month_files import FILE_KEY
 from ledgerspark.operators.month_lines import describe_months
 from ledgerspark.plans import scoring
-from ledgerspark.plans.alerts import fetch_into_master
-from ledgerspark.plans.publishing import published_elements, unpublished_rows, upsert_months
+from ledgerspark.plans.alerts import MailCursor, fetch_into_master
+from ledgerspark.plans.publishing import publish_all, published_elements, unpublished_rows, upsert_months
 from ledgerspark.plans.state import (
     FULLY_SCORED,
     LEDGER,
@@ -40,7 +40,9 @@ from ledgerspark.sources.workspace import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
-STAGES = ("recover", "fetch", "score", "publish", "retag")
+STAGES = ("recover", "fetch", "score", "publish", "retag", "evaluate")
+# A progress note: the ledger's historical rows are in no month yet, so the next run publishes all rows.
+NOTHING_PUBLISHED = "nothing_published"
 
 # The rows that the current run merges into the ledger, and the rows that it has published.
 INCREMENT = Table("increment", schemas.STORED_LEDGER)
@@ -103,7 +105,9 @@ class _Stages:
 
     def fetch(self) -> dict[str, int]:
         left_over = merge.unmerged_alerts(self.store.read(MASTER, NEW_ROWS))
-        unseen, counts = fetch_into_master(self.store, self.tables, self.bank)
+        mail = MailCursor(self.store, self.tables, self.bank)
+        unseen, counts = fetch_into_master(self.store, mail.transactions())
+        mail.advance()
         increment = merge.as_ledger_rows(unseen, "message_id", "alert")
         self.store.replace(INCREMENT, merge.line_up(left_over, increment) if self.takes_up_new_rows else increment)
         return counts
@@ -117,10 +121,18 @@ class _Stages:
             if not increment.isEmpty():
                 distinct = materialize(merge.latest_transactions(increment), "increment")
                 scoring.upsert_and_rescore(store, distinct, budgets)
-        return scoring.evaluate_scores(store)
+        return scoring.count_new_scores(store)
 
     def publish(self) -> None:
-        self.store.append(RECEIPTS, upsert_months(self.store, self.tables, self.store.read(SCORED, NEW_ROWS)))
+        store, new_rows = self.store, self.store.read(SCORED, NEW_ROWS)
+        if store.progress.pop(NOTHING_PUBLISHED, False):
+            publish_all(store, store.read(SCORED))
+            store.append(RECEIPTS, new_rows.withColumn("is_added", F.lit(True)))
+        elif store.folders(SCORED, NEW_ROWS):
+            store.append(RECEIPTS, upsert_months(store, self.tables, new_rows))
 
     def retag(self) -> None:
         retag_published(self.store, MASTER, LEDGER, SCORED)
+
+    def evaluate(self) -> dict[str, int]:
+        return scoring.evaluate_scores(self.store)

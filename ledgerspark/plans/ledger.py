@@ -9,7 +9,16 @@ from ledgerspark.operators.categories import categorize, classify
 from ledgerspark.operators.features import add_features
 from ledgerspark.operators.rollups import mark_test_rows
 from ledgerspark.operators.statements import load_transactions
-from ledgerspark.plans.state import FULLY_SCORED, LEDGER, MASTER, MONTH_EDGES, NEW_ROWS, SCORED, open_state
+from ledgerspark.plans.state import (
+    CATEGORY_TAILS,
+    FULLY_SCORED,
+    LEDGER,
+    MASTER,
+    MONTH_EDGES,
+    NEW_ROWS,
+    SCORED,
+    open_state,
+)
 from ledgerspark.sources.outputs import Outputs
 from ledgerspark.sources.store import Store
 from ledgerspark.sources.tables import Tables
@@ -64,7 +73,7 @@ def split_ledger(tables: Tables, folder: str, test_share: float = 0.2, seed: int
 
 def _commit_unscored(store: Store) -> None:
     """Commit a changed ledger. Stored scores no longer describe it, so they are dropped until the next scoring."""
-    store.clear(SCORED)
-    store.clear(MONTH_EDGES)
+    for table in (SCORED, MONTH_EDGES, CATEGORY_TAILS):
+        store.clear(table)
     store.progress.pop(FULLY_SCORED, None)
     store.commit()

@@ -11,17 +11,20 @@ from ledgerspark.operators.month_files import FILE_KEY
 from ledgerspark.operators.skew import Lookup, lookup_join
 from ledgerspark.plans.scoring import saved_thresholds
 from ledgerspark.plans.state import (
+    ALL_UNINDEXED,
     LEDGER,
     MONTHS,
     MONTHS_REBUILT,
     SCORED,
     SET_ASIDE,
+    UNINDEXED_MONTHS,
+    current_months,
     open_state,
     retag_published,
-    standing_files,
 )
 from ledgerspark.sources.outputs import Outputs
-from ledgerspark.sources.store import Store, partitions_of
+from ledgerspark.sources.ranges import AccountRanges
+from ledgerspark.sources.store import Store
 from ledgerspark.sources.tables import Tables
 from ledgerspark.sources.workspace import materialize
 
@@ -30,28 +33,33 @@ def upsert_months(store: Store, tables: Tables, rows: DataFrame) -> DataFrame:
     """Add dated ledger rows, which are read more than once, to their published months, without committing.
 
     Of the input's month files only the touched ones are parsed, and unreadable ones among them are set aside. Only the
-    folders of months that change are rewritten, and in them the lines of other accounts are copied unparsed. Returns
-    the rows with ``is_added``, which is false where the month already held the transaction.
+    account ranges in which a month changes are rewritten, and in them the lines of other accounts are copied unparsed.
+    Returns the rows with ``is_added``, which is false where the month already held the transaction.
     """
     added = month_lines.ledger_records(rows)
-    own, files = _months_of(store, tables, rows)
+    own, files = current_months(store, tables, with_month_key(rows))
     inspected = month_files.inspect_files(files)
     inspected = materialize(inspected.withColumn("file_text", F.expr("if(problem is null, null, file_text)")), "files")
     if not (unreadable := inspected.where("problem is not null")).isEmpty():
         store.append(SET_ASIDE, unreadable)
-    stored = month_lines.element_records(_with_files(own, inspected))
+    stored = month_lines.element_records(month_lines.with_file_elements(own, inspected))
     records = materialize(month_lines.upsert_records(stored, added), "month-records")
-    months = partitions_of(records.where("is_change"), "month_key")
-    if months:
-        changed = records.where(F.col("month_key").isin(months))
-        _replace_lines(store, months, added.select(FILE_KEY).distinct(), changed, "position")
+    _replace_lines(store, records.where("is_change").select(FILE_KEY).distinct(), records, "position")
     return rows.join(records.where("is_added").select("seq", "is_added"), "seq", "left").fillna(False, ["is_added"])
 
 
 def published_elements(store: Store, tables: Tables, rows: DataFrame) -> DataFrame:
     """The elements of the published months of some ledger rows' accounts. Other months are not read."""
-    own, files = _months_of(store, tables, rows)
-    return _with_files(own, month_files.inspect_files(files))
+    own, files = current_months(store, tables, with_month_key(rows))
+    return month_lines.with_file_elements(own, month_files.inspect_files(files))
+
+
+def publish_all(store: Store, scored: DataFrame) -> DataFrame:
+    """Put a scored ledger, in arrival order, in the place of all months, without committing. Returns their lines."""
+    records = month_lines.ledger_records(scored)
+    lines = month_lines.pack_records(records, month_lines.file_pages(records, "seq"))
+    store.progress[MONTHS_REBUILT] = store.notes(UNINDEXED_MONTHS)[ALL_UNINDEXED] = True
+    return AccountRanges(store, MONTHS).replace(lines)
 
 
 def unpublished_rows(store: Store, budgets: DataFrame) -> DataFrame:
@@ -80,11 +88,9 @@ def publish_new_rows(tables: Tables, folder: str) -> DataFrame:
 def rebuild_months(tables: Tables, folder: str) -> DataFrame:
     """Replace all published months by the scored ledger, in arrival order. Describes each month as read back."""
     store = open_state(tables, folder, LEDGER)
-    ledger = store.read(LEDGER)
-    scored = score_by_date(ledger, tables.budgets(), saved_thresholds(tables.spark, folder))
-    pages = month_lines.file_pages(with_month_key(ledger), "seq")
-    lines = store.replace(MONTHS, month_lines.pack_records(month_lines.ledger_records(scored), pages))
-    store.commit(**{MONTHS_REBUILT: True})
+    scored = score_by_date(store.read(LEDGER), tables.budgets(), saved_thresholds(tables.spark, folder))
+    lines = publish_all(store, materialize(scored, "scored"))
+    store.commit()
     return month_lines.describe_months(month_lines.line_elements(lines))
 
 
@@ -95,17 +101,17 @@ def refresh_stale_months(tables: Tables, folder: str) -> DataFrame:
     """
     store = open_state(tables, folder, LEDGER)
     ledger = store.read(LEDGER)
-    own, files = month_lines.line_elements(store.read(MONTHS)), standing_files(store, tables)
+    own, files = current_months(store, tables)
     published = month_lines.element_months(own).union(files.select(FILE_KEY))
-    drift = month_files.element_drift(_with_files(own, month_files.inspect_files(files)), published, ledger)
+    elements = month_lines.with_file_elements(own, month_files.inspect_files(files))
+    drift = month_files.element_drift(elements, published, ledger)
     stale = materialize(drift.where("is_stale").select(FILE_KEY), "stale-months")
-    months = partitions_of(stale, "month_key")
 
     histories = lookup_join(ledger, stale.select("account_id").distinct(), ["account_id"], "left_semi")
     scored = score_by_date(histories, tables.budgets(), saved_thresholds(tables.spark, folder))
     records = materialize(lookup_join(month_lines.ledger_records(scored), stale, FILE_KEY, "left_semi"), "records")
     emptied = stale.join(records.select(FILE_KEY).distinct(), FILE_KEY, "left_anti")
-    written = _replace_lines(store, months, stale, records.unionByName(emptied, allowMissingColumns=True), "seq")
+    written = _replace_lines(store, stale, records.unionByName(emptied, allowMissingColumns=True), "seq")
     store.commit()
     return month_lines.describe_months(lookup_join(month_lines.line_elements(written), stale, FILE_KEY, "left_semi"))
 
@@ -135,28 +141,20 @@ def export_records(tables: Tables, folder: str) -> DataFrame:
 def scan_month_records(tables: Tables, folder: str) -> DataFrame:
     """Read the month files back into typed rows, and list those that give none in ``month_file_problems``."""
     files = tables.month_files()
-    problems = month_files.inspect_files(files).where("problem is not null")
-    Outputs(tables.spark, folder).write_csv(
-        "month_file_problems", problems.select("file_id", "account_id", "file_name", "problem")
-    )
+    problems = month_files.problem_list(month_files.inspect_files(files))
+    Outputs(tables.spark, folder).write_csv("month_file_problems", problems)
     return month_files.file_records(files)
 
 
-def _months_of(store: Store, tables: Tables, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """For the accounts and months of some ledger rows: the elements published here, and the standing input files."""
-    wanted = with_month_key(rows).select(FILE_KEY)
-    months, keys = partitions_of(wanted, "month_key"), Lookup(wanted.distinct(), FILE_KEY)
-    own, files = month_lines.line_elements(store.read(MONTHS, months)), standing_files(store, tables, months)
-    return keys.join(own, "left_semi"), keys.join(files, "left_semi")
-
-
-def _with_files(elements: DataFrame, inspected: DataFrame) -> DataFrame:
-    both = elements.unionByName(month_files.file_elements(inspected), allowMissingColumns=True)
-    return both.select(month_lines.ELEMENT_COLUMNS)
-
-
-def _replace_lines(store: Store, months: list[str], files: DataFrame, records: DataFrame, order: str) -> DataFrame:
-    """Within the months, replace the lines of the accounts in ``files`` by the records. Returns the months' lines."""
-    packed = month_lines.pack_records(records, month_lines.file_pages(records, order))
-    others = lookup_join(month_lines.line_elements(store.read(MONTHS, months)), files, FILE_KEY, "left_anti")
-    return store.replace(MONTHS, packed.union(others.select("value")), months)
+def _replace_lines(store: Store, months: DataFrame, records: DataFrame, order: str) -> DataFrame:
+    """Replace the lines of some accounts' ``months`` by their records. Returns the lines of the rewritten ranges."""
+    ranges = AccountRanges(store, MONTHS)
+    parts = ranges.holding(months)
+    if not parts:
+        return store.read(MONTHS, parts)
+    replaced = Lookup(months, FILE_KEY)
+    packed = month_lines.pack_records(replaced.join(records, "left_semi"), month_lines.file_pages(records, order))
+    others = replaced.join(month_lines.line_elements(store.read(MONTHS, parts)), "left_anti")
+    if store.has(UNINDEXED_MONTHS):
+        store.append(UNINDEXED_MONTHS, months)
+    return ranges.replace(packed.union(others.select(packed.columns)), parts)

@@ -1,22 +1,23 @@
 """Jobs that score the ledger, tune the detector and keep the anomaly logs."""
 
 import logging
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark import schemas
-from ledgerspark.functions.dates import month_key
 from ledgerspark.operators import anomalies, evaluation, merge
 from ledgerspark.operators.alerts import DEFAULT_BANK, Bank, alert_transactions
 from ledgerspark.operators.anomalies import Thresholds
+from ledgerspark.operators.common import dated
 from ledgerspark.operators.features import add_features
-from ledgerspark.operators.rescoring import Rescoring, month_edges
+from ledgerspark.operators.rescoring import Rescoring, category_tails, month_edges, rescore
 from ledgerspark.operators.revisions import flags_on_arrival
-from ledgerspark.operators.rollups import monthly_anomaly_counts
+from ledgerspark.operators.skew import Lookup, lookup_join
 from ledgerspark.plans.state import (
+    CATEGORY_TAILS,
     FULLY_SCORED,
     LEDGER,
     MASTER,
@@ -29,7 +30,9 @@ from ledgerspark.plans.state import (
     parts_holding,
     place_in,
 )
+from ledgerspark.session import run_together
 from ledgerspark.sources.outputs import Outputs
+from ledgerspark.sources.ranges import AccountRanges, period_of
 from ledgerspark.sources.store import Partitioning, Store, Table, by_quarter, partitions_of
 from ledgerspark.sources.tables import Tables
 from ledgerspark.sources.workspace import materialize
@@ -42,6 +45,9 @@ MONTHLY_COUNTS = Table(
     "monthly_anomaly_counts", schemas.MONTHLY_COUNTS, Partitioning("month", "left(string(month_start), 7)")
 )
 MONTHLY_LEVELS = Table("monthly_threshold_levels", schemas.MONTHLY_LEVELS)
+ACCOUNT_SWEEP = Table("account_threshold_sweep", schemas.ACCOUNT_SWEEP)
+# Each month's histogram is written beside its counts, so that one aggregate gives both. Other readers skip it.
+_COUNTS_AND_LEVELS = replace(MONTHLY_COUNTS, schema=schemas.MONTHLY_COUNTS_AND_LEVELS)
 
 # A note on the scored table: the months that changed since it was last evaluated. Without the note, all did.
 _UNEVALUATED = "unevaluated_months"
@@ -67,58 +73,92 @@ def merge_and_rescore_all(store: Store, incoming: DataFrame, budgets: DataFrame)
     """Merge incoming ledger rows into the stored ledger and score all of it again, without committing."""
     merged = store.replace(LEDGER, merge.latest_transactions(merge.line_up_ledger(store.read(LEDGER), incoming)))
     scored = anomalies.score_by_arrival(merged, budgets, saved_thresholds(store.spark, store.folder))
-    store.replace(MONTH_EDGES, month_edges(store.replace(SCORED, scored)))
-    last_position(store, LEDGER)
+    run_together(
+        store.spark,
+        lambda: store.replace(SCORED, scored),
+        lambda: AccountRanges(store, MONTH_EDGES).replace(month_edges(merged)),
+        lambda: AccountRanges(store, CATEGORY_TAILS).replace(category_tails(merged)),
+        lambda: last_position(store, LEDGER),
+    )
     store.progress[FULLY_SCORED] = scoring_basis(store, budgets)
 
 
 def upsert_and_rescore(store: Store, incoming: DataFrame, budgets: DataFrame) -> DataFrame:
     """Upsert distinct, dated ledger rows and rescore only what they can change, without committing.
 
-    Months before the first reopened one are not read, and only those that change are rewritten. The exception is
-    an account whose history has not been scored yet: it is scored whole. Other accounts stay as they are. The rows
-    are read more than once. Returns them scored.
+    Of the history, only the rows' own months and their accounts' ranges of ``category_tails`` are read. A row that
+    replaces a scored one also takes its account's ranges of ``month_edges`` and the months that follow it. An account
+    whose history has not been scored yet is scored whole. The rows are read more than once. Returns them scored.
     """
     last_seq = last_position(store, LEDGER)
-    incoming, months = place_in(store, LEDGER, incoming), months_of(incoming)
-    change = Rescoring(store.read(MONTH_EDGES), incoming)
-    needs_history = change.has_unscored_accounts and FULLY_SCORED not in store.progress
-    recent = [part for part in store.partitions(LEDGER) if part >= min(change.reopened_months + months)]
-    ledger, parts = store.read(LEDGER, None if needs_history else recent), parts_holding(months)
-    store.replace(LEDGER, merge.replace_transactions(store.read(LEDGER, parts), incoming), parts)
-
-    parts = parts_holding(change.reopened_months)
-    rescored = change.rescored(ledger, budgets, saved_thresholds(store.spark, store.folder))
-    written = store.replace(SCORED, change.unchanged(store.read(SCORED, parts)).unionByName(rescored), parts)
-    months = months_of(written) if needs_history else sorted({*months, *change.reopened_months})
-    store.replace(MONTH_EDGES, month_edges(store.read(SCORED, parts_holding(months))), months)
+    incoming, parts = place_in(store, LEDGER, incoming), parts_holding(months_of(incoming))
+    tails, edges = AccountRanges(store, CATEGORY_TAILS), AccountRanges(store, MONTH_EDGES)
+    tail_parts, accounts = tails.of_accounts(incoming), incoming.select("account_id").distinct()
+    stored_tails, touched = store.read(CATEGORY_TAILS, tail_parts), Lookup(accounts, ["account_id"])
+    own_tails = touched.join(stored_tails, "left_semi")
+    staying, removed = merge.split_replaced(store.read(LEDGER, parts), incoming)
+    store.replace(LEDGER, staying.unionByName(incoming), parts)
+
+    fresh = incoming
+    unscored = accounts.join(own_tails, "account_id", "left_anti")
+    if FULLY_SCORED not in store.progress and not unscored.isEmpty():
+        history = lookup_join(store.read(LEDGER).where(F.col("seq") <= last_seq), unscored, ["account_id"], "left_semi")
+        fresh = fresh.unionByName(merge.latest_transactions(merge.with_provenance(dated(history))))
+    if not tail_parts or removed.isEmpty():
+        change = Rescoring(fresh, own_tails)
+    else:
+        removed = materialize(removed, "replaced-rows")
+        change = Rescoring(fresh, own_tails, removed, store.read(MONTH_EDGES, edges.of_accounts(removed)))
+
+    edge_parts = edges.holding(change.reopened)
+    months = sorted({*map(period_of, edge_parts)})
+    scored = store.read(SCORED, parts_holding(months))
+    rows = change.rows_to_score(scored)
+    rescored = rescore(rows, budgets, saved_thresholds(store.spark, store.folder))
+    other_edges = change.unchanged(store.read(MONTH_EDGES, edge_parts))
+    run_together(
+        store.spark,
+        lambda: store.replace(SCORED, change.unchanged(scored).unionByName(rescored), parts_holding(months)),
+        lambda: edges.replace(other_edges.unionByName(month_edges(rows.where("not is_lead_in"))), edge_parts),
+        lambda: tails.replace(touched.join(stored_tails, "left_anti").unionByName(category_tails(rows)), tail_parts),
+    )
     if _UNEVALUATED in (notes := store.notes(SCORED)):
         notes[_UNEVALUATED] = sorted({*notes[_UNEVALUATED], *months})
-    return store.read(SCORED, NEW_ROWS).where(F.col("seq") > last_seq)
+    return store.read(SCORED, parts).where(F.col("seq") > last_seq)
+
+
+def count_new_scores(store: Store) -> dict[str, int]:
+    """The counts of the scored rows that are new, and of those among them that are flagged."""
+    new = store.read(SCORED, NEW_ROWS).where(merge.is_new())
+    return new.selectExpr("count(*) as new_rows", "count_if(any_anomaly) as newly_flagged_rows").first().asDict()
 
 
 def evaluate_scores(store: Store) -> dict[str, int]:
-    """Bring ``monthly_anomaly_counts`` and ``threshold_sweep`` up to date with the scores, without committing.
+    """Bring the evaluation up to date with the stored scores, without committing. Returns the count of scored rows.
 
-    The sweep is the agreement of 18 settings with the default flags. Both are kept by month, and only rescored months
-    are read. Returns the counts of all scored rows, of the new ones, and of the new ones that are flagged.
+    It consists of ``monthly_anomaly_counts``, of ``account_threshold_sweep`` with the agreement of 18 settings with
+    each account's scored flags, and of ``threshold_sweep`` with their agreement with the default flags over all
+    accounts. Only the months that were rescored since the last evaluation are read.
     """
     months = store.notes(SCORED).get(_UNEVALUATED)
     if months != []:
+        if months is None:
+            for table in (MONTHLY_COUNTS, MONTHLY_LEVELS, ACCOUNT_SWEEP):
+                store.clear(table)
+        before = store.read(_COUNTS_AND_LEVELS, months)
         scored = store.read(SCORED, months and parts_holding(months))
-        store.replace(MONTHLY_COUNTS, monthly_anomaly_counts(scored), months)
-        by_default, month = anomalies.flag_anomalies(scored), month_key(F.col("txn_date")).alias("month_key")
-        levels = evaluation.level_histogram(by_default, "any_anomaly", evaluation.SWEEP_GRID, month)
-        if months:
-            levels = levels.unionByName(store.read(MONTHLY_LEVELS).where(~F.col("month_key").isin(months)))
-        store.replace(MONTHLY_LEVELS, levels.hint("rebalance"))
-        sweep = evaluation.sweep_histogram(store.read(MONTHLY_LEVELS), evaluation.SWEEP_GRID)
-        Outputs(store.spark, store.folder).write_csv("threshold_sweep", sweep)
+        after = store.replace(_COUNTS_AND_LEVELS, evaluation.monthly_levels(scored), months)
+
+        def sweep_all_accounts() -> None:
+            others = store.read(MONTHLY_LEVELS).where(~F.col("month_key").isin(months or []))
+            levels = store.replace(MONTHLY_LEVELS, others.union(evaluation.levels_by_month(after)).hint("rebalance"))
+            sweep = evaluation.sweep_histogram(levels, evaluation.SWEEP_GRID)
+            Outputs(store.spark, store.folder).write_csv("threshold_sweep", sweep)
+
+        revised = evaluation.revise_account_sweep(store.read(ACCOUNT_SWEEP), before, after)
+        run_together(store.spark, sweep_all_accounts, lambda: store.replace(ACCOUNT_SWEEP, revised))
         store.notes(SCORED)[_UNEVALUATED] = []
-    new = store.read(SCORED, NEW_ROWS).where(merge.is_new()).selectExpr("0", "1", "int(any_anomaly)")
-    tallies = new.union(store.read(MONTHLY_LEVELS).selectExpr("count", "0", "0"))
-    names = ("scored_rows", "new_rows", "newly_flagged_rows")
-    return {name: total or 0 for name, total in zip(names, tallies.toDF(*names).agg(*map(F.sum, names)).first())}
+    return store.read(MONTHLY_LEVELS).selectExpr("zeroifnull(sum(count)) as scored_rows").first().asDict()
 
 
 def score_ledger(tables: Tables, folder: str) -> DataFrame:
@@ -133,7 +173,7 @@ def score_ledger(tables: Tables, folder: str) -> DataFrame:
         thresholds = saved_thresholds(tables.spark, folder)
         return anomalies.merge_and_score(store.read(LEDGER), incoming, tables.budgets(), thresholds)
     merge_and_rescore_all(store, incoming, tables.budgets())
-    counts = evaluate_scores(store)
+    counts = evaluate_scores(store) | count_new_scores(store)
     store.commit(scoring_counts=counts)
     log.info("scored the ledger: %s", counts)
     return store.read(SCORED)

@@ -1,7 +1,8 @@
 """The tables that jobs keep in a state folder, and how a new folder gets its first content."""
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,9 @@ from ledgerspark import schemas
 from ledgerspark.operators import month_files, month_lines
 from ledgerspark.operators.merge import mark_processed, place_after
 from ledgerspark.operators.month_files import FILE_KEY
-from ledgerspark.operators.skew import lookup_join
+from ledgerspark.operators.skew import Lookup, lookup_join
+from ledgerspark.session import run_together
+from ledgerspark.sources.ranges import ACCOUNT_RANGES, MONTH_RANGES, AccountRanges, period_of
 from ledgerspark.sources.store import Partitioning, Store, Table, partitions_of
 from ledgerspark.sources.tables import Tables
 
@@ -31,14 +34,18 @@ NEW_ROWS = _NewRows()
 MASTER = Table("alert_master", schemas.STORED_MASTER, BY_TAG_AND_MONTH)
 LEDGER = Table("ledger_entries", schemas.STORED_LEDGER, BY_TAG_AND_MONTH)
 SCORED = Table("scored_ledger", schemas.SCORED_LEDGER, BY_TAG_AND_MONTH)
-MONTH_EDGES = Table("month_edges", schemas.MONTH_EDGES, BY_MONTH)
+MONTH_EDGES = Table("month_edges", schemas.LEAD_IN, MONTH_RANGES)
+CATEGORY_TAILS = Table("category_tails", schemas.LEAD_IN, ACCOUNT_RANGES)
 MONTHS = Table(
     "published_months",
     "value string",
-    Partitioning("month", month_lines.LINE_MONTH, (month_lines.LINE_ACCOUNT, month_lines.LINE_RECORD_NO)),
+    replace(MONTH_RANGES, order=(month_lines.LINE_ACCOUNT, month_lines.LINE_RECORD_NO)),
     format="text",
 )
 SET_ASIDE = Table("set_aside_files", f"{schemas.MONTH_FILES}, problem string")
+# The months published since the search index was last written; kept only once there is one. A note says if all were.
+UNINDEXED_MONTHS = Table("unindexed_months", "account_id bigint, month_key string")
+ALL_UNINDEXED = "all"
 
 # A progress note: every dated ledger row has its scores, and with which budgets and thresholds they were made.
 FULLY_SCORED = "fully_scored"
@@ -64,22 +71,21 @@ class CurrentTables(Tables):
         store = Store(self.spark, self.state_folder)
         if not store.has(MONTHS):
             return super().month_files()
-        own = month_lines.element_files(month_lines.line_elements(store.read(MONTHS)))
-        return own.unionByName(standing_files(store, self).drop("month_key"))
+        elements, files = current_months(store, self)
+        return month_lines.element_files(elements).unionByName(files.drop("month_key"))
 
     def month_records(self) -> DataFrame:
-        store = Store(self.spark, self.state_folder)
-        own = month_lines.element_records(month_lines.line_elements(store.read(MONTHS))).drop("seq")
-        standing = month_files.file_records(standing_files(store, self))
-        return standing.unionByName(own.select("*", month_lines.published_file_id()))
+        elements, files = current_months(Store(self.spark, self.state_folder), self)
+        own = month_lines.element_records(elements).drop("seq")
+        return month_files.file_records(files).unionByName(own.select("*", month_lines.published_file_id()))
 
     def month_pieces(self) -> DataFrame:
         store = Store(self.spark, self.state_folder)
         if not store.has(MONTHS):
             return super().month_pieces()
-        elements = month_lines.line_elements(store.read(MONTHS))
+        elements, files = current_months(store, self)
         own = elements.select(month_lines.published_file_id(), *FILE_KEY, F.col("record").alias("doc_text"))
-        return own.unionByName(month_files.file_documents(standing_files(store, self)).select(own.columns))
+        return own.unionByName(month_files.file_documents(files).select(own.columns))
 
 
 def open_state(tables: Tables, folder: str, *needed: Table) -> Store:
@@ -94,18 +100,29 @@ def open_state(tables: Tables, folder: str, *needed: Table) -> Store:
     return store
 
 
-def standing_files(store: Store, tables: Tables, months: Collection[str] | None = None) -> DataFrame:
-    """The input's month files, of some months or all, whose place no published month has taken. Nothing is parsed."""
+def input_files(store: Store, tables: Tables) -> DataFrame:
+    """The input's month files; none once all months have been published afresh."""
     if store.progress.get(MONTHS_REBUILT) or not tables.has("month_files"):
-        return month_files.named_files(store.read(Table("no_files", schemas.MONTH_FILES)))
-    files = Tables.month_files(tables)
-    if months is not None:
-        files = files.where(F.col("file_name").isin([f"{month}.json" for month in months]))
-    files = month_files.named_files(files)
-    if not store.folders(MONTHS, months):
-        return files
-    published = month_lines.element_months(month_lines.line_elements(store.read(MONTHS, months)))
-    return lookup_join(files, published, FILE_KEY, "left_anti")
+        return store.read(Table("no_files", schemas.MONTH_FILES))
+    return Tables.month_files(tables)
+
+
+def current_months(store: Store, tables: Tables, wanted: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The elements of the months published here, and the latest input files of the other months. Nothing is parsed.
+
+    Given some ``wanted`` accounts and months, only those are returned, and only their account ranges are read.
+    """
+    files, parts = month_files.named_files(input_files(store, tables)), None
+    if wanted is not None:
+        parts = AccountRanges(store, MONTHS).holding(wanted)
+        files = files.where(F.col("file_name").isin([f"{month}.json" for month in sorted({*map(period_of, parts)})]))
+    elements, files = month_lines.line_elements(store.read(MONTHS, parts)), month_files.latest_files(files)
+    if wanted is not None:
+        keys = Lookup(wanted.select(FILE_KEY).distinct(), FILE_KEY)
+        elements, files = keys.join(elements, "left_semi"), keys.join(files, "left_semi")
+    if store.folders(MONTHS, parts):
+        files = lookup_join(files, month_lines.element_months(elements), FILE_KEY, "left_anti")
+    return elements, files
 
 
 def months_of(rows: DataFrame) -> list[str]:
@@ -134,10 +151,13 @@ def place_in(store: Store, table: Table, rows: DataFrame) -> DataFrame:
 
 def retag_published(store: Store, *tables: Table) -> None:
     """Turn the tables' new rows into historical ones."""
-    for table in tables:
+
+    def retag(table: Table) -> None:
         if store.folders(table, NEW_ROWS):
             store.replace(table, mark_processed(store.read(table, NEW_ROWS)), NEW_ROWS)
 
+    run_together(store.spark, *(partial(retag, table) for table in tables))
+
 
 def _position(table: Table) -> str:
     return schemas.column_names(table.schema)[0]

@@ -22,6 +22,9 @@ SELECT file_id, record_no::INT AS record_no, account_id, month_key,
     {_text("category")} AS category, {_text("source")} AS source_tag
 FROM (SELECT *, unnest(records) AS record, generate_subscripts(records, 1) AS record_no FROM ({READABLE_FILES}))"""
 
+_IS_LATEST = "file_id IN (SELECT max(file_id) FROM month_files GROUP BY account_id, file_name)"
+LATEST_RECORDS = f"FROM ({MONTH_RECORDS_SCAN}) WHERE {_IS_LATEST}"
+
 MONTH_DOCUMENTS_SCAN = f"""
 SELECT file_id, account_id, month_key, file_text AS doc_text, length(file_text) AS char_count,
     len(records) AS record_count
@@ -35,18 +38,19 @@ FROM ledger_entries WHERE txn_date IS NOT NULL"""
 MONTH_FILES_DRIFT = f"""
 WITH transactions AS (
     SELECT account_id, month_key, bool_or(file_id IS NOT NULL) AS in_file, bool_or(seq IS NOT NULL) AS in_ledger
-    FROM (({MONTH_RECORDS_SCAN}) UNION ALL BY NAME ({LEDGER_RECORDS}))
+    FROM (({LATEST_RECORDS}) UNION ALL BY NAME ({LEDGER_RECORDS}))
     GROUP BY account_id, month_key, txn_date, amount, trim(coalesce(merchant_clean, ''), ' '))
 SELECT account_id, month_key, count(*) FILTER (in_file AND in_ledger) AS shared_keys,
     count(*) FILTER (NOT in_file) AS missing_keys, count(*) FILTER (NOT in_ledger) AS extra_keys,
     missing_keys + extra_keys > 0 AS is_stale
-FROM ({READABLE_FILES}) LEFT JOIN transactions USING (account_id, month_key) GROUP BY account_id, month_key"""
+FROM ({READABLE_FILES}) LEFT JOIN transactions USING (account_id, month_key)
+WHERE {_IS_LATEST} GROUP BY account_id, month_key"""
 
 MONTH_FILES_PUBLISH = f"""
 WITH unpublished AS (SELECT *, true AS is_added, seq AS place FROM ({LEDGER_RECORDS}) WHERE source_tag = 'new'),
 published AS (
     SELECT *, false AS is_added, record_no AS place
-    FROM ({MONTH_RECORDS_SCAN}) SEMI JOIN unpublished USING (account_id, month_key)),
+    FROM ({LATEST_RECORDS}) SEMI JOIN unpublished USING (account_id, month_key)),
 kept AS (
     FROM (FROM published UNION ALL BY NAME FROM unpublished)
     QUALIFY row_number() OVER (PARTITION BY month_key, {common.AS_WRITTEN} ORDER BY is_added, place) = 1)

@@ -42,13 +42,19 @@ ALERT_TRANSACTIONS = f"message_id bigint, {_TRANSACTION}, landed_at timestamp_nt
 STORED_MASTER = f"{ALERT_MASTER}, message_id bigint"
 STORED_LEDGER = f"{LEDGER_ENTRIES}, origin string, row_id bigint"
 SCORED_LEDGER = f"{STORED_LEDGER}, {_FEATURES}, other_share double, {_SIGNALS}, any_anomaly boolean"
-MONTH_EDGES = f"seq bigint, account_id bigint, txn_date date, amount {MONEY}, category string, is_first boolean"
+LEAD_IN = f"seq bigint, account_id bigint, txn_date date, amount {MONEY}, category string, month_key string"
 ANOMALY_LOG = f"load_no int, row_id bigint, {_TRANSACTION}, {_SIGNALS}"
 DAILY_FINDINGS = (
     f"message_id bigint, run_day date, {_TRANSACTION}, budget_utilization double, other_ratio double, {_SIGNALS}"
 )
 MONTHLY_COUNTS = "account_id bigint, month_start date, total_transactions bigint, anomalies bigint, normal bigint"
-MONTHLY_LEVELS = "month_key string, z_level int, budget_level int, other_level int, truth boolean, count bigint"
+_LEVEL_COUNT = "z_level int, budget_level int, other_level int, truth boolean, count bigint"
+MONTHLY_LEVELS = f"month_key string, {_LEVEL_COUNT}"
+MONTHLY_COUNTS_AND_LEVELS = f"{MONTHLY_COUNTS}, levels array<struct<{_LEVEL_COUNT}, flagged boolean>>"
+ACCOUNT_SWEEP = (
+    "account_id bigint, z_thresh double, budget_thresh double, other_ratio_thresh double, "
+    "tp bigint, fp bigint, fn bigint, tn bigint, precision double, recall double, f1 double"
+)
 
 # Documents exchanged as JSON.
 SCORED_RECORD = (

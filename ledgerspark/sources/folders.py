@@ -5,16 +5,21 @@ one owner's, and they may lie directly in the folder.
 """
 
 import logging
+import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark import schemas
 from ledgerspark.operators.pages import number_rows
+from ledgerspark.sources.filesystem import FileSystem
 from ledgerspark.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
+
 
 def scan_statement_csv(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
     """Bank exports as their five positional text columns. A line that does not parse ends the job with an error."""
@@ -41,9 +46,25 @@ def scan_statement_lines(
     return typed.select(schemas.column_names(schemas.STATEMENT_LINES))
 
 
-def scan_messages(spark: SparkSession, path: str, file_format: str = "json") -> DataFrame:
-    """Landed mail as ``alert_messages``, from JSON Lines or any other format that Spark reads."""
-    return spark.read.schema(schemas.ALERT_MESSAGES).format(file_format).option("mode", "FAILFAST").load(path)
+def scan_messages(
+    spark: SparkSession, path: str, file_format: str = "json", only: Iterable[str] | None = None
+) -> DataFrame:
+    """Landed mail as ``alert_messages``, from JSON Lines or any other format that Spark reads.
+
+    ``only`` names those of the ``list_files`` that are to be read.
+    """
+    reader = spark.read.schema(schemas.ALERT_MESSAGES).format(file_format).option("mode", "FAILFAST")
+    if only is None:
+        return reader.load(path)
+    if FileSystem(spark, path).is_folder(path):
+        reader = reader.option("basePath", path)
+    return reader.load([_GLOB_CHARACTER.sub(r"\\\g<0>", file) for file in only])
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path``, ``length`` and time ``modified`` of each file of a table. None of them is opened."""
+    listing = spark.read.format("binaryFile").load(path)
+    return listing.selectExpr("path", "length", "unix_millis(modificationTime) as modified")
 
 
 def scan_month_files(spark: SparkSession, folder: str, account_id: int | None = None) -> DataFrame:

@@ -56,6 +56,13 @@ class Tables:
         """Landed mail. Rows with the same ``message_id`` are copies."""
         return self._read_text("alert_messages", schemas.ALERT_MESSAGES, folders.scan_messages)
 
+    def messages_in(self, sizes: dict[str, int]) -> DataFrame:
+        """The mail in some of the table's files, given by path with their sizes."""
+        path = self.path("alert_messages")
+        if not path.endswith(".parquet"):
+            return folders.scan_messages(self.spark, path, only=sizes)
+        return _spread(folders.scan_messages(self.spark, path, "parquet", sizes), sum(sizes.values()))
+
     def master(self) -> DataFrame:
         """The transactions stored by earlier mail fetches."""
         return self._read("alert_master", schemas.ALERT_MASTER)
@@ -121,8 +128,10 @@ class Tables:
 
 def read_costly(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a Parquet table that is costly to parse. If its scan would leave cores idle, spread it over them."""
-    rows = spark.read.schema(schema).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    size = FileSystem(spark, path).size(path)
+    return _spread(spark.read.schema(schema).parquet(path), FileSystem(spark, path).size(path))
+
+
+def _spread(rows: DataFrame, size: int) -> DataFrame:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _PARSE_BYTES_PER_TASK)
     return rows.repartition(tasks) if tasks > 1 and size < cores * _SCAN_BYTES_PER_TASK else rows

@@ -129,6 +129,7 @@ def _month_files(random: Random) -> list[tuple]:
     unusual = ["[]", '[{"amount": 1}, {"amo', None, "", '{"amount": 1}', "[{}] []", "[{}, 3]", "[{}, null]", " [{}] "]
     files += [(8, f"2025-{9 - number:02d}.json", text) for number, text in enumerate(unusual)]
     files += [(-9, "2025-07 copy.json", "[{}]"), (-9, "2025-13.json", "[{}]")]
+    files += [(7, "2025-08.json", files[1][2]), (7, "2025-09.json", '[{"cut": ')]
     return [(FIRST_ID + number, *file) for number, file in enumerate(files)]
 
 

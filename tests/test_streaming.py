@@ -1,5 +1,6 @@
 """Streaming jobs across batches, restarts and redeliveries."""
 
+import json
 from pathlib import Path
 from uuid import uuid4
 
@@ -9,13 +10,14 @@ from pyspark.errors import StreamingQueryException
 
 from ledgerspark import schemas
 from ledgerspark.operators.anomalies import Thresholds, score_by_arrival
-from ledgerspark.operators.merge import latest_transactions, with_provenance
-from ledgerspark.operators.rescoring import Rescoring, month_edges
+from ledgerspark.operators.merge import latest_transactions, split_replaced, with_provenance
+from ledgerspark.operators.rescoring import Rescoring, category_tails, month_edges, rescore
+from ledgerspark.plans.reports import REJECTED_REPLIES, load_replies
 from ledgerspark.plans.state import LEDGER, MASTER, MONTHS
 from ledgerspark.session import MAX_BATCH_FILES, MAX_INLINE_RULES
 from ledgerspark.sources.store import Store
 from ledgerspark.sources.workspace import materialize
-from ledgerspark.streaming import alerts, ledger
+from ledgerspark.streaming import alerts, ledger, summaries
 from tests.support import BUDGETS, alert, arrow_table, entry, frame, values, write_tables
 
 
@@ -111,10 +113,12 @@ def test_rescoring_a_few_months_equals_scoring_all_history(spark):
     budgets = frame(spark, schemas.BUDGETS, BUDGETS)
     scored = materialize(score_by_arrival(stored, budgets), "scored")
 
-    change = Rescoring(month_edges(scored), incoming)
-    unchanged, rescored = change.unchanged(scored), change.rescored(stored, budgets, Thresholds())
+    change = Rescoring(incoming, category_tails(scored), split_replaced(stored, incoming)[1], month_edges(scored))
+    unchanged, rescored = change.unchanged(scored), rescore(change.rows_to_score(scored), budgets, Thresholds())
     from_scratch = score_by_arrival(latest_transactions(stored.union(incoming)), budgets)
-    assert values(unchanged, "seq") == list(range(90))
+    # May and July hold the late rows 99 and 110, which follow the replaced one.
+    after_the_gap = [(1, f"2025-{month}") for month in ("05", "07", "10", "11", "12")]
+    assert values(change.reopened, "account_id", "month_key") == [*after_the_gap, (1, "2026-01"), (5, "2025-01")]
     assert values(unchanged.unionByName(rescored), *scored.columns) == values(from_scratch, *scored.columns)
 
 
@@ -140,3 +144,25 @@ def test_budget_totals_count_a_redelivered_batch_once(spark, tmp_path, folder, i
     assert values(ledger.stream_budget_status(tables, folder, inbox), *status) == [(1, -130, True)]
     land(inbox, schemas.LEDGER_ENTRIES, entry(2, "2025-01-02", 20))
     assert values(ledger.stream_budget_status(tables, folder, inbox), *status) == [(2, -110, False)]
+
+
+def reply(reply_id: int, month: str = "2025-07", account: int = 1) -> tuple:
+    """A valid reply of a language model, made up for the tests."""
+    summary = {"month": " Jülÿ ", "total_spend": -reply_id, "categories": [], "recommendations": ""}
+    return reply_id, account, month, json.dumps(summary)
+
+
+@pytest.mark.parametrize("direction", [1, -1])
+def test_saved_summaries_do_not_depend_on_the_order_of_batches(spark, tmp_path, folder, inbox, monkeypatch, direction):
+    batches = [[reply(9), reply(2, "July")], [reply(3), reply(4, account=2), (12, 1, "2025-07", "Sorry!")]]
+    tables = write_tables(spark, tmp_path, summary_replies=[reply(1, "2025-06"), reply(5)])
+    load_replies(tables, folder)
+    first, second = batches[::direction]
+    land(inbox, schemas.SUMMARY_REPLIES, *first)
+    crash(monkeypatch, lambda: summaries.stream_summaries(tables, folder, inbox), after_commit=direction > 0)
+    for batch in (second, first + second):
+        land(inbox, schemas.SUMMARY_REPLIES, *batch)
+        saved = summaries.stream_summaries(tables, folder, inbox)
+        assert values(saved, "reply_id", "month", "total_spend") == [(no, " Jülÿ ", -no) for no in (1, 2, 4, 9)]
+    assert values(Store(spark, folder).read(REJECTED_REPLIES), "reply_id", "status") == [(12, "not_json")]
+    assert values(load_replies(tables, folder), "reply_id", "is_saved") == [(1, True), (5, False)]

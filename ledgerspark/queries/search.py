@@ -1,16 +1,21 @@
 """Queries that embed, index and retrieve documents."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerspark.defaults import VECTOR_LENGTH
 from ledgerspark.operators import retrieval
 from ledgerspark.operators.approximate_search import search_everywhere
-from ledgerspark.operators.month_files import file_documents
-from ledgerspark.operators.vectors import usable
+from ledgerspark.operators.month_files import FILE_KEY, file_documents
+from ledgerspark.operators.skew import lookup_join
+from ledgerspark.operators.vectors import dense_embedding, usable
+from ledgerspark.plans import month_index
 from ledgerspark.plans import search as jobs
+from ledgerspark.plans.publishing import publish_new_rows
 from ledgerspark.queries.common import result, run_job
+from ledgerspark.sources.store import Store
 from ledgerspark.sources.tables import Tables
-from ledgerspark.sources.workspace import scratch_folder
+from ledgerspark.sources.workspace import materialize, scratch_folder
 
 
 def record_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +78,23 @@ def vector_index_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return result(hits, "request_id", "hit_rank", "doc_id", "account_id", "cell_id", "distance")
 
 
+def month_files_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's 20 nearest published transactions and nearest month, from a stored index of its own account."""
+    return run_job(month_index.search_month_files, spark, data_dir)
+
+
+def search_index_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document of the month index after new rows were published and only their months were embedded again."""
+    tables, folder = Tables(spark, data_dir), scratch_folder(spark, "month_index")
+    month_index.build_month_index(tables, folder)
+    touched = publish_new_rows(tables, folder).select(*FILE_KEY, F.lit(True).alias("is_touched")).distinct()
+    month_index.update_month_index(tables, folder)
+    documents = month_index.indexed_documents(Store(spark, folder))
+    marked = lookup_join(documents, materialize(touched, "touched-months"), FILE_KEY, "left")
+    columns = [*FILE_KEY, "record_no", "doc_kind", "is_touched", "token_count"]
+    return marked.fillna(False, ["is_touched"]).select(*columns, dense_embedding())
+
+
 def _transactions_and_requests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     tables = Tables(spark, data_dir)
     return retrieval.of_kind(tables.documents(), "transaction"), tables.requests()

@@ -7,16 +7,30 @@ from collections.abc import Callable, Sequence
 from pkgutil import resolve_name
 
 from ledgerspark.operators.alerts import Bank
-from ledgerspark.plans import alerts, backfill, daily, forecasts, ledger, publishing, reports, scoring, search
+from ledgerspark.plans import (
+    alerts,
+    backfill,
+    bootstrap,
+    daily,
+    forecasts,
+    ledger,
+    month_index,
+    publishing,
+    reports,
+    scoring,
+    search,
+)
 from ledgerspark.plans.state import CurrentTables
 from ledgerspark.queries.catalog import all_queries
 from ledgerspark.session import build_session
 from ledgerspark.streaming import alerts as alert_streams
 from ledgerspark.streaming import ledger as ledger_streams
+from ledgerspark.streaming.summaries import stream_summaries
 
 BATCH_JOBS = {
     "backfill": backfill.run_backfill,
     "upsert-statements": ledger.upsert_statements,
+    "bootstrap": bootstrap.bootstrap,
     "daily": daily.run_daily,
     "fetch-alerts": alerts.fetch_alerts,
     "append-alerts": alerts.append_alerts,
@@ -42,6 +56,10 @@ BATCH_JOBS = {
     "build-index": search.build_vector_index,
     "build-search-index": search.build_search_index,
     "search": search.search_index,
+    "index-months": month_index.build_month_index,
+    "update-month-index": month_index.update_month_index,
+    "search-month-index": month_index.search_month_index,
+    "search-months": month_index.search_month_files,
     "summarize": reports.summarize_months,
     "prepare-prompts": reports.prepare_prompts,
     "load-replies": reports.load_replies,
@@ -56,6 +74,7 @@ STREAMING_JOBS = {
     "rescore": alert_streams.stream_rescoring,
     "publish": ledger_streams.stream_publishing,
     "budgets": ledger_streams.stream_budget_status,
+    "summaries": stream_summaries,
 }
 
 # For the parameters that some jobs have: the option, what turns its text into a value, and what it means.

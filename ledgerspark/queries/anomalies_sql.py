@@ -14,9 +14,10 @@ _METRICS = """count(*) FILTER (predicted AND truth) AS tp, count(*) FILTER (pred
     if(tp = 0, 0, 2 * tp / (2 * tp + fp + fn)) AS f1"""
 
 
-def _sweep(rows: str) -> str:
+def sweep(rows: str, by: str = "") -> str:
+    """The metrics of the 18 settings over scored rows with a ``truth``; ``by`` has further keys, each with a comma."""
     return f"""
-    SELECT z_thresh, budget_thresh, other_ratio_thresh, {_METRICS}
+    SELECT {by} z_thresh, budget_thresh, other_ratio_thresh, {_METRICS}
     FROM (
         SELECT *, abs(z_score) > z_thresh OR budget_utilization > budget_thresh
             OR other_rows / month_rows > other_ratio_thresh AS predicted
@@ -24,7 +25,7 @@ def _sweep(rows: str) -> str:
             FROM unnest([2.5, 3, 3.5]::DOUBLE[]) z(z_thresh), unnest([1, 1.1]::DOUBLE[]) b(budget_thresh),
                 unnest([0.2, 0.3, 0.4]::DOUBLE[]) o(other_ratio_thresh))
         LEFT JOIN ({rows}) ON true)
-    GROUP BY z_thresh, budget_thresh, other_ratio_thresh"""
+    GROUP BY {by} z_thresh, budget_thresh, other_ratio_thresh"""
 
 
 ANOMALY_FLAGS = f"""
@@ -70,8 +71,8 @@ FROM (
     FROM ({_JUDGED}), (VALUES ('any', 1), ('majority', 2)) ways(combine_logic, needed))
 GROUP BY account_id, combine_logic"""
 
-THRESHOLD_SWEEP_AGREEMENT = _sweep(f"SELECT *, any_anomaly AS truth FROM ({SCORED_LEDGER})")
+THRESHOLD_SWEEP_AGREEMENT = sweep(f"SELECT *, any_anomaly AS truth FROM ({SCORED_LEDGER})")
 
 THRESHOLD_SWEEP_RANKED = f"""
 SELECT (row_number() OVER (ORDER BY f1 DESC, z_thresh, budget_thresh, other_ratio_thresh))::INT AS setting_rank, *
-FROM ({_sweep(_JUDGED)})"""
+FROM ({sweep(_JUDGED)})"""

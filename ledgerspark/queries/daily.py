@@ -1,10 +1,12 @@
 """Queries on the daily increment: merging and rescoring, what that changes, and the whole daily job."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerspark.operators import anomalies, merge, rollups
 from ledgerspark.operators.revisions import flag_changes
 from ledgerspark.plans import scoring
+from ledgerspark.plans.bootstrap import bootstrap
 from ledgerspark.plans.daily import run_daily, touched_months
 from ledgerspark.queries.common import result, run_job
 from ledgerspark.schemas import SCORED_COLUMNS, SIGNAL_COLUMNS, TRANSACTION_COLUMNS
@@ -63,6 +65,26 @@ def daily_run_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return touched_months(Store(spark, folder), tables)
 
 
+def daily_run_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After a daily run, each account's agreement of 18 settings with the run's flags, and its monthly counts."""
+    folder = scratch_folder(spark, "run_daily")
+    run_daily(Tables(spark, data_dir), folder, recover=False)
+    store = Store(spark, folder)
+    months = store.read(scoring.MONTHLY_COUNTS).groupBy("account_id")
+    totals = months.agg(
+        F.count("*").alias("active_months"),
+        F.count_if(F.col("anomalies") > 0).alias("flagged_months"),
+        *(F.sum(name).alias(name) for name in ("anomalies", "normal")),
+    )
+    return store.read(scoring.ACCOUNT_SWEEP).join(totals, "account_id")
+
+
+def ledger_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record that is published when accounts are set up from their exports and mail alone."""
+    scored = [name for name in SCORED_COLUMNS if name not in ("account_id", "month_label")]
+    return result(run_job(bootstrap, spark, data_dir), "account_id", "month_key", "record_no", "source_tag", *scored)
+
+
 def _merge_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The ledger, the rows that wait to be merged into it, and the budgets."""
     tables = Tables(spark, data_dir)

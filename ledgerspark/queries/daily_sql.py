@@ -1,8 +1,10 @@
 """The results of the queries on the daily increment, in DuckDB SQL."""
 
 from ledgerspark.queries import common_sql as common
-from ledgerspark.queries.alerts_sql import UNSEEN_ALERTS
-from ledgerspark.queries.publishing_sql import LEDGER_RECORDS, MONTH_RECORDS_SCAN
+from ledgerspark.queries.alerts_sql import ALERT_TRANSACTIONS, UNSEEN_ALERTS
+from ledgerspark.queries.anomalies_sql import sweep
+from ledgerspark.queries.publishing_sql import LATEST_RECORDS, LEDGER_RECORDS
+from ledgerspark.queries.statements_sql import CLASSIFIED
 
 _AFTER_MERGE = common.merged_and_scored(common.NEW_MASTER_ROWS)
 _BEFORE_MERGE = common.merged_and_scored(f"{common.NEW_MASTER_ROWS} AND false")
@@ -51,7 +53,7 @@ WHERE landed = run_day AND any_anomaly"""
 
 DAILY_ALERT_RUN = f"""
 SELECT row_id AS message_id, {common.SCORED}, NOT EXISTS (
-    FROM ({MONTH_RECORDS_SCAN}) f
+    FROM ({LATEST_RECORDS}) f
     WHERE f.account_id = s.account_id AND f.month_key = s.month_key AND f.txn_date = s.txn_date
         AND f.amount = s.amount::DOUBLE AND coalesce(f.merchant_clean, '') = coalesce(s.merchant_clean, '')
 ) AS is_added
@@ -68,8 +70,33 @@ files AS (
     SELECT account_id, month_key, count(*) AS file_records
     FROM (
         SELECT DISTINCT month_key, {common.AS_WRITTEN}
-        FROM (FROM published UNION ALL SELECT month_key, {common.TRANSACTION} FROM ({MONTH_RECORDS_SCAN})))
+        FROM (FROM published UNION ALL SELECT month_key, {common.TRANSACTION} FROM ({LATEST_RECORDS})))
     SEMI JOIN published USING (account_id, month_key) GROUP BY ALL)
 SELECT account_id, month_key, count(*) AS ledger_rows, sum(amount)::DOUBLE AS net_amount,
     count(*) FILTER (any_anomaly) AS flagged_rows, file_records
 FROM final_ledger JOIN files USING (account_id, month_key) GROUP BY ALL"""
+
+DAILY_RUN_EVALUATION = f"""
+WITH scored AS MATERIALIZED ({common.merged_and_scored(UNSEEN_ALERTS)})
+FROM ({sweep("SELECT *, any_anomaly AS truth FROM scored", "account_id,")}) JOIN (
+    SELECT account_id, count(DISTINCT month_key) AS active_months,
+        count(DISTINCT month_key) FILTER (any_anomaly) AS flagged_months,
+        count(*) FILTER (any_anomaly) AS anomalies, count(*) FILTER (NOT any_anomaly) AS normal
+    FROM scored GROUP BY account_id
+) USING (account_id)"""
+
+_FIRST_ALERTS = f"""
+FROM ({ALERT_TRANSACTIONS}) QUALIFY row_number() OVER (PARTITION BY {common.FOLDED} ORDER BY message_id) = 1"""
+
+_EXPORTS_AND_ALERTS = f"""
+FROM (
+    SELECT *, 'historical' AS source_tag, txn_date AS export_day, line_id AS row_id FROM ({CLASSIFIED})
+    UNION ALL BY NAME
+    SELECT *, 'new' AS source_tag, message_id AS row_id FROM ({_FIRST_ALERTS}))
+QUALIFY row_number() OVER (PARTITION BY {common.AS_WRITTEN} ORDER BY source_tag DESC, row_id DESC) = 1"""
+
+LEDGER_BOOTSTRAP = f"""
+SELECT account_id, month_key,
+    (row_number() OVER (PARTITION BY account_id, month_key ORDER BY source_tag, export_day, row_id))::INT AS record_no,
+    source_tag, {common.SCORED.replace("account_id, ", "").replace("month_label, ", "")}
+FROM ({common.scored(_EXPORTS_AND_ALERTS, "source_tag, export_day, row_id", "least(c, 0)")})"""

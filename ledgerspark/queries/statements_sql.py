@@ -35,8 +35,8 @@ SELECT line_id, account_id, txn_date, merchant,
 FROM ({_SCANNED})
 QUALIFY status = 'ok' AND NOT bool_or(status IN ('malformed', 'bad_date')) OVER (PARTITION BY account_id, file_name)"""
 
-_CLASSIFIED = common.classified(_RAW)
-_SCORED = common.scored(_CLASSIFIED, "txn_date, line_id")
+CLASSIFIED = common.classified(_RAW)
+_SCORED = common.scored(CLASSIFIED, "txn_date, line_id")
 
 STATEMENT_LINE_SCAN = f"SELECT line_id, account_id, status, {', '.join(_NAMES)} FROM ({_SCANNED})"
 
@@ -55,7 +55,7 @@ FROM ({_SCANNED}) GROUP BY account_id, file_name"""
 
 STATEMENT_INGEST = f"SELECT * REPLACE (amount::DOUBLE AS amount) FROM ({_RAW})"
 
-STATEMENT_CLASSIFY = f"SELECT line_id, {common.TRANSACTION} FROM ({_CLASSIFIED})"
+STATEMENT_CLASSIFY = f"SELECT line_id, {common.TRANSACTION} FROM ({CLASSIFIED})"
 
 STATEMENT_BACKFILL = f"SELECT line_id, {common.TRANSACTION}, {common.FEATURES} FROM ({_SCORED})"
 
@@ -68,12 +68,12 @@ SELECT account_id, count(*) FILTER (oldest = 1) AS inserted, count(*) FILTER (ol
     sum(amount)::DOUBLE AS net_amount
 FROM (
     SELECT account_id, amount, min(batch) AS oldest, max(batch) AS newest, count(*) AS copies
-    FROM ({common.lined_up(f"SELECT 1 AS batch, line_id AS row_id, * FROM ({_CLASSIFIED})")})
+    FROM ({common.lined_up(f"SELECT 1 AS batch, line_id AS row_id, * FROM ({CLASSIFIED})")})
     GROUP BY {common.AS_WRITTEN})
 GROUP BY account_id"""
 
 MERCHANT_DIRECTORY = f"""
-WITH transactions AS MATERIALIZED ({_CLASSIFIED}),
+WITH transactions AS MATERIALIZED ({CLASSIFIED}),
 favourites AS (
     SELECT merchant_clean, merchant AS top_spelling FROM transactions WHERE merchant IS NOT NULL
     GROUP BY merchant_clean, merchant

@@ -51,6 +51,8 @@ BATCH_JOBS = {
     "forecast": forecasts.forecast_categories,
     "backtest-categories": forecasts.backtest_categories,
     "backtest-total": forecasts.backtest_total_spend,
+    "calibrate-categories": forecasts.calibrate_category_bands,
+    "calibrate-total": forecasts.calibrate_total_bands,
     "embed-records": search.embed_records,
     "embed-months": search.embed_months,
     "build-index": search.build_vector_index,

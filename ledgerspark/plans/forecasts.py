@@ -1,14 +1,15 @@
 """Jobs that forecast spending and measure the forecasts."""
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerspark import defaults, schemas
-from ledgerspark.operators import forecasting, series
+from ledgerspark.operators import calibration, forecasting, series
 from ledgerspark.operators.changepoint_model import fit_changepoints
-from ledgerspark.operators.forecasting import BAND_COLUMNS
+from ledgerspark.operators.forecasting import BAND_COLUMNS, Model
 from ledgerspark.operators.series import ACCOUNT, ACCOUNT_CATEGORY
 from ledgerspark.operators.staged_model import fit_staged
 from ledgerspark.sources.outputs import Outputs
@@ -81,6 +82,43 @@ def backtest_total_spend(tables: Tables, folder: str, flexibility: float = defau
     return Outputs(tables.spark, folder).write_table("total_spend_chart", tested).where("is_test")
 
 
+def calibrate_category_bands(
+    tables: Tables, folder: str, flexibility: float = defaults.CATEGORY_FLEXIBILITY
+) -> DataFrame:
+    """Learn 80% bands for both models from their past errors on all category series, test them, and forecast.
+
+    Writes ``category_calibrated_forecasts``, ``category_band_tests`` with the held-out months, and each model's
+    coverage and band width before and after as ``category_band_report``. Returns the first two together.
+    """
+    months = series.category_series(materialize(series.condense_months(tables.ledger()), "monthly-sums"))
+    models = {"bending": partial(fit_changepoints, flexibility=flexibility), "staged": fit_staged}
+    return _calibrate(months, ACCOUNT_CATEGORY, models, tables, Outputs(tables.spark, folder), "category")
+
+
+def calibrate_total_bands(tables: Tables, folder: str, flexibility: float = defaults.TOTAL_FLEXIBILITY) -> DataFrame:
+    """Learn and test 80% bands for each account's capped and smoothed expenses, and forecast with them.
+
+    The outputs are those of ``calibrate_category_bands``, named ``total_spend_…``.
+    """
+    totals = series.prepare_total_series(tables.ledger()).selectExpr(*ACCOUNT, "ds", "y_smooth as y")
+    models = {"bending": partial(fit_changepoints, flexibility=flexibility)}
+    return _calibrate(totals, ACCOUNT, models, tables, Outputs(tables.spark, folder), "total_spend")
+
+
+def _calibrate(
+    months: DataFrame, keys: Sequence[str], models: dict[str, Model], tables: Tables, outputs: Outputs, name: str
+) -> DataFrame:
+    by_model = (
+        calibration.rolling_forecasts(months, keys, tables.events(), model).withColumn("model", F.lit(label))
+        for label, model in models.items()
+    )
+    rolling = materialize(reduce(DataFrame.unionByName, by_model), "rolling-forecasts")
+    calibrated = calibration.calibrate_bands(rolling)
+    tested = outputs.write_table(f"{name}_band_tests", calibrated.where("not is_future"))
+    outputs.write_csv(f"{name}_band_report", calibration.band_report(tested))
+    return tested.union(outputs.write_table(f"{name}_calibrated_forecasts", calibrated.where("is_future")))
+
+
 def _write_matrix(ledger: DataFrame, outputs: Outputs) -> DataFrame:
     matrix = series.category_matrix(ledger)
     outputs.write_csv("category_months", matrix)

@@ -93,6 +93,18 @@ def total_spend_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return result(held_out, "account_id", "ds", "train_months", "y_smooth", "yhat", "mae", "rmse")
 
 
+def forecast_band_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both models' held-out and coming months of every category series, with bands learned from past errors."""
+    calibrated = run_job(jobs.calibrate_category_bands, spark, data_dir)
+    return result(calibrated, *ACCOUNT_CATEGORY, "model", "ds", "is_future", "y", *BAND_COLUMNS)
+
+
+def total_spend_band_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out and coming months of each account's smoothed expenses, with bands learned from past errors."""
+    calibrated = run_job(jobs.calibrate_total_bands, spark, data_dir)
+    return result(calibrated, "account_id", "ds", "is_future", "y", *BAND_COLUMNS)
+
+
 def forecast_flexibility_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each series, the trend flexibility that backtests better, and next month's forecast with it."""
     tables = Tables(spark, data_dir)

@@ -2,26 +2,29 @@
 
 Of the ``gram``-word hashes inside each run of ``window`` words, the smallest is kept as a fingerprint (Schleimer,
 Wilkerson and Aiken, 2003). The choice depends on that run alone, so two texts that share a run share a fingerprint
-inside it. Fingerprints carry the words around them, and a hit is extended word by word to both sides.
+inside it. Fingerprints are joined, a hit is extended to those of the runs around it that an item has too, and
+overlapping runs are merged into spans.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ledgerspark.llm.batches import bounds_of, byte_batches, lists_at, ranges
+from ledgerspark.llm.batches import byte_batches, lists_at
 from ledgerspark.llm.corpus import text_digest
-from ledgerspark.llm.words import LETTERS_AND_DIGITS, Words, gram_hashes, split_words
-from ledgerspark.operators.common import compute_once
+from ledgerspark.llm.words import LETTERS_AND_DIGITS, Words, chain, gram_hashes, split_words
 from ledgerspark.operators.skew import lookup_join
 from ledgerspark.sources.workspace import materialize
 
-_PRINTS = (
-    "n_words bigint, prints array<struct<fingerprint: bigint, place: int, before: array<bigint>, after: array<bigint>>>"
-)
+# A fingerprint has the hashes of the successive ``runs`` of ``length`` words that chose it, the first one at ``start``.
+# A text's own row has no fingerprint, and its number of words as the length.
+_PRINTS = "fingerprint bigint, start int, length int, runs array<bigint>"
+_SLICE_WORDS = 2**17
 _FILTER_BITS_PER_PRINT = 1024
 _MAX_FILTER_BITS = 2**27
 
@@ -35,118 +38,160 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     sorted ``item_ids`` that occur, and ``contaminated``.
 
     The texts are read once and not shuffled. A bit table of at most 16 MiB keeps fingerprints that no item has out of
-    the join, so the benchmark may be of any size.
+    the join, so the benchmark may be of any size. Wording that many items share is joined once, and their ids are
+    looked up once for all documents that hit the same items. A very long text gives its fingerprints slice by slice, as
+    rows, so it may be hit throughout.
 
     A null or empty text has no words, and as an item hits nothing. Every document row gives one row, also with a
-    null or repeated id. Items with one id count as one, and an item without an id hits words but is not listed.
-    Other columns are ignored.
+    null or repeated id, so no documents give none. Items with one id count as one, an item without an id hits words but
+    is not listed, and an empty benchmark hits nothing. Other columns are ignored.
     """
-    scanned, hits = _scan(docs, F.col("doc_id"), benchmark, window, gram)
-    found = hits.groupBy("row_number").agg(
-        F.collect_set(F.struct("start", "end")).alias("pieces"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-    )
-    covered = F.flatten(F.transform("pieces", lambda piece: F.sequence(piece.start, piece.end - 1)))
-    found = compute_once(found, places=F.sort_array(F.array_distinct(covered)))
-    found = found.withColumns({"n_hit": F.size("places"), "spans": _runs(F.col("places"))})
-    return scanned.join(found, "row_number", "left").select(
-        F.col("key").alias("doc_id"),
+    scanned, item_runs = _scan(docs, F.col("doc_id"), benchmark, window, gram)
+    # A run stands for the set of its items by a hash of their ids.
+    runs = item_runs.groupBy("fingerprint", "run").agg(F.expr("bit_xor(xxhash64(item_id))").alias("item_set"))
+    runs = materialize(runs, "benchmark-runs")
+    found = materialize(_merged(_hits(scanned, runs)), "spans")
+    found = lookup_join(found.drop("item_sets"), _item_lists(found, item_runs, runs), ["signature"], "inner")
+    texts = scanned.where("fingerprint is null").selectExpr("row_number", "key as doc_id", "bigint(length) as n_words")
+    return texts.join(found, "row_number", "left").select(
+        "doc_id",
         "n_words",
-        F.coalesce("n_hit", F.lit(0)).cast("bigint").alias("n_hit"),
+        F.expr("zeroifnull(aggregate(spans, 0L, (total, span) -> total + span.end - span.start))").alias("n_hit"),
         F.coalesce("spans", F.array()).alias("spans"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),
-        F.col("n_hit").isNotNull().alias("contaminated"),
+        F.col("signature").isNotNull().alias("contaminated"),
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 7) -> DataFrame:
     """The rows in which ``find_contamination`` hits no word, with all their columns."""
-    _, hits = _scan(docs, text_digest(), benchmark, window, gram)
+    scanned, item_runs = _scan(docs, text_digest(), benchmark, window, gram)
+    hits = _hits(scanned, item_runs.select("fingerprint", "run").distinct())
     contaminated = materialize(hits.select("key").distinct(), "contaminated")
     keyed = docs.select(F.struct("*").alias("row"), text_digest().alias("key"))
     return lookup_join(keyed, contaminated, ["key"], "left_anti").select("row.*")
 
 
 def winnow(grams: np.ndarray, window_starts: np.ndarray, grams_per_window: int) -> np.ndarray:
-    """The places of the smallest hash in each window, the rightmost of equals, in order and each once."""
+    """The place of the smallest hash in each window, the rightmost of equals. Neighbours mostly choose the same."""
     count = max(len(grams) - grams_per_window + 1, 0)
     smallest, offsets = grams[:count], np.zeros(count, np.int32)
     for offset in range(1, grams_per_window):
         rivals = grams[offset : offset + count]
         offsets[rivals <= smallest] = offset
         smallest = np.minimum(smallest, rivals)
-    chosen = np.zeros(len(grams), bool)
-    chosen[window_starts + offsets[window_starts]] = True
-    return np.flatnonzero(chosen)
+    return window_starts + offsets[window_starts]
 
 
 def _scan(docs: DataFrame, key: Column, benchmark: DataFrame, window: int, gram: int) -> tuple[DataFrame, DataFrame]:
-    """A numbered row for each document, and the pieces of it that are shared with an item."""
+    """The numbered documents with those of their fingerprints that may hit, and each item's distinct runs."""
     if not 1 <= gram <= window:
         raise ValueError("a gram must have between one word and a window's")
-    item_prints = _fingerprints(window, gram)
-    items = benchmark.select("item_id", item_prints("text").alias("found")).select("item_id", "found.*")
-    items = items.select("item_id", F.least("n_words", F.lit(window)).alias("needed"), F.inline("prints"))
-    items = items.drop("place").withColumnsRenamed({"before": "item_before", "after": "item_after"})
-    items = materialize(items.distinct(), "item-prints")
-    n_prints, lengths = items.agg(F.count("*"), F.collect_set("needed")).first()
-    short_lengths = sorted(set(lengths) - {window})
-    doc_prints = _fingerprints(window, gram, short_lengths, _bit_table(items, n_prints))
-    scanned = docs.select(key.alias("key"), doc_prints("text").alias("found")).select("key", "found.*")
-    scanned = materialize(scanned.withColumn("row_number", F.monotonically_increasing_id()), "document-prints")
-    joined = lookup_join(scanned.select("row_number", "key", F.inline("prints")), items, ["fingerprint"], "inner")
-    start = F.col("place") - _common_length("before", "item_before")
-    end = F.col("place") + _common_length("after", "item_after")
-    return scanned, compute_once(joined, start=start, end=end).where(F.col("end") - F.col("start") >= F.col("needed"))
-
-
-def _fingerprints(window: int, gram: int, short_lengths: list[int] | None = None, bit_table: np.ndarray | None = None):
-    """An Arrow function from texts to their fingerprints. Without the last two arguments it is the one for items.
-
-    An item shorter than a window is one fingerprint, so documents offer every run of such a length.
+    items = _Winnower(window, gram, tuple(range(1, window))).apply(benchmark.select("item_id", "text"))
+    item_runs = items.select("item_id", "fingerprint", "length", F.explode("runs").alias("run"))
+    item_runs = materialize(item_runs.distinct(), "item-runs")
+    n_runs, lengths = item_runs.agg(F.count("*"), F.collect_set("length")).first()
+    winnower = _Winnower(window, gram, tuple(sorted(set(lengths) - {window})), _bit_table(item_runs, n_runs))
+    numbered = docs.select(key.alias("key"), F.monotonically_increasing_id().alias("row_number"), "text")
+    return materialize(winnower.apply(numbered), "document-prints"), item_runs
+
+
+def _hits(scanned: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each occurrence in a document of one of some distinct runs, from ``start`` to ``end``."""
+    prints = scanned.where("fingerprint is not null")
+    shared = lookup_join(prints, runs.select("fingerprint").distinct(), ["fingerprint"], "left_semi")
+    around = shared.select("*", F.posexplode("runs").alias("offset", "run")).selectExpr(
+        "row_number", "key", "fingerprint", "run", "start + offset as start", "start + offset + length as end"
+    )
+    return lookup_join(around, runs, ["fingerprint", "run"], "inner")
+
+
+def _merged(hits: DataFrame) -> DataFrame:
+    """Per hit document, its ``spans``, and its ``item_sets`` with their ``signature``. Only span ends are gathered."""
+    earlier = Window.partitionBy("row_number").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    documents = hits.withColumn("reached", F.max("end").over(earlier)).groupBy("row_number")
+    gathered = documents.agg(
+        F.expr("sort_array(collect_list(start) filter (where (start <= reached) is not true)) as starts"),
+        F.expr("sort_array(array_append(collect_list(reached) filter (where start > reached), max(end))) as ends"),
+        F.sort_array(F.collect_set("item_set")).alias("item_sets"),
+    )
+    spans = F.arrays_zip(F.col("starts").alias("start"), F.col("ends").alias("end")).alias("spans")
+    return gathered.select("row_number", spans, "item_sets", F.xxhash64("item_sets").alias("signature"))
+
+
+def _item_lists(found: DataFrame, item_runs: DataFrame, runs: DataFrame) -> DataFrame:
+    """The ``item_ids`` behind each signature."""
+    members = lookup_join(item_runs, runs, ["fingerprint", "run"], "inner").select("item_set", "item_id").distinct()
+    wanted = found.select("signature", F.explode("item_sets").alias("item_set")).distinct()
+    items = lookup_join(wanted, materialize(members, "item-sets"), ["item_set"], "inner").groupBy("signature")
+    return materialize(items.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids")), "item-lists")
+
+
+@dataclass(frozen=True)
+class _Winnower:
+    """Turns texts into rows of fingerprints. Without a ``bit_table`` the texts are items.
+
+    An item shorter than a window is one run and its own fingerprint, so documents offer every run of such a length.
     """
 
-    def select(words: Words) -> pa.Array:
-        hashes, remaining = words.hashes(), words.remaining()
-        grams = gram_hashes(hashes, gram)
-        places = [winnow(grams, np.flatnonzero(remaining >= window), window - gram + 1)]
-        prints = [grams[places[0]]]
-        for length in range(1, window) if short_lengths is None else short_lengths:
-            whole_items = words.bounds[:-1][words.counts == length]
-            places.append(whole_items if short_lengths is None else np.flatnonzero(remaining >= length))
-            prints.append(gram_hashes(hashes, length)[places[-1]])
-        places, prints = np.concatenate(places), np.concatenate(prints)
-        if bit_table is not None:
-            bits = prints % np.uint64(64 * len(bit_table))
-            is_wanted = (bit_table[bits // np.uint64(64)] >> bits % np.uint64(64) & np.uint64(1)).astype(bool)
-            places, prints = places[is_wanted], prints[is_wanted]
-        order = np.argsort(places)
-        return _with_context(words, hashes, places[order], prints[order], window - gram, window)
-
-    @F.arrow_udf(_PRINTS)
-    def fingerprints(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for column in columns:
-            for texts in byte_batches(column):
-                yield select(split_words(texts, LETTERS_AND_DIGITS))
-
-    return fingerprints
-
-
-def _with_context(
-    words: Words, hashes: np.ndarray, places: np.ndarray, prints: np.ndarray, behind: int, ahead: int
-) -> pa.Array:
-    """Fingerprints by text, with the hashes of the words ``before`` each (backwards) and of those from it on."""
-    owners = np.searchsorted(words.bounds, places, "right") - 1
-    within, signed = places - words.bounds[owners], hashes.view(np.int64)
-    n_before, n_after = np.minimum(within, behind), np.minimum(words.bounds[owners + 1] - places, ahead)
-    fields = {
-        "fingerprint": pa.array(prints.view(np.int64)),
-        "place": pa.array(within, pa.int32()),
-        "before": lists_at(signed[ranges(places - 1, n_before, -1)], bounds_of(n_before)),
-        "after": lists_at(signed[ranges(places, n_after)], bounds_of(n_after)),
-    }
-    by_text = lists_at(pa.record_batch(fields).to_struct_array(), np.searchsorted(places, words.bounds))
-    return pa.record_batch({"n_words": words.counts, "prints": by_text}).to_struct_array()
+    window: int
+    gram: int
+    short_lengths: tuple[int, ...]
+    bit_table: np.ndarray | None = None
+
+    def apply(self, texts: DataFrame) -> DataFrame:
+        schema = StructType([*texts.drop("text").schema, *StructType.fromDDL(_PRINTS)])
+        return texts.mapInArrow(self._rows, schema.toNullable())
+
+    def _rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.drop_columns("text")
+            for texts in byte_batches(batch["text"]):
+                words, zeros = split_words(texts, LETTERS_AND_DIGITS), np.zeros(len(texts) + 1, np.int64)
+                no_prints, no_runs = pa.nulls(len(texts), pa.int64()), lists_at(zeros[:0], zeros)
+                yield _with_prints(keys[: len(texts)], no_prints, zeros[1:], words.counts, no_runs)
+                yield from self._fingerprints(words, keys)
+                keys = keys[len(texts) :]
+
+    def _fingerprints(self, words: Words, keys: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        vocabulary = words.vocabulary_hashes()
+        for first in range(0, len(words.codes), _SLICE_WORDS):
+            hashes = vocabulary[words.codes[first : first + _SLICE_WORDS + self.window - 1]]
+            inside = np.diff(np.clip(words.bounds - first, 0, _SLICE_WORDS))
+            owners = np.repeat(np.arange(len(inside)), inside)
+            within, counts = first + np.arange(len(owners)) - words.bounds[owners], words.counts[owners]
+            for length in (self.window, *self.short_lengths):
+                starts, places, prints = self._choose(hashes, within, counts, length)
+                runs = hashes[starts]
+                for offset in range(1, length):
+                    runs = chain(runs, hashes[starts + offset])
+                firsts = np.flatnonzero(np.diff(places, prepend=-1))
+                at, by_print = starts[firsts], lists_at(runs.view(np.int64), np.append(firsts, len(runs)))
+                lengths = np.full(len(at), length)
+                yield _with_prints(keys.take(owners[at]), prints[firsts].view(np.int64), within[at], lengths, by_print)
+
+    def _choose(self, hashes: np.ndarray, within: np.ndarray, counts: np.ndarray, length: int) -> list[np.ndarray]:
+        """The starts of the runs of one length that may hit, and the place and hash of each one's fingerprint."""
+        fits = within + length <= counts
+        if length == self.window:
+            starts, grams = np.flatnonzero(fits), gram_hashes(hashes, self.gram)
+            places = winnow(grams, starts, self.window - self.gram + 1)
+        else:
+            starts = places = np.flatnonzero(fits & (counts == length) if self.bit_table is None else fits)
+            grams = gram_hashes(hashes, length)
+        chosen = [starts, places, grams[places]]
+        if self.bit_table is None:
+            return chosen
+        bits = chosen[2].view(np.int64) & (64 * len(self.bit_table) - 1)
+        wanted = np.flatnonzero(self.bit_table[bits >> 6] >> (bits & 63) & 1)
+        return [values[wanted] for values in chosen]
+
+
+def _with_prints(
+    keys: pa.RecordBatch, prints: np.ndarray | pa.Array, starts: np.ndarray, lengths: np.ndarray, runs: pa.Array
+) -> pa.RecordBatch:
+    own = {"fingerprint": prints, "start": starts.astype(np.int32), "length": lengths.astype(np.int32), "runs": runs}
+    return pa.record_batch(dict(zip(keys.column_names, keys.columns)) | own)
 
 
 def _bit_table(items: DataFrame, n_prints: int) -> np.ndarray:
@@ -156,17 +201,4 @@ def _bit_table(items: DataFrame, n_prints: int) -> np.ndarray:
     filled = bits.groupBy(F.expr("bit div 64")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))")).toArrow()
     table = np.zeros(n_bits // 64, np.int64)
     table[filled[0].to_numpy()] = filled[1].to_numpy()
-    return table.view(np.uint64)
-
-
-def _common_length(first: str, second: str) -> Column:
-    """How many leading elements two arrays share."""
-    agree = F.zip_with(first, second, lambda one, other: F.coalesce(one == other, F.lit(False)))
-    return (F.array_position(F.array_append(agree, False), False) - 1).cast("int")
-
-
-def _runs(places: Column) -> Column:
-    """The runs of successive numbers in a sorted array."""
-    starts = F.filter(places, lambda place, at: ~F.get(places, at - 1).eqNullSafe(place - 1))
-    lasts = F.filter(places, lambda place, at: ~F.get(places, at + 1).eqNullSafe(place + 1))
-    return F.zip_with(starts, lasts, lambda start, last: F.struct(start.alias("start"), (last + 1).alias("end")))
+    return table

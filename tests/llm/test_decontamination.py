@@ -2,14 +2,17 @@
 
 import random
 import re
+from hashlib import sha256
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
+from ledgerspark.llm import decontamination, queries
 from ledgerspark.llm.corpus import BENCHMARK
 from ledgerspark.llm.decontamination import drop_contaminated, find_contamination, winnow
-from tests.llm.support import documents, odd_documents, ordered, prose
-from tests.support import frame, values
+from tests.llm.support import TEXTS, documents, odd_documents, ordered, prose
+from tests.support import arrow_table, frame, values
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -51,7 +54,7 @@ def planted() -> tuple[list[tuple], list[tuple]]:
 
 def test_winnowing_keeps_the_rightmost_minimum_of_each_window():
     hashes = np.array([77, 74, 42, 17, 98, 50, 17, 98, 8, 88, 67, 39, 77, 74, 42, 17, 98], np.uint64)
-    assert winnow(hashes, np.arange(14), 4).tolist() == [3, 6, 8, 11, 15]
+    assert winnow(hashes, np.arange(14), 4).tolist() == [3, 3, 3, 6, 6, 8, 8, 8, 8, 11, 11, 11, 15, 15]
 
 
 @pytest.mark.parametrize("window, gram, is_large", [(10, 7, False), (10, 3, True), (4, 4, False)])
@@ -85,6 +88,41 @@ def test_a_much_copied_leak_is_dropped_from_rows_that_hold_a_map(spark, as_if_la
     assert [row.tags for row in kept] == [{"id": number} for number in range(300) if number % 3]
 
 
+def test_slices_of_any_length_give_the_same_hits(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_SLICE_WORDS", 23)
+    rows, items = planted()
+    found = find_contamination(documents(spark, rows), frame(spark, BENCHMARK, items)).drop("spans")
+    assert ordered(found.collect()) == ordered(brute_force(rows, items, 10))
+
+
+def test_a_very_long_text_may_be_hit_throughout(spark):
+    docs, items = documents(spark, [(1, "0 " * 1_000_000), (2, "0 1")]), frame(spark, BENCHMARK, [(5, "0 " * 12)])
+    assert values(find_contamination(docs, items), "n_hit", "spans") == [(0, []), (1_000_000, [(0, 1_000_000)])]
+    assert values(drop_contaminated(docs, items), "doc_id") == [2]
+
+
+def test_wording_that_all_items_share_is_joined_once(spark, monkeypatch):
+    preamble, hits, merged = " ".join(f"w{number}" for number in range(13)), [], decontamination._merged
+    monkeypatch.setattr(decontamination, "_merged", lambda rows: hits.append(rows.count()) or merged(rows))
+    docs = documents(spark, [(key, f"d{key} {preamble} d{key}") for key in range(500)])
+    items = frame(spark, BENCHMARK, [(key, f"{preamble} i{key} j{key}") for key in range(2000)])
+    found = find_contamination(docs, items).groupBy("n_hit", "item_ids").count()
+    assert ordered(found.collect()) == [(13, list(range(2000)), 500)]
+    assert hits == [500 * 4]
+
+
+def test_the_report_digests_item_ids_in_the_order_of_their_texts(spark, tmp_path):
+    rows, items = planted()
+    rows.append((900, f"{items[2][1]} {items[10][1]}"))
+    pq.write_table(arrow_table(TEXTS, rows), tmp_path / "documents.parquet")
+    pq.write_table(arrow_table(BENCHMARK, items), tmp_path / "benchmark.parquet")
+    expected = [
+        (*counts, len(ids), sha256(",".join(sorted(map(str, ids))).encode()).hexdigest(), is_hit)
+        for *counts, ids, is_hit in brute_force(rows, items, 10)
+    ]
+    assert ordered(queries.benchmark_overlap(spark, str(tmp_path)).collect()) == ordered(expected)
+
+
 def test_empty_tables(spark):
     docs, items = documents(spark, [(1, "some words")]), frame(spark, BENCHMARK, [(1, "some words")])
     assert find_contamination(docs.limit(0), items).collect() == []

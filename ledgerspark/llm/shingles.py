@@ -4,15 +4,20 @@ A row per shingle would cost many times the corpus in shuffles. Instead the text
 size. Each chunk counts its own shingles and sends the counts, packed into arrays, to the blocks of the hash space.
 Each block adds them up and answers every chunk about those shingles that more than one text has. A shingle thus takes
 about four bytes per chunk that has it, however many texts do. Shingles are compared by 64-bit hashes.
+
+With more chunks than ``MAX_FAN``, the counts reach their blocks over relays that add up on the way, and the answers
+come back over them. Nobody sends or receives more than that many messages, not even about a shingle that every chunk
+has.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,9 +28,11 @@ from ledgerspark.llm.words import NOT_SPACE, gram_hashes, split_words
 from ledgerspark.session import shuffle_tasks
 
 CHUNK_BYTES = 4 * 1024 * 1024
+MAX_FAN = 1024
 _REMEMBERED_TEXTS = 200_000
 _CHUNKS_PER_CORE = 4
-_MESSAGE = "block int, sender int, keys binary"
+_COUNTS = "block int, sender int, keys binary, counts binary"
+_ANSWERS = "block int, sender int, keys binary, commonness binary"
 _HALF = np.uint64(32)
 
 # Takes a set's size, its shared shingles and the base-2 logarithms of their frequencies; gives column values.
@@ -37,15 +44,16 @@ def describe_sets(docs: DataFrame, length: int, describe: Describe, columns: str
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_chunks = max(n_bytes // chunk_bytes + 1, _CHUNKS_PER_CORE * docs.sparkSession.sparkContext.defaultParallelism)
     schema = StructType.fromDDL(f"digest binary, {columns}")
-    arrow_schema = to_arrow_schema(schema)
+    arrow_schema, widths = to_arrow_schema(schema), relay_widths(n_chunks)
 
     def count(chunk: pa.Table) -> pa.Table:
         shingles, _ = shingle_sets(chunk["text"].combine_chunks(), length)
-        return _counts_by_block(chunk["chunk"][0].as_py(), _slots(shingles, n_chunks))
+        slots, counts = np.unique(_slots(shingles, n_chunks), return_counts=True)
+        return count_messages(chunk["chunk"][0].as_py(), slots, counts, widths[0])
 
     def finish(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         shingles, bounds = shingle_sets(chunk["text"].combine_chunks(), length)
-        commonness = _look_up(_slots(shingles, n_chunks), answers)
+        commonness = _look_up(_slots(shingles, n_chunks), answers, widths[0])
         rows = []
         for digest, (start, stop) in zip(chunk["digest"].to_pylist(), pairwise(bounds.tolist())):
             shared = start + np.flatnonzero(commonness[start:stop])
@@ -53,9 +61,32 @@ def describe_sets(docs: DataFrame, length: int, describe: Describe, columns: str
         return pa.Table.from_pylist(rows, arrow_schema)
 
     chunks = distinct_texts(docs, n_chunks).groupBy("chunk")
-    counts = chunks.applyInArrow(count, f"{_MESSAGE}, counts binary")
-    answers = _dealt(counts, "block").groupBy("block").applyInArrow(_answer, f"{_MESSAGE}, commonness binary")
-    return chunks.cogroup(_dealt(answers, "sender").groupBy("sender")).applyInArrow(finish, schema)
+    answers = _answers_by_sender(chunks.applyInArrow(count, _COUNTS), widths)
+    return chunks.cogroup(answers).applyInArrow(finish, schema)
+
+
+def relay_widths(n_chunks: int) -> list[int]:
+    """For each hop of the counts, how many blocks one message is for. The last hop reaches single blocks."""
+    hops = 1
+    while MAX_FAN**hops < n_chunks:
+        hops += 1
+    fan = min(math.ceil(n_chunks ** (1 / hops)), MAX_FAN)
+    return [fan**hop for hop in reversed(range(hops))]
+
+
+def count_messages(sender: int, slots: np.ndarray, counts: np.ndarray, width: int) -> pa.Table:
+    """The counts of sorted slots as a message for every ``width`` blocks, to the sender's relay among them."""
+    stretches = (slots >> _HALF).astype(np.int64) // width
+    starts = np.flatnonzero(_starts_a_run(stretches))
+    bounds = np.append(starts, len(slots))
+    return pa.table(
+        {
+            "block": (stretches[starts] * width + sender % width).astype(np.int32),
+            "sender": np.full(len(starts), sender, np.int32),
+            "keys": _packed(slots.astype(_key_type(width)), bounds),
+            "counts": _packed(counts.clip(max=2**32 - 1).astype(np.uint32), bounds),
+        }
+    )
 
 
 def distinct_texts(docs: DataFrame, n_chunks: int) -> DataFrame:
@@ -118,20 +149,30 @@ def _slots(shingles: np.ndarray, n_blocks: int) -> np.ndarray:
     return (shingles >> _HALF) * np.uint64(n_blocks) >> _HALF << _HALF | shingles.astype(np.uint32)
 
 
-def _counts_by_block(chunk: int, slots: np.ndarray) -> pa.Table:
-    slots = np.sort(slots)
-    firsts = np.flatnonzero(_starts_a_run(slots))
-    counts, slots = np.diff(firsts, append=len(slots)).astype(np.uint32), slots[firsts]
-    starts = np.flatnonzero(_starts_a_run(slots >> _HALF))
-    bounds = np.append(starts, len(slots))
-    return pa.table(
-        {
-            "block": (slots[starts] >> _HALF).astype(np.int32),
-            "sender": np.full(len(starts), chunk, np.int32),
-            "keys": _packed(slots.astype(np.uint32), bounds),
-            "counts": _packed(counts, bounds),
-        }
-    )
+def _key_type(width: int) -> type:
+    """A message for a single block need not name it in every key."""
+    return np.uint32 if width == 1 else np.uint64
+
+
+def _answers_by_sender(counts: DataFrame, widths: list[int]) -> GroupedData:
+    """The answers to messages of the first width, by way of relays for the further ones."""
+    received = _dealt(counts, "block").groupBy("block")
+
+    def pass_on(messages: pa.Table) -> pa.Table:
+        slots, places = np.unique(_unpacked(messages["keys"], np.uint64)[0], return_inverse=True)
+        sums = np.bincount(places, _unpacked(messages["counts"], np.uint32)[0])
+        return count_messages(messages["block"][0].as_py(), slots, sums, widths[1])
+
+    def pass_back(messages: pa.Table, further: pa.Table) -> pa.Table:
+        slots, bounds = _unpacked(messages["keys"], np.uint64)
+        return _replies(messages, slots, bounds, _look_up(slots, further, widths[1]))
+
+    if len(widths) == 1:
+        answers = received.applyInArrow(_answer, _ANSWERS)
+    else:
+        relayed = _answers_by_sender(received.applyInArrow(pass_on, _COUNTS), widths[1:])
+        answers = received.cogroup(relayed).applyInArrow(pass_back, _ANSWERS)
+    return _dealt(answers, "sender").groupBy("sender")
 
 
 def _answer(block: pa.Table) -> pa.Table:
@@ -142,16 +183,22 @@ def _answer(block: pa.Table) -> pa.Table:
     totals = np.add.reduceat(counts[order].astype(np.int64), firsts)
     commonness = np.empty(len(keys), np.uint8)
     commonness[order] = np.repeat(np.log2(totals).astype(np.uint8), np.diff(firsts, append=len(keys)))
+    return _replies(block, keys, bounds, commonness)
+
+
+def _replies(messages: pa.Table, keys: np.ndarray, bounds: np.ndarray, commonness: np.ndarray) -> pa.Table:
     shared = np.flatnonzero(commonness)
     bounds = np.searchsorted(shared, bounds)
-    answers = block.select(["block", "sender"]).append_column("keys", _packed(keys[shared], bounds))
+    answers = messages.select(["block", "sender"]).append_column("keys", _packed(keys[shared], bounds))
     return answers.append_column("commonness", _packed(commonness[shared], bounds)).filter(np.diff(bounds) > 0)
 
 
-def _look_up(slots: np.ndarray, answers: pa.Table) -> np.ndarray:
+def _look_up(slots: np.ndarray, answers: pa.Table, width: int) -> np.ndarray:
     """The commonness of each slot; 0 for a shingle that no other text has."""
-    (keys, bounds), (commonness, _) = _unpacked(answers["keys"], np.uint32), _unpacked(answers["commonness"], np.uint8)
-    known = np.repeat(answers["block"].to_numpy().astype(np.uint64), np.diff(bounds)) << _HALF | keys
+    known, bounds = _unpacked(answers["keys"], _key_type(width))
+    commonness, _ = _unpacked(answers["commonness"], np.uint8)
+    if width == 1:
+        known = np.repeat(answers["block"].to_numpy().astype(np.uint64), np.diff(bounds)) << _HALF | known
     return np.append(commonness, np.uint8(0))[pc.index_in(slots, pa.array(known)).fill_null(-1).to_numpy()]
 
 

@@ -1,6 +1,7 @@
 """The shingle join against a comparison of all pairs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -9,7 +10,7 @@ import pytest
 
 from ledgerspark.llm.jaccard_join import JaccardJoin
 from ledgerspark.llm.prefix_signatures import prefix_signatures
-from ledgerspark.llm.shingles import distinct_texts
+from ledgerspark.llm.shingles import MAX_FAN, count_messages, describe_sets, distinct_texts, relay_widths
 from tests.llm.support import documents, odd_documents, ordered, prose, smallest_ids
 
 
@@ -75,6 +76,34 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert ordered(found) == ordered(zip(ids, map(len, sets), smallest_ids(ids, links)))
 
 
+def test_counts_that_pass_relays_are_the_true_frequencies(spark, monkeypatch):
+    monkeypatch.setattr("ledgerspark.llm.shingles.MAX_FAN", 4)
+    rows = planted()
+    sets = [shingles(text, 5) for text in {text or "" for _, text in rows}]
+    frequencies = Counter(shingle for own in sets for shingle in own)
+    expected = [(len(own), sorted(frequencies[s].bit_length() - 1 for s in own if frequencies[s] > 1)) for own in sets]
+
+    def describe(size: int, shared: np.ndarray, commonness: np.ndarray) -> dict:
+        return {"size": size, "commonness": sorted(commonness.tolist())}
+
+    found = describe_sets(documents(spark, rows), 5, describe, "size int, commonness array<int>", 3000)
+    assert ordered(found.drop("digest").collect()) == ordered(expected)
+
+
+@pytest.mark.parametrize("n_chunks", [129, 129_000, 129_000_000])
+def test_messages_per_task_stay_bounded_however_many_chunks_there_are(n_chunks):
+    slots = np.unique(np.random.default_rng(0).integers(n_chunks << 32, size=200_000, dtype=np.uint64))
+    # Follow one chunk's counts to a block, and a shingle that a million chunks all have.
+    senders, everywhere = np.arange(min(n_chunks, 10**6)), slots[:1]
+    for width in relay_widths(n_chunks):
+        sent = count_messages(7, slots, np.ones(len(slots)), width)
+        receivers = count_messages(0, everywhere, np.ones(1), width)["block"][0].as_py() + senders % width
+        senders, received = np.unique(receivers, return_counts=True)
+        assert len(sent) <= MAX_FAN and received.max() <= MAX_FAN
+        slots = slots[: len(sent["counts"][0].as_py()) // 4]
+    assert len(senders) == 1
+
+
 def test_pairs_hold_every_link_between_different_texts(spark):
     rows = [row for row in planted() if (row[0] or 0) >= 100]
     text_ids = {text: min(key for key, same in rows if same == text) for _, text in rows}

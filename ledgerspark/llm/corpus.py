@@ -5,12 +5,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerspark.llm.starter_urls import starter_labels
+from ledgerspark.sources.filesystem import FileSystem
 from ledgerspark.sources.tables import read_costly
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 BENCHMARK = "item_id bigint, text string"
 LABELS = "doc_id bigint, quality int, toxic int"
 PAGES = "page_id bigint, url string, html string"
+URL_LABELS = "url string, blocked boolean"
 
 
 @dataclass(frozen=True)
@@ -40,6 +43,13 @@ class Corpus:
         """Human verdicts on some of the documents."""
         return self._read("labels")
 
+    def url_labels(self) -> DataFrame:
+        """URLs that are known to be ``blocked`` or not. Without such a table, the starter labels stand in."""
+        path = f"{self.folder}/url_labels.parquet"
+        if FileSystem(self.spark, path).exists(path):
+            return self.spark.read.schema(URL_LABELS).parquet(path)
+        return starter_labels(self.spark)
+
     def _read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
 

@@ -18,6 +18,7 @@ from ledgerspark.llm.source_divergence import audit_sources
 from ledgerspark.llm.token_counts import count_tokens
 from ledgerspark.llm.token_files import read_token_files, write_token_files
 from ledgerspark.llm.tokenizer import tokenizer_path
+from ledgerspark.llm.url_filter import UrlRule, judge_urls, train_url_model
 from ledgerspark.sources.workspace import materialize, scratch_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -30,6 +31,13 @@ BASE_PHRASES = (
     Signature("apache-2", "apache", "apache license version 2", EXACT_NAME),
     Signature("cc-by-nc", "nc", "cc by nc", EXACT_NAME),
 )
+URL_RULES = (
+    UrlRule("allow", "com", "/"),
+    UrlRule("block", "example.com", "/en/"),
+    UrlRule("allow", "www.example.com", "/en/"),
+    UrlRule("block", "net", "/es/"),
+    UrlRule("block", "net", "/fr/"),
+)
 
 
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,11 +50,14 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in 40 shards of equal row counts, clustered by language, source and length."""
+    """Each document's place in 40 shards of equal row counts, clustered by language, source and length.
+
+    Copies of a text that lie in one cell of the curve take successive slots.
+    """
     text = F.coalesce("text", F.lit(""))
     measures = {"size": F.octet_length(text).cast("bigint") + 16, "text_crc32": F.crc32(text.cast("binary"))}
     measured = materialize(Corpus(spark, data_dir).documents().withColumns(measures).drop("text"), "measures")
-    sharded = assign_shards(measured, ["lang", "source", "size"], N_SHARDS, tie_breakers=["doc_id", "text_crc32"])
+    sharded = assign_shards(measured, ["lang", "source", "size"], N_SHARDS, tie_breakers=["text_crc32", "doc_id"])
     return sharded.select(
         "doc_id",
         "size",
@@ -114,6 +125,13 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's verdict: its longest fitting rule's, or else that of a model trained on the corpus' URL labels."""
+    corpus = Corpus(spark, data_dir)
+    judged = judge_urls(corpus.pages(), train_url_model(corpus.url_labels()), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words repeat a benchmark passage, and from which items."""
     corpus = Corpus(spark, data_dir)

@@ -61,6 +61,26 @@ SELECT doc_id, n_words, len(places) AS n_base, places[1] AS first_word, places[-
 FROM placed
 """
 
+# The part of the URL report that the rules decide; the verdict is null where none fits.
+RULE_VERDICTS = """
+WITH rules(verdict, host, path) AS (
+    VALUES ('allow', 'com', '/'), ('block', 'example.com', '/en/'), ('allow', 'www.example.com', '/en/'),
+        ('block', 'net', '/es/'), ('block', 'net', '/fr/')
+), parts AS (
+    SELECT page_id,
+        translate(coalesce(regexp_extract(url, '://([^/?#]*)', 1), ''),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+        coalesce(regexp_extract(url, '://[^/?#]*([^?#]*)', 1), '') AS path
+    FROM pages
+)
+SELECT page_id, p.host, p.path, best.rule, best.verdict
+FROM parts p LEFT JOIN LATERAL (
+    SELECT r.host || r.path AS rule, r.verdict FROM rules r
+    WHERE ends_with('.' || p.host, '.' || r.host) AND starts_with(p.path, r.path)
+    ORDER BY length(rule) DESC LIMIT 1
+) best ON true
+"""
+
 SOURCE_DIVERGENCE = rf"""
 WITH texts AS (
     SELECT row_number() OVER () AS row_no, coalesce(lang, '') AS lang, coalesce(source, '') AS source,

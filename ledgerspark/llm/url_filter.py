@@ -87,7 +87,8 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (),
     expression, so they are meant to be a short list of exceptions.
 
     A null URL, or one without ``://``, has an empty host and path and is judged as such. Every row stays, repeated ones
-    too, with its other columns; existing columns with the new names are replaced.
+    too, with its other columns; existing columns with the new names are replaced. A very long URL is scored whole, and
+    no rows give no rows.
     """
     url = F.col("url")
     judged = pages.withColumns({"host": url_host(url), "path": url_path(url), "block_score": model.block_score(url)})

@@ -1,15 +1,19 @@
 """The curve, the balance of shards, and the pruning that they allow."""
 
 import random
+import zlib
 from collections import Counter, defaultdict
 from itertools import pairwise, product
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerspark.llm import queries
+from ledgerspark.llm.corpus import DOCUMENTS
 from ledgerspark.llm.hilbert_shards import assign_shards, shard_ranges, with_hilbert_index, write_shards
-from tests.llm.support import ordered
-from tests.support import frame
+from tests.llm.support import odd_documents, ordered, prose
+from tests.support import arrow_table, frame
 
 ROWS = "doc_id bigint, source string, score double, size bigint"
 
@@ -81,3 +85,36 @@ def test_rows_that_all_lie_in_one_cell_are_cut_by_their_ids(spark):
 def test_the_widest_index_can_be_filtered_on(spark):
     corners = spark.range(2).selectExpr(f"array(id * {2**21 - 1}, 0, 0) as cell")
     assert with_hilbert_index(corners, 3, 21).where("curve_index > 0").first().curve_index == 2**63 - 1
+
+
+def curve_index(cell: list[int], bits: int) -> int:
+    """Skilling's transform in plain loops."""
+    axes, index = list(cell), 0
+    for bit, axis in product([1 << level for level in reversed(range(bits))], range(len(cell))):
+        if axes[axis] & bit:
+            axes[0] ^= bit - 1
+        else:
+            differing = (axes[0] ^ axes[axis]) & (bit - 1)
+            axes[0], axes[axis] = axes[0] ^ differing, axes[axis] ^ differing
+    for level, value in product(reversed(range(bits)), axes):
+        index = 2 * index + ((value >> level ^ index) & 1)
+    return index
+
+
+def test_the_report_equals_sorting_and_cutting_in_plain_python(spark, tmp_path):
+    texts = [*odd_documents(), *((100 + key, " ".join(prose(key % 90, key % 30))) for key in range(150))]
+    rows = [(*row, [None, "de", "en", "en"][at % 4], [None, *"abbbbc"][at % 7], 0) for at, row in enumerate(texts)]
+    pq.write_table(arrow_table(DOCUMENTS, rows), tmp_path / "documents.parquet")
+    contents = [(row[1] or "").encode() for row in rows]
+    points = [(row[2] or "", row[3] or "", len(content) + 16) for row, content in zip(rows, contents)]
+    axes = [sorted(axis) for axis in zip(*points)]
+
+    def place(at: int) -> tuple:
+        cell = [(axis.index(value) + axis.count(value) // 2) * 64 // len(rows) for axis, value in zip(axes, points[at])]
+        return curve_index(cell, 6), zlib.crc32(contents[at]), -1 if rows[at][0] is None else rows[at][0]
+
+    expected, shards = [], [rank * 40 // len(rows) for rank in range(len(rows))]
+    for rank, (at, shard) in enumerate(zip(sorted(range(len(rows)), key=place), shards)):
+        index, checksum, _ = place(at)
+        expected.append((rows[at][0], points[at][2], checksum, "rows", shard, rank - shards.index(shard), None, index))
+    assert ordered(queries.hilbert_shards(spark, str(tmp_path)).collect()) == ordered(expected)

@@ -1,7 +1,8 @@
 """From raw documents to token ids: drop junk, near copies and benchmark leaks, then encode what is left.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the corpus, which also
-holds ``labels`` and ``benchmark``. Stages pass on all columns that they are given, and no rows give no rows.
+holds ``labels`` and ``benchmark``. Every stage reads whole texts of any length, and no rows give no rows. The filters
+pass on all columns that they are given.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,10 @@ from ledgerspark.sources.workspace import materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier rejects that was trained on these documents' labels. A null text is scored as empty."""
+    """Drop what a classifier rejects that was trained on these documents' labels.
+
+    A null text is scored as empty, and repeated rows stay or go together.
+    """
     return train_quality_model(docs, Corpus(spark, sf_dir).labels().where(~is_held_out())).keep_good(docs)
 
 
@@ -29,15 +33,26 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document that repeats ten successive words of a benchmark item. Texts without words stay."""
+    """Drop every document that repeats ten successive words of a benchmark item.
+
+    Texts without words stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, Corpus(spark, sf_dir).benchmark())
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace ``text`` by its ``ids``, with ``n_tokens`` and whether they decode to it. Null encodes as empty."""
-    encoded = encode_pieces(docs, tokenizer_path(PIECE_TOKENIZER), decode=True)
-    checks = {"n_tokens": F.size("ids").cast("bigint"), "is_lossless": F.col("decoded") == or_empty(F.col("text"))}
-    return encoded.withColumns(checks).drop("text", "decoded")
+    """Replace ``text`` by its ``ids``, with ``n_tokens`` and whether they decode to it, ``is_lossless``.
+
+    Null encodes as empty, and repeated rows stay. Existing columns of those three names are replaced; all others stay.
+    """
+    rows = docs.select(F.struct("*").alias("document"), "text")
+    kept = [name for name in docs.columns if name.lower() not in ("text", "ids", "n_tokens", "is_lossless")]
+    return encode_pieces(rows, tokenizer_path(PIECE_TOKENIZER), decode=True).select(
+        *(F.col("document")[name].alias(name) for name in kept),
+        "ids",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        (F.col("decoded") == or_empty(F.col("text"))).alias("is_lossless"),
+    )
 
 
 STAGES = [

@@ -74,7 +74,7 @@ def find_duplicate_vectors(
 
     A vector that is null, empty or zero, or has a null or non-finite component, is linked with nothing, and so are two
     of different lengths. Rows with a null or repeated id are vectors like any other; a row without an id is never
-    ``kept``. Other columns are ignored.
+    ``kept``. No rows give no rows, and other columns are ignored.
     """
     hashing = SignHashing.plan(vectors.count(), threshold, miss_rate, seed)
     is_finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))

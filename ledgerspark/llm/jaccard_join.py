@@ -40,7 +40,7 @@ class JaccardJoin:
         """A row per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links reach.
 
         Rows with a null or repeated id are documents like any other; a null id is the smallest only if all are null.
-        Other columns are ignored.
+        A very long text is shingled whole, by one task. No rows give no rows, and other columns are ignored.
         """
         with scratch_scope(docs.sparkSession) as keep:
             members = with_smallest_id(self._members(docs), "doc_id")

@@ -27,8 +27,9 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES)
     stays. Of the remaining ones that overlap, the same order decides. ``licenses`` are the sorted labels that stay, and
     ``license_score`` is their highest priority as a share of the top one.
 
-    A null or empty text has no words, no detections and the score 0. Every row stays, repeated ones too, with its
-    other columns; existing columns with the new names are replaced.
+    A null or empty text has no words, no detections and the score 0. Every row stays, repeated ones too, with its other
+    columns; existing columns with the new names are replaced. A very long text is scanned whole, and no rows give no
+    rows.
     """
     lowered = F.translate(F.concat_ws("", F.lit(" "), "text", F.lit(" ")), ascii_uppercase, ascii_lowercase)
 

@@ -36,7 +36,8 @@ def encode_pieces(docs: DataFrame, model_path: str, decode: bool = False) -> Dat
     with byte fallback; for one whose encoding is not reproduced, ValueError is raised. Nothing is shuffled.
 
     A null or empty text gives the end id alone, which decodes to the empty text. Every row stays, repeated ones too,
-    with its other columns; existing columns with the new names are replaced.
+    with its other columns; existing columns with the new names are replaced. A very long text is encoded whole, in time
+    linear in its length, and no rows give no rows.
     """
     model = Path(model_path).read_bytes()
     PieceCodec(model).check_against_library()

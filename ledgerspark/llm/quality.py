@@ -38,7 +38,7 @@ class QualityModel:
         return quality(text)
 
     def keep_good(self, docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-        """The rows that score at least ``min_score``, repeated ones too, with all their columns."""
+        """The rows that score at least ``min_score``, repeated ones too, with all their columns; no rows give none."""
         return docs.where(self.score() >= min_score)
 
 
@@ -50,8 +50,9 @@ def train_quality_model(
     The network is fitted on at most ``max_examples`` labelled documents, chosen by a hash of their ids. Only their
     pooled vectors are collected. The model does not depend on the order or partitioning of the rows.
 
-    Labels with a null id or any other value are ignored, and several for one id are averaged. Without any example,
-    every text scores one half. Other columns of both tables are ignored.
+    Labels with a null id or any other value are ignored, and several for one id are averaged. Without any example, as
+    with an empty table, every text scores one half. A very long text is pooled whole, into a vector of the same size.
+    Other columns of both tables are ignored.
     """
     context_vectors = learn_context_vectors(docs)
 

@@ -21,7 +21,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, batch_bytes: int = 2**19,
     is encoded in one piece.
 
     A null or empty text has 0 tokens. Every row stays, repeated ones too, with its other columns; an existing
-    ``n_tokens`` is replaced.
+    ``n_tokens`` is replaced. No rows give no rows.
     """
     file = TokenizerFile.read(tokenizer_path)
 

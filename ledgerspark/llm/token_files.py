@@ -69,8 +69,9 @@ def write_token_files(
     The folder must be one that all executors and PyArrow can reach, and must not hold a dataset yet. The texts are
     shuffled once, into ranges of ids. The index gives each file's ``first_token`` and ``first_sequence``.
 
-    A null or empty text gives the end id alone. Null ids come last. Rows with one id are all written, in the order
-    of a hash of their texts. No rows give an empty index. Other columns are ignored.
+    A null or empty text gives the end id alone, and a very long one is written whole, over as many sequences as it
+    takes. Null ids come last. Rows with one id are all written, in the order of a hash of their texts. No rows give an
+    empty index. Other columns are ignored.
     """
     spark, tokenizer = docs.sparkSession, TokenizerFile.read(tokenizer_path)
     folder = FileSystem(spark, folder).qualified(folder)

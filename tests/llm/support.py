@@ -1,7 +1,9 @@
 """Small corpora for the tests. All texts are made up."""
 
+import os
 import random
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,12 @@ ODD_TEXTS = [
 ]
 
 
+def require_tokenizers() -> None:
+    """Skip the calling module, visibly, unless TOKENIZER_DIR names the folder of the vocabulary files."""
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set", allow_module_level=True)
+
+
 def prose(seed: int, n_words: int) -> list[str]:
     """Words of made-up syllables."""
     chooser = random.Random(seed)

@@ -8,8 +8,10 @@ import corpus_pipeline
 from ledgerspark.llm import corpus
 from ledgerspark.llm.queries import PIECE_TOKENIZER
 from ledgerspark.llm.tokenizer import tokenizer_path
-from tests.llm.support import documents, graded_documents, odd_documents, prose
-from tests.support import arrow_table
+from tests.llm.support import documents, graded_documents, odd_documents, ordered, prose, require_tokenizers
+from tests.support import arrow_table, values
+
+require_tokenizers()
 
 ROWS, LABELS = graded_documents(400)
 ITEM = prose(7, 30)
@@ -51,3 +53,21 @@ def test_a_stage_takes_odd_rows_and_no_rows(spark, corpus_dir, name, stage):
     assert result.count() == len(rows) - 2 * (name == "near_duplicates")
     assert name == "sentencepiece" or result.dtypes == docs.dtypes
     assert stage(spark, docs.limit(0), corpus_dir).collect() == []
+
+
+def test_the_quality_stage_judges_odd_rows_among_labelled_ones(spark, corpus_dir):
+    good, junk = " ".join(prose(12, 30_000)), " | ".join(prose(13, 30_000))
+    kept, dropped = [(None, ROWS[1][1]), (600, good), ROWS[2]], [(None, ROWS[0][1]), (601, junk), ROWS[4]]
+    blank = [(5, None), (6, ""), (None, None)]
+    docs = documents(spark, [*ROWS, *kept, *dropped, *blank], "score", "quality")
+    found = values(corpus_pipeline.keep_good_quality(spark, docs, corpus_dir), "doc_id", "text")
+    assert ordered(row for row in found if row[1]) == ordered([*CLEAN[:-1], *kept])
+    assert sum(not text for _, text in found) in (0, len(blank))
+
+
+def test_encoding_replaces_only_its_own_columns(spark, corpus_dir):
+    library = SentencePieceProcessor(model_file=tokenizer_path(PIECE_TOKENIZER))
+    docs = documents(spark, odd_documents(), "decoded", "document", "IDS")
+    encoded = [(key, text or "", library.encode(text or "", add_eos=True)) for key, text in odd_documents()]
+    expected = [(key, "extra", "extra", ids, len(ids), library.decode(ids) == text) for key, text, ids in encoded]
+    assert ordered(corpus_pipeline.encode(spark, docs, corpus_dir).collect()) == ordered(expected)

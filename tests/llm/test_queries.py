@@ -15,8 +15,11 @@ from tokenizers import Tokenizer
 from ledgerspark.llm import queries, queries_sql
 from ledgerspark.llm.corpus import Corpus
 from ledgerspark.llm.tokenizer import tokenizer_path
+from tests.llm.support import require_tokenizers
 from tests.support import assert_matches_sql, values
 
+require_tokenizers()
+
 REPORTS = [
     queries.token_file_round_trip,
     queries.hilbert_shards,
@@ -26,7 +29,10 @@ REPORTS = [
     queries.license_report,
     queries.quality_scores,
     queries.piece_round_trip,
+    queries.url_verdicts,
     queries.benchmark_overlap,
+    queries.page_texts,
+    queries.manifest_proofs,
 ]
 
 
@@ -51,6 +57,18 @@ def test_base_phrases_match_their_sql_and_stay_among_the_labels(spark, sample_di
     assert found and all(set(base.split(",")) <= set(labels.split(",")) for base, labels in found)
 
 
+def test_the_license_report_by_hand(spark, tmp_path):
+    texts = ["A: Under the MIT-License CC BY-NC cc by nc.", "apache license version 2", "under the mit licenses", None]
+    pq.write_table(pa.table({"doc_id": range(4), "text": texts}), tmp_path / "documents.parquet")
+    report = queries.license_report(spark, str(tmp_path)).drop("labels", "score")
+    assert values(report, *report.columns) == [
+        (0, 11, 3, 1, 8, "cc-by-nc,mit"),
+        (1, 4, 1, 0, 0, "apache-2"),
+        (2, 4, 0, None, None, ""),
+        (3, 0, 0, None, None, ""),
+    ]
+
+
 def test_token_files_hold_the_ids_of_the_library(spark, sample_dir, texts):
     library = Tokenizer.from_file(tokenizer_path(queries.BYTE_TOKENIZER))
     ids = [np.array([*library.encode(text, add_special_tokens=False).ids, 0], "<u4") for text in texts.values()]
@@ -89,7 +107,7 @@ def test_sharding_and_license_scans_run_no_python(spark, sample_dir, texts, caps
 @pytest.mark.parametrize("n_rows", [0, 3])
 @pytest.mark.parametrize("query", REPORTS)
 def test_tables_without_rows_or_of_nulls_alone_give_as_many_rows(spark, sample_dir, tmp_path, query, n_rows):
-    for name in ("documents", "embeddings", "benchmark", "labels"):
+    for name in ("documents", "embeddings", "benchmark", "labels", "pages"):
         schema = pq.read_schema(f"{sample_dir}/{name}.parquet")
         nulls = pa.table({field.name: pa.nulls(n_rows, field.type) for field in schema})
         pq.write_table(nulls, tmp_path / f"{name}.parquet")

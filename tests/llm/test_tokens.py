@@ -16,9 +16,11 @@ from ledgerspark.llm.piece_codec import PieceCodec, decode_pieces, encode_pieces
 from ledgerspark.llm.token_counts import count_tokens
 from ledgerspark.llm.token_files import Layout, SequenceReader, read_token_files, write_token_files
 from ledgerspark.llm.tokenizer import TokenizerFile, encode_parts, tokenizer_path
-from tests.llm.support import ODD_TEXTS, documents, odd_documents, ordered, prose
+from tests.llm.support import ODD_TEXTS, documents, odd_documents, ordered, prose, require_tokenizers
 from tests.support import frame, values
 
+require_tokenizers()
+
 BYTES, WORDS, PIECES = map(tokenizer_path, ("byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"))
 LIBRARY = SentencePieceProcessor(model_file=PIECES)
 CODEC = PieceCodec(Path(PIECES).read_bytes())

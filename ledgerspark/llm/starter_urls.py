@@ -56,6 +56,7 @@ ALLOWED = {
         morning-courier.example.com/  city-news24.example.net/en/66  m.evening-star.example.org/  bulletin.test/418
         www.local-voice.example.net/  blog.north-coast-news.example.com/7/  tagblatt.test/  the-weekly-digest.example/
         sunday-observer.example.org/fr/254  world-report.example.com/online/931  noticias-hoy.test/es/
+        www.island-chronicle.example.com/  town-crier.example.net/en/23  late-night-radio.test/
     """,
     "science": """
         physics.example.org/papers/2019/neutrino-mass  www.openjournal.example.com/article/10.5555/3381  lab.test/people
@@ -65,6 +66,7 @@ ALLOWED = {
         night-sky.example.net/  www.bird-survey.example.com/en/38  m.open-data.example.org/  geology.test/
         blog.soil-science.example.net/712/  marine-station.example/  plant-names.example.org/de/90.html  quarks.test/5
         polar-institute.example.com/  number-theory.example.net/notes  fossil-record.test/en/
+        www.volcano-watch.example.org/  rain-gauges.example.net/en/48  deep-sea-life.test/
     """,
     "health": """
         www.cityclinic.example.com/patients/appointments  health.example.org/en/vaccines  nursing.example.net/guides/315
@@ -83,6 +85,7 @@ ALLOWED = {
         open-source.example.org/  www.build-tools.example.net/en/45  m.code-review.example.com/  compiler.test/
         blog.type-systems.example.org/128/  text-editor.example/  web-standards.example.net/drafts  regex.test/96
         linux-users.example.com/  status-page.example.org/de/570.html  photo-viewer.test/manual
+        www.query-planner.example.com/  home-server.example.org/en/11  font-editor-wiki.test/
     """,
     "public life": """
         www.rivertown.example.org/council/minutes  library.example.net/catalogue/7712  school.example.com/en/term-dates
@@ -101,6 +104,7 @@ ALLOWED = {
         corner-bakery.example.org/  www.best-walks.example.com/en/81  m.rowing-club.example.net/  pottery.test/
         blog.home-brewing.example.org/467/  film-society.example/  board-games.example.com/top/10  choir.test/62
         lake-hotel.example.net/de/395.html  wood-and-wool.example.com/  city-zoo.test/animals
+        www.jazz-evenings.example.org/  model-trains.example.net/en/79  old-maps-club.test/
     """,
 }
 

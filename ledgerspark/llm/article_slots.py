@@ -12,6 +12,10 @@ from dataclasses import dataclass
 from ledgerspark.llm.html_tokens import CHROME, CONTENT, FLOW_TAGS, HEADER, HEADINGS, SUSPECT, role_of, tag_of
 from ledgerspark.llm.wrappers import TEXT, Term
 
+# What a slot is to an article: one of its own paragraphs, part of a list of records, or anything else in it.
+# Records that follow a page's last paragraph are reader comments.
+BODY, RECORD, OTHER = "body", "record", "other"
+
 # A text that never changes is part of the template if it accompanies this share of the articles. In a box of its own,
 # this many pages are enough.
 _STANDING_SHARE, _STANDING_PAGES = 0.9, 5
@@ -19,14 +23,6 @@ _HEADLINE_BONUS = 3
 _PLAIN_LABELS = ("div", "table", "tr", "td")
 
 
-@dataclass(frozen=True)
-class Layout:
-    """One kind of page: the slots of its article, and those of the body by which a page is known to be of this kind."""
-
-    body: frozenset[Term]
-    article: frozenset[Term]
-
-
 @dataclass(frozen=True)
 class _Slot:
     """A text, its ``number`` in the wrapper, the elements around it, and the ``box`` that its paragraph lies in."""
@@ -46,19 +42,12 @@ class _Slot:
         return not self.roles.isdisjoint((CHROME, HEADER, SUSPECT))
 
 
-def find_layouts(wrapper: Term) -> list[Layout]:
-    """The layouts of a site, best first. A further body counts only if enough pages lack all the better ones."""
-    site = _Site(wrapper)
-    layouts, other_pages = [], wrapper.runs
-    for body in sorted(site.boxes, key=site.merit, reverse=True):
-        if not layouts or body.runs <= other_pages:
-            layouts.append(Layout(frozenset(slot.text for slot in site.boxes[body]), site.article_around(body)))
-            other_pages -= body.runs
-    return layouts
+class Site:
+    """The slots of a wrapper in order, and the boxes that may be an article's body, best first.
 
-
-class _Site:
-    """The slots of a wrapper in order, and the ``boxes`` that may be an article's body, each with its own slots."""
+    A host may have several layouts. But a box that mostly shares its pages with a better one is never a body, so a page
+    without an article does not give its sidebar instead.
+    """
 
     def __init__(self, wrapper: Term):
         terms = wrapper.walk()
@@ -66,33 +55,46 @@ class _Site:
         self._page_frames = _page_frames(terms)
         self._slots = [self._slot(number, path) for number, path in enumerate(_paths_to_texts((wrapper,)))]
         self._within: dict[Term, list[_Slot]] = defaultdict(list)
-        self.boxes: dict[Term, list[_Slot]] = defaultdict(list)
+        self._boxes: dict[Term, list[_Slot]] = defaultdict(list)
         for slot in self._slots:
             for element in slot.path:
                 self._within[element].append(slot)
             if not slot.is_furniture and _prose(slot.text):
-                self.boxes[slot.box].append(slot)
-
-    def merit(self, box: Term) -> tuple[bool, float]:
+                self._boxes[slot.box].append(slot)
+        self._bodies: list[Term] = []
+        for box in sorted(self._boxes, key=self._merit, reverse=True):
+            if all(box.pages <= 2 * (wrapper.pages - better.pages) for better in self._bodies):
+                self._bodies.append(box)
+        self._articles: dict[Term, dict[Term, str]] = {}
+
+    def article(self, present: set[Term]) -> dict[Term, str]:
+        """The slots of the article of a page that has the given terms, each as ``BODY``, ``RECORD`` or ``OTHER``."""
+        body = next((box for box in self._bodies if box in present), None)
+        if body is not None and body not in self._articles:
+            self._articles[body] = self._article_around(body)
+        return self._articles.get(body, {})
+
+    def _merit(self, box: Term) -> tuple[bool, float]:
         """Whether a box is marked as the content, and the prose in one occurrence of it."""
-        slots = self.boxes[box]
+        slots = self._boxes[box]
         is_marked = any(role_of(term.label) == CONTENT and term not in self._listed for term in slots[0].path)
         bonus = _HEADLINE_BONUS if len(slots) > 1 and any(slot.tag == "h1" for slot in slots) else 1
         return is_marked, bonus * sum(_prose(slot.text) for slot in slots) / box.count
 
-    def article_around(self, body: Term) -> frozenset[Term]:
+    def _article_around(self, body: Term) -> dict[Term, str]:
         """The slots from the headline to the end of the body, without what the template puts in between."""
         frame = self._frame(body)
         first, last = frame[0].number, frame[-1].number
         headline = self._headline(frame)
         span = self._slots[min(first, headline.number) if headline else first : last + 1]
-        span = [slot for slot in span if not slot.is_furniture and _prose(slot.text) and not self._is_reply(slot, body)]
+        span = [slot for slot in span if not slot.is_furniture and _prose(slot.text)]
         changing = [slot for slot in span if not slot.text.is_constant]
         # If the body itself never changes, the pages are copies of one article and constancy tells nothing.
         if any(slot.box is body for slot in changing):
             busy_boxes = {slot.box for slot in changing}
             span = [slot for slot in span if not _is_standing(slot, body, slot.box in busy_boxes)]
-        return frozenset(slot.text for slot in (*span, headline) if slot)
+        parts = {slot.text: BODY if slot.box is body else OTHER for slot in (*span, headline) if slot}
+        return parts | {slot.text: RECORD for slot in span if self._is_in_record(slot, body)}
 
     def _slot(self, number: int, path: tuple[Term, ...]) -> _Slot:
         *elements, text = path
@@ -104,33 +106,45 @@ class _Site:
         return tag_of(element.label) in FLOW_TAGS or (element in self._listed and _is_line(element))
 
     def _frame(self, body: Term) -> list[_Slot]:
-        """The slots of the ``article`` element around a body, or else of the body and the siblings that continue it."""
-        path = self.boxes[body][0].path
+        """The slots of the element that marks a body as content, or of the body and siblings that continue it."""
+        path = self._boxes[body][0].path
         path = path[: path.index(body) + 1]
         for element in reversed(path):
-            if tag_of(element.label) == "article":
+            if role_of(element.label) == CONTENT or len(path) == 1:
                 return self._within[element]
-        if body not in self._listed:
-            return self._within[body]
-        pieces = (part for part in path[-2].parts if _kind(part) == _kind(body))
-        return [slot for piece in pieces for slot in self._within[piece]]
+        siblings = path[-2].parts
+        share_a_headline = len(path) > 2 and any(tag_of(part.label) == "h1" for part in siblings)
+
+        def continues(part: Term) -> bool:
+            if part is body or (body in self._listed and _kind(part) == _kind(body)):
+                return True
+            return share_a_headline and part in self._boxes and self._merit(part)[1] >= self._merit(body)[1] / 3
+
+        return [slot for part in filter(continues, siblings) for slot in self._within[part]]
 
     def _headline(self, frame: list[_Slot]) -> _Slot | None:
-        """The frame's first ``h1``, or else the last one before it that is not the name of the site."""
-        for slot in frame:
-            if slot.tag == "h1" and slot.roles.isdisjoint((CHROME, SUSPECT)):
-                return slot
-        for slot in reversed(self._slots[: frame[0].number]):
-            may_name_site = slot.text.is_constant if slot.text.runs > 1 else slot.roles & {HEADER, CONTENT} == {HEADER}
-            if slot.tag == "h1" and slot.roles.isdisjoint((CHROME, SUSPECT)) and not may_name_site:
-                return slot
+        """The frame's first ``h1``, the last one before it that does not name the site, or a heading just above it."""
+        first = frame[0].number
+        before = self._slots[:first][::-1]
+        candidates = [slot for slot in (*frame, *before) if slot.tag == "h1"] + before[:1]
+        for slot in candidates:
+            if slot.tag in HEADINGS and slot.roles.isdisjoint((CHROME, SUSPECT)):
+                if slot.number >= first or not self._may_name_site(slot, first):
+                    return slot
         return None
 
-    def _is_reply(self, slot: _Slot, body: Term) -> bool:
-        """Whether a slot lies after the body's paragraphs in a list of records without headings, as comments do."""
-        last = self.boxes[body][-1]
-        apart = [element for element in slot.path if element not in last.path]
-        return slot.number > last.number and any(
+    def _may_name_site(self, heading: _Slot, body_start: int) -> bool:
+        """Several pages tell by repeating it. On a single one, so does a page header or a menu before the body."""
+        if heading.text.pages > 1:
+            return heading.text.is_constant
+        between = self._slots[heading.number + 1 : body_start]
+        has_menu = any(slot.text.count > 1 and not _prose(slot.text) for slot in between)
+        return CONTENT not in heading.roles and (HEADER in heading.roles or has_menu)
+
+    def _is_in_record(self, slot: _Slot, body: Term) -> bool:
+        """Whether a slot lies in a list of records without headings."""
+        apart = [element for element in slot.path if element not in self._boxes[body][0].path]
+        return slot.box is not body and any(
             record in self._listed
             and (body in slot.path or record.label != body.label)
             and tag_of(record.label) in ("div", "article")
@@ -144,13 +158,14 @@ def _prose(text: Term) -> float:
     """The characters that a slot adds to the site: none if most are links, and a constant's only once."""
     if 2 * text.link_chars > text.chars:
         return 0
-    return (text.chars - text.link_chars) / (text.runs if text.is_constant else 1)
+    return (text.chars - text.link_chars) / (text.pages if text.is_constant else 1)
 
 
 def _is_standing(slot: _Slot, body: Term, shares_its_box: bool) -> bool:
     if not slot.text.is_constant or slot.tag == "th" or (slot.tag in HEADINGS and shares_its_box):
         return False
-    return slot.text.runs >= _STANDING_SHARE * body.runs or (slot.text.runs >= _STANDING_PAGES and not shares_its_box)
+    pages = slot.text.pages
+    return pages >= _STANDING_SHARE * body.pages or (pages >= _STANDING_PAGES and not shares_its_box)
 
 
 def _paths_to_texts(path: tuple[Term, ...]) -> Iterator[tuple[Term, ...]]:
@@ -167,9 +182,11 @@ def _listed_parts(element: Term) -> list[Term]:
     return [part for part in element.parts if _kind(part) in repeating or labels[part.label] > 1]
 
 
-def _kind(element: Term) -> Term | str:
-    """What alike siblings share. A plain box that holds more than a line is like no other."""
-    return element if element.label in _PLAIN_LABELS and not _is_line(element) else element.label
+def _kind(element: Term) -> Term | tuple[str, ...]:
+    """What alike siblings share. Plain boxes are alike only as lines, or as records with the same fields."""
+    if element.label not in _PLAIN_LABELS or _is_line(element):
+        return (element.label,)
+    return (element.label, *(part.label for part in element.parts)) if len(element.parts) > 1 else element
 
 
 def _is_line(element: Term) -> bool:
@@ -177,10 +194,11 @@ def _is_line(element: Term) -> bool:
 
 
 def _page_frames(terms: list[Term]) -> set[Term]:
-    """Suspect elements that hold the headline and most of the prose, like a form around a whole page."""
+    """Suspect elements that hold the headline and much of the prose, like a form around a whole page."""
     prose, titled = {}, set()
     for term in reversed(terms):
         prose[term] = _prose(term) + sum(prose[part] for part in term.parts if role_of(part.label) != CHROME)
         if tag_of(term.label) in ("h1", "main") or not titled.isdisjoint(term.parts):
             titled.add(term)
-    return {term for term in titled if role_of(term.label) == SUSPECT and 2 * prose[term] > prose[terms[0]]}
+    per_page = prose[terms[0]] / terms[0].pages
+    return {term for term in titled if role_of(term.label) == SUSPECT and 4 * prose[term] / term.pages > per_page}

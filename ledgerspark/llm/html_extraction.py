@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.text import or_empty
-from ledgerspark.llm.article_slots import Layout, find_layouts
+from ledgerspark.llm.article_slots import BODY, RECORD, Site
 from ledgerspark.llm.corpus import valid_text
 from ledgerspark.llm.html_tokens import tokenize
 from ledgerspark.llm.url_filter import url_host
@@ -55,7 +55,7 @@ def describe_wrappers(wrappers: DataFrame) -> DataFrame:
     @F.arrow_udf("n_pages bigint, pattern string")
     def describe(packed: pa.Array) -> pa.Array:
         sites = (unpack(value.as_py()) for value in packed)
-        return pa.array([{"n_pages": site.runs, "pattern": site.pattern()} for site in sites])
+        return pa.array([{"n_pages": site.pages, "pattern": site.pattern()} for site in sites])
 
     return wrappers.select("host", describe("wrapper").alias("site")).select("host", "site.*")
 
@@ -92,37 +92,37 @@ class _SiteReader:
 
     def __init__(self, packed: bytes | None):
         self._packed, self._wrapper = packed, packed and unpack(packed)
-        self._layouts = packed and find_layouts(self._wrapper)
-        self._chosen: dict[int, list[int]] = {}
+        self._site = packed and Site(self._wrapper)
+        self._known_shapes: dict[int, list[str | None]] = {}
 
     def read(self, html: str) -> str:
         page, shape, texts = read_page(tokenize(html))
-        article = self._article(page, _number(shape))
-        return "\n\n".join(text for slot, text in texts if slot in article)
-
-    def _article(self, page: Term, shape: int) -> set[Term]:
         terms = page.walk()
-        if shape in self._chosen:
-            return {terms[at] for at in self._chosen[shape]}
+        parts = dict(zip(terms, self._parts(terms, _number(shape))))
+        blocks = [(parts[slot], text) for slot, text in texts if parts[slot]]
+        last = max((at for at, (part, _) in enumerate(blocks) if part == BODY), default=-1)
+        return "\n\n".join(text for at, (part, text) in enumerate(blocks) if part != RECORD or at < last)
+
+    def _parts(self, terms: list[Term], shape: int) -> list[str | None]:
+        """What each term of a page is to its article, if anything."""
+        if shape in self._known_shapes:
+            return self._known_shapes[shape]
         if self._packed is None:
-            return _in_article(terms, {}, find_layouts(page))
-        matches = dict(match(self._wrapper, page))
+            return _in_article(terms, {}, Site(terms[0]))
+        matches = dict(match(self._wrapper, terms[0]))
         if any(term.label == TEXT and term not in matches for term in terms):
             matches = {}
-            extended = generalise(unpack(self._packed), page, matches)
-            return _in_article(terms, matches, find_layouts(extended))
-        article = _in_article(terms, matches, self._layouts)
-        if len(self._chosen) < _CACHED_SHAPES:
-            self._chosen[shape] = [at for at, term in enumerate(terms) if term in article]
-        return article
-
-
-def _in_article(terms: list[Term], matches: dict[Term, Term], layouts: list[Layout]) -> set[Term]:
-    """The terms of a page that fill the article of the first layout whose body it has, or else of the first of all."""
-    filled = {matches.get(term, term) for term in terms}
-    for layout in [layout for layout in layouts if not layout.body.isdisjoint(filled)] or layouts:
-        return {term for term in terms if matches.get(term, term) in layout.article}
-    return set()
+            extended = generalise(unpack(self._packed), terms[0], matches)
+            return _in_article(terms, matches, Site(extended))
+        parts = _in_article(terms, matches, self._site)
+        if len(self._known_shapes) < _CACHED_SHAPES:
+            self._known_shapes[shape] = parts
+        return parts
+
+
+def _in_article(terms: list[Term], matches: dict[Term, Term], site: Site) -> list[str | None]:
+    in_wrapper = [matches.get(term, term) for term in terms]
+    return list(map(site.article(set(in_wrapper)).get, in_wrapper))
 
 
 def _shapes(batches: Iterator[pa.RecordBatch], max_terms: int) -> Iterator[tuple[str, int, Term]]:

@@ -53,6 +53,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A number in a name mostly counts posts or comments and is left out, but not the width of a column.
+_NAME_PART = re.compile(r"(?:col|span|grid)[a-z_-]{0,8}[0-9]{1,2}$|[a-z]+")
 # Classes that describe a page's layout or topic rather than the element.
 _MODIFIER = re.compile(r"(?i)(?:has|with|without|no|tag|category)[-_]")
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
@@ -174,7 +176,7 @@ def _label(tag: str, attributes: str) -> str:
         (HEADER, (marks | words) & _HEADER_WORDS and tag not in HEADINGS),
         (CONTENT, marks & _CONTENT_MARKS),
     )
-    name = "-".join(_WORD.findall(names[0])).lower() if names else ""
+    name = "-".join(_NAME_PART.findall(names[0].lower())) if names else ""
     return tag + (name and f".{name}") + next((f":{role}" for role, applies in roles if applies), "")
 
 

@@ -34,15 +34,14 @@ _PATHS, _NEAREST = 6, 3
 class Term:
     """An element with its ``parts``, or a text. A term that is ``joined`` repeats in a group with the one before it.
 
-    It was met ``count`` times in ``runs`` stretches, which is about the number of its pages. ``digest`` is that of a
-    text's wording as long as all its runs agree.
+    It was met ``count`` times on so many ``pages``. ``digest`` is that of a text's wording while all its pages agree.
     """
 
     label: str
     optional: bool = False
     repeated: bool = False
     joined: bool = False
-    runs: int = 1
+    pages: int = 1
     count: int = 1
     chars: int = 0
     link_chars: int = 0
@@ -52,7 +51,7 @@ class Term:
     @property
     def is_constant(self) -> bool:
         """Whether a text was met on several pages and always read the same."""
-        return self.digest is not None and self.runs > 1
+        return self.digest is not None and self.pages > 1
 
     def walk(self) -> list["Term"]:
         """This term and all within it, level by level."""
@@ -63,7 +62,7 @@ class Term:
 
     def add_figures(self, other: "Term") -> None:
         """Count the occurrences of a term that this one stands for."""
-        self.runs += other.runs
+        self.pages += other.pages
         self.count += other.count
         self.chars += other.chars
         self.link_chars += other.link_chars
@@ -107,29 +106,7 @@ def add_alike(page: Term, other: Term) -> Term:
 
 def generalise(wrapper: Term, sample: Term, matches: dict[Term, Term] | None = None) -> Term:
     """Widen a wrapper until it also describes the sample, which is used up. ``matches`` notes where its terms go."""
-    matches = {} if matches is None else matches
-    matches[sample] = wrapper
-    wrapper.add_figures(sample)
-    groups = _groups(sample.parts)
-    targets, new_terms, at = [], defaultdict(list), -1
-    for term, place in zip(sample.parts, _align(wrapper.parts, sample.parts)):
-        if place is None:
-            new_terms[at].append(term)
-            term.optional, term.joined = True, at + 1 < len(wrapper.parts) and wrapper.parts[at + 1].joined
-            targets.append(term)
-        else:
-            at, target = place, generalise(wrapper.parts[place], term, matches)
-            target.optional |= term.optional
-            target.repeated |= term.repeated
-            targets.append(target)
-    wrapper.parts = new_terms[-1] + [term for at, old in enumerate(wrapper.parts) for term in (old, *new_terms[at])]
-
-    places = {term: at for at, term in enumerate(wrapper.parts)}
-    path = [places[target] for target in targets]
-    repeats = [(path[group[-1]], path[group[0]]) for group in groups if len(group) > 1]
-    for step in dict.fromkeys([*pairwise([-1, *path, len(places)]), *repeats]):
-        _allow_step(wrapper.parts, *step)
-    return wrapper
+    return _absorb(wrapper, sample, {} if matches is None else matches, {})
 
 
 def match(wrapper: Term, page: Term) -> Iterator[tuple[Term, Term]]:
@@ -148,7 +125,7 @@ def trim(wrapper: Term, max_terms: int) -> Term:
         term = heapq.heappop(reachable)[2]
         kept.add(term)
         for part in term.parts:
-            heapq.heappush(reachable, (-part.runs, next(ties), part))
+            heapq.heappush(reachable, (-part.pages, next(ties), part))
     for term in kept:
         groups = [[term.parts[at] for at in group if term.parts[at] in kept] for group in _groups(term.parts)]
         for group in filter(None, groups):
@@ -180,9 +157,9 @@ def _element(label: str, content: list[tuple[str, Term]], folded: dict[Term, Ter
             first.repeated, own_terms = True, first.walk()
             for other in others:
                 for own, theirs in zip(own_terms, other.walk()):
-                    runs, digest = own.runs, own.digest and (31 * own.digest + theirs.digest) % 2**64
+                    pages, digest = own.pages, own.digest and (31 * own.digest + theirs.digest) % 2**64
                     own.add_figures(theirs)
-                    own.runs, own.digest, folded[theirs] = runs, digest, own
+                    own.pages, own.digest, folded[theirs] = pages, digest, own
             shape, others = f"{shape}+", []
         element.parts += [first, *others]
         shapes.append(shape * (len(others) + 1))
@@ -195,6 +172,35 @@ def _final(term: Term, folded: dict[Term, Term]) -> Term:
     return term
 
 
+def _absorb(wrapper: Term, sample: Term, matches: dict[Term, Term], counted: dict[Term, int]) -> Term:
+    """``counted`` has the sample's pages that a term has got already, so that a repeat does not count them again."""
+    matches[sample], earlier = wrapper, counted.get(wrapper, 0)
+    wrapper.add_figures(sample)
+    wrapper.pages -= min(earlier, sample.pages)
+    counted[wrapper] = max(earlier, sample.pages)
+    groups = _groups(sample.parts)
+    targets, new_terms, at = [], defaultdict(list), -1
+    for term, place in zip(sample.parts, _align(wrapper.parts, sample.parts)):
+        if place is None:
+            new_terms[at].append(term)
+            term.optional, term.joined = True, at + 1 < len(wrapper.parts) and wrapper.parts[at + 1].joined
+            counted.update((inner, inner.pages) for inner in term.walk())
+            targets.append(term)
+        else:
+            at, target = place, _absorb(wrapper.parts[place], term, matches, counted)
+            target.optional |= term.optional
+            target.repeated |= term.repeated
+            targets.append(target)
+    wrapper.parts = new_terms[-1] + [term for at, old in enumerate(wrapper.parts) for term in (old, *new_terms[at])]
+
+    places = {term: at for at, term in enumerate(wrapper.parts)}
+    path = [places[target] for target in targets]
+    repeats = [(path[group[-1]], path[group[0]]) for group in groups if len(group) > 1]
+    for step in dict.fromkeys([*pairwise([-1, *path, len(places)]), *repeats]):
+        _allow_step(wrapper.parts, *step)
+    return wrapper
+
+
 def _groups(parts: list[Term]) -> list[range]:
     """The places of each repeated group, and of each term outside one."""
     starts = [at for at, term in enumerate(parts) if not term.joined]

@@ -154,6 +154,13 @@ def test_articles_are_found_with_and_without_telling_markup(spark, request, is_l
     assert texts_of(extract_main_text(pages_of(spark, rows))) == [row[2] for row in rows]
 
 
+def test_one_host_may_have_several_layouts_and_pages_without_an_article(spark):
+    rows = [("http://one/", *row[1:]) for row in site_pages()] + [row for row in site_pages() if "classes" in row[0]]
+    no_article = re.sub("(?s)<div class=c3>.*(?=<div class=h8>)", "", rows[-1][1])
+    rows += [(rows[-1][0], no_article, ""), (rows[-1][0], None, "")]
+    assert texts_of(extract_main_text(pages_of(spark, rows))) == [row[2] for row in rows]
+
+
 def test_it_takes_the_other_pages_to_find_a_short_article(spark):
     short = [row for row in site_pages() if row[0] in ("https://classes.example/7", "https://plain.example/7")]
     alone = texts_of(extract_main_text(pages_of(spark, [(None, html) for _, html, _ in short])))
@@ -188,6 +195,9 @@ def test_odd_pages(spark):
         ("\ufeffjust  text < 3", "just text < 3"),
         ("<nav>Home</nav><div class=ad>Buy</div><footer>Bye</footer><script>x('<p>no')", ""),
         ("<title>T</title><p title='a > b'>A&amp;lt;&nbsp;&#x1F9FF;<br>b", "A&lt; 🧿 b"),
+        ("<h1>S</h1><ul><li><a href=a>A</a><li><a href=b>B</a></ul><h2>T</h2><div><p>the story", "T\n\nthe story"),
+        ("<main><h1>T</h1><div class=lead><p>the lead</div><div class=rest><p>end</main>", "T\n\nthe lead\n\nend"),
+        ("<div class=col-8><p>the whole story</div><div class=col-4><p>see also</div>", "the whole story"),
         ("<p>b<!-- <p>c --><b>d</b><p> <p>e", "bd\n\ne"),
         ("<p>a <span hidden><span>x</span>y</span>b<svg><text>z</text></svg><img hidden> c<p hidden>d", "a b c"),
         (f"<p>&#{'9' * 5000};</p></div></div><p", "\ufffd"),

@@ -45,7 +45,7 @@ class Rescoring:
         months = self._fresh.select(_MONTH)
         if removed is not None:
             self._gaps = Lookup(removed.groupBy(_CATEGORY).agg(F.min("seq").alias("first_gap")), _CATEGORY)
-            around = self._gaps.join(edges, "inner")
+            around = materialize(self._gaps.join(edges, "inner"), "edges-around-gaps")
             months = months.union(around.where("seq > first_gap").select(_MONTH))
             self._lead_in = tails.union(around.select(tails.columns)).distinct()
         self.reopened = materialize(months.distinct(), "reopened-months")

@@ -12,10 +12,9 @@ from ledgerspark.plans.state import (
     MASTER,
     NEW_ROWS,
     last_position,
-    months_of,
     open_state,
-    parts_holding,
     place_in,
+    ranges_holding,
     retag_published,
 )
 from ledgerspark.sources.folders import list_files
@@ -75,7 +74,7 @@ def fetch_into_master(store: Store, transactions: DataFrame) -> tuple[DataFrame,
 
 def append_unseen(store: Store, fetched: DataFrame) -> DataFrame:
     """Append the transactions that the master lacks, and return them as master rows. They are read more than once."""
-    known = store.read(MASTER, parts_holding(months_of(fetched)))
+    known = store.read(MASTER, ranges_holding(store, MASTER, fetched))
     return store.append(MASTER, merge.unseen_alerts(known, place_in(store, MASTER, merge.as_master_rows(fetched))))
 
 

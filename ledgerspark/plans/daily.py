@@ -29,9 +29,8 @@ from ledgerspark.plans.state import (
     MASTER,
     NEW_ROWS,
     SCORED,
-    months_of,
     open_state,
-    parts_holding,
+    ranges_holding,
     retag_published,
 )
 from ledgerspark.sources.store import Store, Table
@@ -78,7 +77,7 @@ def touched_months(store: Store, tables: Tables) -> DataFrame:
     """For each account and month that the last run published to, the totals of the ledger and of the month's file."""
     receipts = store.read(RECEIPTS)
     files = describe_months(published_elements(store, tables, receipts))
-    months = with_month_key(store.read(SCORED, parts_holding(months_of(receipts)))).groupBy(FILE_KEY)
+    months = with_month_key(store.read(SCORED, ranges_holding(store, SCORED, receipts))).groupBy(FILE_KEY)
     totals = months.agg(
         F.count("*").alias("ledger_rows"),
         total_amount(F.col("amount")).alias("net_amount"),

@@ -59,7 +59,7 @@ def publish_all(store: Store, scored: DataFrame) -> DataFrame:
     records = month_lines.ledger_records(scored)
     lines = month_lines.pack_records(records, month_lines.file_pages(records, "seq"))
     store.progress[MONTHS_REBUILT] = store.notes(UNINDEXED_MONTHS)[ALL_UNINDEXED] = True
-    return AccountRanges(store, MONTHS).replace(lines)
+    return AccountRanges(store, MONTHS).replace(lines, like=records)
 
 
 def unpublished_rows(store: Store, budgets: DataFrame) -> DataFrame:
@@ -154,7 +154,7 @@ def _replace_lines(store: Store, months: DataFrame, records: DataFrame, order: s
         return store.read(MONTHS, parts)
     replaced = Lookup(months, FILE_KEY)
     packed = month_lines.pack_records(replaced.join(records, "left_semi"), month_lines.file_pages(records, order))
-    others = replaced.join(month_lines.line_elements(store.read(MONTHS, parts)), "left_anti")
+    others = replaced.join(month_lines.line_elements(store.read(MONTHS, parts)), "left_anti").select(packed.columns)
     if store.has(UNINDEXED_MONTHS):
         store.append(UNINDEXED_MONTHS, months)
-    return ranges.replace(packed.union(others.select(packed.columns)), parts)
+    return ranges.replace(packed.union(others), parts, like=records.select(FILE_KEY).union(others.select(FILE_KEY)))

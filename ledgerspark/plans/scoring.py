@@ -11,7 +11,7 @@ from ledgerspark import schemas
 from ledgerspark.operators import anomalies, evaluation, merge
 from ledgerspark.operators.alerts import DEFAULT_BANK, Bank, alert_transactions
 from ledgerspark.operators.anomalies import Thresholds
-from ledgerspark.operators.common import dated
+from ledgerspark.operators.common import dated, with_month_key
 from ledgerspark.operators.features import add_features
 from ledgerspark.operators.rescoring import Rescoring, category_tails, month_edges, rescore
 from ledgerspark.operators.revisions import flags_on_arrival
@@ -25,14 +25,15 @@ from ledgerspark.plans.state import (
     NEW_ROWS,
     SCORED,
     last_position,
-    months_of,
+    month_of_part,
     open_state,
     parts_holding,
     place_in,
+    ranges_holding,
 )
 from ledgerspark.session import run_together
 from ledgerspark.sources.outputs import Outputs
-from ledgerspark.sources.ranges import AccountRanges, period_of
+from ledgerspark.sources.ranges import AccountRanges
 from ledgerspark.sources.store import Partitioning, Store, Table, by_quarter, partitions_of
 from ledgerspark.sources.tables import Tables
 from ledgerspark.sources.workspace import materialize
@@ -71,13 +72,18 @@ def scoring_basis(store: Store, budgets: DataFrame) -> str:
 
 def merge_and_rescore_all(store: Store, incoming: DataFrame, budgets: DataFrame) -> None:
     """Merge incoming ledger rows into the stored ledger and score all of it again, without committing."""
-    merged = store.replace(LEDGER, merge.latest_transactions(merge.line_up_ledger(store.read(LEDGER), incoming)))
+    lined_up = merge.line_up_ledger(store.read(LEDGER), incoming)
+    merged = dated(AccountRanges(store, LEDGER).replace(merge.latest_transactions(lined_up), like=lined_up))
     scored = anomalies.score_by_arrival(merged, budgets, saved_thresholds(store.spark, store.folder))
+
+    def write_lead_ins() -> None:
+        edges = AccountRanges(store, MONTH_EDGES).replace(month_edges(merged), like=with_month_key(merged))
+        AccountRanges(store, CATEGORY_TAILS).replace(category_tails(edges))
+
     run_together(
         store.spark,
-        lambda: store.replace(SCORED, scored),
-        lambda: AccountRanges(store, MONTH_EDGES).replace(month_edges(merged)),
-        lambda: AccountRanges(store, CATEGORY_TAILS).replace(category_tails(merged)),
+        lambda: AccountRanges(store, SCORED).replace(scored, like=merged),
+        write_lead_ins,
         lambda: last_position(store, LEDGER),
     )
     store.progress[FULLY_SCORED] = scoring_basis(store, budgets)
@@ -86,45 +92,49 @@ def merge_and_rescore_all(store: Store, incoming: DataFrame, budgets: DataFrame)
 def upsert_and_rescore(store: Store, incoming: DataFrame, budgets: DataFrame) -> DataFrame:
     """Upsert distinct, dated ledger rows and rescore only what they can change, without committing.
 
-    Of the history, only the rows' own months and their accounts' ranges of ``category_tails`` are read. A row that
-    replaces a scored one also takes its account's ranges of ``month_edges`` and the months that follow it. An account
-    whose history has not been scored yet is scored whole. The rows are read more than once. Returns them scored.
+    Only their accounts' ranges are read: of the rows' own months, and of ``category_tails``. A row that replaces a
+    scored one also takes those of ``month_edges`` and of the months that follow it. An account whose history has not
+    been scored yet is scored whole. The rows are read more than once. Returns them scored.
     """
     last_seq = last_position(store, LEDGER)
-    incoming, parts = place_in(store, LEDGER, incoming), parts_holding(months_of(incoming))
+    incoming, parts = place_in(store, LEDGER, incoming), ranges_holding(store, LEDGER, incoming)
+    stored = store.read(LEDGER, parts)
+    staying, removed = merge.split_replaced(stored, incoming)
+    AccountRanges(store, LEDGER).replace(staying.unionByName(incoming), parts, like=stored.unionByName(incoming))
+
     tails, edges = AccountRanges(store, CATEGORY_TAILS), AccountRanges(store, MONTH_EDGES)
     tail_parts, accounts = tails.of_accounts(incoming), incoming.select("account_id").distinct()
     stored_tails, touched = store.read(CATEGORY_TAILS, tail_parts), Lookup(accounts, ["account_id"])
-    own_tails = touched.join(stored_tails, "left_semi")
-    staying, removed = merge.split_replaced(store.read(LEDGER, parts), incoming)
-    store.replace(LEDGER, staying.unionByName(incoming), parts)
-
-    fresh = incoming
-    unscored = accounts.join(own_tails, "account_id", "left_anti")
-    if FULLY_SCORED not in store.progress and not unscored.isEmpty():
-        history = lookup_join(store.read(LEDGER).where(F.col("seq") <= last_seq), unscored, ["account_id"], "left_semi")
-        fresh = fresh.unionByName(merge.latest_transactions(merge.with_provenance(dated(history))))
+    fresh, own_tails = incoming, touched.join(stored_tails, "left_semi")
+    if FULLY_SCORED not in store.progress:
+        fresh = _with_histories(store, incoming, accounts.join(stored_tails, "account_id", "left_anti"), last_seq)
     if not tail_parts or removed.isEmpty():
         change = Rescoring(fresh, own_tails)
     else:
         removed = materialize(removed, "replaced-rows")
         change = Rescoring(fresh, own_tails, removed, store.read(MONTH_EDGES, edges.of_accounts(removed)))
 
-    edge_parts = edges.holding(change.reopened)
-    months = sorted({*map(period_of, edge_parts)})
-    scored = store.read(SCORED, parts_holding(months))
+    parts = ranges_holding(store, SCORED, change.reopened.withColumn("txn_date", F.col("month_key").cast("date")))
+    scored = store.read(SCORED, parts)
     rows = change.rows_to_score(scored)
-    rescored = rescore(rows, budgets, saved_thresholds(store.spark, store.folder))
-    other_edges = change.unchanged(store.read(MONTH_EDGES, edge_parts))
-    run_together(
-        store.spark,
-        lambda: store.replace(SCORED, change.unchanged(scored).unionByName(rescored), parts_holding(months)),
-        lambda: edges.replace(other_edges.unionByName(month_edges(rows.where("not is_lead_in"))), edge_parts),
-        lambda: tails.replace(touched.join(stored_tails, "left_anti").unionByName(category_tails(rows)), tail_parts),
-    )
+
+    def write_scores() -> DataFrame:
+        rescored = rescore(rows, budgets, saved_thresholds(store.spark, store.folder))
+        sizes = scored.unionByName(rows.where("still_right is null and not is_lead_in"), allowMissingColumns=True)
+        return AccountRanges(store, SCORED).replace(change.unchanged(scored).unionByName(rescored), parts, like=sizes)
+
+    def write_edges() -> None:
+        edge_parts = edges.holding(change.reopened)
+        others = change.unchanged(store.read(MONTH_EDGES, edge_parts))
+        edges.replace(others.unionByName(month_edges(rows.where("not is_lead_in"))), edge_parts)
+
+    def write_tails() -> None:
+        tails.replace(touched.join(stored_tails, "left_anti").unionByName(category_tails(rows)), tail_parts)
+
+    written, *_ = run_together(store.spark, write_scores, write_edges, write_tails)
     if _UNEVALUATED in (notes := store.notes(SCORED)):
-        notes[_UNEVALUATED] = sorted({*notes[_UNEVALUATED], *months})
-    return store.read(SCORED, parts).where(F.col("seq") > last_seq)
+        notes[_UNEVALUATED] = sorted({*notes[_UNEVALUATED], *map(month_of_part, parts)})
+    return written.where(F.col("seq") > last_seq)
 
 
 def count_new_scores(store: Store) -> dict[str, int]:
@@ -233,3 +243,12 @@ def replay_backlog(tables: Tables, folder: str, run_day: date | None = None, ban
     store.replace(DAILY_FINDINGS, findings if run_day is None else findings.where(F.col("run_day") == run_day), days)
     store.commit()
     return store.read(DAILY_FINDINGS)
+
+
+def _with_histories(store: Store, incoming: DataFrame, accounts: DataFrame, last_seq: int) -> DataFrame:
+    """The incoming rows with the earlier dated transactions of some accounts, whose own repeats collapse."""
+    if accounts.isEmpty():
+        return incoming
+    ledger = store.read(LEDGER, AccountRanges(store, LEDGER).of_accounts(accounts))
+    history = lookup_join(dated(ledger).where(F.col("seq") <= last_seq), accounts, ["account_id"], "left_semi")
+    return materialize(incoming.unionByName(merge.latest_transactions(merge.with_provenance(history))), "fresh-rows")

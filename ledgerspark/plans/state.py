@@ -1,6 +1,6 @@
 """The tables that jobs keep in a state folder, and how a new folder gets its first content."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Container
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -8,28 +8,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark import schemas
+from ledgerspark.defaults import HISTORICAL, NEW
 from ledgerspark.operators import month_files, month_lines
 from ledgerspark.operators.merge import mark_processed, place_after
 from ledgerspark.operators.month_files import FILE_KEY
 from ledgerspark.operators.skew import Lookup, lookup_join
 from ledgerspark.session import run_together
 from ledgerspark.sources.ranges import ACCOUNT_RANGES, MONTH_RANGES, AccountRanges, period_of
-from ledgerspark.sources.store import Partitioning, Store, Table, partitions_of
+from ledgerspark.sources.store import Partitioning, Store, Table
 from ledgerspark.sources.tables import Tables
 
 # Rows lie by month, and a month's new rows apart from its others, so that a day's work leaves the past alone.
+# The ledger and its scores are cut further into account ranges, so that a small batch leaves other accounts alone.
 BY_MONTH = Partitioning("month", "coalesce(left(string(txn_date), 7), 'undated')")
 BY_TAG_AND_MONTH = Partitioning("month", f"concat({BY_MONTH.expression}, if(source_tag = 'new', '-new', ''))")
 
 
-class _NewRows:
-    """The partitions of new rows, of whatever month."""
+@dataclass(frozen=True)
+class _Periods:
+    """The partitions, of whatever account range, whose period passes a test."""
+
+    is_wanted: Callable[[str], bool]
 
     def __contains__(self, partition: str) -> bool:
-        return partition.endswith("-new")
+        return self.is_wanted(period_of(partition))
 
 
-NEW_ROWS = _NewRows()
+NEW_ROWS = _Periods(lambda period: period.endswith("-new"))
 
 MASTER = Table("alert_master", schemas.STORED_MASTER, BY_TAG_AND_MONTH)
 LEDGER = Table("ledger_entries", schemas.STORED_LEDGER, BY_TAG_AND_MONTH)
@@ -125,14 +130,20 @@ def current_months(store: Store, tables: Tables, wanted: DataFrame | None = None
     return elements, files
 
 
-def months_of(rows: DataFrame) -> list[str]:
-    """The months of some transactions."""
-    return partitions_of(rows, BY_MONTH.expression)
+def month_of_part(part: str) -> str:
+    """The month of a partition of the master, the ledger or its scores."""
+    return period_of(part).removesuffix("-new")
+
+
+def parts_holding(months: Container[str]) -> Container[str]:
+    """The partitions of those tables that hold the rows of some months."""
+    return _Periods(lambda period: month_of_part(period) in months)
 
 
-def parts_holding(months: Collection[str]) -> list[str]:
-    """The partitions of the master, the ledger or its scores that hold the rows of some months."""
-    return [*months, *(f"{month}-new" for month in months)]
+def ranges_holding(store: Store, table: Table, rows: DataFrame) -> list[str]:
+    """The partitions of one of those tables that hold the accounts and months of some rows, whatever their tag."""
+    either_tag = F.explode(F.lit([HISTORICAL, NEW])).alias("source_tag")
+    return AccountRanges(store, table).holding(rows.select("account_id", "txn_date", either_tag))
 
 
 def last_position(store: Store, table: Table) -> int:
@@ -154,7 +165,7 @@ def retag_published(store: Store, *tables: Table) -> None:
 
     def retag(table: Table) -> None:
         if store.folders(table, NEW_ROWS):
-            store.replace(table, mark_processed(store.read(table, NEW_ROWS)), NEW_ROWS)
+            AccountRanges(store, table).move(mark_processed(store.read(table, NEW_ROWS)), NEW_ROWS)
 
     run_together(store.spark, *(partial(retag, table) for table in tables))
 

@@ -7,6 +7,7 @@ A range is an ordinary sub-folder. ``2025-07`` holds the month's lowest accounts
 
 from bisect import bisect_left
 from collections import Counter, defaultdict
+from collections.abc import Container
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -52,13 +53,21 @@ class AccountRanges:
         places = {(period, bisect_left(own, account)) for period, own in cuts.items() for account in lowest}
         return sorted(f"{period}{_AFTER}{cuts[period][place - 1]}" if place else period for period, place in places)
 
-    def replace(self, rows: DataFrame, parts: list[str] | None = None) -> DataFrame:
-        """Put rows, which are read twice, in the place of the ranges that they belong in, or of the whole table."""
+    def replace(self, rows: DataFrame, parts: list[str] | None = None, like: DataFrame | None = None) -> DataFrame:
+        """Put rows in the place of the ranges that they belong in, or of the whole table, and return them as written.
+
+        The rows are first sampled for ranges to cut. If they are costly, ``like`` gives about the same ones cheaply.
+        """
         cuts = {} if parts is None else self._cuts()
-        further = self._further_cuts(_located(rows, self._period, cuts))
+        staying = set() if parts is None else set(self._store.partitions(self._table)).difference(parts)
+        further = self._further_cuts(_located(rows if like is None else like, self._period, cuts), staying)
         cuts = {period: sorted({*cuts.get(period, ()), *further[period]}) for period in {*cuts, *further}}
         return self._store.replace(self._table, _located(rows, self._period, cuts), parts)
 
+    def move(self, rows: DataFrame, parts: Container[str]) -> None:
+        """Drop some ranges, and add rows to those that they now belong in, without reading or cutting these."""
+        self._store.replace(self._table, _located(rows, self._period, self._cuts()), parts)
+
     def _cuts(self) -> dict[str, list[int]]:
         """For each period, the accounts after which a new range starts."""
         cuts = defaultdict(list)
@@ -66,8 +75,8 @@ class AccountRanges:
             cuts[period] += [int(account)] if account else []
         return {period: sorted(own) for period, own in cuts.items()}
 
-    def _further_cuts(self, located: DataFrame) -> dict[str, set[int]]:
-        """Where a sample suggests cutting the ranges that are too large. Any cuts give the same table."""
+    def _further_cuts(self, located: DataFrame, staying: set[str]) -> dict[str, set[int]]:
+        """Where a sample suggests cutting the rewritten ranges that are too large. Any cuts give the same table."""
         range_rows = setting(self._store.spark, RANGE_ROWS)
         stride = min(_SAMPLES_PER_RANGE, range_rows)
         sample = located.select(PARTITION, "account_id").dropna().sample(fraction=stride / range_rows, seed=0)
@@ -75,7 +84,8 @@ class AccountRanges:
         is_cut = (F.row_number().over(in_order) % stride == 0) & F.lead("account_id", stride).over(in_order).isNotNull()
         cuts = defaultdict(set)
         for (part, account, _), times in Counter(sample.withColumn("is_cut", is_cut).where("is_cut").collect()).items():
-            cuts[period_of(part)] |= {account, max(account - (times > 1), _LOWEST_ACCOUNT)}
+            if part not in staying:
+                cuts[period_of(part)] |= {account, max(account - (times > 1), _LOWEST_ACCOUNT)}
         return cuts
 
 

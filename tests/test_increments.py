@@ -13,7 +13,7 @@ from ledgerspark.operators.alerts import Bank
 from ledgerspark.operators.anomalies import score_by_arrival
 from ledgerspark.operators.merge import as_ledger_rows
 from ledgerspark.plans import alerts, daily, publishing, scoring
-from ledgerspark.plans.state import CATEGORY_TAILS, LEDGER, MONTH_EDGES, MONTHS, SCORED, open_state
+from ledgerspark.plans.state import CATEGORY_TAILS, LEDGER, MONTH_EDGES, MONTHS, SCORED, open_state, retag_published
 from ledgerspark.session import RANGE_ROWS
 from ledgerspark.sources.ranges import MONTH_RANGES, AccountRanges
 from ledgerspark.sources.store import Store, Table
@@ -137,10 +137,13 @@ def test_any_run_of_late_and_replacing_batches_scores_as_from_scratch(spark, tmp
         assert scoring.upsert_and_rescore(store, arriving(replacing + late), tables.budgets()).count() == 34
         assert_scored_as_from_scratch(store, tables)
 
-    edges, scores = set(store.folders(MONTH_EDGES)), set(store.folders(SCORED))
+    retag_published(store, LEDGER, SCORED)
+    edges, ledger, scores, tails = (set(store.folders(t)) for t in (MONTH_EDGES, LEDGER, SCORED, CATEGORY_TAILS))
     opened.clear()
     scoring.upsert_and_rescore(store, arriving([row(500, 2)]), tables.budgets())
-    assert len(opened & edges) == 1 and {path.rpartition("=")[2][:7] for path in opened & scores} == {"2025-02"}
+    for folders, period in ((edges, "2025-02"), (ledger, "2025-02"), (scores, "2025-02"), (tails, "all")):
+        (read,) = {path.rpartition("=")[2] for path in opened & folders}
+        assert {read} < {path.rpartition("=")[2] for path in folders if f"={period}" in path}
     scoring.upsert_and_rescore(store, arriving(history[100:101]), tables.budgets())
     assert len(opened & edges) <= 10 < len(edges) / 2
     assert_scored_as_from_scratch(store, tables)

@@ -126,16 +126,16 @@ def test_the_latest_valid_reply_is_saved_typed_and_the_invalid_quarantined(spark
     assert values(Store(spark, folder).read(jobs.REJECTED_REPLIES), "reply_text", "status") == [("Sorry.", "not_json")]
 
 
-def test_a_load_replaces_only_the_summaries_of_its_own_accounts_and_months(spark, tmp_path, folder):
+def test_a_load_replaces_only_older_summaries_of_its_own_accounts_and_months(spark, tmp_path, folder):
     text, refusal = json.dumps(SUMMARY), (9, 7, "2025-07", "Sorry.")
     for rows in (
         [(5, 7, "2025-07", text), (6, 8, "2025-07", text), refusal],
         [(1, 8, "2025-08", text), (2, 8, "../x", text)],
-        [(3, 8, "2025-07", text), refusal],
+        [(3, 8, "2025-07", text), (4, 8, "2025-08", text), refusal],
     ):
         jobs.load_replies(write_tables(spark, tmp_path, summary_replies=rows), folder)
     saved = {month: summary["reply_id"] for month, summary in saved_summaries(spark, folder).items()}
-    assert saved == {(7, "2025-07"): 5, (8, "2025-07"): 3, (8, "2025-08"): 1, (8, "../x"): 2}
+    assert saved == {(7, "2025-07"): 5, (8, "2025-07"): 6, (8, "2025-08"): 4, (8, "../x"): 2}
     assert values(Store(spark, folder).read(jobs.REJECTED_REPLIES), "reply_id") == [9]
 
 

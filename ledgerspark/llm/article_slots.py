@@ -61,10 +61,13 @@ class Site:
                 self._within[element].append(slot)
             if not slot.is_furniture and _prose(slot.text):
                 self._boxes[slot.box].append(slot)
+        self._headed = {element for slot in self._slots if slot.tag in ("h2", "h3", "pre") for element in slot.path}
         self._bodies: list[Term] = []
+        other_pages = wrapper.pages
         for box in sorted(self._boxes, key=self._merit, reverse=True):
-            if all(box.pages <= 2 * (wrapper.pages - better.pages) for better in self._bodies):
+            if box.pages <= 2 * other_pages:
                 self._bodies.append(box)
+                other_pages = min(other_pages, wrapper.pages - box.pages)
         self._articles: dict[Term, dict[Term, str]] = {}
 
     def article(self, present: set[Term]) -> dict[Term, str]:
@@ -114,11 +117,12 @@ class Site:
                 return self._within[element]
         siblings = path[-2].parts
         share_a_headline = len(path) > 2 and any(tag_of(part.label) == "h1" for part in siblings)
+        least_merit = self._merit(body)[1] / 3
 
         def continues(part: Term) -> bool:
             if part is body or (body in self._listed and _kind(part) == _kind(body)):
                 return True
-            return share_a_headline and part in self._boxes and self._merit(part)[1] >= self._merit(body)[1] / 3
+            return share_a_headline and part in self._boxes and self._merit(part)[1] >= least_merit
 
         return [slot for part in filter(continues, siblings) for slot in self._within[part]]
 
@@ -127,20 +131,13 @@ class Site:
         first = frame[0].number
         before = self._slots[:first][::-1]
         candidates = [slot for slot in (*frame, *before) if slot.tag == "h1"] + before[:1]
+        last_menu = next((slot.number for slot in before if slot.text.count > 1 and not _prose(slot.text)), -1)
         for slot in candidates:
             if slot.tag in HEADINGS and slot.roles.isdisjoint((CHROME, SUSPECT)):
-                if slot.number >= first or not self._may_name_site(slot, first):
+                if slot.number >= first or not _may_name_site(slot, slot.number < last_menu):
                     return slot
         return None
 
-    def _may_name_site(self, heading: _Slot, body_start: int) -> bool:
-        """Several pages tell by repeating it. On a single one, so does a page header or a menu before the body."""
-        if heading.text.pages > 1:
-            return heading.text.is_constant
-        between = self._slots[heading.number + 1 : body_start]
-        has_menu = any(slot.text.count > 1 and not _prose(slot.text) for slot in between)
-        return CONTENT not in heading.roles and (HEADER in heading.roles or has_menu)
-
     def _is_in_record(self, slot: _Slot, body: Term) -> bool:
         """Whether a slot lies in a list of records without headings."""
         apart = [element for element in slot.path if element not in self._boxes[body][0].path]
@@ -149,7 +146,7 @@ class Site:
             and (body in slot.path or record.label != body.label)
             and tag_of(record.label) in ("div", "article")
             and (depth > 0 or len(self._within[record]) > 1)
-            and not any(inner.tag in ("h2", "h3", "pre") for inner in self._within[record])
+            and record not in self._headed
             for depth, record in enumerate(apart)
         )
 
@@ -161,6 +158,13 @@ def _prose(text: Term) -> float:
     return (text.chars - text.link_chars) / (text.pages if text.is_constant else 1)
 
 
+def _may_name_site(heading: _Slot, is_above_a_menu: bool) -> bool:
+    """Several pages tell by repeating it. On a single one, so does its place in a page header or above a menu."""
+    if heading.text.pages > 1:
+        return heading.text.is_constant
+    return CONTENT not in heading.roles and (HEADER in heading.roles or is_above_a_menu)
+
+
 def _is_standing(slot: _Slot, body: Term, shares_its_box: bool) -> bool:
     if not slot.text.is_constant or slot.tag == "th" or (slot.tag in HEADINGS and shares_its_box):
         return False

@@ -13,7 +13,7 @@ from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import accumulate, count, groupby, pairwise
+from itertools import accumulate, compress, count, groupby, pairwise
 from operator import itemgetter
 
 import xxhash
@@ -196,8 +196,7 @@ def _absorb(wrapper: Term, sample: Term, matches: dict[Term, Term], counted: dic
     places = {term: at for at, term in enumerate(wrapper.parts)}
     path = [places[target] for target in targets]
     repeats = [(path[group[-1]], path[group[0]]) for group in groups if len(group) > 1]
-    for step in dict.fromkeys([*pairwise([-1, *path, len(places)]), *repeats]):
-        _allow_step(wrapper.parts, *step)
+    _allow_steps(wrapper.parts, [*pairwise([-1, *path, len(places)]), *repeats])
     return wrapper
 
 
@@ -207,24 +206,34 @@ def _groups(parts: list[Term]) -> list[range]:
     return [range(start, stop) for start, stop in pairwise([*starts, len(parts)])]
 
 
-def _allow_step(parts: list[Term], at: int, to: int) -> None:
-    """Let one term follow another: skipped terms become optional, and a step back makes a repeated group."""
-    if to == at:
-        parts[at].repeated = True
-        return
-    skipped = parts[at + 1 : to]
-    if to < at:
-        touched = [group for group in _groups(parts) if group.stop > to and group.start <= at]
-        start, stop = touched[0].start, touched[-1].stop
-        # A group that grows must still be able to repeat without the terms that it gains.
-        grows = 1 < len(touched) < stop - start
-        skipped = parts[start:stop] if grows else parts[start:to] + parts[at + 1 : stop]
-        for term in parts[start + 1 : stop]:
-            term.joined = True
-    for term in skipped:
+def _allow_steps(parts: list[Term], steps: list[tuple[int, int]]) -> None:
+    """Let terms follow one another by their places: skipped ones become optional, and a step back makes a repeat."""
+    old_groups = [group for group in _groups(parts) if len(group) > 1]
+    for term in _covered(parts, [range(to + 1, at + 1) for at, to in steps]):
+        term.joined = True
+    group_of = [group for group in _groups(parts) for _ in group]
+    # A group that has grown must still be able to repeat without the terms that it gained.
+    skipped = [group_of[group.start] for group in old_groups if group_of[group.start] != group]
+    for at, to in steps:
+        if to == at:
+            parts[at].repeated = True
+        elif to > at:
+            skipped.append(range(at + 1, to))
+        else:
+            skipped += [range(at + 1, group_of[at].stop), range(group_of[at].start, to)]
+    for term in _covered(parts, skipped):
         term.optional = True
 
 
+def _covered(parts: list[Term], stretches: list[range]) -> Iterator[Term]:
+    """The terms in any of some stretches, in linear time however these overlap."""
+    changes = [0] * (len(parts) + 1)
+    for stretch in filter(None, stretches):
+        changes[stretch.start] += 1
+        changes[stretch.stop] -= 1
+    return compress(parts, accumulate(changes))
+
+
 def _align(parts: list[Term], sample: list[Term]) -> list[int | None]:
     """For each term of the sample its place among the parts, or None if it is new, at the least cost found."""
     if len(parts) == len(sample) == 1:

@@ -146,6 +146,12 @@ def test_merged_wrappers_describe_every_one_of_their_pages(htmls):
     assert all(len(tokens) in ends_of_matches(wrapper.parts, tokens, 0) for tokens in map(tokenize, htmls))
 
 
+def test_a_long_irregular_page_is_aligned_with_a_short_one():
+    blocks = random.Random(2).choices(["<h2>x</h2>", "<p>x</p>", "<ul><li>x</ul>"], k=30_000)
+    slots = [term for term in wrapper_of("<p>a", "".join(blocks)).walk() if term.label == TEXT]
+    assert sum(slot.count for slot in slots) == 30_001 and max(slot.pages for slot in slots) == 2
+
+
 @pytest.mark.parametrize("is_large", [False, True])
 def test_articles_are_found_with_and_without_telling_markup(spark, request, is_large):
     if is_large:

@@ -80,6 +80,26 @@ def build_manifest(
     return witnessed.select("row.*", F.col("node").alias("leaf"), "subroot", "root", "witness")
 
 
+def verify_texts(docs: DataFrame, presented: str = "presented_text") -> DataFrame:
+    """Each document's place in the manifest of them all, and whether the text ``presented`` for it is the one listed.
+
+    Gives ``doc_id``, ``leaf``, ``subroot``, ``root``, the digest ``proof_sha256`` of the witness' siblings, and the
+    ``folded_root`` that the presented text leads to with them, which is ``verified`` if it is the root. A null text
+    verifies only as null. Other odd rows fare as in ``build_manifest``.
+    """
+    presented_leaf = leaf_digest([presented if name == "text" else name for name in DOCUMENT_FIELDS])
+    siblings = F.transform("witness", lambda step: F.concat(step["left"], step["right"]))
+    proofs = build_manifest(docs, carry=[presented_leaf.alias("presented")]).select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+        fold_witness("presented").alias("folded_root"),
+    )
+    return proofs.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
 def audit_rows(
     rows: DataFrame,
     manifest: DataFrame,

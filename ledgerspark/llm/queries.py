@@ -11,7 +11,7 @@ from ledgerspark.llm.html_extraction import extract_main_text
 from ledgerspark.llm.jaccard_join import JaccardJoin
 from ledgerspark.llm.license_rules import EXACT_NAME, SIGNATURES, Signature
 from ledgerspark.llm.license_scan import scan_licenses
-from ledgerspark.llm.merkle_manifest import DOCUMENT_FIELDS, build_manifest, fold_witness, leaf_digest
+from ledgerspark.llm.merkle_manifest import verify_texts
 from ledgerspark.llm.piece_codec import encode_pieces
 from ledgerspark.llm.quality import MIN_SCORE, is_held_out, train_quality_model
 from ledgerspark.llm.source_divergence import audit_sources
@@ -152,24 +152,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in the corpus' manifest, and a drill: does its witness expose a loss of its line breaks?
-
-    The drill takes the documents whose id has an even checksum. The others are verified as they are.
-    """
-    is_drilled = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
-    text = F.when(is_drilled, F.replace("text", F.lit("\n"))).otherwise(F.col("text"))
-    presented = leaf_digest([text if name == "text" else name for name in DOCUMENT_FIELDS]).alias("presented")
-    manifest = build_manifest(Corpus(spark, data_dir).documents(), carry=[presented])
-    siblings = F.transform("witness", lambda step: F.concat(step["left"], step["right"]))
-    proofs = manifest.select(
-        "doc_id",
-        "leaf",
-        "subroot",
-        "root",
-        F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
-        fold_witness("presented").alias("folded_root"),
-    )
-    return proofs.withColumn("verified", F.col("folded_root") == F.col("root"))
+    """Each document's place in the corpus' manifest, with the root that its witness leads to."""
+    return verify_texts(Corpus(spark, data_dir).documents(), presented="text")
 
 
 def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The manifest against a tree that is built level by level in plain Python."""
 
-import zlib
+from collections.abc import Callable
 from hashlib import sha256
 
 import pyarrow.parquet as pq
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.llm import queries
 from ledgerspark.llm.corpus import DOCUMENTS
-from ledgerspark.llm.merkle_manifest import Frontier, audit_rows, build_manifest, fold_witness
+from ledgerspark.llm.merkle_manifest import Frontier, audit_rows, build_manifest, fold_witness, verify_texts
 from tests.llm.support import odd_documents, ordered
 from tests.support import arrow_table, frame, values
 
@@ -52,12 +52,10 @@ def brute_force(rows: list[tuple], arity: int = 3) -> list[tuple]:
     ]
 
 
-def drill_report(rows: list[tuple]) -> list[tuple]:
+def proof_report(rows: list[tuple], present: Callable = lambda doc_id, text: text) -> list[tuple]:
     report = []
     for (doc_id, text, *details), leaf, subroot, root, witness in brute_force(rows):
-        if doc_id is not None and text is not None and zlib.crc32(str(doc_id).encode()) % 2 == 0:
-            text = text.replace("\n", "")
-        node = leaf_of((doc_id, text, *details))
+        node = leaf_of((doc_id, present(doc_id, text), *details))
         for left, right in witness:
             node = digest(left, node, right)
         report.append((doc_id, leaf, subroot, root, digest(*map("".join, witness)), node, node == root))
@@ -118,12 +116,17 @@ def test_an_audit_names_what_changed(spark):
     assert statuses == dict.fromkeys([None, 0, 5], "intact") | changed
 
 
-def test_the_drill_on_odd_rows(spark, tmp_path):
-    pq.write_table(arrow_table(DOCUMENTS, corpus()), tmp_path / "documents.parquet")
-    found = queries.manifest_proofs(spark, str(tmp_path)).collect()
-    assert ordered(found) == ordered(drill_report(corpus())) and {row.verified for row in found} == {True, False}
+def test_only_the_listed_text_is_verified(spark):
+    def present(doc_id: int | None, text: str | None) -> str | None:
+        """Deliberately corrupts three texts in five."""
+        return [text, text, None, "", f"{text} "][(doc_id or 0) % 5]
 
+    docs = frame(spark, f"{DOCUMENTS}, presented_text string", [(*row, present(*row[:2])) for row in corpus()])
+    found = verify_texts(docs).collect()
+    assert ordered(found) == ordered(proof_report(corpus(), present))
+    assert {row.verified for row in found} == {True, False}
 
-def test_the_drill_on_the_samples(spark, sample_dir):
+
+def test_the_proofs_of_the_samples(spark, sample_dir):
     rows = [tuple(row.values()) for row in pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()]
-    assert ordered(queries.manifest_proofs(spark, sample_dir).collect()) == ordered(drill_report(rows))
+    assert ordered(queries.manifest_proofs(spark, sample_dir).collect()) == ordered(proof_report(rows))

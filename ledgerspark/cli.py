@@ -60,10 +60,13 @@ BATCH_JOBS = {
     "search": search.search_index,
     "index-months": month_index.build_month_index,
     "update-month-index": month_index.update_month_index,
+    "sync-month-index": month_index.sync_month_index,
     "search-month-index": month_index.search_month_index,
+    "search-asked-months": month_index.search_asked_months,
     "search-months": month_index.search_month_files,
     "summarize": reports.summarize_months,
     "prepare-prompts": reports.prepare_prompts,
+    "prepare-index-prompts": reports.prepare_index_prompts,
     "load-replies": reports.load_replies,
     "summarize-requests": reports.summarize_with_model,
     "narrate": reports.narrate_months,

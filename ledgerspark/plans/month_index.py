@@ -2,13 +2,15 @@
 
 Every transaction and every whole month is a document. ``index_vectors`` holds each distinct wording of an account's
 month once, and ``index_postings`` lists all documents under their vectors. Both lie by month and account range, so a
-search opens only the ranges of the accounts that ask, and an update rewrites only those of the months that were
-published since. Either kind of write ends with one commit; until then the previous index is the one that is searched.
+search opens only the ranges of the accounts that ask, and an update rewrites only those of the months that changed.
+``index_files`` keeps a digest of each input file, by which changes from outside are found. Every write ends with one
+commit; until then the previous index is the one that is searched.
 """
 
 import logging
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.defaults import RETRIEVED_DOCUMENTS
@@ -23,7 +25,7 @@ from ledgerspark.operators.vectors import SPARSE_COLUMNS, sparse_embedding
 from ledgerspark.plans.state import ALL_UNINDEXED, UNINDEXED_MONTHS, current_months, input_files
 from ledgerspark.session import run_together
 from ledgerspark.sources.outputs import Outputs
-from ledgerspark.sources.ranges import MONTH_RANGES, AccountRanges
+from ledgerspark.sources.ranges import MONTH_RANGES, AccountRanges, period_of
 from ledgerspark.sources.store import Store, Table
 from ledgerspark.sources.tables import Tables
 from ledgerspark.sources.workspace import materialize, scratch_scope
@@ -35,6 +37,11 @@ VECTORS = Table(
     "index_vectors", f"{_VECTOR_KEY}, doc_kind string, first_no int, token_count int, {SPARSE_COLUMNS}", MONTH_RANGES
 )
 POSTINGS = Table("index_postings", f"{_VECTOR_KEY}, record_no int", MONTH_RANGES)
+FILES = Table(
+    "index_files",
+    "account_id bigint, month_key string, file_id bigint, file_name string, problem string, digest bigint",
+    MONTH_RANGES,
+)
 
 # Vectors have single precision, so distances that agree to this many places are ties.
 _DISTANCE_DECIMALS = 6
@@ -48,18 +55,9 @@ def build_month_index(tables: Tables, folder: str, encoder: Encoder | None = Non
     """
     store = Store(tables.spark, folder)
     with scratch_scope(tables.spark):
-        own, files = current_months(store, tables)
-        inspected = materialize(month_files.inspect_files(files), "month-files")
-        problems = inspected.where("problem is not null").unionByName(
-            month_files.misnamed_files(input_files(store, tables)), allowMissingColumns=True
-        )
-        vectors, postings = _entries(own, inspected, encoder)
-        written, *_ = run_together(
-            tables.spark,
-            lambda: AccountRanges(store, VECTORS).replace(vectors),
-            lambda: AccountRanges(store, POSTINGS).replace(postings),
-            lambda: Outputs(tables.spark, folder).write_csv("month_file_problems", month_files.problem_list(problems)),
-        )
+        entries = _entries(*current_months(store, tables), encoder)
+        writes = (partial(AccountRanges(store, table).replace, rows) for table, rows in entries.items())
+        written, *_ = run_together(tables.spark, *writes, lambda: _list_problems(store, tables, entries[FILES]))
     store.notes(VECTORS)["is_hashed"] = encoder is None
     _check_lengths(store, written)
     store.clear(UNINDEXED_MONTHS)
@@ -74,28 +72,89 @@ def update_month_index(tables: Tables, folder: str, encoder: Encoder | None = No
     also what runs if there is none yet or all months were republished. With nothing to do, nothing is written.
     """
     store = Store(tables.spark, folder)
-    if not store.has(VECTORS) or store.notes(UNINDEXED_MONTHS).get(ALL_UNINDEXED):
+    if _must_be_built(store):
         build_month_index(tables, folder, encoder)
         return
     _check_encoder(store, encoder)
-    if not store.folders(UNINDEXED_MONTHS):
-        return
-    months = store.read(UNINDEXED_MONTHS).distinct()
-    touched = Lookup(months, FILE_KEY)
+    if store.folders(UNINDEXED_MONTHS):
+        months = store.read(UNINDEXED_MONTHS).distinct()
+        # These months have all been published here, so no input file needs to be opened.
+        own, files = current_months(store, tables, months)
+        _replace_months(store, months, own, files.limit(0), encoder)
+        store.commit()
 
-    def replace_months(table: Table, rows: DataFrame) -> None:
-        ranges = AccountRanges(store, table)
-        parts = ranges.holding(months)
-        ranges.replace(touched.join(store.read(table, parts), "left_anti").unionByName(rows), parts)
 
+def sync_month_index(tables: Tables, folder: str, encoder: Encoder | None = None) -> None:
+    """Update the index, and also follow the input's month files that were added, edited, superseded or removed.
+
+    Every input file is read for its digest, but only those that differ from the indexed one are parsed and embedded. A
+    month whose file is gone or no longer readable loses its documents, and ``month_file_problems`` is written again.
+    """
+    store = Store(tables.spark, folder)
+    if _must_be_built(store):
+        build_month_index(tables, folder, encoder)
+        return
+    _check_encoder(store, encoder)
     with scratch_scope(tables.spark):
-        # These months have all been published here, so no input file needs to be opened.
-        own, files = current_months(store, tables, months)
-        vectors, postings = _entries(own, month_files.inspect_files(files.limit(0)), encoder)
-        _check_lengths(store, vectors)
-        run_together(tables.spark, lambda: replace_months(VECTORS, vectors), lambda: replace_months(POSTINGS, postings))
-    store.clear(UNINDEXED_MONTHS)
-    store.commit()
+        _, files = current_months(store, tables)
+        either = files.select(*FILE_KEY, _file_digest()).union(store.read(FILES).select(*FILE_KEY, "digest"))
+        changed = either.groupBy(either.columns).count().where("count = 1").select(FILE_KEY)
+        months = materialize(changed.union(store.read(UNINDEXED_MONTHS)).distinct(), "changed-months")
+        if not months.isEmpty():
+            _replace_months(store, months, *current_months(store, tables, months), encoder)
+            store.commit()
+    _list_problems(store, tables, store.read(FILES))
+
+
+def embed_requests(store: Store, requests: DataFrame, encoder: Encoder | None = None) -> DataFrame:
+    """The requests whose wording has a token, with its ``embedding``. The encoder must be that of the index."""
+    if not store.has(VECTORS):
+        raise FileNotFoundError(f"{store.folder} holds no index of the months")
+    _check_encoder(store, encoder)
+    embedded = embed_sparsely(requests, ["request_id", *FILE_KEY], F.col("query_text"), encoder)
+    embedded = materialize(embedded, "requests")
+    _check_lengths(store, embedded)
+    return embedded.select("request_id", *FILE_KEY, sparse_embedding())
+
+
+def in_indexed_months(store: Store, requests: DataFrame) -> DataFrame:
+    """The requests about a month that the index has for some account. These name few months, whatever was typed."""
+    return requests.where(F.col("month_key").isin(sorted({*map(period_of, store.partitions(VECTORS))})))
+
+
+class IndexSearch:
+    """An exact search for some ``embed_requests``, which opens only the folders of the index that can answer them.
+
+    A request sees its own account's documents, and with ``within_month`` only those of its ``month_key``. A hit has the
+    ``month_key`` and ``record_no`` of its document, and these settle ties in ``distance``.
+    """
+
+    def __init__(self, store: Store, asking: DataFrame, within_month: bool = False):
+        self._scope = FILE_KEY if within_month else ["account_id"]
+        asking = in_indexed_months(store, asking) if within_month else asking
+        self._asking = asking.select("request_id", *self._scope, "embedding")
+
+        def needed(table: Table) -> DataFrame:
+            ranges = AccountRanges(store, table)
+            return store.read(table, ranges.holding(asking) if within_month else ranges.of_accounts(asking))
+
+        self._vectors = lookup_join(needed(VECTORS), asking.select(self._scope).distinct(), self._scope, "left_semi")
+        self._postings = needed(POSTINGS)
+
+    def records(self, count: int = RETRIEVED_DOCUMENTS) -> DataFrame:
+        """Each request's ``count`` nearest transactions."""
+        wordings = materialize(self._nearest("transaction", count), "vector-hits")
+        return expand_hits(wordings, self._postings, [*FILE_KEY, "vector_id"], ["month_key", "record_no"], count)
+
+    def months(self) -> DataFrame:
+        """Each request's nearest month, whose ``record_no`` is 0."""
+        return self._nearest("month", 1).drop("doc_id").withColumn("record_no", F.lit(0))
+
+    def _nearest(self, kind: str, count: int) -> DataFrame:
+        first_document = F.expr("shiftleft(bigint(replace(month_key, '-')), 32) + first_no").alias("doc_id")
+        candidates = of_kind(self._vectors, kind).select(*FILE_KEY, "vector_id", first_document, sparse_embedding())
+        hits = nearest_within_bounds(candidates, self._asking, self._scope, count, _DISTANCE_DECIMALS)
+        return hits.withColumn("doc_kind", F.lit(kind))
 
 
 def search_month_index(
@@ -107,30 +166,22 @@ def search_month_index(
     request without a token gets none. The encoder must be the one that the index was built with.
     """
     store = Store(tables.spark, folder)
-    if not store.has(VECTORS):
-        raise FileNotFoundError(f"{store.folder} holds no index of the months")
-    _check_encoder(store, encoder)
     with scratch_scope(tables.spark):
-        embedded = embed_sparsely(tables.requests(), ["request_id", "account_id"], F.col("query_text"), encoder)
-        embedded = materialize(embedded, "requests")
-        _check_lengths(store, embedded)
-        asking = embedded.select("request_id", "account_id", sparse_embedding())
-        vectors, postings = (store.read(t, AccountRanges(store, t).of_accounts(asking)) for t in (VECTORS, POSTINGS))
-        vectors = lookup_join(vectors, asking.select("account_id").distinct(), ["account_id"], "left_semi")
-        first_document = F.expr("shiftleft(bigint(replace(month_key, '-')), 32) + first_no").alias("doc_id")
+        search = IndexSearch(store, embed_requests(store, tables.requests(), encoder))
+        return _write_hits(store, "month_index_hits", search.records(count).unionByName(search.months()))
 
-        def best(kind: str, wanted: int) -> DataFrame:
-            candidates = of_kind(vectors, kind).select(*FILE_KEY, "vector_id", first_document, sparse_embedding())
-            hits = nearest_within_bounds(candidates, asking, ["account_id"], wanted, _DISTANCE_DECIMALS)
-            return hits.withColumn("doc_kind", F.lit(kind))
 
-        nearest_wordings = materialize(best("transaction", count), "vector-hits")
-        records = expand_hits(nearest_wordings, postings, [*FILE_KEY, "vector_id"], ["month_key", "record_no"], count)
-        months = best("month", 1).drop("doc_id").withColumn("record_no", F.lit(0))
-        hits = records.unionByName(months).selectExpr(
-            "request_id", "doc_kind", "hit_rank", "account_id", "month_key as found_month", "record_no", "distance"
-        )
-        return Outputs(tables.spark, folder).write_table("month_index_hits", hits)
+def search_asked_months(
+    tables: Tables, folder: str, encoder: Encoder | None = None, count: int = RETRIEVED_DOCUMENTS
+) -> DataFrame:
+    """Write to ``asked_month_hits`` the transactions nearest to each request's wording in the month that it names.
+
+    Other months of the index are not opened. A request gets no hits without a token, a month, or records in that month.
+    """
+    store = Store(tables.spark, folder)
+    with scratch_scope(tables.spark):
+        search = IndexSearch(store, embed_requests(store, tables.requests(), encoder), within_month=True)
+        return _write_hits(store, "asked_month_hits", search.records(count))
 
 
 def search_month_files(tables: Tables, folder: str, encoder: Encoder | None = None) -> DataFrame:
@@ -145,8 +196,29 @@ def indexed_documents(store: Store) -> DataFrame:
     return documents.drop("vector_id", "first_no")
 
 
-def _entries(own: DataFrame, inspected: DataFrame, encoder: Encoder | None) -> tuple[DataFrame, DataFrame]:
-    """The vectors and postings of some published elements and inspected files. Each text reaches the encoder once."""
+def _must_be_built(store: Store) -> bool:
+    return not store.has(FILES) or store.notes(UNINDEXED_MONTHS).get(ALL_UNINDEXED, False)
+
+
+def _replace_months(store: Store, months: DataFrame, own: DataFrame, files: DataFrame, encoder: Encoder | None) -> None:
+    """Index some ``months``, all unindexed ones among them, from their elements and files, without committing."""
+    touched = Lookup(months, FILE_KEY)
+
+    def replace_in(table: Table, rows: DataFrame) -> None:
+        ranges = AccountRanges(store, table)
+        parts = ranges.holding(months)
+        ranges.replace(touched.join(store.read(table, parts), "left_anti").unionByName(rows), parts)
+
+    with scratch_scope(store.spark):
+        entries = _entries(own, files, encoder)
+        _check_lengths(store, entries[VECTORS])
+        run_together(store.spark, *(partial(replace_in, table, rows) for table, rows in entries.items()))
+    store.clear(UNINDEXED_MONTHS)
+
+
+def _entries(own: DataFrame, files: DataFrame, encoder: Encoder | None) -> dict[Table, DataFrame]:
+    """The rows of each index table for some published elements and input files. Each text reaches the encoder once."""
+    inspected = materialize(month_files.inspect_files(files), "month-files")
     records = month_lines.element_records(month_lines.with_file_elements(own, inspected))
     records = records.select(*FILE_KEY, F.col("record_no").cast("int"), record_wording().alias("wording"))
     records = materialize(records.withColumn("vector_id", F.xxhash64("wording")), "wordings")
@@ -164,7 +236,26 @@ def _entries(own: DataFrame, inspected: DataFrame, encoder: Encoder | None) -> t
 
     vectors = transactions.withColumn("doc_kind", F.lit("transaction")).unionByName(months, allowMissingColumns=True)
     vectors = materialize(vectors, "vectors")
-    return vectors, records.select(*key, "record_no").union(of_kind(vectors, "month").select(*key, "first_no"))
+    return {
+        VECTORS: vectors,
+        POSTINGS: records.select(*key, "record_no").union(of_kind(vectors, "month").select(*key, "first_no")),
+        FILES: inspected.select(*FILE_KEY, "file_id", "file_name", "problem", _file_digest()),
+    }
+
+
+def _file_digest() -> Column:
+    return F.xxhash64("file_id", "file_text").alias("digest")
+
+
+def _list_problems(store: Store, tables: Tables, indexed_files: DataFrame) -> None:
+    sides = (indexed_files, month_files.misnamed_files(input_files(store, tables)))
+    problems = DataFrame.union(*map(month_files.problem_list, sides))
+    Outputs(store.spark, store.folder).write_csv("month_file_problems", problems)
+
+
+def _write_hits(store: Store, name: str, hits: DataFrame) -> DataFrame:
+    columns = ["request_id", "doc_kind", "hit_rank", "account_id", "month_key as found_month", "record_no", "distance"]
+    return Outputs(store.spark, store.folder).write_table(name, hits.selectExpr(columns))
 
 
 def _check_encoder(store: Store, encoder: Encoder | None) -> None:

@@ -7,20 +7,22 @@ from pyspark.sql import functions as F
 
 from ledgerspark import schemas
 from ledgerspark.defaults import RETRIEVED_DOCUMENTS
-from ledgerspark.operators import prompts, replies, retrieval, summaries
+from ledgerspark.operators import month_lines, prompts, replies, retrieval, summaries
 from ledgerspark.operators.anomalies import score_by_date
 from ledgerspark.operators.embedding import Encoder, embed, record_wording
-from ledgerspark.operators.month_files import FILE_KEY
+from ledgerspark.operators.month_files import FILE_KEY, inspect_files
 from ledgerspark.operators.skew import lookup_join
 from ledgerspark.operators.vectors import nearest
 from ledgerspark.operators.writers import LanguageModel, reply_of
+from ledgerspark.plans.month_index import IndexSearch, embed_requests, in_indexed_months, sync_month_index
 from ledgerspark.plans.scoring import saved_thresholds
+from ledgerspark.plans.state import current_months
 from ledgerspark.session import run_together
 from ledgerspark.sources.outputs import Outputs
 from ledgerspark.sources.ranges import AccountRanges
 from ledgerspark.sources.store import Partitioning, Store, Table
 from ledgerspark.sources.tables import Tables
-from ledgerspark.sources.workspace import materialize
+from ledgerspark.sources.workspace import materialize, scratch_scope
 
 _SAVED_SUMMARY = f"account_id bigint, {schemas.MONTH_SUMMARY}, month_key string"
 
@@ -52,6 +54,39 @@ def prepare_prompts(tables: Tables, folder: str, template: str = prompts.SUMMARY
     return Outputs(tables.spark, folder).write_table("prompts", prompts.request_prompts(requests, hits, template))
 
 
+def prepare_index_prompts(
+    tables: Tables, folder: str, encoder: Encoder | None = None, template: str = prompts.SUMMARY_TEMPLATE
+) -> DataFrame:
+    """Write ``index_prompts``: for each request, its month's totals and 20 nearest records, found in the month index.
+
+    A request that names no month is about the one nearest to its wording. The index is first brought in step with the
+    months, so a hit names the right record, and only requests and changed months reach the encoder. Only the months
+    asked about are parsed. Every request gets a row, whose ``doc_ids`` are record numbers in that month; there are none
+    if the wording has no token or the month no records.
+    """
+    sync_month_index(tables, folder, encoder)
+    store = Store(tables.spark, folder)
+    with scratch_scope(tables.spark):
+        asking = embed_requests(store, tables.requests(), encoder)
+        found = IndexSearch(store, asking.where("month_key is null")).months()
+        found = materialize(found.selectExpr("request_id", "month_key as found_month"), "found-months")
+
+        def settled(requests: DataFrame) -> DataFrame:
+            month = F.coalesce("month_key", "found_month")
+            return requests.join(found, "request_id", "left").withColumn("month_key", month)
+
+        requests = materialize(settled(tables.requests().select("request_id", *FILE_KEY)), "asked-months")
+        own, files = current_months(store, tables, in_indexed_months(store, requests))
+        records = month_lines.element_records(month_lines.with_file_elements(own, inspect_files(files)))
+        records = materialize(records.select(*FILE_KEY, "record_no", "record", "amount", "category"), "records")
+
+        hits = IndexSearch(store, settled(asking), within_month=True).records()
+        hits = materialize(hits.selectExpr("request_id", "hit_rank", *FILE_KEY, "bigint(record_no) as doc_id"), "hits")
+        texts = records.selectExpr(*FILE_KEY, "record_no as doc_id", "record as doc_text")
+        asked = prompts.request_prompts(requests, lookup_join(hits, texts, [*FILE_KEY, "doc_id"], "inner"), template)
+        return Outputs(tables.spark, folder).write_table("index_prompts", prompts.with_month_totals(asked, records))
+
+
 def load_replies(tables: Tables, folder: str) -> DataFrame:
     """Validate raw model replies, save the latest valid one per account and month, and quarantine the invalid.
 

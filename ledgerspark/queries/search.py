@@ -12,6 +12,7 @@ from ledgerspark.operators.vectors import dense_embedding, usable
 from ledgerspark.plans import month_index
 from ledgerspark.plans import search as jobs
 from ledgerspark.plans.publishing import publish_new_rows
+from ledgerspark.plans.reports import prepare_index_prompts
 from ledgerspark.queries.common import result, run_job
 from ledgerspark.sources.store import Store
 from ledgerspark.sources.tables import Tables
@@ -83,6 +84,18 @@ def month_files_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_job(month_index.search_month_files, spark, data_dir)
 
 
+def asked_month_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's 20 nearest published transactions of the month that it asks about, from the stored index."""
+    tables, folder = Tables(spark, data_dir), scratch_folder(spark, "month_index")
+    month_index.build_month_index(tables, folder)
+    return month_index.search_asked_months(tables, folder).drop("doc_kind")
+
+
+def month_index_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A prompt for each request from the published months alone: its month's totals and 20 nearest records."""
+    return run_job(prepare_index_prompts, spark, data_dir)
+
+
 def search_index_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document of the month index after new rows were published and only their months were embedded again."""
     tables, folder = Tables(spark, data_dir), scratch_folder(spark, "month_index")

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from ledgerspark import cli
-from ledgerspark.plans import month_index, publishing
+from ledgerspark.plans import month_index, publishing, reports
 from ledgerspark.plans.month_index import POSTINGS, VECTORS, indexed_documents
 from ledgerspark.queries import publishing_sql, search
 from ledgerspark.session import RANGE_ROWS
@@ -39,6 +39,11 @@ def documents_in(spark, folder: str) -> list[tuple]:
     return values(documents, *documents.columns)
 
 
+def problems_in(spark, folder: str) -> list[tuple]:
+    schema = "file_id bigint, account_id bigint, file_name string, problem string"
+    return values(Outputs(spark, folder).read_csv("month_file_problems", schema), "file_name", "problem")
+
+
 def logging_encoder(log_folder: Path):
     """A stand-in encoder of three values that leaves every batch of texts in a folder."""
     log_folder.mkdir()
@@ -117,9 +122,7 @@ def test_one_owners_flat_folder_on_the_command_line(spark, tmp_path, folder):
         (1, "transaction", 2, "2025-08", 1),
         (1, "transaction", 3, "2025-07", 1),
     ]
-    schema = "file_id bigint, account_id bigint, file_name string, problem string"
-    problems = Outputs(spark, folder).read_csv("month_file_problems", schema)
-    assert values(problems, "file_name", "problem") == [("2025-09.json", "unreadable"), ("notes.json", "wrong_name")]
+    assert problems_in(spark, folder) == [("2025-09.json", "unreadable"), ("notes.json", "wrong_name")]
 
 
 @pytest.fixture
@@ -199,3 +202,72 @@ def test_the_final_index_holds_every_record_of_the_final_files(spark, odd_dir):
     counts, hashed = [unit_counts(*own) for own in texts], np.stack(records.embedding)
     exact = np.array([[own.get(token, 0) for token in sorted(set().union(*counts))] for own in counts])
     assert not wordings and np.abs(hashed @ hashed.T - exact @ exact.T).mean() <= 0.01
+
+
+def test_a_sync_embeds_only_the_files_that_changed(spark, tmp_path, folder):
+    same, superseded = month_file(1, 1, "2025-05", "GARAGE"), month_file(2, 1, "2025-06", "OLD")
+    edited, removed, damaged = (month_file(number, number, "2025-07", "CAFE") for number in (3, 4, 5))
+    # Two texts are deliberately cut short.
+    before = [same, superseded, edited, removed, damaged, (6, 6, "2025-08.json", '[{"cut')]
+    after = [same, superseded, month_file(7, 1, "2025-06", "NEW"), month_file(3, 3, "2025-07", "CAFE", "ZOO")]
+    after += [(*damaged[:3], '[{"cut'), month_file(6, 6, "2025-08", "MENDED"), month_file(8, 1, "2025-09", "SEA")]
+    tables = write_tables(spark, tmp_path, month_files=before)
+    month_index.sync_month_index(tables, folder, logging_encoder(tmp_path / "built"))
+    may = Store(spark, folder).folders(VECTORS, ["2025-05"])
+    assert problems_in(spark, folder) == [("2025-08.json", "unreadable")]
+
+    tables, encoder = write_tables(spark, tmp_path, month_files=after), logging_encoder(tmp_path / "synced")
+    month_index.sync_month_index(tables, folder, encoder)
+    synced, store = documents_in(spark, folder), Store(spark, folder)
+    month_index.sync_month_index(tables, folder, encoder)
+    texts = logged_texts(tmp_path / "synced")
+    assert texts[:5] == ["2025-06 NEW", "2025-07 CAFE", "2025-07 ZOO", "2025-08 MENDED", "2025-09 SEA"]
+    assert len(texts) == 5 + 4 and Store(spark, folder).version == store.version
+    assert store.folders(VECTORS, ["2025-05"]) == may and problems_in(spark, folder) == [("2025-07.json", "unreadable")]
+    month_index.build_month_index(tables, folder, encoder)
+    assert documents_in(spark, folder) == synced
+
+
+def test_a_search_within_the_asked_month_opens_no_other(spark, tmp_path, tables, folder, opened):
+    month_index.build_month_index(tables, folder)
+    months = ["2025-07", None, "2024-01", "July/../*"]
+    requests = [(number, 1, month, "garage or pizzeria", None) for number, month in enumerate(months)]
+    opened.clear()
+    hits = month_index.search_asked_months(write_tables(spark, tmp_path, search_requests=requests), folder)
+    assert values(hits, "request_id", "hit_rank", "record_no") == [(0, 1, 3), (0, 2, 1), (0, 3, 2)]
+    assert {path.rpartition("=")[2] for path in opened} == {"2025-07"}
+
+
+def test_prompts_follow_what_was_published_since_the_index_was_built(spark, tmp_path, tables, folder):
+    requests = [(1, 1, "2025-07", "garage", None), (2, 1, None, "pizzeria", None), (3, 2, "2025-07", "?", None)]
+    tables = write_tables(spark, tmp_path, search_requests=[*requests, (4, 9, None, "garage", None)])
+    month_index.build_month_index(tables, folder)
+    # Publishing drops the repeated bakery, which moves the garage from the third place to the second.
+    publishing.publish_new_rows(tables, folder)
+    rows = reports.prepare_index_prompts(tables, folder, template="Records: {data_json}").sort("request_id").collect()
+    names = [[json.loads(record)["merchant_clean"] for record in json.loads(row.data_json)] for row in rows]
+    assert names == [["GARAGE", "BAKERY", "PIZZA"], ["PIZZERIA"], [], []]
+    assert [row.month_key for row in rows] == ["2025-07", "2025-06", "2025-07", None]
+    assert [row.month_totals and json.loads(row.month_totals)["net_amount"] for row in rows] == [-4, -1, -2, None]
+    assert rows[0].doc_ids == "2,1,3" and rows[0].month_totals in rows[0].prompt and rows[3].prompt == "Records: []"
+
+
+def test_prompts_hold_the_nearest_records_and_the_totals_of_their_month(spark, sample_dir):
+    months = defaultdict(dict)
+    for row in run_sql(publishing_sql.LATEST_RECORDS, sample_dir).to_pylist():
+        months[row["account_id"], row["month_key"]][row["record_no"]] = row
+    questions = {row["request_id"]: row for row in run_sql("FROM search_requests", sample_dir).to_pylist()}
+    wording, good_enough = itemgetter("month_key", "merchant_clean", "category"), []
+    for row in search.month_index_prompts(spark, sample_dir).collect():
+        request, own = questions.pop(row.request_id), months[row.account_id, row.month_key]
+        asked = unit_counts(request["query_text"])
+        assert request["month_key"] in (None, row.month_key) and row.doc_count == (min(20, len(own)) if asked else 0)
+        totals = json.loads(row.month_totals) if own else {"records": 0, "net_amount": 0}
+        net_amount = sum(record["amount"] or 0 for record in own.values())
+        assert (totals["records"], totals["net_amount"]) == (len(own), pytest.approx(net_amount, abs=1e-6))
+        if row.doc_count:
+            vectors = {number: unit_counts(*wording(record)) for number, record in own.items()}
+            cosines = {key: sum(asked[token] * doc.get(token, 0) for token in asked) for key, doc in vectors.items()}
+            last = sorted(cosines.values())[-row.doc_count]
+            good_enough += [cosines.pop(int(number)) >= last - 0.02 for number in row.doc_ids.split(",")]
+    assert not questions and np.mean(good_enough) >= 0.98

@@ -3,22 +3,30 @@
 Each source becomes a sorted array of term ids with their counts. One task per unordered pair of sources gets the two
 arrays, intersects them by galloping, and prices in both directions the terms that both have, that one has and that
 neither has. A large vocabulary is cut into slices that are priced apart and added up, so no array outgrows a task.
+
+A row per source and term would cost more than reading the texts. So counts travel packed: tasks send theirs to hash
+shards of the vocabulary, and each shard adds them up, numbers the terms that are kept and gives its part of each array.
 """
 
 import zlib
 from collections.abc import Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerspark.functions.text import or_empty
-from ledgerspark.llm.batches import byte_batches
+from ledgerspark.llm.batches import byte_batches, lists_at
 from ledgerspark.llm.corpus import valid_text
 from ledgerspark.llm.words import LETTERS, split_words
 from ledgerspark.operators.common import top_per_group
 from ledgerspark.operators.skew import lookup_join
+from ledgerspark.session import shuffle_tasks
 from ledgerspark.sources.workspace import materialize
 
 SLICE_TERMS = 2**18
@@ -26,9 +34,18 @@ SLICE_TERMS = 2**18
 # Shares are counted in billionths: three digits to the base of a thousand.
 _BASE, _DIGITS = 1000, 3
 _GROUP = ["lang", "source"]
-_COUNTS = "lang string, source string, term string, n bigint, n_docs bigint"
+_MESSAGES = "lang string, source string, shard int, terms string, n array<bigint>, n_docs array<bigint>"
+# A shard's row for a source has the sum ``n`` of its ``entries``. Its row without a source has the entries of the whole
+# language, with their number and their ``spellings``.
+_ARRAYS = pa.schema(
+    dict.fromkeys([*_GROUP, "spellings"], pa.string())
+    | dict.fromkeys(["shard", "n", "n_terms"], pa.int64())
+    | {"entries": pa.binary()}
+)
+_COSTS = "lang string, source string, item string, value bigint"
+# The vocabulary has a shard for every so many bytes of text, which bounds a shard even if no word comes twice.
+_BYTES_PER_SHARD = 16 * 1024 * 1024
 _PENDING_COUNTS = 750_000
-_ROWS_PER_BATCH = 50_000
 _IDS_PER_LEAP = 1024
 
 
@@ -46,19 +63,29 @@ def audit_sources(
     such rows as ordered pairs of sources. In the part ``term`` the item is one of the ``top_terms`` costliest terms
     that the source uses, and with a larger share than its language does.
 
-    A null text, language or source is the empty one. Texts of any length are read once and whole, and only their
+    A null text, language or source is the empty one. Texts of any length are read whole, and only their
     counts are shuffled. A repeated row counts each time. A source without kept terms is still compared, at no cost if
     its language has none. No rows give no rows, and other columns are ignored.
     """
-    docs = docs.select(*(or_empty(valid_text(name)).alias(name) for name in (*_GROUP, "text")))
-    counts = materialize(_kept_counts(docs, min_docs), "term-counts")
-    groups = materialize(_group_totals(docs, counts, slice_terms), "source-totals")
-    counts = lookup_join(counts, groups, _GROUP, "inner")
-    order = [F.desc("value"), "item"]
+    names = [or_empty(valid_text(name)).alias(name) for name in _GROUP]
+    sizes = materialize(docs.groupBy(names).agg(F.sum(F.octet_length("text")).alias("n_bytes")), "source-sizes")
+    n_bytes, spark = sizes.agg(F.sum("n_bytes")).first()[0] or 0, docs.sparkSession
+    n_shards = max(n_bytes // _BYTES_PER_SHARD + 1, spark.sparkContext.defaultParallelism)
+
+    texts = docs.select(*names, or_empty(valid_text("text")).alias("text"))
+    messages = texts.mapInArrow(lambda batches: _count_terms(batches, n_shards), _MESSAGES)
+    received = messages.repartitionById(shuffle_tasks(spark), "shard").sortWithinPartitions("shard", "lang")
+    arrays = received.mapInArrow(lambda batches: _kept_arrays(batches, min_docs), from_arrow_schema(_ARRAYS))
+    arrays = materialize(arrays, "term-counts")
+    groups = materialize(_group_totals(sizes, arrays, slice_terms), "source-totals")
+
+    def overused(shard: pa.Table) -> pa.Table:
+        return pa.concat_tables(_overused_terms(shard, top_terms))
 
-    shares = counts.withColumns({"p": _share("n", "mass"), "q": _share("lang_n", "lang_mass")}).where("p > q")
-    terms = shares.selectExpr(*_GROUP, "'term' as part", "term as item", "(p - q) * (p - q) div q as value")
-    pairs = _pair_costs(counts, groups).selectExpr(*_GROUP, "'pair' as part", "item", "value")
+    order = [F.desc("value"), "item"]
+    terms = lookup_join(arrays, groups, _GROUP, "left").groupBy("lang", "shard").applyInArrow(overused, _COSTS)
+    terms = terms.selectExpr(*_GROUP, "'term' as part", "item", "value")
+    pairs = _pair_costs(arrays, groups).selectExpr(*_GROUP, "'pair' as part", "item", "value")
     ranked_pairs = pairs.withColumn("rank", F.row_number().over(Window.partitionBy(_GROUP).orderBy(*order)))
     return ranked_pairs.union(top_per_group(terms, _GROUP, order, top_terms, "rank"))
 
@@ -91,59 +118,56 @@ def smoothed_shares(counts: np.ndarray, mass: int) -> np.ndarray:
     return shares + 1
 
 
-def _share(count: str, mass: str) -> Column:
-    return F.expr(f"1 + cast({count} + 1 as decimal(19)) * {_BASE**_DIGITS} div {mass}")
-
-
-def _kept_counts(docs: DataFrame, min_docs: int) -> DataFrame:
-    """Each group's count ``n`` of the kept terms, with the term's ``term_id`` and its count in the language.
-
-    The id is that of the term's row ``is_first``. Ids differ from run to run, so the result must be stored.
-    """
-    partial = docs.mapInArrow(_count_terms, _COUNTS).repartition("lang", "term")
-    summed = partial.groupBy(*_GROUP, "term").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"))
-    term = Window.partitionBy("term", "lang")
-    totals = {"term_id": F.min("row_id"), "lang_n": F.sum("n"), "lang_docs": F.sum("n_docs")}
-    numbered = summed.withColumn("row_id", F.monotonically_increasing_id())
-    totalled = numbered.withColumns({name: total.over(term) for name, total in totals.items()})
-    kept = totalled.where(F.col("lang_docs") >= min_docs)
-    return kept.selectExpr(*_GROUP, "term", "term_id", "n", "lang_n", "row_id = term_id as is_first")
-
-
-def _group_totals(docs: DataFrame, counts: DataFrame, slice_terms: int) -> DataFrame:
+def _group_totals(sizes: DataFrame, arrays: DataFrame, slice_terms: int) -> DataFrame:
     """Every group with the ``mass`` N + V that it divides by, that of its language, and the language's ``n_slices``."""
-    rows = counts.select(*_GROUP, "n", "is_first").union(docs.select(*_GROUP, F.lit(0), F.lit(False)))
-    groups = rows.groupBy(_GROUP).agg(F.sum("n").alias("n"), F.count_if("is_first").alias("first_terms"))
+    rows = arrays.select(*_GROUP, "n", "n_terms").union(sizes.select(*_GROUP, F.lit(0), F.lit(0)))
+    groups = rows.groupBy(_GROUP).agg(F.sum("n").alias("n"), F.sum("n_terms").alias("n_terms"))
     lang = Window.partitionBy("lang")
-    n_terms = F.sum("first_terms").over(lang)
+    n_terms = F.sum("n_terms").over(lang)
     return groups.select(
         *_GROUP,
         (F.col("n") + n_terms).alias("mass"),
         (F.sum("n").over(lang) + n_terms).alias("lang_mass"),
         F.ceil(n_terms / slice_terms).alias("n_slices"),
-    )
-
-
-def _pair_costs(counts: DataFrame, groups: DataFrame) -> DataFrame:
-    """The ``value`` of each group against each other source, its ``item``."""
-    sliced = counts.withColumn("slice", F.pmod(F.xxhash64("term_id"), "n_slices"))
-    slices = sliced.where("is_first").groupBy("lang", "slice").agg(F.count("*").alias("n_terms"))
+    ).where("source is not null")
+
+
+def _overused_terms(shard: pa.Table, top_terms: int) -> Iterator[pa.Table]:
+    """Each source's costliest terms in one shard, which include all of this shard that can reach its overall top."""
+    overall, *sources = sorted(shard.to_pylist(), key=lambda row: row["source"] is not None)
+    (all_ids, lang_counts), spellings = _unpack(overall["entries"]), pa.array(overall["spellings"].split(" "))
+    lang_shares = smoothed_shares(lang_counts, sources[0]["lang_mass"])
+    for row in sources:
+        ids, counts = _unpack(row["entries"])
+        places = ids - all_ids[0]
+        p, q = smoothed_shares(counts, row["mass"]), lang_shares[places]
+        places, values = places[p > q], ((p - q) ** 2 // q)[p > q]
+        best = np.argsort(-values, kind="stable")[:top_terms]
+        names = {name: pa.repeat(row[name], len(best)) for name in _GROUP}
+        yield pa.table(names | {"item": spellings.take(places[best]), "value": values[best]})
+
+
+def _pair_costs(shards: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``value`` of each group against each other source, its ``item``. A slice consists of whole shards."""
+    sliced = lookup_join(shards, groups.select("lang", "n_slices").distinct(), ["lang"], "inner")
+    sliced = sliced.withColumn("slice", F.col("shard") % F.col("n_slices"))
+    slices = sliced.where("source is null").groupBy("lang", "slice").agg(F.sum("n_terms").alias("n_terms"))
     array = [*_GROUP, "slice"]
-    packed = sliced.select(*array, "term_id", "n").groupBy(array)
-    packed = packed.applyInArrow(_pack, "lang string, source string, slice bigint, terms binary")
+    packed = sliced.where("source is not null").select(*array, "shard", "entries").groupBy(array)
+    packed = packed.applyInArrow(_concatenate, "lang string, source string, slice bigint, entries binary")
     arrays = groups.join(slices, "lang", "left").fillna(0, ["slice", "n_terms"]).join(packed, array, "left")
-    arrays = materialize(arrays.select(*array, "mass", "n_terms", "terms"), "term-arrays")
+    arrays = materialize(arrays.select(*array, "mass", "n_terms", "entries"), "term-arrays")
 
     sides = lookup_join(arrays, groups.selectExpr("lang", "source as item"), ["lang"], "inner")
     lower = sides.where("source < item").groupBy("lang", "slice", "source", "item")
     higher = sides.where("source > item").toDF(*sides.columns).groupBy("lang", "slice", "item", "source")
-    priced = lower.cogroup(higher).applyInArrow(_price_pair, "lang string, source string, item string, value bigint")
+    priced = lower.cogroup(higher).applyInArrow(_price_pair, _COSTS)
     return priced.groupBy(*_GROUP, "item").agg(F.sum("value").alias("value"))
 
 
 def _price_pair(one: pa.Table, other: pa.Table) -> pa.Table:
     """The cost of one slice of the vocabulary in both directions, from a row for each of two sources."""
-    (ids, p, unseen_p), (other_ids, q, unseen_q) = _unpack(one), _unpack(other)
+    (ids, p, unseen_p), (other_ids, q, unseen_q) = _shares(one), _shares(other)
     here, there = gallop(ids, other_ids)
     n_absent = one["n_terms"][0].as_py() - (len(ids) + len(other_ids) - len(here))
     values = (
@@ -161,33 +185,41 @@ def _both_ways(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return np.array([np.sum(squares // q), np.sum(squares // p)])
 
 
-def _pack(entries: pa.Table) -> pa.Table:
+def _shares(side: pa.Table) -> tuple[np.ndarray, np.ndarray, np.int64]:
+    """A source's term ids, their shares, and the share of a term that it lacks."""
+    (ids, counts), mass = _unpack(side["entries"][0].as_py()), side["mass"][0].as_py()
+    return ids, smoothed_shares(counts, mass), smoothed_shares(np.int64(0), mass)
+
+
+def _concatenate(shards: pa.Table) -> pa.Table:
+    ids, counts = map(np.concatenate, zip(*map(_unpack, shards.sort_by("shard")["entries"].to_pylist())))
+    return shards.select([*_GROUP, "slice"])[:1].append_column("entries", pa.array([_pack(ids, counts)]))
+
+
+def _pack(ids: np.ndarray, counts: np.ndarray) -> bytes:
     """An array travels once per partner. As gaps and counts, mostly small, it deflates to about two bytes a term."""
-    ordered = entries.select(["term_id", "n"]).sort_by("term_id")
-    numbers = np.stack([np.diff(ordered["term_id"].to_numpy(), prepend=0), ordered["n"].to_numpy()])
-    return entries.select([*_GROUP, "slice"])[:1].append_column("terms", pa.array([zlib.compress(numbers, 1)]))
+    return zlib.compress(np.stack([np.diff(ids, prepend=0), counts]), 1)
 
 
-def _unpack(side: pa.Table) -> tuple[np.ndarray, np.ndarray, np.int64]:
-    """A source's term ids, their shares, and the share of a term that it lacks."""
-    terms, mass = side["terms"][0].as_py(), side["mass"][0].as_py()
-    gaps, counts = np.frombuffer(zlib.decompress(terms) if terms else b"", np.int64).reshape(2, -1)
-    return gaps.cumsum(), smoothed_shares(counts, mass), smoothed_shares(np.int64(0), mass)
+def _unpack(entries: bytes | None) -> tuple[np.ndarray, np.ndarray]:
+    gaps, counts = np.frombuffer(zlib.decompress(entries) if entries else b"", np.int64).reshape(2, -1)
+    return gaps.cumsum(), counts
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts, added up within the task as far as a bounded buffer allows."""
+def _count_terms(batches: Iterator[pa.RecordBatch], n_shards: int) -> Iterator[pa.RecordBatch]:
+    """Partial counts as messages to the shards, added up within the task as far as a bounded buffer allows."""
     pending: list[pa.Table] = []
     for batch in batches:
         start = 0
         for texts in byte_batches(batch["text"]):
-            pending.append(_count_batch(batch.slice(start, len(texts)), texts))
+            if len(counts := _count_batch(batch.slice(start, len(texts)), texts)):
+                pending.append(counts)
             start += len(texts)
             if sum(map(len, pending)) > _PENDING_COUNTS:
-                yield from _added_up(pending)
+                yield _as_messages(_added_up(pending), n_shards)
                 pending = []
     if pending:
-        yield from _added_up(pending)
+        yield _as_messages(_added_up(pending), n_shards)
 
 
 def _count_batch(docs: pa.RecordBatch, texts: pa.Array) -> pa.Table:
@@ -210,9 +242,77 @@ def _count_batch(docs: pa.RecordBatch, texts: pa.Array) -> pa.Table:
     )
 
 
-def _added_up(counts: list[pa.Table]) -> Iterator[pa.RecordBatch]:
-    key = [*_GROUP, "term"]
+def _added_up(counts: list[pa.Table]) -> pa.Table:
+    key = counts[0].column_names[:-2]
     groups = pa.concat_tables(counts).unify_dictionaries().combine_chunks().group_by(key, use_threads=False)
-    for sums in groups.aggregate([("n", "sum"), ("n_docs", "sum")]).to_batches(_ROWS_PER_BATCH):
-        names = {name: sums[name].dictionary_decode().cast(pa.string()) for name in key}
-        yield pa.record_batch(names | {"n": sums["n_sum"], "n_docs": sums["n_docs_sum"]})
+    sums = groups.aggregate([("n", "sum"), ("n_docs", "sum")])
+    return sums.select([*key, "n_sum", "n_docs_sum"]).rename_columns(counts[0].column_names)
+
+
+def _as_messages(counts: pa.Table, n_shards: int) -> pa.RecordBatch:
+    """One row for each group and shard, with its terms joined by spaces."""
+    langs, sources, terms = (counts[name].combine_chunks() for name in (*_GROUP, "term"))
+    spellings = terms.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    shards = (np.fromiter(map(zlib.crc32, spellings), np.int64, len(spellings)) % n_shards)[terms.indices.to_numpy()]
+    groups = langs.indices.to_numpy().astype(np.int64) * len(sources.dictionary) + sources.indices.to_numpy()
+    keys = groups * n_shards + shards
+    order = np.argsort(keys)
+    starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+    firsts, bounds = order[starts], np.append(starts, len(order))
+    return pa.record_batch(
+        {
+            "lang": langs.take(firsts).dictionary_decode(),
+            "source": sources.take(firsts).dictionary_decode(),
+            "shard": shards[firsts].astype(np.int32),
+            "terms": pc.binary_join(lists_at(terms.take(order).dictionary_decode().cast(pa.string()), bounds), " "),
+            **{name: lists_at(counts[name].to_numpy()[order], bounds) for name in ("n", "n_docs")},
+        }
+    )
+
+
+def _received_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.Table]]:
+    """The counts in sorted messages, in pieces that each belong to one ``lang`` and ``shard``."""
+    for batch in batches:
+        langs = batch["lang"].dictionary_encode().indices.to_numpy()
+        starts = np.flatnonzero(np.diff(langs, prepend=-1) | np.diff(batch["shard"].to_numpy(), prepend=-1))
+        for messages in (batch[start:stop] for start, stop in pairwise([*starts, len(batch)])):
+            terms = pc.split_pattern(messages["terms"], " ")
+            counts = {
+                "source": messages["source"].dictionary_encode().take(pc.list_parent_indices(terms)),
+                "term": terms.flatten().dictionary_encode(),
+                **{name: messages[name].flatten() for name in ("n", "n_docs")},
+            }
+            yield messages.select(["lang", "shard"])[:1].to_pylist()[0], pa.table(counts)
+
+
+def _kept_arrays(batches: Iterator[pa.RecordBatch], min_docs: int) -> Iterator[pa.RecordBatch]:
+    """The ``_ARRAYS`` of each shard. Its messages are added up as they come, so a term may be in any number of them."""
+    for place, pieces in groupby(_received_counts(batches), itemgetter(0)):
+        pending: list[pa.Table] = []
+        for _, counts in pieces:
+            pending.append(counts)
+            if sum(map(len, pending[1:])) > _PENDING_COUNTS:
+                pending = [_added_up(pending)]
+        rows = _shard_arrays(_added_up(pending), place["shard"] << 32, min_docs)
+        yield pa.RecordBatch.from_pylist([place | row for row in rows], _ARRAYS)
+
+
+def _shard_arrays(counts: pa.Table, first_id: int, min_docs: int) -> Iterator[dict]:
+    """The language's array and each source's. Kept terms are numbered in the order of their bytes."""
+    sources, terms = (counts[name].combine_chunks() for name in ("source", "term"))
+    owners, codes, n = sources.indices.to_numpy(), terms.indices.to_numpy(), counts["n"].to_numpy()
+    lang_n, lang_docs, ids = np.zeros((3, len(terms.dictionary)), np.int64)
+    np.add.at(lang_n, codes, n)
+    np.add.at(lang_docs, codes, counts["n_docs"].to_numpy())
+    kept = np.flatnonzero(lang_docs >= min_docs)
+    if not len(kept):
+        return
+    kept = kept[pc.sort_indices(terms.dictionary.take(kept)).to_numpy()]
+    ids[kept] = first_id + np.arange(len(kept))
+    spellings = " ".join(terms.dictionary.take(kept).to_pylist())
+    yield {"n_terms": len(kept), "spellings": spellings, "entries": _pack(ids[kept], lang_n[kept])}
+
+    rows = np.flatnonzero(lang_docs[codes] >= min_docs)
+    rows = rows[np.lexsort((ids[codes[rows]], owners[rows]))]
+    for own in np.split(rows, np.flatnonzero(np.diff(owners[rows])) + 1):
+        yield {"source": sources[own[0]].as_py(), "n": int(n[own].sum()), "entries": _pack(ids[codes[own]], n[own])}

@@ -58,13 +58,11 @@ def test_galloping_finds_the_intersection(n_one, n_other, span):
     assert all(map(np.array_equal, gallop(one, other), expected))
 
 
-def test_shares_are_exact_for_counts_of_any_corpus(spark):
+def test_shares_are_exact_for_counts_of_any_corpus():
     mass = 9 * 10**15 + 7
     counts = [0, 10**10, mass // 3, mass - 1]
     expected = [1 + 10**9 * (count + 1) // mass for count in counts]
     assert smoothed_shares(np.array(counts), mass).tolist() == expected
-    rows = frame(spark, "n bigint, mass bigint", [(count, mass) for count in counts])
-    assert sorted(row[0] for row in rows.select(source_divergence._share("n", "mass")).collect()) == expected
 
 
 def test_the_audit_of_odd_rows(spark):
@@ -76,7 +74,8 @@ def test_the_audit_of_odd_rows(spark):
 
 def test_slices_and_small_buffers_change_nothing(spark, as_if_large, configure, monkeypatch):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
-    monkeypatch.setattr(source_divergence, "_PENDING_COUNTS", 500)
+    monkeypatch.setattr(source_divergence, "_PENDING_COUNTS", 50)
+    monkeypatch.setattr(source_divergence, "_BYTES_PER_SHARD", 20_000)
     found = audit_sources(frame(spark, TEXTS, corpus()).repartition(2), min_docs=2, top_terms=5, slice_terms=2000)
     assert ordered(found.collect()) == ordered(brute_force(corpus(), 2, 5))
 

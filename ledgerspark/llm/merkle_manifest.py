@@ -62,22 +62,39 @@ def build_manifest(
     null keys come first. Rows with one key are ordered by leaf, and a repeated row is a leaf each time. A lone leaf is
     its own subroot, and no rows give no rows. Columns that are not named are ignored.
     """
-    if arity < 2 or block_height < 1:
-        raise ValueError("need an arity of at least 2 and a block height of at least 1")
-    blocks = _Blocks(arity, block_height)
-    leaves = rows.select(
-        F.coalesce(F.concat(F.lit("+"), F.col(group).cast("string")), F.lit("")).alias("group"),
-        F.struct(key, *carry).alias("row"),
-        leaf_digest(fields).alias("node"),
-    )
+    return _manifest_of(_leaves(rows, leaf_digest(fields), group, [key, *carry]), key, _Blocks(arity, block_height))
 
-    def join_groups(subroots: DataFrame) -> DataFrame:
-        as_leaves = subroots.select(F.lit("").alias("group"), F.struct("tree").alias("row"), "node")
-        witnessed = _witness(*_place(as_leaves, "tree"), blocks, _as_root)
-        return witnessed.selectExpr("row.tree", "0L as position", "node as subroot", "root", "witness")
 
-    witnessed = _witness(*_place(materialize(leaves, "leaves"), key), blocks, join_groups)
-    return witnessed.select("row.*", F.col("node").alias("leaf"), "subroot", "root", "witness")
+def revise_manifest(
+    manifest: DataFrame,
+    rows: DataFrame,
+    removed: DataFrame | None = None,
+    fields: Sequence[Column | str] = DOCUMENT_FIELDS,
+    key: str = "doc_id",
+    group: str = "source",
+    arity: int = 3,
+    block_height: int = 7,
+) -> DataFrame:
+    """The manifest of a dataset's next version, in which ``rows`` are added or replaced and ``removed`` keys are gone.
+
+    It is the one that ``build_manifest`` would give, but only the given rows are hashed: all others come from their
+    listed leaves, so their texts are not needed. Every witness is issued anew, since each leads to the new root. The
+    manifest must carry its ``group`` column and have been built with the same ``fields``; the result carries it too.
+
+    A row replaces all listed ones of its key, null being a key like any other, and stays even if that key is removed.
+    Repeated rows are a leaf each. Either side may be empty, and a group that loses all its rows leaves the tree.
+    """
+    if group not in manifest.columns:
+        raise ValueError(f"build the manifest with carry=[{group!r}] to be able to revise it")
+    added = materialize(_leaves(rows, leaf_digest(fields), group, [key, group]), "added-leaves")
+    # Unlike the keys themselves, structs that hold a null are equal in a join.
+    gone = added.select(F.struct(F.col("row")[key].alias(key)).alias("whole_key"))
+    if removed is not None:
+        gone = gone.union(removed.select(F.struct(key)))
+    listed = manifest.select(key, group, "leaf", F.struct(key).alias("whole_key"))
+    staying = listed.join(gone.distinct(), "whole_key", "left_anti")
+    leaves = _leaves(staying, F.col("leaf"), group, [key, group]).union(added)
+    return _manifest_of(leaves, key, _Blocks(arity, block_height))
 
 
 def verify_texts(docs: DataFrame, presented: str = "presented_text") -> DataFrame:
@@ -180,6 +197,10 @@ class _Blocks:
     arity: int
     height: int
 
+    def __post_init__(self) -> None:
+        if self.arity < 2 or self.height < 1:
+            raise ValueError("need an arity of at least 2 and a block height of at least 1")
+
     @property
     def size(self) -> int:
         return self.arity**self.height
@@ -227,6 +248,22 @@ class _Blocks:
         return frontier
 
 
+def _leaves(rows: DataFrame, leaf: Column, group: str, kept: Sequence[Column | str]) -> DataFrame:
+    """Each row's ``node``, the columns of the ``row`` that stay with it, and a ``group`` text that sorts null first."""
+    group_text = F.coalesce(F.concat(F.lit("+"), F.col(group).cast("string")), F.lit(""))
+    return rows.select(group_text.alias("group"), F.struct(*kept).alias("row"), leaf.alias("node"))
+
+
+def _manifest_of(leaves: DataFrame, key: str, blocks: _Blocks) -> DataFrame:
+    def join_groups(subroots: DataFrame) -> DataFrame:
+        as_leaves = subroots.select(F.lit("").alias("group"), F.struct("tree").alias("row"), "node")
+        witnessed = _witness(*_place(as_leaves, "tree"), blocks, _as_root)
+        return witnessed.selectExpr("row.tree", "0L as position", "node as subroot", "root", "witness")
+
+    witnessed = _witness(*_place(materialize(leaves, "leaves"), key), blocks, join_groups)
+    return witnessed.select("row.*", F.col("node").alias("leaf"), "subroot", "root", "witness")
+
+
 def _witness(nodes: DataFrame, largest: int, blocks: _Blocks, above: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Add ``subroot``, ``root`` and ``witness`` to nodes. ``above`` gives those three for the roots of their trees."""
     digests = nodes.drop("row")

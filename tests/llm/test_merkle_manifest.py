@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from ledgerspark.llm import queries
 from ledgerspark.llm.corpus import DOCUMENTS
-from ledgerspark.llm.merkle_manifest import Frontier, audit_rows, build_manifest, fold_witness, verify_texts
+from ledgerspark.llm.merkle_manifest import (
+    Frontier,
+    audit_rows,
+    build_manifest,
+    fold_witness,
+    revise_manifest,
+    verify_texts,
+)
+from ledgerspark.sources.workspace import materialize
 from tests.llm.support import odd_documents, ordered
 from tests.support import arrow_table, frame, values
 
@@ -105,6 +113,21 @@ def test_a_lone_leaf_is_the_root_and_no_rows_give_none(spark):
     assert build_manifest(docs.limit(0)).collect() == []
 
 
+def test_a_revised_manifest_is_that_of_the_next_version(spark):
+    manifest = materialize(build_manifest(frame(spark, DOCUMENTS, corpus()), carry=["source"]), "manifest")
+    arriving = [(3, "moved", "en", "new source", 5), (None, None, None, None, None), *[(10**6, "", "", "hot", 0)] * 2]
+    removed = frame(spark, "doc_id bigint", [(0,), (0,), (3,), (-1,)])
+    rows = frame(spark, DOCUMENTS, arriving).withColumns({name: F.lit("extra") for name in ("leaf", "row", "whole_key")})
+    revised = materialize(revise_manifest(manifest, rows, removed), "revised")
+    next_version = [row for row in corpus() if row[0] not in (None, -1, 0, 3, 10**6)] + arriving
+    assert_is_manifest_of(revised.drop("source"), next_version)
+    assert_is_manifest_of(revise_manifest(revised, rows).drop("source"), next_version)
+
+    assert revise_manifest(revised, rows.limit(0), revised).collect() == []
+    with pytest.raises(ValueError, match="carry"):
+        revise_manifest(manifest.drop("source"), rows)
+
+
 def test_an_audit_names_what_changed(spark):
     rows = [(key, f"text {key}", "en", f"s{key % 2}", 6) for key in range(6)] + [(None, "no id", None, None, None)] * 2
     manifest = build_manifest(frame(spark, DOCUMENTS, rows))

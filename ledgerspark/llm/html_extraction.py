@@ -49,6 +49,19 @@ def infer_wrappers(pages: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
     return partial.drop("number")
 
 
+def refine_wrappers(wrappers: DataFrame, pages: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
+    """Stored ``wrappers`` widened by a further crawl, whose pages are the only ones read.
+
+    A host's new pages give a wrapper of their own, which is aligned with the stored one and adds its figures to it. So
+    a text that seemed constant becomes a slot once it changes, and one page of a known site is read with all that its
+    earlier pages showed. New hosts are added and the others keep their wrapper. A page that comes again counts again.
+    """
+    sides = (wrappers, infer_wrappers(pages, max_terms))
+    both = DataFrame.union(*(side.selectExpr("host", f"{at}L as number", "wrapper") for at, side in enumerate(sides)))
+    in_order = both.withColumn("bucket", F.lit(0)).repartition("host").sortWithinPartitions("host", "number")
+    return in_order.mapInArrow(lambda batches: _in_batches(_merged(batches, max_terms)), _PARTIAL).drop("number")
+
+
 def describe_wrappers(wrappers: DataFrame) -> DataFrame:
     """Each ``host`` with its ``n_pages`` and its wrapper as a readable ``pattern``."""
 

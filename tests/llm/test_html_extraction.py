@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.llm import queries
 from ledgerspark.llm.corpus import PAGES
-from ledgerspark.llm.html_extraction import describe_wrappers, extract_main_text, infer_wrappers
+from ledgerspark.llm.html_extraction import describe_wrappers, extract_main_text, infer_wrappers, refine_wrappers
 from ledgerspark.llm.html_tokens import CLOSE, tokenize
 from ledgerspark.llm.wrappers import TEXT, Term, generalise, pack, read_page, unpack
 from ledgerspark.sources.workspace import materialize
@@ -182,6 +182,21 @@ def test_stored_wrappers_ignore_partitioning_and_read_unseen_pages(spark):
     assert texts_of(extract_main_text(pages_of(spark, rows[1::2]), wrappers)) == [row[2] for row in rows[1::2]]
 
 
+def test_a_further_crawl_refines_stored_wrappers(spark):
+    rows = site_pages()
+    first = [row for row in rows[::2] if "classes" not in row[0]] + [("http://a/", "<h1>Shop</h1><p>one")] * 2
+    second = [row for row in rows if row not in first and "tables" not in row[0]]
+    second += [("http://a/", "<h1>Shop</h1><hr><p>two<p>three"), (None, None)]
+    stored = materialize(infer_wrappers(pages_of(spark, first)), "stored")
+    refined = materialize(refine_wrappers(stored, pages_of(spark, second)), "refined")
+    described = {row.host: row for row in describe_wrappers(refined).collect()}
+    counts = dict.fromkeys(SITES, 30) | {"tables.example": 15, "a": 3}
+    assert {host: row.n_pages for host, row in described.items()} == counts
+    assert described["a"].pattern == "<page><h1>#const</h1><hr></hr>?<p>#text</p>+</page>"
+    assert texts_of(extract_main_text(pages_of(spark, rows), refined)) == [row[2] for row in rows]
+    assert values(refine_wrappers(stored, pages_of(spark, [])), "host", "wrapper") == values(stored, "host", "wrapper")
+
+
 def test_no_text_is_lost_to_the_size_of_a_wrapper_or_to_a_second_layout(spark):
     names = ["".join(random.Random(number).choices("abcdefgh", k=9)) for number in range(40)]
     page = "<nav>Home</nav><article><p>on {0}</p><p class={0}>more {0}</p></article>"

@@ -13,6 +13,7 @@ from ledgerspark.plans import (
     bootstrap,
     daily,
     forecasts,
+    index_audit,
     ledger,
     month_index,
     publishing,
@@ -25,6 +26,7 @@ from ledgerspark.queries.catalog import all_queries
 from ledgerspark.session import build_session
 from ledgerspark.streaming import alerts as alert_streams
 from ledgerspark.streaming import ledger as ledger_streams
+from ledgerspark.streaming import search as search_streams
 from ledgerspark.streaming.summaries import stream_summaries
 
 BATCH_JOBS = {
@@ -61,6 +63,7 @@ BATCH_JOBS = {
     "index-months": month_index.build_month_index,
     "update-month-index": month_index.update_month_index,
     "sync-month-index": month_index.sync_month_index,
+    "audit-month-index": index_audit.audit_month_index,
     "search-month-index": month_index.search_month_index,
     "search-asked-months": month_index.search_asked_months,
     "search-months": month_index.search_month_files,
@@ -78,6 +81,8 @@ STREAMING_JOBS = {
     "recent": alert_streams.stream_recent_transactions,
     "rescore": alert_streams.stream_rescoring,
     "publish": ledger_streams.stream_publishing,
+    "publish-and-index": search_streams.stream_indexed_publishing,
+    "answers": search_streams.stream_answers,
     "budgets": ledger_streams.stream_budget_status,
     "summaries": stream_summaries,
 }

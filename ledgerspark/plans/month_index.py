@@ -68,22 +68,29 @@ def build_month_index(tables: Tables, folder: str, encoder: Encoder | None = Non
 def update_month_index(tables: Tables, folder: str, encoder: Encoder | None = None) -> None:
     """Replace the documents of the months that were published since the index was last written, and no others.
 
-    Only those months are read and embedded. The result is the index that ``build_month_index`` would give, which is
-    also what runs if there is none yet or all months were republished. With nothing to do, nothing is written.
+    Only those months are read, and of their transactions an encoder gets only the wordings that it has not embedded for
+    that month before. The result is the index that ``build_month_index`` would give, which is also what runs if there
+    is none yet or all months were republished. With nothing to do, nothing is written.
     """
     store = Store(tables.spark, folder)
     if _must_be_built(store):
         build_month_index(tables, folder, encoder)
-        return
-    _check_encoder(store, encoder)
-    if store.folders(UNINDEXED_MONTHS):
-        months = store.read(UNINDEXED_MONTHS).distinct()
-        # These months have all been published here, so no input file needs to be opened.
-        own, files = current_months(store, tables, months)
-        _replace_months(store, months, own, files.limit(0), encoder)
+    elif index_published_months(store, tables, encoder):
         store.commit()
 
 
+def index_published_months(store: Store, tables: Tables, encoder: Encoder | None = None) -> bool:
+    """Take the months published since its last write into an index, without committing. Says if there were any."""
+    _check_encoder(store, encoder)
+    if not store.folders(UNINDEXED_MONTHS):
+        return False
+    months = store.read(UNINDEXED_MONTHS).distinct()
+    # These months have all been published here, so no input file needs to be opened.
+    own, files = current_months(store, tables, months)
+    _replace_months(store, months, own, files.limit(0), encoder)
+    return True
+
+
 def sync_month_index(tables: Tables, folder: str, encoder: Encoder | None = None) -> None:
     """Update the index, and also follow the input's month files that were added, edited, superseded or removed.
 
@@ -196,6 +203,13 @@ def indexed_documents(store: Store) -> DataFrame:
     return documents.drop("vector_id", "first_no")
 
 
+def worded_records(own: DataFrame, inspected: DataFrame) -> DataFrame:
+    """Each record of some published elements and inspected files, with its ``wording`` and the ``vector_id`` of that."""
+    records = month_lines.element_records(month_lines.with_file_elements(own, inspected))
+    records = records.select(*FILE_KEY, F.col("record_no").cast("int"), record_wording().alias("wording"))
+    return records.withColumn("vector_id", F.xxhash64("wording"))
+
+
 def _must_be_built(store: Store) -> bool:
     return not store.has(FILES) or store.notes(UNINDEXED_MONTHS).get(ALL_UNINDEXED, False)
 
@@ -210,21 +224,24 @@ def _replace_months(store: Store, months: DataFrame, own: DataFrame, files: Data
         ranges.replace(touched.join(store.read(table, parts), "left_anti").unionByName(rows), parts)
 
     with scratch_scope(store.spark):
-        entries = _entries(own, files, encoder)
+        known = None
+        # Hashing a wording again is cheaper than looking it up; asking an encoder is not.
+        if encoder is not None:
+            known = touched.join(store.read(VECTORS, AccountRanges(store, VECTORS).holding(months)), "left_semi")
+        entries = _entries(own, files, encoder, known)
         _check_lengths(store, entries[VECTORS])
         run_together(store.spark, *(partial(replace_in, table, rows) for table, rows in entries.items()))
     store.clear(UNINDEXED_MONTHS)
 
 
-def _entries(own: DataFrame, files: DataFrame, encoder: Encoder | None) -> dict[Table, DataFrame]:
+def _entries(
+    own: DataFrame, files: DataFrame, encoder: Encoder | None, known: DataFrame | None = None
+) -> dict[Table, DataFrame]:
     """The rows of each index table for some published elements and input files. Each text reaches the encoder once."""
     inspected = materialize(month_files.inspect_files(files), "month-files")
-    records = month_lines.element_records(month_lines.with_file_elements(own, inspected))
-    records = records.select(*FILE_KEY, F.col("record_no").cast("int"), record_wording().alias("wording"))
-    records = materialize(records.withColumn("vector_id", F.xxhash64("wording")), "wordings")
+    records = materialize(worded_records(own, inspected), "wordings")
     key = [*FILE_KEY, "vector_id"]
-    wordings = records.groupBy(*key, "wording").agg(F.min("record_no").alias("first_no"))
-    transactions = embed_sparsely(wordings, [*key, "first_no"], F.col("wording"), encoder)
+    transactions = _wording_vectors(records, key, encoder, known)
 
     texts = inspected.where("problem is null").select(*FILE_KEY, "file_text")
     if encoder is None:
@@ -243,6 +260,16 @@ def _entries(own: DataFrame, files: DataFrame, encoder: Encoder | None) -> dict[
     }
 
 
+def _wording_vectors(records: DataFrame, key: list[str], encoder: Encoder | None, known: DataFrame | None) -> DataFrame:
+    """A vector for each distinct wording of a month: the ``known`` one if there is any, and else a new one."""
+    wordings = records.groupBy(*key, "wording").agg(F.min("record_no").alias("first_no"))
+    if known is None:
+        return embed_sparsely(wordings, [*key, "first_no"], F.col("wording"), encoder)
+    looked_up = materialize(wordings.join(of_kind(known, "transaction").drop("first_no"), key, "left"), "known-wordings")
+    new = embed_sparsely(looked_up.where("doc_kind is null"), [*key, "first_no"], F.col("wording"), encoder)
+    return new.union(looked_up.where("doc_kind is not null").select(new.columns))
+
+
 def _file_digest() -> Column:
     return F.xxhash64("file_id", "file_text").alias("digest")
 

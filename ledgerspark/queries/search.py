@@ -11,6 +11,7 @@ from ledgerspark.operators.skew import lookup_join
 from ledgerspark.operators.vectors import dense_embedding, usable
 from ledgerspark.plans import month_index
 from ledgerspark.plans import search as jobs
+from ledgerspark.plans.index_audit import audit_month_index
 from ledgerspark.plans.publishing import publish_new_rows
 from ledgerspark.plans.reports import prepare_index_prompts
 from ledgerspark.queries.common import result, run_job
@@ -108,6 +109,14 @@ def search_index_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.fillna(False, ["is_touched"]).select(*columns, dense_embedding())
 
 
+def month_index_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the index of the month files is behind in each month, once the ledger's new rows are published."""
+    tables, folder = Tables(spark, data_dir), scratch_folder(spark, "month_index")
+    month_index.build_month_index(tables, folder)
+    publish_new_rows(tables, folder)
+    return audit_month_index(tables, folder)
+
+
 def _transactions_and_requests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     tables = Tables(spark, data_dir)
     return retrieval.of_kind(tables.documents(), "transaction"), tables.requests()

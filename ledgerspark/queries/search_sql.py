@@ -1,6 +1,6 @@
 """The results of the exact search queries, in DuckDB SQL that compares every pair."""
 
-from ledgerspark.queries.publishing_sql import READABLE_FILES
+from ledgerspark.queries.publishing_sql import LATEST_RECORDS, MONTH_FILES_PUBLISH, READABLE_FILES
 
 _USABLE = "len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64"
 
@@ -52,3 +52,15 @@ FROM (
             WHERE doc_kind = 'transaction' AND d.account_id = r.account_id AND d.month_key = r.month_key) AS month_docs
     FROM search_requests r LEFT JOIN ({RETRIEVE_TOP_TRANSACTIONS}) USING (request_id)
     WHERE r.month_key IS NOT NULL GROUP BY request_id, r.account_id, r.month_key)"""
+
+_WORDED = "account_id, month_key, record_no, concat_ws(' ', month_key, merchant_clean, category) AS wording"
+
+MONTH_INDEX_LAG = f"""
+WITH indexed AS MATERIALIZED (SELECT {_WORDED} FROM ({LATEST_RECORDS})),
+touched AS MATERIALIZED (SELECT {_WORDED} FROM ({MONTH_FILES_PUBLISH})),
+published AS (FROM touched UNION ALL FROM indexed ANTI JOIN touched USING (account_id, month_key))
+SELECT account_id, month_key, count(p.wording) AS published_records, count(i.wording) AS indexed_records,
+    count(DISTINCT i.wording) AS vectors, 0::BIGINT AS unsearchable_records,
+    CASE WHEN indexed_records = 0 THEN 'missing' WHEN published_records = 0 THEN 'orphaned'
+        WHEN bool_or(p.wording IS DISTINCT FROM i.wording) THEN 'stale' ELSE 'current' END AS status
+FROM published p FULL JOIN indexed i USING (account_id, month_key, record_no) GROUP BY account_id, month_key"""

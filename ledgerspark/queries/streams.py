@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from ledgerspark.functions.money import to_cents
 from ledgerspark.operators.month_files import FILE_KEY
 from ledgerspark.operators.month_lines import describe_months
+from ledgerspark.plans.index_audit import audit_month_index
+from ledgerspark.plans.month_index import build_month_index
 from ledgerspark.plans.publishing import published_elements
 from ledgerspark.queries.common import result
 from ledgerspark.schemas import SCORED_COLUMNS
 from ledgerspark.sources.store import Store
 from ledgerspark.sources.tables import Tables
 from ledgerspark.sources.workspace import scratch_folder
-from ledgerspark.streaming import alerts, ledger, summaries
+from ledgerspark.streaming import alerts, ledger, search, summaries
 from ledgerspark.streaming.runner import replay_table
 
 
@@ -51,6 +53,22 @@ def stream_month_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return result(months, *FILE_KEY, "record_count", "added_count", "net_amount")
 
 
+def stream_index_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit of every month of a search index that was kept current while the ledger's new rows streamed in."""
+    tables = Tables(spark, data_dir)
+    _, folder = _replay(search.stream_indexed_publishing, tables, Tables.ledger, "seq")
+    return audit_month_index(tables, folder)
+
+
+def stream_request_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each streamed request's 20 nearest published transactions and nearest month, from the stored index."""
+    tables, folder = Tables(spark, data_dir), scratch_folder(spark, "month_index")
+    build_month_index(tables, folder)
+    inbox = f"{folder}/inbox"
+    hits = replay_table(tables.requests(), "request_id", inbox, lambda: search.stream_answers(tables, folder, inbox))
+    return hits.drop("batch_no", "state_version")
+
+
 def stream_budget_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's spend and budget flag per month and category, once the whole ledger has streamed in."""
     status, _ = _replay(ledger.stream_budget_status, Tables(spark, data_dir), Tables.ledger, "seq")

@@ -2,7 +2,7 @@
 
 from ledgerspark.queries import common_sql as common
 from ledgerspark.queries.alerts_sql import ALERT_TRANSACTIONS, UNSEEN_ALERTS
-from ledgerspark.queries.publishing_sql import MONTH_FILES_PUBLISH
+from ledgerspark.queries.publishing_sql import LATEST_RECORDS, MONTH_FILES_PUBLISH
 from ledgerspark.queries.reports_sql import VALIDATED
 
 _IN_CENTS = "account_id, txn_date, merchant_clean, (amount * 100)::BIGINT AS amount_cents, category"
@@ -23,6 +23,14 @@ SELECT account_id, month_key, count(*) AS record_count, count(*) FILTER (is_adde
     sum(amount::DECIMAL(30, 6))::DOUBLE AS net_amount
 FROM ({MONTH_FILES_PUBLISH}) GROUP BY account_id, month_key"""
 
+STREAM_INDEX_UPKEEP = f"""
+WITH touched AS MATERIALIZED ({MONTH_FILES_PUBLISH})
+SELECT account_id, month_key, count(*) AS published_records, count(*) AS indexed_records,
+    count(DISTINCT concat_ws(' ', month_key, merchant_clean, category)) AS vectors, 0::BIGINT AS unsearchable_records,
+    'current' AS status
+FROM (FROM touched UNION ALL BY NAME FROM ({LATEST_RECORDS}) ANTI JOIN touched USING (account_id, month_key))
+GROUP BY account_id, month_key"""
+
 STREAM_BUDGET_MONITOR = f"""
 SELECT account_id, date_trunc('month', txn_date)::DATE AS month_start, category, count(*) AS txn_count,
     sum(amount)::DOUBLE AS monthly_spend, budget, budget_utilization, budget_anomaly

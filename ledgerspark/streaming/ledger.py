@@ -1,5 +1,7 @@
 """Streams over arriving ledger rows: publishing them, and watching the budgets."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,15 +25,19 @@ BUDGET_STATUS = Table(
 )
 
 
-def stream_publishing(tables: Tables, folder: str, inbox: str) -> DataFrame:
+def stream_publishing(
+    tables: Tables, folder: str, inbox: str, before_commit: Callable[[Store], object] = lambda store: None
+) -> DataFrame:
     """Upsert new ledger rows into their published months as they land. A late row reopens its month.
 
-    Rows are acknowledged in ``acknowledged_rows`` once their month is written; that table is returned.
+    Rows are acknowledged in ``acknowledged_rows`` once their month is written; that table is returned. Whatever
+    ``before_commit`` writes to the store becomes visible together with a batch's months.
     """
 
     def apply(store: Store, rows: DataFrame) -> None:
         if not rows.isEmpty():
             store.append(ACKNOWLEDGED, upsert_months(store, tables, rows))
+            before_commit(store)
 
     new_rows = dated(read_inbox(tables.spark, inbox, schemas.LEDGER_ENTRIES)).where(is_new())
     drain_into_store(new_rows, folder, "publishing_batch", apply)

@@ -154,8 +154,8 @@ def test_an_update_embeds_only_touched_months_and_is_all_or_nothing(spark, tmp_p
 
     month_index.update_month_index(tables, folder, logging_encoder(tmp_path / "updated"))
     texts = logged_texts(tmp_path / "updated")
-    assert texts[:4] == ["2025-07 BAKERY", "2025-07 GARAGE", "2025-07 PIZZA Food", "2025-08 CAFE Food"]
-    assert [len(json.loads(text)) for text in texts[4:]] == [3, 1]
+    assert texts[:2] == ["2025-07 PIZZA Food", "2025-08 CAFE Food"]
+    assert [len(json.loads(text)) for text in texts[2:]] == [3, 1]
     updated, store = documents_in(spark, folder), Store(spark, folder)
     assert store.folders(VECTORS, ["2025-06"]) == june
     month_index.update_month_index(tables, folder, encoder)

@@ -117,7 +117,8 @@ def test_a_revised_manifest_is_that_of_the_next_version(spark):
     manifest = materialize(build_manifest(frame(spark, DOCUMENTS, corpus()), carry=["source"]), "manifest")
     arriving = [(3, "moved", "en", "new source", 5), (None, None, None, None, None), *[(10**6, "", "", "hot", 0)] * 2]
     removed = frame(spark, "doc_id bigint", [(0,), (0,), (3,), (-1,)])
-    rows = frame(spark, DOCUMENTS, arriving).withColumns({name: F.lit("extra") for name in ("leaf", "row", "whole_key")})
+    clashing = {name: F.lit("extra") for name in ("leaf", "row", "whole_key")}
+    rows = frame(spark, DOCUMENTS, arriving).withColumns(clashing)
     revised = materialize(revise_manifest(manifest, rows, removed), "revised")
     next_version = [row for row in corpus() if row[0] not in (None, -1, 0, 3, 10**6)] + arriving
     assert_is_manifest_of(revised.drop("source"), next_version)

@@ -204,7 +204,7 @@ def indexed_documents(store: Store) -> DataFrame:
 
 
 def worded_records(own: DataFrame, inspected: DataFrame) -> DataFrame:
-    """Each record of some published elements and inspected files, with its ``wording`` and the ``vector_id`` of that."""
+    """Each record of some published elements and inspected files, with its ``wording`` and that one's ``vector_id``."""
     records = month_lines.element_records(month_lines.with_file_elements(own, inspected))
     records = records.select(*FILE_KEY, F.col("record_no").cast("int"), record_wording().alias("wording"))
     return records.withColumn("vector_id", F.xxhash64("wording"))
@@ -265,7 +265,8 @@ def _wording_vectors(records: DataFrame, key: list[str], encoder: Encoder | None
     wordings = records.groupBy(*key, "wording").agg(F.min("record_no").alias("first_no"))
     if known is None:
         return embed_sparsely(wordings, [*key, "first_no"], F.col("wording"), encoder)
-    looked_up = materialize(wordings.join(of_kind(known, "transaction").drop("first_no"), key, "left"), "known-wordings")
+    stored = of_kind(known, "transaction").drop("first_no")
+    looked_up = materialize(wordings.join(stored, key, "left"), "known-wordings")
     new = embed_sparsely(looked_up.where("doc_kind is null"), [*key, "first_no"], F.col("wording"), encoder)
     return new.union(looked_up.where("doc_kind is not null").select(new.columns))
 

@@ -1,4 +1,4 @@
-"""Streams around the index of the months: one keeps it level with what is published, and one answers requests from it."""
+"""Streams around the index of the months: one keeps it level with what is published, and one answers requests."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

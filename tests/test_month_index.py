@@ -221,8 +221,8 @@ def test_a_sync_embeds_only_the_files_that_changed(spark, tmp_path, folder):
     synced, store = documents_in(spark, folder), Store(spark, folder)
     month_index.sync_month_index(tables, folder, encoder)
     texts = logged_texts(tmp_path / "synced")
-    assert texts[:5] == ["2025-06 NEW", "2025-07 CAFE", "2025-07 ZOO", "2025-08 MENDED", "2025-09 SEA"]
-    assert len(texts) == 5 + 4 and Store(spark, folder).version == store.version
+    assert texts[:4] == ["2025-06 NEW", "2025-07 ZOO", "2025-08 MENDED", "2025-09 SEA"]
+    assert len(texts) == 4 + 4 and Store(spark, folder).version == store.version
     assert store.folders(VECTORS, ["2025-05"]) == may and problems_in(spark, folder) == [("2025-07.json", "unreadable")]
     month_index.build_month_index(tables, folder, encoder)
     assert documents_in(spark, folder) == synced

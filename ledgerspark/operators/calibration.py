@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerspark.defaults import HORIZON_MONTHS
 from ledgerspark.operators.forecasting import Model
 from ledgerspark.operators.series import attach_events, extend_series
+from ledgerspark.session import tasks_for
 
 BAND_SHARE = 0.8
 
@@ -33,7 +34,11 @@ def rolling_forecasts(series: DataFrame, keys: Sequence[str], calendar: DataFram
     A cut-off lies ``months_back`` rows before a series' end: 0 for the coming months, 3 for the held-out ones, and up
     to a year more for those that bands are learned from. Each forecast has its actual ``y``, its ``months_ahead``, the
     model's own band as ``model_lower`` and ``model_upper``, and the ``size`` and ``variation`` of the rows it saw.
+    The series are read twice, so store them first if they are costly.
     """
+    months_back = list(range(0, HORIZON_MONTHS + _LEARNING_MONTHS + 1, HORIZON_MONTHS))
+    # A month is repeated for each cut-off only after this shuffle, so the tasks are sized for those repeats.
+    series = series.repartition(tasks_for(series.sparkSession, series.count() * len(months_back)), *keys)
     newest_first = Window.partitionBy(*keys).orderBy(F.desc("ds"))
     whole = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     months = attach_events(extend_series(series.where("y is not null"), keys), calendar).select(
@@ -44,19 +49,20 @@ def rolling_forecasts(series: DataFrame, keys: Sequence[str], calendar: DataFram
         (F.row_number().over(newest_first) - HORIZON_MONTHS).alias("from_end"),
         (F.count("*").over(whole) - HORIZON_MONTHS).alias("length"),
     )
-    cut_offs = F.explode(F.lit(list(range(0, HORIZON_MONTHS + _LEARNING_MONTHS + 1, HORIZON_MONTHS))))
+    cut_offs = F.explode(F.lit(months_back))
     frames = months.withColumn("months_back", cut_offs).where("length > months_back").selectExpr(
         "* except (from_end, length)",
         "months_back - from_end + 1 as months_ahead",
         "if(from_end > months_back, y, null) as seen",
     )
     fit = [*keys, "months_back"]
-    fitted = model(frames.where(F.col("months_ahead") <= HORIZON_MONTHS), fit, "seen")
+    frames = frames.where(F.col("months_ahead") <= HORIZON_MONTHS)
 
+    # These windows go first: after a model that runs in Python, they would shuffle every fitted month again.
     history, seen = Window.partitionBy(fit), F.col("seen")
-    centred = fitted.withColumns({"size": F.avg(F.abs(seen)).over(history), "offset": seen - F.avg(seen).over(history)})
+    centred = frames.withColumns({"size": F.avg(F.abs(seen)).over(history), "offset": seen - F.avg(seen).over(history)})
     variation = F.greatest(F.avg(F.abs("offset")).over(history), _MIN_VARIATION * F.col("size"), F.lit(0.01))
-    forecasts = centred.withColumn("variation", variation).where("months_ahead > 0")
+    forecasts = model(centred.withColumn("variation", variation).drop("offset"), fit, "seen").where("months_ahead > 0")
     band = ["yhat", "yhat_lower as model_lower", "yhat_upper as model_upper"]
     return forecasts.selectExpr(*fit, "ds", "months_ahead", "is_event", "y", *band, "size", "variation")
 

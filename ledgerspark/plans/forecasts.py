@@ -108,6 +108,7 @@ def calibrate_total_bands(tables: Tables, folder: str, flexibility: float = defa
 def _calibrate(
     months: DataFrame, keys: Sequence[str], models: dict[str, Model], tables: Tables, outputs: Outputs, name: str
 ) -> DataFrame:
+    months = materialize(months, "series")
     by_model = (
         calibration.rolling_forecasts(months, keys, tables.events(), model).withColumn("model", F.lit(label))
         for label, model in models.items()

@@ -6,22 +6,26 @@ bounded number of centres, which travel with the tasks; deeper centres are table
 cannot be split into cells, so each is placed once and has a posting list of all its documents.
 
 How many cells are enough depends on the vectors, so every search measures its recall and widens as far as it must.
+Neighbouring cells are searched together in shards. A request travels once to each of its shards and brings back one
+list of hits, however many cells it visits there.
 """
 
 import logging
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.defaults import RETRIEVED_DOCUMENTS, SEARCH_RECALL
 from ledgerspark.operators.clustering import is_sampled, nearest_centres, sample_centres
 from ledgerspark.operators.postings import expand_hits, split_copies
 from ledgerspark.operators.skew import lookup_join
-from ledgerspark.operators.vectors import nearest, nearest_to_few
+from ledgerspark.operators.vectors import PART, PARTS, Tiling, nearest, nearest_to_few
+from ledgerspark.session import SEARCH_TILE_ROWS, setting
 from ledgerspark.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -34,8 +38,13 @@ _CHECKED_REQUESTS = 256
 _WORTH_A_TRIAL = 64 * _CHECKED_REQUESTS
 # A sample's recall must clear the target by this many standard errors, to speak for the other requests too.
 _RECALL_MARGIN = 3
-# A request is copied for each leaf that it visits, so beyond this share of the leaves large exact tiles take over.
+# Beyond this share of the cells, large exact tiles take over.
 _WIDEST_SHARE = 1 / 8
+# Rather than list more cells of a deeper level than this, a request visits whole cells of the level above.
+_WIDEST_BEAM = 128
+# A shard holds up to this many ordinary tiles, but fewer if that would leave a core without this many shards.
+_TILES_PER_SHARD = 8
+_SHARDS_PER_CORE = 2
 
 
 def search_everywhere(
@@ -59,20 +68,24 @@ def search_everywhere(
     return tree.checked_search(requests, count, count, recall).drop("cell")
 
 
-def search_exactly(documents: DataFrame, requests: DataFrame, count: int) -> DataFrame:
+def search_exactly(documents: DataFrame, requests: DataFrame, count: int, tile_rows: int | None = None) -> DataFrame:
     """Each request's ``count`` nearest of all documents, compared in tiles of bounded size."""
     documents, requests = (side.withColumn("_everywhere", F.lit(True)) for side in (documents, requests))
-    return nearest(documents, requests, ["_everywhere"], count).drop("_everywhere")
+    return Tiling(documents, requests, ["_everywhere"], tile_rows).search(count).drop("_everywhere")
 
 
 @dataclass(frozen=True)
 class CellTree:
-    """Distinct vectors ``placed`` in their leaf ``cell``, the centres that lead there, and the vectors' documents."""
+    """Distinct vectors ``placed`` in their leaf ``cell``, the centres that lead there, and the vectors' documents.
+
+    A deeper cell's number, divided by ``max_children``, is that of its parent.
+    """
 
     first_centres: np.ndarray
     deeper_centres: list[DataFrame]
     placed: DataFrame
     postings: DataFrame
+    max_children: int
 
     @classmethod
     def build(cls, documents: DataFrame, leaf_size: int, max_children: int) -> "CellTree":
@@ -93,34 +106,37 @@ class CellTree:
             plan = placed.groupBy("cell").agg(F.count("*").alias("size"), children.alias("children"))
             placed, centres = _split_cells(placed, plan, max_children)
             deeper_centres.append(centres)
-        return cls(first_centres, deeper_centres, placed, postings)
+        return cls(first_centres, deeper_centres, placed, postings, max_children)
 
     def probes(self, requests: DataFrame, beam: int) -> DataFrame:
         """Each request with its nearest ``beam`` leaves. Half as many of the larger cells above are followed."""
-        beams = [(beam + 1) // 2] * len(self.deeper_centres) + [beam]
-        probes = requests.withColumn("cell", F.explode(nearest_centres(self.first_centres, beams[0])))
-        for centres, width in zip(self.deeper_centres, beams[1:]):
-            probes = materialize(_nearest_children(probes, centres, width).join(requests, "request_id"), "probes")
-        return probes if self.deeper_centres else materialize(probes, "probes")
-
-    def search(self, requests: DataFrame, beam: int, count: int) -> DataFrame:
-        """The best ``count`` documents in the leaves of ``probes``. Only the vectors of those leaves are shuffled."""
-        probes = self.probes(requests, beam)
-        candidates = lookup_join(self.placed, probes.select("cell").distinct(), ["cell"], "left_semi")
-        return self._documents(nearest(candidates, probes, ["cell"], count), count)
+        return self._visits(requests, beam, len(self.deeper_centres)).withColumn("cell", F.explode(PARTS)).drop(PARTS)
+
+    def search(self, requests: DataFrame, beam: int, count: int, level: int | None = None) -> DataFrame:
+        """The best ``count`` documents in the leaves of ``probes``. Only the vectors of those leaves are shuffled.
+
+        With a ``level``, counted from 0 at the top, the nearest cells of that level are searched whole instead.
+        """
+        level = len(self.deeper_centres) if level is None else level
+        visits = self._visits(requests, beam, level)
+        visited = visits.select(F.explode(PARTS).alias(PART)).distinct()
+        candidates = lookup_join(self.placed.withColumn(PART, self._cell_at(level)), visited, [PART], "left_semi")
+        return self._documents(self._nearest_in_cells(candidates, visits, level, count), count)
 
     def checked_search(self, requests: DataFrame, beam: int, count: int, recall: float) -> DataFrame:
         """A ``search`` that starts with ``beam`` leaves and is checked against an exact one for a sample of requests.
 
         Twice as many cells are visited on every level until the share ``recall`` of the hits are true neighbours and
-        no request is short of hits. If that takes too many, the search is exact, so no shape of the data is assumed.
+        no request is short of hits. If that takes too many, the larger cells of the level above are searched, and in
+        the end the search is exact, so no shape of the data is assumed.
         """
         request_count, id_count = requests.agg(F.count("*"), F.count_distinct("request_id")).first()
         if id_count != request_count:
             raise ValueError("request ids must be unique and not null")
         if not request_count:
             return self._documents(search_exactly(self.placed.limit(0), requests, count), count)
-        document_count, leaf_count = self.postings.count(), self.placed.select("cell").distinct().count()
+        document_count, cell_count = self.postings.count(), self.placed.select("cell").distinct().count()
+        first_beam, level = beam, len(self.deeper_centres)
         sampled = requests.where(is_sampled("request_id", request_count, _CHECKED_REQUESTS))
         checked = sampled.toArrow()
         exact = self._documents(nearest_to_few(self.placed.drop("cell"), checked, count), count)
@@ -128,28 +144,96 @@ class CellTree:
 
         def is_good_enough(hits: DataFrame, asked: int) -> bool:
             if hits.count() < asked * min(count, document_count):
-                log.info("%d leaves left requests short of hits", beam)
+                log.info("%d cells of level %d left requests short of hits", beam, level)
                 return False
             measured, error = _sampled_recall(hits, reach, request_count)
-            log.info("%d leaves gave a recall of %.3f on %d requests", beam, measured, checked.num_rows)
+            log.info("%d cells of level %d gave recall %.3f on %d requests", beam, level, measured, checked.num_rows)
             return measured - _RECALL_MARGIN * error >= recall
 
         loads = [(requests, request_count)]
         if request_count > _WORTH_A_TRIAL:
             loads.insert(0, (sampled, checked.num_rows))
         for asking, asked in loads:
-            while not is_good_enough(hits := self.search(asking, beam, count), asked):
+            while not is_good_enough(hits := self.search(asking, beam, count, level), asked):
                 beam *= 2
-                if beam > _WIDEST_SHARE * leaf_count:
-                    log.info("searching all %d leaves exactly", leaf_count)
-                    return self._documents(search_exactly(self.placed, requests, count), count)
+                if beam > _WIDEST_SHARE * cell_count:
+                    log.info("searching all %d cells exactly", cell_count)
+                    return self._documents(search_exactly(self.placed, requests, count, self._shard_rows), count)
+                if level and beam > _WIDEST_BEAM:
+                    beam, level = first_beam, level - 1
+                    cell_count = self.placed.select(self._cell_at(level)).distinct().count()
         return hits
 
+    def _cell_at(self, level: int) -> Column:
+        """The cell of that level in which a leaf ``cell`` lies."""
+        return F.expr(f"cell div {self.max_children ** (len(self.deeper_centres) - level)}")
+
+    def _visits(self, requests: DataFrame, beam: int, level: int) -> DataFrame:
+        """Each request with its nearest ``beam`` cells of a level, as its ``PARTS``."""
+        beams = [(beam + 1) // 2] * level + [beam]
+        visits = materialize(requests.withColumn(PARTS, nearest_centres(self.first_centres, beams[0])), "probes")
+        for above, (centres, width) in enumerate(zip(self.deeper_centres, beams[1:])):
+            children = self._nearest_in_cells(centres.withColumnRenamed("cell", PART), visits, above, width)
+            listed = children.groupBy("request_id").agg(F.collect_list("doc_id").alias(PARTS))
+            visits = materialize(listed.join(requests, "request_id"), "probes")
+        return visits
+
+    def _nearest_in_cells(self, documents: DataFrame, visits: DataFrame, level: int, count: int) -> DataFrame:
+        """``nearest`` among the documents whose ``PART``, a cell of that level, a request visits."""
+        starts, counts = (f"array({', '.join(map(str, numbers))})" for numbers in self._shards)
+
+        def shard(cell: str) -> str:
+            first, second = (f"{cell} div {self.max_children ** max(level - depth, 0)}" for depth in (0, 1))
+            return f"get({starts}, int({first})) + pmod({second}, get({counts}, int({first})))"
+
+        visits = visits.withColumn("_shards", F.expr(f"transform({PARTS}, part -> {shard('part')})"))
+        visits = visits.withColumn("_shard", F.explode(F.array_distinct("_shards")))
+        visits = visits.withColumn(PARTS, F.expr(f"filter({PARTS}, (part, place) -> _shards[place] = _shard)"))
+        documents = documents.withColumn("_shard", F.expr(shard(PART)))
+        tile_rows = _TILES_PER_SHARD * setting(documents.sparkSession, SEARCH_TILE_ROWS)
+        return Tiling(documents, visits.drop("_shards"), ["_shard"], tile_rows).search(count).drop("_shard")
+
+    @cached_property
+    def _first_sizes(self) -> list[int]:
+        """The number of vectors under each of the first centres."""
+        sizes = dict(self.placed.groupBy(self._cell_at(0)).count().collect())
+        return [sizes.get(cell, 0) for cell in range(len(self.first_centres))]
+
+    @cached_property
+    def _shard_rows(self) -> int:
+        spark = self.placed.sparkSession
+        even_share = sum(self._first_sizes) // (_SHARDS_PER_CORE * spark.sparkContext.defaultParallelism)
+        tile_rows = setting(spark, SEARCH_TILE_ROWS)
+        return min(max(even_share, tile_rows), _TILES_PER_SHARD * tile_rows)
+
+    @cached_property
+    def _shards(self) -> tuple[list[int], list[int]]:
+        return _fill_shards(self.first_centres, self._first_sizes, self._shard_rows)
+
     def _documents(self, hits: DataFrame, count: int) -> DataFrame:
         found = expand_hits(materialize(hits, "vector-hits"), self.postings, ["vector_id"], ["doc_id"], count)
         return materialize(found.drop("vector_id"), "hits")
 
 
+def _fill_shards(centres: np.ndarray, sizes: list[int], shard_rows: int) -> tuple[list[int], list[int]]:
+    """For each cell, its first shard and its number of shards. Any shards give the same hits.
+
+    The outermost cell without a shard starts one, which the cells nearest to it then fill.
+    """
+    starts, counts = [0] * len(sizes), [max(math.ceil(size / shard_rows), 1) for size in sizes]
+    waiting, shard = np.arange(len(sizes)), 0
+    while len(waiting):
+        points = centres[waiting]
+        outermost = points[((points - points.mean(axis=0)) ** 2).sum(axis=1).argmax()]
+        waiting = waiting[((points - outermost) ** 2).sum(axis=1).argsort(kind="stable")]
+        fitting = np.searchsorted(np.take(sizes, waiting).cumsum(), shard_rows, side="right")
+        members, waiting = np.split(waiting, [max(fitting, 1)])
+        for cell in members:
+            starts[cell] = shard
+        shard += counts[members[0]]
+    return starts, counts
+
+
 def _sampled_recall(hits: DataFrame, reach: DataFrame, request_count: int) -> tuple[float, float]:
     """The share of the sampled requests' hits within their true ``reach``, and its standard error for all requests."""
     shares = hits.join(reach, "request_id").groupBy("request_id").agg(F.expr("avg(int(distance <= reach)) as share"))

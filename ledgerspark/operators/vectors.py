@@ -23,11 +23,14 @@ from ledgerspark.session import SEARCH_TILE_ROWS, setting, shuffle_tasks
 from ledgerspark.sources.workspace import materialize
 
 SPARSE_COLUMNS = "length int, slots array<int>, weights array<float>"
+# A request that lists some ``PARTS`` is compared only with those documents of its scope whose ``PART`` is among them.
+PART, PARTS = "_part", "_parts"
 
 # Distances held in memory at a time, and a generous bound on the relative error of their quick form.
 _PAIRS_PER_STEP = 2**18
 QUICK_ERROR = 1e-12
 _DIFFERENCES_PER_STEP = 2**22
+_DOCUMENTS_PER_STEP = 2**14
 
 
 def usable(rows: DataFrame, length: int = VECTOR_LENGTH) -> DataFrame:
@@ -90,11 +93,11 @@ class Tiling:
     ``_requests``. There each side is hashed into blocks and repeated for every block of the other side.
     """
 
-    def __init__(self, documents: DataFrame, requests: DataFrame, scope: Sequence[str]):
+    def __init__(self, documents: DataFrame, requests: DataFrame, scope: Sequence[str], tile_rows: int | None = None):
         self.scope = list(scope)
         self.documents, self.requests = documents.dropna(subset=self.scope), requests.dropna(subset=self.scope)
         spark = documents.sparkSession
-        tile_rows = setting(spark, SEARCH_TILE_ROWS)
+        tile_rows = tile_rows or setting(spark, SEARCH_TILE_ROWS)
         sides = self.documents.select(*scope, F.lit(True).alias("is_document"))
         sides = sides.union(self.requests.select(*scope, F.lit(False))).groupBy(*scope)
         sizes = sides.agg(F.expr("count_if(is_document) _documents"), F.expr("count_if(not is_document) _requests"))
@@ -109,8 +112,8 @@ class Tiling:
 
     def search(self, count: int, decimals: int | None = None) -> DataFrame:
         """The result of ``nearest``."""
-        request_schema = self.requests.drop("embedding").schema
-        document_schema = self.documents.drop("embedding", *self.scope).schema
+        request_schema = self.requests.drop("embedding", PARTS).schema
+        document_schema = self.documents.drop("embedding", PART, *self.scope).schema
         schema = StructType([*request_schema, *document_schema]).add("distance", "double").toNullable()
         documents, requests, tile = self._tiles()
 
@@ -170,20 +173,59 @@ def _search_tiles(
     documents: pa.Table, requests: pa.Table, tile: list[str], count: int, decimals: int | None
 ) -> list[np.ndarray]:
     """``_closest`` within each tile of a bundle, as row numbers of the two tables."""
-    document_rows = documents.select(tile).to_pandas().groupby(tile).indices
-    request_rows = requests.select(tile).to_pandas().groupby(tile).indices
     document_vectors, request_vectors = documents["embedding"].combine_chunks(), requests["embedding"].combine_chunks()
     ids = documents["doc_id"].to_numpy()
-    hits = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    for key in document_rows.keys() & request_rows.keys():
-        candidates, askers = document_rows[key], request_rows[key]
+    best = _BestHits(requests.num_rows, ids, count)
+    for candidates, askers in _meetings(documents, requests, tile):
         stored, asked = as_matrix(document_vectors.take(candidates)), as_matrix(request_vectors.take(askers))
         if pa.types.is_struct(document_vectors.type):
             used = np.append(True, stored[:, 1:].any(axis=0) | asked[:, 1:].any(axis=0))
             stored, asked = stored.compress(used, axis=1), asked.compress(used, axis=1)
         for asking, found, distances in _closest(asked, stored, ids[candidates], count, decimals):
-            hits.append((askers[asking], candidates[found], distances))
-    return [np.concatenate(parts) for parts in zip(*hits)]
+            best.add(askers[asking], candidates[found], distances)
+    return best.settle()
+
+
+def _meetings(documents: pa.Table, requests: pa.Table, tile: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The row numbers of a bounded number of documents at a time, and of the requests to compare with them."""
+    request_numbers, asking = np.arange(requests.num_rows), requests.select(tile)
+    if PARTS in requests.column_names:
+        parts = requests[PARTS].combine_chunks()
+        request_numbers = np.repeat(request_numbers, parts.value_lengths().to_numpy())
+        asking = asking.take(request_numbers).append_column(PART, parts.flatten())
+    key = asking.column_names
+    document_rows = documents.select(key).to_pandas().groupby(key).indices
+    request_rows = asking.to_pandas().groupby(key).indices
+    for shared in document_rows.keys() & request_rows.keys():
+        candidates, askers = document_rows[shared], request_numbers[request_rows[shared]]
+        for start in range(0, len(candidates), _DOCUMENTS_PER_STEP):
+            yield candidates[start : start + _DOCUMENTS_PER_STEP], askers
+
+
+class _BestHits:
+    """The best ``count`` hits of each request so far, as request numbers, document numbers and distances."""
+
+    def __init__(self, request_count: int, ids: np.ndarray, count: int):
+        self._ids, self._count, self._reach = ids, count, np.full(request_count, np.inf)
+        self._hits, self._size = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))], 0
+
+    def add(self, asking: np.ndarray, found: np.ndarray, distances: np.ndarray) -> None:
+        """Take further hits in, unless their request already has enough nearer ones."""
+        is_near = distances <= self._reach[asking]
+        self._hits.append((asking[is_near], found[is_near], distances[is_near]))
+        self._size += is_near.sum()
+        if self._size > 2 * self._count * len(self._reach):
+            self.settle()
+
+    def settle(self) -> list[np.ndarray]:
+        """Drop all but the best hits, and return those."""
+        asking, found, distances = map(np.concatenate, zip(*self._hits))
+        best_first = np.lexsort((self._ids[found], distances, asking))
+        places = _place_in_run(asking[best_first])
+        kept, last = best_first[places < self._count], best_first[places == self._count - 1]
+        self._reach[asking[last]] = distances[last]
+        self._hits, self._size = [(asking[kept], found[kept], distances[kept])], len(kept)
+        return list(self._hits[0])
 
 
 def _closest(

@@ -108,7 +108,7 @@ def stored_tree(store: Store, source: str) -> CellTree | None:
     if not levels:
         return None
     first_centres = as_matrix(levels[0].toArrow().sort_by("doc_id")["embedding"])
-    return CellTree(first_centres, levels[1:], store.read(leaf_table), store.read(posting_table))
+    return CellTree(first_centres, levels[1:], store.read(leaf_table), store.read(posting_table), _MAX_CHILDREN)
 
 
 def search_index(

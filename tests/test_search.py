@@ -291,3 +291,29 @@ def test_wording_alone_decides_a_vector_unless_the_caller_encodes(spark):
     assert first == second and not any(nothing)
     encoded = embed(texts, F.col("text"), lambda batch: [[len(text), 1] for text in batch])
     assert values(encoded, "embedding") == [[0, 1], [12, 1], [13, 1]]
+
+
+@pytest.mark.parametrize("max_children", [8, 200])
+def test_a_request_travels_once_per_shard_and_finds_the_best_of_its_leaves(spark, configure, monkeypatch, max_children):
+    configure({SEARCH_TILE_ROWS: 300})
+    vectors = np.random.default_rng(11).normal(size=(1240, 8))
+    documents, requests = vector_frame(spark, "doc_id", vectors[40:]), vector_frame(spark, "request_id", vectors[:40])
+    tree = approximate_search.CellTree.build(documents, 8, max_children)
+    columns = ["request_id", "hit_rank", "doc_id", "cell", "distance"]
+    leaf_by_leaf = values(nearest(tree.placed, tree.probes(requests, 32), ["cell"], 20), *columns)
+    copies, search_tiles = [], Tiling.search
+    monkeypatch.setattr(
+        Tiling, "search", lambda tiles, *options: copies.append(tiles.requests.count()) or search_tiles(tiles, *options)
+    )
+    assert values(tree.search(requests, 32, 20), *columns) == leaf_by_leaf
+    assert max(copies) <= 40 * 8
+
+
+def test_a_search_that_needs_many_leaves_takes_whole_cells_above_them(spark, monkeypatch):
+    monkeypatch.setattr(approximate_search, "_WIDEST_BEAM", 8)
+    monkeypatch.delattr(approximate_search, "search_exactly")
+    random = np.random.default_rng(12)
+    vectors = 3 * random.normal(size=(4, 64))[np.arange(1220) % 4] + random.normal(size=(1220, 64))
+    documents, requests = vector_frame(spark, "doc_id", vectors[20:]), vector_frame(spark, "request_id", vectors[:20])
+    hits = approximate_search.CellTree.build(documents, 4, 16).checked_search(requests, 8, 20, 0.9)
+    assert recall_of(hits, vectors_of(documents, "doc_id"), vectors_of(requests, "request_id")) >= 0.9

@@ -1,16 +1,38 @@
 """What large tables cost: the rows in one task, the shuffles and the bytes written. Results stay the same."""
 
 import re
+from random import Random
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark import schemas, session
+from ledgerspark.operators import anomalies
 from ledgerspark.operators.calibration import rolling_forecasts
 from ledgerspark.operators.changepoint_model import fit_changepoints
 from ledgerspark.operators.staged_model import fit_staged
-from tests.support import frame, values
+from tests.support import entry, frame, values, write_tables
+
+
+@pytest.fixture
+def tables(spark, tmp_path):
+    """A ledger with repeats, late and undated rows, a rare category, and a third of all rows in account 0."""
+    random = Random(1)
+
+    def transaction(number: int) -> tuple:
+        day = f"2025-{random.randint(1, 6):02d}-{random.randint(1, 9):02d}" if number % 50 else None
+        category = random.choices(["Food", "Other", "Bills"], [12, 6, 1])[0]
+        tag = "new" if day and day.startswith("2025-05") and number % 4 == 0 else "historical"
+        account = number % 3 and random.randint(1, 60)
+        return day, -random.randint(1, 40), category, random.choice(["CAFE", " CAFE", "", None]), tag, account
+
+    return write_tables(spark, tmp_path, ledger_entries=[entry(seq, *transaction(seq)) for seq in range(3000)])
+
+
+@pytest.fixture
+def small_tasks(configure) -> None:
+    configure({session.MIN_TASK_ROWS: 50, session.MAX_TASK_ROWS: 200, "spark.sql.shuffle.partitions": 2})
 
 
 def task_sizes(rows: DataFrame) -> list[int]:
@@ -32,3 +54,9 @@ def test_more_series_are_fitted_in_more_tasks_and_shuffled_once(spark, configure
     sizes = task_sizes(forecasts)
     assert sum(sizes) == 300 * 6 * 3 and max(sizes) < sum(sizes) / 10
     assert len(shuffles_in(forecasts, capsys)) == 1
+
+
+def test_scoring_tasks_stay_small_however_few_shuffle_partitions_there_are(tables, small_tasks):
+    scored = anomalies.score_by_date(tables.ledger(), tables.budgets())
+    sizes = task_sizes(scored)
+    assert sum(sizes) == 2940 and max(sizes) < 600

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark import schemas, session
-from ledgerspark.operators import anomalies
+from ledgerspark.operators import anomalies, summaries
 from ledgerspark.operators.calibration import rolling_forecasts
 from ledgerspark.operators.changepoint_model import fit_changepoints
 from ledgerspark.operators.staged_model import fit_staged
+from ledgerspark.queries import reports
 from tests.support import entry, frame, values, write_tables
 
 
@@ -60,3 +61,12 @@ def test_scoring_tasks_stay_small_however_few_shuffle_partitions_there_are(table
     scored = anomalies.score_by_date(tables.ledger(), tables.budgets())
     sizes = task_sizes(scored)
     assert sum(sizes) == 2940 and max(sizes) < 600
+
+
+def test_month_summaries_are_the_same_from_small_tasks(request, spark, tables, monkeypatch):
+    whole = reports.month_summary_report(spark, tables.folder)
+    request.getfixturevalue("small_tasks")
+    sizes, summarize = [], summaries.category_summaries
+    monkeypatch.setattr(summaries, "category_summaries", lambda rows: sizes.extend(task_sizes(rows)) or summarize(rows))
+    assert values(reports.month_summary_report(spark, tables.folder), *whole.columns) == values(whole, *whole.columns)
+    assert max(sizes) < 600

@@ -16,6 +16,7 @@ from ledgerspark.operators.features import (
     uncategorized_count,
 )
 from ledgerspark.operators.merge import is_new, latest_transactions, line_up_ledger
+from ledgerspark.operators.pages import Pages
 from ledgerspark.operators.skew import lookup_join
 from ledgerspark.schemas import SIGNAL_COLUMNS
 from ledgerspark.sources.workspace import materialize
@@ -86,9 +87,12 @@ def score_by_date(ledger: DataFrame, budgets: DataFrame, thresholds: Thresholds
     return flag_anomalies(add_features(ledger, budgets), thresholds)
 
 
-def score_by_arrival(ledger: DataFrame, budgets: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def score_by_arrival(
+    ledger: DataFrame, budgets: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, pages: Pages | None = None
+) -> DataFrame:
     """Features and flags as the daily job keeps them: a late row is scored last, and totals count expenses only."""
-    return flag_anomalies(add_features(ledger, budgets, account_pages(ledger, ARRIVAL_ORDER), "expense"), thresholds)
+    pages = pages or account_pages(ledger, ARRIVAL_ORDER)
+    return flag_anomalies(add_features(ledger, budgets, pages, "expense"), thresholds)
 
 
 def flag_groups(

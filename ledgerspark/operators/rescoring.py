@@ -13,6 +13,7 @@ from ledgerspark import schemas
 from ledgerspark.defaults import ROLLING_ROWS
 from ledgerspark.operators.anomalies import Thresholds, flag_anomalies, score_by_arrival
 from ledgerspark.operators.common import top_per_group, with_month_key
+from ledgerspark.operators.pages import Pages
 from ledgerspark.operators.skew import Lookup
 from ledgerspark.sources.workspace import materialize
 
@@ -31,6 +32,16 @@ def category_tails(rows: DataFrame) -> DataFrame:
     return _last_rows(rows, _CATEGORY)
 
 
+def edge_keys(rows: DataFrame) -> DataFrame:
+    """The account and month of each of the ``month_edges``, by counting instead of sorting."""
+    return _last_keys(rows, [*_MONTH, "category"]).select(_MONTH)
+
+
+def tail_keys(rows: DataFrame) -> DataFrame:
+    """The account of each of the ``category_tails``, by counting instead of sorting."""
+    return _last_keys(rows, _CATEGORY).select("account_id")
+
+
 class Rescoring:
     """What some ``fresh`` dated rows, placed after their accounts' scored ones, do to a scored ledger.
 
@@ -71,9 +82,9 @@ class Rescoring:
         return materialize(rows.unionByName(lead_in, allowMissingColumns=True), "rows-to-score")
 
 
-def rescore(rows: DataFrame, budgets: DataFrame, thresholds: Thresholds) -> DataFrame:
+def rescore(rows: DataFrame, budgets: DataFrame, thresholds: Thresholds, pages: Pages | None = None) -> DataFrame:
     """The scored rows of the reopened months, from ``Rescoring.rows_to_score``."""
-    scored = score_by_arrival(rows, budgets).where("not is_lead_in")
+    scored = score_by_arrival(rows, budgets, pages=pages).where("not is_lead_in")
     figures = {name: F.coalesce(f"still_right.{name}", name) for name in _ROLLING_FIGURES}
     return flag_anomalies(scored.withColumns(figures), thresholds).drop("still_right", "is_lead_in", "month_key")
 
@@ -81,3 +92,8 @@ def rescore(rows: DataFrame, budgets: DataFrame, thresholds: Thresholds) -> Data
 def _last_rows(rows: DataFrame, group: list[str]) -> DataFrame:
     narrow = with_month_key(rows).select(schemas.column_names(schemas.LEAD_IN))
     return top_per_group(narrow, group, [F.desc("seq")], ROLLING_ROWS - 1, "_from_end").drop("_from_end")
+
+
+def _last_keys(rows: DataFrame, group: list[str]) -> DataFrame:
+    sizes = with_month_key(rows).groupBy(group).count()
+    return sizes.selectExpr(*group, f"explode(sequence(1, least(count, {ROLLING_ROWS - 1})))")

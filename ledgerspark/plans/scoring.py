@@ -12,8 +12,8 @@ from ledgerspark.operators import anomalies, evaluation, merge
 from ledgerspark.operators.alerts import DEFAULT_BANK, Bank, alert_transactions
 from ledgerspark.operators.anomalies import Thresholds
 from ledgerspark.operators.common import dated, with_month_key
-from ledgerspark.operators.features import add_features
-from ledgerspark.operators.rescoring import Rescoring, category_tails, month_edges, rescore
+from ledgerspark.operators.features import ARRIVAL_ORDER, account_pages, add_features
+from ledgerspark.operators.rescoring import Rescoring, category_tails, edge_keys, month_edges, rescore, tail_keys
 from ledgerspark.operators.revisions import flags_on_arrival
 from ledgerspark.operators.skew import Lookup, lookup_join
 from ledgerspark.plans.state import (
@@ -119,17 +119,24 @@ def upsert_and_rescore(store: Store, incoming: DataFrame, budgets: DataFrame) ->
     rows = change.rows_to_score(scored)
 
     def write_scores() -> DataFrame:
-        rescored = rescore(rows, budgets, saved_thresholds(store.spark, store.folder))
+        pages = account_pages(rows, ARRIVAL_ORDER)
+        # Without stored scores to mix in, the rows can be written by the tasks that score them.
+        pages = pages if store.folders(SCORED, parts) else pages.ranged()
+        rescored = rescore(rows, budgets, saved_thresholds(store.spark, store.folder), pages)
         sizes = scored.unionByName(rows.where("still_right is null and not is_lead_in"), allowMissingColumns=True)
-        return AccountRanges(store, SCORED).replace(change.unchanged(scored).unionByName(rescored), parts, like=sizes)
+        ranges = AccountRanges(store, SCORED.gathered(pages.in_ranges))
+        return ranges.replace(change.unchanged(scored).unionByName(rescored), parts, like=sizes)
 
     def write_edges() -> None:
         edge_parts = edges.holding(change.reopened)
-        others = change.unchanged(store.read(MONTH_EDGES, edge_parts))
-        edges.replace(others.unionByName(month_edges(rows.where("not is_lead_in"))), edge_parts)
+        others, own = change.unchanged(store.read(MONTH_EDGES, edge_parts)), rows.where("not is_lead_in")
+        sizes = others.select("account_id", "month_key").union(edge_keys(own))
+        edges.replace(others.unionByName(month_edges(own)), edge_parts, like=sizes)
 
     def write_tails() -> None:
-        tails.replace(touched.join(stored_tails, "left_anti").unionByName(category_tails(rows)), tail_parts)
+        others = touched.join(stored_tails, "left_anti")
+        sizes = others.select("account_id").union(tail_keys(rows))
+        tails.replace(others.unionByName(category_tails(rows)), tail_parts, like=sizes)
 
     written, *_ = run_together(store.spark, write_scores, write_edges, write_tails)
     if _UNEVALUATED in (notes := store.notes(SCORED)):

@@ -60,7 +60,7 @@ class AccountRanges:
         """
         cuts = {} if parts is None else self._cuts()
         staying = set() if parts is None else set(self._store.partitions(self._table)).difference(parts)
-        further = self._further_cuts(_located(rows if like is None else like, self._period, cuts), staying)
+        further = self._further_cuts(rows if like is None else like, cuts, staying)
         cuts = {period: sorted({*cuts.get(period, ()), *further[period]}) for period in {*cuts, *further}}
         return self._store.replace(self._table, _located(rows, self._period, cuts), parts)
 
@@ -75,11 +75,12 @@ class AccountRanges:
             cuts[period] += [int(account)] if account else []
         return {period: sorted(own) for period, own in cuts.items()}
 
-    def _further_cuts(self, located: DataFrame, staying: set[str]) -> dict[str, set[int]]:
+    def _further_cuts(self, rows: DataFrame, known: dict[str, list[int]], staying: set[str]) -> dict[str, set[int]]:
         """Where a sample suggests cutting the rewritten ranges that are too large. Any cuts give the same table."""
         range_rows = setting(self._store.spark, RANGE_ROWS)
         stride = min(_SAMPLES_PER_RANGE, range_rows)
-        sample = located.select(PARTITION, "account_id").dropna().sample(fraction=stride / range_rows, seed=0)
+        sample = _located(rows.sample(fraction=stride / range_rows, seed=0), self._period, known)
+        sample = sample.select(PARTITION, "account_id").dropna()
         in_order = Window.partitionBy(PARTITION).orderBy("account_id")
         is_cut = (F.row_number().over(in_order) % stride == 0) & F.lead("account_id", stride).over(in_order).isNotNull()
         cuts = defaultdict(set)

@@ -8,7 +8,7 @@ policy may remove. One job writes to a store at a time.
 
 import json
 from collections.abc import Container
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +44,14 @@ class Table:
     schema: str
     partitioning: Partitioning | None = None
     format: str = "parquet"
+    is_gathered: bool = False
+
+    def gathered(self, is_gathered: bool) -> "Table":
+        """The same table, for a write that needs no shuffle, since each task's rows go to few sub-folders as it is.
+
+        If the table has an order, the tasks must hold consecutive stretches of it.
+        """
+        return replace(self, is_gathered=is_gathered)
 
 
 def by_quarter(day_column: str) -> Partitioning:
@@ -159,8 +167,8 @@ class Store:
         rows = rows.withColumn(layout.label, value).to(schema.add(layout.label, "string"))
         if layout.order:
             order = [layout.label, *map(F.expr, layout.order)]
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        else:
+            rows = (rows if table.is_gathered else rows.repartitionByRange(*order)).sortWithinPartitions(*order)
+        elif not table.is_gathered:
             rows = rows.hint("rebalance", layout.label)
         rows.write.format(table.format).partitionBy(layout.label).save(folder)
         return [f"{folder}/{name}" for name in self._files.names(folder) if name.startswith(f"{layout.label}=")]

@@ -4,14 +4,16 @@ import re
 from random import Random
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from ledgerspark import schemas, session
-from ledgerspark.operators import anomalies, summaries
+from ledgerspark.operators import anomalies, merge, summaries
 from ledgerspark.operators.calibration import rolling_forecasts
 from ledgerspark.operators.changepoint_model import fit_changepoints
 from ledgerspark.operators.staged_model import fit_staged
+from ledgerspark.plans import scoring
+from ledgerspark.plans.state import LEDGER, SCORED, open_state
 from ledgerspark.queries import reports
 from tests.support import entry, frame, values, write_tables
 
@@ -36,6 +38,29 @@ def small_tasks(configure) -> None:
     configure({session.MIN_TASK_ROWS: 50, session.MAX_TASK_ROWS: 200, "spark.sql.shuffle.partitions": 2})
 
 
+@pytest.fixture
+def last_shuffle(monkeypatch) -> dict[str, str]:
+    """By name, the last shuffle before the latest write of each stored table."""
+    found, save = {}, DataFrameWriter.save
+
+    def note_and_save(writer: DataFrameWriter, path: str) -> None:
+        plan = writer._df._jdf.queryExecution().executedPlan().toString()
+        found[path.split("/")[-2]] = next(iter(re.findall(r"\bExchange (.*)", plan)), "")
+        save(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "save", note_and_save)
+    return found
+
+
+def arriving(spark) -> DataFrame:
+    rows = [entry(account, "2025-06-20", -7, account=account) for account in range(61)]
+    return merge.as_ledger_rows(frame(spark, schemas.LEDGER_ENTRIES, rows), "seq", "alert")
+
+
+def assert_same_rows(found: DataFrame, expected: DataFrame) -> None:
+    assert values(found, *found.columns) == values(expected, *found.columns)
+
+
 def task_sizes(rows: DataFrame) -> list[int]:
     return values(rows.groupBy(F.spark_partition_id()).count(), "count")
 
@@ -70,3 +95,11 @@ def test_month_summaries_are_the_same_from_small_tasks(request, spark, tables, m
     monkeypatch.setattr(summaries, "category_summaries", lambda rows: sizes.extend(task_sizes(rows)) or summarize(rows))
     assert values(reports.month_summary_report(spark, tables.folder), *whole.columns) == values(whole, *whole.columns)
     assert max(sizes) < 600
+
+
+def test_a_first_batch_writes_its_histories_from_the_tasks_that_score_them(tables, folder, small_tasks, last_shuffle):
+    store, incoming = open_state(tables, folder, LEDGER), arriving(tables.spark)
+    scoring.upsert_and_rescore(store, incoming, tables.budgets())
+    assert last_shuffle[SCORED.name].startswith("rangepartitioning(account_id")
+    merged = merge.latest_transactions(merge.line_up(merge.with_provenance(tables.ledger()), incoming))
+    assert_same_rows(store.read(SCORED), anomalies.score_by_arrival(merged, tables.budgets()))

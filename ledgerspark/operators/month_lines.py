@@ -49,8 +49,13 @@ def record_fields(rows: DataFrame, month: Column) -> Column:
 
 def ledger_records(ledger: DataFrame) -> DataFrame:
     """The dated rows of a plain or scored ledger as records of their months, with their ``seq``."""
+    return _as_json(typed_records(ledger))
+
+
+def typed_records(ledger: DataFrame) -> DataFrame:
+    """``ledger_records`` whose ``record`` is still a struct, and so less than half as large to shuffle and sort."""
     rows = with_month_key(ledger).withColumn("merchant_clean", F.trim("merchant_clean"))
-    record = F.to_json(record_fields(ledger, F.col("month_key")), {"ignoreNullFields": "false"}).alias("record")
+    record = record_fields(ledger, F.col("month_key")).alias("record")
     return rows.select(*FILE_KEY, "seq", "txn_date", "merchant_clean", F.col("amount").cast("double"), record)
 
 
@@ -73,7 +78,7 @@ def upsert_records(stored: DataFrame, added: DataFrame) -> DataFrame:
 
 def file_pages(records: DataFrame, order: str) -> Pages:
     """The order of the records within each month, and where the longest months are cut for packing."""
-    return plan_pages(records, FILE_KEY, [order])
+    return plan_pages(records, ["month_key", "account_id"], [order])
 
 
 def pack_records(records: DataFrame, pages: Pages) -> DataFrame:
@@ -81,7 +86,7 @@ def pack_records(records: DataFrame, pages: Pages) -> DataFrame:
     numbered = over_pages(records, pages, [Sum("record_no", F.lit(1), running=True), Sum("last_no", F.lit(1))])
     keys = (*map(F.col, FILE_KEY), F.expr("if(record is null, null, record_no)"), F.col("seq"))
     fields = (*(or_empty(key.cast("string")) for key in keys), array_text(F.expr("record_no = last_no")))
-    return numbered.select(*FILE_KEY, F.concat_ws("\t", *fields).alias("value"))
+    return _as_json(numbered).select(*FILE_KEY, F.concat_ws("\t", *fields).alias("value"))
 
 
 def array_text(is_last: Column) -> Column:
@@ -143,3 +148,9 @@ def describe_months(elements: DataFrame) -> DataFrame:
         F.min_by(day, "record_no").alias("first_date"),
         F.max_by(day, "record_no").alias("last_date"),
     )
+
+
+def _as_json(records: DataFrame) -> DataFrame:
+    if dict(records.dtypes)["record"] == "string":
+        return records
+    return records.withColumn("record", F.to_json("record", {"ignoreNullFields": "false"}))

@@ -22,6 +22,7 @@ from ledgerspark.plans.state import (
     open_state,
     retag_published,
 )
+from ledgerspark.session import MAX_PLAIN_RECORDS, setting
 from ledgerspark.sources.outputs import Outputs
 from ledgerspark.sources.ranges import AccountRanges
 from ledgerspark.sources.store import Store
@@ -56,10 +57,11 @@ def published_elements(store: Store, tables: Tables, rows: DataFrame) -> DataFra
 
 def publish_all(store: Store, scored: DataFrame) -> DataFrame:
     """Put a scored ledger, in arrival order, in the place of all months, without committing. Returns their lines."""
-    records = month_lines.ledger_records(scored)
-    lines = month_lines.pack_records(records, month_lines.file_pages(records, "seq"))
+    records = month_lines.typed_records(scored)
+    pages = month_lines.file_pages(records, "seq").ranged()
+    table = MONTHS.gathered(pages.in_ranges).gzipped(_are_many(records))
     store.progress[MONTHS_REBUILT] = store.notes(UNINDEXED_MONTHS)[ALL_UNINDEXED] = True
-    return AccountRanges(store, MONTHS).replace(lines, like=records)
+    return AccountRanges(store, table).replace(month_lines.pack_records(records, pages), like=records)
 
 
 def unpublished_rows(store: Store, budgets: DataFrame) -> DataFrame:
@@ -146,6 +148,10 @@ def scan_month_records(tables: Tables, folder: str) -> DataFrame:
     return month_files.file_records(files)
 
 
+def _are_many(records: DataFrame) -> bool:
+    return records.count() > setting(records.sparkSession, MAX_PLAIN_RECORDS)
+
+
 def _replace_lines(store: Store, months: DataFrame, records: DataFrame, order: str) -> DataFrame:
     """Replace the lines of some accounts' ``months`` by their records. Returns the lines of the rewritten ranges."""
     ranges = AccountRanges(store, MONTHS)

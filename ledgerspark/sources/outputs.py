@@ -22,6 +22,8 @@ _CSV = {
     # A file whose texts may hold line breaks cannot be split, so one task has to read it whole.
     "maxRecordsPerFile": "1000000",
 }
+# Most of a JSON record is its field names. A gzip file cannot be split, so its length is bounded for its readers.
+GZIP = {"compression": "gzip", "zlib.compress.level": "FOUR", "maxRecordsPerFile": "250000"}
 
 
 @dataclass(frozen=True)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerspark.sources.filesystem import FileSystem
+from ledgerspark.sources.outputs import GZIP
 
 # Counted up whenever tables are laid out so differently that older state would be misread.
 _LAYOUT = 3
@@ -45,6 +46,11 @@ class Table:
     partitioning: Partitioning | None = None
     format: str = "parquet"
     is_gathered: bool = False
+    is_gzipped: bool = False
+
+    def gzipped(self, is_gzipped: bool) -> "Table":
+        """The same text table, for a write that is compressed. Its readers take plain and compressed files alike."""
+        return replace(self, is_gzipped=is_gzipped)
 
     def gathered(self, is_gathered: bool) -> "Table":
         """The same table, for a write that needs no shuffle, since each task's rows go to few sub-folders as it is.
@@ -160,15 +166,19 @@ class Store:
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         folder = f"{self.folder}/{table.name}/v{self.version + 1:06d}-{uuid4().hex[:12]}"
         schema, layout = StructType.fromDDL(table.schema), table.partitioning
+        options = GZIP if table.is_gzipped else {}
         if layout is None:
-            rows.to(schema).write.format(table.format).save(folder)
+            rows.to(schema).write.format(table.format).options(**options).save(folder)
             return [folder]
         value = F.expr(PARTITION if PARTITION in rows.columns else layout.expression).cast("string")
         rows = rows.withColumn(layout.label, value).to(schema.add(layout.label, "string"))
         if layout.order:
-            order = [layout.label, *map(F.expr, layout.order)]
-            rows = (rows if table.is_gathered else rows.repartitionByRange(*order)).sortWithinPartitions(*order)
+            # A sort would evaluate expressions anew for every comparison.
+            keys = {f"_order{place}": F.expr(key) for place, key in enumerate(layout.order)}
+            rows = rows.withColumns(keys)
+            rows = rows if table.is_gathered else rows.repartitionByRange(layout.label, *keys)
+            rows = rows.sortWithinPartitions(layout.label, *keys).drop(*keys)
         elif not table.is_gathered:
             rows = rows.hint("rebalance", layout.label)
-        rows.write.format(table.format).partitionBy(layout.label).save(folder)
+        rows.write.format(table.format).options(**options).partitionBy(layout.label).save(folder)
         return [f"{folder}/{name}" for name in self._files.names(folder) if name.startswith(f"{layout.label}=")]

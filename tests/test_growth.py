@@ -1,5 +1,6 @@
 """What large tables cost: the rows in one task, the shuffles and the bytes written. Results stay the same."""
 
+import gzip
 import re
 from random import Random
 
@@ -12,10 +13,11 @@ from ledgerspark.operators import anomalies, merge, summaries
 from ledgerspark.operators.calibration import rolling_forecasts
 from ledgerspark.operators.changepoint_model import fit_changepoints
 from ledgerspark.operators.staged_model import fit_staged
-from ledgerspark.plans import scoring
-from ledgerspark.plans.state import LEDGER, SCORED, open_state
+from ledgerspark.plans import publishing, scoring
+from ledgerspark.plans.state import LEDGER, MONTHS, SCORED, open_state
 from ledgerspark.queries import reports
-from tests.support import entry, frame, values, write_tables
+from ledgerspark.sources.store import Store
+from tests.support import entry, file_contents, frame, values, write_tables
 
 
 @pytest.fixture
@@ -61,6 +63,12 @@ def assert_same_rows(found: DataFrame, expected: DataFrame) -> None:
     assert values(found, *found.columns) == values(expected, *found.columns)
 
 
+def stored_bytes(*folders: str) -> bytes:
+    """The data files of some folders, one after the other by name."""
+    files = (item for folder in folders for item in sorted(file_contents(folder).items()))
+    return b"".join(content for path, content in files if path.name.startswith("part-"))
+
+
 def task_sizes(rows: DataFrame) -> list[int]:
     return values(rows.groupBy(F.spark_partition_id()).count(), "count")
 
@@ -103,3 +111,14 @@ def test_a_first_batch_writes_its_histories_from_the_tasks_that_score_them(table
     assert last_shuffle[SCORED.name].startswith("rangepartitioning(account_id")
     merged = merge.latest_transactions(merge.line_up(merge.with_provenance(tables.ledger()), incoming))
     assert_same_rows(store.read(SCORED), anomalies.score_by_arrival(merged, tables.budgets()))
+
+
+def test_a_large_rebuild_writes_the_same_lines_compressed(request, spark, tables, folder, configure, last_shuffle):
+    plain = publishing.rebuild_months(tables, folder)
+    text = stored_bytes(*Store(spark, folder).folders(MONTHS))
+    request.getfixturevalue("small_tasks")
+    configure({session.MAX_PLAIN_RECORDS: 100, session.MAX_TASK_ROWS: 100})
+    assert_same_rows(publishing.rebuild_months(tables, folder), plain)
+    compressed = stored_bytes(*Store(spark, folder).folders(MONTHS))
+    assert gzip.decompress(compressed) == text and len(compressed) < len(text) / 5
+    assert re.match(r"rangepartitioning\(month_key.*_page", last_shuffle[MONTHS.name])

@@ -5,10 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerspark.defaults import ROLLING_ROWS
+from ledgerspark.functions.dates import month_start
 from ledgerspark.functions.money import budget_utilization
-from ledgerspark.operators.common import with_month_and_cents
+from ledgerspark.operators.common import dated, top_per_group, with_month_and_cents
 from ledgerspark.operators.features import (
     ARRIVAL_ORDER,
+    DATE_ORDER,
     account_pages,
     add_features,
     add_prior_statistics,
@@ -135,8 +138,18 @@ def merge_and_score(
 
 
 def score_unpublished(ledger: DataFrame, budgets: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """The ledger's new rows out of ``score_by_date``. Accounts without new rows are not scored."""
-    return score_by_date(_histories_of(ledger.where(is_new()), ledger), budgets, thresholds).where(is_new())
+    """The ledger's new rows out of ``score_by_date``. Accounts without new rows are not scored.
+
+    A row's figures depend only on its month and on the four rows before it in its category. So of an account, just the
+    months from its first to its last new row are scored, after the last four earlier rows of each category.
+    """
+    spans = dated(ledger).where(is_new()).groupBy("account_id")
+    spans = spans.agg(month_start(F.min("txn_date")).alias("_from"), F.last_day(F.max("txn_date")).alias("_to"))
+    histories = lookup_join(ledger, materialize(spans, "unpublished-spans"), ["account_id"], "inner")
+    earlier, newest_first = histories.where("txn_date < _from"), [F.desc(name) for name in DATE_ORDER]
+    lead_in = top_per_group(earlier, ["account_id", "category"], newest_first, ROLLING_ROWS - 1, "_from_end")
+    needed = histories.where("txn_date between _from and _to").union(lead_in.drop("_from_end")).select(ledger.columns)
+    return score_by_date(materialize(needed, "unpublished-months"), budgets, thresholds).where(is_new())
 
 
 def new_anomalies(

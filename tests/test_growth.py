@@ -122,3 +122,12 @@ def test_a_large_rebuild_writes_the_same_lines_compressed(request, spark, tables
     compressed = stored_bytes(*Store(spark, folder).folders(MONTHS))
     assert gzip.decompress(compressed) == text and len(compressed) < len(text) / 5
     assert re.match(r"rangepartitioning\(month_key.*_page", last_shuffle[MONTHS.name])
+
+
+def test_unpublished_rows_are_scored_without_most_of_their_history(tables, monkeypatch):
+    ledger, budgets = tables.ledger().where("account_id < 5"), tables.budgets()
+    sizes, score = [], anomalies.score_by_date
+    expected = score(ledger, budgets).where(merge.is_new())
+    monkeypatch.setattr(anomalies, "score_by_date", lambda *given: sizes.append(given[0].count()) or score(*given))
+    assert_same_rows(anomalies.score_unpublished(ledger, budgets), expected)
+    assert 0 < expected.count() < sum(sizes) < ledger.count() / 4

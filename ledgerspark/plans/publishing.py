@@ -134,7 +134,8 @@ def export_records(tables: Tables, folder: str) -> DataFrame:
     scored = score_by_date(tables.ledger(), tables.budgets(), saved_thresholds(tables.spark, folder))
     record = month_lines.record_fields(scored, F.col("month_label"))
     outputs = Outputs(tables.spark, folder)
-    outputs.write_json("scored_records", scored.select("seq", "account_id", record.alias("record")))
+    records = scored.select("seq", "account_id", record.alias("record"))
+    outputs.write_json("scored_records", records, gzip=_are_many(tables.ledger()))
     written = outputs.read_json("scored_records", "seq bigint, account_id bigint, record string")
     parsed = written.withColumn("fields", F.from_json("record", schemas.SCORED_RECORD))
     return parsed.select("seq", "account_id", F.col("record").alias("record_json"), "fields.*")

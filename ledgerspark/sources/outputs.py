@@ -54,9 +54,9 @@ class Outputs:
         """Read headered CSV. A header or value that does not fit the schema is an error."""
         return self.spark.read.schema(schema).options(**_CSV).csv(self.path(name))
 
-    def write_json(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def write_json(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), gzip: bool = False) -> None:
         """Overwrite a dataset with one JSON document per row, nulls included."""
-        _overwrite(rows, partition_by).json(self.path(name), ignoreNullFields=False)
+        _overwrite(rows, partition_by).options(**(GZIP if gzip else {})).json(self.path(name), ignoreNullFields=False)
 
     def read_json(self, name: str, schema: str) -> DataFrame:
         """Read JSON Lines. A document that does not fit the schema is an error."""

@@ -131,3 +131,10 @@ def test_unpublished_rows_are_scored_without_most_of_their_history(tables, monke
     monkeypatch.setattr(anomalies, "score_by_date", lambda *given: sizes.append(given[0].count()) or score(*given))
     assert_same_rows(anomalies.score_unpublished(ledger, budgets), expected)
     assert 0 < expected.count() < sum(sizes) < ledger.count() / 4
+
+
+def test_a_large_export_gives_the_same_records_from_compressed_files(tables, folder, configure):
+    plain = publishing.export_records(tables, f"{folder}/plain")
+    configure({session.MAX_PLAIN_RECORDS: 100})
+    assert_same_rows(publishing.export_records(tables, f"{folder}/large"), plain)
+    assert len(stored_bytes(f"{folder}/large")) < len(stored_bytes(f"{folder}/plain")) / 5

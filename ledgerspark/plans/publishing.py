@@ -29,6 +29,9 @@ from ledgerspark.sources.store import Store
 from ledgerspark.sources.tables import Tables
 from ledgerspark.sources.workspace import materialize
 
+# A note on the published months: they have been compressed, so the ranges that are rewritten stay so.
+_IS_GZIPPED = "is_gzipped"
+
 
 def upsert_months(store: Store, tables: Tables, rows: DataFrame) -> DataFrame:
     """Add dated ledger rows, which are read more than once, to their published months, without committing.
@@ -61,7 +64,9 @@ def publish_all(store: Store, scored: DataFrame) -> DataFrame:
     pages = month_lines.file_pages(records, "seq").ranged()
     table = MONTHS.gathered(pages.in_ranges).gzipped(_are_many(records))
     store.progress[MONTHS_REBUILT] = store.notes(UNINDEXED_MONTHS)[ALL_UNINDEXED] = True
-    return AccountRanges(store, table).replace(month_lines.pack_records(records, pages), like=records)
+    lines = AccountRanges(store, table).replace(month_lines.pack_records(records, pages), like=records)
+    store.notes(MONTHS)[_IS_GZIPPED] = table.is_gzipped
+    return lines
 
 
 def unpublished_rows(store: Store, budgets: DataFrame) -> DataFrame:
@@ -155,13 +160,18 @@ def _are_many(records: DataFrame) -> bool:
 
 def _replace_lines(store: Store, months: DataFrame, records: DataFrame, order: str) -> DataFrame:
     """Replace the lines of some accounts' ``months`` by their records. Returns the lines of the rewritten ranges."""
-    ranges = AccountRanges(store, MONTHS)
-    parts = ranges.holding(months)
+    parts = AccountRanges(store, MONTHS).holding(months)
     if not parts:
         return store.read(MONTHS, parts)
-    replaced = Lookup(months, FILE_KEY)
-    packed = month_lines.pack_records(replaced.join(records, "left_semi"), month_lines.file_pages(records, order))
+    replaced, pages = Lookup(months, FILE_KEY), month_lines.file_pages(records, order)
+    # Without stored lines to sort in between, the new ones can be written by the tasks that number them.
+    pages = pages if store.folders(MONTHS, parts) else pages.ranged()
+    notes = store.notes(MONTHS)
+    notes[_IS_GZIPPED] = notes.get(_IS_GZIPPED) or _are_many(records)
+    ranges = AccountRanges(store, MONTHS.gathered(pages.in_ranges).gzipped(notes[_IS_GZIPPED]))
+    packed = month_lines.pack_records(replaced.join(records, "left_semi"), pages)
     others = replaced.join(month_lines.line_elements(store.read(MONTHS, parts)), "left_anti").select(packed.columns)
     if store.has(UNINDEXED_MONTHS):
         store.append(UNINDEXED_MONTHS, months)
-    return ranges.replace(packed.union(others), parts, like=records.select(FILE_KEY).union(others.select(FILE_KEY)))
+    lines = packed if pages.in_ranges else packed.union(others)
+    return ranges.replace(lines, parts, like=records.select(FILE_KEY).union(others.select(FILE_KEY)))

@@ -138,3 +138,17 @@ def test_a_large_export_gives_the_same_records_from_compressed_files(tables, fol
     configure({session.MAX_PLAIN_RECORDS: 100})
     assert_same_rows(publishing.export_records(tables, f"{folder}/large"), plain)
     assert len(stored_bytes(f"{folder}/large")) < len(stored_bytes(f"{folder}/plain")) / 5
+
+
+def test_a_large_upsert_is_compressed_and_its_months_stay_so(request, spark, tables, folder, configure):
+    def published(store: Store) -> list[bytes]:
+        stages = []
+        for rows in (tables.ledger().where("txn_date is not null"), arriving(spark).where("account_id = 7")):
+            publishing.upsert_months(store, tables, rows)
+            stages.append(stored_bytes(*store.folders(MONTHS)))
+        return stages
+
+    plain = published(Store(spark, f"{folder}/plain"))
+    request.getfixturevalue("small_tasks")
+    configure({session.MAX_PLAIN_RECORDS: 100})
+    assert list(map(gzip.decompress, published(Store(spark, f"{folder}/large")))) == plain

@@ -22,6 +22,8 @@ from ledgerspark.sources.outputs import GZIP
 _LAYOUT = 3
 # Rows that bring this column go to the sub-folder that it names.
 PARTITION = "_partition"
+# State is rewritten range by range and never deleted, so it is worth a tighter codec than Spark's default.
+_FORMAT_OPTIONS = {"parquet": {"compression": "zstd"}}
 
 
 @dataclass(frozen=True)
@@ -166,7 +168,7 @@ class Store:
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         folder = f"{self.folder}/{table.name}/v{self.version + 1:06d}-{uuid4().hex[:12]}"
         schema, layout = StructType.fromDDL(table.schema), table.partitioning
-        options = GZIP if table.is_gzipped else {}
+        options = GZIP if table.is_gzipped else _FORMAT_OPTIONS.get(table.format, {})
         if layout is None:
             rows.to(schema).write.format(table.format).options(**options).save(folder)
             return [folder]

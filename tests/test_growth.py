@@ -16,7 +16,7 @@ from ledgerspark.operators.staged_model import fit_staged
 from ledgerspark.plans import publishing, scoring
 from ledgerspark.plans.state import LEDGER, MONTHS, SCORED, open_state
 from ledgerspark.queries import reports
-from ledgerspark.sources.store import Store
+from ledgerspark.sources.store import Store, Table
 from tests.support import entry, file_contents, frame, values, write_tables
 
 
@@ -152,3 +152,10 @@ def test_a_large_upsert_is_compressed_and_its_months_stay_so(request, spark, tab
     request.getfixturevalue("small_tasks")
     configure({session.MAX_PLAIN_RECORDS: 100})
     assert list(map(gzip.decompress, published(Store(spark, f"{folder}/large")))) == plain
+
+
+def test_stored_tables_are_smaller_than_with_the_default_codec(spark, tables, folder):
+    stored = Store(spark, f"{folder}/state").replace(Table("ledger", schemas.LEDGER_ENTRIES), tables.ledger())
+    tables.ledger().write.parquet(f"{folder}/default")
+    assert_same_rows(stored, tables.ledger())
+    assert len(stored_bytes(f"{folder}/state")) < 0.8 * len(stored_bytes(f"{folder}/default"))

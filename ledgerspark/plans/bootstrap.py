@@ -32,7 +32,7 @@ def bootstrap(tables: Tables, folder: str, bank: Bank = DEFAULT_BANK) -> DataFra
         if store.version:
             raise FileExistsError(f"{store.folder} already holds state")
         with scratch_scope(tables.spark):
-            store.replace(LEDGER, _exported_ledger(tables, folder))
+            store.replace(LEDGER.gathered(True), _exported_ledger(tables, folder))
         store.clear(MASTER)
         store.clear(MONTHS)
         store.commit(**dict.fromkeys((_EXPORTS_LOADED, NOTHING_PUBLISHED, MONTHS_REBUILT), True))
@@ -41,10 +41,13 @@ def bootstrap(tables: Tables, folder: str, bank: Bank = DEFAULT_BANK) -> DataFra
 
 
 def _exported_ledger(tables: Tables, folder: str) -> DataFrame:
-    """The exports' transactions as historical ledger rows, by day and line. Undated ones come last."""
+    """The exports' transactions as historical ledger rows, by day and line. Undated ones come last.
+
+    Each task holds consecutive days, and so few months.
+    """
     scanned = statements.scan_lines(tables.statement_lines())
     rejected = Outputs(tables.spark, folder).write_table("rejected_files", statements.rejected_files(scanned))
     classified = classify(statements.signed_transactions(scanned, rejected), tables.rules())
     rows = merge.tag_source(merge.as_ledger_rows(classified, "line_id", "statement"), HISTORICAL).drop("seq")
     rows = materialize(rows.withColumn("day", F.coalesce("txn_date", F.lit(date.max))), "exported-rows")
-    return number_rows(rows, [], ["day", "row_id"], "seq")
+    return number_rows(rows, [], ["day", "row_id"], "seq", in_ranges=True)

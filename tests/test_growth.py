@@ -13,7 +13,7 @@ from ledgerspark.operators import anomalies, merge, summaries
 from ledgerspark.operators.calibration import rolling_forecasts
 from ledgerspark.operators.changepoint_model import fit_changepoints
 from ledgerspark.operators.staged_model import fit_staged
-from ledgerspark.plans import publishing, scoring
+from ledgerspark.plans import bootstrap, publishing, scoring
 from ledgerspark.plans.state import LEDGER, MONTHS, SCORED, open_state
 from ledgerspark.queries import reports
 from ledgerspark.sources.store import Store, Table
@@ -159,3 +159,14 @@ def test_stored_tables_are_smaller_than_with_the_default_codec(spark, tables, fo
     tables.ledger().write.parquet(f"{folder}/default")
     assert_same_rows(stored, tables.ledger())
     assert len(stored_bytes(f"{folder}/state")) < 0.8 * len(stored_bytes(f"{folder}/default"))
+
+
+def test_exports_are_stored_by_the_tasks_that_number_them(tables, tmp_path, small_tasks, last_shuffle, monkeypatch):
+    # These export lines are made up for the test.
+    days = [f"2025-{number % 6 + 1:02d}-{number % 7 + 1:02d}" for number in range(600)]
+    lines = [(no, 1, "export.csv", False, no + 1, f"{day},Cafe,{no}.50,,0000") for no, day in enumerate(days)]
+    monkeypatch.setattr(bootstrap, "run_daily", lambda *given, **options: None)
+    bootstrap.bootstrap(write_tables(tables.spark, tmp_path, statement_lines=lines), f"{tmp_path}/state")
+    ledger = Store(tables.spark, f"{tmp_path}/state").read(LEDGER)
+    assert values(ledger, "seq", "row_id") == list(enumerate(sorted(range(600), key=days.__getitem__), start=1))
+    assert last_shuffle[LEDGER.name].startswith("rangepartitioning")

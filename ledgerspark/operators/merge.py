@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.defaults import HISTORICAL, NEW
+from ledgerspark.functions.dates import month_start
 from ledgerspark.functions.money import to_cents, total_amount
 from ledgerspark.functions.text import or_empty
 from ledgerspark.operators.pages import number_rows
-from ledgerspark.operators.skew import Lookup, lookup_join
+from ledgerspark.operators.skew import Lookup, into_ranges, lookup_join
 from ledgerspark.schemas import TRANSACTION_COLUMNS
 from ledgerspark.sources.workspace import materialize
 
@@ -111,6 +112,20 @@ def latest_transactions(lined_up: DataFrame) -> DataFrame:
     return keep_last(lined_up, transaction_key(), ["seq"])
 
 
+def latest_by_month(lined_up: DataFrame) -> tuple[DataFrame, bool]:
+    """``latest_transactions``, and whether their one shuffle has also gathered them by month and account.
+
+    It has unless the rows are few, or a transaction has so many copies that they must be reduced before they move.
+    """
+    name, key = F.col("merchant_clean"), ["account_id", "merchant_clean", "txn_date", "amount"]
+    keyed = lined_up.withColumns({"_month": month_start(F.col("txn_date")), "_is_named": name.isNotNull()})
+    gathered = into_ranges(keyed.withColumn("merchant_clean", or_empty(name)), ["_month", *key])
+    if gathered is None:
+        return latest_transactions(lined_up), False
+    latest = keep_last(gathered, [*map(F.col, key), F.col("_month")], ["seq"])
+    return latest.withColumn("merchant_clean", F.when(F.col("_is_named"), name)).select(lined_up.columns), True
+
+
 def split_replaced(stored: DataFrame, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The stored rows that stay when a few distinct transactions come in, and those that go. Names count as written."""
     name = or_empty(F.col("merchant_clean")).alias("_name")

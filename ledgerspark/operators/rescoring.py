@@ -14,7 +14,7 @@ from ledgerspark.defaults import ROLLING_ROWS
 from ledgerspark.operators.anomalies import Thresholds, flag_anomalies, score_by_arrival
 from ledgerspark.operators.common import top_per_group, with_month_key
 from ledgerspark.operators.pages import Pages
-from ledgerspark.operators.skew import Lookup
+from ledgerspark.operators.skew import Lookup, into_ranges
 from ledgerspark.sources.workspace import materialize
 
 _CATEGORY = ["account_id", "category"]
@@ -24,12 +24,20 @@ _ROLLING_FIGURES = ("rolling_mean", "rolling_std", "z_score")
 
 def month_edges(rows: DataFrame) -> DataFrame:
     """The last four dated rows of each account, month and category."""
-    return _last_rows(rows, [*_MONTH, "category"])
+    return _last_rows(_narrow(rows), [*_MONTH, "category"])
+
+
+def edges_by_month(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """``month_edges``, and whether their one shuffle has also gathered them by month and account."""
+    gathered = into_ranges(_narrow(rows), ["month_key", *_CATEGORY])
+    if gathered is None:
+        return month_edges(rows), False
+    return _last_rows(gathered, [*_MONTH, "category"]), True
 
 
 def category_tails(rows: DataFrame) -> DataFrame:
     """The last four dated rows of each account and category. Those of the ``month_edges`` are the same."""
-    return _last_rows(rows, _CATEGORY)
+    return _last_rows(_narrow(rows), _CATEGORY)
 
 
 def edge_keys(rows: DataFrame) -> DataFrame:
@@ -89,8 +97,11 @@ def rescore(rows: DataFrame, budgets: DataFrame, thresholds: Thresholds, pages:
     return flag_anomalies(scored.withColumns(figures), thresholds).drop("still_right", "is_lead_in", "month_key")
 
 
-def _last_rows(rows: DataFrame, group: list[str]) -> DataFrame:
-    narrow = with_month_key(rows).select(schemas.column_names(schemas.LEAD_IN))
+def _narrow(rows: DataFrame) -> DataFrame:
+    return with_month_key(rows).select(schemas.column_names(schemas.LEAD_IN))
+
+
+def _last_rows(narrow: DataFrame, group: list[str]) -> DataFrame:
     return top_per_group(narrow, group, [F.desc("seq")], ROLLING_ROWS - 1, "_from_end").drop("_from_end")
 
 

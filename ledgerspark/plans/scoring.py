@@ -13,7 +13,15 @@ from ledgerspark.operators.alerts import DEFAULT_BANK, Bank, alert_transactions
 from ledgerspark.operators.anomalies import Thresholds
 from ledgerspark.operators.common import dated, with_month_key
 from ledgerspark.operators.features import ARRIVAL_ORDER, account_pages, add_features
-from ledgerspark.operators.rescoring import Rescoring, category_tails, edge_keys, month_edges, rescore, tail_keys
+from ledgerspark.operators.rescoring import (
+    Rescoring,
+    category_tails,
+    edge_keys,
+    edges_by_month,
+    month_edges,
+    rescore,
+    tail_keys,
+)
 from ledgerspark.operators.revisions import flags_on_arrival
 from ledgerspark.operators.skew import Lookup, lookup_join
 from ledgerspark.plans.state import (
@@ -73,16 +81,19 @@ def scoring_basis(store: Store, budgets: DataFrame) -> str:
 def merge_and_rescore_all(store: Store, incoming: DataFrame, budgets: DataFrame) -> None:
     """Merge incoming ledger rows into the stored ledger and score all of it again, without committing."""
     lined_up = merge.line_up_ledger(store.read(LEDGER), incoming)
-    merged = dated(AccountRanges(store, LEDGER).replace(merge.latest_transactions(lined_up), like=lined_up))
-    scored = anomalies.score_by_arrival(merged, budgets, saved_thresholds(store.spark, store.folder))
+    latest, is_gathered = merge.latest_by_month(lined_up)
+    merged = dated(AccountRanges(store, LEDGER.gathered(is_gathered)).replace(latest, like=lined_up))
+    pages = account_pages(merged, ARRIVAL_ORDER).ranged()
+    scored = anomalies.score_by_arrival(merged, budgets, saved_thresholds(store.spark, store.folder), pages)
 
     def write_lead_ins() -> None:
-        edges = AccountRanges(store, MONTH_EDGES).replace(month_edges(merged), like=with_month_key(merged))
+        edges, are_gathered = edges_by_month(merged)
+        edges = AccountRanges(store, MONTH_EDGES.gathered(are_gathered)).replace(edges, like=with_month_key(merged))
         AccountRanges(store, CATEGORY_TAILS).replace(category_tails(edges))
 
     run_together(
         store.spark,
-        lambda: AccountRanges(store, SCORED).replace(scored, like=merged),
+        lambda: AccountRanges(store, SCORED.gathered(pages.in_ranges)).replace(scored, like=merged),
         write_lead_ins,
         lambda: last_position(store, LEDGER),
     )

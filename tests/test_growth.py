@@ -12,9 +12,10 @@ from ledgerspark import schemas, session
 from ledgerspark.operators import anomalies, merge, summaries
 from ledgerspark.operators.calibration import rolling_forecasts
 from ledgerspark.operators.changepoint_model import fit_changepoints
+from ledgerspark.operators.rescoring import month_edges
 from ledgerspark.operators.staged_model import fit_staged
 from ledgerspark.plans import bootstrap, publishing, scoring
-from ledgerspark.plans.state import LEDGER, MONTHS, SCORED, open_state
+from ledgerspark.plans.state import LEDGER, MONTH_EDGES, MONTHS, SCORED, open_state
 from ledgerspark.queries import reports
 from ledgerspark.sources.store import Store, Table
 from tests.support import entry, file_contents, frame, values, write_tables
@@ -170,3 +171,19 @@ def test_exports_are_stored_by_the_tasks_that_number_them(tables, tmp_path, smal
     ledger = Store(tables.spark, f"{tmp_path}/state").read(LEDGER)
     assert values(ledger, "seq", "row_id") == list(enumerate(sorted(range(600), key=days.__getitem__), start=1))
     assert last_shuffle[LEDGER.name].startswith("rangepartitioning")
+
+
+def test_a_full_rescoring_writes_from_the_tasks_that_merge_and_score(tables, folder, small_tasks, last_shuffle):
+    store, incoming = open_state(tables, folder, LEDGER), arriving(tables.spark)
+    scoring.merge_and_rescore_all(store, incoming, tables.budgets())
+    assert last_shuffle[LEDGER.name].startswith("rangepartitioning(_month")
+    assert last_shuffle[SCORED.name].startswith("rangepartitioning(account_id")
+    assert_same_rows(store.read(MONTH_EDGES), month_edges(store.read(LEDGER)))
+    assert_same_rows(store.read(LEDGER), merge.latest_transactions(merge.line_up_ledger(tables.ledger(), incoming)))
+    assert_same_rows(store.read(SCORED), anomalies.merge_and_score(tables.ledger(), incoming, tables.budgets()))
+
+
+def test_many_copies_of_a_transaction_are_still_reduced_before_they_move(spark, small_tasks):
+    copies = frame(spark, schemas.LEDGER_ENTRIES, [entry(seq, "2025-06-20", -7) for seq in range(1000)])
+    latest, is_gathered = merge.latest_by_month(copies)
+    assert values(latest, "seq") == [999] and not is_gathered

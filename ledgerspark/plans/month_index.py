@@ -245,7 +245,7 @@ def _entries(
 
     texts = inspected.where("problem is null").select(*FILE_KEY, "file_text")
     if encoder is None:
-        months = embed_pieces_sparsely(texts.union(own.select(*FILE_KEY, "record")), FILE_KEY, F.col("file_text"))
+        months = _hashed_months(own, texts)
     else:
         texts = texts.union(month_files.named_files(month_lines.element_files(own)).select(texts.columns))
         months = embed_sparsely(texts, FILE_KEY, F.col("file_text"), encoder)
@@ -260,6 +260,14 @@ def _entries(
     }
 
 
+def _hashed_months(own: DataFrame, texts: DataFrame) -> DataFrame:
+    """The hashed vector of each month. One that is a single text is hashed where it lies, and no counts are moved."""
+    lines, text = own.select(*FILE_KEY, F.col("record").alias("file_text")), F.col("file_text")
+    if not texts.groupBy(FILE_KEY).count().where("count > 1").isEmpty():
+        return embed_pieces_sparsely(texts.union(lines), FILE_KEY, text)
+    return embed_sparsely(texts, FILE_KEY, text).unionByName(embed_pieces_sparsely(lines, FILE_KEY, text))
+
+
 def _wording_vectors(records: DataFrame, key: list[str], encoder: Encoder | None, known: DataFrame | None) -> DataFrame:
     """A vector for each distinct wording of a month: the ``known`` one if there is any, and else a new one."""
     wordings = records.groupBy(*key, "wording").agg(F.min("record_no").alias("first_no"))

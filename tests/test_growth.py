@@ -14,7 +14,7 @@ from ledgerspark.operators.calibration import rolling_forecasts
 from ledgerspark.operators.changepoint_model import fit_changepoints
 from ledgerspark.operators.rescoring import month_edges
 from ledgerspark.operators.staged_model import fit_staged
-from ledgerspark.plans import bootstrap, publishing, scoring
+from ledgerspark.plans import bootstrap, month_index, publishing, scoring
 from ledgerspark.plans.state import LEDGER, MONTH_EDGES, MONTHS, SCORED, open_state
 from ledgerspark.queries import reports
 from ledgerspark.sources.store import Store, Table
@@ -187,3 +187,16 @@ def test_many_copies_of_a_transaction_are_still_reduced_before_they_move(spark,
     copies = frame(spark, schemas.LEDGER_ENTRIES, [entry(seq, "2025-06-20", -7) for seq in range(1000)])
     latest, is_gathered = merge.latest_by_month(copies)
     assert values(latest, "seq") == [999] and not is_gathered
+
+
+@pytest.mark.parametrize("copies, pieces", [(1, 0), (2, 2)])
+def test_a_month_in_one_file_is_hashed_without_moving_its_counts(spark, tmp_path, folder, monkeypatch, copies, pieces):
+    files = [(1, 7, "2025-07.json", '[{"merchant_clean": "CORNER PIZZA"}, {"merchant_clean": "PIZZA"}]')] * copies
+    tables, sizes, add_up = write_tables(spark, tmp_path, month_files=files), [], month_index.embed_pieces_sparsely
+    monkeypatch.setattr(
+        month_index, "embed_pieces_sparsely", lambda *given: sizes.append(given[0].count()) or add_up(*given)
+    )
+    month_index.build_month_index(tables, folder)
+    months = Store(spark, folder).read(month_index.VECTORS).where("doc_kind = 'month'")
+    assert_same_rows(months.select("slots", "weights"), add_up(tables.month_files(), ["file_id"], F.col("file_text")))
+    assert sum(sizes) == pieces

@@ -85,9 +85,11 @@ def flag_anomalies(features: DataFrame, thresholds: Thresholds = DEFAULT_THRESHO
     return signals.withColumn("any_anomaly", votes() >= VOTES_NEEDED[thresholds.combine_logic])
 
 
-def score_by_date(ledger: DataFrame, budgets: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def score_by_date(
+    ledger: DataFrame, budgets: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, pages: Pages | None = None
+) -> DataFrame:
     """Features and flags as reports use them: in date order, with net monthly totals."""
-    return flag_anomalies(add_features(ledger, budgets), thresholds)
+    return flag_anomalies(add_features(ledger, budgets, pages), thresholds)
 
 
 def score_by_arrival(

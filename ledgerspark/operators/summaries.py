@@ -1,18 +1,38 @@
 """Spending summaries computed from all transactions: per category and month, per month, and over all months."""
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark import schemas
 from ledgerspark.functions.dates import month_key, month_label
 from ledgerspark.functions.money import overspend_percent, rounded_ratio
-from ledgerspark.operators.anomalies import raised_signals
+from ledgerspark.operators.anomalies import DEFAULT_THRESHOLDS, Thresholds, raised_signals, score_by_date
 from ledgerspark.operators.common import with_month_and_cents
+from ledgerspark.operators.features import account_pages
 
 _ADVICE_OVER_BUDGET = "Spending went over budget in %s. Cut back on %s first, as it ran furthest over."
 _ADVICE_WITHIN_BUDGET = "Every category stayed within its budget, so keep to the current habits."
 
 
+def score_and_summarize(
+    ledger: DataFrame,
+    budgets: DataFrame,
+    summarize: Callable[[DataFrame], DataFrame],
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+) -> DataFrame:
+    """Apply ``summarize``, which must keep accounts apart, to the rows of ``score_by_date`` in tasks of bounded size.
+
+    Next to one account that is cut into pages, the groups of all others would be shuffled again, into a fixed number
+    of tasks. Taken on their own they are summarised where they are scored, and only the sums of cut accounts move.
+    """
+    parts = account_pages(ledger).split(ledger)
+    scored = (score_by_date(rows, budgets, thresholds, pages) for rows, pages in parts)
+    return reduce(DataFrame.unionByName, map(summarize, scored))
+
+
 def category_summaries(scored: DataFrame) -> DataFrame:
     """Per account, month and category: spend against budget, the signals raised, and the latest rolling figures."""
     latest = F.max_by(F.struct("rolling_mean", "rolling_std"), F.struct("txn_date", "seq")).alias("latest")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ledgerspark import schemas
 from ledgerspark.defaults import RETRIEVED_DOCUMENTS
 from ledgerspark.operators import month_lines, prompts, replies, retrieval, summaries
-from ledgerspark.operators.anomalies import score_by_date
 from ledgerspark.operators.embedding import Encoder, embed, record_wording
 from ledgerspark.operators.month_files import FILE_KEY, inspect_files
 from ledgerspark.operators.skew import lookup_join
@@ -36,8 +35,12 @@ def summarize_months(tables: Tables, folder: str) -> DataFrame:
 
     It is an error if a written summary lacks a required field.
     """
-    scored = score_by_date(tables.ledger(), tables.budgets(), saved_thresholds(tables.spark, folder))
-    nested = summaries.month_summaries(summaries.category_summaries(scored))
+    nested = summaries.score_and_summarize(
+        tables.ledger(),
+        tables.budgets(),
+        lambda scored: summaries.month_summaries(summaries.category_summaries(scored)),
+        saved_thresholds(tables.spark, folder),
+    )
     outputs = Outputs(tables.spark, folder)
     outputs.write_json("month_summaries", nested, ["month_key"])
     written = outputs.read_json("month_summaries", _SAVED_SUMMARY)

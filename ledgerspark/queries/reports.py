@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.operators import replies, summaries
 from ledgerspark.plans import reports as jobs
-from ledgerspark.queries.common import flagged_groups, result, run_job, scored_ledger
+from ledgerspark.queries.common import flagged_groups, result, run_job
 from ledgerspark.schemas import SUMMARY_ENTRY_FIELDS
 from ledgerspark.sources.tables import Tables
 from ledgerspark.sources.workspace import materialize
@@ -13,7 +13,8 @@ from ledgerspark.sources.workspace import materialize
 
 def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's month per category: spend against budget, anomalies and the latest rolling statistics."""
-    categories = summaries.category_summaries(scored_ledger(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    categories = summaries.score_and_summarize(tables.ledger(), tables.budgets(), summaries.category_summaries)
     listed = categories.withColumn("anomalies", F.array_join("anomalies", ","))
     return result(listed, "account_id", "month_key", *SUMMARY_ENTRY_FIELDS)
 

@@ -16,9 +16,10 @@ from ledgerspark.operators.rescoring import month_edges
 from ledgerspark.operators.staged_model import fit_staged
 from ledgerspark.plans import bootstrap, month_index, publishing, scoring
 from ledgerspark.plans.state import LEDGER, MONTH_EDGES, MONTHS, SCORED, open_state
-from ledgerspark.queries import reports
+from ledgerspark.queries import reports, reports_sql
+from ledgerspark.sources.outputs import Outputs
 from ledgerspark.sources.store import Store, Table
-from tests.support import entry, file_contents, frame, values, write_tables
+from tests.support import assert_matches_sql, entry, file_contents, frame, values, write_tables
 
 
 @pytest.fixture
@@ -106,6 +107,25 @@ def test_month_summaries_are_the_same_from_small_tasks(request, spark, tables, m
     assert max(sizes) < 600
 
 
+def test_a_hot_account_does_not_gather_all_category_summaries_in_few_tasks(spark, tables, small_tasks):
+    categories = reports.category_summary(spark, tables.folder)
+    sizes = task_sizes(categories)
+    assert sum(sizes) == assert_matches_sql(categories, reports_sql.CATEGORY_SUMMARY, tables.folder)
+    assert max(sizes) < sum(sizes) / 4
+
+
+def test_a_hot_account_does_not_gather_all_month_summaries_in_few_tasks(request, spark, tables, monkeypatch):
+    nested, write = [], Outputs.write_json
+    monkeypatch.setattr(Outputs, "write_json", lambda *given: nested.append(given[2]) or write(*given))
+    reports.month_summary_report(spark, tables.folder)
+    request.getfixturevalue("small_tasks")
+    reports.month_summary_report(spark, tables.folder)
+    whole, spread = nested
+    assert_same_rows(spread, whole)
+    sizes = task_sizes(spread)
+    assert max(sizes) < sum(sizes) / 4
+
+
 def test_a_first_batch_writes_its_histories_from_the_tasks_that_score_them(tables, folder, small_tasks, last_shuffle):
     store, incoming = open_state(tables, folder, LEDGER), arriving(tables.spark)
     scoring.upsert_and_rescore(store, incoming, tables.budgets())
